@@ -1,0 +1,134 @@
+"""Checks on declared load configurations, alone and against their files and tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from portalworks.fields import SPARK_TYPES, TIME_TYPES
+from portalworks.functions.geometry import GEOMETRY
+from portalworks.functions.sql import applicable, count_of, is_one_of, is_subset, literal, mapped
+from portalworks.functions.text import ascii_lower, equals_any_case, trim_ascii
+from portalworks.operators.joins import join_summary
+from portalworks.operators.nested import unnest
+from portalworks.operators.profile import record_counts
+from portalworks.operators.project import derive, select_as
+from portalworks.plans.catalogue import RESOURCE_NAME, config_entries, read_public_packages, stored_tables
+from portalworks.sources.csv_files import csv_header, csv_record_count
+from portalworks.sources.tables import read_table
+
+# The values that the portal allows in a configuration.
+CATEGORIES = ("Map", "Table")
+FORMATS = ("csv", "xlsx", "json", "geojson")
+REFRESH_RATES = (
+    "Daily",
+    "Weekly",
+    "Monthly",
+    "Quarterly",
+    "Semi-annually",
+    "Annually",
+    "As available",
+    "Will not be Refreshed",
+    "Real-time",
+)
+CIVIC_ISSUES = ("Climate change", "Fiscal responsibility", "Mobility", "Affordable housing", "Poverty reduction")
+TOPICS = (
+    "City government",
+    "Locations and mapping",
+    "Community services",
+    "Transportation",
+    "Public safety",
+    "Health",
+    "Finance",
+    "Culture and tourism",
+    "Environment",
+    "Business",
+    "Parks and recreation",
+    "Permits and licenses",
+    "Water",
+    "Garbage and recycling",
+    "Development and infrastructure",
+)
+REQUIRED_COLUMNS = ("package_name", "schedule", "job_owner", "title", "owner_division", "owner_email", "notes")
+
+# The kind of reader for each file format.
+FORMAT_READERS = {"csv": "csv", "json": "json", "geojson": "geojson", "xls": "workbook", "xlsx": "workbook"}
+
+# Each rule with the condition under which it is broken.
+CONFIG_RULES = {
+    **{f"missing_{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
+    "bad_category": f"NOT {is_one_of('dataset_category', CATEGORIES)}",
+    "bad_refresh_rate": f"NOT {is_one_of('refresh_rate', REFRESH_RATES)}",
+    "bad_topic": f"NOT {is_subset('topics', TOPICS)}",
+    "bad_civic_issue": f"NOT {is_subset('civic_issues', CIVIC_ISSUES)}",
+    "no_resources": f"{count_of('resources.format')} = 0",
+}
+ENTRY_RULES = {
+    "bad_format": f"NOT {is_one_of('format', FORMATS)}",
+    "no_attributes": f"{count_of('attributes')} = 0",
+    "bad_type": f"NOT {is_subset('attributes.type', SPARK_TYPES)}",
+    "no_date_format": f"exists(attributes, it -> {is_one_of('it.type', TIME_TYPES)} AND it.format IS NULL)",
+}
+
+
+def with_bodies(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """The configured resources whose file has landed, each with that file's body."""
+    return entries.join(files.selectExpr("path AS url", "body"), "url")
+
+
+def read_csv_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared CSV resources ``with_bodies``."""
+    entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared")
+    return with_bodies(entries.where(equals_any_case("format", "csv")), read_table(spark, data_dir, "landed_files"))
+
+
+def violations(configs: DataFrame) -> DataFrame:
+    """One row per declared configuration, resource and broken rule; resource 0 is the whole job."""
+
+    def broken(rules: dict[str, str]) -> str:
+        return f"explode({applicable({literal(name): test for name, test in rules.items()})}) AS rule"
+
+    of_jobs = configs.where("engine = 'declared'").selectExpr("config_id", "0 AS resource_no", broken(CONFIG_RULES))
+    return of_jobs.union(config_entries(configs, "declared").selectExpr("config_id", "entry_no", broken(ENTRY_RULES)))
+
+
+def config_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate all declared load configurations and list every broken rule."""
+    return violations(read_table(spark, data_dir, "job_configs"))
+
+
+def reader_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide from its configuration which kind of reader each declared resource needs."""
+    return select_as(
+        config_entries(read_table(spark, data_dir, "job_configs"), "declared"),
+        *("config_id", "entry_no AS resource_no", "resource_name"),
+        reader=f"""CASE WHEN url IS NULL OR format IS NULL THEN 'invalid'
+            WHEN custom_reader IS NOT NULL THEN 'custom'
+            WHEN feature_service THEN 'feature_service'
+            WHEN multi THEN 'multi'
+            ELSE coalesce({mapped(ascii_lower("format"), FORMAT_READERS)}, 'invalid') END""",
+    )
+
+
+def declared_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect schema drift before loading: the declared columns that their CSV files no longer have."""
+    headed = select_as(
+        read_csv_resources(spark, data_dir),
+        *("config_id", "entry_no AS resource_no", "url AS path", "attributes"),
+        names=f"transform({csv_header('body')}, name -> {trim_ascii('name')})",
+    )
+    columns = derive(unnest(headed, "attributes", "attribute_no"), column_name="coalesce(source_name, id)")
+    drifted = columns.where(f"column_name != '{GEOMETRY}' AND NOT array_contains(names, {trim_ascii('column_name')})")
+    return drifted.selectExpr("config_id", "resource_no", "attribute_no", "path", "column_name")
+
+
+def row_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the number of stored records with the number in each resource's CSV source."""
+    resources = read_csv_resources(spark, data_dir)
+    sources = select_as(resources, "config_id", "entry_no", *RESOURCE_NAME, source_rows=csv_record_count("body"))
+    tables = stored_tables(read_public_packages(spark, data_dir))
+    counted = join_summary(tables, record_counts(read_table(spark, data_dir, "store_records")), ["resource_id"])
+    pairs = select_as(
+        sources.join(counted, list(RESOURCE_NAME)),
+        *("config_id", "entry_no", "resource_no", "package AS package_name", "source_rows"),
+        stored_rows="coalesce(row_count, 0)",
+        consistent="source_rows <=> coalesce(row_count, 0)",
+    )
+    return derive(pairs, config_consistent="every(consistent) OVER (PARTITION BY config_id)")

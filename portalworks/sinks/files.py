@@ -1,0 +1,50 @@
+"""Small files and listings on any file system that Spark can reach."""
+
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+
+def unique_name() -> str:
+    """A folder name that is never used twice and sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+class Folder:
+    """A folder reached through the session's own Hadoop settings and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(subfolder):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft, target = self._at(f"{name}.{unique_name()}.draft"), self._at(name)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
