@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
 
+    def files(self) -> Iterator:
+        """The Hadoop status of every file at or below this path, listed only as far as it is read."""
+        listing = self._system.listFiles(self._at(""), True)
+        while listing.hasNext():
+            yield listing.next()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

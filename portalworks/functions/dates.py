@@ -157,10 +157,11 @@ def read_epoch(text: str, zone: str = LOCAL_ZONE) -> str:
         (limit.replace(tzinfo=ZoneInfo(zone)) - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
         for limit in (datetime.min, datetime.max)
     )
-    utc = f"timestampadd(SECOND, floor(try_cast({text} AS BIGINT) / 1000), TIMESTAMP_NTZ'1970-01-01')"
+    millis = f"try_cast({text} AS BIGINT)"
+    wall_seconds = f"unix_seconds(from_utc_timestamp(timestamp_millis({millis}), {literal(zone)}))"
     return (
-        f"CASE WHEN ({read_int(text)}) >= {first} AND try_cast({text} AS BIGINT) <= {last}"
-        f" THEN convert_timezone('UTC', {literal(zone)}, {utc}) END"
+        f"CASE WHEN ({read_int(text)}) >= {first} AND {millis} <= {last}"
+        f" THEN TIMESTAMP_NTZ'1970-01-01' + {wall_seconds} * INTERVAL 1 SECOND END"
     )
 
 

@@ -5,6 +5,7 @@ from enum import Enum
 
 from portalworks.functions.sql import is_one_of, literal
 from portalworks.functions.text import ascii_lower
+from portalworks.functions.values import read_float
 
 GEOMETRY = "geometry"
 
@@ -36,6 +37,11 @@ def point(longitude: str, latitude: str, otherwise: NoPosition = NoPosition.NULL
     return text
 
 
+def own_or_point(own: str, longitude: str, latitude: str) -> str:
+    """A record's own geometry text if it has any, else the Point at two raw coordinate texts."""
+    return f"IF({own} != '', {own}, {point(read_float(longitude), read_float(latitude))})"
+
+
 def last_named(names: str, candidates: Iterable[str]) -> str:
     """The last of a list of column names that is one of ``candidates`` in any case, as spelled."""
     return f"try_element_at(filter({names}, name -> {is_one_of(ascii_lower('name'), candidates)}), -1)"

@@ -43,6 +43,7 @@ JOBS = {
         configs.reader_dispatch,
         configs.row_count_consistency,
         configured.configured_csv_cells,
+        configured.configured_resource_problems,
         configured.configured_resources_load,
         configured.detected_point_geometry,
         custom_sources.registered_sources_run,
@@ -89,6 +90,7 @@ JOBS = {
         quality.completeness_scores,
         quality.freshness_scores,
         quality.metadata_scores,
+        quality.quality_by_division,
         quality.quality_run_schedule,
         quality.quality_scores_run,
         quality.usability_scores,

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portalworks.functions.sql import name_list, quoted
-from portalworks.operators.project import summarise
-
-_INCOMING = "_incoming"
+from portalworks.operators.project import derive, summarise, union_all
+from portalworks.operators.quarantine import PROBLEMS, drop_position
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -40,22 +39,31 @@ def merge(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str] = (),
+    position: Sequence[str] = (),
     *,
-    incoming_wins: bool = False,
     broadcast_keys: bool = False,
 ) -> DataFrame:
     """Update known keys and insert new ones; nothing is deleted.
 
-    The row that is greatest by ``order`` wins, so a late or repeated delivery changes nothing. With
-    ``incoming_wins`` the order only decides among incoming rows. ``broadcast_keys`` is for callers
-    that have measured the incoming keys: stored rows that no key contests then skip the shuffle.
+    The row that is greatest by the ``order`` expressions wins, so a late or repeated delivery
+    changes nothing. On a tie an incoming row beats the stored one, and among incoming rows the
+    last by the ``position`` columns, which are then dropped. Rows with ``problems`` contest no key
+    and pass through, identical ones once.
+
+    ``broadcast_keys`` is for callers that have measured the incoming keys: stored rows that none of
+    them contests then skip the shuffle.
     """
-    untouched = None
+    untouched = []
     if broadcast_keys:
         keys = F.broadcast(incoming.selectExpr(f"struct({name_list(key)}) AS _key"))
-        contested = F.expr(f"struct({name_list(key)}) = _key")
-        stored, untouched = stored.join(keys, contested, "left_semi"), stored.join(keys, contested, "left_anti")
-    both = stored.selectExpr("*", f"0 AS {_INCOMING}").unionByName(incoming.selectExpr("*", f"1 AS {_INCOMING}"))
-    winners = keep_last(both, key, [_INCOMING, *order] if incoming_wins else [*order, _INCOMING]).drop(_INCOMING)
-    return winners if untouched is None else winners.unionByName(untouched)
+        is_contested = F.expr(f"struct({name_list(key)}) = _key")
+        untouched.append(stored.join(keys, is_contested, "left_anti"))
+        stored = stored.join(keys, is_contested, "left_semi")
+    whole_row = f"md5(to_json(struct({name_list(incoming.columns)})))"
+    apart = f"IF({PROBLEMS} IS NULL, '', {whole_row})" if PROBLEMS in incoming.columns else "''"
+    both = derive(incoming, _incoming="1", _apart=apart).unionByName(
+        derive(stored, _incoming="0", _apart="''"), allowMissingColumns=True
+    )
+    winners = keep_last(both, [*key, "_apart"], [*order, "_incoming", *map(quoted, position)])
+    return union_all([drop_position(winners.drop("_incoming", "_apart"), *position), *untouched], allow_missing=True)

@@ -1,6 +1,6 @@
 """Fingerprints that tell whether two tables hold the same rows, without sorting either.
 
-Two independent 64-bit hashes of each row are summed exactly. Sums ignore row order and
+Independent 64-bit hashes of each row are summed exactly. Sums ignore row order and
 partitioning, count repeats, and combine before any shuffle. They guard against accidents, not
 against someone who crafts collisions.
 """
@@ -23,16 +23,17 @@ def _hash_inputs(column: types.StructField) -> str:
     return f"{quoted(column.name)} IS NULL, {value}"
 
 
-def content_hash(columns: Iterable[types.StructField], where: str = "TRUE") -> str:
+def content_hash(columns: Iterable[types.StructField], where: str = "TRUE", hashes: int = 2) -> str:
     """An aggregate expression: the fingerprint of these columns over the rows that pass ``where``.
 
-    In a map, key order does not matter and a null value is the same as an absent key.
+    In a map, key order does not matter and a null value is the same as an absent key. One hash
+    is plenty to compare two versions of a table; two keep billions of tables apart.
     """
     columns = list(columns)
     heading = literal(",".join(column.simpleString() for column in columns))
     values = ", ".join(map(_hash_inputs, columns))
-    sums = (f"sum(IF({where}, CAST(xxhash64({seed}, {values}) AS DECIMAL(38, 0)), NULL))" for seed in (1, 2))
-    return f"md5(concat_ws(':', {heading}, {', '.join(f'CAST({total} AS STRING)' for total in sums)}))"
+    sums = (f"sum(CAST(IF({where}, xxhash64({seed}, {values}), 0) AS DECIMAL(20, 0)))" for seed in range(hashes))
+    return f"md5(concat_ws(':', {heading}, {', '.join(f'CAST(coalesce({total}, 0) AS STRING)' for total in sums)}))"
 
 
 def fingerprints(rows: DataFrame, by: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:

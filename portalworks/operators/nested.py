@@ -21,8 +21,10 @@ def unnest(rows: DataFrame, column: str, number: str | None = None, *, keep_chil
     for name in rows.schema[column].dataType.elementType.names:
         own = f"_entry.{quoted(name)}"
         values[name] = f"coalesce({own}, {quoted(name)})" if name in parent else own
-    generator = "posexplode_outer" if keep_childless else "posexplode"
-    entries = rows.selectExpr("*", f"{generator}({quoted(column)}) AS (_index, _entry)")
+    # Spark would guard a plain posexplode with a filter that computes the list twice more.
+    entries = rows.selectExpr("*", f"posexplode_outer({quoted(column)}) AS (_index, _entry)")
+    if not keep_childless:
+        entries = entries.where("_index IS NOT NULL")
     return entries.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 

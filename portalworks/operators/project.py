@@ -80,9 +80,9 @@ def summarise(rows: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
     return rows.groupBy(*map(quoted, by)).agg(*named)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns, in any order."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of the frames, matched by column name; with ``allow_missing``, null where one lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def with_expected(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
@@ -116,7 +116,7 @@ def with_point(
     return derive(rows, **{GEOMETRY: geometry.point(x, y, otherwise)})
 
 
-def drop_position_columns(rows: DataFrame, also: Iterable[str] = ()) -> DataFrame:
+def drop_coordinate_columns(rows: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """Drop the columns that a geometry makes redundant, and those in ``also``, in any case."""
     unwanted = {*geometry.REDUNDANT_NAMES, *(name.lower() for name in also)}
     return rows.drop(*(name for name in rows.columns if name.lower() in unwanted))

@@ -10,11 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalworks.functions.sql import applicable, literal
+from portalworks.functions.sql import applicable, literal, name_list
 
 PROBLEMS = "problems"
 RAW_VALUES = "raw_values"
-QUARANTINE_COLUMNS = (PROBLEMS, RAW_VALUES)
+ORIGIN = "rejected_from"
+QUARANTINE_COLUMNS = (PROBLEMS, RAW_VALUES, ORIGIN)
 
 BAD_CONFIG = "bad_config"
 UNREADABLE = "unreadable"
@@ -52,6 +53,13 @@ def arrange(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*columns, *(name for name in QUARANTINE_COLUMNS if name in rows.columns))
 
 
+def drop_position(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop the columns that say where a row came from, except that a rejected row keeps them as JSON."""
+    if columns and PROBLEMS in rows.columns:
+        rows = rows.selectExpr("*", f"IF({PROBLEMS} IS NULL, NULL, to_json(struct({name_list(columns)}))) AS {ORIGIN}")
+    return rows.drop(*columns)
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without problems, as they would be published."""
     return rows.where(f"{PROBLEMS} IS NULL").drop(*QUARANTINE_COLUMNS) if PROBLEMS in rows.columns else rows

@@ -48,7 +48,7 @@ def asset_feature_pages_load(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    where: str | None = "properties.district = 'North Quay'",
+    where: str | None = "district = 'North Quay'",
 ) -> DataFrame:
     """Publish the assets on all landed pages of a feature service that pass the filter ``where``."""
     features = clean(read_features(read_feed(spark, data_dir, "assets"), ASSET_FIELDS, where), ASSET_FIELDS)

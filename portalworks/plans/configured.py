@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, point
 from portalworks.functions.values import read_float
-from portalworks.operators.project import derive, derive_once, select_as
+from portalworks.operators.project import derive, derive_once, select_as, summarise
+from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
 from portalworks.plans.configs import read_csv_resources, with_bodies
 from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store
-from portalworks.sources.configured import csv_cell_values
+from portalworks.sources.configured import csv_cell_values, typed_records
 from portalworks.sources.csv_files import column_index, csv_cells, csv_header, csv_lines
 from portalworks.sources.tables import read_feed, read_table
 
@@ -38,6 +39,21 @@ def configured_resources_load(
     )
 
 
+def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say, without storing anything, why resources would not load: by column, how often, and an example."""
+    entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared")
+    resources = with_bodies(entries, read_table(spark, data_dir, "landed_files"))
+    key = ("config_id", "resource_no")
+    records = typed_records(resources.withColumnRenamed("entry_no", "resource_no"), *key)
+    return summarise(
+        list_problems(records, *key, "record_no"),
+        *(*key, "reason", "column_name"),
+        occurrences="count(*)",
+        first_record_no="min(record_no)",
+        first_value="min_by(raw_value, record_no)",
+    )
+
+
 def configured_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename and type the values of all CSV resources at once, each by its own declared attributes."""
     resources = read_csv_resources(spark, data_dir).withColumnRenamed("entry_no", "resource_no")

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.files import Folder
 from portalworks.functions.dates import iso_text
 from portalworks.functions.sql import literal
 from portalworks.operators.dedupe import keep_last
@@ -16,7 +17,6 @@ from portalworks.plans.audits import inventory
 from portalworks.plans.catalogue import RESOURCE_NAME, read_public_packages, resources_of
 from portalworks.plans.configured import load_declared
 from portalworks.plans.downloads import EXPORT_INDEX, refresh_exports
-from portalworks.sinks.files import Folder
 from portalworks.sinks.loads import publish
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store

@@ -263,6 +263,12 @@ def record_scores(history: Table, scores: DataFrame, as_of: datetime) -> DataFra
     return accepted(scores)
 
 
+def _read_scores(spark: SparkSession, data_dir: str, as_of: datetime, full_run: bool) -> DataFrame:
+    packages = due_for_scoring(read_public_packages(spark, data_dir), full_run)
+    records, configs = read_table(spark, data_dir, "store_records"), read_table(spark, data_dir, "job_configs")
+    return score_resources(packages, records, configs, read_lexicon(spark, data_dir), as_of)
+
+
 def quality_scores_run(
     spark: SparkSession,
     data_dir: str,
@@ -275,12 +281,23 @@ def quality_scores_run(
 
     Everything is scored once a week or when forced; on other days, only the daily datasets.
     """
-    packages = due_for_scoring(read_public_packages(spark, data_dir), is_full_run(as_of, full_run_weekday, force))
-    records, configs = read_table(spark, data_dir, "store_records"), read_table(spark, data_dir, "job_configs")
-    scores = score_resources(packages, records, configs, read_lexicon(spark, data_dir), as_of)
+    scores = _read_scores(spark, data_dir, as_of, is_full_run(as_of, full_run_weekday, force))
     return record_scores(Store(spark, store_dir).table("quality_scores", SCORE_FIELDS), scores, as_of)
 
 
+def quality_by_division(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Sum up a full scoring run for each owning division: what was scored, its grades and its mean score."""
+    return summarise(
+        _read_scores(spark, data_dir, as_of, full_run=True),
+        "division",
+        packages="count(DISTINCT package)",
+        scored="count(score)",
+        not_scored="count_if(score IS NULL)",
+        **{name.lower(): f"count_if(grade = '{name}')" for name in (*GRADE_LIMITS, BEST_GRADE)},
+        mean_score="avg(score)",
+    )
+
+
 def quality_run_schedule(
     spark: SparkSession,
     data_dir: str,

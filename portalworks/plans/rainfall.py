@@ -83,11 +83,12 @@ def rainfall_incremental_append(
     Readings that arrive behind the mark are not loaded; ``late_readings_audit`` counts them.
     """
     store = Store(spark, store_dir)
-    readings, sites = read_table(spark, data_dir, "gauge_readings"), read_table(spark, data_dir, "gauge_sites")
+    readings = read_table(spark, data_dir, "gauge_readings", spread_by="received_at")
+    sites = read_table(spark, data_dir, "gauge_sites")
     table = store.table("rainfall", partition_by=["year"])
     for run_time in run_times:
         load_new_rainfall(table, readings, sites, run_time)
-    publish(store.table("rainfall_skipped_sites"), skipped_sites(readings, sites))
+    publish(store.table("rainfall_skipped_sites"), skipped_sites(read_table(spark, data_dir, "gauge_readings"), sites))
     return table.read().drop("year")
 
 
@@ -106,7 +107,7 @@ def readings_yearly_republish(
     def yearly(readings: DataFrame) -> DataFrame:
         return derive(timed_readings(without_nans(readings.drop("received_at"))), year="year(read_at)")
 
-    readings = read_table(spark, data_dir, "gauge_readings")
+    readings = read_table(spark, data_dir, "gauge_readings", spread_by="received_at")
     downloads = Store(spark, store_dir).table("precipitation_downloads", partition_by=["year"], format="csv")
     if not downloads.exists():
         publish(downloads, yearly(readings.where(f"received_at < {literal(first_published)}")))

@@ -6,7 +6,6 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.functions.sql import literal
 from portalworks.operators.project import derive, summarise
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
@@ -27,7 +26,7 @@ def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS) -> dict[
     copies = {name: Table(table.spark, f"{table.root}/exports/{name}", table.fields, format=name) for name in formats}
     content = version.rows.fingerprint
     stale = [copy for copy in copies.values() if content is None or copy.current().rows.fingerprint != content]
-    in_parallel(table.spark, lambda copy: publish(copy, rows), stale)
+    in_parallel(table.spark, lambda copy: publish(copy, rows, force=True), stale)
     return copies
 
 

@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.dedupe import keep_last, merge
+from portalworks.operators.dedupe import merge
+from portalworks.operators.project import summarise
 from portalworks.operators.quarantine import PROBLEMS
 from portalworks.sinks.table import Content, Delivery, Table, Version, inspect, published_schema
 
 Figures = Mapping[str, str] | None
 Bookmarks = Mapping[str, object] | None
 
-# An upsert broadcasts its keys only if they are this small and the table this many times longer.
-BROADCAST_KEY_BYTES = 32 << 20
-BROADCAST_MIN_RATIO = 10
+# An upsert into a table of at least this many rows broadcasts its keys if they are at most this large.
+LARGE_TABLE_ROWS = 10_000_000
+BROADCAST_KEY_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -40,15 +41,17 @@ def _loading(table: Table) -> Iterator[Version]:
         raise LoadFailed(f"The load of {table.root} failed; its rows are unchanged") from error
 
 
-def publish(table: Table, rows: DataFrame, *, figures: Figures = None, bookmarks: Bookmarks = None) -> Version:
+def publish(
+    table: Table, rows: DataFrame, *, force: bool = False, figures: Figures = None, bookmarks: Bookmarks = None
+) -> Version:
     """Replace the table's rows, unless they are the same already.
 
-    The action is 'created', 'replaced' or 'unchanged'. ``bookmarks`` are kept with the table for
-    later runs to read.
+    The action is 'created', 'replaced' or 'unchanged'. Finding out takes a pass over the rows, which
+    ``force`` saves when they are sure to differ. ``bookmarks`` are kept for later runs to read.
     """
     with _loading(table) as base:
         bookmarks = {**base.bookmarks, **(bookmarks or {})}
-        if base.rows.fingerprint and _same_layout(table, base):
+        if base.rows.fingerprint and _same_layout(table, base) and not force:
             seen = inspect(rows, figures)
             if seen.rows.fingerprint == base.rows.fingerprint:
                 rejects = base.rejects if seen.rejects.fingerprint == base.rejects.fingerprint else seen.rejects
@@ -95,43 +98,41 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object],
 def upsert(
     table: Table,
     rows: DataFrame,
-    order: Sequence[str],
+    order: Sequence[str] = (),
+    position: Sequence[str] = (),
     *,
-    incoming_wins: bool = False,
     bookmarks: Bookmarks = None,
 ) -> Version:
     """Merge rows into the table by its key, creating it if need be; see ``merge`` for who wins.
 
-    The input is written once before the merge, which also measures it: a delivery that was just
-    merged is recognised and skipped, and a small one spares the table a shuffle.
+    The report counts the rows of the merged table. A delivery that changes nothing and has the
+    same rejects as the one before it is 'unchanged', so a rerun does not fill the quarantine.
     """
     if not table.key:
         raise ValueError(f"{table.root} needs a key to be upserted")
-    key_lengths = " + ".join(f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in table.key)
     with _loading(table) as base:
-        _require_fit(table, base, rows)
-        new = table.stage(rows, {"key_bytes": f"coalesce(sum({key_lengths} + {_ROW_OVERHEAD_BYTES}), 0)"})
-        bookmarks = {**base.bookmarks, **(bookmarks or {})}
-        delivered = [new.rows.fingerprint, new.rejects.fingerprint]
-        if bookmarks.get("last_merge") == [*delivered, base.rows.fingerprint]:
+        published_rows = rows.drop(*position)
+        _require_fit(table, base, published_rows)
+        is_small = _has_few_keys(rows, table.key, base.rows.row_count or 0)
+        stored = table.read_or_empty(published_rows)
+        new = table.stage(merge(stored, rows, table.key, order, position, broadcast_keys=is_small))
+        bookmarks = {**base.bookmarks, **(bookmarks or {}), "last_rejects": new.rejects.fingerprint}
+        is_rerun = new.rejects.fingerprint == base.bookmarks.get("last_rejects")
+        if is_rerun and new.rows.fingerprint == base.rows.fingerprint:
             return table.commit(base, "unchanged", new, bookmarks=bookmarks)
-
-        incoming = table.scan(new.rows)
-        if base.exists:
-            is_small = (
-                new.figures["key_bytes"] <= BROADCAST_KEY_BYTES
-                and new.rows.row_count * BROADCAST_MIN_RATIO <= (base.rows.row_count or 0)
-            )
-            stored = table.read(base)
-            merged = merge(stored, incoming, table.key, order, incoming_wins=incoming_wins, broadcast_keys=is_small)
-        else:
-            merged = keep_last(incoming, table.key, order)
-        result = table.stage(merged).rows
-        bookmarks["last_merge"] = [*delivered, result.fingerprint]
-        changes = {"rows": result, "rejects": base.rejects.plus(new.rejects), "bookmarks": bookmarks}
+        changes = {"rows": new.rows, "rejects": base.rejects.plus(new.rejects), "bookmarks": bookmarks}
         return table.commit(base, "merged" if base.exists else "created", new, **changes)
 
 
+def _has_few_keys(rows: DataFrame, key: Sequence[str], stored_rows: int) -> bool:
+    """Whether the table is worth sparing a shuffle, and the incoming keys measure small enough for that."""
+    if stored_rows < LARGE_TABLE_ROWS:
+        return False
+    lengths = " + ".join(f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in key)
+    measured = summarise(rows, size=f"coalesce(sum({lengths} + {_ROW_OVERHEAD_BYTES}), 0)").first()
+    return measured.size <= BROADCAST_KEY_BYTES
+
+
 def truncate(table: Table) -> Version:
     """Empty the table but keep its columns, types and notes, and check that this took effect."""
     columns = table.read().dtypes

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portalworks.fields import Field, data_dictionary
+from portalworks.files import Folder, unique_name
 from portalworks.functions.sql import quoted
 from portalworks.operators.fingerprint import content_hash
 from portalworks.operators.project import derive, summarise
-from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS
+from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES
 from portalworks.session import scratch_folder
-from portalworks.sinks.files import Folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,8 @@ FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
+# Spark reads a quoted empty CSV field as null unless something else, here a noncharacter, means null.
+_READ_OPTIONS = FORMAT_OPTIONS | {"csv": FORMAT_OPTIONS["csv"] | {"nullValue": chr(0xFDD0)}}
 
 
 class TableNotFound(LookupError):
@@ -162,6 +164,16 @@ class Table:
         version = version or self.current()
         return self._laid_out_as(version).scan(version.rejects)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest versions needs, for a retention job to remove.
+
+        Ask only while no load is running, as its folder is in no version yet.
+        """
+        latest = self.current().number
+        kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
+        used = {folder.split("/")[0] for version in kept for folder in (*version.rows.folders, *version.rejects.folders)}
+        return [f"{self.root}/data/{name}" for name in self.folder.names("data") if name not in used]
+
     def _laid_out_as(self, version: Version) -> "Table":
         return replace(self, format=version.format, partition_by=version.partition_by)
 
@@ -169,7 +181,7 @@ class Table:
         if content.schema is None:
             raise TableNotFound(self.root)
         schema = StructType.fromJson(content.schema)
-        reader = self.spark.read.schema(schema).format(self.format).options(**FORMAT_OPTIONS[self.format])
+        reader = self.spark.read.schema(schema).format(self.format).options(**_READ_OPTIONS[self.format])
         paths = [f"{self.root}/data/{folder}" for folder in content.folders]
         if not self.partition_by or not paths:
             return reader.load(paths)
@@ -246,14 +258,14 @@ def published_schema(rows: DataFrame) -> StructType:
 
 
 def _measures(rows: DataFrame, figures: Mapping[str, str] | None) -> dict[str, str]:
-    evidence = [column for column in rows.schema if column.name in QUARANTINE_COLUMNS]
+    evidence = [column for column in rows.schema if column.name in (PROBLEMS, RAW_VALUES)]
     sides = {"accepted": (published_schema(rows), f"{PROBLEMS} IS NULL" if evidence else "TRUE")}
     if evidence:
         sides["rejected"] = (evidence, f"{PROBLEMS} IS NOT NULL")
     measures = dict(figures or {})
     for outcome, (columns, condition) in sides.items():
         measures[f"_{outcome}_rows"] = f"count_if({condition})"
-        measures[f"_{outcome}_hash"] = content_hash(columns, condition)
+        measures[f"_{outcome}_hash"] = content_hash(columns, condition, hashes=1)
     return measures
 
 

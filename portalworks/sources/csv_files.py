@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from portalworks.fields import Field
+from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, own_or_point
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import derive
+from portalworks.operators.project import derive, select_as
 from portalworks.operators.quarantine import MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
 from portalworks.sources.records import explode_records
 
@@ -68,15 +69,22 @@ def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no
     """One row per record, with the declared columns as raw text, found by exact header name.
 
     The files' other columns are repeated on every row. A file that is unreadable or lacks a
-    declared column gives one row with ``problems`` in place of its records.
+    declared column gives one row with ``problems`` in place of its records. Only a declared
+    ``geometry`` may be absent; it is then built from the coordinate columns.
     """
     keep = [quoted(name) for name in files.columns if name != "body"]
     names = [literal(field.source_name) for field in fields]
     checks = {problem(UNREADABLE): "records IS NULL"} | {
-        problem(MISSING_COLUMN, name): f"records IS NOT NULL AND NOT array_contains(header, {name})" for name in names
+        problem(MISSING_COLUMN, name): f"records IS NOT NULL AND NOT array_contains(header, {name})"
+        for name in names
+        if name != literal(GEOMETRY)
     }
-    places = f"transform(array({', '.join(names)}), name -> {column_index('header', 'name')})"
+    cells = {field.name: f"get(record, _places[{index}])" for index, field in enumerate(fields)}
+    if GEOMETRY in cells:
+        x, y = (f"get(record, _places[{len(names) + offset}])" for offset in (0, 1))
+        names += [last_named("header", LONGITUDE_NAMES), last_named("header", LATITUDE_NAMES)]
+        cells[GEOMETRY] = own_or_point(cells[GEOMETRY], x, y)
+    places = f"transform(array({', '.join(names)}), wanted -> {column_index('header', 'wanted')})"
     located = flag(split_csv(files), checks).selectExpr(*keep, PROBLEMS, "records", f"{places} AS _places")
     records = derive(explode_records(located, number), record=csv_cells("record"))
-    cells = (f"get(record, _places[{index}]) AS {quoted(field.name)}" for index, field in enumerate(fields))
-    return records.selectExpr(*keep, quoted(number), *cells, PROBLEMS)
+    return select_as(records, *keep, quoted(number), **cells, **{PROBLEMS: PROBLEMS})

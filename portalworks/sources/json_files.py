@@ -4,17 +4,18 @@ Each record becomes a map from key to raw text, so that a wrong type in one valu
 rest of the record. A number or boolean stands for its text, and a nested value for its JSON.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from portalworks.fields import Field
-from portalworks.functions.geometry import GEOMETRY
+from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, own_or_point
 from portalworks.functions.sql import literal, quoted
 from portalworks.functions.text import trim_ascii
 from portalworks.functions.values import is_json
-from portalworks.operators.project import derive
-from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, UNREADABLE, flag, problem
+from portalworks.operators.project import derive, select_as
+from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
 from portalworks.sources.records import explode_records
 
 RECORD = "MAP<STRING, STRING>"
@@ -73,9 +74,18 @@ def unreadable_json(files: DataFrame, path: str | None = None) -> DataFrame:
     return flag(unreadable.drop("body"), {problem(UNREADABLE): "TRUE"})
 
 
-def _with_values(records: DataFrame, members: str, fields: Sequence[Field]) -> DataFrame:
-    values = (f"{value_text(f'{members}[{literal(field.source_name)}]')} AS {quoted(field.name)}" for field in fields)
-    return records.selectExpr("*", *values)
+def _member(members: str, key: str) -> str:
+    return value_text(f"{members}[{key}]")
+
+
+def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The declared keys in place of ``record``. A declared geometry that it lacks is built from coordinates."""
+    values = {field.name: _member("record", literal(field.source_name)) for field in fields}
+    if GEOMETRY in values:
+        x, y = (_member("record", last_named("map_keys(record)", usual)) for usual in (LONGITUDE_NAMES, LATITUDE_NAMES))
+        records = derive(records, _x=x, _y=y)
+        values[GEOMETRY] = own_or_point(values[GEOMETRY], "_x", "_y")
+    return select_as(records, "*", **values).drop("record", "_x", "_y")
 
 
 def read_json(
@@ -102,7 +112,7 @@ def read_json(
         for key in map(literal, in_every_record)
     }
     records = explode_records(flag(_split(files, path, RECORD), file_checks), number)
-    return _with_values(flag(records, record_checks), "record", fields).drop("record")
+    return _with_values(flag(records, record_checks), fields)
 
 
 def read_features(
@@ -111,12 +121,17 @@ def read_features(
     """One row per feature of GeoJSON files or of the landed pages of a feature service.
 
     Rows have the declared properties as raw text, all ``properties`` as a map, and the ``geometry``
-    as JSON or null. ``where`` is an SQL condition over those, such as "properties.ward = '7'".
+    as JSON or null. ``where`` is an SQL condition on any properties, such as "ward = '7'".
     """
     features = explode_records(_split(files, FEATURES_PATH, FEATURE), number)
-    parts = derive(features, properties="record.properties", geometry=value_text("record.geometry")).drop("record")
-    rows = _with_values(parts, "properties", [field for field in fields if field.name != GEOMETRY])
-    return rows.where(f"({where}) OR {quoted(number)} IS NULL") if where else rows
+    if where:
+        # Any word of the condition may be a property; Spark drops the ones that are not used.
+        words = {word: _member("record.properties", literal(word)) for word in re.findall(r"[A-Za-z]\w*", where)}
+        exposed = select_as(features, _feature="struct(*)", **words)
+        features = exposed.where(f"({where}) OR _feature.{PROBLEMS} IS NOT NULL").selectExpr("_feature.*")
+    values = {field.name: _member("record.properties", literal(field.source_name)) for field in fields}
+    values |= {"properties": "record.properties", GEOMETRY: value_text("record.geometry")}
+    return select_as(features, "*", **values).drop("record")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -133,7 +148,7 @@ def read_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     record = f"CASE WHEN {is_object} THEN from_json({_protected('line')}, '{RECORD}') END"
     parsed = derive(lines.where("line RLIKE " + literal(r"\S")), record=record)
     checked = flag(parsed, {problem(BROKEN_LINE, raw_value="line"): "record IS NULL"})
-    return _with_values(checked, "record", fields).drop("record")
+    return _with_values(checked, fields)
 
 
 def json_boolean(line: str, key: str) -> str:

@@ -1,0 +1,29 @@
+"""Putting all cores to work on an input that Spark can read with only a few."""
+
+from pyspark.sql import DataFrame
+
+from portalworks.files import Folder
+
+# Less compressed input than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 128 << 10
+
+
+def use_idle_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Deal out the Parquet input at ``path`` by a column's hash, if reading it leaves most cores idle.
+
+    A row group is read by one task, so a million rows written in one piece would also be typed and
+    published by one. Large inputs have row groups enough and are returned as they are, which is
+    known after fewer footers than there are cores.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    row_groups = size = 0
+    for file in Folder(spark, path).files():
+        if file.getPath().getName().endswith(".parquet"):
+            row_groups += parquet.readFooter(spark._jsc.hadoopConfiguration(), file).getBlocks().size()
+            size += file.getLen()
+        if 2 * row_groups >= cores:
+            return rows
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, by) if tasks > 2 * row_groups else rows

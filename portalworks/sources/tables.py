@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import literal
+from portalworks.sources.splits import use_idle_cores
 
 _ADDRESS = "street STRING, city STRING, province STRING, country STRING, postal_code STRING"
 _OUTCOME = "outcome_date STRING, outcome STRING, fine DOUBLE"
@@ -81,17 +82,22 @@ SCHEMAS = {
 STREAM_BATCH_BYTES = 64 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table by name. Declared schemas save a look at the files; other tables bring their own."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: str | None = None) -> DataFrame:
+    """A table by name. Declared schemas save a look at the files; other tables bring their own.
 
+    Jobs that work hard on every row name a column of many values in ``spread_by``; see ``use_idle_cores``.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+    return use_idle_cores(rows, path, spread_by) if spread_by else rows
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: str | None = None) -> DataFrame:
     """A table as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     # A stream insists on a folder unless the path is a pattern, which may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return use_idle_cores(rows, f"{data_dir}/{name}.parquet", spread_by) if spread_by else rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:

@@ -26,7 +26,8 @@ from portalworks.streaming.sinks import append_unseen, catch_up, upsert_by
 
 def stream_rainfall_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append each arriving rain reading once, with its site's details, however late it is."""
-    readings, sites = stream_table(spark, data_dir, "gauge_readings"), read_table(spark, data_dir, "gauge_sites")
+    readings = stream_table(spark, data_dir, "gauge_readings", spread_by="received_at")
+    sites = read_table(spark, data_dir, "gauge_sites")
     typed = clean(rain_readings(readings, sites), [Field("read_at", "timestamp", pattern=SECOND)])
     checked = flag(typed, {problem(MISSING_KEY, "'read_at'"): "read_at IS NULL"})
     table = Store(spark, store_dir).table("streamed_rainfall", partition_by=["year"])
@@ -44,7 +45,7 @@ def stream_permit_quarantine(spark: SparkSession, data_dir: str, store_dir: str
     """Split arriving extract lines into a typed table and a quarantine, and say where each went."""
     table = Store(spark, store_dir).table("streamed_permits", PERMIT_FIELDS)
     values = ("units", "roof_area", "applied")
-    stored = catch_up(typed_permits(stream_table(spark, data_dir, "permits")), table)
+    stored = catch_up(typed_permits(stream_table(spark, data_dir, "permits", spread_by="row_id")), table)
     lines = stored.selectExpr("row_id", "'accepted' AS destination", "CAST(NULL AS STRING) AS bad_columns", *values)
     if not table.exists():
         return lines

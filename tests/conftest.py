@@ -45,3 +45,17 @@ def data_dir(request, samples, tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting until the end of the test."""
+    previous = {}
+
+    def change(name, value):
+        previous.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
