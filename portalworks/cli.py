@@ -57,7 +57,8 @@ def _show_all(report: DataFrame) -> None:
 
 def _load(options: argparse.Namespace) -> int:
     store, datasets = Store(build_session(), options.store), read_declarations(options.configs)
-    report = load_datasets(store, datasets, options.landing, registry=SOURCES, on_bad_value=OnBadValue(options.bad_values))
+    mode = OnBadValue(options.bad_values)
+    report = load_datasets(store, datasets, options.landing, registry=SOURCES, on_bad_value=mode)
     _show_all(report)
     return 0 if report.where("action = 'failed'").isEmpty() else 1
 

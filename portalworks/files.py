@@ -33,8 +33,8 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
 
     def files(self) -> Iterator:
-        """The Hadoop status of every file at or below this path, listed only as far as it is read."""
-        listing = self._system.listFiles(self._at(""), True)
+        """The Hadoop status of the file at this path or of each one in it, listed only as far as it is read."""
+        listing = self._system.listFiles(self._at(""), False)
         while listing.hasNext():
             yield listing.next()
 

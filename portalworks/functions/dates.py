@@ -10,7 +10,7 @@ import re
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from portalworks.functions.sql import literal
+from portalworks.functions.sql import literal, whole_text
 from portalworks.functions.text import ascii_lower, replace_all
 from portalworks.functions.values import read_int
 
@@ -79,11 +79,7 @@ _ISO_PARTS = (
     ({"%S": ":${S}"}, ":0"),
 )
 _ALREADY_ISO = (DAY, SECOND, "%Y-%m-%d %H:%M:%S")
-_ISO_TIME = r"\A(?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[Tt ]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)?\z"
-
-
-def _cast_iso(text: str) -> str:
-    return f"try_cast({replace_all(text, {'/': '-', 't': 'T'})} AS TIMESTAMP_NTZ)"
+_ISO_TIME = r"(?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[Tt ]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)?"
 
 
 def _reordered(text: str, regex: str, template: str, uses: str, twelve_hour: str = "TRUE") -> str:
@@ -111,13 +107,16 @@ def read_time(text: str, pattern: str) -> str:
     if re.match(_ALL_DIGITS, pattern):
         body = body.replace("0?", "0")
     regex = literal(_REGEX_START + body + _REGEX_END)
-    if pattern in _ALREADY_ISO:
-        return f"CASE WHEN {text} RLIKE {regex} THEN {_cast_iso(text)} END"
     template = "".join(
         next((group for directive, group in sources.items() if directive in pattern), default)
         for sources, default in _ISO_PARTS
     )
-    return f"CASE WHEN {text} RLIKE {regex} THEN {_reordered(text, regex, literal(template), pattern)} END"
+    cases = f"WHEN {text} RLIKE {regex} THEN {_reordered(text, regex, literal(template), pattern)}"
+    if pattern in _ALREADY_ISO:
+        # The usual, fully padded spelling needs no reordering, and is read several times faster.
+        padded = re.sub("%.", r"\\d\\d", pattern.replace("%Y", r"(?!0000)\d\d\d\d"))
+        cases = f"WHEN {text} RLIKE {whole_text(padded)} THEN try_cast({text} AS TIMESTAMP_NTZ) {cases}"
+    return f"CASE {cases} END"
 
 
 def time_rule(pattern: str) -> str:
@@ -167,7 +166,8 @@ def read_epoch(text: str, zone: str = LOCAL_ZONE) -> str:
 
 def read_iso_time(text: str) -> str:
     """A catalogue time: a day, optionally with a time of day, whose fraction is kept."""
-    return f"CASE WHEN {text} RLIKE {literal(_ISO_TIME)} THEN {_cast_iso(text)} END"
+    standard = replace_all(text, {"/": "-", "t": "T"})
+    return f"CASE WHEN {text} RLIKE {whole_text(_ISO_TIME)} THEN try_cast({standard} AS TIMESTAMP_NTZ) END"
 
 
 def read_stamp(text: str) -> str:

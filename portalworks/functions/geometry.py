@@ -3,8 +3,8 @@
 from collections.abc import Iterable
 from enum import Enum
 
-from portalworks.functions.sql import is_one_of, literal
-from portalworks.functions.text import ascii_lower
+from portalworks.functions.sql import literal
+from portalworks.functions.text import equals_any_case
 from portalworks.functions.values import read_float
 
 GEOMETRY = "geometry"
@@ -16,6 +16,8 @@ LONGITUDE_NAMES = ("long", "lng", "longitude", "x", "x coordinate", "point_x", "
 # Column names, in any case, that say nothing new once a row has a geometry.
 REDUNDANT_NAMES = ("longitude", "latitude", "shape__length", "shape__area", "lat", "long", "lon", "x", "y", "index_")
 
+_EMPTY_COLLECTION = '{"type":"GeometryCollection","geometries":[]}'
+
 
 class NoPosition(Enum):
     """What to publish for a row that lacks a coordinate."""
@@ -25,23 +27,30 @@ class NoPosition(Enum):
     EMPTY_COLLECTION = "collection"
 
 
+def _point_text(x: str, y: str) -> str:
+    return f"""concat('{{"type":"Point","coordinates":[', CAST({x} AS STRING), ',', CAST({y} AS STRING), ']}}')"""
+
+
 def point(longitude: str, latitude: str, otherwise: NoPosition = NoPosition.NULL) -> str:
     """The Point at two numbers. JSON has no NaN or infinity, so those count as missing."""
     x, y = (f"CASE WHEN abs({number}) < double('inf') THEN {number} END" for number in (longitude, latitude))
     if otherwise is NoPosition.POINT:
-        x, y = (f"coalesce(CAST({number} AS STRING), 'null')" for number in (x, y))
-    text = f"""concat('{{"type":"Point","coordinates":[', CAST({x} AS STRING), ',', CAST({y} AS STRING), ']}}')"""
+        return _point_text(*(f"coalesce(CAST({number} AS STRING), 'null')" for number in (x, y)))
     if otherwise is NoPosition.EMPTY_COLLECTION:
-        empty = literal('{"type":"GeometryCollection","geometries":[]}')
-        return f"coalesce({text}, {empty})"
-    return text
+        return f"coalesce({_point_text(x, y)}, {literal(_EMPTY_COLLECTION)})"
+    return _point_text(x, y)
+
+
+def point_from_text(longitude: str, latitude: str) -> str:
+    """The Point at two raw texts; null unless both read as numbers."""
+    return _point_text(read_float(longitude), read_float(latitude))
 
 
 def own_or_point(own: str, longitude: str, latitude: str) -> str:
-    """A record's own geometry text if it has any, else the Point at two raw coordinate texts."""
-    return f"IF({own} != '', {own}, {point(read_float(longitude), read_float(latitude))})"
+    """A record's own geometry text if it has any, else the Point at two raw texts."""
+    return f"IF({own} != '', {own}, {point_from_text(longitude, latitude)})"
 
 
 def last_named(names: str, candidates: Iterable[str]) -> str:
     """The last of a list of column names that is one of ``candidates`` in any case, as spelled."""
-    return f"try_element_at(filter({names}, name -> {is_one_of(ascii_lower('name'), candidates)}), -1)"
+    return f"try_element_at(filter({names}, name -> {equals_any_case('name', *candidates)}), -1)"

@@ -35,6 +35,11 @@ def literal(value: object) -> str:
     return f"array({', '.join(map(literal, value))})"
 
 
+def whole_text(regex: str) -> str:
+    """A literal for RLIKE that must match all of a text. '$' would let a final line feed pass."""
+    return literal(rf"\A{regex}\z")
+
+
 def is_one_of(value: str, allowed: Iterable[object]) -> str:
     """Whether the value is among ``allowed``; false for null."""
     return f"coalesce({value} IN ({', '.join(map(literal, allowed)) or 'NULL'}), FALSE)"

@@ -3,7 +3,7 @@
 import string
 from collections.abc import Iterable, Mapping
 
-from portalworks.functions.sql import literal
+from portalworks.functions.sql import literal, whole_text
 
 # Debris that web forms and mis-decoded Windows text leave behind, in the order it is repaired.
 REPAIRS = {"\x00": " ", "\n": " ", "<br />": "", "&amp;": "&", "\x92": "'"}
@@ -41,10 +41,10 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def equals_any_case(text: str, word: str) -> str:
-    """Whether a text is exactly ``word`` but for letter case; false for null."""
-    whole_word = rf"\A(?iu){regex_text(word)}\z"
-    return f"coalesce({text} RLIKE {literal(whole_word)}, FALSE)"
+def equals_any_case(text: str, *words: str) -> str:
+    """Whether a text is exactly one of the ``words`` but for letter case; false for null."""
+    choice = "|".join(map(regex_text, words))
+    return f"coalesce({text} RLIKE {whole_text(f'(?iu:{choice})')}, FALSE)"
 
 
 def regex_text(value: str) -> str:

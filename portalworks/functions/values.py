@@ -1,9 +1,9 @@
 """Reading raw text as text, numbers and JSON. A missing or unfit value reads as null."""
 
-from portalworks.functions.sql import literal
+from portalworks.functions.sql import literal, whole_text
 
-_INT = r"\A *+[+-]?[0-9]++ *+\z"
-_FLOAT = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_INT = whole_text(" *+[+-]?[0-9]++ *+")
+_FLOAT = whole_text(r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+")
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -27,13 +27,13 @@ def read_text(text: str) -> str:
 
 def read_int(text: str) -> str:
     """An optional sign and digits that fit 64 bits. Nothing is rounded: '12.0' is unfit."""
-    return f"CASE WHEN {text} RLIKE {literal(_INT)} THEN try_cast({text} AS BIGINT) END"
+    return f"CASE WHEN {text} RLIKE {_INT} THEN try_cast({text} AS BIGINT) END"
 
 
 def read_float(text: str) -> str:
     """A finite decimal number. Spark's cast alone would also take 'NaN', '1d' and '0x1p3'."""
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE {literal(_FLOAT)} AND abs({number}) < double('inf') THEN {number} END"
+    return f"CASE WHEN {text} RLIKE {_FLOAT} AND abs({number}) < double('inf') THEN {number} END"
 
 
 def is_json(text: str) -> str:

@@ -36,8 +36,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
 
     components = merges.pop().selectExpr("node", "leader AS component")
     for earlier in reversed(merges):
-        later = components.selectExpr("node AS leader", "component")
-        components = earlier.join(later, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
+        traced = earlier.join(components.selectExpr("node AS leader", "component"), "leader", "left")
+        components = traced.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 

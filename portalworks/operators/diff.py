@@ -29,7 +29,7 @@ def keyed_diff(old: DataFrame, new: DataFrame, key: Sequence[str], order: str) -
     def latest(sign: int) -> str:
         return f"max_by(struct({name_list(compared)}), IF(_sign = {sign}, struct({quoted(order)}), NULL))"
 
-    differing = ", ".join(f"IF(_old.{quoted(name)} <=> _new.{quoted(name)}, NULL, {literal(name)})" for name in compared)
+    differing = ", ".join(f"IF(_old.{quoted(c)} <=> _new.{quoted(c)}, NULL, {literal(c)})" for c in compared)
     pairs = summarise(_signed(old, new), *key, _old=latest(-1), _new=latest(1))
     return select_as(
         pairs.where("NOT _old <=> _new"),

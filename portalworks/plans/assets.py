@@ -54,8 +54,8 @@ def asset_feature_pages_load(
     features = clean(read_features(read_feed(spark, data_dir, "assets"), ASSET_FIELDS, where), ASSET_FIELDS)
     rows = arrange(
         derive(features, position=f"from_json({GEOMETRY}, 'coordinates ARRAY<DOUBLE>').coordinates"),
-        *("path", "feature_no", *(field.name for field in ASSET_FIELDS)),
-        *("get(position, 0) AS longitude", "get(position, 1) AS latitude", GEOMETRY),
+        "path", "feature_no", *(field.name for field in ASSET_FIELDS),
+        "get(position, 0) AS longitude", "get(position, 1) AS latitude", GEOMETRY,
     )
     figures = {"without_geometry": f"count_if({PROBLEMS} IS NULL AND {GEOMETRY} IS NULL)"}
     return published(Store(spark, store_dir).table("assets", ASSET_FIELDS), rows, figures=figures)

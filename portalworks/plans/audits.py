@@ -47,8 +47,8 @@ def inventory(packages: DataFrame, configs: DataFrame) -> DataFrame:
     jobs = flag_matches(entries, spatial, ["package"], "spatial_job")
     matches = resources_of(packages).join(jobs, list(RESOURCE_NAME), "left")
     return matches.where(f"config_id IS NOT NULL OR NOT {is_true('is_cache_file')}").selectExpr(
-        *(*RESOURCE_KEY, "resource_name", *job_columns, "source_data", "spatial_job IS TRUE AS spatial_job"),
-        *("datastore_active", "refresh_rate", "owner_division", f"{changed_at()} AS resource_last_modified"),
+        *RESOURCE_KEY, "resource_name", *job_columns, "source_data", "spatial_job IS TRUE AS spatial_job",
+        "datastore_active", "refresh_rate", "owner_division", f"{changed_at()} AS resource_last_modified",
     )
 
 
@@ -166,7 +166,7 @@ def newest_yearly_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     files = resources_of(read_public_packages(spark, data_dir)).where(equals_any_case("format", "csv"))
     numbered = select_as(
         derive(files, digits="regexp_replace(resource_name, '[^0-9]', '')").where("length(digits) BETWEEN 1 AND 18"),
-        *(*RESOURCE_KEY, "resource_id", "resource_name"),
+        *RESOURCE_KEY, "resource_id", "resource_name",
         name_number="CAST(digits AS BIGINT)",
     )
     return keep_last(numbered, ["package"], ["name_number", "-resource_no"])

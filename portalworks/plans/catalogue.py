@@ -6,6 +6,7 @@ from portalworks.functions.sql import is_one_of, literal
 from portalworks.functions.text import ascii_lower, is_true
 from portalworks.functions.values import empty_to_null, is_missing
 from portalworks.operators.nested import unnest
+from portalworks.operators.project import summarise
 from portalworks.sources.tables import read_table
 
 RESOURCE_KEY = ("package", "resource_no")
@@ -14,6 +15,7 @@ RESOURCE_NAME = ("package", "resource_name")
 # The days that may pass between refreshes, by promised refresh rate.
 REFRESH_DAYS = {"daily": 1, "weekly": 7, "monthly": 30, "quarterly": 91, "semi-annually": 182, "annually": 365}
 
+NEW_RESOURCE_ID = "md5(concat(package, '/', resource_name))"
 RATE = ascii_lower("refresh_rate")
 IS_ACTIVE = f"NOT {is_true('is_retired')}"
 HOLDS_FILES = is_one_of("dataset_category", ("Document", "Website"))
@@ -46,6 +48,17 @@ def resources_of(packages: DataFrame) -> DataFrame:
     return resources.withColumnsRenamed({"id": "resource_id", "name": "resource_name"})
 
 
+def with_resources(packages: DataFrame, resources: DataFrame) -> DataFrame:
+    """The reverse of ``resources_of``: packages with edited resources. Those without a number go last."""
+    own_names = {"id": "resource_id", "name": "resource_name"}
+    names = packages.schema["resources"].dataType.elementType.names
+    resource = ", ".join(f"{own_names.get(name, name)} AS {name}" for name in names)
+    # Each list becomes one cell of its package's row, so gathering it adds nothing to what a task holds.
+    entries = f"collect_list(struct(resource_no IS NULL, resource_no, resource_name, struct({resource}) AS resource))"
+    lists = summarise(resources, "package", resources=f"sort_array({entries}).resource")
+    return packages.drop("resources").join(lists, "package", "left")
+
+
 def stored_tables(packages: DataFrame) -> DataFrame:
     return resources_of(packages).where(is_stored())
 

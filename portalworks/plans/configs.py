@@ -98,7 +98,7 @@ def reader_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from its configuration which kind of reader each declared resource needs."""
     return select_as(
         config_entries(read_table(spark, data_dir, "job_configs"), "declared"),
-        *("config_id", "entry_no AS resource_no", "resource_name"),
+        "config_id", "entry_no AS resource_no", "resource_name",
         reader=f"""CASE WHEN url IS NULL OR format IS NULL THEN 'invalid'
             WHEN custom_reader IS NOT NULL THEN 'custom'
             WHEN feature_service THEN 'feature_service'
@@ -111,7 +111,7 @@ def declared_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift before loading: the declared columns that their CSV files no longer have."""
     headed = select_as(
         read_csv_resources(spark, data_dir),
-        *("config_id", "entry_no AS resource_no", "url AS path", "attributes"),
+        "config_id", "entry_no AS resource_no", "url AS path", "attributes",
         names=f"transform({csv_header('body')}, name -> {trim_ascii('name')})",
     )
     columns = derive(unnest(headed, "attributes", "attribute_no"), column_name="coalesce(source_name, id)")
@@ -127,7 +127,7 @@ def row_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = join_summary(tables, record_counts(read_table(spark, data_dir, "store_records")), ["resource_id"])
     pairs = select_as(
         sources.join(counted, list(RESOURCE_NAME)),
-        *("config_id", "entry_no", "resource_no", "package AS package_name", "source_rows"),
+        "config_id", "entry_no", "resource_no", "package AS package_name", "source_rows",
         stored_rows="coalesce(row_count, 0)",
         consistent="source_rows <=> coalesce(row_count, 0)",
     )

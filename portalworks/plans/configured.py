@@ -34,7 +34,7 @@ def configured_resources_load(
     configs, files = read_table(spark, data_dir, "job_configs"), read_table(spark, data_dir, "landed_files")
     return select_as(
         load_declared(Store(spark, store_dir), configs, files, as_of),
-        *("config_id", "entry_no AS resource_no", "status"),
+        "config_id", "entry_no AS resource_no", "status",
         row_count=f"IF(status = '{LOADED}', content.row_count, NULL)",
     )
 
@@ -47,7 +47,7 @@ def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFram
     records = typed_records(resources.withColumnRenamed("entry_no", "resource_no"), *key)
     return summarise(
         list_problems(records, *key, "record_no"),
-        *(*key, "reason", "column_name"),
+        *key, "reason", "column_name",
         occurrences="count(*)",
         first_record_no="min(record_no)",
         first_value="min_by(raw_value, record_no)",
@@ -77,7 +77,7 @@ def detected_points(files: DataFrame) -> DataFrame:
     records = derive(lines, cells=csv_cells("line"))
     return select_as(
         derive(records, x=read_float("get(cells, x_index)"), y=read_float("get(cells, y_index)")),
-        *("path", "record_no", "latitude_column", "longitude_column"),
+        "path", "record_no", "latitude_column", "longitude_column",
         longitude="IF(y IS NULL, NULL, x)",
         latitude="IF(x IS NULL, NULL, y)",
         geometry=point("x", "y"),

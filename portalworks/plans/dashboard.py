@@ -59,7 +59,7 @@ def points_of(pages: DataFrame) -> DataFrame:
     """One row per data point of each measure. A point's own variances override its measure's."""
     measures = select_as(
         _measures(pages).where(_HAS_ONE_CATEGORY),
-        *("yv", "bv", "vs"),
+        "yv", "bv", "vs",
         measure_id="id",
         measure_name=single_line(decode_ampersands("m")),
         interval_type="it",

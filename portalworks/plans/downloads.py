@@ -44,7 +44,7 @@ def refresh_exports(store: Store, packages: DataFrame, records: DataFrame, as_of
     index = store.table(EXPORT_INDEX)
     if index.exists():
         entries = entries.unionByName(unmatched(index.read(), due, ["package"]))
-    report = publish(index, entries, figures={"failed_tables": "count_if(status = 'failed')"})
+    report = publish(index, entries, force=True, figures={"failed_tables": "count_if(status = 'failed')"})
     if report.figures["failed_tables"]:
         log.error("Some packages have incomplete exports; see the status in %s", index.root)
     return index.read(report).where(f"folder = {literal(folder)}")

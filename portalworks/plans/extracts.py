@@ -12,7 +12,7 @@ from portalworks.operators.diff import keyed_diff, row_diff
 from portalworks.operators.periods import deliveries
 from portalworks.operators.project import derive, summarise, union_all
 from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
-from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, typed_permits
+from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, read_permits, typed_permits
 from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import LoadFailed, publish, upsert
 from portalworks.sinks.snapshots import take_snapshot
@@ -35,7 +35,7 @@ def change_aware_load(
     """Load each extract in turn, writing table and downloads only if it changed, and log each run."""
     table = Store(spark, store_dir).table("current_permits", PERMIT_FIELDS)
     runs = []
-    for day, extract in deliveries(typed_permits(read_table(spark, data_dir, "permits", spread_by="row_id")), "extract_date"):
+    for day, extract in deliveries(typed_permits(read_permits(spark, data_dir)), "extract_date"):
         run = publish(table, drop_position(extract, *LINE_ID))
         export_table(table, export_formats)
         runs.append(
@@ -69,7 +69,7 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Merge the extracts in turn into one table by permit and revision; nothing is ever deleted."""
     table = Store(spark, store_dir).table("merged_permits", PERMIT_FIELDS, key=PERMIT_KEY)
     keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
-    lines = flag(typed_permits(read_table(spark, data_dir, "permits", spread_by="row_id")), keyless)
+    lines = flag(typed_permits(read_permits(spark, data_dir)), keyless)
     for _, extract in deliveries(lines, "extract_date"):
         upsert(table, extract, NEWEST_LINE)
     merged = table.read_or_empty(lines)

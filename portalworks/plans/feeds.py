@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from portalworks.fields import Field, text_fields
 from portalworks.functions.dates import DAY
 from portalworks.functions.geometry import GEOMETRY, REDUNDANT_NAMES, NoPosition
-from portalworks.functions.sql import is_one_of, literal
-from portalworks.functions.text import ascii_lower, hashed_key, join_list, replace_all
+from portalworks.functions.sql import literal
+from portalworks.functions.text import equals_any_case, hashed_key, join_list, replace_all
 from portalworks.operators.clean import clean
 from portalworks.operators.fingerprint import fingerprint
 from portalworks.operators.project import derive, with_point
@@ -16,6 +16,7 @@ from portalworks.operators.quarantine import MISSING_KEY, arrange, flag, problem
 from portalworks.sinks.loads import publish, published, upsert
 from portalworks.sinks.table import Store
 from portalworks.sources.csv_files import read_csv
+from portalworks.sources.folders import landed_folder
 from portalworks.sources.json_files import json_boolean, read_features, read_json, read_json_lines, split_lines
 from portalworks.sources.tables import read_feed
 from portalworks.sources.templates import matching_files
@@ -90,10 +91,20 @@ def council_votes(files: DataFrame) -> DataFrame:
     return derive(votes, item_title=replace_all("item_title", {"\x92": "'"}))
 
 
-def council_votes_csv_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish the council's votes from CSV files with awkward headers and quoted line breaks."""
+def council_votes_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    folder: str | None = None,
+    encoding: str = "utf-8",
+) -> DataFrame:
+    """Publish the council's votes from CSV files with awkward headers and quoted line breaks.
+
+    The files are the landed ones, or else those in ``folder``, in utf-8, utf-8-sig or latin1.
+    """
+    files = landed_folder(spark, folder, encoding) if folder else read_feed(spark, data_dir, "votes")
     table = Store(spark, store_dir).table("council_votes", VOTE_FIELDS)
-    return published(table, council_votes(read_feed(spark, data_dir, "votes")))
+    return published(table, council_votes(files.selectExpr("path", "body")))
 
 
 def occupancy_templated_load(
@@ -124,7 +135,7 @@ def zone_geojson_load(spark: SparkSession, data_dir: str, store_dir: str | None
     features = clean(read_features(read_feed(spark, data_dir, "zones"), ZONE_FIELDS), ZONE_FIELDS)
     declared = [field.name for field in ZONE_FIELDS]
     undeclared = f"array_except(map_keys(properties), {literal(declared)})"
-    extras = f"sort_array(filter({undeclared}, name -> NOT {is_one_of(ascii_lower('name'), REDUNDANT_NAMES)}))"
+    extras = f"sort_array(filter({undeclared}, name -> NOT {equals_any_case('name', *REDUNDANT_NAMES)}))"
     rows = arrange(
         features, "path", "feature_no", *declared, _GEOMETRY_TYPE, GEOMETRY, f"{join_list(extras)} AS extra_properties"
     )

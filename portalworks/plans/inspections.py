@@ -92,8 +92,8 @@ def food_prosecutions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = food_findings(read_table(spark, data_dir, "establishments")).where("key_text IS NOT NULL")
     first = keep_first(findings.selectExpr(*key, *FOOD_PLACE, *described, "prosecutions"), key, FOOD_PLACE)
     return unnest(first, "prosecutions", "prosecution_no", keep_childless=True).selectExpr(
-        *(*key, "coalesce(prosecution_no, 0) AS prosecution_no"),
-        *("record_id", *described, "outcome_date", "outcome", "fine"),
+        *key, "coalesce(prosecution_no, 0) AS prosecution_no",
+        "record_id", *described, "outcome_date", "outcome", "fine",
     )
 
 
@@ -104,8 +104,8 @@ def food_inspections(establishments: DataFrame) -> DataFrame:
         full_address=join_present(["address", "unit", "postal"], " "),
         last_prosecution="try_element_at(prosecutions, -1)",
     ).selectExpr(
-        *("unique_id", "fetched_on", "est_id", "est_name", "full_address", "status", "inspection_date", "type_desc"),
-        *("last_prosecution.*", "latitude", "longitude", *FOOD_PLACE),
+        "unique_id", "fetched_on", "est_id", "est_name", "full_address", "status", "inspection_date", "type_desc",
+        "last_prosecution.*", "latitude", "longitude", *FOOD_PLACE,
     )
     return clean(flag(clean(findings, [_OUTCOME_DATE], OnBadValue.NULL), _KEYLESS), FOOD_FIELDS)
 
@@ -147,7 +147,7 @@ def establishments_dedupe_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the latest listing of each place across all fetches, and count its listings."""
     listings = select_as(
         read_table(spark, data_dir, "establishments").where("est_id IS NOT NULL"),
-        *("program", "est_id", "record_id", "fetched_on", "est_name", "address"),
+        "program", "est_id", "record_id", "fetched_on", "est_name", "address",
         child_count=f"{count_of('inspections.status')} + {count_of('services.service_type')}",
     )
     return keep_last(listings, ["program", "est_id"], ["fetched_on", "record_id"], count_as="listings")

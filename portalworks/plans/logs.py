@@ -25,7 +25,7 @@ def expired_log_folders(spark: SparkSession, data_dir: str, as_of: datetime = AS
     placed = select_as(files, "size_bytes", worker=path_piece("path", 2), folder=path_piece("path", 3))
     return summarise(
         expired(placed, "folder", as_of.date(), keep_days),
-        *("worker", "folder", "age_days"),
+        "worker", "folder", "age_days",
         file_count="count(*)",
         total_bytes="sum(coalesce(size_bytes, 0))",
     )

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.dates import iso_text, read_iso_time
-from portalworks.operators.joins import join_summary, matched
+from portalworks.operators.joins import join_summary, matched, unmatched
 from portalworks.operators.project import derive, select_as, summarise
-from portalworks.plans.catalogue import RESOURCE_NAME, changed_at, config_entries, read_public_packages, resources_of
+from portalworks.plans.catalogue import (
+    NEW_RESOURCE_ID,
+    RESOURCE_NAME,
+    changed_at,
+    config_entries,
+    read_public_packages,
+    resources_of,
+)
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table
@@ -33,7 +40,7 @@ def plan_mirroring(entries: DataFrame, resources: DataFrame, files: DataFrame) -
     )
     return select_as(
         decided,
-        *("config_id", "entry_no", *RESOURCE_NAME, "action", "resource_id", "modified_at"),
+        "config_id", "entry_no", *RESOURCE_NAME, "action", "resource_id", "modified_at",
         size_mb=f"IF(action IN ('create', 'patch'), bround(size_bytes / {_BYTES_PER_MB}, 1), NULL)",
     )
 
@@ -47,14 +54,18 @@ def apply_mirroring(resources: DataFrame, actions: DataFrame) -> DataFrame:
         is_new="bool_or(action = 'create')",
         is_patched="bool_or(action = 'patch')",
     )
-    known = join_summary(resources, uploads, RESOURCE_NAME)
-    patched = derive(known, last_modified="IF(is_patched, file_time, last_modified)")
+    patched = derive(
+        join_summary(resources, uploads, RESOURCE_NAME),
+        last_modified="IF(is_patched, file_time, last_modified)",
+        mirrored="file_time IS NOT NULL",
+    )
     created = select_as(
         uploads.where("is_new"),
         *RESOURCE_NAME,
-        resource_id="md5(concat(package, '/', resource_name))",
+        resource_id=NEW_RESOURCE_ID,
         created="file_time",
         last_modified="file_time",
+        mirrored="TRUE",
     )
     return patched.selectExpr(*created.columns).union(created)
 
@@ -62,16 +73,18 @@ def apply_mirroring(resources: DataFrame, actions: DataFrame) -> DataFrame:
 def remote_file_sync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Decide for every mirrored file whether its resource must be created, patched or left alone.
 
-    The first run compares with the catalogue, and later ones with the list that the last one wrote.
+    What the last run mirrored is taken from the resource list that it wrote, all else from the catalogue.
     """
     store, packages = Store(spark, store_dir), read_public_packages(spark, data_dir)
-    mirrored = store.table("mirrored_resources")
-    resources = mirrored.read() if mirrored.exists() else resources_of(packages)
+    resource_list, resources = store.table("mirrored_resources"), resources_of(packages)
+    if resource_list.exists():
+        mirrored = resource_list.read().where("mirrored").drop("mirrored")
+        resources = mirrored.union(unmatched(resources, mirrored, RESOURCE_NAME).selectExpr(*mirrored.columns))
     entries = matched(config_entries(read_table(spark, data_dir, "job_configs"), "upload"), packages, ["package"])
 
     planned = plan_mirroring(entries, resources, read_table(spark, data_dir, "landed_files"))
     actions = published(store.table("mirror_actions"), planned)
-    publish(mirrored, apply_mirroring(resources, actions))
+    publish(resource_list, apply_mirroring(resources, actions))
     errors = actions.where("action IN ('ambiguous', 'no_file')")
     publish(store.table("mirror_errors"), summarise(errors, "package", "action", entries="count(*)"))
     return actions.selectExpr("config_id", "entry_no", "package AS package_name", "action", "resource_id", "size_mb")

@@ -10,14 +10,22 @@ from portalworks.files import Folder
 from portalworks.functions.dates import iso_text
 from portalworks.functions.sql import literal
 from portalworks.operators.dedupe import keep_last
-from portalworks.operators.joins import unmatched
-from portalworks.operators.project import derive, select_as, summarise
+from portalworks.operators.joins import join_summary, unmatched
+from portalworks.operators.project import derive, select_as, summarise, union_all
 from portalworks.plans import AS_OF, quality
 from portalworks.plans.audits import inventory
-from portalworks.plans.catalogue import RESOURCE_NAME, read_public_packages, resources_of
+from portalworks.plans.catalogue import (
+    NEW_RESOURCE_ID,
+    RESOURCE_KEY,
+    RESOURCE_NAME,
+    read_public_packages,
+    resources_of,
+    with_resources,
+)
 from portalworks.plans.configured import load_declared
 from portalworks.plans.downloads import EXPORT_INDEX, refresh_exports
-from portalworks.sinks.loads import publish
+from portalworks.session import checkpointed
+from portalworks.sinks.loads import publish, published
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table
@@ -36,55 +44,40 @@ def place_in_catalogue(state: DataFrame, packages: DataFrame) -> DataFrame:
     listed = summarise(resources_of(packages), *RESOURCE_NAME, listed="min(struct(resource_no, resource_id))")
     return select_as(
         latest.join(listed, list(RESOURCE_NAME), "left"),
-        *(*RESOURCE_NAME, "resource_key", "content.load_id", "content.loaded_at", "content.fields"),
+        *RESOURCE_NAME, "resource_key", "content.load_id", "content.loaded_at", "content.fields",
         resource_no="listed.resource_no",
-        resource_id="coalesce(listed.resource_id, md5(concat(package, '/', resource_name)))",
+        resource_id=f"coalesce(listed.resource_id, {NEW_RESOURCE_ID})",
     )
 
 
-def _resource(packages: DataFrame, unchanged: str, **changes: str) -> str:
-    """A catalogue resource with some fields changed; ``unchanged`` is a pattern for the others."""
-    names = packages.schema["resources"].dataType.elementType.names
-    return "struct(" + ", ".join(f"{changes.get(name, unchanged.format(name))} AS {name}" for name in names) + ")"
-
-
 def with_loads(packages: DataFrame, placed: DataFrame) -> DataFrame:
     """The catalogue with the fields and times of its loaded resources, including new ones."""
     stamp = iso_text("load.loaded_at")
-    stored = {
-        "id": "load.resource_id",
+    changes = {
+        "resource_id": "load.resource_id",
         "url_type": "'datastore'",
         "datastore_active": "'true'",
         "last_modified": stamp,
         "fields": "load.fields",
     }
-    updated = _resource(packages, "resource.{}", **stored)
-    created = _resource(packages, "NULL", **stored, name="load.resource_name", state="'active'", created=stamp)
-    # One package's loads end up in its one row, so gathering them adds nothing to what a task holds.
-    loads = summarise(
-        placed,
-        "package",
-        loads="sort_array(collect_list(struct(resource_name, resource_no, resource_id, loaded_at, fields)))",
-        refreshed=iso_text("max(loaded_at)"),
+    loads = select_as(placed, *RESOURCE_KEY, load="struct(resource_id, resource_name, loaded_at, fields)")
+    listed = derive(
+        resources_of(packages).join(loads, list(RESOURCE_KEY), "left"),
+        **{name: f"IF(load IS NULL, {name}, {value})" for name, value in changes.items()},
     )
-    return derive(
-        packages.join(loads, "package", "left"),
-        last_refreshed="coalesce(refreshed, last_refreshed)",
-        resources=f"""IF(loads IS NULL, resources, concat(
-            transform(coalesce(resources, array()), (resource, index) -> coalesce(
-                get(transform(filter(loads, load -> load.resource_no = index + 1), load -> {updated}), 0), resource)),
-            transform(filter(loads, load -> load.resource_no IS NULL), load -> {created})))""",
-    ).drop("loads", "refreshed")
+    unlisted = loads.where("resource_no IS NULL")
+    new = derive(unlisted, resource_name="load.resource_name", state="'active'", created=stamp, **changes)
+    timed = packages.join(summarise(loads, "package", refreshed=f"max({stamp})"), "package", "left")
+    refreshed = derive(timed, last_refreshed="coalesce(refreshed, last_refreshed)").drop("refreshed")
+    return with_resources(refreshed, union_all([listed, new], allow_missing=True))
 
 
 def with_exports(packages: DataFrame, index: DataFrame) -> DataFrame:
     """The catalogue with the time of each table's latest complete export."""
-    export = f"struct(resource_id, {iso_text('exported_at')} AS stamp)"
-    exports = summarise(index.where("status = 'exported'"), "package", exports=f"collect_list({export})")
-    stamp = "array_max(filter(exports, export -> export.resource_id <=> resource.id).stamp)"
-    stamped = _resource(packages, "resource.{}", cache_updated=f"greatest({stamp}, resource.cache_updated)")
-    resources = f"transform(resources, resource -> {stamped})"
-    return derive(packages.join(exports, "package", "left"), resources=resources).drop("exports")
+    key = ("package", "resource_id")
+    exports = summarise(index.where("status = 'exported'"), *key, stamp=iso_text("max(exported_at)"))
+    resources = join_summary(resources_of(packages), exports, key)
+    return with_resources(packages, derive(resources, cache_updated="greatest(stamp, cache_updated)"))
 
 
 class Night:
@@ -102,7 +95,14 @@ class Night:
         self.scores = store.table("quality_scores", quality.SCORE_FIELDS)
 
     def steps(self) -> list[Callable[[], None]]:
-        return [self.load_resources, self.refresh_exports, self.update_catalogue, self.rebuild_inventory, self.rescore]
+        return [
+            self.load_resources,
+            self.note_loads,
+            self.refresh_exports,
+            self.note_exports,
+            self.rebuild_inventory,
+            self.rescore,
+        ]
 
     def run(self) -> None:
         """Run the steps that this night has not finished yet."""
@@ -116,13 +116,20 @@ class Night:
 
     def load_resources(self) -> None:
         load_declared(self.store, self.configs, read_table(self.spark, self.data_dir, "landed_files"), self.as_of)
-        publish(self.placed, place_in_catalogue(self.loaded.resources.read(), self.packages))
+
+    def note_loads(self) -> None:
+        """Lay all that this store has loaded and exported so far over the portal's catalogue."""
+        placed = published(self.placed, place_in_catalogue(self.loaded.resources.read(), self.packages))
+        catalogue = with_loads(self.packages, placed)
+        if self.exports.exists():
+            catalogue = with_exports(checkpointed(catalogue), self.exports.read())
+        publish(self.catalogue, catalogue, force=True)
 
     def refresh_exports(self) -> None:
-        refresh_exports(self.store, self._current_catalogue(), self._current_records(), self.as_of)
+        refresh_exports(self.store, self.catalogue.read(), self._current_records(), self.as_of)
 
-    def update_catalogue(self) -> None:
-        publish(self.catalogue, self._current_catalogue())
+    def note_exports(self) -> None:
+        publish(self.catalogue, with_exports(self.catalogue.read(), self.exports.read()), force=True)
 
     def rebuild_inventory(self) -> None:
         publish(self.inventory, inventory(self.catalogue.read(), self.configs).orderBy("package"))
@@ -133,10 +140,6 @@ class Night:
         scores = quality.score_resources(packages, self._current_records(), self.configs, lexicon, self.as_of)
         quality.record_scores(self.scores, scores, self.as_of)
 
-    def _current_catalogue(self) -> DataFrame:
-        catalogue = with_loads(self.packages, self.placed.read())
-        return with_exports(catalogue, self.exports.read()) if self.exports.exists() else catalogue
-
     def _current_records(self) -> DataFrame:
         """The records of all tables, with those loaded here in place of what the portal had."""
         placed = select_as(self.placed.read(), "resource_key", "load_id", "resource_id", names="fields.id")

@@ -37,6 +37,11 @@ PERMIT_FIELDS = (
 TYPED_FIELDS = tuple(field for field in PERMIT_FIELDS if field.type != "text")
 
 
+def read_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract lines, for jobs that type or publish every one of them."""
+    return read_table(spark, data_dir, "permits", spread_by="row_id")
+
+
 def typed_permits(permits: DataFrame, on_bad_value: OnBadValue = OnBadValue.QUARANTINE) -> DataFrame:
     """Extract lines read by their declared types."""
     return clean(project(permits, PERMIT_FIELDS, keep=LINE_ID), PERMIT_FIELDS, on_bad_value)
@@ -49,26 +54,26 @@ def permit_typed_load(
 
     With ``strict``, any bad value fails the load and nothing is stored.
     """
-    rows = typed_permits(read_table(spark, data_dir, "permits", spread_by="row_id"), OnBadValue.FAIL if strict else OnBadValue.QUARANTINE)
+    rows = typed_permits(read_permits(spark, data_dir), OnBadValue.FAIL if strict else OnBadValue.QUARANTINE)
     return published(Store(spark, store_dir).table("typed_permits", PERMIT_FIELDS), with_point(rows))
 
 
 def permit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value that breaks its declared type, so that its owner can correct the source."""
-    bad_values = list_problems(clean(read_table(spark, data_dir, "permits", spread_by="row_id"), TYPED_FIELDS), *LINE_ID)
+    bad_values = list_problems(clean(read_permits(spark, data_dir), TYPED_FIELDS), *LINE_ID)
     declared = mapped("column_name", {field.name: field.type for field in TYPED_FIELDS})
     return bad_values.selectExpr("row_id", "column_name", "extract_date", f"{declared} AS declared_type", "raw_value")
 
 
 def permit_lenient_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the permits without losing rows: values that don't fit become null and are counted."""
-    typed = clean(read_table(spark, data_dir, "permits", spread_by="row_id"), TYPED_FIELDS)
+    typed = clean(read_permits(spark, data_dir), TYPED_FIELDS)
     return select_as(typed, "row_id", *(field.name for field in TYPED_FIELDS), bad_values=count_of(PROBLEMS))
 
 
 def any_format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the completion dates, which are typed in many styles, by the known patterns."""
-    permits = read_table(spark, data_dir, "permits", spread_by="row_id")
+    permits = read_permits(spark, data_dir)
     timed = select_as(permits, "row_id", "completed", completed_at=read_any_time("completed"))
     state = "CASE WHEN completed_at IS NOT NULL THEN 'ok' WHEN completed != '' THEN 'bad' ELSE 'missing' END"
     return select_as(timed, "row_id", "completed_at", state=state)
@@ -87,7 +92,7 @@ def eco_roof_permit_flags(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     listed = read_csv(read_feed(spark, data_dir, "eco_roofs"), [Field("permit", source="Permit")])
     numbers = select_as(listed.where("permit != ''"), permit_num="left(permit, 9)")
-    flagged = flag_matches(read_table(spark, data_dir, "permits", spread_by="row_id"), numbers, ["permit_num"], "eco_roof")
+    flagged = flag_matches(read_permits(spark, data_dir), numbers, ["permit_num"], "eco_roof")
     table = Store(spark, store_dir).table("eco_roof_permits")
     return published(table, flagged).selectExpr(*LINE_ID, *PERMIT_KEY, "eco_roof")
 
@@ -96,6 +101,6 @@ def export_formats_round_trip(spark: SparkSession, data_dir: str, store_dir: str
     """Publish the permit descriptions as CSV, JSON and Parquet, and return what each copy holds."""
     fields = [field for field in PERMIT_FIELDS if field.name in ("permit_num", "address", "description")]
     table = Store(spark, store_dir).table("permit_descriptions", fields)
-    publish(table, clean(project(read_table(spark, data_dir, "permits", spread_by="row_id"), fields, keep=LINE_ID), fields))
+    publish(table, clean(project(read_permits(spark, data_dir), fields, keep=LINE_ID), fields))
     copies = export_table(table).items()
     return union_all(copy.read().selectExpr(f"{literal(name)} AS export_format", "*") for name, copy in copies)

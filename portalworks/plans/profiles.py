@@ -19,7 +19,7 @@ def stored_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = tables.selectExpr(*RESOURCE_KEY, "resource_id", "row_count", "posexplode(fields.id) AS (place, field_id)")
     return select_as(
         join_summary(fields, cell_counts(records), ["resource_id", "field_id"]),
-        *(*RESOURCE_KEY, "place + 1 AS field_no", "field_id"),
+        *RESOURCE_KEY, "place + 1 AS field_no", "field_id",
         **{count: f"coalesce({count}, 0)" for count in ("row_count", "filled_count", "distinct_count")},
         is_constant=f"coalesce(distinct_count, 0) <= 1 AND NOT field_id <=> '{GEOMETRY}'",
     )

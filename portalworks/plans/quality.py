@@ -181,7 +181,7 @@ def table_columns(tables: DataFrame, records: DataFrame) -> DataFrame:
     fields = counted.selectExpr(*RESOURCE_KEY, "resource_id", "row_count", "posexplode(fields.id) AS (place, field_id)")
     return select_as(
         join_summary(fields, cell_variation(records), ["resource_id", "field_id"]),
-        *(*RESOURCE_KEY, "row_count", "place", "field_id"),
+        *RESOURCE_KEY, "row_count", "place", "field_id",
         filled_count="coalesce(filled_count, 0)",
         is_constant=f"vary IS NOT TRUE AND NOT field_id <=> '{GEOMETRY}'",
     )
@@ -351,7 +351,7 @@ def completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each stored table by its share of missing cells."""
     return summarise(
         _read_columns(spark, data_dir),
-        *(*RESOURCE_KEY, "row_count"),
+        *RESOURCE_KEY, "row_count",
         missing_cells="sum(row_count - filled_count)",
         missing_rate=_MISSING_RATE,
         **_COMPLETENESS,

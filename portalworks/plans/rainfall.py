@@ -37,8 +37,8 @@ def rain_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """The readings of each site's one rainfall channel, with the site's details."""
     gauges = derive(sites.where(f"array_size({_RAIN_CHANNELS}) = 1"), channel_id=f"get({_RAIN_CHANNELS}, 0).id")
     return readings.join(gauges, ["site_id", "channel_id"]).selectExpr(
-        *("site_id", "name AS site_name", "longitude", "latitude"),
-        *("read_at", f"{nan_to_null('value')} AS rainfall", "received_at"),
+        "site_id", "name AS site_name", "longitude", "latitude",
+        "read_at", f"{nan_to_null('value')} AS rainfall", "received_at",
     )
 
 

@@ -144,13 +144,13 @@ def dictionary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lists = select_as(
         read_table(spark, data_dir, "tickets"),
-        *("ticket_key", "dictionary"),
+        "ticket_key", "dictionary",
         renames="get(dictionary, 0).source_name != '' AND get(dictionary, 0).desired_name != ''",
     )
     source, desired = empty_to_null("source_name"), empty_to_null("desired_name")
     return select_as(
         unnest(lists, "dictionary", "field_no"),
-        *("ticket_key", "field_no"),
+        "ticket_key", "field_no",
         field_id=f"IF(renames, NULL, coalesce({source}, {desired}))",
         source_name=f"IF(renames, {source}, NULL)",
         target_name=f"IF(renames, {desired}, NULL)",

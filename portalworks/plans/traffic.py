@@ -48,7 +48,7 @@ def archive_page_views(archive: Table, files: DataFrame, run_day: date) -> list[
         due = join_summary(due, latest, _SERIES).where("archived_until IS NULL OR period_end > archived_until")
     rows = arrange(
         clean(read_csv(due, PAGE_VIEW_FIELDS), PAGE_VIEW_FIELDS),
-        *("path", "record_no", *_SERIES, "period_begin", "period_end"),
+        "path", "record_no", *_SERIES, "period_begin", "period_end",
         *(field.name for field in PAGE_VIEW_FIELDS),
         f"{literal(run_day)} AS loaded_on",
     )

@@ -91,7 +91,7 @@ def api_calls_by_package(spark: SparkSession, data_dir: str) -> DataFrame:
     # travel as the bits of a number.
     per_id = summarise(
         unnest(results, "entries"),
-        *("called_id", "month"),
+        "called_id", "month",
         entries="count(*)",
         calls="sum(coalesce(calls, 0))",
         days="bit_or(shiftleft(1L, day(usage_date)))",
@@ -99,7 +99,7 @@ def api_calls_by_package(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = per_id.join(package_aliases(read_public_packages(spark, data_dir)), "called_id", "left")
     return summarise(
         derive(resolved, package="coalesce(package, '(unknown)')"),
-        *("package", "month"),
+        "package", "month",
         entries="sum(entries)",
         calls="sum(calls)",
         active_days="CAST(bit_count(bit_or(days)) AS BIGINT)",

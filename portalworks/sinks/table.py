@@ -171,7 +171,7 @@ class Table:
         """
         latest = self.current().number
         kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
-        used = {folder.split("/")[0] for version in kept for folder in (*version.rows.folders, *version.rejects.folders)}
+        used = {folder.split("/")[0] for one in kept for folder in (*one.rows.folders, *one.rejects.folders)}
         return [f"{self.root}/data/{name}" for name in self.folder.names("data") if name not in used]
 
     def _laid_out_as(self, version: Version) -> "Table":
@@ -222,7 +222,7 @@ class Table:
         self.folder.create(_version_file(version.number), json.dumps(asdict(version), default=str))
         log.info(
             "%s %s: %d rows read, %d rejected %s",
-            *(self.root, action, version.rows_read, version.rows_rejected, dict(version.figures) or ""),
+            self.root, action, version.rows_read, version.rows_rejected, dict(version.figures) or "",
         )
         return version
 

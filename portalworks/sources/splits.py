@@ -20,7 +20,7 @@ def use_idle_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
     parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     row_groups = size = 0
     for file in Folder(spark, path).files():
-        if file.getPath().getName().endswith(".parquet"):
+        if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
             row_groups += parquet.readFooter(spark._jsc.hadoopConfiguration(), file).getBlocks().size()
             size += file.getLen()
         if 2 * row_groups >= cores:

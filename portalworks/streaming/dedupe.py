@@ -4,22 +4,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from portalworks.functions.sql import quoted
 from portalworks.operators.project import derive
 
 
-def drop_repeats(
-    stream: DataFrame, key: Sequence[str], delay: str, *, event_time: str | None = None, spread: int = 1
-) -> DataFrame:
+def drop_repeats(stream: DataFrame, key: Sequence[str], delay: str, clock: str | None = None) -> DataFrame:
     """Pass the first row of each key, and forget the key after ``delay``, such as '61 days'.
 
-    The delay runs on the stream's own clock, by which no row is ever late, so none is lost. With
-    ``event_time`` it runs on that column, and Spark discards rows that lag by more than the delay.
+    The delay runs on the timestamp column ``clock``, which should be the time of arrival: Spark
+    discards a row that lags behind earlier batches by more than the delay. Without one it runs on
+    the stream's own clock, by which no row is late but a backlog is remembered whole.
+    """
+    seen_at = f"CAST({quoted(clock)} AS TIMESTAMP)" if clock else "current_timestamp()"
+    rows = derive(_thinned_out(stream, list(key)), _seen_at=seen_at).withWatermark("_seen_at", delay)
+    return rows.dropDuplicatesWithinWatermark(list(key)).drop("_seen_at")
+
+
+def _thinned_out(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch, where they lie.
 
-    Spark does not combine rows before this shuffle. If one key may flood a batch, ``spread`` first
-    thins it out in that many tasks, at the price of remembering each key twice.
+    Spark does not combine rows before a stateful shuffle, so a key that floods the stream would
+    otherwise reach one task in full.
     """
-    clock = "current_timestamp()" if event_time is None else f"CAST({event_time} AS TIMESTAMP)"
-    rows = derive(stream, _seen_at=clock).withWatermark("_seen_at", delay)
-    if spread > 1:
-        rows = derive(rows, _lane=f"spark_partition_id() % {spread}").dropDuplicatesWithinWatermark([*key, "_lane"])
-    return rows.dropDuplicatesWithinWatermark(list(key)).drop("_seen_at", "_lane")
+
+    def first_of_each_key(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each_key, stream.schema)

@@ -74,12 +74,12 @@ def stream_inspection_dedupe(spark: SparkSession, data_dir: str, store_dir: str
 
 
 def stream_readings_bounded_dedupe(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, delay: str = "61 days", spread: int = 8
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, delay: str = "61 days"
 ) -> DataFrame:
-    """Drop re-sent gauge readings, remembering each data point only for ``delay``.
+    """Drop re-sent gauge readings, remembering each data point only for ``delay`` after it arrived.
 
     Gauges send up to 60 days late, so by default no repeat gets through.
     """
     readings = identified_readings(stream_table(spark, data_dir, "gauge_readings"))
     table = Store(spark, store_dir).table("streamed_distinct_readings")
-    return catch_up(drop_repeats(readings, DATA_POINT, delay, spread=spread), table)
+    return catch_up(drop_repeats(readings, DATA_POINT, delay, clock="received_at"), table)

@@ -6,6 +6,7 @@ recognised and skipped. The stream's checkpoint lies in the table's folder, so t
 drift apart.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -17,6 +18,8 @@ from portalworks.operators.dedupe import keep_first
 from portalworks.sinks.loads import Bookmarks, append, upsert
 from portalworks.sinks.table import Table, Version
 
+log = logging.getLogger(__name__)
+
 Load = Callable[..., Version]
 
 
@@ -43,7 +46,10 @@ def start_load(
 
 def catch_up(stream: DataFrame, table: Table, load: Load = append) -> DataFrame:
     """Load all that has arrived since the last time, and return the table."""
-    start_load(stream, table, load).awaitTermination()
+    query = start_load(stream, table, load)
+    query.awaitTermination()
+    if late := sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators):
+        log.error("%d rows came too late for their watermark and are not in %s", late, table.root)
     return table.read_or_empty(stream)
 
 

@@ -12,12 +12,11 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, so that any result that depends on the zone shows up.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

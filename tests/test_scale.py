@@ -98,7 +98,7 @@ def test_only_an_input_with_few_row_groups_is_dealt_out(spark, tmp_path, plan, m
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert values(checkpointed(spark.range(2))) == [0, 1]
-    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert spark.conf.get("spark.checkpoint.dir", shared_folder(spark)) in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,6 +1,5 @@
 """Streams that are stopped, restarted and made to replay a batch."""
 
-import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -60,20 +59,21 @@ def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, st
     assert values(jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root), "read_at", "value") == [("a", 1), ("b", 1)]
 
 
-def test_keys_are_forgotten_after_the_delay(spark, store, tmp_path):
-    for name in ("a", "b", "c", "a"):
-        land(tmp_path, "gauge_readings", reading(name))
-        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay="1 millisecond")
-        time.sleep(0.01)
-    assert values(kept, "read_at") == ["a", "a", "b", "c"]
+def test_keys_are_forgotten_after_the_delay(spark, store, tmp_path, caplog):
+    arrivals = [[reading("a")], [reading("a", 2.0, 2), reading("b", 1.0, 20)], [reading("a", 3.0, 21), reading("late")]]
+    for readings in arrivals:
+        land(tmp_path, "gauge_readings", *readings)
+        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay="3 days")
+    assert values(kept, "read_at", "value") == [("a", 1), ("a", 3), ("b", 1)]
+    assert "1 rows came too late" in caplog.text
 
 
-def test_the_delay_can_run_on_event_time(spark, store, tmp_path):
-    for arrivals in ([reading("a")], [reading("a", 2.0, 2), reading("b", 1.0, 20)], [reading("a", 3.0, 21)]):
-        land(tmp_path, "gauge_readings", *arrivals)
-        stream = drop_repeats(stream_table(spark, tmp_path, "gauge_readings"), ["read_at"], "3 days", event_time="received_at")
+def test_on_the_streams_own_clock_no_row_is_late(spark, store, tmp_path):
+    for readings in ([reading("a", 1.0, 30)], [reading("a"), reading("old")]):
+        land(tmp_path, "gauge_readings", *readings)
+        stream = drop_repeats(stream_table(spark, tmp_path, "gauge_readings"), ["read_at"], "1 day")
         kept = catch_up(stream, store.table("t"))
-    assert values(kept, "read_at", "value") == [("a", 1), ("a", 3), ("b", 1)]
+    assert values(kept, "read_at") == ["a", "old"]
 
 
 def test_every_data_point_gets_through_once(spark, data_dir):
