@@ -87,6 +87,7 @@ def layer_fields(files: DataFrame) -> DataFrame:
     listed = (Field("field_name", source="name"), Field("source_type", source="type"))
     fields = read_json(files, listed, "$.fields", "field_no").where("field_no IS NOT NULL").drop(PROBLEMS)
     typed = derive(fields, declared_type=mapped("source_type", SERVICE_TYPES))
+    # A window is safe here: each group came out of a single row.
     return derive(typed, layer_ok="every(declared_type IS NOT NULL) OVER (PARTITION BY path)")
 
 

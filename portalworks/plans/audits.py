@@ -94,13 +94,15 @@ def empty_tables_audit(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def check_empty_tables(saved: Table, packages: DataFrame, records: DataFrame, run_time: datetime) -> DataFrame:
-    """Save which tables are empty at ``run_time``, and say how that differs from the saved check."""
+    """Save each table's row count at ``run_time``; list those that are empty now or were at the last check."""
     existing = _store_resources(packages).where(f"(({read_iso_time('created')}) < {literal(run_time)}) IS NOT FALSE")
     counted = join_summary(existing, record_counts(records.where(f"loaded_at < {literal(run_time)}")), ["resource_id"])
     tables = select_as(counted, *RESOURCE_KEY, "resource_id", row_count="coalesce(row_count, 0)")
-    was_empty = saved.read_or_empty(tables).selectExpr(*RESOURCE_KEY, "TRUE AS was_empty")
-    publish(saved, tables.where("row_count = 0"))
-    compared = tables.join(was_empty, list(RESOURCE_KEY), "left").where("was_empty OR row_count = 0")
+    before = saved.read_or_empty(tables).where("row_count = 0")
+    now = saved.read(publish(saved, tables, force=True))
+    # A table that takes another's place in the list is not the same table.
+    before, now = (derive(check, table="struct(package, resource_no, resource_id)") for check in (before, now))
+    compared = flag_matches(now, before, ["table"], "was_empty").where("was_empty OR row_count = 0")
     transition = "CASE WHEN row_count > 0 THEN 'recovered' WHEN was_empty THEN 'still_empty' ELSE 'newly_empty' END"
     return compared.selectExpr(*RESOURCE_KEY, "resource_id", f"{transition} AS transition", "row_count")
 
@@ -112,7 +114,7 @@ def empty_tables_transition(
     run_times: Sequence[datetime] = (datetime(2026, 3, 1), AS_OF),
 ) -> DataFrame:
     """Check for empty tables at each run time; report the last check's new cases and recoveries."""
-    saved = Store(spark, store_dir).table("empty_tables")
+    saved = Store(spark, store_dir).table("empty_table_check")
     packages, records = read_public_packages(spark, data_dir), read_table(spark, data_dir, "store_records")
     reports = [check_empty_tables(saved, packages, records, run_time) for run_time in run_times]
     return reports[-1]

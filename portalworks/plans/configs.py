@@ -131,4 +131,5 @@ def row_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_rows="coalesce(row_count, 0)",
         consistent="source_rows <=> coalesce(row_count, 0)",
     )
+    # A window is safe here: a group is one configuration's own list of resources.
     return derive(pairs, config_consistent="every(consistent) OVER (PARTITION BY config_id)")

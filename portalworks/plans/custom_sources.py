@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,7 @@ def run_sources(store: Store, data_dir: str, names: Sequence[str], registry: Reg
             return not_loaded(name, "failed")
         return summarise(stored, source=literal(name), status="'loaded'", row_count="count(*)")
 
-    return union_all(in_parallel(store.spark, run, names))
+    return union_all(in_parallel(store.spark, *(partial(run, name) for name in names)))
 
 
 def registered_sources_run(

@@ -10,7 +10,8 @@ from portalworks.functions.values import nan_to_null, read_float, read_int
 from portalworks.operators.joins import join_completing, unmatched
 from portalworks.operators.nested import unnest, unnest_map
 from portalworks.operators.project import derive_once, select_as
-from portalworks.sinks.loads import publish, published
+from portalworks.session import in_parallel
+from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table
 
@@ -118,8 +119,13 @@ def indicators(pages: DataFrame) -> DataFrame:
 def dashboard_indicators_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish indicator values, targets and notes from all pages of the feed as one table."""
     store, pages = Store(spark, store_dir), read_table(spark, data_dir, "dashboards")
-    publish(store.table("miscategorised_measures"), miscategorised_measures(pages))
-    return published(store.table("dashboard_indicators", INDICATOR_FIELDS), indicators(pages))
+    table = store.table("dashboard_indicators", INDICATOR_FIELDS)
+    in_parallel(
+        spark,
+        lambda: publish(table, indicators(pages)),
+        lambda: publish(store.table("miscategorised_measures"), miscategorised_measures(pages)),
+    )
+    return table.read()
 
 
 def measure_points(spark: SparkSession, data_dir: str) -> DataFrame:

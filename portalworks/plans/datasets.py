@@ -6,6 +6,7 @@ This suits large resources. Thousands of small ones are better loaded together,
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -61,8 +62,7 @@ def load_datasets(
     A resource that fails keeps its previous rows and does not stop the others.
     """
 
-    def load(named: tuple[str, str, Declaration]) -> dict[str, object]:
-        package, name, entry = named
+    def load(package: str, name: str, entry: Declaration) -> dict[str, object]:
         line = {"package": package, "resource": name}
         try:
             resource = Resource.declared(entry)
@@ -77,9 +77,9 @@ def load_datasets(
             return line | {"action": "failed", "error": reason}
         return line | {"action": run.action, "rows_stored": run.rows.row_count, "rows_rejected": run.rows_rejected}
 
-    resources = [
-        (package, str(name), entry)
+    loads = [
+        partial(load, package, str(name), entry)
         for package, dataset in datasets.items()
         for name, entry in (dataset.get("resources") or {}).items()
     ]
-    return report_rows(store.spark, in_parallel(store.spark, load, resources), _REPORT)
+    return report_rows(store.spark, in_parallel(store.spark, *loads), _REPORT)

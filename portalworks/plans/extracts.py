@@ -78,7 +78,7 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Back up each extract's raw text under a name derived from its content, each content once."""
-    backups = Store(spark, f"{Store(spark, store_dir).root}/permit_backups")
+    backups = Store(spark, store_dir).substore("permit_backups")
     report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
     for day, extract in deliveries(read_table(spark, data_dir, "permits"), "extract_date"):
         snapshot = take_snapshot(backups, extract.drop(*LINE_ID))

@@ -13,6 +13,7 @@ from portalworks.plans.catalogue import (
     read_public_packages,
     resources_of,
 )
+from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table
@@ -84,7 +85,10 @@ def remote_file_sync(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     planned = plan_mirroring(entries, resources, read_table(spark, data_dir, "landed_files"))
     actions = published(store.table("mirror_actions"), planned)
-    publish(resource_list, apply_mirroring(resources, actions))
-    errors = actions.where("action IN ('ambiguous', 'no_file')")
-    publish(store.table("mirror_errors"), summarise(errors, "package", "action", entries="count(*)"))
+    errors = summarise(actions.where("action IN ('ambiguous', 'no_file')"), "package", "action", entries="count(*)")
+    in_parallel(
+        spark,
+        lambda: publish(resource_list, apply_mirroring(resources, actions)),
+        lambda: publish(store.table("mirror_errors"), errors),
+    )
     return actions.selectExpr("config_id", "entry_no", "package AS package_name", "action", "resource_id", "size_mb")

@@ -37,7 +37,7 @@ def approximate_table_profile(spark: SparkSession, data_dir: str, table: str = "
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every published table, and name the first table with the same content."""
-    records = read_table(spark, data_dir, "store_records").selectExpr("resource_id", "record")
-    tables = checkpointed(fingerprints(records, by=["resource_id"]))
+    records = read_table(spark, data_dir, "store_records")
+    tables = checkpointed(fingerprints(records, by=["resource_id"], ignore=["record_id", "loaded_at"]))
     originals = summarise(tables, "fingerprint", same_as="min(resource_id)")
     return join_summary(tables, originals, ["fingerprint"]).selectExpr(*tables.columns, "same_as")

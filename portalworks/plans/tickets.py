@@ -4,6 +4,7 @@ A ticket carries its whole change log, so its history is worked out inside the r
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portalworks.fields import Field
 from portalworks.functions.dates import read_stamp
@@ -93,8 +94,10 @@ def status_history(tickets: DataFrame) -> DataFrame:
 
 def ticket_status_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the intake queue, newest first, as one row per status that each ticket has had."""
-    history = status_history(read_table(spark, data_dir, "tickets"))
-    newest_first = history.orderBy("created", "ticket_key", "status_at", ascending=False)
+    # Spark samples its input to find the ranges. Ranging the tickets spares it unfolding them twice.
+    ranges = (F.expr(read_stamp("created")).desc(), F.desc("ticket_key"))
+    history = status_history(read_table(spark, data_dir, "tickets").repartitionByRange(*ranges))
+    newest_first = history.sortWithinPartitions("created", "ticket_key", "status_at", ascending=False)
     return published(Store(spark, store_dir).table("intake", INTAKE_FIELDS), newest_first).drop(*_PUBLIC_COLUMNS)
 
 

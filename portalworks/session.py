@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Nobody reads formatted plans or Python call sites without the UI, and both slow down planning.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join partition even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and typing a wide table would generate one.
@@ -59,8 +62,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 8) -> list:
+def in_parallel(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

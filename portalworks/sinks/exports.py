@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS) -> dict[
     copies = {name: Table(table.spark, f"{table.root}/exports/{name}", table.fields, format=name) for name in formats}
     content = version.rows.fingerprint
     stale = [copy for copy in copies.values() if content is None or copy.current().rows.fingerprint != content]
-    in_parallel(table.spark, lambda copy: publish(copy, rows, force=True), stale)
+    in_parallel(table.spark, *(partial(publish, copy, rows, force=True) for copy in stale))
     return copies
 
 
@@ -43,8 +42,9 @@ def export_records(tables: DataFrame, records: DataFrame, folder: str) -> None:
     rows = derive(joined, cells="transform(columns, name -> record[name])")
     lines = tables.selectExpr(_csv_line("header", "columns")).union(rows.selectExpr(_csv_line("record", "cells")))
     objects = rows.selectExpr(*TABLE_KEY, "map_from_arrays(columns, cells) AS record")
-    writes = [partial(lines.write.text, f"{folder}/csv"), partial(objects.write.json, f"{folder}/json")]
-    in_parallel(tables.sparkSession, call, writes)
+    in_parallel(
+        tables.sparkSession, lambda: lines.write.text(f"{folder}/csv"), lambda: objects.write.json(f"{folder}/json")
+    )
 
 
 def count_exported(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,6 +144,14 @@ def truncate(table: Table) -> Version:
     return version
 
 
+def compact(table: Table) -> Version:
+    """Rewrite a table that many small appends have scattered into few, well-sized files."""
+    with _loading(table) as base:
+        _require_fit(table, base, table.read(base))
+        new = table.stage(table.read(base).hint("rebalance", *table.partition_by))
+        return table.commit(base, "compacted", new, rows=new.rows)
+
+
 def restore(table: Table, number: int) -> Version:
     """Make the rows and field definitions of an earlier version current again."""
     return table.commit(replace(table.version(number), number=table.current().number), "restored")

@@ -243,6 +243,9 @@ class Store:
     def table(self, name: str, fields: Sequence[Field] = (), **layout: object) -> Table:
         return Table(self.spark, f"{self.root}/{name}", fields, **layout)
 
+    def substore(self, name: str) -> "Store":
+        return Store(self.spark, f"{self.root}/{name}")
+
 
 def inspect(rows: DataFrame, figures: Mapping[str, str] | None = None) -> Delivery:
     """What ``Table.stage`` would report for these rows, without writing them."""

@@ -6,6 +6,8 @@ from portalworks.files import Folder
 
 # Less compressed input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 128 << 10
+# By default Spark cuts no file finer than this, however many row groups it has.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def use_idle_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
@@ -18,12 +20,13 @@ def use_idle_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    row_groups = size = 0
+    splits = size = 0
     for file in Folder(spark, path).files():
-        if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
-            row_groups += parquet.readFooter(spark._jsc.hadoopConfiguration(), file).getBlocks().size()
-            size += file.getLen()
-        if 2 * row_groups >= cores:
+        if (length := file.getLen()) and not file.getPath().getName().startswith(("_", ".")):
+            row_groups = parquet.readFooter(spark._jsc.hadoopConfiguration(), file).getBlocks().size()
+            splits += min(row_groups, 1 + length // _SMALLEST_SPLIT_BYTES)
+            size += length
+        if 2 * splits >= cores:
             return rows
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, by) if tasks > 2 * row_groups else rows
+    return rows.repartition(tasks, by) if tasks > 2 * splits else rows

@@ -46,8 +46,12 @@ ODD_FILES = {
     "page_views/other/daily/20260101/a.csv": VIEWS,
     "logs/w/2026-7-01/a.csv": "job,test,status\na,create,ok\na,create,ok\na,update,\nb,other,ok\n,create,ok",
     "logs/w/2026-02-30/a.csv": "job,status\na,ok",
-    "beaches/numbers.json": '[{"beachName": 1.50, "siteName": 1e3, "comments": true, "lat": 1E-5}, null, 3, {"eColi": 1.0}]',
-    "beaches/text.json": '[{"comments": "at: 1.50, \\": 2.0 }", "siteName": 12345678.9, "beachName": -0, "lon": " 0 "}]',
+    "beaches/numbers.json": (
+        '[{"beachName": 1.50, "siteName": 1e3, "comments": true, "lat": 1E-5}, null, 3, {"eColi": 1.0}]'
+    ),
+    "beaches/text.json": (
+        '[{"comments": "at: 1.50, \\": 2.0 }", "siteName": 12345678.9, "beachName": -0, "lon": " 0 "}]'
+    ),
     "beaches/trailing.json": '[{"beachId": 1}] and more',
     "beaches/quotes.json": "[{'beachId': 1}]",
     "beaches/object.json": '{"beachId": 1}',
@@ -57,13 +61,21 @@ ODD_FILES = {
         {"bylawNo": null, "displayName": "", "enacted": "", "detailFields": "{\\"a\\": 1} x"},
         {"bylawNo": null, "displayName": "", "enacted": null, "detailFields": " [1] "},
         {"bylawNo": 1, "displayName": "a", "enacted": "Feb 30, 2020", "detailFields": null}]]}\n""",
-    "centres/split.json": '[{"loc_id": 1, "agency": "a", "programTypes": [null]}, {"program_name": "b", "lat": 0, "lng": 0}]',
+    "centres/split.json": (
+        '[{"loc_id": 1, "agency": "a", "programTypes": [null]}, {"program_name": "b", "lat": 0, "lng": 0}]'
+    ),
     "hazards/odd.json": '[{"case_id": 1.50, "investigation_date": "", "hazard_type": ""}, {"case_id": "1"}, null]',
-    "zones/odd.json": '{"features": [null, {"properties": null}, {"properties": {"LAT": 1, "b": null, "B": 2, "Street": 3}}]}',
-    "assets/odd/page-1.json": '{"features": [{"properties": {"district": "North Quay", "asset_id": " +6", "installed": -1}}]}',
+    "zones/odd.json": (
+        '{"features": [null, {"properties": null}, {"properties": {"LAT": 1, "b": null, "B": 2, "Street": 3}}]}'
+    ),
+    "assets/odd/page-1.json": (
+        '{"features": [{"properties": {"district": "North Quay", "asset_id": " +6", "installed": -1}}]}'
+    ),
     "asset_status/odd.json": '{"locations": [{"AssetID": "006", "Status": null}, {"AssetID": 6.0}, null]}',
     "layers/odd.json": '{"fields": [null, {"name": "", "type": "esriFieldTypeOID"}, {"type": "esrifieldtypedate"}]}',
-    "programs/odd.jsonl": '{"IsFull": "true", "Title": 1.50}\r\n\n {"IsFull": 1} \n{} {}\n{},{}\n[{}]\n{"IsFull": false}',
+    "programs/odd.jsonl": (
+        '{"IsFull": "true", "Title": 1.50}\r\n\n {"IsFull": 1} \n{} {}\n{},{}\n[{}]\n{"IsFull": false}'
+    ),
 }
 
 
@@ -106,6 +118,8 @@ def write_odd_tables(source, target):
             rows += rng.sample(rows, len(rows) // 20)
         if table == "landed_files":
             landed = {"modified_at": datetime(2026, 8, 1)}
-            rows += [landed | {"path": path, "feed": path.split("/")[0], "body": body} for path, body in ODD_FILES.items()]
+            rows += [
+                landed | {"path": path, "feed": path.split("/")[0], "body": body} for path, body in ODD_FILES.items()
+            ]
         rng.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{table}.parquet")

@@ -18,7 +18,9 @@ JSON_COLUMNS = ("geometry", "details")
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts in which absent keys are null."""
     schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, schema, *rows):

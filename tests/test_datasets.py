@@ -55,11 +55,15 @@ def test_each_kind_of_source_gives_the_declared_columns(spark, store, landing):
         "nested": {"url": "nested.json", "format": "json", "jsonpath": "$.data.1"},
         "lines": {"url": "lines.jsonl", "format": "jsonl"},
         "shapes": {"url": "shapes.geojson", "format": "geojson"},
-        "../[pages]": {"url": "service/0", "format": "geojson", "feature_service": True, "query_params": "WARD ='North'"},
+        "../[pages]": {
+            "url": "service/0", "format": "geojson", "feature_service": True, "query_params": "WARD ='North'"
+        },
         "custom": {"url": "unused", "format": "json", "custom_reader": "paths"},
     }
     declared = {name: entry | {"attributes": [NAME, GEOMETRY]} for name, entry in resources.items()}
-    report = load_datasets(store, {"parks": {"resources": declared}}, landing.path, registry=registry, export_formats=())
+    report = load_datasets(
+        store, {"parks": {"resources": declared}}, landing.path, registry=registry, export_formats=()
+    )
     assert values(report, "action", "error") == [("created", None)] * len(resources)
     for name in resources:
         rows = resource_table(store, "parks", name).read()
@@ -105,7 +109,9 @@ def test_votes_load_from_a_watched_folder_in_any_encoding(spark, store, landing,
 def test_the_command_line(spark, samples, store, landing, tmp_path, capsys):
     config = tmp_path / "parks.yaml"
     entry = {"url": "a.csv", "format": "csv", "attributes": [NAME]}
-    config.write_text(yaml.safe_dump({"parks": {"title": "Parks", "topics": ["Gardens"], "resources": {"paths": entry}}}))
+    config.write_text(
+        yaml.safe_dump({"parks": {"title": "Parks", "topics": ["Gardens"], "resources": {"paths": entry}}})
+    )
     assert cli.main(["validate", str(tmp_path)]) == 1
     shown = capsys.readouterr().out
     assert "bad_topic" in shown and "missing_title" not in shown

@@ -102,7 +102,9 @@ def facility_statuses(data_dir):
     by_id = defaultdict(list)
     for place, properties, _ in features(data_dir, "assets"):
         position = {"longitude": ("X", "float"), "latitude": ("Y", "float")}
-        row = typed(properties, {"asset_id": ("asset_id", "int"), "location": "location", "asset_type": "type"} | position)
+        row = typed(
+            properties, {"asset_id": ("asset_id", "int"), "location": "location", "asset_type": "type"} | position
+        )
         if row and row["asset_id"] is not None:
             row["geometry"] = point(row["longitude"], row["latitude"])
             by_id[row["asset_id"]].append(row | {"asset_path": place["path"], "feature_no": place["feature_no"]})
@@ -120,14 +122,18 @@ def test_facility_statuses(spark, data_dir):
 
 
 def test_service_field_types(spark, data_dir):
-    endings = {"int": "Integer SmallInteger OID", "float": "Double Single", "text": "String Geometry", "timestamp": "Date"}
+    endings = {
+        "int": "Integer SmallInteger OID", "float": "Double Single", "text": "String Geometry", "timestamp": "Date"
+    }
     kinds = {f"esriFieldType{ending}": kind for kind, names in endings.items() for ending in names.split()}
     fields = [
         {"path": path, "field_no": number, "field_name": field.get("name"), "source_type": field.get("type")}
         for path, number, field in json_entries(feed(data_dir, "layers"), "$.fields")
     ]
     failing = {field["path"] for field in fields if field["source_type"] not in kinds}
-    expected = [f | {"declared_type": kinds.get(f["source_type"]), "layer_ok": f["path"] not in failing} for f in fields]
+    expected = [
+        f | {"declared_type": kinds.get(f["source_type"]), "layer_ok": f["path"] not in failing} for f in fields
+    ]
     assert_same_rows(assets.service_field_types(spark, data_dir), expected)
 
 
@@ -252,7 +258,9 @@ def test_page_views(spark, data_dir):
     figures = {name.lower(): (name, "float") for name in ("Sessions", "Users", "Views")}
     patterns = {"weekly": "%Y%m%d", "monthly": "%Y%m", "yearly": "%Y"}
     expected = []
-    for row in csv_rows(feed(data_dir, "page_views"), page_url="Page URL", bounce_rate=("Bounce Rate %", "float"), **figures):
+    for row in csv_rows(
+        feed(data_dir, "page_views"), page_url="Page URL", bounce_rate=("Bounce Rate %", "float"), **figures
+    ):
         site, cadence, period = row["path"].split("/")[1:4]
         if cadence not in patterns or (day := read(period, "date", patterns[cadence])) is BAD:
             continue
@@ -400,5 +408,7 @@ def test_row_counts(spark, data_dir):
     ]
     failing = [pair for pair in pairs if pair["source_rows"] != pair["stored_rows"]]
     failing_jobs = {pair["config_id"] for pair in failing}
-    expected = [p | {"consistent": p not in failing, "config_consistent": p["config_id"] not in failing_jobs} for p in pairs]
+    expected = [
+        p | {"consistent": p not in failing, "config_consistent": p["config_id"] not in failing_jobs} for p in pairs
+    ]
     assert_same_rows(configs.row_count_consistency(spark, data_dir), expected)

@@ -39,7 +39,9 @@ def stored(resource_id, *columns, **described):
 
 
 def record(resource_id, **cells):
-    return {"record_id": 1, "resource_id": resource_id, "loaded_at": datetime(2026, 5, 1), "record": list(cells.items())}
+    return {
+        "record_id": 1, "resource_id": resource_id, "loaded_at": datetime(2026, 5, 1), "record": list(cells.items())
+    }
 
 
 def declared(*names):
@@ -58,7 +60,9 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     load("second", same="N,X,Y\n+1,2,3", reordered="N\n2\n01", edited="N", broken="N\n2\nx")
     resources = ResourceStore(store)
     actions = dict(values(resources.resources.read(), "resource_name", "action"))
-    assert [actions[name] for name in ("same", "reordered", "edited", "broken")] == ["unchanged"] * 2 + ["replaced", "failed"]
+    assert [actions[name] for name in ("same", "reordered", "edited", "broken")] == ["unchanged"] * 2 + [
+        "replaced", "failed"
+    ]
     assert resources.records.current().rows_read == 4
     assert values(list_problems(resources.records.quarantine(), "record_no")) == [(2, "bad_value", "N", "x")]
     problems = configured.configured_resource_problems(spark, tmp_path / "second")
@@ -67,7 +71,9 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     resources.compact()
     assert resources.records.read().count() == 5
     assert values(resources.read("1/1/same")) == [(1, '{"type":"Point","coordinates":[2.0,3.0]}')]
-    assert [values(resources.read(key), "count") for key in ("1/3/edited", "1/4/broken", "1/5/absent")] == [[], [1], [1]]
+    assert [
+        values(resources.read(key), "count") for key in ("1/3/edited", "1/4/broken", "1/5/absent")
+    ] == [[], [1], [1]]
 
 
 def test_a_night_resumes_where_it_stopped_and_the_next_has_little_to_do(spark, store, tmp_path, monkeypatch):
@@ -113,7 +119,9 @@ def test_exports_hold_the_declared_cells_and_other_packages_keep_theirs(spark, s
     folders = dict(values(store.table("export_index").read(), "package", "folder"))
     assert folders["first"] != folders["second"]
     lines = [line for path in Path(folders["first"]).glob("csv/part-*") for line in csv.reader(path.open(newline=""))]
-    assert sorted(line[1:] for line in lines) == [["1", "header", "x", "y"], ["1", "record", "", awkward], ["2", "header", "z"]]
+    assert sorted(line[1:] for line in lines) == [
+        ["1", "header", "x", "y"], ["1", "record", "", awkward], ["2", "header", "z"]
+    ]
     objects = "".join(path.read_text() for path in Path(folders["first"]).glob("json/part-*"))
     assert json.loads(objects)["record"] == {"x": None, "y": awkward}
 
@@ -124,13 +132,17 @@ def test_strict_mode_stores_nothing(spark, store, data_dir):
     table = store.table("typed_permits")
     assert not table.exists()
     kept = values(permits.permit_typed_load(spark, data_dir, store.root), "row_id")
-    assert sorted(kept + values(table.quarantine(), "row_id")) == sorted(r["row_id"] for r in table_rows(data_dir, "permits"))
+    assert sorted(kept + values(table.quarantine(), "row_id")) == sorted(
+        r["row_id"] for r in table_rows(data_dir, "permits")
+    )
 
 
 def test_equal_extracts_share_a_snapshot_even_if_apart(spark, tmp_path):
     contents = [["a", "b"], ["a", "b", "b"], ["b", "a"], [None], [""]]
     lines = ((day, status) for day, statuses in enumerate(contents, 1) for status in statuses)
-    land(tmp_path, "permits", *({"row_id": n, "extract_date": date(2026, 1, d), "status": s} for n, (d, s) in enumerate(lines)))
+    land(
+        tmp_path, "permits", *({"row_id": n, "extract_date": date(2026, 1, d), "status": s} for n, (d, s) in enumerate(lines))
+    )
     report = extracts.content_addressed_snapshots(spark, tmp_path)
     assert values(report, "day(extract_date)", "day(first_seen)", "written", "row_count", "column_count") == [
         (1, 1, True, 2, 14),
@@ -146,13 +158,17 @@ def test_fingerprints_are_equal_exactly_for_equal_tables(spark, data_dir):
     for row in table_rows(data_dir, "store_records"):
         tables[row["resource_id"]][frozenset(cell for cell in row["record"] if cell[1] is not None)] += 1
     first = {}
-    expected = [(key, rows.total(), first.setdefault(frozenset(rows.items()), key)) for key, rows in sorted(tables.items())]
+    expected = [
+        (key, rows.total(), first.setdefault(frozenset(rows.items()), key)) for key, rows in sorted(tables.items())
+    ]
     assert values(profiles.table_fingerprints(spark, data_dir), "resource_id", "row_count", "same_as") == expected
 
 
 def test_estimated_distinct_counts_are_close(spark, data_dir):
     readings = table_rows(data_dir, "gauge_readings")
-    for name, row_count, filled_count, estimate, is_constant in values(profiles.approximate_table_profile(spark, data_dir)):
+    for name, row_count, filled_count, estimate, is_constant in values(
+        profiles.approximate_table_profile(spark, data_dir)
+    ):
         filled = [row[name] for row in readings if row[name] == row[name] and row[name] not in (None, "")]
         assert (row_count, filled_count, is_constant) == (len(readings), len(filled), False)
         assert estimate == pytest.approx(len(set(filled)), rel=0.05, abs=2)
@@ -161,7 +177,9 @@ def test_estimated_distinct_counts_are_close(spark, data_dir):
 def test_rainfall_rewrites_only_recent_years_and_nothing_on_a_rerun(spark, store, tmp_path):
     land(tmp_path, "gauge_sites", {"site_id": 1, "channels": [{"id": "c", "name": "rainfall"}]}, {"site_id": 2})
     days = [(1, "2024-05-05"), (1, "2025-05-05"), (1, "2025-12-25"), (2, "2025-05-05"), (3, "2025-05-05")]
-    land(tmp_path, "gauge_readings", *((site, "c", f"{d}T00:00:00", 1.0, datetime.fromisoformat(d)) for site, d in days))
+    land(
+        tmp_path, "gauge_readings", *((site, "c", f"{d}T00:00:00", 1.0, datetime.fromisoformat(d)) for site, d in days)
+    )
     table = store.table("rainfall", partition_by=["year"])
     rainfall.rainfall_incremental_append(spark, tmp_path, store.root)
     before, after = (dict(table.partitions(version)) for version in table.history())
@@ -189,7 +207,9 @@ def test_each_finished_download_month_is_appended_once(spark, store, tmp_path):
     body = "URL Clicked,Clicks\nfiles.portal.example/dataset/id-a/f.csv,1\nfiles.portal.example/dataset/id-b/f.csv,1"
     land(tmp_path, "landed_files", *(file(f"downloads/{month}/r.csv", body) for month in (202608, 202609)))
     land(tmp_path, "packages", package("a"))
-    counts = [download_clicks_monthly_load(spark, tmp_path, store.root, AS_OF + timedelta(n)).count() for n in (0, 29, 30)]
+    counts = [
+        download_clicks_monthly_load(spark, tmp_path, store.root, AS_OF + timedelta(n)).count() for n in (0, 29, 30)
+    ]
     assert counts == [2, 2, 4]
     assert values(store.table("download_unknown_packages").read()) == [("id-b", 2)]
 
@@ -209,16 +229,22 @@ def test_mirrored_files_are_skipped_the_next_time(spark, store, tmp_path):
     entries = [{"name": name, "url": f"uploads/{name}"} for name in ("new", "changed", "lost")]
     land(tmp_path, "job_configs", {"config_id": 1, "package_name": "a", "engine": "upload", "resources": entries})
     land(tmp_path, "packages", package("a", {"id": "r", "name": "changed", "created": "2020-01-01"}))
-    land(tmp_path, "landed_files", file("uploads/new", None), file("uploads/changed", None, AS_OF.replace(microsecond=120)))
+    land(
+        tmp_path, "landed_files", file("uploads/new", None), file("uploads/changed", None, AS_OF.replace(microsecond=120))
+    )
     runs = [values(mirror.remote_file_sync(spark, tmp_path, store.root), "action", "size_mb") for _ in range(2)]
-    assert runs == [[("create", 0.2), ("no_file", None), ("patch", 0.2)], [("no_file", None), ("skip", None), ("skip", None)]]
+    assert runs == [
+        [("create", 0.2), ("no_file", None), ("patch", 0.2)], [("no_file", None), ("skip", None), ("skip", None)]
+    ]
     assert values(store.table("mirror_errors").read()) == [("a", "no_file", 1)]
 
 
 def test_the_registry_is_not_reloaded_for_untouched_or_equal_files(spark, store, tmp_path):
     body = json.dumps([dict.fromkeys(("loc_id", "agency", "program_name", "programTypes", "lat", "lng"))])
     for name, time in (("first", AS_OF), ("untouched", AS_OF), ("touched", NEXT_DAY)):
-        land(tmp_path / name, "landed_files", file("centres/a", body, time), file("centres/b", body.replace("lng", "lon")))
+        land(
+            tmp_path / name, "landed_files", file("centres/a", body, time), file("centres/b", body.replace("lng", "lon"))
+        )
         feeds.centre_registry_load(spark, tmp_path / name, store.root)
     table = store.table("family_centres")
     assert [run.action for run in table.history()] == ["created", "unchanged"]
@@ -248,7 +274,9 @@ def test_scores_reach_the_history_once_and_to_three_decimals(spark, store, tmp_p
     history = store.table("quality_scores")
     assert (values(history.read(), "score"), values(history.quarantine(), "resource_no")) == ([0.881], [2])
     assert history.current().figures == {"packages": 1, "resources": 1}
-    assert [quality.quality_scores_run(spark, tmp_path, as_of=NEXT_DAY, force=f).count() for f in (False, True)] == [0, 1]
+    assert [
+        quality.quality_scores_run(spark, tmp_path, as_of=NEXT_DAY, force=f).count() for f in (False, True)
+    ] == [0, 1]
 
 
 def test_a_source_without_its_declared_columns_fails_alone(spark, store):

@@ -87,11 +87,22 @@ def test_truncating_appending_and_restoring(store, lines):
     assert append(table, lines(("c", "3"))).rows.row_count == 3
     assert files.items() <= data_files(table).items()
     assert values(table.read(), "k") == ["b", "b", "c"]
-    assert [Path(folder).name for folder in table.unused_folders(keep_versions=2)] == [Path(first.rows.folders[0]).parts[0]]
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=2)] == [
+        Path(first.rows.folders[0]).parts[0]
+    ]
     restore(table, first.number)
     assert values(table.read(), "k") == ["a"]
 
 
+def test_compacting_keeps_rows_quarantine_and_bookmarks(store, lines):
+    table = store.table("t")
+    for batch in range(2):
+        before = append(table, lines(("a", "1"), ("b", "x")), bookmarks={"batch": batch})
+    after = loads.compact(table)
+    assert (len(after.rows.folders), after.rejects, after.bookmarks) == (1, before.rejects, {"batch": 1})
+    assert values(table.read()) == [("a", 1)] * 2
+
+
 def test_rows_that_do_not_fit_the_table_are_refused(store, lines):
     table = store.table("t")
     publish(table, lines(("a", "1")))
@@ -134,10 +145,14 @@ def test_snapshots_are_stored_once_and_restore_rows_and_notes(spark, store, tmp_
 
 
 def test_every_text_survives_every_export(spark, store):
-    texts = [None, "", " a ", "#b", 'c,"d"', "e\\", '\\"', "f\r\ng\rh\n", "\r", "\ufeffi", "é😀", "null", '""', "x" * 200_000]
+    texts = [
+        None, "", " a ", "#b", 'c,"d"', "e\\", '\\"', "f\r\ng\rh\n", "\r", "\ufeffi", "é😀", "null", '""', "x" * 200_000
+    ]
     moment = datetime(2025, 3, 30, 2, 30, 0, 123456)
     table = store.table("t")
-    publish(table, frame(spark, "v STRING, d DATE, t TIMESTAMP_NTZ", *((text, date(1500, 1, 1), moment) for text in texts)))
+    publish(
+        table, frame(spark, "v STRING, d DATE, t TIMESTAMP_NTZ", *((text, date(1500, 1, 1), moment) for text in texts))
+    )
     for copy in export_table(table).values():
         assert values(copy.read()) == values(table.read())
 

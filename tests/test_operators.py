@@ -78,7 +78,9 @@ def test_a_dictionary_is_derived_where_nothing_is_declared(spark):
 
 
 def test_a_child_overrides_its_parent_but_never_its_sibling(spark):
-    rows = frame(spark, "v STRING, kids ARRAY<STRUCT<v STRING>>", ("parent", [{"v": "own"}, {"v": None}, None]), ("x", []))
+    rows = frame(
+        spark, "v STRING, kids ARRAY<STRUCT<v STRING>>", ("parent", [{"v": "own"}, {"v": None}, None]), ("x", [])
+    )
     assert values(unnest(rows, "kids", "no"), "no", "v") == [(1, "own"), (2, "parent"), (3, "parent")]
 
 
@@ -118,13 +120,17 @@ def test_merging_prefers_newer_then_incoming_then_later_rows(spark, broadcast_ke
 def test_differences_tell_null_from_empty_and_count_copies(spark):
     old = frame(spark, "k INT, v STRING, line INT", (1, None, 1), (2, "x", 2), (2, None, 3), (3, "y", 4))
     new = frame(spark, "k INT, v STRING, line INT", (1, "", 1), (2, None, 9), (4, None, 2), (4, None, 3))
-    assert values(keyed_diff(old, new, ["k"], "line")) == [(1, "changed", "v"), (3, "removed", None), (4, "added", None)]
+    assert values(keyed_diff(old, new, ["k"], "line")) == [
+        (1, "changed", "v"), (3, "removed", None), (4, "added", None)
+    ]
     changes = [(None, "added", 1), ("", "added", 1), ("x", "removed", 1), ("y", "removed", 1)]
     assert values(row_diff(old.select("v"), new.select("v"))) == changes
 
 
 def test_fingerprints_see_content_but_not_order(spark):
-    tables = [[("a", None)], [(None, "a")], [("a", "")], [("a", None)] * 2, [("a", None)] * 3, [("ab", "c")], [("a", "bc")]]
+    tables = [
+        [("a", None)], [(None, "a")], [("a", "")], [("a", None)] * 2, [("a", None)] * 3, [("ab", "c")], [("a", "bc")]
+    ]
     tables += [[("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")]]
     rows = frame(spark, "t INT, a STRING, b STRING", *((t, *row) for t, table in enumerate(tables) for row in table))
     assert len(set(values(fingerprints(rows, ["t"]), "fingerprint"))) == len(tables)
@@ -134,7 +140,9 @@ def test_fingerprints_see_content_but_not_order(spark):
 def test_profiles_treat_nan_and_empty_text_as_missing(spark):
     schema = "x DOUBLE, `a b` STRING, m MAP<STRING, INT>"
     rows = frame(spark, schema, (0.0, "a", {"k": 1}), (-0.0, "A", None), (NAN, "", None), (None, " ", None))
-    assert values(profile(rows)) == [("a b", 4, 3, 3, 0.25, False), ("m", 4, 1, 1, 0.75, True), ("x", 4, 2, 1, 0.5, True)]
+    assert values(profile(rows)) == [
+        ("a b", 4, 3, 3, 0.25, False), ("m", 4, 1, 1, 0.75, True), ("x", 4, 2, 1, 0.5, True)
+    ]
     assert values(approximate_profile(rows)) == [("a b", 4, 3, 3, False), ("m", 4, 1, 1, True), ("x", 4, 2, 1, True)]
 
 

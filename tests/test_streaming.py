@@ -56,7 +56,9 @@ def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, st
     land(tmp_path, "gauge_readings", reading("a"), reading("a"), reading(None))
     stop_at_commit(jobs.stream_readings_bounded_dedupe, spark, tmp_path, store.root)
     land(tmp_path, "gauge_readings", reading("a", 2.0), reading("b"))
-    assert values(jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root), "read_at", "value") == [("a", 1), ("b", 1)]
+    assert values(jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root), "read_at", "value") == [
+        ("a", 1), ("b", 1)
+    ]
 
 
 def test_keys_are_forgotten_after_the_delay(spark, store, tmp_path, caplog):
@@ -113,8 +115,12 @@ def test_late_readings_are_stored_by_year_and_timeless_ones_set_aside(spark, sto
 def test_refused_files_are_recorded_and_old_files_are_still_new(spark, store, tmp_path):
     good = "Vote,Last Name,Committee,Agenda Item #\nYes,Doe,Parks,1"
     for year, bodies in ((2026, {"a": good, "b": ""}), (1999, {"c": good, "d": good.replace("Vote", "vote")})):
-        land(tmp_path, "landed_files", *((path, "votes", datetime(year, 1, 1), 1, body) for path, body in bodies.items()))
+        land(
+            tmp_path, "landed_files", *((path, "votes", datetime(year, 1, 1), 1, body) for path, body in bodies.items())
+        )
         votes = jobs.stream_landed_votes_ingest(spark, tmp_path, store.root)
     assert values(votes, "path") == ["a", "c"]
     refused = list_problems(store.table("streamed_votes").quarantine(), "path")
-    assert values(refused, "path", "reason", "column_name") == [("b", "unreadable", None), ("d", "missing_column", "Vote")]
+    assert values(refused, "path", "reason", "column_name") == [
+        ("b", "unreadable", None), ("d", "missing_column", "Vote")
+    ]

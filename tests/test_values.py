@@ -24,8 +24,12 @@ def expected(texts, *rule):
     return [None if (value := plain.read(one, *rule)) is plain.BAD else value for one in texts]
 
 
-NUMBERS = [*ODD_NUMBERS, None, "", " ", "0", "007", "1 2", "--1", "1e", "e1", ".", "Infinity", "1\n", "١", str(2**63 - 1)]
-JSON = ['{"a": 1}', " [] ", "5", '"x"', "null", "{'a': 1}", "NaN", "1,2", '1,"a":2', "[1] x", "[1]]", '{"a":1,"a":2}', " "]
+NUMBERS = [
+    *ODD_NUMBERS, None, "", " ", "0", "007", "1 2", "--1", "1e", "e1", ".", "Infinity", "1\n", "١", str(2**63 - 1)
+]
+JSON = [
+    '{"a": 1}', " [] ", "5", '"x"', "null", "{'a': 1}", "NaN", "1,2", '1,"a":2', "[1] x", "[1]]", '{"a":1,"a":2}', " "
+]
 
 
 @pytest.mark.parametrize(
@@ -45,7 +49,9 @@ def mangled_times(pattern):
     """Real times written in a pattern, and the same with one character dropped, doubled or changed."""
     rng = random.Random(pattern)
     for _ in range(60):
-        moment = datetime(rng.randint(1950, 2080), rng.randint(1, 12), rng.randint(1, 28), rng.randrange(24), 7, 59, 120)
+        moment = datetime(
+            rng.randint(1950, 2080), rng.randint(1, 12), rng.randint(1, 28), rng.randrange(24), 7, 59, 120
+        )
         written = moment.strftime(pattern)
         at = rng.randrange(len(written))
         yield written
@@ -57,7 +63,9 @@ def test_fixed_and_per_row_patterns_agree_with_strptime(spark):
     cases = [(pattern, written) for pattern in dates.KNOWN_PATTERNS for written in mangled_times(pattern)]
     fixed = " ".join(f"WHEN {literal(one)} THEN {dates.read_time('x', one)}" for one in dates.KNOWN_PATTERNS)
     rows = frame(spark, "pattern STRING, x STRING", *cases).selectExpr("*", f"{dates.time_rule('pattern')} AS rule")
-    results = rows.selectExpr("pattern", "x", f"CASE pattern {fixed} END AS a", f"{dates.read_time_by('x', 'rule')} AS b")
+    results = rows.selectExpr(
+        "pattern", "x", f"CASE pattern {fixed} END AS a", f"{dates.read_time_by('x', 'rule')} AS b"
+    )
     for row in results.toArrow().to_pylist():
         assert row["a"] == row["b"] == expected([row["x"]], "timestamp", row["pattern"])[0], row
 
@@ -90,11 +98,15 @@ def test_epoch_is_local_wall_time_within_the_calendar(spark):
     texts = ["0", "-1500", " 1710055800999 ", "1730611800000", "-5000000000000", "1.0", "", "9" * 18, "-" + "9" * 18]
     assert evaluate(spark, dates.read_epoch("x"), texts) == expected(texts, "timestamp", "epoch")
     limits = ["-62135579038000", "-62135579038001", "253402318799999", "253402318800000"]
-    assert evaluate(spark, dates.read_epoch("x"), limits) == [datetime.min, None, datetime(9999, 12, 31, 23, 59, 59), None]
+    assert evaluate(spark, dates.read_epoch("x"), limits) == [
+        datetime.min, None, datetime(9999, 12, 31, 23, 59, 59), None
+    ]
 
 
 def test_age_counts_whole_days_down_to_the_microsecond(spark):
-    ages = {"2026-08-31": 1, "2026-08-31 00:00:00.000001": 0, "2026-09-01T00:00:01": -1, "2026-01-01": 243, "2022-05": None}
+    ages = {
+        "2026-08-31": 1, "2026-08-31 00:00:00.000001": 0, "2026-09-01T00:00:01": -1, "2026-01-01": 243, "2022-05": None
+    }
     age = dates.age_in_days(dates.read_iso_time("x"), datetime(2026, 9, 1))
     assert evaluate(spark, age, ages) == list(ages.values())
 
@@ -105,12 +117,16 @@ def test_literals_come_back_unchanged(spark, value):
 
 
 def test_text_repair_makes_one_pass_per_rule(spark):
-    cases = {"\x00a\n b<br />\x92s &amp;amp;\x0b": "a  b's &amp;", "&am<br />p;": "&", " \t": "", "\xa0": "\xa0", None: None}
+    cases = {
+        "\x00a\n b<br />\x92s &amp;amp;\x0b": "a  b's &amp;", "&am<br />p;": "&", " \t": "", "\xa0": "\xa0", None: None
+    }
     assert evaluate(spark, text.repair("x"), cases) == list(cases.values())
 
 
 def test_column_names_split_into_words(spark):
-    cases = {"Test Camel_": ["test", "camel"], "": [], None: [], "wardID2Name-XMLFile": ["ward", "id2", "name", "xml", "file"]}
+    cases = {
+        "Test Camel_": ["test", "camel"], "": [], None: [], "wardID2Name-XMLFile": ["ward", "id2", "name", "xml", "file"]
+    }
     assert evaluate(spark, text.name_words("x"), cases) == list(cases.values())
 
 
