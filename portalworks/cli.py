@@ -71,7 +71,10 @@ def _validate(options: argparse.Namespace) -> int:
 
 
 def _history(options: argparse.Namespace) -> int:
-    for run in Table(build_session(), options.table).history():
+    runs = Table(build_session(), options.table).history()
+    if not runs:
+        raise SystemExit(f"There is no table at {options.table}")
+    for run in runs:
         counts = f"{run.rows_read} rows, {run.rows_rejected} rejected"
         print(run.number, run.written_at, run.action, counts, json.dumps(run.figures), sep="\t")
     return 0

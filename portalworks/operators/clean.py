@@ -41,7 +41,7 @@ def clean(
     """Type the columns named by ``fields`` in place. Every row and every other column stays.
 
     Missing and bad values become null. By default a row with bad values also gets them listed in
-    ``problems``, and all its raw text in ``raw_values``, so that a load sets it aside.
+    ``_problems``, and all its raw text in ``_raw_values``, so that a load sets it aside.
 
     Two switches serve consumers who rely on older exports: ``null_text`` stands in for null text,
     and ``zero_as_null`` blanks numeric zeros.

@@ -48,7 +48,7 @@ def merge(
 
     The row that is greatest by the ``order`` expressions wins, so a late or repeated delivery
     changes nothing. On a tie an incoming row beats the stored one, and among incoming rows the
-    last by the ``position`` columns, which are then dropped. Rows with ``problems`` contest no key
+    last by the ``position`` columns, which are then dropped. Rows with problems contest no key
     and pass through, identical ones once.
 
     ``broadcast_keys`` is for callers that have measured the incoming keys: stored rows that none of

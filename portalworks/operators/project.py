@@ -97,6 +97,11 @@ def without_nans(rows: DataFrame) -> DataFrame:
     return derive(rows, **{name: nan_to_null(quoted(name)) for name in floating})
 
 
+def last_of(names: Sequence[str], usual_names: Sequence[str]) -> str | None:
+    """The last name that is one of the lower-case ``usual_names`` in any case."""
+    return next((name for name in reversed(names) if name.lower() in usual_names), None)
+
+
 def with_point(
     rows: DataFrame,
     longitude: str | None = None,
@@ -106,7 +111,7 @@ def with_point(
     """Add a ``geometry`` Point from two columns, by default the last with a coordinate's name."""
 
     def coordinate(name: str | None, usual_names: Sequence[str]) -> str:
-        name = name or next((column for column in reversed(rows.columns) if column.lower() in usual_names), None)
+        name = name or last_of(rows.columns, usual_names)
         if name is None:
             raise MissingColumns([" or ".join(usual_names)])
         is_text = isinstance(rows.schema[name].dataType, types.StringType)

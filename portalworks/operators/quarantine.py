@@ -1,6 +1,6 @@
 """How rows that cannot be published travel next to those that can.
 
-Readers and checks never drop a row. They describe what is wrong with it in a ``problems``
+Readers and checks never drop a row. They describe what is wrong with it in a ``_problems``
 column, which is null for a good row, and an unreadable file becomes one such row. A load then
 writes table and quarantine from the same pass, so no source is parsed twice.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from portalworks.functions.sql import applicable, literal, name_list
 
-PROBLEMS = "problems"
-RAW_VALUES = "raw_values"
-ORIGIN = "rejected_from"
+PROBLEMS = "_problems"
+RAW_VALUES = "_raw_values"
+ORIGIN = "_origin"
 QUARANTINE_COLUMNS = (PROBLEMS, RAW_VALUES, ORIGIN)
 
 BAD_CONFIG = "bad_config"
@@ -26,7 +26,7 @@ MISSING_KEY = "missing_key"
 
 
 def problem(reason: str, column_name: str = "NULL", raw_value: str = "NULL") -> str:
-    """One entry of ``problems``; the column's name and its raw value are SQL expressions."""
+    """One entry of ``_problems``; the column's name and its raw value are SQL expressions."""
     return (
         f"named_struct('reason', {literal(reason)},"
         f" 'column_name', CAST({column_name} AS STRING), 'raw_value', CAST({raw_value} AS STRING))"
@@ -42,7 +42,7 @@ def flag(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 
 
 def flag_with(rows: DataFrame, problems: str) -> DataFrame:
-    """Set ``problems`` from an expression, except on rows that failed an earlier check."""
+    """Set ``_problems`` from an expression, except on rows that failed an earlier check."""
     if PROBLEMS in rows.columns:
         problems = f"coalesce({PROBLEMS}, {problems})"
     return rows.withColumn(PROBLEMS, F.expr(problems))

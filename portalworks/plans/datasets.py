@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from portalworks.functions.sql import literal, quoted
 from portalworks.operators.clean import OnBadValue, clean
-from portalworks.operators.quarantine import MISSING_KEY, PROBLEMS, drop_position, flag, problem
+from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
 from portalworks.session import in_parallel
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import publish, upsert
+from portalworks.sinks.loads import one_line, publish, upsert
 from portalworks.sinks.table import Store, Table, Version
 from portalworks.sources.datasets import Declaration, Resource
 from portalworks.sources.dispatch import read_resource
@@ -36,13 +36,8 @@ def resource_table(store: Store, package: str, name: str, resource: Resource | N
 
 
 def load_resource(table: Table, raw: DataFrame, on_bad_value: OnBadValue = OnBadValue.QUARANTINE) -> Version:
-    """Type raw rows by a table's fields, then merge them if it has a key and else replace its rows.
-
-    A whole file that cannot be read fails the load, so that a broken download never empties a table.
-    """
+    """Type raw rows by a table's fields, then merge them if it has a key and else replace its rows."""
     position = [name for name in SCAN_POSITION if name in raw.columns]
-    if PROBLEMS in raw.columns and "_line" in position:
-        raw = raw.where(f"IF(_line IS NULL, raise_error(concat(_file, ': ', to_json({PROBLEMS}))), TRUE)")
     keyless = {problem(MISSING_KEY, literal(name)): f"{quoted(name)} IS NULL" for name in table.key}
     rows = flag(clean(raw, table.fields, on_bad_value), keyless)
     return upsert(table, rows, position=position) if table.key else publish(table, drop_position(rows, *position))
@@ -71,8 +66,7 @@ def load_datasets(
             run = load_resource(table, raw, on_bad_value)
             export_table(table, export_formats)
         except Exception as error:
-            cause = error.__cause__ or error
-            reason = f"{type(cause).__name__}: {cause}".partition("\n")[0]
+            reason = one_line(error.__cause__ or error)
             log.error("%s/%s was not loaded. %s", package, name, reason)
             return line | {"action": "failed", "error": reason}
         return line | {"action": run.action, "rows_stored": run.rows.row_count, "rows_rejected": run.rows_rejected}

@@ -229,7 +229,7 @@ def due_for_scoring(packages: DataFrame, full_run: bool) -> DataFrame:
 def score_resources(
     packages: DataFrame, records: DataFrame, configs: DataFrame, lexicon: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The scores of every file and stored table. A table without fields or records has ``problems``."""
+    """The scores of every file and stored table. A table without fields or records has problems."""
     columns = table_columns(stored_tables(packages.where(f"NOT {HOLDS_FILES}")), records)
     contents = summarise(with_name_clarity(columns, lexicon), *RESOURCE_KEY, **_COMPLETENESS, **_USABILITY)
     resources = resources_of(with_freshness(packages, as_of)).where(f"{HOLDS_FILES} OR {is_stored()}")

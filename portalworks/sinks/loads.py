@@ -1,6 +1,6 @@
 """The ways rows get into a table.
 
-Every load takes rows that may carry ``problems``, puts those in the table's quarantine, becomes
+Every load takes rows that may carry problems, puts those in the table's quarantine, becomes
 visible all at once, and returns the new version as its report. A load that fails or is stopped
 leaves the previous version current. ``figures`` are named SQL aggregates to add to the report.
 """
@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -31,13 +32,19 @@ class LoadFailed(RuntimeError):
     """A load did not finish. The table is as it was, and its log has the run as 'failed'."""
 
 
+def one_line(error: BaseException) -> str:
+    """What went wrong, without the stack trace that comes with an error from the JVM."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{type(error).__name__}: {error}"
+    return text.partition("\n")[0]
+
+
 @contextmanager
 def _loading(table: Table) -> Iterator[Version]:
     base = table.current()
     try:
         yield base
     except Exception as error:
-        table.commit(table.current(), "failed", Delivery(figures={"error": str(error).partition("\n")[0]}))
+        table.commit(table.current(), "failed", Delivery(figures={"error": one_line(error)}))
         raise LoadFailed(f"The load of {table.root} failed; its rows are unchanged") from error
 
 

@@ -160,7 +160,7 @@ class Table:
         return {value for value, _ in self.partitions(self.current())}
 
     def quarantine(self, version: Version | None = None) -> DataFrame:
-        """The rows that were set aside, with their ``problems``."""
+        """The rows that were set aside, with their problems."""
         version = version or self.current()
         return self._laid_out_as(version).scan(version.rejects)
 

@@ -69,7 +69,7 @@ def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no
     """One row per record, with the declared columns as raw text, found by exact header name.
 
     The files' other columns are repeated on every row. A file that is unreadable or lacks a
-    declared column gives one row with ``problems`` in place of its records. Only a declared
+    declared column gives one row with problems in place of its records. Only a declared
     ``geometry`` may be absent; it is then built from the coordinate columns.
     """
     keep = [quoted(name) for name in files.columns if name != "body"]

@@ -1,5 +1,6 @@
 """Picking and running the reader that a declared resource needs."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from urllib.parse import urlsplit
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalworks.fields import Field
 from portalworks.functions.geometry import GEOMETRY
 from portalworks.operators.project import project, with_point
-from portalworks.operators.quarantine import QUARANTINE_COLUMNS
+from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.datasets import Resource
 from portalworks.sources.folders import SCAN_POSITION, landed_folder, scan_csv, scan_lines
@@ -19,6 +20,8 @@ from portalworks.sources.templates import PERIOD_COLUMN, matching_files, templat
 
 WORKBOOK_FORMATS = ("xls", "xlsx")
 
+_GLOB_CHARACTER = re.compile(r"[\[\]{}*?]")
+
 
 def landed_path(resource: Resource) -> str:
     """Where below the landing folder a resource's source is expected.
@@ -32,38 +35,47 @@ def landed_path(resource: Resource) -> str:
 
 
 def read_resource(spark: SparkSession, resource: Resource, landing_dir: str, registry: Registry) -> DataFrame:
-    """A resource's declared columns, not yet typed, after those of ``SCAN_POSITION`` that apply."""
-    path = f"{landing_dir}/{landed_path(resource)}"
-    if resource.custom_reader:
-        return _declared(registry[resource.custom_reader].read(spark, landing_dir), resource.fields)
-    if resource.format in ("csv", *WORKBOOK_FORMATS) and not (resource.multi or resource.feature_service):
-        rows = scan_csv(spark, path, resource.encoding, quoted_line_breaks=resource.quoted_line_breaks)
-        return _declared(rows, resource.fields)
+    """A resource's declared columns, not yet typed, after those of ``SCAN_POSITION`` that apply.
 
-    # Readers work under stand-in names, so that a column may be called 'path', 'line' or 'record'.
-    slots = [f.name if f.name in (GEOMETRY, PERIOD_COLUMN) else f"_{no}" for no, f in enumerate(resource.fields)]
-    wanted = [Field(slot, source=f.source_name) for slot, f in zip(slots, resource.fields) if slot != PERIOD_COLUMN]
-    rows = _read_files(spark, resource, path, wanted)
-    return _declared(rows, [replace(field, source=slot) for slot, field in zip(slots, resource.fields)])
+    A file that is empty, unreadable or short of a column is an error, not a reject, so that a
+    broken download can never empty a table.
+    """
+    fields = resource.fields
+    if resource.custom_reader:
+        rows = registry[resource.custom_reader].read(spark, landing_dir)
+        if GEOMETRY not in rows.columns and any(field.source_name == GEOMETRY for field in fields):
+            rows = with_point(rows)
+    else:
+        # Readers work under stand-in names, so that a column may be called 'path', 'line' or 'record'.
+        slots = {f.name if f.name in (GEOMETRY, PERIOD_COLUMN) else f"_{no}": f for no, f in enumerate(fields)}
+        wanted = [Field(slot, source=field.source_name) for slot, field in slots.items() if slot != PERIOD_COLUMN]
+        path = _GLOB_CHARACTER.sub(r"\\\g<0>", f"{landing_dir}/{landed_path(resource)}")
+        rows = _read_files(spark, resource, path, wanted)
+        fields = [replace(field, source=slot) for slot, field in slots.items()]
+    return project(rows, fields, keep=[name for name in (*SCAN_POSITION, *QUARANTINE_COLUMNS) if name in rows.columns])
 
 
 def _read_files(spark: SparkSession, resource: Resource, path: str, fields: Sequence[Field]) -> DataFrame:
-    if resource.format == "jsonl":
-        return read_json_lines(scan_lines(spark, path), fields)
-    files = landed_folder(spark, template_glob(path) if resource.multi else path, resource.encoding)
+    kind = "geojson" if resource.feature_service else "csv" if resource.format in WORKBOOK_FORMATS else resource.format
+    pattern = template_glob(path) if resource.multi else path
+    files = landed_folder(spark, pattern, resource.encoding)
+    # Spark lists empty files but gives no row for them. Counting rows reads no content.
+    if not 0 < files.count() == len(files.inputFiles()):
+        raise ValueError(f"{path} is empty or has an empty file")
+
+    if kind == "jsonl":
+        return read_json_lines(scan_lines(spark, pattern), fields)
+    if kind == "csv" and not resource.multi:
+        return scan_csv(spark, path, fields, resource.encoding, quoted_line_breaks=resource.quoted_line_breaks)
     if resource.multi:
         files = matching_files(files, [landed_path(resource)])
     files = files.withColumnRenamed("path", "_file")
-    if resource.feature_service or resource.format == "geojson":
-        return read_features(files, fields, resource.where, number="_line")
-    if resource.format == "json":
-        return read_json(files, fields, resource.record_path, number="_line")
-    if resource.format in ("csv", *WORKBOOK_FORMATS):
-        return read_csv(files, fields, number="_line")
-    raise ValueError(f"There is no reader for the format {resource.format!r}")
-
-
-def _declared(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    if GEOMETRY not in rows.columns and any(field.source_name == GEOMETRY for field in fields):
-        rows = with_point(rows)
-    return project(rows, fields, keep=[name for name in (*SCAN_POSITION, *QUARANTINE_COLUMNS) if name in rows.columns])
+    if kind == "geojson":
+        rows = read_features(files, fields, resource.where, number="_line")
+    elif kind == "json":
+        rows = read_json(files, fields, resource.record_path, number="_line")
+    elif kind == "csv":
+        rows = read_csv(files, fields, number="_line")
+    else:
+        raise ValueError(f"There is no reader for the format {resource.format!r}")
+    return rows.where(f"IF(_line IS NULL, raise_error(concat(_file, ': ', to_json({PROBLEMS}))), TRUE)")

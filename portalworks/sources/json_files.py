@@ -69,7 +69,7 @@ def _split(files: DataFrame, path: str | None, entry_type: str) -> DataFrame:
 
 
 def unreadable_json(files: DataFrame, path: str | None = None) -> DataFrame:
-    """The files that have no list at ``path``, with ``problems`` and without their bodies."""
+    """The files that have no list at ``path``, with problems and without their bodies."""
     unreadable = files.where(f"startswith({list_text('body', literal(path or '$'))}, '[') IS NOT TRUE")
     return flag(unreadable.drop("body"), {problem(UNREADABLE): "TRUE"})
 
@@ -101,7 +101,7 @@ def read_json(
 
     The files' other columns are repeated on every row. An absent key is a missing value, unless it
     is required ``in_every_record`` or ``in_some_record`` of each file; the record or file then gets
-    ``problems``, as an unreadable file does.
+    problems, as an unreadable file does.
     """
     file_checks = {
         problem(MISSING_COLUMN, key): f"NOT exists(records, record -> map_contains_key(record, {key}) IS TRUE)"
@@ -143,7 +143,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 def read_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The declared keys of each ``line`` as raw text. Blank lines are dropped, and any other line
-    that is not one JSON object gets ``problems``."""
+    that is not one JSON object gets problems."""
     is_object = "line RLIKE " + literal(r"\A\s*\{") + f" AND {is_json('line')}"
     record = f"CASE WHEN {is_object} THEN from_json({_protected('line')}, '{RECORD}') END"
     parsed = derive(lines.where("line RLIKE " + literal(r"\S")), record=record)

@@ -9,7 +9,7 @@ from portalworks.operators.quarantine import PROBLEMS
 def explode_records(files: DataFrame, number: str) -> DataFrame:
     """From a list ``records`` per file to one ``record`` per row, counted from 1 in ``number``.
 
-    A file with ``problems`` gives a single row without a record, on its way to the quarantine.
+    A file with problems gives a single row without a record, on its way to the quarantine.
     """
     others = [quoted(name) for name in files.columns if name not in ("body", "records")]
     exploded = files.selectExpr(*others, f"posexplode_outer(IF({PROBLEMS} IS NULL, records, NULL)) AS (_index, record)")

@@ -26,6 +26,9 @@ class Source:
 class Registry(dict[str, Source]):
     """Sources by name. A reader takes the session and the folder of input data."""
 
+    def __missing__(self, name: str) -> Source:
+        raise LookupError(f"No source is registered as {name!r}")
+
     def register(self, name: str, fields: Sequence[Field] = ()) -> Callable[[Reader], Reader]:
         """A decorator that adds a reader under a name that is still free."""
 

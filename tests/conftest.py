@@ -20,7 +20,8 @@ def spark():
         # A zone with daylight saving, so that any result that depends on the zone shows up.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = build_session("local[*]", settings)
+    # All cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

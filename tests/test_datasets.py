@@ -79,6 +79,29 @@ def test_a_series_is_tagged_with_its_periods(store, landing):
     assert values(resource_table(store, "p", "r").read()) == [("a", "2023-1"), ("a", "2023-2")]
 
 
+def test_awkward_file_and_column_names(store, landing):
+    landing("report [final].csv", "Type,type,a,a,Problems , b\n1,2,3,4,5,6")
+    names = {"Type": "upper", "type": "lower", "a": "a", "Problems": "Problems", " b": "b"}
+    attributes = [{"source_name": source, "target_name": target, "type": "int"} for source, target in names.items()]
+    entry = {"url": "report [final].csv", "format": "csv", "attributes": attributes}
+    resources = {"whole": entry, "split": entry | {"quoted_line_breaks": False}}
+    load_datasets(store, {"p": {"resources": resources}}, landing.path, export_formats=())
+    for name in resources:
+        assert values(resource_table(store, "p", name).read()) == [(1, 2, 4, 5, 6)]
+
+
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_the_files_of_a_folder_must_share_their_header(store, landing, quoted_line_breaks):
+    entry = {"url": "parts", "format": "csv", "quoted_line_breaks": quoted_line_breaks, "attributes": [NAME]}
+    actions = []
+    for name, text in {"a": "Path, n\r\nx,1\r\n", "b": '"Path", n\ny,2', "c": " n,Path\n3,z"}.items():
+        landing(f"parts/{name}.csv", text, "utf-8-sig")
+        report = load_datasets(store, {"p": {"resources": {"r": entry}}}, landing.path, export_formats=())
+        actions += values(report, "action")
+    assert actions == ["created", "replaced", "failed"]
+    assert values(resource_table(store, "p", "r").read()) == ["x", "y"]
+
+
 def test_a_dataset_through_its_life(store, landing):
     attributes = [NAME, {"id": "day", "type": "date", "format": "%m/%d/%Y"}]
     whole = {"url": "whole.json", "format": "json", "attributes": attributes}
@@ -95,6 +118,7 @@ def test_a_dataset_through_its_life(store, landing):
     assert load(*first) == ["unchanged"] * 2
     assert load('[{"Path": "b"}]', "day,Path\n,b") == ["merged", "replaced"]
     assert load('[{"Path": "cut', "Path\nc") == ["failed"] * 2
+    assert load("", "") == ["failed"] * 2
     assert values(resource_table(store, "p", "keyed").read()) == [("a", date(1800, 2, 2)), ("b", None)]
     assert values(store.table("p/whole/exports/csv").read()) == [("b", None)]
 

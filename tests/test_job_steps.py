@@ -60,9 +60,8 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     load("second", same="N,X,Y\n+1,2,3", reordered="N\n2\n01", edited="N", broken="N\n2\nx")
     resources = ResourceStore(store)
     actions = dict(values(resources.resources.read(), "resource_name", "action"))
-    assert [actions[name] for name in ("same", "reordered", "edited", "broken")] == ["unchanged"] * 2 + [
-        "replaced", "failed"
-    ]
+    assert actions["same"] == actions["reordered"] == "unchanged"
+    assert (actions["edited"], actions["broken"]) == ("replaced", "failed")
     assert resources.records.current().rows_read == 4
     assert values(list_problems(resources.records.quarantine(), "record_no")) == [(2, "bad_value", "N", "x")]
     problems = configured.configured_resource_problems(spark, tmp_path / "second")
@@ -140,9 +139,8 @@ def test_strict_mode_stores_nothing(spark, store, data_dir):
 def test_equal_extracts_share_a_snapshot_even_if_apart(spark, tmp_path):
     contents = [["a", "b"], ["a", "b", "b"], ["b", "a"], [None], [""]]
     lines = ((day, status) for day, statuses in enumerate(contents, 1) for status in statuses)
-    land(
-        tmp_path, "permits", *({"row_id": n, "extract_date": date(2026, 1, d), "status": s} for n, (d, s) in enumerate(lines))
-    )
+    rows = ({"row_id": n, "extract_date": date(2026, 1, day), "status": text} for n, (day, text) in enumerate(lines))
+    land(tmp_path, "permits", *rows)
     report = extracts.content_addressed_snapshots(spark, tmp_path)
     assert values(report, "day(extract_date)", "day(first_seen)", "written", "row_count", "column_count") == [
         (1, 1, True, 2, 14),
@@ -229,9 +227,8 @@ def test_mirrored_files_are_skipped_the_next_time(spark, store, tmp_path):
     entries = [{"name": name, "url": f"uploads/{name}"} for name in ("new", "changed", "lost")]
     land(tmp_path, "job_configs", {"config_id": 1, "package_name": "a", "engine": "upload", "resources": entries})
     land(tmp_path, "packages", package("a", {"id": "r", "name": "changed", "created": "2020-01-01"}))
-    land(
-        tmp_path, "landed_files", file("uploads/new", None), file("uploads/changed", None, AS_OF.replace(microsecond=120))
-    )
+    changed = file("uploads/changed", None, AS_OF.replace(microsecond=120))
+    land(tmp_path, "landed_files", file("uploads/new", None), changed)
     runs = [values(mirror.remote_file_sync(spark, tmp_path, store.root), "action", "size_mb") for _ in range(2)]
     assert runs == [
         [("create", 0.2), ("no_file", None), ("patch", 0.2)], [("no_file", None), ("skip", None), ("skip", None)]
@@ -242,9 +239,8 @@ def test_mirrored_files_are_skipped_the_next_time(spark, store, tmp_path):
 def test_the_registry_is_not_reloaded_for_untouched_or_equal_files(spark, store, tmp_path):
     body = json.dumps([dict.fromkeys(("loc_id", "agency", "program_name", "programTypes", "lat", "lng"))])
     for name, time in (("first", AS_OF), ("untouched", AS_OF), ("touched", NEXT_DAY)):
-        land(
-            tmp_path / name, "landed_files", file("centres/a", body, time), file("centres/b", body.replace("lng", "lon"))
-        )
+        lacking = file("centres/b", body.replace("lng", "lon"))
+        land(tmp_path / name, "landed_files", file("centres/a", body, time), lacking)
         feeds.centre_registry_load(spark, tmp_path / name, store.root)
     table = store.table("family_centres")
     assert [run.action for run in table.history()] == ["created", "unchanged"]

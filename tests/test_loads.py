@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from portalworks import Field, Store, Table
 from portalworks.operators.clean import clean
@@ -69,6 +70,19 @@ def test_a_failed_load_leaves_the_last_good_version_and_can_be_retried(spark, st
     assert [run.action for run in table.history()] == ["failed", "created", "failed", "replaced"]
 
 
+def test_a_task_that_is_run_again_counts_once(spark, store):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Executor lost")
+
+    raw = spark.range(0, 1000, 1, 2).selectExpr("string(id) AS k", "IF(id < 10, 'x', '1') AS n")
+    smooth = publish(store.table("smooth"), clean(raw, FIELDS))
+    retried = publish(store.table("retried"), clean(raw.mapInArrow(lost_at_first, raw.schema), FIELDS))
+    assert (retried.rows_read, retried.rows_rejected, retried.rows.fingerprint) == (1000, 10, smooth.rows.fingerprint)
+    assert store.table("retried").read().count() == 990
+
+
 def test_the_second_of_two_writers_is_refused(store, lines):
     table = store.table("t")
     base, staged = table.current(), table.stage(lines(("slow", "1")))

@@ -34,7 +34,7 @@ def test_cleaning_sets_bad_rows_aside_with_their_raw_text(raw):
     cleaned = clean(raw, FIELDS)
     assert values(accepted(cleaned)) == [(None, None, None), ("a,b", 0, date(1800, 1, 2))]
     assert values(list_problems(cleaned)) == [("bad_value", "a.b", "12.0"), ("bad_value", "day", "02/30/2020")]
-    assert json.loads(values(cleaned, "raw_values")[-1]) == {"a.b": "12.0", "day": "02/30/2020"}
+    assert json.loads(values(cleaned, "_raw_values")[-1]) == {"a.b": "12.0", "day": "02/30/2020"}
 
 
 def test_cleaning_can_null_or_refuse_bad_values(raw):

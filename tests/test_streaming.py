@@ -49,7 +49,7 @@ def test_a_stop_loses_and_doubles_nothing(spark, store, tmp_path, stop_at_commit
     land(tmp_path, "permits", permit(3, TUESDAY))
     lines = jobs.stream_permit_quarantine(spark, tmp_path, store.root)
     assert values(lines, "row_id", "bad_columns") == [(1, None), (2, "units,latitude"), (3, None)]
-    assert values(store.table("streamed_permits").quarantine(), "get_json_object(raw_values, '$.units')") == ["x"]
+    assert values(store.table("streamed_permits").quarantine(), "get_json_object(_raw_values, '$.units')") == ["x"]
 
 
 def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, stop_at_commit):

@@ -124,9 +124,8 @@ def test_text_repair_makes_one_pass_per_rule(spark):
 
 
 def test_column_names_split_into_words(spark):
-    cases = {
-        "Test Camel_": ["test", "camel"], "": [], None: [], "wardID2Name-XMLFile": ["ward", "id2", "name", "xml", "file"]
-    }
+    cases = {"Test Camel_": ["test", "camel"], "wardID2Name-XMLFile": ["ward", "id2", "name", "xml", "file"]}
+    cases |= {"": [], None: []}
     assert evaluate(spark, text.name_words("x"), cases) == list(cases.values())
 
 
