@@ -1,6 +1,5 @@
 """Weeks, months and years, and where an incremental load has got to."""
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -66,14 +65,14 @@ def high_water_mark(rows: DataFrame, value: str, default: object = None) -> obje
     return default if mark is None else mark
 
 
-def deliveries(rows: DataFrame, day_column: str) -> Iterator[tuple[date, DataFrame]]:
-    """Each day on which a feed delivered, oldest first, with that day's rows.
+def delivery_days(feed: DataFrame, day_column: str) -> list[date]:
+    """The days on which a feed delivered, oldest first. Their number is bounded by the calendar."""
+    days = feed.selectExpr(quoted(day_column)).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
 
-    Only the days are gathered; their number is bounded by the calendar, not by the data.
-    """
-    column = quoted(day_column)
-    for (day,) in sorted(rows.selectExpr(column).where(f"{column} IS NOT NULL").distinct().collect()):
-        yield day, rows.where(f"{column} = {literal(day)}")
+
+def delivered_on(feed: DataFrame, day_column: str, day: date | None) -> DataFrame:
+    return feed.where(f"{quoted(day_column)} = {literal(day)}")
 
 
 def expired(folders: DataFrame, name: str, as_of: date, keep_days: int) -> DataFrame:

@@ -11,7 +11,7 @@ from portalworks.operators.nested import unnest
 from portalworks.operators.profile import record_counts
 from portalworks.operators.project import derive, select_as
 from portalworks.plans.catalogue import RESOURCE_NAME, config_entries, read_public_packages, stored_tables
-from portalworks.sources.csv_files import csv_header, csv_record_count
+from portalworks.sources.csv_files import csv_names, csv_record_count, header_line
 from portalworks.sources.tables import read_table
 
 # The values that the portal allows in a configuration.
@@ -68,15 +68,20 @@ ENTRY_RULES = {
 }
 
 
-def with_bodies(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """The configured resources whose file has landed, each with that file's body."""
-    return entries.join(files.selectExpr("path AS url", "body"), "url")
+def with_files(entries: DataFrame, files: DataFrame, **facts: str) -> DataFrame:
+    """The configured resources whose file has landed, with ``facts`` about it.
 
+    The facts are expressions over the file, worked out before the join, so that a body is shuffled
+    only if it is itself asked for.
+    """
+    return entries.join(select_as(files, url="path", **facts), "url")
 
-def read_csv_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared CSV resources ``with_bodies``."""
+
+def read_csv_resources(spark: SparkSession, data_dir: str, **facts: str) -> DataFrame:
+    """The declared CSV resources ``with_files``."""
     entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared")
-    return with_bodies(entries.where(equals_any_case("format", "csv")), read_table(spark, data_dir, "landed_files"))
+    files = read_table(spark, data_dir, "landed_files")
+    return with_files(entries.where(equals_any_case("format", "csv")), files, **facts)
 
 
 def violations(configs: DataFrame) -> DataFrame:
@@ -110,9 +115,9 @@ def reader_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift before loading: the declared columns that their CSV files no longer have."""
     headed = select_as(
-        read_csv_resources(spark, data_dir),
+        read_csv_resources(spark, data_dir, header=header_line("body")),
         "config_id", "entry_no AS resource_no", "url AS path", "attributes",
-        names=f"transform({csv_header('body')}, name -> {trim_ascii('name')})",
+        names=f"transform({csv_names('header')}, name -> {trim_ascii('name')})",
     )
     columns = derive(unnest(headed, "attributes", "attribute_no"), column_name="coalesce(source_name, id)")
     drifted = columns.where(f"column_name != '{GEOMETRY}' AND NOT array_contains(names, {trim_ascii('column_name')})")
@@ -121,8 +126,7 @@ def declared_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the number of stored records with the number in each resource's CSV source."""
-    resources = read_csv_resources(spark, data_dir)
-    sources = select_as(resources, "config_id", "entry_no", *RESOURCE_NAME, source_rows=csv_record_count("body"))
+    sources = read_csv_resources(spark, data_dir, source_rows=csv_record_count("body"))
     tables = stored_tables(read_public_packages(spark, data_dir))
     counted = join_summary(tables, record_counts(read_table(spark, data_dir, "store_records")), ["resource_id"])
     pairs = select_as(

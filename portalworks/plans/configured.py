@@ -10,17 +10,21 @@ from portalworks.operators.project import derive, derive_once, select_as, summar
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
-from portalworks.plans.configs import read_csv_resources, with_bodies
+from portalworks.plans.configs import read_csv_resources, with_files
 from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store
 from portalworks.sources.configured import csv_cell_values, typed_records
-from portalworks.sources.csv_files import column_index, csv_cells, csv_header, csv_lines
+from portalworks.sources.csv_files import column_index, csv_cells, csv_lines, csv_names, header_line
 from portalworks.sources.tables import read_feed, read_table
 
 
+def declared_resources(configs: DataFrame, files: DataFrame) -> DataFrame:
+    return with_files(config_entries(configs, "declared"), files, body="body", body_hash="xxhash64(body)")
+
+
 def load_declared(store: Store, configs: DataFrame, files: DataFrame, as_of: datetime) -> DataFrame:
     """Load every declared resource whose file has landed, and return the state of each."""
-    return ResourceStore(store).load(with_bodies(config_entries(configs, "declared"), files), as_of)
+    return ResourceStore(store).load(declared_resources(configs, files), as_of)
 
 
 def configured_resources_load(
@@ -41,10 +45,9 @@ def configured_resources_load(
 
 def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say, without storing anything, why resources would not load: by column, how often, and an example."""
-    entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared")
-    resources = with_bodies(entries, read_table(spark, data_dir, "landed_files"))
+    configs, files = read_table(spark, data_dir, "job_configs"), read_table(spark, data_dir, "landed_files")
     key = ("config_id", "resource_no")
-    records = typed_records(resources.withColumnRenamed("entry_no", "resource_no"), *key)
+    records = typed_records(declared_resources(configs, files).withColumnRenamed("entry_no", "resource_no"), *key)
     return summarise(
         list_problems(records, *key, "record_no"),
         *key, "reason", "column_name",
@@ -56,15 +59,15 @@ def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFram
 
 def configured_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename and type the values of all CSV resources at once, each by its own declared attributes."""
-    resources = read_csv_resources(spark, data_dir).withColumnRenamed("entry_no", "resource_no")
+    resources = read_csv_resources(spark, data_dir, body="body").withColumnRenamed("entry_no", "resource_no")
     return csv_cell_values(resources, "config_id", "resource_no")
 
 
 def detected_points(files: DataFrame) -> DataFrame:
     """A Point for each record of the CSV files that have coordinate columns but no geometry."""
-    headed = derive_once(files, header=csv_header("body")).where(f"NOT array_contains(header, '{GEOMETRY}')")
+    headed = derive_once(derive(files, header=header_line("body")), header=csv_names("header"))
     named = derive(
-        headed,
+        headed.where(f"NOT array_contains(header, '{GEOMETRY}')"),
         latitude_column=last_named("header", LATITUDE_NAMES),
         longitude_column=last_named("header", LONGITUDE_NAMES),
     )

@@ -33,7 +33,7 @@ def refresh_exports(store: Store, packages: DataFrame, records: DataFrame, as_of
     folder = f"{store.root}/exports/{unique_name()}"
     export_records(tables, records, folder)
 
-    stored = join_summary(tables.drop("columns"), record_counts(records), ["resource_id"])
+    stored = join_summary(tables, record_counts(records), ["resource_id"])
     # A window is safe here: a group is one package's own list of resources.
     is_whole = "every(csv_rows = row_count AND json_rows = row_count) OVER (PARTITION BY package)"
     entries = derive(

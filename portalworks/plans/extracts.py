@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import is_one_of, literal, mapped
 from portalworks.operators.diff import keyed_diff, row_diff
-from portalworks.operators.periods import deliveries
+from portalworks.operators.fingerprint import fingerprints
+from portalworks.operators.periods import delivered_on, delivery_days
 from portalworks.operators.project import derive, summarise, union_all
 from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, read_permits, typed_permits
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import LoadFailed, publish, upsert
+from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert
 from portalworks.sinks.snapshots import take_snapshot
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table, report_rows
 
 log = logging.getLogger(__name__)
 
-NEWEST_LINE = ("extract_date", "row_id")
+DAY = "extract_date"
+NEWEST_LINE = (DAY, "row_id")
 HAS_KEY = "permit_num != '' AND revision_num != ''"
 
 _LOAD_LOG = "extract_date DATE, action STRING, rows_read BIGINT, rows_rejected BIGINT, rows_stored BIGINT"
@@ -32,11 +34,11 @@ _BACKUP_LOG = """extract_date DATE, snapshot_id STRING, first_seen DATE, written
 def change_aware_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, export_formats: Sequence[str] = ("csv",)
 ) -> DataFrame:
-    """Load each extract in turn, writing table and downloads only if it changed, and log each run."""
+    """Load each new extract in turn, writing table and downloads only if it changed, and log each run."""
     table = Store(spark, store_dir).table("current_permits", PERMIT_FIELDS)
-    runs = []
-    for day, extract in deliveries(typed_permits(read_permits(spark, data_dir)), "extract_date"):
-        run = publish(table, drop_position(extract, *LINE_ID))
+    lines, runs = typed_permits(read_permits(spark, data_dir)), []
+    for day in pending_days(table, read_table(spark, data_dir, "permits"), DAY):
+        run = publish(table, drop_position(delivered_on(lines, DAY, day), *LINE_ID), bookmarks={DAY: day})
         export_table(table, export_formats)
         runs.append(
             {
@@ -51,14 +53,14 @@ def change_aware_load(
 
 
 def replace_with_each(table: Table, permits: DataFrame) -> list[date]:
-    """Replace the table by each extract in turn, and return the days whose load failed.
+    """Replace the table by each new extract in turn, and return the days whose load failed.
 
     After a failure the table still has the last good extract, and later ones are tried.
     """
     failed = []
-    for day, extract in deliveries(permits, "extract_date"):
+    for day in pending_days(table, permits, DAY):
         try:
-            publish(table, extract, force=True)
+            publish(table, delivered_on(permits, DAY, day), force=True, bookmarks={DAY: day})
         except LoadFailed:
             log.error("The extract of %s was not loaded; %s keeps its previous rows", day, table.root)
             failed.append(day)
@@ -66,12 +68,12 @@ def replace_with_each(table: Table, permits: DataFrame) -> list[date]:
 
 
 def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the extracts in turn into one table by permit and revision; nothing is ever deleted."""
+    """Merge each new extract in turn into one table by permit and revision; nothing is ever deleted."""
     table = Store(spark, store_dir).table("merged_permits", PERMIT_FIELDS, key=PERMIT_KEY)
     keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
     lines = flag(typed_permits(read_permits(spark, data_dir)), keyless)
-    for _, extract in deliveries(lines, "extract_date"):
-        upsert(table, extract, NEWEST_LINE)
+    for day in pending_days(table, read_table(spark, data_dir, "permits"), DAY):
+        upsert(table, delivered_on(lines, DAY, day), NEWEST_LINE, bookmarks={DAY: day})
     merged = table.read_or_empty(lines)
     return merged.selectExpr(*PERMIT_KEY, *LINE_ID, "status", "units", "roof_area", "applied", "issued", "edited")
 
@@ -80,8 +82,9 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
     """Back up each extract's raw text under a name derived from its content, each content once."""
     backups = Store(spark, store_dir).substore("permit_backups")
     report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
-    for day, extract in deliveries(read_table(spark, data_dir, "permits"), "extract_date"):
-        snapshot = take_snapshot(backups, extract.drop(*LINE_ID))
+    permits = read_table(spark, data_dir, "permits").drop("row_id")
+    for day, _, content_id in sorted(fingerprints(permits, by=[DAY]).collect()):
+        snapshot = take_snapshot(backups, delivered_on(permits, DAY, day).drop(DAY), known_id=content_id)
         stored = snapshot.table.read()
         line = summarise(
             stored,
@@ -98,16 +101,16 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
 
 def _consecutive(permits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every extract but the last under the date of the next one, and every extract but the first."""
-    following = dict(pairwise(day for day, _ in deliveries(permits, "extract_date")))
-    earlier = permits.where(is_one_of("extract_date", following))
-    later = permits.where(is_one_of("extract_date", following.values()))
-    return derive(earlier, extract_date=mapped("extract_date", following)), later
+    following = dict(pairwise(delivery_days(permits, DAY)))
+    earlier = permits.where(is_one_of(DAY, following))
+    later = permits.where(is_one_of(DAY, following.values()))
+    return derive(earlier, extract_date=mapped(DAY, following)), later
 
 
 def extract_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the permits that each extract added, removed or changed, with the columns that changed."""
     earlier, later = _consecutive(read_table(spark, data_dir, "permits"))
-    return keyed_diff(earlier.where(HAS_KEY), later.where(HAS_KEY), ["extract_date", *PERMIT_KEY], order="row_id")
+    return keyed_diff(earlier.where(HAS_KEY), later.where(HAS_KEY), [DAY, *PERMIT_KEY], order="row_id")
 
 
 def extract_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from portalworks.functions.text import hashed_key, join_present, key_text
 from portalworks.operators.clean import OnBadValue, clean
 from portalworks.operators.dedupe import keep_first, keep_last
 from portalworks.operators.nested import flatten, unnest
-from portalworks.operators.periods import deliveries, high_water_mark
+from portalworks.operators.periods import delivered_on, high_water_mark
 from portalworks.operators.project import derive, select_as, with_point
 from portalworks.operators.quarantine import MISSING_KEY, accepted, flag, problem
-from portalworks.sinks.loads import publish, upsert
+from portalworks.sinks.loads import pending_days, publish, upsert
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def personal_service_inspections_load(spark: SparkSession, data_dir: str, store_
     """Flatten the personal-service inspections of every fetch, and publish those of the latest."""
     places = read_table(spark, data_dir, "establishments").where("program = 'personal'")
     rows = personal_service_inspections(places)
-    latest = rows.where(f"fetched_on = {literal(high_water_mark(places, 'fetched_on'))}")
+    latest = delivered_on(rows, "fetched_on", high_water_mark(places, "fetched_on"))
     publish(Store(spark, store_dir).table("personal_service_inspections", PERSONAL_FIELDS), latest)
     return accepted(rows)
 
@@ -123,9 +123,10 @@ def pool_inspections(establishments: DataFrame) -> DataFrame:
 
 
 def _merge_fetches(table: Table, establishments: DataFrame, findings: DataFrame, place: Sequence[str]) -> DataFrame:
-    """Upsert each fetch as its own run. The latest fetch wins, and within it the first occurrence."""
-    for day, _ in deliveries(establishments, "fetched_on"):
-        upsert(table, findings.where(f"fetched_on = {literal(day)}"), ["fetched_on", *(f"-{no}" for no in place)])
+    """Upsert each new fetch as its own run. The latest fetch wins, and within it the first occurrence."""
+    order = ["fetched_on", *(f"-{number}" for number in place)]
+    for day in pending_days(table, establishments, "fetched_on"):
+        upsert(table, delivered_on(findings, "fetched_on", day), order, bookmarks={"fetched_on": day})
     return table.read_or_empty(findings).drop(*place)
 
 

@@ -1,7 +1,7 @@
 """Rain gauges: the portal's largest series, loaded incrementally and published by year."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +23,13 @@ DATA_POINT = ("site_id", "channel_id", "read_at")
 _RAIN_CHANNELS = f"filter(channels, channel -> {equals_any_case('channel.name', 'rainfall')})"
 
 
-def timed_readings(readings: DataFrame) -> DataFrame:
-    """The readings whose ``read_at`` is a real time, with that column typed."""
-    return derive_once(readings, read_at=read_time("read_at", SECOND)).where("read_at IS NOT NULL")
+def timed_readings(readings: DataFrame, first_year: int = MINYEAR, last_year: int = MAXYEAR) -> DataFrame:
+    """The readings whose ``read_at`` is a real time in the given years, with that column typed.
+
+    The years are compared as text, which reaches the scan and lets it skip the files of other years.
+    """
+    in_years = readings.where(f"read_at BETWEEN '{first_year:04}' AND '{last_year:04}~'")
+    return derive_once(in_years, read_at=read_time("read_at", SECOND)).where("read_at IS NOT NULL")
 
 
 def identified_readings(readings: DataFrame) -> DataFrame:
@@ -56,20 +60,20 @@ def load_new_rainfall(table: Table, readings: DataFrame, sites: DataFrame, run_t
 
     The years from that mark to the run time are written anew, so each stays a single output.
     """
+    mark_year = max(map(int, table.partition_values()), default=None)
     arrived = rain_readings(readings.where(f"received_at < {literal(run_time)}"), sites).drop("received_at")
     due = derive(
-        timed_readings(arrived).where(f"read_at <= {literal(run_time)}"),
+        timed_readings(arrived, mark_year or MINYEAR, run_time.year).where(f"read_at <= {literal(run_time)}"),
         loaded_on=literal(run_time.date()),
         year="year(read_at)",
     )
-    years = [int(year) for year in table.partition_values()]
-    if not years:
-        publish(table, due)
+    if mark_year is None:
+        append(table, due)
         return
-    newest_year = table.read().where(f"year = {max(years)}")
-    newer = due.where(f"read_at > {literal(high_water_mark(newest_year, 'read_at'))}")
+    stored = table.read().where(f"year = {mark_year}")
+    newer = due.where(f"read_at > {literal(high_water_mark(stored, 'read_at'))}")
     if not newer.isEmpty():
-        replace_partitions(table, newest_year.unionByName(newer), range(max(years), run_time.year + 1))
+        replace_partitions(table, stored.unionByName(newer), range(mark_year, run_time.year + 1))
 
 
 def rainfall_incremental_append(
@@ -104,15 +108,16 @@ def readings_yearly_republish(
     If there are no downloads yet, they are first made from what had arrived by ``first_published``.
     """
 
-    def yearly(readings: DataFrame) -> DataFrame:
-        return derive(timed_readings(without_nans(readings.drop("received_at"))), year="year(read_at)")
+    def yearly(timed: DataFrame) -> DataFrame:
+        return derive(without_nans(timed.drop("received_at")), year="year(read_at)")
 
     readings = read_table(spark, data_dir, "gauge_readings", spread_by="received_at")
     downloads = Store(spark, store_dir).table("precipitation_downloads", partition_by=["year"], format="csv")
     if not downloads.exists():
-        publish(downloads, yearly(readings.where(f"received_at < {literal(first_published)}")))
+        append(downloads, yearly(timed_readings(readings.where(f"received_at < {literal(first_published)}"))))
+    replace_partitions(downloads, yearly(timed_readings(readings, min(years), max(years))), years)
     return summarise(
-        downloads.read(replace_partitions(downloads, yearly(readings), years)),
+        downloads.read(),
         "year",
         resource_name="concat('precipitation-data-', year)",
         row_count="count(*)",

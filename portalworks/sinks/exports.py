@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.operators.project import derive, summarise
+from portalworks.functions.sql import literal
+from portalworks.operators.project import derive, select_as, summarise
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import FORMAT_OPTIONS, Table
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
 TABLE_KEY = ("package", "resource_no")
+_HEADING = "package STRING, resource_no INT"
 
 
 def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS) -> dict[str, Table]:
@@ -49,14 +51,22 @@ def export_records(tables: DataFrame, records: DataFrame, folder: str) -> None:
 
 def count_exported(spark: SparkSession, folder: str) -> DataFrame:
     """Read an ``export_records`` folder back: per table, the ``csv_rows`` and ``json_rows`` in it."""
-    heading = "package STRING, resource_no INT"
     dialect = FORMAT_OPTIONS["csv"] | {"header": "false"}
-    in_csv = spark.read.options(**dialect).csv(f"{folder}/csv", f"{heading}, line STRING")
-    in_json = spark.read.json(f"{folder}/json", heading).selectExpr("*", "'json' AS line")
+    in_csv = spark.read.options(**dialect).csv(f"{folder}/csv", f"{_HEADING}, line STRING")
+    in_json = spark.read.json(f"{folder}/json", _HEADING).selectExpr("*", "'json' AS line")
     counts = {"csv_rows": "count_if(line = 'record')", "json_rows": "count_if(line = 'json')"}
     return summarise(in_csv.union(in_json), *TABLE_KEY, **counts)
 
 
+def read_exported(
+    spark: SparkSession, folder: str, package: str, resource_no: int, columns: Sequence[str]
+) -> DataFrame:
+    """One table out of an ``export_records`` folder, for instance to publish it as a file of its own."""
+    lines = spark.read.json(f"{folder}/json", f"{_HEADING}, record MAP<STRING, STRING>")
+    own = lines.where(f"package = {literal(package)} AND resource_no = {resource_no}")
+    return select_as(own, **{name: f"record[{literal(name)}]" for name in columns})
+
+
 def _csv_line(kind: str, cells: str) -> str:
     """Every value is quoted, so null (nothing) differs from empty text."""
     values = f"concat(array(package, CAST(resource_no AS STRING), '{kind}'), {cells})"

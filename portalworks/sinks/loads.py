@@ -2,12 +2,13 @@
 
 Every load takes rows that may carry problems, puts those in the table's quarantine, becomes
 visible all at once, and returns the new version as its report. A load that fails or is stopped
-leaves the previous version current. ``figures`` are named SQL aggregates to add to the report.
+leaves the previous version current.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -15,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from portalworks.functions.sql import literal, quoted
 from portalworks.operators.dedupe import merge
+from portalworks.operators.periods import delivery_days
 from portalworks.operators.project import summarise
 from portalworks.operators.quarantine import PROBLEMS
-from portalworks.sinks.table import Content, Delivery, Table, Version, inspect, published_schema
+from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspect, published_schema
 
-Figures = Mapping[str, str] | None
+# Values that a load keeps with the table, for later runs to read.
 Bookmarks = Mapping[str, object] | None
 
 # An upsert into a table of at least this many rows broadcasts its keys if they are at most this large.
@@ -54,22 +56,27 @@ def publish(
     """Replace the table's rows, unless they are the same already.
 
     The action is 'created', 'replaced' or 'unchanged'. Finding out takes a pass over the rows, which
-    ``force`` saves when they are sure to differ. ``bookmarks`` are kept for later runs to read.
+    ``force`` saves when they are sure to differ.
     """
     with _loading(table) as base:
         bookmarks = {**base.bookmarks, **(bookmarks or {})}
         if base.rows.fingerprint and _same_layout(table, base) and not force:
             seen = inspect(rows, figures)
             if seen.rows.fingerprint == base.rows.fingerprint:
-                rejects = base.rejects if seen.rejects.fingerprint == base.rejects.fingerprint else seen.rejects
-                if rejects.row_count and not rejects.folders:
-                    rejects = table.stage(rows.where(f"{PROBLEMS} IS NOT NULL")).rejects
+                rejects = _current_rejects(table, rows, seen.rejects, base.rejects)
                 return table.commit(base, "unchanged", seen, rejects=rejects, bookmarks=bookmarks)
         new = table.stage(rows, figures)
         action = "replaced" if base.exists else "created"
         return table.commit(base, action, new, rows=new.rows, rejects=new.rejects, bookmarks=bookmarks)
 
 
+def _current_rejects(table: Table, rows: DataFrame, seen: Content, stored: Content) -> Content:
+    """The quarantine after a load that changed no good row; it is written only if it differs."""
+    if seen.fingerprint == stored.fingerprint:
+        return stored
+    return table.stage(rows.where(f"{PROBLEMS} IS NOT NULL")).rejects if seen.row_count else seen
+
+
 def published(table: Table, rows: DataFrame, *, figures: Figures = None) -> DataFrame:
     """``publish``, then the table as its readers find it."""
     return table.read(publish(table, rows, figures=figures))
@@ -79,7 +86,7 @@ def append(table: Table, rows: DataFrame, *, figures: Figures = None, bookmarks:
     """Add rows without reading or rewriting those already stored."""
     with _loading(table) as base:
         _require_fit(table, base, rows)
-        new = table.stage(rows, figures)
+        new = table.stage(rows, figures, fingerprinted=False)
         bookmarks = {**base.bookmarks, **(bookmarks or {})}
         changes = {"rows": base.rows.plus(new.rows), "rejects": base.rejects.plus(new.rejects)}
         return table.commit(base, "appended" if base.exists else "created", new, bookmarks=bookmarks, **changes)
@@ -92,10 +99,12 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object],
     """
     column, values = table.partition_by[0], list(values)
     wanted = f"{quoted(column)} IN ({', '.join(map(literal, values)) or 'NULL'})"
+    if PROBLEMS in rows.columns:
+        wanted += f" OR ({PROBLEMS} IS NOT NULL AND {quoted(column)} IS NULL)"
     replaced = set(map(str, values))
     with _loading(table) as base:
         _require_fit(table, base, rows)
-        new = table.stage(rows.where(wanted), figures)
+        new = table.stage(rows.where(wanted), figures, fingerprinted=False)
         kept = [folder for value, folder in table.partitions(base) if value not in replaced]
         others = Content(base.rows.schema, kept, None if kept else 0)
         changes = {"rows": others.plus(new.rows), "rejects": base.rejects.plus(new.rejects)}
@@ -140,6 +149,15 @@ def _has_few_keys(rows: DataFrame, key: Sequence[str], stored_rows: int) -> bool
     return measured.size <= BROADCAST_KEY_BYTES
 
 
+def pending_days(table: Table, feed: DataFrame, day_column: str) -> list[date]:
+    """The days of a feed from the one that the table's bookmark ``day_column`` names, oldest first.
+
+    That day is included, because it may have been loaded before all of it had arrived.
+    """
+    last = table.current().bookmarks.get(day_column)
+    return delivery_days(feed.where(f"{quoted(day_column)} >= DATE'{last}'") if last else feed, day_column)
+
+
 def truncate(table: Table) -> Version:
     """Empty the table but keep its columns, types and notes, and check that this took effect."""
     columns = table.read().dtypes

@@ -18,9 +18,14 @@ class Snapshot:
     written: bool
 
 
-def take_snapshot(backups: Store, rows: DataFrame, fields: Sequence[Field] = ()) -> Snapshot:
-    """Store rows and field definitions under the rows' fingerprint, unless they are there already."""
-    snapshot_id = fingerprint(rows)
+def take_snapshot(
+    backups: Store, rows: DataFrame, fields: Sequence[Field] = (), known_id: str | None = None
+) -> Snapshot:
+    """Store rows and field definitions under the rows' fingerprint, unless they are there already.
+
+    A caller that has the fingerprint passes it as ``known_id``, which saves a pass.
+    """
+    snapshot_id = known_id or fingerprint(rows)
     table = backups.table(snapshot_id, fields)
     is_new = not table.exists()
     if is_new:

@@ -33,6 +33,9 @@ from portalworks.session import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Named SQL aggregates over the input of a load, to be added to its report.
+Figures = Mapping[str, str] | None
+
 # Options under which every text survives writing and reading back.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -187,14 +190,14 @@ class Table:
             return reader.load(paths)
         return reader.option("basePath", f"{self.root}/data").load(paths).selectExpr(*map(quoted, schema.names))
 
-    def stage(self, rows: DataFrame, figures: Mapping[str, str] | None = None) -> Delivery:
+    def stage(self, rows: DataFrame, figures: Figures = None, *, fingerprinted: bool = True) -> Delivery:
         """Write rows and their rejects to a new folder that readers do not see until ``commit``.
 
         Counts, fingerprints and the aggregates in ``figures`` are taken from the same pass.
         """
         seen = Observation()
-        named = (F.expr(f"{value} AS {quoted(name)}") for name, value in _measures(rows, figures).items())
-        observed = rows.observe(seen, *named)
+        measures = _measures(rows, figures, fingerprinted)
+        observed = rows.observe(seen, *(F.expr(f"{value} AS {quoted(name)}") for name, value in measures.items()))
         load = f"_load={unique_name()}"
         if PROBLEMS in rows.columns:
             # Rejects share one folder, however many partitions the table has.
@@ -247,7 +250,7 @@ class Store:
         return Store(self.spark, f"{self.root}/{name}")
 
 
-def inspect(rows: DataFrame, figures: Mapping[str, str] | None = None) -> Delivery:
+def inspect(rows: DataFrame, figures: Figures = None) -> Delivery:
     """What ``Table.stage`` would report for these rows, without writing them."""
     return _delivery(rows, summarise(rows, **_measures(rows, figures)).first().asDict())
 
@@ -260,7 +263,7 @@ def published_schema(rows: DataFrame) -> StructType:
     return StructType([column for column in rows.schema if column.name not in QUARANTINE_COLUMNS])
 
 
-def _measures(rows: DataFrame, figures: Mapping[str, str] | None) -> dict[str, str]:
+def _measures(rows: DataFrame, figures: Figures, fingerprinted: bool = True) -> dict[str, str]:
     evidence = [column for column in rows.schema if column.name in (PROBLEMS, RAW_VALUES)]
     sides = {"accepted": (published_schema(rows), f"{PROBLEMS} IS NULL" if evidence else "TRUE")}
     if evidence:
@@ -268,7 +271,8 @@ def _measures(rows: DataFrame, figures: Mapping[str, str] | None) -> dict[str, s
     measures = dict(figures or {})
     for outcome, (columns, condition) in sides.items():
         measures[f"_{outcome}_rows"] = f"count_if({condition})"
-        measures[f"_{outcome}_hash"] = content_hash(columns, condition, hashes=1)
+        if fingerprinted:
+            measures[f"_{outcome}_hash"] = content_hash(columns, condition, hashes=1)
     return measures
 
 

@@ -37,10 +37,14 @@ def csv_cells(line: str) -> str:
     return f"""IF(contains({line}, '"'), transform({cells}, cell -> {unquoted}), split({line}, ','))"""
 
 
-def csv_header(body: str) -> str:
-    """An expression for a body's column names, which looks no further than the first record."""
-    first_line = f"nullif(regexp_extract({_without_mark(body)}, {literal(_LINE)}, 0), '')"
-    return f"coalesce({csv_cells(first_line)}, array())"
+def header_line(body: str) -> str:
+    """An expression for a body's first record as raw text, or null. It looks no further."""
+    return f"regexp_substr({_without_mark(body)}, {literal(_LINE)})"
+
+
+def csv_names(line: str) -> str:
+    """An expression for the names in a header line; none if there is no such line."""
+    return f"coalesce({csv_cells(line)}, array())"
 
 
 def csv_lines(body: str) -> str:
@@ -61,8 +65,7 @@ def column_index(header: str, name: str) -> str:
 def split_csv(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``header`` and the raw ``records``, which are null for an unreadable file."""
     lines = derive(files, body=csv_lines("body"))
-    header = f"coalesce({csv_cells('get(body, 0)')}, array())"
-    return derive(lines, header=header, records="slice(body, 2, array_size(body))").drop("body")
+    return derive(lines, header=csv_names("get(body, 0)"), records="slice(body, 2, array_size(body))").drop("body")
 
 
 def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no") -> DataFrame:

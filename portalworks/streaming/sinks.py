@@ -32,6 +32,8 @@ def start_load(
     caught up. Streams that take turns on one table need different names.
     """
     bookmark = f"{name}_batch"
+    if bookmark in table.current().bookmarks and not table.folder.exists(f"checkpoints/{name}"):
+        raise RuntimeError(f"{table.root} has lost the checkpoint of {name!r}, so what is new cannot be told")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.current().bookmarks.get(bookmark, -1):

@@ -1,5 +1,7 @@
 """Every job that SQL can state, against its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from portalworks import statements
@@ -7,8 +9,16 @@ from portalworks.jobs import JOBS
 from tests.support import assert_same_rows, query
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """The selected jobs, run a few at a time: at this size each keeps about one core busy."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(JOBS[name], spark, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in statements.names() if name in JOBS])
-def test_job_agrees_with_its_statement(spark, data_dir, name):
+def test_job_agrees_with_its_statement(started, data_dir, name):
     expected = query(data_dir, statements.statement(name))
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(started[name].result(), expected)

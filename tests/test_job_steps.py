@@ -16,6 +16,7 @@ from portalworks.plans.downloads import stale_exports_refresh
 from portalworks.plans.nightly import Night, nightly_portal_refresh
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
+from portalworks.sinks.exports import read_exported
 from portalworks.sinks.loads import LoadFailed
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sources.registry import Registry
@@ -123,6 +124,7 @@ def test_exports_hold_the_declared_cells_and_other_packages_keep_theirs(spark, s
     ]
     objects = "".join(path.read_text() for path in Path(folders["first"]).glob("json/part-*"))
     assert json.loads(objects)["record"] == {"x": None, "y": awkward}
+    assert values(read_exported(spark, folders["first"], "first", 1, ["x", "y"])) == [(None, awkward)]
 
 
 def test_strict_mode_stores_nothing(spark, store, data_dir):
@@ -136,6 +138,20 @@ def test_strict_mode_stores_nothing(spark, store, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "change"),
+    [(extracts.change_aware_load, "current_permits", "replaced"), (extracts.permit_upsert, "merged_permits", "merged")],
+)
+def test_extract_loads_go_on_from_the_last_extract(spark, store, tmp_path, job, table, change):
+    for days in ([1, 2], [3]):
+        for day in days:
+            line = {"row_id": day, "extract_date": date(2026, 1, day), "permit_num": "P", "revision_num": "0"}
+            land(tmp_path, "permits", line | {"units": str(day)})
+        job(spark, tmp_path, store.root)
+    assert [run.action for run in store.table(table).history()] == ["created", change, "unchanged", change]
+    assert values(store.table(table).read(), "units") == [3]
+
+
 def test_equal_extracts_share_a_snapshot_even_if_apart(spark, tmp_path):
     contents = [["a", "b"], ["a", "b", "b"], ["b", "a"], [None], [""]]
     lines = ((day, status) for day, statuses in enumerate(contents, 1) for status in statuses)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from portalworks.operators.quarantine import list_problems
+from portalworks.sinks.loads import append
 from portalworks.sinks.table import Table
-from portalworks.sources.tables import stream_table
+from portalworks.sources.tables import read_table, stream_table
 from portalworks.streaming import jobs
 from portalworks.streaming.dedupe import drop_repeats
 from portalworks.streaming.sinks import catch_up
@@ -52,6 +53,13 @@ def test_a_stop_loses_and_doubles_nothing(spark, store, tmp_path, stop_at_commit
     assert values(store.table("streamed_permits").quarantine(), "get_json_object(_raw_values, '$.units')") == ["x"]
 
 
+def test_a_stream_does_not_start_without_the_checkpoint_of_its_table(spark, store, tmp_path):
+    land(tmp_path, "permits", permit(1, MONDAY))
+    append(store.table("t"), read_table(spark, tmp_path, "permits"), bookmarks={"stream_batch": 4})
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        catch_up(stream_table(spark, tmp_path, "permits"), store.table("t"))
+
+
 def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, stop_at_commit):
     land(tmp_path, "gauge_readings", reading("a"), reading("a"), reading(None))
     stop_at_commit(jobs.stream_readings_bounded_dedupe, spark, tmp_path, store.root)
