@@ -47,8 +47,8 @@ def is_one_of(value: str, allowed: Iterable[object]) -> str:
 
 def mapped(value: str, mapping: Mapping[object, object]) -> str:
     """The mapping's entry for the value, or null."""
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(result)}" for key, result in mapping.items())
-    return f"CASE {value} {branches} END" if mapping else "NULL"
+    entries = ", ".join(f"{literal(key)}, {literal(result)}" for key, result in mapping.items())
+    return f"map({entries})[{value}]" if mapping else "NULL"
 
 
 def count_of(entries: str) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from portalworks.functions.sql import quoted
+from portalworks.operators.project import derive
 
 
 def unnest(rows: DataFrame, column: str, number: str | None = None, *, keep_childless: bool = False) -> DataFrame:
@@ -28,6 +29,12 @@ def unnest(rows: DataFrame, column: str, number: str | None = None, *, keep_chil
     return entries.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
+def without_field(rows: DataFrame, column: str, unwanted: str) -> DataFrame:
+    """Take a bulky field out of a list of structs. Spark would read all fields of a list that is unfolded."""
+    names = (name for name in rows.schema[column].dataType.elementType.names if name != unwanted)
+    return derive(rows, **{column: f"arrays_zip({', '.join(f'{quoted(column)}.{quoted(name)}' for name in names)})"})
+
+
 def flatten(rows: DataFrame, /, **levels: str) -> DataFrame:
     """Descend a tree of lists, given outermost first as ``list_column="number_column"``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portalworks.functions.sql import applicable, literal, name_list
+from portalworks.operators.project import derive_once
 
 PROBLEMS = "_problems"
 RAW_VALUES = "_raw_values"
@@ -62,7 +63,9 @@ def drop_position(rows: DataFrame, *columns: str) -> DataFrame:
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without problems, as they would be published."""
-    return rows.where(f"{PROBLEMS} IS NULL").drop(*QUARANTINE_COLUMNS) if PROBLEMS in rows.columns else rows
+    if PROBLEMS not in rows.columns:
+        return rows
+    return derive_once(rows, _is_good=f"{PROBLEMS} IS NULL").where("_is_good").drop("_is_good", *QUARANTINE_COLUMNS)
 
 
 def list_problems(rows: DataFrame, *keep: str) -> DataFrame:

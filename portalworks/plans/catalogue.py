@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalworks.functions.sql import is_one_of, literal
 from portalworks.functions.text import ascii_lower, is_true
 from portalworks.functions.values import empty_to_null, is_missing
-from portalworks.operators.nested import unnest
+from portalworks.operators.nested import unnest, without_field
 from portalworks.operators.project import summarise
 from portalworks.sources.tables import read_table
 
@@ -42,9 +42,10 @@ def read_public_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "packages").where("portal = 'public'").withColumnRenamed("name", "package")
 
 
-def resources_of(packages: DataFrame) -> DataFrame:
+def resources_of(packages: DataFrame, *, with_fields: bool = False) -> DataFrame:
     """One row per resource, with resource_no, resource_id and resource_name, and its package's columns."""
-    resources = unnest(packages, "resources", "resource_no")
+    listed = packages if with_fields else without_field(packages, "resources", "fields")
+    resources = unnest(listed, "resources", "resource_no")
     return resources.withColumnsRenamed({"id": "resource_id", "name": "resource_name"})
 
 
@@ -59,11 +60,13 @@ def with_resources(packages: DataFrame, resources: DataFrame) -> DataFrame:
     return packages.drop("resources").join(lists, "package", "left")
 
 
-def stored_tables(packages: DataFrame) -> DataFrame:
-    return resources_of(packages).where(is_stored())
+def stored_tables(packages: DataFrame, *, with_fields: bool = False) -> DataFrame:
+    return resources_of(packages, with_fields=with_fields).where(is_stored())
 
 
-def config_entries(configs: DataFrame, engine: str | None = None) -> DataFrame:
+def config_entries(configs: DataFrame, engine: str | None = None, *, with_attributes: bool = False) -> DataFrame:
     """One row per configured resource, with entry_no, package and resource_name, and its job's columns."""
-    entries = unnest(configs.where(f"engine = {literal(engine)}") if engine else configs, "resources", "entry_no")
+    jobs = configs.where(f"engine = {literal(engine)}") if engine else configs
+    listed = jobs if with_attributes else without_field(jobs, "resources", "attributes")
+    entries = unnest(listed, "resources", "entry_no")
     return entries.withColumnsRenamed({"package_name": "package", "name": "resource_name"})

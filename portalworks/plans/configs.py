@@ -79,7 +79,7 @@ def with_files(entries: DataFrame, files: DataFrame, **facts: str) -> DataFrame:
 
 def read_csv_resources(spark: SparkSession, data_dir: str, **facts: str) -> DataFrame:
     """The declared CSV resources ``with_files``."""
-    entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared")
+    entries = config_entries(read_table(spark, data_dir, "job_configs"), "declared", with_attributes=True)
     files = read_table(spark, data_dir, "landed_files")
     return with_files(entries.where(equals_any_case("format", "csv")), files, **facts)
 
@@ -91,7 +91,8 @@ def violations(configs: DataFrame) -> DataFrame:
         return f"explode({applicable({literal(name): test for name, test in rules.items()})}) AS rule"
 
     of_jobs = configs.where("engine = 'declared'").selectExpr("config_id", "0 AS resource_no", broken(CONFIG_RULES))
-    return of_jobs.union(config_entries(configs, "declared").selectExpr("config_id", "entry_no", broken(ENTRY_RULES)))
+    entries = config_entries(configs, "declared", with_attributes=True)
+    return of_jobs.union(entries.selectExpr("config_id", "entry_no", broken(ENTRY_RULES)))
 
 
 def config_violations(spark: SparkSession, data_dir: str) -> DataFrame:

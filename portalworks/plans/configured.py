@@ -19,7 +19,8 @@ from portalworks.sources.tables import read_feed, read_table
 
 
 def declared_resources(configs: DataFrame, files: DataFrame) -> DataFrame:
-    return with_files(config_entries(configs, "declared"), files, body="body", body_hash="xxhash64(body)")
+    entries = config_entries(configs, "declared", with_attributes=True)
+    return with_files(entries, files, body="body", body_hash="xxhash64(body)")
 
 
 def load_declared(store: Store, configs: DataFrame, files: DataFrame, as_of: datetime) -> DataFrame:

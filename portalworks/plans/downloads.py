@@ -29,7 +29,8 @@ def refresh_exports(store: Store, packages: DataFrame, records: DataFrame, as_of
     ``status`` there is 'failed' unless both formats hold all records of all its tables.
     """
     due = packages.where(f"exists(resources, resource -> {is_stored('resource.')} AND {has_stale_export('resource.')})")
-    tables = select_as(stored_tables(due), *RESOURCE_KEY, "resource_id", stale=has_stale_export(), columns="fields.id")
+    listed = stored_tables(due, with_fields=True)
+    tables = select_as(listed, *RESOURCE_KEY, "resource_id", stale=has_stale_export(), columns="fields.id")
     folder = f"{store.root}/exports/{unique_name()}"
     export_records(tables, records, folder)
 

@@ -62,7 +62,7 @@ def with_loads(packages: DataFrame, placed: DataFrame) -> DataFrame:
     }
     loads = select_as(placed, *RESOURCE_KEY, load="struct(resource_id, resource_name, loaded_at, fields)")
     listed = derive(
-        resources_of(packages).join(loads, list(RESOURCE_KEY), "left"),
+        resources_of(packages, with_fields=True).join(loads, list(RESOURCE_KEY), "left"),
         **{name: f"IF(load IS NULL, {name}, {value})" for name, value in changes.items()},
     )
     unlisted = loads.where("resource_no IS NULL")
@@ -76,7 +76,7 @@ def with_exports(packages: DataFrame, index: DataFrame) -> DataFrame:
     """The catalogue with the time of each table's latest complete export."""
     key = ("package", "resource_id")
     exports = summarise(index.where("status = 'exported'"), *key, stamp=iso_text("max(exported_at)"))
-    resources = join_summary(resources_of(packages), exports, key)
+    resources = join_summary(resources_of(packages, with_fields=True), exports, key)
     return with_resources(packages, derive(resources, cache_updated="greatest(stamp, cache_updated)"))
 
 

@@ -15,7 +15,8 @@ from portalworks.sources.tables import read_table
 def stored_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every stored table: filled cells, distinct values, constancy."""
     records = read_table(spark, data_dir, "store_records")
-    tables = join_summary(stored_tables(read_public_packages(spark, data_dir)), record_counts(records), ["resource_id"])
+    listed = stored_tables(read_public_packages(spark, data_dir), with_fields=True)
+    tables = join_summary(listed, record_counts(records), ["resource_id"])
     fields = tables.selectExpr(*RESOURCE_KEY, "resource_id", "row_count", "posexplode(fields.id) AS (place, field_id)")
     return select_as(
         join_summary(fields, cell_counts(records), ["resource_id", "field_id"]),

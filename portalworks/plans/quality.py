@@ -230,9 +230,9 @@ def score_resources(
     packages: DataFrame, records: DataFrame, configs: DataFrame, lexicon: DataFrame, as_of: datetime
 ) -> DataFrame:
     """The scores of every file and stored table. A table without fields or records has problems."""
-    columns = table_columns(stored_tables(packages.where(f"NOT {HOLDS_FILES}")), records)
+    columns = table_columns(stored_tables(packages.where(f"NOT {HOLDS_FILES}"), with_fields=True), records)
     contents = summarise(with_name_clarity(columns, lexicon), *RESOURCE_KEY, **_COMPLETENESS, **_USABILITY)
-    resources = resources_of(with_freshness(packages, as_of)).where(f"{HOLDS_FILES} OR {is_stored()}")
+    resources = resources_of(with_freshness(packages, as_of), with_fields=True).where(f"{HOLDS_FILES} OR {is_stored()}")
     described = with_accessibility(with_metadata(resources), configs).join(contents, list(RESOURCE_KEY), "left")
 
     not_for_files = TABLE_WEIGHTS.keys() - FILE_WEIGHTS.keys()
@@ -325,7 +325,7 @@ def quality_run_schedule(
 
 def metadata_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each resource and its dataset are described, and name what is missing."""
-    scored = with_metadata(resources_of(read_public_packages(spark, data_dir)))
+    scored = with_metadata(resources_of(read_public_packages(spark, data_dir), with_fields=True))
     return scored.selectExpr(*RESOURCE_KEY, "metadata", "metadata_code")
 
 
@@ -343,7 +343,7 @@ def accessibility_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stored_tables(read_public_packages(spark, data_dir))
+    tables = stored_tables(read_public_packages(spark, data_dir), with_fields=True)
     return table_columns(tables, read_table(spark, data_dir, "store_records"))
 
 

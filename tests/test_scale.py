@@ -8,7 +8,7 @@ import pytest
 
 from portalworks.operators.dedupe import keep_first, merge
 from portalworks.operators.joins import flag_matches, unmatched
-from portalworks.plans import permits, tickets
+from portalworks.plans import permits, quality, tickets
 from portalworks.plans.feeds import council_votes
 from portalworks.session import checkpointed, shared_folder
 from portalworks.sinks.loads import publish
@@ -82,6 +82,11 @@ def test_costly_expressions_are_not_copied_into_filters(spark, samples, plan, jo
     assert filters and not any("RLIKE" in condition for condition in filters)
 
 
+def test_column_lists_are_not_read_by_jobs_that_ignore_them(spark, samples, plan):
+    scans = " ".join(re.findall(r"ReadSchema: .*", plan(quality.accessibility_scores(spark, samples / "sf0.001"))))
+    assert "resources:" in scans and "fields:" not in scans and "attributes:" not in scans
+
+
 def test_a_partitioned_table_is_read_only_where_asked(spark, store, plan):
     table = store.table("t", partition_by=["year"])
     publish(table, frame(spark, "year INT, v INT", (2024, 1), (2025, 2)))
