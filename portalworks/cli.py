@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from portalworks.jobs import JOBS
 from portalworks.operators.clean import OnBadValue
-from portalworks.plans.configs import violations
+from portalworks.plans.config_checks import violations
 from portalworks.plans.custom_sources import SOURCES
 from portalworks.plans.datasets import load_datasets
 from portalworks.session import build_session

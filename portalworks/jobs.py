@@ -3,11 +3,10 @@
 from portalworks.plans import (
     assets,
     audits,
-    configs,
+    config_checks,
     configured,
     custom_sources,
     dashboard,
-    downloads,
     extracts,
     feeds,
     inspections,
@@ -18,6 +17,7 @@ from portalworks.plans import (
     profiles,
     quality,
     rainfall,
+    stale_exports,
     tenders,
     tickets,
     traffic,
@@ -38,10 +38,10 @@ JOBS = {
         audits.newest_yearly_resource,
         audits.portal_sync_compare,
         audits.stalest_packages,
-        configs.config_violations,
-        configs.declared_columns_check,
-        configs.reader_dispatch,
-        configs.row_count_consistency,
+        config_checks.config_violations,
+        config_checks.declared_columns_check,
+        config_checks.reader_dispatch,
+        config_checks.row_count_consistency,
         configured.configured_csv_cells,
         configured.configured_resource_problems,
         configured.configured_resources_load,
@@ -52,7 +52,7 @@ JOBS = {
         dashboard.measure_points,
         dashboard.narrative_notes,
         dashboard.unmatched_targets,
-        downloads.stale_exports_refresh,
+        stale_exports.stale_exports_refresh,
         extracts.change_aware_load,
         extracts.content_addressed_snapshots,
         extracts.extract_keyed_diff,
@@ -99,6 +99,7 @@ JOBS = {
         rainfall.readings_dedupe_first,
         rainfall.readings_truncate_reload,
         rainfall.readings_yearly_republish,
+        streams.stream_configured_resources_load,
         streams.stream_inspection_dedupe,
         streams.stream_landed_votes_ingest,
         streams.stream_permit_quarantine,

@@ -6,9 +6,10 @@ from enum import Enum
 from pyspark.sql import DataFrame, types
 
 from portalworks.fields import SPARK_TYPES, Field, declared_type
+from portalworks.frames import derive
 from portalworks.functions import dates, values
 from portalworks.functions.sql import literal, name_list, quoted
-from portalworks.operators.project import derive, require_columns
+from portalworks.operators.project import require_columns
 from portalworks.operators.quarantine import BAD_VALUE, PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES, flag, problem
 
 _READERS = {"text": values.read_text, "int": values.read_int, "float": values.read_float, "json": values.read_json}

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from portalworks.operators.project import summarise
+from portalworks.frames import summarise
 from portalworks.session import checkpointed
 
 LINKS_PER_CHUNK = 1_000_000

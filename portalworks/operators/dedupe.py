@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portalworks.frames import derive, summarise, union_all
 from portalworks.functions.sql import name_list, quoted
-from portalworks.operators.project import derive, summarise, union_all
 from portalworks.operators.quarantine import PROBLEMS, drop_position
 
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import select_as, summarise
 from portalworks.functions.sql import literal, name_list, quoted
-from portalworks.operators.project import select_as, summarise
 
 
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:

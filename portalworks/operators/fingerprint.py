@@ -9,8 +9,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, types
 
+from portalworks.frames import summarise
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import summarise
 
 
 def _hash_inputs(column: types.StructField) -> str:

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import derive
 from portalworks.functions.sql import name_list, quoted
-from portalworks.operators.project import derive
 
 _ROUTE = "_route"
 

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import derive
 from portalworks.functions.sql import quoted
-from portalworks.operators.project import derive
 
 
 def unnest(rows: DataFrame, column: str, number: str | None = None, *, keep_childless: bool = False) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import derive, summarise
 from portalworks.functions.dates import read_time
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import derive, summarise
 
 # How the folder of one period is named; a week goes by its last day.
 PERIOD_PATTERNS = {"weekly": "%Y%m%d", "monthly": "%Y%m", "yearly": "%Y"}

@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import summarise
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import summarise
 
 
 def pivot_unique(rows: DataFrame, by: Sequence[str], name: str, value: str, columns: Mapping[str, str]) -> DataFrame:

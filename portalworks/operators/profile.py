@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, types
 
 from portalworks.fields import declared_type
+from portalworks.frames import derive, select_as, summarise, union_all
 from portalworks.functions.sql import literal, quoted
 from portalworks.functions.values import empty_to_null, nan_to_null
-from portalworks.operators.project import derive, select_as, summarise, union_all
 
 
 def _filled(column: types.StructField) -> str:

@@ -1,12 +1,11 @@
 """Choosing, renaming, checking and adding columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, types
-from pyspark.sql import functions as F
 
 from portalworks.fields import Field
+from portalworks.frames import derive
 from portalworks.functions import geometry
 from portalworks.functions.geometry import GEOMETRY, NoPosition
 from portalworks.functions.sql import quoted
@@ -53,38 +52,6 @@ def map_fields(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (
     return rows.selectExpr(*map(quoted, keep), *(f"{published(f.source_name)} AS {quoted(f.name)}" for f in fields))
 
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns, each given as an SQL expression over the present ones."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
-
-
-def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """``derive`` for costly expressions that are filtered on next.
-
-    Spark would copy such an expression into every filter that uses it. It cannot move a filter
-    below a generator, so here the values come out of one that yields a single row.
-    """
-    slots = {name: f"_once_{number}" for number, name in enumerate(expressions)}
-    computed = rows.selectExpr("*", f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(slots.values())})")
-    return derive(computed, **slots).drop(*slots.values())
-
-
-def select_as(rows: DataFrame, /, *keep: str, **expressions: str) -> DataFrame:
-    """The ``keep`` columns, then named expressions; a path through a null struct gives null."""
-    return rows.selectExpr(*keep, *(f"{value} AS {quoted(name)}" for name, value in expressions.items()))
-
-
-def summarise(rows: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
-    """One row per value of the ``by`` columns, with named SQL aggregates."""
-    named = (F.expr(f"{value} AS {quoted(name)}") for name, value in aggregates.items())
-    return rows.groupBy(*map(quoted, by)).agg(*named)
-
-
-def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """All rows of the frames, matched by column name; with ``allow_missing``, null where one lacks a column."""
-    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
-
-
 def with_expected(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     """Add the ``expected`` columns (name to Spark type) that are absent, as nulls."""
     present = set(rows.columns)

@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portalworks.frames import derive_once
 from portalworks.functions.sql import applicable, literal, name_list
-from portalworks.operators.project import derive_once
 
 PROBLEMS = "_problems"
 RAW_VALUES = "_raw_values"

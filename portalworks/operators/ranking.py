@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portalworks.frames import summarise
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import summarise
 from portalworks.session import checkpointed
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive, derive_once
 from portalworks.functions.dates import EPOCH
 from portalworks.functions.geometry import GEOMETRY
+from portalworks.functions.json_text import FEATURES_PATH
 from portalworks.functions.sql import mapped
 from portalworks.functions.values import read_int
 from portalworks.operators.clean import clean
 from portalworks.operators.joins import join_overriding
-from portalworks.operators.project import derive, derive_once, with_point
+from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import PROBLEMS, arrange
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.table import Store
-from portalworks.sources.json_files import FEATURES_PATH, read_features, read_json, unreadable_json
+from portalworks.sources.json_files import read_features, read_json, unreadable_json
 from portalworks.sources.tables import read_feed
 
 # The field types of a feature service that can be stored, and the declared type of each.

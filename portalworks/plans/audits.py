@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.dates import age_in_days, read_iso_time
 from portalworks.functions.sql import applicable, literal, mapped
 from portalworks.functions.text import equals_any_case, is_true
 from portalworks.operators.dedupe import keep_last
 from portalworks.operators.joins import flag_matches, join_summary, unmatched
 from portalworks.operators.profile import record_counts
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.operators.ranking import number_rows, top
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import (

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import summarise
 from portalworks.functions.sql import is_one_of, literal
 from portalworks.functions.text import ascii_lower, is_true
 from portalworks.functions.values import empty_to_null, is_missing
 from portalworks.operators.nested import unnest, without_field
-from portalworks.operators.project import summarise
 from portalworks.sources.tables import read_table
 
 RESOURCE_KEY = ("package", "resource_no")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import SPARK_TYPES, TIME_TYPES
+from portalworks.frames import derive, select_as
+from portalworks.functions.csv_text import csv_names, csv_record_count, header_line
 from portalworks.functions.geometry import GEOMETRY
 from portalworks.functions.sql import applicable, count_of, is_one_of, is_subset, literal, mapped
 from portalworks.functions.text import ascii_lower, equals_any_case, trim_ascii
 from portalworks.operators.joins import join_summary
 from portalworks.operators.nested import unnest
 from portalworks.operators.profile import record_counts
-from portalworks.operators.project import derive, select_as
 from portalworks.plans.catalogue import RESOURCE_NAME, config_entries, read_public_packages, stored_tables
-from portalworks.sources.csv_files import csv_names, csv_record_count, header_line
 from portalworks.sources.tables import read_table
 
 # The values that the portal allows in a configuration.

@@ -4,28 +4,30 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import derive, derive_once, select_as, summarise
+from portalworks.functions.csv_text import column_index, csv_cells, csv_lines, csv_names, header_line
 from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, point
 from portalworks.functions.values import read_float
-from portalworks.operators.project import derive, derive_once, select_as, summarise
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
-from portalworks.plans.configs import read_csv_resources, with_files
+from portalworks.plans.config_checks import read_csv_resources, with_files
 from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store
 from portalworks.sources.configured import csv_cell_values, typed_records
-from portalworks.sources.csv_files import column_index, csv_cells, csv_lines, csv_names, header_line
 from portalworks.sources.tables import read_feed, read_table
 
 
 def declared_resources(configs: DataFrame, files: DataFrame) -> DataFrame:
+    """The declared resources whose file has landed, as a ``ResourceStore`` takes them."""
     entries = config_entries(configs, "declared", with_attributes=True)
     return with_files(entries, files, body="body", body_hash="xxhash64(body)")
 
 
-def load_declared(store: Store, configs: DataFrame, files: DataFrame, as_of: datetime) -> DataFrame:
-    """Load every declared resource whose file has landed, and return the state of each."""
-    return ResourceStore(store).load(declared_resources(configs, files), as_of)
+def load_outcomes(state: DataFrame) -> DataFrame:
+    """The status of each resource's latest load and, if that succeeded, its number of rows."""
+    row_count = f"IF(status = '{LOADED}', content.row_count, NULL)"
+    return select_as(state, "config_id", "entry_no AS resource_no", "status", row_count=row_count)
 
 
 def configured_resources_load(
@@ -37,11 +39,7 @@ def configured_resources_load(
     cause in the quarantine of ``resource_records``, and affects no other.
     """
     configs, files = read_table(spark, data_dir, "job_configs"), read_table(spark, data_dir, "landed_files")
-    return select_as(
-        load_declared(Store(spark, store_dir), configs, files, as_of),
-        "config_id", "entry_no AS resource_no", "status",
-        row_count=f"IF(status = '{LOADED}', content.row_count, NULL)",
-    )
+    return load_outcomes(ResourceStore(Store(spark, store_dir)).load(declared_resources(configs, files), as_of))
 
 
 def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFrame:

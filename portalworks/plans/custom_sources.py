@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import report_rows, summarise, union_all
 from portalworks.functions.sql import literal
-from portalworks.operators.project import summarise, union_all
 from portalworks.plans import assets, feeds, inspections, tenders
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import published
 from portalworks.sinks.table import Store
 from portalworks.sources.registry import Registry
-from portalworks.sources.tables import read_feed, read_table, report_rows
+from portalworks.sources.tables import read_feed, read_table
 
 log = logging.getLogger(__name__)
 

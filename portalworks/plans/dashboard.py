@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive_once, select_as
 from portalworks.functions.dates import MONTHS
 from portalworks.functions.sql import count_of, literal, mapped
 from portalworks.functions.text import decode_ampersands, equals_any_case, replace_all, single_line, trim_ascii
 from portalworks.functions.values import nan_to_null, read_float, read_int
 from portalworks.operators.joins import join_completing, unmatched
 from portalworks.operators.nested import unnest, unnest_map
-from portalworks.operators.project import derive_once, select_as
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Store

@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import report_rows
 from portalworks.functions.sql import literal, quoted
 from portalworks.operators.clean import OnBadValue, clean
 from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
@@ -22,7 +23,6 @@ from portalworks.sources.datasets import Declaration, Resource
 from portalworks.sources.dispatch import read_resource
 from portalworks.sources.folders import SCAN_POSITION
 from portalworks.sources.registry import Registry
-from portalworks.sources.tables import report_rows
 
 log = logging.getLogger(__name__)
 

@@ -7,18 +7,18 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import derive, report_rows, summarise, union_all
 from portalworks.functions.sql import is_one_of, literal, mapped
 from portalworks.operators.diff import keyed_diff, row_diff
 from portalworks.operators.fingerprint import fingerprints
 from portalworks.operators.periods import delivered_on, delivery_days
-from portalworks.operators.project import derive, summarise, union_all
 from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, read_permits, typed_permits
 from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert
 from portalworks.sinks.snapshots import take_snapshot
 from portalworks.sinks.table import Store, Table
-from portalworks.sources.tables import read_table, report_rows
+from portalworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field, text_fields
+from portalworks.frames import derive
 from portalworks.functions.dates import DAY
 from portalworks.functions.geometry import GEOMETRY, REDUNDANT_NAMES, NoPosition
+from portalworks.functions.json_text import json_boolean
 from portalworks.functions.sql import literal
 from portalworks.functions.text import equals_any_case, hashed_key, join_list, replace_all
 from portalworks.operators.clean import clean
 from portalworks.operators.fingerprint import fingerprint
-from portalworks.operators.project import derive, with_point
+from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import MISSING_KEY, arrange, flag, problem
 from portalworks.sinks.loads import publish, published, upsert
 from portalworks.sinks.table import Store
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.folders import landed_folder
-from portalworks.sources.json_files import json_boolean, read_features, read_json, read_json_lines, split_lines
+from portalworks.sources.json_files import read_features, read_json, read_json_lines, split_lines
 from portalworks.sources.tables import read_feed
 from portalworks.sources.templates import matching_files
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field, text_fields
+from portalworks.frames import derive, select_as
 from portalworks.functions.dates import DAY
 from portalworks.functions.sql import count_of, literal
 from portalworks.functions.text import hashed_key, join_present, key_text
@@ -16,7 +17,7 @@ from portalworks.operators.clean import OnBadValue, clean
 from portalworks.operators.dedupe import keep_first, keep_last
 from portalworks.operators.nested import flatten, unnest
 from portalworks.operators.periods import delivered_on, high_water_mark
-from portalworks.operators.project import derive, select_as, with_point
+from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import MISSING_KEY, accepted, flag, problem
 from portalworks.sinks.loads import pending_days, publish, upsert
 from portalworks.sinks.table import Store, Table

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import text_fields
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.text import path_piece
 from portalworks.functions.values import empty_to_null
 from portalworks.operators.periods import expired
 from portalworks.operators.pivot import pivot_unique
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.plans import AS_OF
 from portalworks.sinks.loads import published
 from portalworks.sinks.table import Store

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.dates import iso_text, read_iso_time
 from portalworks.operators.joins import join_summary, matched, unmatched
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.plans.catalogue import (
     NEW_RESOURCE_ID,
     RESOURCE_NAME,

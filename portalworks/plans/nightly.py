@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.files import Folder
+from portalworks.frames import derive, select_as, summarise, union_all
 from portalworks.functions.dates import iso_text
 from portalworks.functions.sql import literal
 from portalworks.operators.dedupe import keep_last
 from portalworks.operators.joins import join_summary, unmatched
-from portalworks.operators.project import derive, select_as, summarise, union_all
 from portalworks.plans import AS_OF, quality
 from portalworks.plans.audits import inventory
 from portalworks.plans.catalogue import (
@@ -22,8 +22,8 @@ from portalworks.plans.catalogue import (
     resources_of,
     with_resources,
 )
-from portalworks.plans.configured import load_declared
-from portalworks.plans.downloads import EXPORT_INDEX, refresh_exports
+from portalworks.plans.configured import declared_resources
+from portalworks.plans.stale_exports import EXPORT_INDEX, refresh_exports
 from portalworks.session import checkpointed
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.resources import ResourceStore
@@ -115,11 +115,12 @@ class Night:
                 journal.create(step.__name__, "done")
 
     def load_resources(self) -> None:
-        load_declared(self.store, self.configs, read_table(self.spark, self.data_dir, "landed_files"), self.as_of)
+        files = read_table(self.spark, self.data_dir, "landed_files")
+        self.loaded.load(declared_resources(self.configs, files), self.as_of)
 
     def note_loads(self) -> None:
         """Lay all that this store has loaded and exported so far over the portal's catalogue."""
-        placed = published(self.placed, place_in_catalogue(self.loaded.resources.read(), self.packages))
+        placed = published(self.placed, place_in_catalogue(self.loaded.state.read(), self.packages))
         catalogue = with_loads(self.packages, placed)
         if self.exports.exists():
             catalogue = with_exports(checkpointed(catalogue), self.exports.read())
@@ -165,7 +166,7 @@ class Night:
         scored = {"resources_scored": "count(*)"}
         lines = self.catalogue.read().selectExpr("package", "last_refreshed")
         for rows, figures in (
-            (self.loaded.resources.read(), loads),
+            (self.loaded.state.read(), loads),
             (self.exports.read(), exports),
             (self.inventory.read(), jobs),
             (self.scores.read().where(f"recorded_at = {tonight}"), scored | {"lowest_score": "min(score)"}),

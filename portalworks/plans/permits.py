@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import select_as, union_all
 from portalworks.functions.dates import EPOCH, SECOND, read_any_time
 from portalworks.functions.sql import count_of, literal, mapped
 from portalworks.functions.text import repair
 from portalworks.operators.clean import OnBadValue, clean
 from portalworks.operators.joins import flag_matches
-from portalworks.operators.project import project, select_as, union_all, with_point
+from portalworks.operators.project import project, with_point
 from portalworks.operators.quarantine import PROBLEMS, list_problems
 from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import publish, published

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import select_as, summarise
 from portalworks.functions.geometry import GEOMETRY
 from portalworks.operators.fingerprint import fingerprints
 from portalworks.operators.joins import join_summary
 from portalworks.operators.profile import approximate_profile, cell_counts, profile, record_counts
-from portalworks.operators.project import select_as, summarise
 from portalworks.plans.catalogue import RESOURCE_KEY, read_public_packages, stored_tables
 from portalworks.session import checkpointed
 from portalworks.sources.tables import read_table

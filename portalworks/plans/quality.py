@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.dates import age_in_days, read_iso_time
 from portalworks.functions.geometry import GEOMETRY
 from portalworks.functions.sql import count_of, is_one_of, is_subset, literal, mapped
@@ -17,7 +18,6 @@ from portalworks.functions.text import equals_any_case, join_list, name_words
 from portalworks.functions.values import is_missing
 from portalworks.operators.joins import flag_matches, join_summary
 from portalworks.operators.profile import cell_variation, record_counts
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.operators.quarantine import accepted, arrange, flag, problem
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import (

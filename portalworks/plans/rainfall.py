@@ -5,13 +5,14 @@ from datetime import MAXYEAR, MINYEAR, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import derive, derive_once, select_as, summarise
 from portalworks.functions.dates import SECOND, compact_time, read_time
 from portalworks.functions.sql import count_of, is_one_of, literal
 from portalworks.functions.text import equals_any_case
 from portalworks.functions.values import nan_to_null
 from portalworks.operators.dedupe import keep_first
 from portalworks.operators.periods import high_water_mark
-from portalworks.operators.project import derive, derive_once, select_as, summarise, without_nans
+from portalworks.operators.project import without_nans
 from portalworks.plans import AS_OF
 from portalworks.session import checkpointed
 from portalworks.sinks.loads import append, publish, replace_partitions, truncate

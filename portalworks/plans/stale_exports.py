@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.files import unique_name
+from portalworks.frames import derive, select_as
 from portalworks.functions.sql import literal
 from portalworks.operators.joins import join_summary, unmatched
 from portalworks.operators.profile import record_counts
-from portalworks.operators.project import derive, select_as
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import RESOURCE_KEY, has_stale_export, is_stored, read_public_packages, stored_tables
 from portalworks.sinks.exports import count_exported, export_records

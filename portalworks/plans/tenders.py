@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field, text_fields
+from portalworks.frames import derive
 from portalworks.functions.dates import DAY
 from portalworks.functions.sql import literal
 from portalworks.functions.text import join_present
 from portalworks.operators.clean import clean
 from portalworks.operators.nested import unnest
-from portalworks.operators.project import derive, map_fields
+from portalworks.operators.project import map_fields
 from portalworks.sinks.loads import published
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalworks.fields import Field
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.dates import read_stamp
 from portalworks.functions.sql import literal
 from portalworks.functions.text import join_list, trim_ascii
@@ -14,7 +15,6 @@ from portalworks.functions.values import empty_to_null, is_missing
 from portalworks.operators.components import connected_components
 from portalworks.operators.joins import join_summary
 from portalworks.operators.nested import unnest
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.sinks.loads import published
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table

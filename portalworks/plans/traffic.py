@@ -6,12 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive, derive_once, summarise
 from portalworks.functions.sql import literal
 from portalworks.functions.text import path_piece
 from portalworks.operators.clean import clean
 from portalworks.operators.joins import join_summary
 from portalworks.operators.periods import finished_periods, period_begin, period_end
-from portalworks.operators.project import derive, derive_once, summarise
 from portalworks.operators.quarantine import PROBLEMS, accepted, arrange
 from portalworks.plans import AS_OF
 from portalworks.sinks.loads import append

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.dates import read_time
 from portalworks.functions.sql import literal
 from portalworks.functions.text import path_piece
@@ -14,7 +15,6 @@ from portalworks.operators.clean import clean
 from portalworks.operators.joins import join_summary
 from portalworks.operators.nested import stacked_lists, unnest
 from portalworks.operators.periods import high_water_mark, last_finished_month
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.operators.quarantine import arrange
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import read_public_packages

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalworks.frames import derive, select_as, summarise
 from portalworks.functions.sql import literal
-from portalworks.operators.project import derive, select_as, summarise
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import FORMAT_OPTIONS, Table

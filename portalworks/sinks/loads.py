@@ -14,10 +14,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from portalworks.frames import summarise
 from portalworks.functions.sql import literal, quoted
 from portalworks.operators.dedupe import merge
 from portalworks.operators.periods import delivery_days
-from portalworks.operators.project import summarise
 from portalworks.operators.quarantine import PROBLEMS
 from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspect, published_schema
 

@@ -25,9 +25,9 @@ from pyspark.sql.types import StructType
 
 from portalworks.fields import Field, data_dictionary
 from portalworks.files import Folder, unique_name
+from portalworks.frames import derive, summarise
 from portalworks.functions.sql import quoted
 from portalworks.operators.fingerprint import content_hash
-from portalworks.operators.project import derive, summarise
 from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES
 from portalworks.session import scratch_folder
 

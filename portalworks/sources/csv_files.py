@@ -2,10 +2,6 @@
 
 Spark's CSV source reads from paths and applies one header to all files. Landed files differ in
 their columns and in the order of them, so here each body is cut up by built-in expressions.
-
-The dialect: commas, double quotes that are doubled inside, quoted line breaks, LF or CRLF and
-perhaps a byte-order mark. Blank lines are no records, fields that a short record lacks are
-missing, and of equal header names the last counts.
 """
 
 from collections.abc import Sequence
@@ -13,54 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from portalworks.fields import Field
+from portalworks.frames import derive, select_as
+from portalworks.functions.csv_text import column_index, csv_cells, csv_lines, csv_names
 from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, own_or_point
 from portalworks.functions.sql import literal, quoted
-from portalworks.operators.project import derive, select_as
 from portalworks.operators.quarantine import MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
 from portalworks.sources.records import explode_records
 
-# All repetition is possessive, so matching takes linear time and no stack however long a field is.
-# A quote opens only at the start of a field; elsewhere it is an ordinary character.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_LINE = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n|\z))++'
-_CELL = rf",((?:{_QUOTED})?+[^,]*+)"
-
-
-def _without_mark(body: str) -> str:
-    return rf"IF(startswith({body}, '\ufeff'), substr({body}, 2), {body})"
-
-
-def csv_cells(line: str) -> str:
-    """An expression for the list of values in one record."""
-    cells = f"regexp_extract_all(concat(',', {line}), {literal(_CELL)}, 1)"
-    unquoted = """IF(startswith(cell, '"'), regexp_replace(substr(cell, 2), '"("?)', '$1'), cell)"""
-    return f"""IF(contains({line}, '"'), transform({cells}, cell -> {unquoted}), split({line}, ','))"""
-
-
-def header_line(body: str) -> str:
-    """An expression for a body's first record as raw text, or null. It looks no further."""
-    return f"regexp_substr({_without_mark(body)}, {literal(_LINE)})"
-
-
-def csv_names(line: str) -> str:
-    """An expression for the names in a header line; none if there is no such line."""
-    return f"coalesce({csv_cells(line)}, array())"
-
-
-def csv_lines(body: str) -> str:
-    """An expression for a body's records as raw text, header first; null if it is unreadable."""
-    return f"CASE WHEN {body} != '' THEN regexp_extract_all({_without_mark(body)}, {literal(_LINE)}, 0) END"
-
-
-def csv_record_count(body: str) -> str:
-    """An expression for the number of records below the header; null if the body is unreadable."""
-    return f"CASE WHEN {body} != '' THEN greatest(array_size({csv_lines(body)}) - 1L, 0L) END"
-
-
-def column_index(header: str, name: str) -> str:
-    """An expression for the place, from 0, of a name's last occurrence in a header, or null."""
-    return f"CAST(array_size({header}) - nullif(array_position(reverse({header}), {name}), 0) AS INT)"
-
 
 def split_csv(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``header`` and the raw ``records``, which are null for an unreadable file."""

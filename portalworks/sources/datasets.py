@@ -8,7 +8,8 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
-from portalworks.sources.tables import SCHEMAS, report_rows
+from portalworks.frames import report_rows
+from portalworks.sources.tables import SCHEMAS
 
 Declaration = Mapping[str, object]
 

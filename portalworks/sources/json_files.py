@@ -1,8 +1,4 @@
-"""JSON, GeoJSON and JSON-lines files that lie in a table, one ``body`` per row.
-
-Each record becomes a map from key to raw text, so that a wrong type in one value never costs the
-rest of the record. A number or boolean stands for its text, and a nested value for its JSON.
-"""
+"""JSON, GeoJSON and JSON-lines files that lie in a table, one ``body`` per row."""
 
 import re
 from collections.abc import Sequence
@@ -10,79 +6,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from portalworks.fields import Field
+from portalworks.frames import derive, select_as
 from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, own_or_point
+from portalworks.functions.json_text import (
+    FEATURE,
+    FEATURES_PATH,
+    RECORD,
+    is_list,
+    json_at,
+    json_record,
+    list_entries,
+    member,
+    value_text,
+)
 from portalworks.functions.sql import literal, quoted
 from portalworks.functions.text import trim_ascii
-from portalworks.functions.values import is_json
-from portalworks.operators.project import derive, select_as
 from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
 from portalworks.sources.records import explode_records
 
-RECORD = "MAP<STRING, STRING>"
-FEATURE = f"STRUCT<properties: {RECORD}, geometry: STRING>"
-FEATURES_PATH = "$.features"
-
-# Spark passes decimals through a double, so 1.50 would come back as 1.5 and 1e3 as 1000.0. The few
-# numbers at risk cross the parser as strings behind a noncharacter, which ``value_text`` removes.
-_MARK = "\ufdd0"
-_DECIMAL = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=[\s,}])"
-_SURVIVES = r"-?(?![\d.]{17})(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d*[1-9])[\s,}]"
-_AT_RISK = rf"(?=[-\d])(?!{_SURVIVES}){_DECIMAL}"
-_NEXT_AT_RISK = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_AT_RISK}))*+:\s*+)({_AT_RISK})'
-_MARKED = rf'\A{_MARK}|"{_MARK}([^"]*+)"'
-
-
-def _protected(body: str) -> str:
-    marked = f"regexp_replace({body}, {literal(_NEXT_AT_RISK)}, " + literal(f'$1"{_MARK}$2"') + ")"
-    return f"IF({body} RLIKE " + literal(rf":\s*+{_AT_RISK}") + f", {marked}, {body})"
-
-
-def value_text(value: str) -> str:
-    """An expression for a parsed value's text, with numbers spelled as in the file."""
-    return f"IF(contains({value}, '{_MARK}'), regexp_replace({value}, {literal(_MARKED)}, '$1'), {value})"
-
-
-def list_text(body: str, path: str) -> str:
-    """An expression for the JSON of the list at a dotted path, such as '$.data.1'.
-
-    Null if the body is malformed or has no list there. A null path means the top level.
-    """
-    steps = rf"regexp_replace(coalesce({path}, ''), '^\\$?\\.?(?=[^$])|^\\$', '.')"
-    indexed = rf"regexp_replace(rtrim('.', {steps}), '\\.(\\d{{1,9}})(?![^.])', '[$1]')"
-    # Under a wildcard a string keeps its quotes, so one that merely looks like a list is no list.
-    nested = f"get_json_object(concat('[', {_protected(body)}, ']'), concat('$[*]', {indexed}))"
-    found = f"IF(coalesce({path}, '') IN ('', '$'), {_protected(body)}, {nested})"
-    return f"CASE WHEN {is_json(body)} THEN {trim_ascii(found)} END"
-
-
-def list_entries(text: str, entry_type: str) -> str:
-    """An expression for the entries of a ``list_text``; one that is no object has no values."""
-    one_by_one = f"transform(from_json({text}, 'ARRAY<STRING>'), entry -> from_json(entry, '{entry_type}'))"
-    at_once = f"from_json({text}, 'ARRAY<{entry_type}>')"
-    return f"CASE WHEN startswith({text}, '[') THEN coalesce({at_once}, {one_by_one}) END"
-
 
 def _split(files: DataFrame, path: str | None, entry_type: str) -> DataFrame:
-    lists = derive(files, body=list_text("body", literal(path or "$")))
+    lists = derive(files, body=json_at("body", literal(path or "$")))
     entries = derive(lists, records=list_entries("body", entry_type))
     return flag(entries, {problem(UNREADABLE): "records IS NULL"})
 
 
 def unreadable_json(files: DataFrame, path: str | None = None) -> DataFrame:
     """The files that have no list at ``path``, with problems and without their bodies."""
-    unreadable = files.where(f"startswith({list_text('body', literal(path or '$'))}, '[') IS NOT TRUE")
+    unreadable = files.where(f"NOT {is_list(json_at('body', literal(path or '$')))}")
     return flag(unreadable.drop("body"), {problem(UNREADABLE): "TRUE"})
 
 
-def _member(members: str, key: str) -> str:
-    return value_text(f"{members}[{key}]")
-
-
 def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The declared keys in place of ``record``. A declared geometry that it lacks is built from coordinates."""
-    values = {field.name: _member("record", literal(field.source_name)) for field in fields}
+    values = {field.name: member("record", literal(field.source_name)) for field in fields}
     if GEOMETRY in values:
-        x, y = (_member("record", last_named("map_keys(record)", usual)) for usual in (LONGITUDE_NAMES, LATITUDE_NAMES))
+        x, y = (member("record", last_named("map_keys(record)", usual)) for usual in (LONGITUDE_NAMES, LATITUDE_NAMES))
         records = derive(records, _x=x, _y=y)
         values[GEOMETRY] = own_or_point(values[GEOMETRY], "_x", "_y")
     return select_as(records, "*", **values).drop("record", "_x", "_y")
@@ -126,10 +85,10 @@ def read_features(
     features = explode_records(_split(files, FEATURES_PATH, FEATURE), number)
     if where:
         # Any word of the condition may be a property; Spark drops the ones that are not used.
-        words = {word: _member("record.properties", literal(word)) for word in re.findall(r"[A-Za-z]\w*", where)}
+        words = {word: member("record.properties", literal(word)) for word in re.findall(r"[A-Za-z]\w*", where)}
         exposed = select_as(features, _feature="struct(*)", **words)
         features = exposed.where(f"({where}) OR _feature.{PROBLEMS} IS NOT NULL").selectExpr("_feature.*")
-    values = {field.name: _member("record.properties", literal(field.source_name)) for field in fields}
+    values = {field.name: member("record.properties", literal(field.source_name)) for field in fields}
     values |= {"properties": "record.properties", GEOMETRY: value_text("record.geometry")}
     return select_as(features, "*", **values).drop("record")
 
@@ -142,15 +101,10 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def read_json_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The declared keys of each ``line`` as raw text. Blank lines are dropped, and any other line
-    that is not one JSON object gets problems."""
-    is_object = "line RLIKE " + literal(r"\A\s*\{") + f" AND {is_json('line')}"
-    record = f"CASE WHEN {is_object} THEN from_json({_protected('line')}, '{RECORD}') END"
-    parsed = derive(lines.where("line RLIKE " + literal(r"\S")), record=record)
+    """The declared keys of each ``line`` as raw text.
+
+    Blank lines are dropped, and any other line that is not one JSON object gets problems.
+    """
+    parsed = derive(lines.where(f"{trim_ascii('line')} != ''"), record=json_record("line"))
     checked = flag(parsed, {problem(BROKEN_LINE, raw_value="line"): "record IS NULL"})
     return _with_values(checked, fields)
-
-
-def json_boolean(line: str, key: str) -> str:
-    """An expression for a key's value if that is a JSON boolean; the string "true" gives null."""
-    return f"from_json({line}, {literal(f'{quoted(key)} BOOLEAN')}).{quoted(key)}"

@@ -1,8 +1,5 @@
 """The portal's input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-import json
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import literal
@@ -104,9 +101,3 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> D
     """The ``path`` and ``body`` of one feed's landed files, and any further columns."""
     files = read_table(spark, data_dir, "landed_files").where(f"feed = {literal(feed)}")
     return files.selectExpr("path", *columns, "body")
-
-
-def report_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
-    """A few lines about a run, such as one per load, as a DataFrame."""
-    text = literal(json.dumps(list(rows), default=str))
-    return spark.range(0, 1, 1, 1).selectExpr(f"inline(from_json({text}, {literal(f'ARRAY<STRUCT<{schema}>>')}))")

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from portalworks.frames import derive
 from portalworks.functions.sql import quoted
-from portalworks.operators.project import derive
 
 
 def drop_repeats(stream: DataFrame, key: Sequence[str], delay: str, clock: str | None = None) -> DataFrame:

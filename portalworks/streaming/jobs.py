@@ -4,24 +4,45 @@ Each call loads what has arrived since the last call with the same ``store_dir``
 table. To keep one running, pass its stream to ``start_load`` with an interval.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
+from portalworks.frames import derive
 from portalworks.functions.dates import SECOND
 from portalworks.functions.text import join_list
 from portalworks.operators.clean import clean
-from portalworks.operators.project import derive
+from portalworks.operators.dedupe import keep_last
 from portalworks.operators.quarantine import MISSING_KEY, PROBLEMS, flag, problem
+from portalworks.plans import AS_OF
+from portalworks.plans.configured import declared_resources, load_outcomes
 from portalworks.plans.extracts import HAS_KEY, NEWEST_LINE
 from portalworks.plans.feeds import VOTE_FIELDS
 from portalworks.plans.inspections import FOOD_PLACE, food_findings
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, typed_permits
 from portalworks.plans.rainfall import DATA_POINT, identified_readings, rain_readings
-from portalworks.sinks.table import Store
+from portalworks.sinks.loads import Bookmarks
+from portalworks.sinks.resources import ResourceStore
+from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_table, stream_table
 from portalworks.streaming.dedupe import drop_repeats
-from portalworks.streaming.sinks import append_unseen, catch_up, upsert_by
+from portalworks.streaming.sinks import append_unseen, catch_up, start_load, upsert_by
+
+
+def stream_configured_resources_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Load each configured resource whenever its file lands anew, and report the latest outcome of each."""
+    resources, configs = ResourceStore(Store(spark, store_dir)), read_table(spark, data_dir, "job_configs")
+
+    def load(_: Table, files: DataFrame, bookmarks: Bookmarks) -> None:
+        newest = keep_last(files.selectExpr("path", "modified_at", "body"), ["path"], ["modified_at"])
+        resources.load(declared_resources(configs, newest), as_of, bookmarks)
+
+    start_load(stream_table(spark, data_dir, "landed_files"), resources.state, load).awaitTermination()
+    return load_outcomes(resources.state.read())
 
 
 def stream_rainfall_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from portalworks.sinks.table import Table, Version
 
 log = logging.getLogger(__name__)
 
-Load = Callable[..., Version]
+Load = Callable[..., object]
 
 
 def start_load(

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from hashlib import md5
 
+import pytest
+
 from portalworks.functions.dates import KNOWN_PATTERNS
-from portalworks.plans import assets, configs, configured, custom_sources, feeds, logs, permits, traffic, usage
+from portalworks.plans import assets, config_checks, configured, custom_sources, feeds, logs, permits, traffic, usage
 from portalworks.statements import statement
-from portalworks.streaming.jobs import stream_landed_votes_ingest
+from portalworks.streaming.jobs import stream_configured_resources_load, stream_landed_votes_ingest
 from tests.plain import (
     BAD,
     TYPES,
@@ -24,7 +26,7 @@ from tests.plain import (
     read,
     typed,
 )
-from tests.support import assert_same_rows, query, table_rows
+from tests.support import assert_same_rows, query, table_rows, values
 
 DAY = "%Y-%m-%d"
 VOTE_COLUMNS = {"last_name": "Last Name", "committee": "Committee", "item_number": "Agenda Item #", "vote": "Vote"}
@@ -351,12 +353,21 @@ def load_outcome(entry, body):
     return "loaded", len(records)
 
 
-def test_configured_resources(spark, data_dir):
+@pytest.mark.parametrize("job", [configured.configured_resources_load, stream_configured_resources_load])
+def test_configured_resources(spark, data_dir, job):
     expected = [
         key | dict(zip(("status", "row_count"), load_outcome(entry, body)))
         for key, entry, body in declared_resources(data_dir)
     ]
-    assert_same_rows(configured.configured_resources_load(spark, data_dir), expected)
+    assert_same_rows(job(spark, data_dir), expected)
+
+
+def test_every_failing_resource_and_no_other_has_its_reason_listed(spark, data_dir):
+    outcomes = ((*key.values(), load_outcome(entry, body)[0]) for key, entry, body in declared_resources(data_dir))
+    failures = {outcome for outcome in outcomes if outcome[2] != "loaded"}
+    listed = set(values(configured.configured_resource_problems(spark, data_dir), "config_id", "resource_no", "reason"))
+    assert failures <= listed
+    assert {row[:2] for row in listed} == {row[:2] for row in failures}
 
 
 def cell(text, kind, pattern):
@@ -387,7 +398,7 @@ def test_declared_columns(spark, data_dir):
         if attribute["source"] not in (None, "geometry")
         and attribute["source"].strip() not in map(str.strip, csv_table(body)[0])
     ]
-    assert_same_rows(configs.declared_columns_check(spark, data_dir), expected)
+    assert_same_rows(config_checks.declared_columns_check(spark, data_dir), expected)
 
 
 def test_row_counts(spark, data_dir):
@@ -411,4 +422,4 @@ def test_row_counts(spark, data_dir):
     expected = [
         p | {"consistent": p not in failing, "config_consistent": p["config_id"] not in failing_jobs} for p in pairs
     ]
-    assert_same_rows(configs.row_count_consistency(spark, data_dir), expected)
+    assert_same_rows(config_checks.row_count_consistency(spark, data_dir), expected)

@@ -12,8 +12,8 @@ from portalworks.fields import Field
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF, audits, configured, extracts, feeds, mirror, permits, profiles, quality, rainfall
 from portalworks.plans.custom_sources import run_sources
-from portalworks.plans.downloads import stale_exports_refresh
 from portalworks.plans.nightly import Night, nightly_portal_refresh
+from portalworks.plans.stale_exports import stale_exports_refresh
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
 from portalworks.sinks.exports import read_exported
@@ -60,7 +60,7 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     load("first", same="N,X,Y\n+1,2,3", reordered="N\n1\n2", edited="N\n1", broken="N\n1", absent="N\n1")
     load("second", same="N,X,Y\n+1,2,3", reordered="N\n2\n01", edited="N", broken="N\n2\nx")
     resources = ResourceStore(store)
-    actions = dict(values(resources.resources.read(), "resource_name", "action"))
+    actions = dict(values(resources.state.read(), "resource_name", "action"))
     assert actions["same"] == actions["reordered"] == "unchanged"
     assert (actions["edited"], actions["broken"]) == ("replaced", "failed")
     assert resources.records.current().rows_read == 4

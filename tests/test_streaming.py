@@ -120,6 +120,16 @@ def test_late_readings_are_stored_by_year_and_timeless_ones_set_aside(spark, sto
     assert values(list_problems(store.table("streamed_rainfall").quarantine()), "raw_value") == [None, "soon"]
 
 
+def test_a_configured_resource_follows_its_newest_file(spark, store, tmp_path):
+    entries = [{"url": name, "format": "csv", "attributes": [{"id": "n", "type": "int"}]} for name in "ab"]
+    land(tmp_path, "job_configs", {"config_id": 1, "engine": "declared", "resources": entries})
+    for arrivals in ([("a", 1, "n"), ("b", 1, "n\n1")], [("a", 3, "n\n1\n2"), ("a", 2, "n\nx")]):
+        files = ((path, "sources", datetime(2026, 1, day), 1, body) for path, day, body in arrivals)
+        land(tmp_path, "landed_files", *files)
+        outcomes = jobs.stream_configured_resources_load(spark, tmp_path, store.root)
+    assert values(outcomes) == [(1, 1, "loaded", 2), (1, 2, "loaded", 1)]
+
+
 def test_refused_files_are_recorded_and_old_files_are_still_new(spark, store, tmp_path):
     good = "Vote,Last Name,Committee,Agenda Item #\nYes,Doe,Parks,1"
     for year, bodies in ((2026, {"a": good, "b": ""}), (1999, {"c": good, "d": good.replace("Vote", "vote")})):
