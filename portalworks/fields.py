@@ -16,6 +16,17 @@ SPARK_TYPES = {
 }
 TIME_TYPES = ("date", "timestamp")
 
+# Notes on the columns that the readers and loads add to the declared ones.
+STANDARD_NOTES = {
+    "path": "File that the row was read from",
+    "record_no": "Place of the record in its file, from 1",
+    "feature_no": "Place of the feature in its file, from 1",
+    "line_no": "Line of the file, from 1",
+    "unique_id": "Key of the row, derived from its source values",
+    "geometry": "Where it is, as GeoJSON in longitude and latitude",
+    "geometry_type": "The GeoJSON type of the geometry",
+}
+
 _DECLARED_TYPES = (
     (types.IntegralType, "int"),
     (types.FractionalType, "float"),
@@ -61,5 +72,6 @@ def declared_type(data_type: types.DataType) -> str:
 def data_dictionary(schema: types.StructType, fields: Iterable[Field] = ()) -> list[Mapping[str, str | None]]:
     """Name, declared type and notes of each column, taken from ``fields`` or else derived."""
     declared = {field.name: field for field in fields}
-    described = (declared.get(c.name) or Field(c.name, declared_type(c.dataType)) for c in schema)
+    derived = (Field(c.name, declared_type(c.dataType), notes=STANDARD_NOTES.get(c.name)) for c in schema)
+    described = (declared.get(field.name, field) for field in derived)
     return [{"id": field.name, "type": field.type, "notes": field.notes} for field in described]

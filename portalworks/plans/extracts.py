@@ -82,9 +82,10 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
     """Back up each extract's raw text under a name derived from its content, each content once."""
     backups = Store(spark, store_dir).substore("permit_backups")
     report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
-    permits = read_table(spark, data_dir, "permits").drop("row_id")
-    for day, _, content_id in sorted(fingerprints(permits, by=[DAY]).collect()):
-        snapshot = take_snapshot(backups, delivered_on(permits, DAY, day).drop(DAY), known_id=content_id)
+    permits = read_permits(spark, data_dir)
+    per_extract = fingerprints(read_table(spark, data_dir, "permits"), by=[DAY], ignore=["row_id"])
+    for day, _, content_id in sorted(per_extract.collect()):
+        snapshot = take_snapshot(backups, delivered_on(permits, DAY, day).drop(*LINE_ID), known_id=content_id)
         stored = snapshot.table.read()
         line = summarise(
             stored,

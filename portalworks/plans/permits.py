@@ -103,5 +103,5 @@ def export_formats_round_trip(spark: SparkSession, data_dir: str, store_dir: str
     fields = [field for field in PERMIT_FIELDS if field.name in ("permit_num", "address", "description")]
     table = Store(spark, store_dir).table("permit_descriptions", fields)
     publish(table, clean(project(read_permits(spark, data_dir), fields, keep=LINE_ID), fields))
-    copies = export_table(table).items()
+    copies = export_table(table, force=True).items()
     return union_all(copy.read().selectExpr(f"{literal(name)} AS export_format", "*") for name, copy in copies)

@@ -187,11 +187,19 @@ def table_columns(tables: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def with_name_clarity(columns: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``is_clear``: whether more than a fifth of the words in a column's name are in the lexicon."""
-    words = columns.selectExpr("*", f"explode_outer({name_words('field_id')}) AS word")
+def clear_names(packages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The column names in use of whose words more than a fifth are in the lexicon.
+
+    Names recur across tables, so each is judged only once.
+    """
+    ids = packages.selectExpr("explode(resources.fields) AS fields").selectExpr("explode(fields.id) AS field_id")
+    words = select_as(ids.distinct(), "field_id", word=f"explode({name_words('field_id')})")
     looked_up = flag_matches(words, lexicon, ["word"], "is_known")
-    return summarise(looked_up, *columns.columns, is_clear="count_if(is_known) * 5 > count(word)")
+    return summarise(looked_up, "field_id", is_clear="count_if(is_known) * 5 > count(*)").where("is_clear")
+
+
+def _with_clarity(columns: DataFrame, packages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return flag_matches(columns, clear_names(packages, lexicon), ["field_id"], "is_clear")
 
 
 # Aggregates over the ``table_columns`` of one table.
@@ -231,7 +239,7 @@ def score_resources(
 ) -> DataFrame:
     """The scores of every file and stored table. A table without fields or records has problems."""
     columns = table_columns(stored_tables(packages.where(f"NOT {HOLDS_FILES}"), with_fields=True), records)
-    contents = summarise(with_name_clarity(columns, lexicon), *RESOURCE_KEY, **_COMPLETENESS, **_USABILITY)
+    contents = summarise(_with_clarity(columns, packages, lexicon), *RESOURCE_KEY, **_COMPLETENESS, **_USABILITY)
     resources = resources_of(with_freshness(packages, as_of), with_fields=True).where(f"{HOLDS_FILES} OR {is_stored()}")
     described = with_accessibility(with_metadata(resources), configs).join(contents, list(RESOURCE_KEY), "left")
 
@@ -360,5 +368,6 @@ def completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each stored table by the clarity of its column names and by its constant columns."""
-    columns = with_name_clarity(_read_columns(spark, data_dir), read_lexicon(spark, data_dir))
+    packages, lexicon = read_public_packages(spark, data_dir), read_lexicon(spark, data_dir)
+    columns = _with_clarity(_read_columns(spark, data_dir), packages, lexicon)
     return summarise(columns, *RESOURCE_KEY, **_USABILITY)

@@ -48,12 +48,12 @@ def rain_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def skipped_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """The sites that deliver readings but have no single rainfall channel, with the reason."""
+    """The sites that are unknown or have no single rainfall channel, with the reason and their readings."""
     channels = select_as(sites, "site_id", rain_channels=count_of(_RAIN_CHANNELS))
-    delivering = summarise(readings, "site_id", readings="count(*)").join(channels, "site_id", "left")
+    counted = summarise(readings, "site_id", readings="count(*)").join(channels, "site_id", "full")
     reason = """CASE WHEN rain_channels IS NULL THEN 'unknown_site'
         WHEN rain_channels = 0 THEN 'no_rainfall_channel' ELSE 'several_rainfall_channels' END"""
-    return select_as(delivering.where("NOT rain_channels <=> 1"), "site_id", "readings", reason=reason)
+    return select_as(counted.where("NOT rain_channels <=> 1"), "site_id", "readings", reason=reason).fillna(0)
 
 
 def load_new_rainfall(table: Table, readings: DataFrame, sites: DataFrame, run_time: datetime) -> None:

@@ -16,16 +16,16 @@ TABLE_KEY = ("package", "resource_no")
 _HEADING = "package STRING, resource_no INT"
 
 
-def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS) -> dict[str, Table]:
+def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS, *, force: bool = False) -> dict[str, Table]:
     """Bring a table's copies up to date, one per format, next to the table.
 
     Each copy is a table itself, so it is replaced all at once and its version says when it was
-    made. A copy with the table's own fingerprint is current and is left alone.
+    made. A copy with the table's own fingerprint is current, and is left alone without ``force``.
     """
     version = table.current()
     rows = table.read(version)
     copies = {name: Table(table.spark, f"{table.root}/exports/{name}", table.fields, format=name) for name in formats}
-    content = version.rows.fingerprint
+    content = None if force else version.rows.fingerprint
     stale = [copy for copy in copies.values() if content is None or copy.current().rows.fingerprint != content]
     in_parallel(table.spark, *(partial(publish, copy, rows, force=True) for copy in stale))
     return copies

@@ -42,6 +42,7 @@ def one_line(error: BaseException) -> str:
 
 @contextmanager
 def _loading(table: Table) -> Iterator[Version]:
+    """Yield the version to build on. If the load fails, log that with the rows and fields as they were."""
     base = table.current()
     try:
         yield base

@@ -1,4 +1,8 @@
-"""Datasets declared in YAML files. The README shows the layout."""
+"""Datasets declared in YAML files. The README shows the layout.
+
+Older spellings of three keys are understood too: ``agol`` for ``feature_service``,
+``dag_owner_name`` for ``job_owner``, and ``info: {notes: ...}`` for ``notes``.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass

@@ -6,14 +6,17 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from portalworks.fields import Field
+from portalworks.operators.project import MissingColumns
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF, audits, configured, extracts, feeds, mirror, permits, profiles, quality, rainfall
 from portalworks.plans.custom_sources import run_sources
 from portalworks.plans.nightly import Night, nightly_portal_refresh
 from portalworks.plans.stale_exports import stale_exports_refresh
+from portalworks.plans.tickets import ticket_status_history
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
 from portalworks.sinks.exports import read_exported
@@ -127,6 +130,37 @@ def test_exports_hold_the_declared_cells_and_other_packages_keep_theirs(spark, s
     assert values(read_exported(spark, folders["first"], "first", 1, ["x", "y"])) == [(None, awkward)]
 
 
+def test_an_extract_without_a_declared_column_is_not_loaded(spark, samples, tmp_path):
+    lacking = pq.read_table(samples / "sf0.001/permits.parquet").drop_columns("units")
+    pq.write_table(lacking, tmp_path / "permits.parquet")
+    with pytest.raises(MissingColumns, match="units"):
+        permits.permit_typed_load(spark, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "order", "descending"),
+    [
+        (audits.job_inventory, "job_inventory", ["package"], False),
+        (ticket_status_history, "intake", ["created", "ticket_key", "status_at"], True),
+    ],
+)
+def test_reports_are_in_order_across_their_files(spark, store, samples, setting, job, table, order, descending):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job(spark, samples / "sf0.01", store.root)
+    files = sorted(data_files(store.table(table)))
+    keys = [tuple(row.values()) for path in files for row in pq.ParquetFile(path).read(order).to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys, reverse=descending)
+
+
+def test_any_difference_between_the_portals_fails_the_check(spark, store, tmp_path):
+    checks = []
+    for added in ([package("a"), package("a", portal="staging")], [package("b")]):
+        land(tmp_path, "packages", *added)
+        audits.portal_sync_compare(spark, tmp_path, store.root)
+        checks.append(store.table("portal_differences").current().figures["check"])
+    assert checks == ["passed", "failed"]
+
+
 def test_strict_mode_stores_nothing(spark, store, data_dir):
     with pytest.raises(LoadFailed):
         permits.permit_typed_load(spark, data_dir, store.root, strict=True)

@@ -12,7 +12,7 @@ from portalworks.plans import permits, quality, tickets
 from portalworks.plans.feeds import council_votes
 from portalworks.session import checkpointed, shared_folder
 from portalworks.sinks.loads import publish
-from portalworks.sources import splits
+from portalworks.sources import footers
 from portalworks.sources.configured import csv_cell_values, typed_records
 from portalworks.sources.tables import read_feed, read_table
 from tests.support import frame, land, values
@@ -94,7 +94,7 @@ def test_a_partitioned_table_is_read_only_where_asked(spark, store, plan):
 
 
 def test_only_an_input_with_few_row_groups_is_dealt_out(spark, tmp_path, plan, monkeypatch):
-    monkeypatch.setattr(splits, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(footers, "MIN_BYTES_PER_TASK", 1)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
     for is_dealt_out in (True, False):
         land(tmp_path, "permits", {"row_id": 1, "extract_date": date(2026, 1, 1)})
