@@ -41,8 +41,9 @@ def whole_text(regex: str) -> str:
 
 
 def is_one_of(value: str, allowed: Iterable[object]) -> str:
-    """Whether the value is among ``allowed``; false for null."""
-    return f"coalesce({value} IN ({', '.join(map(literal, allowed)) or 'NULL'}), FALSE)"
+    """Whether the value is among ``allowed``; false for null. In this form a filter reaches the scan."""
+    listed = ", ".join(map(literal, allowed))
+    return f"({value} IS NOT NULL AND {value} IN ({listed}))" if listed else "FALSE"
 
 
 def mapped(value: str, mapping: Mapping[object, object]) -> str:

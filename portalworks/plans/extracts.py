@@ -22,8 +22,8 @@ from portalworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-DAY = "extract_date"
-NEWEST_LINE = (DAY, "row_id")
+EXTRACT = "extract_date"
+NEWEST_LINE = (EXTRACT, "row_id")
 HAS_KEY = "permit_num != '' AND revision_num != ''"
 
 _LOAD_LOG = "extract_date DATE, action STRING, rows_read BIGINT, rows_rejected BIGINT, rows_stored BIGINT"
@@ -37,8 +37,8 @@ def change_aware_load(
     """Load each new extract in turn, writing table and downloads only if it changed, and log each run."""
     table = Store(spark, store_dir).table("current_permits", PERMIT_FIELDS)
     lines, runs = typed_permits(read_permits(spark, data_dir)), []
-    for day in pending_days(table, read_table(spark, data_dir, "permits"), DAY):
-        run = publish(table, drop_position(delivered_on(lines, DAY, day), *LINE_ID), bookmarks={DAY: day})
+    for day in pending_days(table, read_table(spark, data_dir, "permits"), EXTRACT):
+        run = publish(table, drop_position(delivered_on(lines, EXTRACT, day), *LINE_ID), bookmarks={EXTRACT: day})
         export_table(table, export_formats)
         runs.append(
             {
@@ -58,9 +58,9 @@ def replace_with_each(table: Table, permits: DataFrame) -> list[date]:
     After a failure the table still has the last good extract, and later ones are tried.
     """
     failed = []
-    for day in pending_days(table, permits, DAY):
+    for day in pending_days(table, permits, EXTRACT):
         try:
-            publish(table, delivered_on(permits, DAY, day), force=True, bookmarks={DAY: day})
+            publish(table, delivered_on(permits, EXTRACT, day), force=True, bookmarks={EXTRACT: day})
         except LoadFailed:
             log.error("The extract of %s was not loaded; %s keeps its previous rows", day, table.root)
             failed.append(day)
@@ -72,8 +72,8 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
     table = Store(spark, store_dir).table("merged_permits", PERMIT_FIELDS, key=PERMIT_KEY)
     keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
     lines = flag(typed_permits(read_permits(spark, data_dir)), keyless)
-    for day in pending_days(table, read_table(spark, data_dir, "permits"), DAY):
-        upsert(table, delivered_on(lines, DAY, day), NEWEST_LINE, bookmarks={DAY: day})
+    for day in pending_days(table, read_table(spark, data_dir, "permits"), EXTRACT):
+        upsert(table, delivered_on(lines, EXTRACT, day), NEWEST_LINE, bookmarks={EXTRACT: day})
     merged = table.read_or_empty(lines)
     return merged.selectExpr(*PERMIT_KEY, *LINE_ID, "status", "units", "roof_area", "applied", "issued", "edited")
 
@@ -83,9 +83,10 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
     backups = Store(spark, store_dir).substore("permit_backups")
     report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
     permits = read_permits(spark, data_dir)
-    per_extract = fingerprints(read_table(spark, data_dir, "permits"), by=[DAY], ignore=["row_id"])
+    # One pass fingerprints all extracts, and yields a row for each day.
+    per_extract = fingerprints(read_table(spark, data_dir, "permits"), by=[EXTRACT], ignore=["row_id"])
     for day, _, content_id in sorted(per_extract.collect()):
-        snapshot = take_snapshot(backups, delivered_on(permits, DAY, day).drop(*LINE_ID), known_id=content_id)
+        snapshot = take_snapshot(backups, delivered_on(permits, EXTRACT, day).drop(*LINE_ID), known_id=content_id)
         stored = snapshot.table.read()
         line = summarise(
             stored,
@@ -102,16 +103,16 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
 
 def _consecutive(permits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every extract but the last under the date of the next one, and every extract but the first."""
-    following = dict(pairwise(delivery_days(permits, DAY)))
-    earlier = permits.where(is_one_of(DAY, following))
-    later = permits.where(is_one_of(DAY, following.values()))
-    return derive(earlier, extract_date=mapped(DAY, following)), later
+    following = dict(pairwise(delivery_days(permits, EXTRACT)))
+    earlier = permits.where(is_one_of(EXTRACT, following))
+    later = permits.where(is_one_of(EXTRACT, following.values()))
+    return derive(earlier, extract_date=mapped(EXTRACT, following)), later
 
 
 def extract_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the permits that each extract added, removed or changed, with the columns that changed."""
     earlier, later = _consecutive(read_table(spark, data_dir, "permits"))
-    return keyed_diff(earlier.where(HAS_KEY), later.where(HAS_KEY), [DAY, *PERMIT_KEY], order="row_id")
+    return keyed_diff(earlier.where(HAS_KEY), later.where(HAS_KEY), [EXTRACT, *PERMIT_KEY], order="row_id")
 
 
 def extract_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,12 @@ class Night:
     """One night's steps. Each reads the tables that earlier ones wrote and may safely be repeated."""
 
     def __init__(self, store: Store, data_dir: str, as_of: datetime) -> None:
-        self.spark, self.store, self.data_dir, self.as_of = store.spark, store, data_dir, as_of
+        self.spark, self.store, self.data_dir = store.spark, store, data_dir
+        self.journal = Folder(self.spark, f"{store.root}/nights/{as_of.date()}")
+        # A restart later on the same day goes on under the time at which the night began.
+        if not self.journal.exists("began"):
+            self.journal.create("began", as_of.isoformat())
+        self.as_of = datetime.fromisoformat(self.journal.read_text("began"))
         self.configs = read_table(self.spark, data_dir, "job_configs")
         self.packages = read_public_packages(self.spark, data_dir)
         self.loaded = ResourceStore(store)
@@ -106,13 +111,12 @@ class Night:
 
     def run(self) -> None:
         """Run the steps that this night has not finished yet."""
-        journal = Folder(self.spark, f"{self.store.root}/nights/{self.as_of:%Y%m%dT%H%M%S}")
         for step in self.steps():
-            if journal.exists(step.__name__):
+            if self.journal.exists(step.__name__):
                 log.info("%s is done already", step.__name__)
             else:
                 step()
-                journal.create(step.__name__, "done")
+                self.journal.create(step.__name__, "done")
 
     def load_resources(self) -> None:
         files = read_table(self.spark, self.data_dir, "landed_files")
@@ -180,8 +184,8 @@ def nightly_portal_refresh(
 ) -> DataFrame:
     """Load all resources, refresh exports, update the catalogue, rebuild the inventory and rescore.
 
-    Started again with the same store and time, it goes on after the last finished step. Returns
-    one line per dataset.
+    Started again on the same day with the same store, it goes on after the last finished step.
+    Returns one line per dataset.
     """
     night = Night(Store(spark, store_dir), data_dir, as_of)
     night.run()

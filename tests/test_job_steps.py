@@ -94,7 +94,7 @@ def test_a_night_resumes_where_it_stopped_and_the_next_has_little_to_do(spark, s
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Night, "rebuild_inventory", rebuild_inventory)
         nightly_portal_refresh(spark, tmp_path, store.root)
-    summary = nightly_portal_refresh(spark, tmp_path, store.root).drop("lowest_score")
+    summary = nightly_portal_refresh(spark, tmp_path, store.root, AS_OF.replace(hour=3)).drop("lowest_score")
     assert values(summary) == [("benches", None, 0, 0, 0, 0, 1, 1), ("trees", "2026-09-01T00:00:00", 2, 3, 1, 2, 0, 2)]
     assert store.table("resources").current().number == 1
     assert values(store.table("export_index").read(), "resource_no", "csv_rows") == [(1, 2), (2, 1)]
