@@ -20,10 +20,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and typing a wide table would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Keep the keys that a stream remembers off the heap.
+    # Keep the keys that a stream remembers off the heap, and checkpoint only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
