@@ -20,6 +20,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same place to every process."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -45,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft, target = self._at(f"{name}.{unique_name()}.draft"), self._at(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

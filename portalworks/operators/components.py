@@ -11,19 +11,19 @@ LINKS_PER_CHUNK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """For links between the text columns ``a`` and ``b``: each linked ``node`` and its ``component``.
+    """For links between the columns ``a`` and ``b``: each linked ``node`` and its ``component``.
 
     In each pass, tasks merge the nodes that a bounded chunk of links connects, and the links are
     rewritten between the merged nodes. Those inside a merged node vanish. Leaders are chosen by
     hash, so even a chain whose links are scattered shrinks by a constant factor per pass. No task
     ever needs all links of one node or one component.
     """
-    merges = []
+    merges, node = [], links.schema["a"].dataType.simpleString()
     links = links.where("a != b")
     while not merges or not links.isEmpty():
         merge_chunks = _chunk_merger(links_per_chunk)
         ranked = links.selectExpr("a", "b", *(f"xxhash64({end}, {len(merges)}) AS {end}_rank" for end in "ab"))
-        votes = ranked.hint("rebalance").mapInArrow(merge_chunks, "node STRING, leader STRING, rank BIGINT")
+        votes = ranked.hint("rebalance").mapInArrow(merge_chunks, f"node {node}, leader {node}, rank BIGINT")
         leaders = checkpointed(summarise(votes, "node", leader="min(struct(rank, leader)).leader"))
         merges.append(leaders)
         for end in "ab":
