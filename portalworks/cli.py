@@ -15,7 +15,7 @@ from portalworks.plans.config_checks import violations
 from portalworks.plans.custom_sources import SOURCES
 from portalworks.plans.datasets import load_datasets
 from portalworks.session import build_session
-from portalworks.sinks.loads import restore
+from portalworks.sinks.loads import compact, restore
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.datasets import as_job_configs, read_declarations
 
@@ -85,6 +85,12 @@ def _restore(options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(options: argparse.Namespace) -> int:
+    table = Table(build_session(), options.table)
+    compact(table.described_by(table.current()))
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("portalworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -112,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, "list the rules that YAML files break").add_argument("configs", nargs="+")
     command("history", _history, "show the runs of a table").add_argument("table")
+    command("compact", _compact, "rewrite a table as few, well-sized files").add_argument("table")
 
     back = command("restore", _restore, "make an earlier version of a table current")
     back.add_argument("table")

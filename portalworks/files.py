@@ -1,7 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -37,11 +36,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
 
-    def files(self) -> Iterator:
-        """The Hadoop status of the file at this path or of each one in it, listed only as far as it is read."""
-        listing = self._system.listFiles(self._at(""), False)
-        while listing.hasNext():
-            yield listing.next()
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))

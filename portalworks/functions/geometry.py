@@ -54,3 +54,12 @@ def own_or_point(own: str, longitude: str, latitude: str) -> str:
 def last_named(names: str, candidates: Iterable[str]) -> str:
     """The last of a list of column names that is one of ``candidates`` in any case, as spelled."""
     return f"try_element_at(filter({names}, name -> {equals_any_case('name', *candidates)}), -1)"
+
+
+def point_coordinates(geometry: str) -> dict[str, str]:
+    """Expressions for the ``longitude`` and ``latitude`` of a geometry; null unless it is a Point."""
+    is_point = f"get_json_object({geometry}, '$.type') = 'Point'"
+    return {
+        name: f"IF({is_point}, try_cast(get_json_object({geometry}, '$.coordinates[{place}]') AS DOUBLE), NULL)"
+        for place, name in enumerate(("longitude", "latitude"))
+    }

@@ -7,12 +7,15 @@ from portalworks.plans import (
     configured,
     custom_sources,
     dashboard,
+    declared_feeds,
     extracts,
     feeds,
     inspections,
+    layers,
     logs,
     mirror,
     nightly,
+    onboarding,
     permits,
     profiles,
     quality,
@@ -44,6 +47,7 @@ JOBS = {
         config_checks.row_count_consistency,
         configured.configured_csv_cells,
         configured.configured_resource_problems,
+        configured.configured_resource_records,
         configured.configured_resources_load,
         configured.detected_point_geometry,
         custom_sources.registered_sources_run,
@@ -52,6 +56,7 @@ JOBS = {
         dashboard.measure_points,
         dashboard.narrative_notes,
         dashboard.unmatched_targets,
+        declared_feeds.declared_feeds_load,
         extracts.change_aware_load,
         extracts.content_addressed_snapshots,
         extracts.extract_keyed_diff,
@@ -70,10 +75,12 @@ JOBS = {
         inspections.food_prosecutions_flatten,
         inspections.personal_service_inspections_load,
         inspections.pool_inspections_upsert,
+        layers.layer_fields_load,
         logs.check_results_pivot,
         logs.expired_log_folders,
         mirror.remote_file_sync,
         nightly.nightly_portal_refresh,
+        onboarding.ticket_configs_onboarding,
         permits.any_format_dates,
         permits.description_text_repair,
         permits.eco_roof_permit_flags,
@@ -98,6 +105,7 @@ JOBS = {
         rainfall.readings_dedupe_first,
         rainfall.readings_truncate_reload,
         rainfall.readings_yearly_republish,
+        stale_exports.resource_downloads_publish,
         stale_exports.stale_exports_refresh,
         streams.stream_configured_resources_load,
         streams.stream_inspection_dedupe,

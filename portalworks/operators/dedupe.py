@@ -1,4 +1,4 @@
-"""One row per key, and merging of keyed rows.
+"""One row per key.
 
 These are aggregations, not windows: every task reduces its own rows before the shuffle, so a key
 with a third of all rows arrives as one row per task.
@@ -7,9 +7,8 @@ with a third of all rows arrives as one row per task.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from portalworks.frames import derive, summarise, union_all
+from portalworks.frames import derive, summarise
 from portalworks.functions.sql import name_list, quoted
 from portalworks.operators.quarantine import PROBLEMS, drop_position
 
@@ -35,35 +34,12 @@ def _keep(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str],
     return summarise(rows, *key, _row=winner, **counts).selectExpr(*columns, *map(quoted, counts))
 
 
-def merge(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str] = (),
-    position: Sequence[str] = (),
-    *,
-    broadcast_keys: bool = False,
-) -> DataFrame:
-    """Update known keys and insert new ones; nothing is deleted.
+def contenders(rows: DataFrame, key: Sequence[str], order: Sequence[str], position: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest by the ``order`` expressions and then by the ``position`` columns.
 
-    The row that is greatest by the ``order`` expressions wins, so a late or repeated delivery
-    changes nothing. On a tie an incoming row beats the stored one, and among incoming rows the
-    last by the ``position`` columns, which are then dropped. Rows with problems contest no key
-    and pass through, identical ones once.
-
-    ``broadcast_keys`` is for callers that have measured the incoming keys: stored rows that none of
-    them contests then skip the shuffle.
+    Those columns are dropped. Rows with problems contest no key and pass through, identical ones once.
     """
-    untouched = []
-    if broadcast_keys:
-        keys = F.broadcast(incoming.selectExpr(f"struct({name_list(key)}) AS _key"))
-        is_contested = F.expr(f"struct({name_list(key)}) = _key")
-        untouched.append(stored.join(keys, is_contested, "left_anti"))
-        stored = stored.join(keys, is_contested, "left_semi")
-    whole_row = f"md5(to_json(struct({name_list(incoming.columns)})))"
-    apart = f"IF({PROBLEMS} IS NULL, '', {whole_row})" if PROBLEMS in incoming.columns else "''"
-    both = derive(incoming, _incoming="1", _apart=apart).unionByName(
-        derive(stored, _incoming="0", _apart="''"), allowMissingColumns=True
-    )
-    winners = keep_last(both, [*key, "_apart"], [*order, "_incoming", *map(quoted, position)])
-    return union_all([drop_position(winners.drop("_incoming", "_apart"), *position), *untouched], allow_missing=True)
+    whole_row = f"md5(to_json(struct({name_list(rows.columns)})))"
+    apart = f"IF({PROBLEMS} IS NULL, '', {whole_row})" if PROBLEMS in rows.columns else "''"
+    winners = keep_last(derive(rows, _apart=apart), [*key, "_apart"], [*order, *map(quoted, position)])
+    return drop_position(winners.drop("_apart"), *position)

@@ -23,6 +23,12 @@ def _hash_inputs(column: types.StructField) -> str:
     return f"{quoted(column.name)} IS NULL, {value}"
 
 
+def row_hash(columns: Iterable[types.StructField]) -> str:
+    """An expression for 128 bits that tell two versions of a row apart."""
+    values = ", ".join(map(_hash_inputs, columns))
+    return f"array(xxhash64(0, {values}), xxhash64(1, {values}))"
+
+
 def content_hash(columns: Iterable[types.StructField], where: str = "TRUE", hashes: int = 2) -> str:
     """An aggregate expression: the fingerprint of these columns over the rows that pass ``where``.
 

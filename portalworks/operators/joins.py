@@ -1,19 +1,42 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is small, and
-otherwise splits oversized partitions at run time. Null keys match nothing.
+A side is broadcast only if its measured size is small; otherwise Spark splits oversized partitions
+at run time. Null keys match nothing.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from portalworks.frames import derive
+from portalworks.frames import derive, summarise
 from portalworks.functions.sql import name_list, quoted
 
+BROADCAST_KEY_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 64
 _ROUTE = "_route"
 
 
+def key_bytes(key: Sequence[str]) -> str:
+    """An aggregate expression: the room that the rows' keys would take in a broadcast."""
+    lengths = " + ".join(f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in key)
+    return f"coalesce(sum({lengths} + {_ROW_OVERHEAD_BYTES}), 0)"
+
+
+def broadcast_if_within_limit(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(keys) if measured_bytes <= BROADCAST_KEY_BYTES else keys
+
+
+def narrowed_to(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in ``other``, for use before costly work that ends in such a join.
+
+    The others are dropped in the scan if the keys are few enough to broadcast. A shuffle would cost more than it saves.
+    """
+    if summarise(other, size=key_bytes(on)).first().size > BROADCAST_KEY_BYTES:
+        return rows
+    return rows.join(F.broadcast(other.selectExpr(*map(quoted, on))), list(on), "left_semi")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a side that has been aggregated by the join key.
 

@@ -81,12 +81,14 @@ def cell_variation(records: DataFrame) -> DataFrame:
     """``filled_count`` per resource_id and field_id, and whether the filled values ``vary``.
 
     Much cheaper than ``cell_counts``: the least and greatest hash tell whether values differ, so
-    each task shuffles one row per column in place of its distinct values.
+    each task shuffles one row per column in place of its distinct values. The same pass counts each
+    table's records, in a row that has an empty field_id and for which ``is_field`` is false.
     """
+    entries = "array_prepend(coalesce(map_entries(record), array()), struct('' AS key, 'record' AS value))"
+    cells = records.selectExpr("resource_id", f"posexplode({entries}) AS (place, cell)").where("cell.value != ''")
     return summarise(
-        filled_cells(records).selectExpr("resource_id", "field_id", "xxhash64(value) AS digest"),
-        "resource_id",
-        "field_id",
+        select_as(cells, "resource_id", is_field="place > 0", field_id="cell.key", digest="xxhash64(cell.value)"),
+        "resource_id", "is_field", "field_id",
         filled_count="count(*)",
         vary="min(digest) != max(digest)",
     )

@@ -16,8 +16,8 @@ from portalworks.functions.values import nan_to_null, read_float
 class MissingColumns(ValueError):
     """A source lacks columns that were declared for it."""
 
-    def __init__(self, names: Sequence[str]) -> None:
-        super().__init__(f"The source has no column {', '.join(map(repr, names))}")
+    def __init__(self, names: Sequence[str], source: str = "The source") -> None:
+        super().__init__(f"{source} has no column {', '.join(map(repr, names))}")
         self.names = list(names)
 
 

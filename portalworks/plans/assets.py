@@ -52,8 +52,12 @@ def asset_feature_pages_load(
     store_dir: str | None = None,
     where: str | None = "district = 'North Quay'",
 ) -> DataFrame:
-    """Publish the assets on all landed pages of a feature service that pass the filter ``where``."""
-    features = clean(read_features(read_feed(spark, data_dir, "assets"), ASSET_FIELDS, where), ASSET_FIELDS)
+    """Publish the assets on all landed pages of a feature service that pass the filter ``where``.
+
+    The filter is SQL on the service's own property names; asset_id, installed, X and Y are numbers in it.
+    """
+    pages = read_feed(spark, data_dir, "assets")
+    features = clean(read_features(pages, ASSET_FIELDS, where, filter_fields=_POSITION), ASSET_FIELDS)
     rows = arrange(
         derive(features, position=f"from_json({GEOMETRY}, 'coordinates ARRAY<DOUBLE>').coordinates"),
         "path", "feature_no", *(field.name for field in ASSET_FIELDS),

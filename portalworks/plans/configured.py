@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.frames import derive, derive_once, select_as, summarise
 from portalworks.functions.csv_text import column_index, csv_cells, csv_lines, csv_names, header_line
-from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, point
+from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, point, point_coordinates
 from portalworks.functions.values import read_float
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
 from portalworks.plans.config_checks import read_csv_resources, with_files
 from portalworks.sinks.resources import LOADED, ResourceStore
-from portalworks.sinks.table import Store
-from portalworks.sources.configured import csv_cell_values, typed_records
+from portalworks.sinks.table import Store, Table
+from portalworks.sources.configured import cell_values, csv_cell_values, typed_records
 from portalworks.sources.tables import read_feed, read_table
 
 
-def declared_resources(configs: DataFrame, files: DataFrame) -> DataFrame:
-    """The declared resources whose file has landed, as a ``ResourceStore`` takes them."""
-    entries = config_entries(configs, "declared", with_attributes=True)
-    return with_files(entries, files, body="body", body_hash="xxhash64(body)")
+def declared_resources(configs: DataFrame) -> DataFrame:
+    """The declared resources, as a ``ResourceStore`` takes them. One without a name goes by its url."""
+    named = derive(configs, names="zip_with(resources.name, resources.url, (name, url) -> coalesce(name, url, ''))")
+    entries = derive(config_entries(named, "declared", with_attributes=True), known_as="element_at(names, entry_no)")
+    occurrence = "array_size(filter(slice(names, 1, entry_no), name -> name = known_as))"
+    return select_as(
+        entries,
+        "config_id", "entry_no", "package", "resource_name", "url", "format", "jsonpath", "attributes",
+        resource_key=f"concat_ws('/', config_id, known_as, {occurrence})",
+    )
 
 
 def load_outcomes(state: DataFrame) -> DataFrame:
@@ -30,23 +36,57 @@ def load_outcomes(state: DataFrame) -> DataFrame:
     return select_as(state, "config_id", "entry_no AS resource_no", "status", row_count=row_count)
 
 
+def _load_all(
+    store: Store, data_dir: str, as_of: datetime, configs_table: str | None = None, trust_file_times: bool = False
+) -> DataFrame:
+    spark = store.spark
+    configs = Table(spark, configs_table).read() if configs_table else read_table(spark, data_dir, "job_configs")
+    files = read_table(spark, data_dir, "landed_files")
+    return ResourceStore(store).load(declared_resources(configs), files, as_of, trust_file_times=trust_file_times)
+
+
 def configured_resources_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    configs_table: str | None = None,
+    trust_file_times: bool = False,
 ) -> DataFrame:
     """Load every configured resource from its landed file, and report each outcome.
 
     A resource is stored whole or not at all. One that fails keeps its previous content, has the
-    cause in the quarantine of ``resource_records``, and affects no other.
+    cause in ``ResourceStore.quarantine``, and affects no other. The configurations are those of
+    ``job_configs``, or of the published table at ``configs_table``.
     """
-    configs, files = read_table(spark, data_dir, "job_configs"), read_table(spark, data_dir, "landed_files")
-    return load_outcomes(ResourceStore(Store(spark, store_dir)).load(declared_resources(configs, files), as_of))
+    return load_outcomes(_load_all(Store(spark, store_dir), data_dir, as_of, configs_table, trust_file_times))
+
+
+def configured_resource_records(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the configured load, and return the typed cells and geometry that it stored for each loaded resource."""
+    store = Store(spark, store_dir)
+    loaded = _load_all(store, data_dir, as_of).where(f"status = '{LOADED}'")
+    loaded = loaded.selectExpr("resource_key", "config_id", "entry_no", "content.load_id", "content.attributes")
+    records = ResourceStore(store).records.read().join(loaded, ["resource_key", "load_id"])
+    cells = records.selectExpr("*", "posexplode(arrays_zip(attributes, cells)) AS (index, it)")
+    is_geometry = f"it.attributes.id <=> '{GEOMETRY}'"
+    values = select_as(
+        cells,
+        "config_id", "entry_no AS resource_no", "record_no", "index + 1 AS attribute_no",
+        column_name="coalesce(it.attributes.target_name, it.attributes.id)",
+        **cell_values("it.cells", f"IF({is_geometry}, NULL, it.attributes.type)"),
+        geometry=f"IF({is_geometry}, it.cells, NULL)",
+    )
+    return derive(values, **point_coordinates(GEOMETRY))
 
 
 def configured_resource_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say, without storing anything, why resources would not load: by column, how often, and an example."""
     configs, files = read_table(spark, data_dir, "job_configs"), read_table(spark, data_dir, "landed_files")
-    key = ("config_id", "resource_no")
-    records = typed_records(declared_resources(configs, files).withColumnRenamed("entry_no", "resource_no"), *key)
+    key, resources = ("config_id", "resource_no"), with_files(declared_resources(configs), files, body="body")
+    records = typed_records(resources.withColumnRenamed("entry_no", "resource_no"), *key)
     return summarise(
         list_problems(records, *key, "record_no"),
         *key, "reason", "column_name",

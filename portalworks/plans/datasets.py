@@ -20,7 +20,7 @@ from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import one_line, publish, upsert
 from portalworks.sinks.table import Store, Table, Version
 from portalworks.sources.datasets import Declaration, Resource
-from portalworks.sources.dispatch import read_resource
+from portalworks.sources.dispatch import read_resource, require_own_landing
 from portalworks.sources.folders import SCAN_POSITION
 from portalworks.sources.registry import Registry
 
@@ -56,11 +56,19 @@ def load_datasets(
 
     A resource that fails keeps its previous rows and does not stop the others.
     """
+    entries = [
+        (package, str(name), entry)
+        for package, dataset in datasets.items()
+        for name, entry in (dataset.get("resources") or {}).items()
+    ]
+    urls = {str(entry.get("url")) for _, _, entry in entries if entry and not entry.get("custom_reader")}
 
     def load(package: str, name: str, entry: Declaration) -> dict[str, object]:
         line = {"package": package, "resource": name}
         try:
             resource = Resource.declared(entry)
+            if not resource.custom_reader:
+                require_own_landing(resource.url, urls)
             table = resource_table(store, package, name, resource)
             raw = read_resource(store.spark, resource, landing_dir, registry or Registry())
             run = load_resource(table, raw, on_bad_value)
@@ -71,9 +79,5 @@ def load_datasets(
             return line | {"action": "failed", "error": reason}
         return line | {"action": run.action, "rows_stored": run.rows.row_count, "rows_rejected": run.rows_rejected}
 
-    loads = [
-        partial(load, package, str(name), entry)
-        for package, dataset in datasets.items()
-        for name, entry in (dataset.get("resources") or {}).items()
-    ]
+    loads = (partial(load, *entry) for entry in entries)
     return report_rows(store.spark, in_parallel(store.spark, *loads), _REPORT)

@@ -18,7 +18,6 @@ from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert
 from portalworks.sinks.snapshots import take_snapshot
 from portalworks.sinks.table import Store, Table
-from portalworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +35,9 @@ def change_aware_load(
 ) -> DataFrame:
     """Load each new extract in turn, writing table and downloads only if it changed, and log each run."""
     table = Store(spark, store_dir).table("current_permits", PERMIT_FIELDS)
-    lines, runs = typed_permits(read_permits(spark, data_dir)), []
-    for day in pending_days(table, read_table(spark, data_dir, "permits"), EXTRACT):
+    permits, runs = read_permits(spark, data_dir), []
+    lines = typed_permits(permits)
+    for day in pending_days(table, permits, EXTRACT):
         run = publish(table, drop_position(delivered_on(lines, EXTRACT, day), *LINE_ID), bookmarks={EXTRACT: day})
         export_table(table, export_formats)
         runs.append(
@@ -71,8 +71,9 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Merge each new extract in turn into one table by permit and revision; nothing is ever deleted."""
     table = Store(spark, store_dir).table("merged_permits", PERMIT_FIELDS, key=PERMIT_KEY)
     keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
-    lines = flag(typed_permits(read_permits(spark, data_dir)), keyless)
-    for day in pending_days(table, read_table(spark, data_dir, "permits"), EXTRACT):
+    permits = read_permits(spark, data_dir)
+    lines = flag(typed_permits(permits), keyless)
+    for day in pending_days(table, permits, EXTRACT):
         upsert(table, delivered_on(lines, EXTRACT, day), NEWEST_LINE, bookmarks={EXTRACT: day})
     merged = table.read_or_empty(lines)
     return merged.selectExpr(*PERMIT_KEY, *LINE_ID, "status", "units", "roof_area", "applied", "issued", "edited")
@@ -84,7 +85,7 @@ def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: s
     report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
     permits = read_permits(spark, data_dir)
     # One pass fingerprints all extracts, and yields a row for each day.
-    per_extract = fingerprints(read_table(spark, data_dir, "permits"), by=[EXTRACT], ignore=["row_id"])
+    per_extract = fingerprints(permits, by=[EXTRACT], ignore=["row_id"])
     for day, _, content_id in sorted(per_extract.collect()):
         snapshot = take_snapshot(backups, delivered_on(permits, EXTRACT, day).drop(*LINE_ID), known_id=content_id)
         stored = snapshot.table.read()
@@ -111,11 +112,11 @@ def _consecutive(permits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def extract_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the permits that each extract added, removed or changed, with the columns that changed."""
-    earlier, later = _consecutive(read_table(spark, data_dir, "permits"))
+    earlier, later = _consecutive(read_permits(spark, data_dir))
     return keyed_diff(earlier.where(HAS_KEY), later.where(HAS_KEY), [EXTRACT, *PERMIT_KEY], order="row_id")
 
 
 def extract_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that each extract added or removed, without relying on a key."""
-    earlier, later = _consecutive(read_table(spark, data_dir, "permits").drop("row_id"))
+    earlier, later = _consecutive(read_permits(spark, data_dir).drop("row_id"))
     return row_diff(earlier, later).selectExpr("extract_date", "change", "copies", *(f.name for f in PERMIT_FIELDS))

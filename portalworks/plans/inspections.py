@@ -18,7 +18,7 @@ from portalworks.operators.dedupe import keep_first, keep_last
 from portalworks.operators.nested import flatten, unnest
 from portalworks.operators.periods import delivered_on, high_water_mark
 from portalworks.operators.project import with_point
-from portalworks.operators.quarantine import MISSING_KEY, accepted, flag, problem
+from portalworks.operators.quarantine import MISSING_KEY, PROBLEMS, accepted, flag, problem
 from portalworks.sinks.loads import pending_days, publish, upsert
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
@@ -65,10 +65,13 @@ def personal_service_inspections(establishments: DataFrame) -> DataFrame:
 
 
 def personal_service_inspections_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Flatten the personal-service inspections of every fetch, and publish those of the latest."""
+    """Flatten the personal-service inspections of every fetch, and publish those of the latest.
+
+    The quarantine has the bad rows of all fetches.
+    """
     places = read_table(spark, data_dir, "establishments").where("program = 'personal'")
     rows = personal_service_inspections(places)
-    latest = delivered_on(rows, "fetched_on", high_water_mark(places, "fetched_on"))
+    latest = rows.where(f"fetched_on = {literal(high_water_mark(places, 'fetched_on'))} OR {PROBLEMS} IS NOT NULL")
     publish(Store(spark, store_dir).table("personal_service_inspections", PERSONAL_FIELDS), latest)
     return accepted(rows)
 

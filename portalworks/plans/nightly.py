@@ -23,8 +23,9 @@ from portalworks.plans.catalogue import (
     with_resources,
 )
 from portalworks.plans.configured import declared_resources
-from portalworks.plans.stale_exports import EXPORT_INDEX, refresh_exports
+from portalworks.plans.stale_exports import refresh_exports
 from portalworks.session import checkpointed
+from portalworks.sinks.downloads import Downloads
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store
@@ -84,7 +85,7 @@ class Night:
     """One night's steps. Each reads the tables that earlier ones wrote and may safely be repeated."""
 
     def __init__(self, store: Store, data_dir: str, as_of: datetime) -> None:
-        self.spark, self.store, self.data_dir = store.spark, store, data_dir
+        self.spark, self.data_dir = store.spark, data_dir
         self.journal = Folder(self.spark, f"{store.root}/nights/{as_of.date()}")
         # A restart later on the same day goes on under the time at which the night began.
         if not self.journal.exists("began"):
@@ -94,7 +95,8 @@ class Night:
         self.packages = read_public_packages(self.spark, data_dir)
         self.loaded = ResourceStore(store)
         self.placed = store.table("placed_resources")
-        self.exports = store.table(EXPORT_INDEX)
+        self.downloads = Downloads(store)
+        self.exports = self.downloads.index
         self.catalogue = store.table("catalogue")
         self.inventory = store.table("job_inventory")
         self.scores = store.table("quality_scores", quality.SCORE_FIELDS)
@@ -120,7 +122,7 @@ class Night:
 
     def load_resources(self) -> None:
         files = read_table(self.spark, self.data_dir, "landed_files")
-        self.loaded.load(declared_resources(self.configs, files), self.as_of)
+        self.loaded.load(declared_resources(self.configs), files, self.as_of)
 
     def note_loads(self) -> None:
         """Lay all that this store has loaded and exported so far over the portal's catalogue."""
@@ -131,7 +133,7 @@ class Night:
         publish(self.catalogue, catalogue, force=True)
 
     def refresh_exports(self) -> None:
-        refresh_exports(self.store, self.catalogue.read(), self._current_records(), self.as_of)
+        refresh_exports(self.downloads, self.catalogue.read(), self._current_records(), self.as_of)
 
     def note_exports(self) -> None:
         publish(self.catalogue, with_exports(self.catalogue.read(), self.exports.read()), force=True)
@@ -163,7 +165,7 @@ class Night:
         loads = {
             "resources_loaded": f"count_if(content.loaded_at = {tonight})",
             "rows_loaded": f"sum(IF(content.loaded_at = {tonight}, content.row_count, 0))",
-            "resources_failed": "count_if(action = 'failed')",
+            "resources_failed": f"count_if(action = 'failed' AND checked_at = {tonight})",
         }
         exports = {"tables_exported": f"count_if(exported_at = {tonight} AND status = 'exported')"}
         jobs = {"resources_without_job": "count_if(config_id IS NULL)"}

@@ -39,8 +39,7 @@ TYPED_FIELDS = tuple(field for field in PERMIT_FIELDS if field.type != "text")
 
 
 def read_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract lines, for jobs that type or publish every one of them."""
-    return read_table(spark, data_dir, "permits", spread_by="row_id")
+    return read_table(spark, data_dir, "permits")
 
 
 def typed_permits(permits: DataFrame, on_bad_value: OnBadValue = OnBadValue.QUARANTINE) -> DataFrame:

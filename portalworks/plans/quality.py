@@ -16,8 +16,8 @@ from portalworks.functions.geometry import GEOMETRY
 from portalworks.functions.sql import count_of, is_one_of, is_subset, literal, mapped
 from portalworks.functions.text import equals_any_case, join_list, name_words
 from portalworks.functions.values import is_missing
-from portalworks.operators.joins import flag_matches, join_summary
-from portalworks.operators.profile import cell_variation, record_counts
+from portalworks.operators.joins import flag_matches, join_summary, narrowed_to
+from portalworks.operators.profile import cell_variation
 from portalworks.operators.quarantine import accepted, arrange, flag, problem
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import (
@@ -177,10 +177,17 @@ def with_accessibility(resources: DataFrame, configs: DataFrame) -> DataFrame:
 
 def table_columns(tables: DataFrame, records: DataFrame) -> DataFrame:
     """One row per field of each table with records: row_count, filled_count and is_constant."""
-    counted = join_summary(tables, record_counts(records), ["resource_id"], "inner")
-    fields = counted.selectExpr(*RESOURCE_KEY, "resource_id", "row_count", "posexplode(fields.id) AS (place, field_id)")
+    statistics = cell_variation(narrowed_to(records, tables, ["resource_id"]))
+    # A first entry ahead of each table's fields fetches its number of records.
+    listed = "posexplode(array_prepend(fields.id, '')) AS (place, field_id)"
+    asked = derive(tables.selectExpr(*RESOURCE_KEY, "resource_id", listed), is_field="place > 0")
+    # A window is safe here: a group is one table's own list of fields.
+    counted = derive(
+        join_summary(asked, statistics, ["resource_id", "is_field", "field_id"]),
+        row_count=f"max(IF(is_field, NULL, filled_count)) OVER (PARTITION BY {', '.join(RESOURCE_KEY)})",
+    )
     return select_as(
-        join_summary(fields, cell_variation(records), ["resource_id", "field_id"]),
+        counted.where("is_field AND row_count IS NOT NULL"),
         *RESOURCE_KEY, "row_count", "place", "field_id",
         filled_count="coalesce(filled_count, 0)",
         is_constant=f"vary IS NOT TRUE AND NOT field_id <=> '{GEOMETRY}'",
@@ -298,7 +305,7 @@ def quality_by_division(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return summarise(
         _read_scores(spark, data_dir, as_of, full_run=True),
         "division",
-        packages="count(DISTINCT package)",
+        packages="count(DISTINCT package) FILTER (WHERE score IS NOT NULL)",
         scored="count(score)",
         not_scored="count_if(score IS NULL)",
         **{name.lower(): f"count_if(grade = '{name}')" for name in (*GRADE_LIMITS, BEST_GRADE)},

@@ -14,12 +14,14 @@ from portalworks.operators.dedupe import keep_first
 from portalworks.operators.periods import high_water_mark
 from portalworks.operators.project import without_nans
 from portalworks.plans import AS_OF
-from portalworks.session import checkpointed
-from portalworks.sinks.loads import append, publish, replace_partitions, truncate
+from portalworks.session import checkpointed, measured_checkpoint
+from portalworks.sinks.loads import append, publish, replace_partitions, truncate, upsert
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 
 DATA_POINT = ("site_id", "channel_id", "read_at")
+# Of simultaneous deliveries, the one with the smallest value counts as the first.
+FIRST_DELIVERY = ("received_at", "value IS NULL", "value")
 
 _RAIN_CHANNELS = f"filter(channels, channel -> {equals_any_case('channel.name', 'rainfall')})"
 
@@ -56,25 +58,30 @@ def skipped_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return select_as(counted.where("NOT rain_channels <=> 1"), "site_id", "readings", reason=reason).fillna(0)
 
 
-def load_new_rainfall(table: Table, readings: DataFrame, sites: DataFrame, run_time: datetime) -> None:
+def load_new_rainfall(table: Table, readings: DataFrame, sites: DataFrame, run_time: datetime) -> str:
     """Add the readings later than the newest stored one to a table that is partitioned by year.
 
     The years from that mark to the run time are written anew, so each stays a single output.
+    Returns the condition that chose the raw readings to look at.
     """
     mark_year = max(map(int, table.partition_values()), default=None)
-    arrived = rain_readings(readings.where(f"received_at < {literal(run_time)}"), sites).drop("received_at")
+    stored = table.read().where(f"year = {mark_year}") if mark_year else None
+    mark = high_water_mark(stored, "read_at") if mark_year else datetime.min
+    # Compared as text, which reaches the scan. Slashes and unpadded numbers only make a later time sort later still.
+    window = f"read_at >= '{mark.date()}'"
+    arrived = rain_readings(readings.where(f"{window} AND received_at < {literal(run_time)}"), sites)
     due = derive(
-        timed_readings(arrived, mark_year or MINYEAR, run_time.year).where(f"read_at <= {literal(run_time)}"),
+        timed_readings(arrived.drop("received_at"), last_year=run_time.year).where(f"read_at <= {literal(run_time)}"),
         loaded_on=literal(run_time.date()),
         year="year(read_at)",
     )
     if mark_year is None:
         append(table, due)
-        return
-    stored = table.read().where(f"year = {mark_year}")
-    newer = due.where(f"read_at > {literal(high_water_mark(stored, 'read_at'))}")
-    if not newer.isEmpty():
+        return "TRUE"
+    newer, found = measured_checkpoint(due.where(f"read_at > {literal(mark)}"), readings="count(*)")
+    if found["readings"]:
         replace_partitions(table, stored.unionByName(newer), range(mark_year, run_time.year + 1))
+    return window
 
 
 def rainfall_incremental_append(
@@ -86,14 +93,15 @@ def rainfall_incremental_append(
     """At each run time, append the rain readings past the stored mark and republish their years.
 
     Readings that arrive behind the mark are not loaded; ``late_readings_audit`` counts them.
+    ``rainfall_skipped_sites`` has each skipped site with its readings in the last call that saw any.
     """
     store = Store(spark, store_dir)
-    readings = read_table(spark, data_dir, "gauge_readings", spread_by="received_at")
+    readings = read_table(spark, data_dir, "gauge_readings")
     sites = read_table(spark, data_dir, "gauge_sites")
     table = store.table("rainfall", partition_by=["year"])
-    for run_time in run_times:
-        load_new_rainfall(table, readings, sites, run_time)
-    publish(store.table("rainfall_skipped_sites"), skipped_sites(read_table(spark, data_dir, "gauge_readings"), sites))
+    windows = [load_new_rainfall(table, readings, sites, run_time) for run_time in run_times]
+    skipped = skipped_sites(readings.where(" OR ".join(windows)), sites)
+    upsert(store.table("rainfall_skipped_sites", key=["site_id"]), skipped, ["readings > 0"])
     return table.read().drop("year")
 
 
@@ -112,7 +120,7 @@ def readings_yearly_republish(
     def yearly(timed: DataFrame) -> DataFrame:
         return derive(without_nans(timed.drop("received_at")), year="year(read_at)")
 
-    readings = read_table(spark, data_dir, "gauge_readings", spread_by="received_at")
+    readings = read_table(spark, data_dir, "gauge_readings")
     downloads = Store(spark, store_dir).table("precipitation_downloads", partition_by=["year"], format="csv")
     if not downloads.exists():
         append(downloads, yearly(timed_readings(readings.where(f"received_at < {literal(first_published)}"))))
@@ -159,7 +167,7 @@ def readings_truncate_reload(
 def readings_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first delivery of every data point; of simultaneous ones, the smallest value."""
     readings = identified_readings(read_table(spark, data_dir, "gauge_readings"))
-    return keep_first(readings, DATA_POINT, ["received_at", "value IS NULL", "value"], count_as="deliveries")
+    return keep_first(readings, DATA_POINT, FIRST_DELIVERY, count_as="deliveries")
 
 
 def late_readings_audit(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 12, 20)) -> DataFrame:

@@ -5,57 +5,43 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.files import unique_name
 from portalworks.frames import derive, select_as
-from portalworks.functions.sql import literal
-from portalworks.operators.joins import join_summary, unmatched
-from portalworks.operators.profile import record_counts
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import RESOURCE_KEY, has_stale_export, is_stored, read_public_packages, stored_tables
-from portalworks.sinks.exports import count_exported, export_records
-from portalworks.sinks.loads import publish
+from portalworks.sinks.downloads import Downloads
 from portalworks.sinks.table import Store
 from portalworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-EXPORT_INDEX = "export_index"
 
-
-def refresh_exports(store: Store, packages: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
-    """Export all stored tables of every package that has a stale one, and return their index rows.
-
-    The table ``export_index`` says for each table which folder has its latest export. A package's
-    ``status`` there is 'failed' unless both formats hold all records of all its tables.
-    """
+def refresh_exports(downloads: Downloads, packages: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
+    """Bring the downloads of every package that has a stale table up to date, and return their index rows."""
     due = packages.where(f"exists(resources, resource -> {is_stored('resource.')} AND {has_stale_export('resource.')})")
-    listed = stored_tables(due, with_fields=True)
-    tables = select_as(listed, *RESOURCE_KEY, "resource_id", stale=has_stale_export(), columns="fields.id")
-    folder = f"{store.root}/exports/{unique_name()}"
-    export_records(tables, records, folder)
-
-    stored = join_summary(tables, record_counts(records), ["resource_id"])
-    # A window is safe here: a group is one package's own list of resources.
-    is_whole = "every(csv_rows = row_count AND json_rows = row_count) OVER (PARTITION BY package)"
-    entries = derive(
-        stored.join(count_exported(store.spark, folder), list(RESOURCE_KEY), "left").fillna(0),
-        folder=literal(folder),
-        exported_at=literal(as_of),
-        status=f"IF({is_whole}, 'exported', 'failed')",
-    )
-    index = store.table(EXPORT_INDEX)
-    if index.exists():
-        entries = entries.unionByName(unmatched(index.read(), due, ["package"]))
-    report = publish(index, entries, force=True, figures={"failed_tables": "count_if(status = 'failed')"})
-    if report.figures["failed_tables"]:
-        log.error("Some packages have incomplete exports; see the status in %s", index.root)
-    return index.read(report).where(f"folder = {literal(folder)}")
+    tables = stored_tables(due, with_fields=True)
+    entries = downloads.refresh(tables, records, as_of)
+    if downloads.index.current().figures["failed_tables"]:
+        log.error("Some packages have incomplete exports; see the status in %s", downloads.index.root)
+    return entries.join(select_as(tables, *RESOURCE_KEY, stale=has_stale_export()), list(RESOURCE_KEY))
 
 
 def stale_exports_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Find datasets whose download copies are older than their tables, and export those again."""
+    """Find datasets whose download copies are older than their tables, and export those again.
+
+    A table that this store has exported since, with the same content, is reported but not written again.
+    """
     packages, records = read_public_packages(spark, data_dir), read_table(spark, data_dir, "store_records")
-    exported = refresh_exports(Store(spark, store_dir), packages, records, as_of)
+    exported = refresh_exports(Downloads(Store(spark, store_dir)), packages, records, as_of)
     return exported.selectExpr(*RESOURCE_KEY, "resource_id", "stale", "csv_rows AS exported_rows")
+
+
+def resource_downloads_publish(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Give every stored table that has columns its own CSV and JSON download, and return what those hold."""
+    tables = stored_tables(read_public_packages(spark, data_dir), with_fields=True)
+    downloads, records = Downloads(Store(spark, store_dir)), read_table(spark, data_dir, "store_records")
+    found = downloads.read(downloads.refresh(tables.where("exists(fields, field -> field.id != '')"), records, as_of))
+    return derive(found, header="array_join(header, '|')", cells="array_join(cells, '|', '')")

@@ -56,16 +56,38 @@ _LOGGED_STEPS = f"""concat(
     transform(reverse({_changes_of("status")}),
         change -> {_step("change.items[0].from_text", "change.items[0].to_text", "change.created")}))"""
 
+PUBLIC_DESCRIPTION = f"get({_changes_of('Public Description')}, 0).items[0].to_text"
+
 _PUBLIC_COLUMNS = {
     "ticket_name": trim_ascii("summary"),
     "inquiry_source": _trimmed_list("inquiry_sources"),
     "division": _trimmed_list("divisions"),
     "request_type": "coalesce(request_type, 'Unknown')",
     "first_response": read_stamp("get(responses, 0)"),
-    "public_description": f"get({_changes_of('Public Description')}, 0).items[0].to_text",
+    "public_description": PUBLIC_DESCRIPTION,
     "linked_tickets": join_list("links.inward"),
 }
 
+# What a request to publish says about its job, under the names of a configuration.
+DRAFT_COLUMNS = {
+    "package_name": "translate(lower(summary), '/ ', '--')",
+    "dataset_category": "IF(form.geospatial = 'Yes', 'Map', 'Table')",
+    "schedule": "'@once'",
+    "refresh_rate": "form.refresh_rate",
+    "owner_email": trim_ascii("form.owner_email"),
+    "job_owner": "form.assignee.name",
+}
+
+# An attached column list as attributes. If its first entry has both names, all its entries are renames.
+_RENAMES = "get(dictionary, 0).source_name != '' AND get(dictionary, 0).desired_name != ''"
+_SOURCE, _DESIRED = empty_to_null("listed.source_name"), empty_to_null("listed.desired_name")
+DICTIONARY_ATTRIBUTES = f"""transform(dictionary, listed -> named_struct(
+    'id', IF({_RENAMES}, NULL, coalesce({_SOURCE}, {_DESIRED})),
+    'source_name', IF({_RENAMES}, {_SOURCE}, NULL),
+    'target_name', IF({_RENAMES}, {_DESIRED}, NULL),
+    'type', listed.type,
+    'notes', listed.description))"""
+
 
 def ticket_public_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each ticket to its publishable fields, taking the description from its change log."""
@@ -114,22 +136,21 @@ def ticket_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(unnest(periods, "periods", "step_no"), seconds="CAST(ended_at - started_at AS BIGINT)")
 
 
-def ticket_config_drafts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Draft a load configuration from each request to publish, and say what it still lacks."""
-    requests = derive(
-        read_table(spark, data_dir, "tickets").where("form IS NOT NULL AND summary IS NOT NULL"),
+def publishing_requests(tickets: DataFrame) -> DataFrame:
+    """The tickets that ask to publish data, with the ``kind`` of resource that each offers."""
+    return derive(
+        tickets.where("form IS NOT NULL AND summary IS NOT NULL"),
         kind="""CASE WHEN form.geospatial = 'Yes' AND form.data_url != '' THEN 'feature_service'
             WHEN dictionary IS NOT NULL THEN 'attachment' ELSE 'none' END""",
     )
+
+
+def ticket_config_drafts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Draft a load configuration from each request to publish, and say what it still lacks."""
     drafts = select_as(
-        requests,
+        publishing_requests(read_table(spark, data_dir, "tickets")),
         "ticket_key",
-        package_name="translate(lower(summary), '/ ', '--')",
-        dataset_category="IF(form.geospatial = 'Yes', 'Map', 'Table')",
-        schedule="'@once'",
-        refresh_rate="form.refresh_rate",
-        owner_email=trim_ascii("form.owner_email"),
-        job_owner="form.assignee.name",
+        **DRAFT_COLUMNS,
         data_url="form.data_url",
         resource_kind="kind",
         issues=f"""CASE kind WHEN 'feature_service' THEN '' WHEN 'none' THEN 'no_resources'
@@ -141,25 +162,9 @@ def ticket_config_drafts(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def dictionary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the column lists attached to tickets into declared attributes.
-
-    If a list's first entry has both a source and a desired name, all its entries are renames.
-    """
-    lists = select_as(
-        read_table(spark, data_dir, "tickets"),
-        "ticket_key", "dictionary",
-        renames="get(dictionary, 0).source_name != '' AND get(dictionary, 0).desired_name != ''",
-    )
-    source, desired = empty_to_null("source_name"), empty_to_null("desired_name")
-    return select_as(
-        unnest(lists, "dictionary", "field_no"),
-        "ticket_key", "field_no",
-        field_id=f"IF(renames, NULL, coalesce({source}, {desired}))",
-        source_name=f"IF(renames, {source}, NULL)",
-        target_name=f"IF(renames, {desired}, NULL)",
-        field_type="type",
-        notes="description",
-    )
+    """Turn the column lists attached to tickets into declared attributes."""
+    lists = select_as(read_table(spark, data_dir, "tickets"), "ticket_key", attributes=DICTIONARY_ATTRIBUTES)
+    return unnest(lists, "attributes", "field_no").withColumnsRenamed({"id": "field_id", "type": "field_type"})
 
 
 def ticket_families(tickets: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from portalworks.functions.text import path_piece
 from portalworks.operators.clean import clean
 from portalworks.operators.joins import join_summary
 from portalworks.operators.periods import finished_periods, period_begin, period_end
-from portalworks.operators.quarantine import PROBLEMS, accepted, arrange
+from portalworks.operators.quarantine import PROBLEMS, arrange
 from portalworks.plans import AS_OF
 from portalworks.sinks.loads import append
 from portalworks.sinks.table import Store, Table
@@ -41,10 +41,15 @@ def report_files(files: DataFrame) -> DataFrame:
 
 
 def archive_page_views(archive: Table, files: DataFrame, run_day: date) -> list[str]:
-    """Add each site's periods that have ended since its latest archived one, and name them."""
+    """Add each site's periods that have ended since its latest archived one, and name them.
+
+    A period counts as archived even if all its rows went to the quarantine, so it is not loaded twice.
+    """
     due = report_files(files).where(f"period_end < {literal(run_day)}")
     if archive.exists():
-        latest = summarise(archive.read(), *_SERIES, archived_until="max(period_end)")
+        refused = report_files(archive.quarantine().select("path"))
+        handled = archive.read().unionByName(refused, allowMissingColumns=True)
+        latest = summarise(handled, *_SERIES, archived_until="max(period_end)")
         due = join_summary(due, latest, _SERIES).where("archived_until IS NULL OR period_end > archived_until")
     rows = arrange(
         clean(read_csv(due, PAGE_VIEW_FIELDS), PAGE_VIEW_FIELDS),
@@ -52,7 +57,7 @@ def archive_page_views(archive: Table, files: DataFrame, run_day: date) -> list[
         *(field.name for field in PAGE_VIEW_FIELDS),
         f"{literal(run_day)} AS loaded_on",
     )
-    if archive.exists() and accepted(rows).isEmpty():
+    if archive.exists() and rows.isEmpty():
         return []
     # The set is bounded by the calendar: it names periods, not sites.
     periods = f"sort_array(collect_set(IF({PROBLEMS} IS NULL, concat(cadence, ' to ', period_end), NULL)))"

@@ -121,16 +121,20 @@ def download_clicks(files: DataFrame, packages: DataFrame) -> DataFrame:
 def download_clicks_monthly_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Append the download reports of the finished months that follow the latest one loaded."""
+    """Append the download reports of the finished months that follow the latest one loaded.
+
+    That month is committed together with the rows, so it counts even if all of its rows were rejected.
+    """
     store = Store(spark, store_dir)
     table = store.table("download_clicks", CLICK_FIELDS)
-    loaded = high_water_mark(table.read(), "month", "") if table.exists() else ""
+    loaded = table.current().bookmarks.get("month", "")
     due = derive(read_feed(spark, data_dir, "downloads"), month=path_piece("path", 2)).where(
         f"({read_time('month', '%Y%m')}) IS NOT NULL AND month > '{loaded}'"
         f" AND month BETWEEN '{FIRST_DOWNLOAD_MONTH}' AND '{last_finished_month(as_of)}'"
     )
-    if not table.exists() or not due.isEmpty():
-        append(table, download_clicks(due, read_public_packages(spark, data_dir)))
+    latest = high_water_mark(due, "month", loaded)
+    if not table.exists() or latest != loaded:
+        append(table, download_clicks(due, read_public_packages(spark, data_dir)), bookmarks={"month": latest})
         unresolved = table.read().where("package_id IS NOT NULL AND package_name IS NULL")
         publish(store.table("download_unknown_packages"), summarise(unresolved, "package_id", records="count(*)"))
     return table.read().drop("package_id")

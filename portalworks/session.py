@@ -8,7 +8,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +64,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, object]]:
+    """``checkpointed`` rows, and named SQL aggregates over them from the same pass."""
+    seen = Observation()
+    rows = checkpointed(rows.observe(seen, *(F.expr(value).alias(name) for name, value in aggregates.items())))
+    return rows, seen.get
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:

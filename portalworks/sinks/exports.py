@@ -1,73 +1,28 @@
 """Downloadable copies of stored tables."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
-from portalworks.frames import derive, select_as, summarise
-from portalworks.functions.sql import literal
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
-from portalworks.sinks.table import FORMAT_OPTIONS, Table
+from portalworks.sinks.table import Table
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
-TABLE_KEY = ("package", "resource_no")
-_HEADING = "package STRING, resource_no INT"
 
 
 def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS, *, force: bool = False) -> dict[str, Table]:
     """Bring a table's copies up to date, one per format, next to the table.
 
     Each copy is a table itself, so it is replaced all at once and its version says when it was
-    made. A copy with the table's own fingerprint is current, and is left alone without ``force``.
+    made. A copy of the table's present content is left alone without ``force``.
     """
     version = table.current()
     rows = table.read(version)
     copies = {name: Table(table.spark, f"{table.root}/exports/{name}", table.fields, format=name) for name in formats}
-    content = None if force else version.rows.fingerprint
-    stale = [copy for copy in copies.values() if content is None or copy.current().rows.fingerprint != content]
-    in_parallel(table.spark, *(partial(publish, copy, rows, force=True) for copy in stale))
+    # Files never change, so where a table has no fingerprint, the list of them identifies its content.
+    content = version.rows.fingerprint or hashlib.sha256(repr(version.rows).encode()).hexdigest()
+    stale = [copy for copy in copies.values() if force or copy.current().bookmarks.get("copy_of") != content]
+    exports = (partial(publish, copy, rows, force=True, bookmarks={"copy_of": content}) for copy in stale)
+    in_parallel(table.spark, *exports)
     return copies
-
-
-def export_records(tables: DataFrame, records: DataFrame, folder: str) -> None:
-    """Export many tables of differing columns at once into a new folder, as CSV and as JSON lines.
-
-    ``tables`` has package, resource_no, resource_id and ``columns``, the list of field ids;
-    ``records`` has resource_id and a ``record`` map. Most tables are tiny and a few are huge, so
-    they share files and every line starts with its package and resource_no. In CSV these are
-    followed by 'header' or 'record' and then the table's own columns.
-    """
-    tables = derive(tables, columns="array_distinct(array_compact(coalesce(columns, array())))")
-    joined = tables.join(records.selectExpr("resource_id", "record"), "resource_id")
-    rows = derive(joined, cells="transform(columns, name -> record[name])")
-    lines = tables.selectExpr(_csv_line("header", "columns")).union(rows.selectExpr(_csv_line("record", "cells")))
-    objects = rows.selectExpr(*TABLE_KEY, "map_from_arrays(columns, cells) AS record")
-    in_parallel(
-        tables.sparkSession, lambda: lines.write.text(f"{folder}/csv"), lambda: objects.write.json(f"{folder}/json")
-    )
-
-
-def count_exported(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an ``export_records`` folder back: per table, the ``csv_rows`` and ``json_rows`` in it."""
-    dialect = FORMAT_OPTIONS["csv"] | {"header": "false"}
-    in_csv = spark.read.options(**dialect).csv(f"{folder}/csv", f"{_HEADING}, line STRING")
-    in_json = spark.read.json(f"{folder}/json", _HEADING).selectExpr("*", "'json' AS line")
-    counts = {"csv_rows": "count_if(line = 'record')", "json_rows": "count_if(line = 'json')"}
-    return summarise(in_csv.union(in_json), *TABLE_KEY, **counts)
-
-
-def read_exported(
-    spark: SparkSession, folder: str, package: str, resource_no: int, columns: Sequence[str]
-) -> DataFrame:
-    """One table out of an ``export_records`` folder, for instance to publish it as a file of its own."""
-    lines = spark.read.json(f"{folder}/json", f"{_HEADING}, record MAP<STRING, STRING>")
-    own = lines.where(f"package = {literal(package)} AND resource_no = {resource_no}")
-    return select_as(own, **{name: f"record[{literal(name)}]" for name in columns})
-
-
-def _csv_line(kind: str, cells: str) -> str:
-    """Every value is quoted, so null (nothing) differs from empty text."""
-    values = f"concat(array(package, CAST(resource_no AS STRING), '{kind}'), {cells})"
-    return f"""array_join(transform({values}, cell -> concat('"', replace(cell, '"', '""'), '"')), ',', '')"""

@@ -5,29 +5,34 @@ visible all at once, and returns the new version as its report. A load that fail
 leaves the previous version current.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portalworks.frames import summarise
-from portalworks.functions.sql import literal, quoted
-from portalworks.operators.dedupe import merge
+from portalworks.frames import select_as, summarise
+from portalworks.functions.sql import literal, name_list, quoted
+from portalworks.operators.dedupe import contenders
+from portalworks.operators.fingerprint import row_hash
+from portalworks.operators.joins import broadcast_if_within_limit, key_bytes, narrowed_to, unmatched
 from portalworks.operators.periods import delivery_days
-from portalworks.operators.quarantine import PROBLEMS
-from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspect, published_schema
+from portalworks.operators.project import with_expected
+from portalworks.operators.quarantine import PROBLEMS, accepted
+from portalworks.session import measured_checkpoint
+from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspected, published_schema
+from portalworks.sinks.upkeep import tidied, without_files
 
 # Values that a load keeps with the table, for later runs to read.
 Bookmarks = Mapping[str, object] | None
 
-# An upsert into a table of at least this many rows broadcasts its keys if they are at most this large.
-LARGE_TABLE_ROWS = 10_000_000
-BROADCAST_KEY_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 32
+_FILE = "_metadata.file_path"
 
 
 class LoadFailed(RuntimeError):
@@ -56,13 +61,13 @@ def publish(
 ) -> Version:
     """Replace the table's rows, unless they are the same already.
 
-    The action is 'created', 'replaced' or 'unchanged'. Finding out takes a pass over the rows, which
-    ``force`` saves when they are sure to differ.
+    The action is 'created', 'replaced' or 'unchanged'. To find out, the rows are computed once into
+    a checkpoint, which ``force`` saves when they are sure to differ.
     """
     with _loading(table) as base:
         bookmarks = {**base.bookmarks, **(bookmarks or {})}
         if base.rows.fingerprint and _same_layout(table, base) and not force:
-            seen = inspect(rows, figures)
+            rows, seen = inspected(rows, figures)
             if seen.rows.fingerprint == base.rows.fingerprint:
                 rejects = _current_rejects(table, rows, seen.rejects, base.rejects)
                 return table.commit(base, "unchanged", seen, rejects=rejects, bookmarks=bookmarks)
@@ -87,10 +92,26 @@ def append(table: Table, rows: DataFrame, *, figures: Figures = None, bookmarks:
     """Add rows without reading or rewriting those already stored."""
     with _loading(table) as base:
         _require_fit(table, base, rows)
-        new = table.stage(rows, figures, fingerprinted=False)
-        bookmarks = {**base.bookmarks, **(bookmarks or {})}
-        changes = {"rows": base.rows.plus(new.rows), "rejects": base.rejects.plus(new.rejects)}
-        return table.commit(base, "appended" if base.exists else "created", new, bookmarks=bookmarks, **changes)
+        return commit_appended(table, base, table.stage(rows, figures, fingerprinted=False), bookmarks)
+
+
+def commit_appended(table: Table, base: Version, new: Delivery, bookmarks: Bookmarks = None) -> Version:
+    """The second half of ``append``, for a caller that needs to know what was staged."""
+    return _commit_added(table, base, "appended", new, base.rows.plus(new.rows), bookmarks)
+
+
+def _commit_added(
+    table: Table, base: Version, action: str, new: Delivery, rows: Content, bookmarks: Bookmarks = None
+) -> Version:
+    """Commit ``rows`` and add to the quarantine, gathering the smallest loads if there are too many."""
+    return table.commit(
+        base,
+        action if base.exists else "created",
+        new,
+        rows=tidied(table, rows),
+        rejects=tidied(table, base.rejects.plus(new.rejects)),
+        bookmarks={**base.bookmarks, **(bookmarks or {})},
+    )
 
 
 def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object], *, figures: Figures = None) -> Version:
@@ -108,8 +129,27 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object],
         new = table.stage(rows.where(wanted), figures, fingerprinted=False)
         kept = [folder for value, folder in table.partitions(base) if value not in replaced]
         others = Content(base.rows.schema, kept, None if kept else 0)
-        changes = {"rows": others.plus(new.rows), "rejects": base.rejects.plus(new.rejects)}
-        return table.commit(base, "replaced" if base.exists else "created", new, **changes)
+        return _commit_added(table, base, "replaced", new, others.plus(new.rows))
+
+
+def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> Version:
+    """Put ``rows`` in place of the stored ones that agree with a row of ``groups`` in all its columns.
+
+    Only the files that hold such rows are rewritten.
+    """
+    with _loading(table) as base:
+        _require_fit(table, base, rows)
+        files = []
+        if base.exists:
+            located = table.read(base).selectExpr(*map(quoted, groups.columns), f"{_FILE} AS _file")
+            hit = narrowed_to(located, groups, groups.columns).distinct().join(groups, groups.columns, "left_semi")
+            files = _stored_paths(summarise(hit, files="collect_set(_file)").first().files)
+            neighbours = unmatched(table.scan(replace(base.rows, folders=files)), groups, groups.columns)
+            rows = rows.unionByName(neighbours, allowMissingColumns=True)
+        new = table.stage(rows, fingerprinted=False)
+        kept = without_files(table, base.rows, files)
+        others = Content(base.rows.schema, kept, None if kept else 0)
+        return _commit_added(table, base, "replaced", new, others.plus(new.rows))
 
 
 def upsert(
@@ -120,34 +160,82 @@ def upsert(
     *,
     bookmarks: Bookmarks = None,
 ) -> Version:
-    """Merge rows into the table by its key, creating it if need be; see ``merge`` for who wins.
+    """Update known keys and insert new ones, creating the table if need be; nothing is deleted.
+
+    The row that is greatest by the ``order`` expressions wins, so a late or repeated delivery
+    changes nothing. On a tie an incoming row beats the stored one, and among incoming rows the
+    last by the ``position`` columns, which are then dropped.
 
-    The report counts the rows of the merged table. A delivery that changes nothing and has the
-    same rejects as the one before it is 'unchanged', so a rerun does not fill the quarantine.
+    Only files that hold a row which really changes are rewritten. A delivery that changes nothing
+    and has the same rejects as the one before it is 'unchanged' and writes no data.
     """
     if not table.key:
         raise ValueError(f"{table.root} needs a key to be upserted")
     with _loading(table) as base:
-        published_rows = rows.drop(*position)
-        _require_fit(table, base, published_rows)
-        is_small = _has_few_keys(rows, table.key, base.rows.row_count or 0)
-        stored = table.read_or_empty(published_rows)
-        new = table.stage(merge(stored, rows, table.key, order, position, broadcast_keys=is_small))
-        bookmarks = {**base.bookmarks, **(bookmarks or {}), "last_rejects": new.rejects.fingerprint}
-        is_rerun = new.rejects.fingerprint == base.bookmarks.get("last_rejects")
-        if is_rerun and new.rows.fingerprint == base.rows.fingerprint:
-            return table.commit(base, "unchanged", new, bookmarks=bookmarks)
-        changes = {"rows": new.rows, "rejects": base.rejects.plus(new.rejects), "bookmarks": bookmarks}
-        return table.commit(base, "merged" if base.exists else "created", new, **changes)
-
-
-def _has_few_keys(rows: DataFrame, key: Sequence[str], stored_rows: int) -> bool:
-    """Whether the table is worth sparing a shuffle, and the incoming keys measure small enough for that."""
-    if stored_rows < LARGE_TABLE_ROWS:
-        return False
-    lengths = " + ".join(f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in key)
-    measured = summarise(rows, size=f"coalesce(sum({lengths} + {_ROW_OVERHEAD_BYTES}), 0)").first()
-    return measured.size <= BROADCAST_KEY_BYTES
+        rows = contenders(rows, table.key, order, position)
+        _require_fit(table, base, rows)
+        if not base.exists:
+            new = table.stage(rows)
+            bookmarks = {**(bookmarks or {}), "last_rejects": new.rejects.fingerprint}
+            return _commit_added(table, base, "created", new, new.rows, bookmarks)
+
+        rows, seen = inspected(rows, {"key_bytes": key_bytes(table.key)})
+        has_new_rejects = seen.rejects.row_count and seen.rejects.fingerprint != base.bookmarks.get("last_rejects")
+        bookmarks = {**base.bookmarks, **(bookmarks or {}), "last_rejects": seen.rejects.fingerprint}
+        rewritten, files, inserted = _merged_files(table, base, accepted(rows), order, seen)
+        if not (files or inserted or has_new_rejects):
+            return table.commit(base, "unchanged", seen, bookmarks=bookmarks)
+        if has_new_rejects:
+            rewritten = rows.where(f"{PROBLEMS} IS NOT NULL").unionByName(rewritten, allowMissingColumns=True)
+        new = table.stage(rewritten, fingerprinted=False)
+        total = None if base.rows.row_count is None else base.rows.row_count + inserted
+        merged = Content(base.rows.schema, [*without_files(table, base.rows, files), *new.rows.folders], total)
+        report = Delivery(seen.rows, new.rejects, {"inserted": inserted, "files_rewritten": len(files)})
+        return _commit_added(table, base, "merged", report, merged, bookmarks)
+
+
+def _merged_files(
+    table: Table, base: Version, rows: DataFrame, order: Sequence[str], seen: Delivery
+) -> tuple[DataFrame, list[str], int]:
+    """The rows to write for one incoming row per key, the files that they replace, and the number of new keys.
+
+    Rows are compared by key, rank and hash. If the incoming keys measure small, no stored row is shuffled.
+    """
+    key, rank = f"struct({name_list(table.key)})", f"struct({', '.join(['0', *order])})"
+    digest = row_hash(rows.schema)
+
+    def small(keys: DataFrame) -> DataFrame:
+        return broadcast_if_within_limit(keys, seen.figures["key_bytes"])
+
+    def without(side: DataFrame, keys: DataFrame) -> DataFrame:
+        return side.join(small(keys.select("_key")), F.expr(f"{key} = _key"), "left_anti")
+
+    stored = select_as(table.read(base), _key=key, old_rank=rank, old_hash=digest, file=_FILE)
+    pairs = stored.join(small(select_as(rows, _key=key, rank=rank, hash=digest)), "_key")
+    contests, found = measured_checkpoint(
+        select_as(pairs, "_key", file="IF(rank >= old_rank AND hash != old_hash, file, NULL)"),
+        known="count(*)",
+        files="to_json(collect_set(file))",
+    )
+    files = _stored_paths(json.loads(found["files"]))
+    neighbours = without(table.scan(replace(base.rows, folders=files)), contests.where("file IS NOT NULL"))
+    changes = without(rows, contests.where("file IS NULL"))
+    return neighbours.unionByName(changes), files, seen.rows.row_count - found["known"]
+
+
+def _stored_paths(uris: Iterable[str]) -> list[str]:
+    """Files as a version names them, from the addresses that a scan reports."""
+    return sorted("".join(unquote(uri).rpartition("_load=")[1:]) for uri in uris)
+
+
+def reshape(table: Table, like: DataFrame) -> None:
+    """Rewrite a table whose declared columns or key have changed: new columns are null, and changed ones are cast."""
+    base, wanted = table.current(), published_schema(like)
+    if base.exists and (dict(table.read(base).dtypes), list(base.key)) != (dict(like.dtypes), list(table.key)):
+        types = {column.name: column.dataType.simpleString() for column in wanted}
+        widened = with_expected(table.read(base), types)
+        cast = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
+        publish(table, select_as(widened, **cast), force=True)
 
 
 def pending_days(table: Table, feed: DataFrame, day_column: str) -> list[date]:

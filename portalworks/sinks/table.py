@@ -25,11 +25,11 @@ from pyspark.sql.types import StructType
 
 from portalworks.fields import Field, data_dictionary
 from portalworks.files import Folder, unique_name
-from portalworks.frames import derive, summarise
+from portalworks.frames import derive
 from portalworks.functions.sql import quoted
 from portalworks.operators.fingerprint import content_hash
 from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES
-from portalworks.session import scratch_folder
+from portalworks.session import measured_checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class TableNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Content:
-    """A set of rows: where they lie and what is known about them."""
+    """A set of rows: the folders or single files that they lie in, and what is known about them."""
 
     schema: dict | None = None
     folders: Sequence[str] = ()
@@ -143,7 +143,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.current()
-        return self._laid_out_as(version).scan(version.rows)
+        return self.described_by(version).scan(version.rows)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows or, if nothing was ever loaded, none in the shape that ``like`` would give."""
@@ -154,10 +154,11 @@ class Table:
         """Value and folder of a version's rows by the first partition column, from listings alone."""
         prefix = f"{self.partition_by[0]}="
         for folder in version.rows.folders:
-            load, outcome, *partition = folder.split("/")
-            for name in partition or self.folder.names(f"data/{folder}"):
-                if unquote(name).startswith(prefix):
-                    yield unquote(name).removeprefix(prefix), f"{load}/{outcome}/{name}"
+            is_whole_load = folder.count("/") == 1
+            paths = [f"{folder}/{name}" for name in self.folder.names(f"data/{folder}")] if is_whole_load else [folder]
+            for path in paths:
+                if (name := unquote(path.split("/")[2])).startswith(prefix):
+                    yield name.removeprefix(prefix), path
 
     def partition_values(self) -> set[str]:
         return {value for value, _ in self.partitions(self.current())}
@@ -165,7 +166,7 @@ class Table:
     def quarantine(self, version: Version | None = None) -> DataFrame:
         """The rows that were set aside, with their problems."""
         version = version or self.current()
-        return self._laid_out_as(version).scan(version.rejects)
+        return self.described_by(version).scan(version.rejects)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the latest versions needs, for a retention job to remove.
@@ -177,8 +178,10 @@ class Table:
         used = {folder.split("/")[0] for one in kept for folder in (*one.rows.folders, *one.rejects.folders)}
         return [f"{self.root}/data/{name}" for name in self.folder.names("data") if name not in used]
 
-    def _laid_out_as(self, version: Version) -> "Table":
-        return replace(self, format=version.format, partition_by=version.partition_by)
+    def described_by(self, version: Version) -> "Table":
+        """This table with the layout, key and field notes that a version was written with."""
+        fields = [Field(entry["id"], entry["type"], notes=entry["notes"]) for entry in version.dictionary]
+        return replace(self, fields=fields, key=version.key, format=version.format, partition_by=version.partition_by)
 
     def scan(self, content: Content) -> DataFrame:
         if content.schema is None:
@@ -250,9 +253,10 @@ class Store:
         return Store(self.spark, f"{self.root}/{name}")
 
 
-def inspect(rows: DataFrame, figures: Figures = None) -> Delivery:
-    """What ``Table.stage`` would report for these rows, without writing them."""
-    return _delivery(rows, summarise(rows, **_measures(rows, figures)).first().asDict())
+def inspected(rows: DataFrame, figures: Figures = None) -> tuple[DataFrame, Delivery]:
+    """The rows as a checkpoint, and what ``Table.stage`` would report for them."""
+    rows, measured = measured_checkpoint(rows, **_measures(rows, figures))
+    return rows, _delivery(rows, measured)
 
 
 def _version_file(number: int) -> str:

@@ -1,0 +1,47 @@
+"""Keeping a table cheap to read and to describe, however many loads have added to it."""
+
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import replace
+
+from portalworks.sinks.table import Content, Table
+
+MOST_LOADS = 16
+
+
+def tidied(table: Table, content: Content) -> Content:
+    """The same rows in the folders of at most ``MOST_LOADS`` loads.
+
+    The smallest loads are rewritten as one, and the next is taken in only if it no more than
+    triples the work. So a row is rewritten a logarithmic number of times, and a large load hardly ever.
+    """
+    if len({_load_of(path) for path in content.folders}) <= MOST_LOADS:
+        return content
+    sizes, chosen = Counter(), {}
+    for path in content.folders:
+        sizes[_load_of(path)] += table.folder.size(f"data/{path}")
+    for load, size in reversed(sizes.most_common()):
+        if len(chosen) < 2 or size <= 2 * sum(chosen.values()):
+            chosen[load] = size
+    scattered = table.scan(replace(content, folders=[path for path in content.folders if _load_of(path) in chosen]))
+    gathered = table.stage(scattered.hint("rebalance", *table.partition_by), fingerprinted=False)
+    others = [path for path in content.folders if _load_of(path) not in chosen]
+    return replace(content, folders=[*others, *gathered.rows.folders, *gathered.rejects.folders])
+
+
+def without_files(table: Table, content: Content, files: Collection[str]) -> list[str]:
+    """The paths that make up a content without some of its files. Only folders that hold one are listed."""
+    files = set(files)
+    holders = {file[:end] for file in files for end, character in enumerate(file) if character == "/"}
+
+    def remains(path: str) -> list[str]:
+        if path not in holders:
+            return [] if path in files else [path]
+        names = (name for name in table.folder.names(f"data/{path}") if "=" in name or not name.startswith(("_", ".")))
+        return [kept for name in names for kept in remains(f"{path}/{name}")]
+
+    return [kept for path in content.folders for kept in remains(path)]
+
+
+def _load_of(path: str) -> str:
+    return path.partition("/")[0]

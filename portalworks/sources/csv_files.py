@@ -43,6 +43,9 @@ def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no
         names += [last_named("header", LONGITUDE_NAMES), last_named("header", LATITUDE_NAMES)]
         cells[GEOMETRY] = own_or_point(cells[GEOMETRY], x, y)
     places = f"transform(array({', '.join(names)}), wanted -> {column_index('header', 'wanted')})"
-    located = flag(split_csv(files), checks).selectExpr(*keep, PROBLEMS, "records", f"{places} AS _places")
-    records = derive(explode_records(located, number), record=csv_cells("record"))
+
+    def located(some: DataFrame) -> DataFrame:
+        return flag(split_csv(some), checks).selectExpr(*keep, PROBLEMS, "records", f"{places} AS _places")
+
+    records = derive(explode_records(files, located, number), record=csv_cells("record"))
     return select_as(records, *keep, quoted(number), **cells, **{PROBLEMS: PROBLEMS})

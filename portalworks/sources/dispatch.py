@@ -1,7 +1,7 @@
 """Picking and running the reader that a declared resource needs."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from urllib.parse import urlsplit
 
@@ -34,6 +34,14 @@ def landed_path(resource: Resource) -> str:
     return f"{path}.{resource.sheet}.csv" if resource.format in WORKBOOK_FORMATS else path
 
 
+def require_own_landing(url: str, declared_urls: Iterable[str]) -> None:
+    """Refuse an address that differs from another only in its query, since both would read the same file."""
+    own = urlsplit(url)
+    for other in map(urlsplit, declared_urls):
+        if (other.netloc, other.path) == (own.netloc, own.path) and other.query != own.query:
+            raise ValueError(f"{url} and {other.geturl()} would land as the same file")
+
+
 def read_resource(spark: SparkSession, resource: Resource, landing_dir: str, registry: Registry) -> DataFrame:
     """A resource's declared columns, not yet typed, after those of ``SCAN_POSITION`` that apply.
 
@@ -48,7 +56,7 @@ def read_resource(spark: SparkSession, resource: Resource, landing_dir: str, reg
     else:
         # Readers work under stand-in names, so that a column may be called 'path', 'line' or 'record'.
         slots = {f.name if f.name in (GEOMETRY, PERIOD_COLUMN) else f"_{no}": f for no, f in enumerate(fields)}
-        wanted = [Field(slot, source=field.source_name) for slot, field in slots.items() if slot != PERIOD_COLUMN]
+        wanted = [replace(f, name=slot, source=f.source_name) for slot, f in slots.items() if slot != PERIOD_COLUMN]
         path = _GLOB_CHARACTER.sub(r"\\\g<0>", f"{landing_dir}/{landed_path(resource)}")
         rows = _read_files(spark, resource, path, wanted)
         fields = [replace(field, source=slot) for slot, field in slots.items()]

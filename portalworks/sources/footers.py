@@ -1,50 +1,49 @@
-"""What a few Parquet footers tell about an input before any job is started."""
+"""Checking the footers of a Parquet input before any of its rows is read."""
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.files import Folder
 from portalworks.operators.project import MissingColumns
 
-# Less compressed input than this is not worth a task of its own.
-MIN_BYTES_PER_TASK = 128 << 10
-# More tasks than this would only cut so small an input into tiny output files.
-MOST_TASKS = 64
-# By default Spark cuts no file finer than this, however many row groups it has.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
+def require_stored_columns(rows: DataFrame) -> None:
+    """Fail if any file of a Parquet scan lacks one of its columns. Spark would silently read nulls.
 
-def _footers(spark: SparkSession, path: str) -> Iterator[tuple[int, object]]:
-    """Size and footer of the file at a path or of each one directly in it, read only when asked for."""
-    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    for file in Folder(spark, path).files():
-        if (size := file.getLen()) and not file.getPath().getName().startswith(("_", ".")):
-            yield size, parquet.readFooter(spark._jsc.hadoopConfiguration(), file)
+    One footer is read right here, which catches a change to the whole feed without a job, and all
+    others by executors. A folder named ``column=value`` supplies that column.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    for file in files[:1]:
+        _require_in_file(spark, file, rows.columns)
+    for file in _doubtful_files(spark, files[1:], rows.columns):
+        _require_in_file(spark, file, rows.columns)
 
 
-def require_stored_columns(spark: SparkSession, path: str, names: Iterable[str]) -> None:
-    """Fail if an input's first file lacks a column. Given a schema, Spark would silently read nulls."""
-    for _, footer in islice(_footers(spark, path), 1):
-        stored = footer.getFileMetaData().getSchema()
-        if missing := [name for name in names if not stored.containsField(name)]:
-            raise MissingColumns(missing)
+def _require_in_file(spark: SparkSession, uri: str, names: Sequence[str]) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    if missing := [name for name in names if not stored.containsField(name) and f"/{name}=" not in uri]:
+        raise MissingColumns(missing, uri)
 
 
-def use_idle_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Deal out the Parquet input at ``path`` by a column's hash, if reading it leaves most cores idle.
+def _doubtful_files(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> Iterator[str]:
+    """The files that lack a column, or lie in a store that only Spark's own readers can open."""
 
-    A row group is read by one task, so a million rows written in one piece would also be typed and
-    published by one. Large inputs have row groups enough and are returned as they are, which is
-    known after a few footers.
-    """
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, MOST_TASKS)
-    splits = total_size = 0
-    for size, footer in _footers(rows.sparkSession, path):
-        splits += min(footer.getBlocks().size(), 1 + size // _SMALLEST_SPLIT_BYTES)
-        total_size += size
-        if 2 * splits >= cores:
-            return rows
-    tasks = min(cores, total_size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, by) if tasks > 2 * splits else rows
+    def doubtful(batches):
+        import pyarrow.parquet as pq
+
+        def is_doubtful(uri):
+            try:
+                stored = set(pq.read_schema(uri).names)
+            except (OSError, ValueError):
+                return True
+            return any(name not in stored and f"/{name}=" not in uri for name in names)
+
+        for batch in batches:
+            yield batch.filter([is_doubtful(uri) for uri in batch["uri"].to_pylist()])
+
+    if files:
+        listed = spark.createDataFrame([(file,) for file in files], "uri STRING")
+        yield from (row.uri for row in listed.mapInArrow(doubtful, listed.schema).collect())

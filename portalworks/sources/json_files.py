@@ -1,6 +1,5 @@
 """JSON, GeoJSON and JSON-lines files that lie in a table, one ``body`` per row."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,8 +20,9 @@ from portalworks.functions.json_text import (
 )
 from portalworks.functions.sql import literal, quoted
 from portalworks.functions.text import trim_ascii
-from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
+from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, UNREADABLE, flag, problem
 from portalworks.sources.records import explode_records
+from portalworks.sources.row_filters import filter_features
 
 
 def _split(files: DataFrame, path: str | None, entry_type: str) -> DataFrame:
@@ -66,28 +66,34 @@ def read_json(
         problem(MISSING_COLUMN, key): f"NOT exists(records, record -> map_contains_key(record, {key}) IS TRUE)"
         for key in map(literal, in_some_record)
     }
-    record_checks = {
-        problem(MISSING_COLUMN, key): f"map_contains_key(record, {key}) IS NOT TRUE"
-        for key in map(literal, in_every_record)
-    }
-    records = explode_records(flag(_split(files, path, RECORD), file_checks), number)
-    return _with_values(flag(records, record_checks), fields)
+    records = explode_records(files, lambda some: flag(_split(some, path, RECORD), file_checks), number)
+    return _with_values(_requiring(records, "record", in_every_record), fields)
+
+
+def _requiring(rows: DataFrame, record: str, keys: Sequence[str]) -> DataFrame:
+    lacks = f"map_contains_key({record}, %s) IS NOT TRUE"
+    return flag(rows, {problem(MISSING_COLUMN, key): lacks % key for key in map(literal, keys)})
 
 
 def read_features(
-    files: DataFrame, fields: Sequence[Field], where: str | None = None, number: str = "feature_no"
+    files: DataFrame,
+    fields: Sequence[Field],
+    where: str | None = None,
+    number: str = "feature_no",
+    *,
+    filter_fields: Sequence[Field] = (),
+    in_every_record: Sequence[str] = (),
 ) -> DataFrame:
     """One row per feature of GeoJSON files or of the landed pages of a feature service.
 
     Rows have the declared properties as raw text, all ``properties`` as a map, and the ``geometry``
-    as JSON or null. ``where`` is an SQL condition on any properties, such as "ward = '7'".
+    as JSON or null. ``where`` is a condition for ``filter_features``, such as "ward = '7'", and
+    ``filter_fields`` gives it the types of properties that are not published.
     """
-    features = explode_records(_split(files, FEATURES_PATH, FEATURE), number)
+    features = explode_records(files, lambda some: _split(some, FEATURES_PATH, FEATURE), number)
     if where:
-        # Any word of the condition may be a property; Spark drops the ones that are not used.
-        words = {word: member("record.properties", literal(word)) for word in re.findall(r"[A-Za-z]\w*", where)}
-        exposed = select_as(features, _feature="struct(*)", **words)
-        features = exposed.where(f"({where}) OR _feature.{PROBLEMS} IS NOT NULL").selectExpr("_feature.*")
+        features = filter_features(features, where, [*fields, *filter_fields])
+    features = _requiring(features, "record.properties", in_every_record)
     values = {field.name: member("record.properties", literal(field.source_name)) for field in fields}
     values |= {"properties": "record.properties", GEOMETRY: value_text("record.geometry")}
     return select_as(features, "*", **values).drop("record")

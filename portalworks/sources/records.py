@@ -1,18 +1,42 @@
 """The step that all file readers share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from portalworks.functions.sql import quoted
+from portalworks.frames import derive
+from portalworks.functions.sql import count_of, quoted
 from portalworks.operators.quarantine import PROBLEMS
 
+# Typing and writing cost far more than splitting, so the records of a larger file are shared out in chunks.
+LARGE_FILE_BYTES = 8 << 20
+RECORDS_PER_CHUNK = 2_000
+
 
-def explode_records(files: DataFrame, number: str) -> DataFrame:
-    """From a list ``records`` per file to one ``record`` per row, counted from 1 in ``number``.
+def in_chunks(files: DataFrame, size: int) -> DataFrame:
+    """Cut ``records`` into chunks that begin at ``first_record_no`` and are spread evenly over tasks.
 
-    A file with problems gives a single row without a record, on its way to the quarantine.
+    A file without records keeps one chunk.
     """
-    others = [quoted(name) for name in files.columns if name not in ("body", "records")]
-    exploded = files.selectExpr(*others, f"posexplode_outer(IF({PROBLEMS} IS NULL, records, NULL)) AS (_index, record)")
+    chunks = f"""transform(sequence(1, greatest({count_of("records")}, 1), {size}),
+        start -> struct(start, slice(records, start, {size})))"""
+    return files.selectExpr("* EXCEPT (records)", f"inline({chunks}) AS (first_record_no, records)").hint("rebalance")
+
+
+def explode_records(files: DataFrame, split: Callable[[DataFrame], DataFrame], number: str) -> DataFrame:
+    """One ``record`` per row, counted from 1 in ``number``, of the list ``records`` that ``split`` makes of a body.
+
+    Only the records of large files are shuffled; the others stay in the task that read them. A file
+    with problems gives a single row without a record, on its way to the quarantine.
+    """
+    is_large = f"(octet_length(body) > {LARGE_FILE_BYTES}) IS TRUE"
+    small, large = (
+        derive(split(files.where(size)), records=f"IF({PROBLEMS} IS NULL, records, NULL)").drop("body")
+        for size in (f"NOT {is_large}", is_large)
+    )
+    others = [quoted(name) for name in small.columns if name != "records"]
+    lists = derive(small, first_record_no="1").unionByName(in_chunks(large, RECORDS_PER_CHUNK))
+    exploded = lists.selectExpr(*others, "first_record_no", "posexplode_outer(records) AS (_index, record)")
     return exploded.where(f"_index IS NOT NULL OR {PROBLEMS} IS NOT NULL").selectExpr(
-        *others, f"_index + 1 AS {quoted(number)}", "record"
+        *others, f"first_record_no + _index AS {quoted(number)}", "record"
     )

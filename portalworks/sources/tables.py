@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import literal
-from portalworks.sources.footers import require_stored_columns, use_idle_cores
+from portalworks.sources.footers import require_stored_columns
 
 _ADDRESS = "street STRING, city STRING, province STRING, country STRING, postal_code STRING"
 _OUTCOME = "outcome_date STRING, outcome STRING, fine DOUBLE"
@@ -79,26 +79,19 @@ SCHEMAS = {
 STREAM_BATCH_BYTES = 64 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: str | None = None) -> DataFrame:
-    """A table by name. One that is not in ``SCHEMAS`` brings its own schema.
-
-    Jobs that work hard on every row name a column of many values in ``spread_by``; see ``use_idle_cores``.
-    """
-    path = f"{data_dir}/{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table by name, every file of which must have all columns. One that is not in ``SCHEMAS`` brings its own."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return _prepared(reader.parquet(path), path, spread_by)
+    rows = reader.parquet(f"{data_dir}/{name}.parquet")
+    require_stored_columns(rows)
+    return rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread_by: str | None = None) -> DataFrame:
-    """A table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream that picks up each of its files once. The files that are there now are checked first."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A stream insists on a folder unless the path is a pattern, which may also match a single file.
-    return _prepared(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet", spread_by)
-
-
-def _prepared(rows: DataFrame, path: str, spread_by: str | None) -> DataFrame:
-    require_stored_columns(rows.sparkSession, path, rows.columns)
-    return use_idle_cores(rows, path, spread_by) if spread_by else rows
+    return reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:

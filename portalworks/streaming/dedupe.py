@@ -1,39 +1,62 @@
-"""Dropping repeats from an endless stream with bounded state."""
+"""Loads that drop the repeats in a stream.
+
+The table itself is the memory of the keys, so there is no second copy of them in stream state and
+no watermark behind which a row could be lost: a row goes only if its key is found. A key that
+floods a batch is reduced before the shuffle.
+"""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from portalworks.frames import derive
-from portalworks.functions.sql import quoted
+from portalworks.functions.sql import literal, name_list, quoted
+from portalworks.operators.dedupe import keep_first
+from portalworks.operators.joins import broadcast_if_within_limit, key_bytes
+from portalworks.session import measured_checkpoint
+from portalworks.sinks.loads import Bookmarks, append
+from portalworks.sinks.table import Table, Version
+from portalworks.streaming.sinks import Load
 
 
-def drop_repeats(stream: DataFrame, key: Sequence[str], delay: str, clock: str | None = None) -> DataFrame:
-    """Pass the first row of each key, and forget the key after ``delay``, such as '61 days'.
+def append_unseen(order: Sequence[str]) -> Load:
+    """A load that appends the first row, by ``order``, of each key that the table lacks."""
 
-    The delay runs on the timestamp column ``clock``, which should be the time of arrival: Spark
-    discards a row that lags behind earlier batches by more than the delay. Without one it runs on
-    the stream's own clock, by which no row is late but a backlog is remembered whole.
-    """
-    seen_at = f"CAST({quoted(clock)} AS TIMESTAMP)" if clock else "current_timestamp()"
-    rows = derive(_thinned_out(stream, list(key)), _seen_at=seen_at).withWatermark("_seen_at", delay)
-    return rows.dropDuplicatesWithinWatermark(list(key)).drop("_seen_at")
+    def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
+        rows = keep_first(batch, table.key, order)
+        if table.exists():
+            rows, measured = measured_checkpoint(rows, size=key_bytes(table.key))
+            rows = _unseen(rows, table.read(), table.key, measured["size"])
+        return append(table, rows, bookmarks=bookmarks)
 
+    return load
 
-def _thinned_out(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the repeats within each Arrow batch, where they lie.
 
-    Spark does not combine rows before a stateful shuffle, so a key that floods the stream would
-    otherwise reach one task in full.
-    """
+def append_unseen_within(delay: timedelta, clock: str, order: Sequence[str]) -> Load:
+    """``append_unseen``, where a stored key counts only within ``delay`` of a row's time in the column ``clock``.
 
-    def first_of_each_key(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+    Only that stretch of the table is read, so a batch costs the same however long the stream has run.
+    """
 
-    return stream.mapInArrow(first_of_each_key, stream.schema)
+    def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
+        rows, time = keep_first(batch, table.key, order), quoted(clock)
+        if table.exists():
+            rows, found = measured_checkpoint(
+                rows, size=key_bytes(table.key), first=f"string(min({time}))", last=f"string(max({time}))"
+            )
+            span = f"INTERVAL {delay.total_seconds():.0f} SECONDS"
+            first, last = (f"CAST({literal(found[end])} AS {dict(rows.dtypes)[clock]})" for end in ("first", "last"))
+            recent = table.read().where(f"{time} BETWEEN {first} - {span} AND {last} + {span}")
+            rows = _unseen(rows, recent, table.key, found["size"], f"abs(new.{time} - seen.{time}) <= {span}")
+        return append(table, rows, bookmarks=bookmarks)
+
+    return load
+
+
+def _unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], size: int, counts: str = "TRUE") -> DataFrame:
+    """The rows without a stored namesake that ``counts``. Keys of a small ``size`` spare the table a shuffle."""
+    asked = broadcast_if_within_limit(rows.selectExpr(f"struct({name_list(key)}) AS _key"), size)
+    seen = stored.selectExpr("*", f"struct({name_list(key)}) AS _key").join(asked, "_key", "left_semi")
+    keyed = rows.selectExpr("*", f"struct({name_list(key)}) AS _key").alias("new")
+    return keyed.join(seen.alias("seen"), F.expr(f"new._key = seen._key AND {counts}"), "left_anti").drop("_key")

@@ -4,7 +4,7 @@ Each call loads what has arrived since the last call with the same ``store_dir``
 table. To keep one running, pass its stream to ``start_load`` with an interval.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +21,14 @@ from portalworks.plans.extracts import HAS_KEY, NEWEST_LINE
 from portalworks.plans.feeds import VOTE_FIELDS
 from portalworks.plans.inspections import FOOD_PLACE, food_findings
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, typed_permits
-from portalworks.plans.rainfall import DATA_POINT, identified_readings, rain_readings
+from portalworks.plans.rainfall import DATA_POINT, FIRST_DELIVERY, identified_readings, rain_readings
 from portalworks.sinks.loads import Bookmarks
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_table, stream_table
-from portalworks.streaming.dedupe import drop_repeats
-from portalworks.streaming.sinks import append_unseen, catch_up, start_load, upsert_by
+from portalworks.streaming.dedupe import append_unseen, append_unseen_within
+from portalworks.streaming.sinks import catch_up, start_load, upsert_by
 
 
 def stream_configured_resources_load(
@@ -38,8 +38,7 @@ def stream_configured_resources_load(
     resources, configs = ResourceStore(Store(spark, store_dir)), read_table(spark, data_dir, "job_configs")
 
     def load(_: Table, files: DataFrame, bookmarks: Bookmarks) -> None:
-        newest = keep_last(files.selectExpr("path", "modified_at", "body"), ["path"], ["modified_at"])
-        resources.load(declared_resources(configs, newest), as_of, bookmarks)
+        resources.load(declared_resources(configs), keep_last(files, ["path"], ["modified_at"]), as_of, bookmarks)
 
     start_load(stream_table(spark, data_dir, "landed_files"), resources.state, load).awaitTermination()
     return load_outcomes(resources.state.read())
@@ -47,7 +46,7 @@ def stream_configured_resources_load(
 
 def stream_rainfall_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append each arriving rain reading once, with its site's details, however late it is."""
-    readings = stream_table(spark, data_dir, "gauge_readings", spread_by="received_at")
+    readings = stream_table(spark, data_dir, "gauge_readings")
     sites = read_table(spark, data_dir, "gauge_sites")
     typed = clean(rain_readings(readings, sites), [Field("read_at", "timestamp", pattern=SECOND)])
     checked = flag(typed, {problem(MISSING_KEY, "'read_at'"): "read_at IS NULL"})
@@ -66,7 +65,7 @@ def stream_permit_quarantine(spark: SparkSession, data_dir: str, store_dir: str
     """Split arriving extract lines into a typed table and a quarantine, and say where each went."""
     table = Store(spark, store_dir).table("streamed_permits", PERMIT_FIELDS)
     values = ("units", "roof_area", "applied")
-    stored = catch_up(typed_permits(stream_table(spark, data_dir, "permits", spread_by="row_id")), table)
+    stored = catch_up(typed_permits(stream_table(spark, data_dir, "permits")), table)
     lines = stored.selectExpr("row_id", "'accepted' AS destination", "CAST(NULL AS STRING) AS bad_columns", *values)
     if not table.exists():
         return lines
@@ -95,12 +94,13 @@ def stream_inspection_dedupe(spark: SparkSession, data_dir: str, store_dir: str
 
 
 def stream_readings_bounded_dedupe(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, delay: str = "61 days"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, delay_days: int = 61
 ) -> DataFrame:
-    """Drop re-sent gauge readings, remembering each data point only for ``delay`` after it arrived.
+    """Drop re-sent gauge readings, remembering each data point only for ``delay_days`` around its arrival.
 
-    Gauges send up to 60 days late, so by default no repeat gets through.
+    Gauges send up to 60 days late, so by default no repeat gets through. A data point is never lost,
+    however the stream is batched, and within a batch its earliest delivery is the one kept.
     """
     readings = identified_readings(stream_table(spark, data_dir, "gauge_readings"))
-    table = Store(spark, store_dir).table("streamed_distinct_readings")
-    return catch_up(drop_repeats(readings, DATA_POINT, delay, clock="received_at"), table)
+    table = Store(spark, store_dir).table("streamed_distinct_readings", key=DATA_POINT)
+    return catch_up(readings, table, append_unseen_within(timedelta(delay_days), "received_at", FIRST_DELIVERY))

@@ -6,19 +6,14 @@ recognised and skipped. The stream's checkpoint lies in the table's folder, so t
 drift apart.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from portalworks.functions.sql import quoted
-from portalworks.operators.dedupe import keep_first
-from portalworks.sinks.loads import Bookmarks, append, upsert
-from portalworks.sinks.table import Table, Version
-
-log = logging.getLogger(__name__)
+from portalworks.sinks.loads import append, upsert
+from portalworks.sinks.table import Table
 
 Load = Callable[..., object]
 
@@ -48,29 +43,10 @@ def start_load(
 
 def catch_up(stream: DataFrame, table: Table, load: Load = append) -> DataFrame:
     """Load all that has arrived since the last time, and return the table."""
-    query = start_load(stream, table, load)
-    query.awaitTermination()
-    if late := sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators):
-        log.error("%d rows came too late for their watermark and are not in %s", late, table.root)
+    start_load(stream, table, load).awaitTermination()
     return table.read_or_empty(stream)
 
 
 def upsert_by(order: Sequence[str]) -> Load:
     """A load that merges each batch by the table's key; the greatest row by ``order`` wins."""
     return partial(upsert, order=order)
-
-
-def append_unseen(order: Sequence[str]) -> Load:
-    """A load that appends the first row, by ``order``, of each key that the table lacks.
-
-    The table itself is the memory of the keys, so there is no second copy of them in stream state,
-    and a key that floods a batch is reduced before the shuffle.
-    """
-
-    def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
-        rows = keep_first(batch, table.key, order)
-        if table.exists():
-            rows = rows.join(table.read(), list(table.key), "left_anti").selectExpr(*map(quoted, batch.columns))
-        return append(table, rows, bookmarks=bookmarks)
-
-    return load

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from portalworks.sources.tables import SCHEMAS
 
-JSON_COLUMNS = ("geometry", "details")
+JSON_COLUMNS = ("geometry", "details", "json_value")
 
 
 def arrow_table(schema, rows):

@@ -102,6 +102,16 @@ def test_the_files_of_a_folder_must_share_their_header(store, landing, quoted_li
     assert values(resource_table(store, "p", "r").read()) == ["x", "y"]
 
 
+def test_a_long_header_is_read_to_its_end_and_clashing_addresses_are_refused(store, landing):
+    landing("a.csv", '"' + "x\n" * 150 + '",Path\n1,last')
+    landing("host.example/b.csv", "Path\nx")
+    urls = {"long": "a.csv", "2024": "https://host.example/b.csv?year=2024", "2025": "//host.example/b.csv?year=2025"}
+    resources = {name: {"url": url, "format": "csv", "attributes": [NAME]} for name, url in urls.items()}
+    report = load_datasets(store, {"p": {"resources": resources}}, landing.path, export_formats=())
+    assert values(report, "resource", "error LIKE '%same file'") == [("2024", True), ("2025", True), ("long", None)]
+    assert values(resource_table(store, "p", "long").read()) == ["last"]
+
+
 def test_a_dataset_through_its_life(store, landing):
     attributes = [NAME, {"id": "day", "type": "date", "format": "%m/%d/%Y"}]
     whole = {"url": "whole.json", "format": "json", "attributes": attributes}
@@ -147,6 +157,8 @@ def test_the_command_line(spark, samples, store, landing, tmp_path, capsys):
         assert cli.main(load) == 0
     table = resource_table(store, "parks", "paths")
     cli.main(["restore", table.root, "1"])
+    cli.main(["compact", table.root])
+    assert (table.current().action, table.current().dictionary) == ("compacted", table.version(1).dictionary)
     cli.main(["history", table.root])
     assert values(table.read()) == ["old"] and "restored" in capsys.readouterr().out
 

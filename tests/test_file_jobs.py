@@ -1,6 +1,7 @@
 """The jobs that read landed files, against record-by-record versions in plain Python."""
 
 import calendar
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -26,7 +27,7 @@ from tests.plain import (
     read,
     typed,
 )
-from tests.support import assert_same_rows, query, table_rows, values
+from tests.support import assert_same_rows, land, query, table_rows, values
 
 DAY = "%Y-%m-%d"
 VOTE_COLUMNS = {"last_name": "Last Name", "committee": "Committee", "item_number": "Agenda Item #", "vote": "Vote"}
@@ -85,7 +86,7 @@ def test_zones(spark, data_dir):
     assert_same_rows(feeds.zone_geojson_load(spark, data_dir), expected)
 
 
-def test_asset_pages(spark, data_dir):
+def test_asset_pages(spark, store, data_dir):
     columns = {
         "asset_id": ("asset_id", "int"),
         "location": "location",
@@ -97,7 +98,17 @@ def test_asset_pages(spark, data_dir):
         if properties.get("district") == "North Quay" and (row := typed(properties, columns)):
             x, y = map(float, shape["coordinates"]) if shape else (None, None)
             expected.append(place | row | {"longitude": x, "latitude": y, "geometry": read(shape)})
-    assert_same_rows(assets.asset_feature_pages_load(spark, data_dir), expected)
+    assert_same_rows(assets.asset_feature_pages_load(spark, data_dir, store.root), expected)
+    assert store.table("assets").current().figures == {"without_geometry": sum(not row["geometry"] for row in expected)}
+
+
+@pytest.mark.parametrize("where", ["X < -79", "installed > 0", "type = 'Type'", "lower(`Ward no`) IN ('in') AND x < 0"])
+def test_the_row_filter_sees_typed_properties(spark, tmp_path, where):
+    chosen = {"asset_id": 1, "X": -79.5, "installed": 10**12, "type": "Type", "Ward no": "IN"}
+    others = [{"asset_id": 2, "X": -8.5, "installed": -1, "type": "type"}, {"asset_id": 3, "X": "n/a"}]
+    body = json.dumps({"features": [{"properties": properties} for properties in (chosen, *others)]})
+    land(tmp_path, "landed_files", ("assets/a/page-0.json", "assets", datetime(2026, 1, 1), 1, body))
+    assert values(assets.asset_feature_pages_load(spark, tmp_path, where=where), "asset_id") == [1]
 
 
 def facility_statuses(data_dir):
@@ -334,7 +345,7 @@ def attribute_of(declared):
 
 def load_outcome(entry, body):
     checked = [attribute for attribute in entry["attributes"] if not attribute["is_geometry"]]
-    is_sound = entry["attributes"] and all(a["is_typed"] and a["source"] is not None for a in checked)
+    is_sound = entry["attributes"] and all(a["is_typed"] and a["source"] is not None for a in entry["attributes"])
     if not is_sound or entry["format"] not in ("csv", "json", "geojson"):
         return "bad_config", None
     if entry["format"] == "csv":
@@ -390,6 +401,39 @@ def test_configured_cells(spark, data_dir):
     assert_same_rows(configured.configured_csv_cells(spark, data_dir), expected)
 
 
+def stored_geometry(record):
+    if "geometry" in record:
+        return read(record["geometry"])
+    usual = ("long|lng|longitude|x|x coordinate|point_x|lon", "lat|latitude|y|y coordinate|point_y")
+    names = ([name for name in record if re.fullmatch(choice, name, re.I)] for choice in usual)
+    position = [read(record[found[-1]], "float") if found else None for found in names]
+    return None if BAD in position else point(*position)
+
+
+def stored_cells(entry, body):
+    is_map = entry["format"] == "geojson"
+    path = "$.features" if is_map else entry["jsonpath"]
+    for record_no, found in enumerate(csv_table(body)[1] if entry["format"] == "csv" else json_records(body, path), 1):
+        record = as_object(found.get("properties")) if is_map else found
+        for number, attribute in enumerate(entry["attributes"], 1):
+            row = {"record_no": record_no, "attribute_no": number, "column_name": attribute["name"]}
+            row |= dict.fromkeys(("json_value", "geometry", "longitude", "latitude"))
+            row |= cell(None if attribute["is_geometry"] else record[attribute["source"]], *attribute["rule"])
+            if attribute["is_geometry"]:
+                row["geometry"] = read(found.get("geometry")) if is_map else stored_geometry(record)
+                if (shape := json.loads(row["geometry"] or "{}")).get("type") == "Point":
+                    row["longitude"], row["latitude"] = map(float, shape["coordinates"])
+            elif attribute["rule"][0] == "json":
+                row |= {"json_value": row["text_value"], "text_value": None}
+            yield {name: value for name, value in row.items() if name != "state"}
+
+
+def test_configured_records_are_read_back_as_they_were_declared(spark, data_dir):
+    loaded = (resource for resource in declared_resources(data_dir) if load_outcome(*resource[1:])[0] == "loaded")
+    expected = [key | row for key, entry, body in loaded for row in stored_cells(entry, body)]
+    assert_same_rows(configured.configured_resource_records(spark, data_dir), expected)
+
+
 def test_declared_columns(spark, data_dir):
     expected = [
         key | {"attribute_no": number, "path": entry["url"], "column_name": attribute["source"]}

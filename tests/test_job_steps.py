@@ -1,10 +1,8 @@
 """What jobs do besides returning a result: reruns, reports, quarantines and restarts."""
 
-import csv
 import json
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +17,6 @@ from portalworks.plans.stale_exports import stale_exports_refresh
 from portalworks.plans.tickets import ticket_status_history
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
-from portalworks.sinks.exports import read_exported
 from portalworks.sinks.loads import LoadFailed
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sources.registry import Registry
@@ -49,7 +46,8 @@ def record(resource_id, **cells):
 
 
 def declared(*names):
-    attributes = [{"source_name": "N", "target_name": "count", "type": "int", "notes": "Trees"}, {"id": "geometry"}]
+    count = {"source_name": "N", "target_name": "count", "type": "int", "notes": "Trees"}
+    attributes = [count, {"id": "geometry", "type": "text"}]
     entries = [{"name": name, "format": "csv", "url": f"sources/{name}", "attributes": attributes} for name in names]
     return {"config_id": 1, "package_name": "trees", "engine": "declared", "resources": entries}
 
@@ -67,18 +65,51 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     assert actions["same"] == actions["reordered"] == "unchanged"
     assert (actions["edited"], actions["broken"]) == ("replaced", "failed")
     assert resources.records.current().rows_read == 4
-    assert values(list_problems(resources.records.quarantine(), "record_no")) == [(2, "bad_value", "N", "x")]
+    assert values(list_problems(resources.quarantine(), "record_no")) == [(2, "bad_value", "N", "x")]
     problems = configured.configured_resource_problems(spark, tmp_path / "second")
     assert values(problems) == [(1, 4, "bad_value", "N", 1, 2, "x")]
 
     resources.compact()
     assert resources.records.read().count() == 5
-    assert values(resources.read("1/1/same")) == [(1, '{"type":"Point","coordinates":[2.0,3.0]}')]
+    assert values(resources.read("1/same/1")) == [(1, '{"type":"Point","coordinates":[2.0,3.0]}')]
     assert [
-        values(resources.read(key), "count") for key in ("1/3/edited", "1/4/broken", "1/5/absent")
+        values(resources.read(key), "count") for key in ("1/edited/1", "1/broken/1", "1/absent/1")
     ] == [[], [1], [1]]
 
 
+def test_moving_inserting_and_removing_entries_affects_no_other(spark, store, tmp_path):
+    def load(night, names, **bodies):
+        land(tmp_path / night, "job_configs", declared(*names))
+        land(tmp_path / night, "landed_files", *(file(f"sources/{name}", body) for name, body in bodies.items()))
+        configured.configured_resources_load(spark, tmp_path / night, store.root)
+        return values(resources.state.read(), "resource_key", "entry_no", "action")
+
+    resources = ResourceStore(store)
+    load("1", ["a", "b", "gone", "a"], a="N\n1", b="N\n2", gone="N\nx")
+    second = {"new": "N\n3", "a": "N\n1", "b": "N\n4\ny"}
+    assert load("2", ["new", "b", "a", "a"], **second) == [
+        ("1/a/1", 3, "unchanged"), ("1/a/2", 4, "unchanged"), ("1/b/1", 2, "failed"), ("1/new/1", 1, "created")
+    ]
+    files = data_files(resources.records)
+    assert ("1/b/1", 2, "failed") in load("3", ["new", "b", "a", "a"], **second)
+    assert data_files(resources.records) == files
+    assert values(resources.current_records(), "cells[0]") == ["1", "1", "2", "3"]
+    assert values(list_problems(resources.quarantine()), "raw_value") == ["y"]
+
+    load("4", ["b"], **second)
+    assert values(resources.records.read(), "cells[0]") == ["2"] and resources.quarantine().count() == 1
+
+
+def test_trusted_file_times_spare_reading_the_bodies(spark, store, tmp_path):
+    counts = []
+    for night, time in enumerate((AS_OF, AS_OF, NEXT_DAY)):
+        land(tmp_path / str(night), "job_configs", declared("a"))
+        land(tmp_path / str(night), "landed_files", file("sources/a", "N" + "\n1" * night, time))
+        outcomes = configured.configured_resources_load(spark, tmp_path / str(night), store.root, trust_file_times=True)
+        counts += values(outcomes, "row_count")
+    assert counts == [0, 0, 2]
+
+
 def test_a_night_resumes_where_it_stopped_and_the_next_has_little_to_do(spark, store, tmp_path, monkeypatch):
     land(tmp_path, "job_configs", declared("old", "new", "bad"))
     bodies = {"sources/old": "N\n1\n2", "sources/new": "N\n3", "sources/bad": "N\nx", "words/list": "count"}
@@ -103,6 +134,10 @@ def test_a_night_resumes_where_it_stopped_and_the_next_has_little_to_do(spark, s
     summary = nightly_portal_refresh(spark, tmp_path, store.root, NEXT_DAY).drop("lowest_score")
     assert values(summary) == [("benches", None, 0, 0, 0, 0, 1, 0), ("trees", "2026-09-01T00:00:00", 0, 0, 1, 0, 0, 2)]
 
+    # The failure of a resource without a file tonight is not tonight's.
+    night = Night(store, tmp_path, NEXT_DAY + timedelta(1))
+    assert values(night.summary(), "resources_failed") == [0, 0]
+
 
 def test_a_night_accounts_for_every_package_and_resource(spark, store, data_dir):
     summary = nightly_portal_refresh(spark, data_dir, store.root)
@@ -113,28 +148,16 @@ def test_a_night_accounts_for_every_package_and_resource(spark, store, data_dir)
     assert set(values(store.table("export_index").read(), "status")) == {"exported"}
 
 
-def test_exports_hold_the_declared_cells_and_other_packages_keep_theirs(spark, store, tmp_path):
-    awkward = 'a,"b"\r\nc'
-    for name in ("first", "second"):
-        land(tmp_path / name, "packages", package(name, stored("r", "x", "y", "x"), stored("empty", "z")))
-        land(tmp_path / name, "store_records", record("r", y=awkward, stray="1"))
-        assert values(stale_exports_refresh(spark, tmp_path / name, store.root), "exported_rows") == [0, 1]
-    folders = dict(values(store.table("export_index").read(), "package", "folder"))
-    assert folders["first"] != folders["second"]
-    lines = [line for path in Path(folders["first"]).glob("csv/part-*") for line in csv.reader(path.open(newline=""))]
-    assert sorted(line[1:] for line in lines) == [
-        ["1", "header", "x", "y"], ["1", "record", "", awkward], ["2", "header", "z"]
-    ]
-    objects = "".join(path.read_text() for path in Path(folders["first"]).glob("json/part-*"))
-    assert json.loads(objects)["record"] == {"x": None, "y": awkward}
-    assert values(read_exported(spark, folders["first"], "first", 1, ["x", "y"])) == [(None, awkward)]
-
-
-def test_an_extract_without_a_declared_column_is_not_loaded(spark, samples, tmp_path):
-    lacking = pq.read_table(samples / "sf0.001/permits.parquet").drop_columns("units")
-    pq.write_table(lacking, tmp_path / "permits.parquet")
-    with pytest.raises(MissingColumns, match="units"):
-        permits.permit_typed_load(spark, tmp_path)
+@pytest.mark.parametrize("lacking", range(3))
+def test_an_extract_without_a_declared_column_is_not_loaded(spark, store, samples, tmp_path, lacking):
+    lines = pq.read_table(samples / "sf0.001/permits.parquet").drop_columns("extract_date")
+    for day in range(3):
+        folder = tmp_path / "a b/permits.parquet" / f"extract_date=2026-01-0{day + 1}"
+        folder.mkdir(parents=True)
+        pq.write_table(lines.drop_columns("units") if day == lacking else lines, folder / "lines.parquet")
+    with pytest.raises(MissingColumns, match=f"2026-01-0{lacking + 1}/lines.parquet has no column 'units'$"):
+        extracts.change_aware_load(spark, tmp_path / "a b", store.root)
+    assert not data_files(store)
 
 
 @pytest.mark.parametrize(
@@ -238,6 +261,14 @@ def test_rainfall_rewrites_only_recent_years_and_nothing_on_a_rerun(spark, store
     assert values(store.table("rainfall_skipped_sites").read(), "reason") == ["no_rainfall_channel", "unknown_site"]
 
 
+def test_rainfall_after_the_mark_is_found_in_any_spelling(spark, tmp_path):
+    land(tmp_path, "gauge_sites", {"site_id": 1, "channels": [{"id": "c", "name": "rainfall"}]})
+    days = ["2025-3-5", "2025/03/05", "2025-03-6", "2025-03/05", "2025-10-1", "2025-3-4", "2025/02/28"]
+    land(tmp_path, "gauge_readings", (1, "c", "2025-03-05T00:00:00", 0.0, datetime(2025, 3, 5)))
+    land(tmp_path, "gauge_readings", *((1, "c", f"{day}t1:00:00", 1.0, datetime(2026, 1, 1)) for day in days))
+    assert values(rainfall.rainfall_incremental_append(spark, tmp_path), "sum(rainfall)") == [5]
+
+
 def test_the_latest_api_day_is_replaced_not_doubled(spark, store, tmp_path):
     def run(day):
         loaded = api_usage_incremental_load(spark, tmp_path, store.root, [datetime(2026, 2, day)])
@@ -273,6 +304,18 @@ def test_archived_periods_are_left_alone(spark, store, tmp_path):
     assert periods == [["monthly to 2026-04-30"], ["monthly to 2026-08-31"]]
 
 
+def test_a_period_of_only_bad_rows_is_quarantined_once(spark, store, tmp_path):
+    bad_views = VIEWS.replace("a,1", "a,y")
+    land(tmp_path, "packages")
+    land(tmp_path, "landed_files", file("page_views/s/monthly/202608/r.csv", bad_views))
+    land(tmp_path, "landed_files", file("downloads/202608/r.csv", "URL Clicked,Clicks\na,z"))
+    for _ in range(2):
+        assert page_views_archive_refresh(spark, tmp_path, store.root).isEmpty()
+        assert download_clicks_monthly_load(spark, tmp_path, store.root).isEmpty()
+    assert values(list_problems(store.table("page_views").quarantine()), "raw_value") == ["x", "y"]
+    assert values(list_problems(store.table("download_clicks").quarantine()), "raw_value") == ["z"]
+
+
 def test_mirrored_files_are_skipped_the_next_time(spark, store, tmp_path):
     entries = [{"name": name, "url": f"uploads/{name}"} for name in ("new", "changed", "lost")]
     land(tmp_path, "job_configs", {"config_id": 1, "package_name": "a", "engine": "upload", "resources": entries})
@@ -320,6 +363,8 @@ def test_scores_reach_the_history_once_and_to_three_decimals(spark, store, tmp_p
     history = store.table("quality_scores")
     assert (values(history.read(), "score"), values(history.quarantine(), "resource_no")) == ([0.881], [2])
     assert history.current().figures == {"packages": 1, "resources": 1}
+    land(tmp_path, "packages", package("unscored", stored("empty", "x")))
+    assert values(quality.quality_by_division(spark, tmp_path), "packages", "scored", "not_scored") == [(1, 1, 2)]
     assert [
         quality.quality_scores_run(spark, tmp_path, as_of=NEXT_DAY, force=f).count() for f in (False, True)
     ] == [0, 1]

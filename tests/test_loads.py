@@ -7,9 +7,10 @@ import pytest
 from pyspark import TaskContext
 
 from portalworks import Field, Store, Table
+from portalworks.operators import joins
 from portalworks.operators.clean import clean
 from portalworks.operators.quarantine import list_problems
-from portalworks.sinks import loads
+from portalworks.sinks import loads, upkeep
 from portalworks.sinks.exports import export_table
 from portalworks.sinks.loads import LoadFailed, append, publish, replace_partitions, restore, truncate, upsert
 from portalworks.sinks.snapshots import restore_snapshot, take_snapshot
@@ -136,9 +137,44 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, store, lines):
     assert values(table.read().where("k = '007'"), "input_file_name()") == kept
 
 
-@pytest.mark.parametrize("large_table_rows", [loads.LARGE_TABLE_ROWS, 1])
-def test_upserts_update_insert_and_can_be_repeated(store, lines, monkeypatch, large_table_rows):
-    monkeypatch.setattr(loads, "LARGE_TABLE_ROWS", large_table_rows)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 0)
+
+
+def test_merging_prefers_newer_then_incoming_then_later_rows(spark, store, either_join):
+    table, schema = store.table("t", key=["k"]), "k INT, at INT, v STRING"
+    upsert(table, frame(spark, schema, (1, 5, "kept"), (2, 5, "old"), (3, 5, "alone"), (None, 5, "old")), ["at"])
+    lines = [(1, 4, "late", 1), (2, 5, "first", 2), (2, 5, "last", 3), (4, 1, "new", 4), (None, 6, "new", 5)]
+    assert upsert(table, frame(spark, f"{schema}, line INT", *lines), ["at"], ["line"]).rows.row_count == 5
+    assert values(table.read()) == [(None, 6, "new"), (1, 5, "kept"), (2, 5, "last"), (3, 5, "alone"), (4, 1, "new")]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_an_upsert_rewrites_only_the_file_with_the_changed_row(spark, store, setting, partition_by):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = store.table("a 100% table", key=["id"], partition_by=partition_by)
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id", "concat('a/ ', id % 2) AS part", "0 AS v")
+    upsert(table, rows)
+    before = set(table.read().inputFiles())
+    changed = rows.selectExpr("id", "part", "IF(id = 7, 1, 0) AS v")
+    assert upsert(table, changed).figures == {"inserted": 0, "files_rewritten": 1}
+    assert len(before) >= 8 and len(before - set(table.read().inputFiles())) == 1
+    assert values(table.read()) == values(changed)
+    files = data_files(table)
+    assert upsert(table, changed).action == "unchanged" and data_files(table) == files
+
+
+def test_many_appends_leave_few_folders(store, lines, monkeypatch):
+    monkeypatch.setattr(upkeep, "MOST_LOADS", 3)
+    table, batch = store.table("t", partition_by=["k"]), lines(("a", "1"), ("b", "x"))
+    runs = [append(table, batch) for _ in range(20)]
+    assert max(len(content.folders) for run in runs for content in (run.rows, run.rejects)) == 3
+    assert values(table.read()) == [("a", 1)] * 20 and table.quarantine().count() == 20
+
+
+def test_upserts_update_insert_and_can_be_repeated(store, lines, either_join):
     table = store.table("t", FIELDS, key=["k"])
     assert upsert(table, lines(("a", "1"), ("b", "5"), ("d", "1")), ["n"]).key == ["k"]
     update = lines(("a", "2"), ("a", "3"), ("b", "4"), ("c", "1"), ("d", "x"), ("d", "y"))

@@ -1,21 +1,24 @@
 """Properties of the plans that matter on a cluster, checked on small data."""
 
 import re
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from portalworks.operators.dedupe import keep_first, merge
+from portalworks.fields import Field
+from portalworks.operators.dedupe import keep_first
 from portalworks.operators.joins import flag_matches, unmatched
 from portalworks.plans import permits, quality, tickets
+from portalworks.plans.catalogue import read_public_packages, stored_tables
 from portalworks.plans.feeds import council_votes
-from portalworks.session import checkpointed, shared_folder
+from portalworks.session import checkpointed, measured_checkpoint, shared_folder
+from portalworks.sinks import loads
 from portalworks.sinks.loads import publish
-from portalworks.sources import footers
+from portalworks.sources import records
 from portalworks.sources.configured import csv_cell_values, typed_records
+from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_feed, read_table
-from tests.support import frame, land, values
+from tests.support import frame, values
 
 ATTRIBUTES = "ARRAY<STRUCT<id STRING, source_name STRING, target_name STRING, type STRING, format STRING>>"
 
@@ -53,9 +56,37 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot, plan):
     assert "partial_min_by" in below and "Window" not in above
 
 
-def test_a_small_update_does_not_shuffle_the_untouched_rows(hot, plan):
-    merged = plan(merge(hot, hot.where("id = 7"), ["k"], ["id"], broadcast_keys=True))
-    assert "Exchange hashpartitioning" not in merged.split("LeftAnti")[1]
+def test_a_small_update_does_not_shuffle_the_stored_rows(store, hot, plan, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, plans = store.table("t", key=["id"]), []
+    loads.upsert(table, hot)
+
+    def explained(rows, **aggregates):
+        plans.append(plan(rows))
+        return measured_checkpoint(rows, **aggregates)
+
+    monkeypatch.setattr(loads, "measured_checkpoint", explained)
+    loads.upsert(table, hot.where("id = 7"))
+    assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
+def test_only_the_records_of_due_tables_are_unfolded_and_only_once(spark, samples, plan):
+    packages = quality.due_for_scoring(read_public_packages(spark, samples / "sf0.01"), full_run=False)
+    records = read_table(spark, samples / "sf0.01", "store_records")
+    steps = plan(quality.table_columns(stored_tables(packages, with_fields=True), records))
+    assert steps.count("store_records.parquet") == 1
+    assert "LeftSemi" in steps.partition("map_entries(record")[2].partition("store_records.parquet")[0]
+
+
+def test_only_a_large_landed_file_is_shared_among_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(records, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(records, "RECORDS_PER_CHUNK", 7)
+    bodies = ((size, "\n".join(["n", *map(str, range(1, size + 1))])) for size in (20, 100))
+    rows = read_csv(frame(spark, "size INT, body STRING", *bodies), [Field("n")])
+    assert values(rows, "size", "record_no", "int(n)") == [(size, n, n) for size in (20, 100) for n in range(1, size + 1)]
+    tasks = [size for size, _ in set(values(rows, "size", "spark_partition_id()"))]
+    assert tasks.count(20) == 1 < tasks.count(100)
 
 
 def test_the_records_of_one_large_file_are_typed_by_several_tasks(spark, setting):
@@ -93,14 +124,6 @@ def test_a_partitioned_table_is_read_only_where_asked(spark, store, plan):
     assert re.search(r"PartitionFilters: \[.*= 2025", plan(table.read().where("year = 2025")))
 
 
-def test_only_an_input_with_few_row_groups_is_dealt_out(spark, tmp_path, plan, monkeypatch):
-    monkeypatch.setattr(footers, "MIN_BYTES_PER_TASK", 1)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    for is_dealt_out in (True, False):
-        land(tmp_path, "permits", {"row_id": 1, "extract_date": date(2026, 1, 1)})
-        assert ("Exchange" in plan(read_table(spark, tmp_path, "permits", spread_by="row_id"))) == is_dealt_out
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert values(checkpointed(spark.range(2))) == [0, 1]
     assert spark.conf.get("spark.checkpoint.dir", shared_folder(spark)) in spark.sparkContext.getCheckpointDir()

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from portalworks.operators.quarantine import list_problems
 from portalworks.sinks.loads import append
+from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Table
+from portalworks.sources import tables
 from portalworks.sources.tables import read_table, stream_table
 from portalworks.streaming import jobs
-from portalworks.streaming.dedupe import drop_repeats
 from portalworks.streaming.sinks import catch_up
 from tests.support import land, query, values
 
@@ -69,27 +70,30 @@ def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, st
     ]
 
 
-def test_keys_are_forgotten_after_the_delay(spark, store, tmp_path, caplog):
+def test_keys_are_forgotten_after_the_delay_but_no_row_is_too_late(spark, store, tmp_path):
     arrivals = [[reading("a")], [reading("a", 2.0, 2), reading("b", 1.0, 20)], [reading("a", 3.0, 21), reading("late")]]
     for readings in arrivals:
         land(tmp_path, "gauge_readings", *readings)
-        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay="3 days")
-    assert values(kept, "read_at", "value") == [("a", 1), ("a", 3), ("b", 1)]
-    assert "1 rows came too late" in caplog.text
+        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay_days=3)
+    assert values(kept, "read_at", "value") == [("a", 1), ("a", 3), ("b", 1), ("late", 1)]
 
 
-def test_on_the_streams_own_clock_no_row_is_late(spark, store, tmp_path):
-    for readings in ([reading("a", 1.0, 30)], [reading("a"), reading("old")]):
+def test_the_earliest_delivery_in_a_batch_is_kept(spark, store, tmp_path):
+    for readings in ([reading("a", 2.0, 30), reading("a", 3.0, 29)], [reading("a"), reading("old")], [reading(None)]):
         land(tmp_path, "gauge_readings", *readings)
-        stream = drop_repeats(stream_table(spark, tmp_path, "gauge_readings"), ["read_at"], "1 day")
-        kept = catch_up(stream, store.table("t"))
-    assert values(kept, "read_at") == ["a", "old"]
+        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root)
+    assert values(kept, "read_at", "value") == [("a", 3), ("old", 1)]
 
 
-def test_every_data_point_gets_through_once(spark, data_dir):
+@pytest.mark.parametrize("batch_bytes, batches", [(1 << 30, 1), (1, 3)])
+def test_every_data_point_gets_through_once(spark, store, data_dir, tmp_path, monkeypatch, batch_bytes, batches):
+    monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", batch_bytes)
+    by_site = read_table(spark, data_dir, "gauge_readings").repartition(3, "site_id")
+    by_site.write.parquet(f"{tmp_path}/gauge_readings.parquet")
     points = "SELECT DISTINCT site_id, channel_id, read_at FROM gauge_readings WHERE channel_id || read_at IS NOT NULL"
-    kept = values(jobs.stream_readings_bounded_dedupe(spark, data_dir), "site_id", "channel_id", "read_at")
+    kept = values(jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root), "site_id", "channel_id", "read_at")
     assert kept == sorted(tuple(row.values()) for row in query(data_dir, points))
+    assert store.table("streamed_distinct_readings").current().number == batches
 
 
 def test_an_older_line_in_a_later_batch_does_not_win(spark, store, tmp_path):
@@ -121,13 +125,15 @@ def test_late_readings_are_stored_by_year_and_timeless_ones_set_aside(spark, sto
 
 
 def test_a_configured_resource_follows_its_newest_file(spark, store, tmp_path):
-    entries = [{"url": name, "format": "csv", "attributes": [{"id": "n", "type": "int"}]} for name in "ab"]
+    entries = [{"url": name, "format": "csv", "attributes": [{"id": "n", "type": "int"}]} for name in "abc"]
     land(tmp_path, "job_configs", {"config_id": 1, "engine": "declared", "resources": entries})
-    for arrivals in ([("a", 1, "n"), ("b", 1, "n\n1")], [("a", 3, "n\n1\n2"), ("a", 2, "n\nx")]):
+    first = [("a", 1, "n"), ("b", 1, "n\n1"), ("c", 1, "n\ny")]
+    for arrivals in (first, [("a", 3, "n\n1\n2"), ("a", 2, "n\nx")], [("a", 2, "n\n9")]):
         files = ((path, "sources", datetime(2026, 1, day), 1, body) for path, day, body in arrivals)
         land(tmp_path, "landed_files", *files)
         outcomes = jobs.stream_configured_resources_load(spark, tmp_path, store.root)
-    assert values(outcomes) == [(1, 1, "loaded", 2), (1, 2, "loaded", 1)]
+    assert values(outcomes) == [(1, 1, "loaded", 2), (1, 2, "loaded", 1), (1, 3, "bad_value", None)]
+    assert values(list_problems(ResourceStore(store).quarantine()), "raw_value") == ["y"]
 
 
 def test_refused_files_are_recorded_and_old_files_are_still_new(spark, store, tmp_path):
