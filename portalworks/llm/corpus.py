@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalworks.frames import summarise
-from portalworks.llm.scratch import Scratch
+from portalworks.llm.scratch import Scratch, stored
 
 # As many 64-bit ids make a hash table of some tens of megabytes.
 MOST_BROADCAST_IDS = 1_000_000
@@ -50,8 +50,8 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not in a stored table."""
-    ids = broadcast_if_few(rejected.select("doc_id")).alias("rejected")
+    """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
+    ids = broadcast_if_few(stored(rejected.select("doc_id").distinct())).alias("rejected")
     return one_row_per_id(docs).alias("docs").join(ids, F.expr("docs.doc_id = rejected.doc_id"), "left_anti")
 
 

@@ -78,7 +78,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """The documents without a leak, with all their columns."""
-    return without_documents(docs, stored(find_leaks(docs, benchmark, criteria).select("doc_id").distinct()))
+    return without_documents(docs, find_leaks(docs, benchmark, criteria))
 
 
 def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:

@@ -66,7 +66,7 @@ def exact_duplicates(docs: DataFrame, *, most_filter_bytes: int = MOST_FILTER_BY
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    return without_documents(docs, stored(exact_duplicates(docs).where("NOT kept").select("doc_id")))
+    return without_documents(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def screen(digests: DataFrame, words: int) -> DataFrame:

@@ -11,7 +11,7 @@ end like it, which also gives a class to words that were never seen. Either is c
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +88,7 @@ def train_class_model(
     """
     texts = document_texts(docs).select("text")
     vocabulary = stored(_word_counts(texts))
-    short = vocabulary.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-    frequent = short.orderBy(F.desc("count"), "word").limit(broadcast_words).toArrow().combine_chunks()
+    frequent = _most_frequent(vocabulary, broadcast_words)
     own = frequent.filter((pc.field("count") >= least_own_count) & (pc.field("word") != END))[:own_units]
     units = Units(pa.array([END, *own["word"].to_pylist()]), ending_units)
 
@@ -106,9 +105,8 @@ def train_class_model(
     tokens, distinct = _class_sizes(vocabulary, classes_of, n_classes)
     # The end's class has no other member, known or unknown.
     sizes = np.concatenate((tokens[:1], tokens[1:] + distinct[1:])) + 1
-    return ClassModel(
-        vocabulary, frequent, units, classes, np.log10(transitions), np.log10(sizes), int(sum(tokens)), int(sum(distinct))
-    )
+    totals = int(tokens.sum()), int(distinct.sum())
+    return ClassModel(vocabulary, frequent, units, classes, np.log10(transitions), np.log10(sizes), *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -172,6 +170,16 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return summarise(map_slices(texts, count, "word STRING, count LONG", _SLICE_BYTES), "word", count="sum(count)")
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words, the most frequent first, chosen by a histogram of the counts."""
+    short = vocabulary.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((number for (number, _), total in zip(histogram, totals) if total > limit), -1)
+    return short.where(level > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _grams(symbols: np.ndarray, offsets: np.ndarray, base: int, order: int) -> np.ndarray:
     """Each symbol and those before it as the digits of one number, with zeros before the start of a text."""
     grams, places = symbols.astype(np.int64), ranges(0, np.diff(offsets))

@@ -28,7 +28,7 @@ from portalworks.frames import summarise
 from portalworks.llm.arrays import offsets_of, owners, ranges
 from portalworks.llm.corpus import document_texts, row_texts, without_documents
 from portalworks.llm.identity_terms import Swapper
-from portalworks.llm.scratch import Scratch, stored
+from portalworks.llm.scratch import Scratch
 from portalworks.llm.tasks import map_partitions, map_slices, slices
 from portalworks.llm.words import Words, hash_words, split_words
 
@@ -94,9 +94,11 @@ def train_toxicity_model(
     there is nothing to learn, and every text gets the smoothed share of toxic examples.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = summarise(known, "doc_id", label="max(toxic)").orderBy(F.xxhash64("doc_id")).limit(most_examples)
+    known = summarise(known, "doc_id", label="max(toxic)")
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count())))
+    chosen = known.where(lot < most_examples).orderBy(lot, "doc_id").limit(most_examples)
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.table(document_texts(docs).join(F.broadcast(chosen), "doc_id"))
+        examples = scratch.table(document_texts(docs).join(F.broadcast(chosen), "doc_id").hint("rebalance"))
         total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if toxic in (0, total):
             nothing = Features(np.empty(0, np.int64), np.empty(0))
@@ -129,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    return without_documents(docs, stored(score_toxicity(docs, model).where(F.col("score") >= threshold)))
+    return without_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
 
 
 def _choose_features(examples: DataFrame, limit: int, scratch: Scratch) -> Features:
