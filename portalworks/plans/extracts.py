@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.frames import derive, report_rows, summarise, union_all
+from portalworks.frames import derive, report_rows
 from portalworks.functions.sql import is_one_of, literal, mapped
 from portalworks.operators.diff import keyed_diff, row_diff
 from portalworks.operators.fingerprint import fingerprints
@@ -82,24 +82,24 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def content_addressed_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Back up each extract's raw text under a name derived from its content, each content once."""
     backups = Store(spark, store_dir).substore("permit_backups")
-    report, first_seen = [report_rows(spark, [], _BACKUP_LOG)], {}
+    report, first_seen = [], {}
     permits = read_permits(spark, data_dir)
     # One pass fingerprints all extracts, and yields a row for each day.
     per_extract = fingerprints(permits, by=[EXTRACT], ignore=["row_id"])
     for day, _, content_id in sorted(per_extract.collect()):
         snapshot = take_snapshot(backups, delivered_on(permits, EXTRACT, day).drop(*LINE_ID), known_id=content_id)
         stored = snapshot.table.read()
-        line = summarise(
-            stored,
-            extract_date=literal(day),
-            snapshot_id=literal(snapshot.id),
-            first_seen=literal(first_seen.setdefault(snapshot.id, day)),
-            written=literal(snapshot.written),
-            row_count="count(*)",
-            column_count=literal(len(stored.columns)),
+        report.append(
+            {
+                "extract_date": day,
+                "snapshot_id": snapshot.id,
+                "first_seen": first_seen.setdefault(snapshot.id, day),
+                "written": snapshot.written,
+                "row_count": stored.count(),
+                "column_count": len(stored.columns),
+            }
         )
-        report.append(line)
-    return union_all(report)
+    return report_rows(spark, report, _BACKUP_LOG)
 
 
 def _consecutive(permits: DataFrame) -> tuple[DataFrame, DataFrame]:
