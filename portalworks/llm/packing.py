@@ -16,7 +16,7 @@ from portalworks.llm.scratch import stored
 from portalworks.llm.tasks import map_slices
 from portalworks.llm.tokenizing import SharedTokenizer
 
-PIECES_PER_SALT = 1_000_000
+LEAST_SALTS, PIECES_PER_SALT = 32, 1_000_000
 _SLOTS = "length LONG, first_rank LONG, places LONG, each LONG, first_sequence LONG, first_offset LONG, fixed BOOLEAN"
 
 
@@ -45,7 +45,7 @@ def pack_documents(
         counts[length] = count
     # A few rows for each length, however many pieces there are.
     slots = F.broadcast(docs.sparkSession.createDataFrame(list(_slots(*plan_bins(counts))), _SLOTS))
-    ranked = _ranked_by_length(pieces, salts=max(1, math.ceil(counts.max() / pieces_per_salt)))
+    ranked = _ranked_by_length(pieces, salts=max(LEAST_SALTS, math.ceil(counts.max() / pieces_per_salt)))
     return (
         ranked.join(slots, "length")
         .where("rank >= first_rank AND rank < first_rank + places")

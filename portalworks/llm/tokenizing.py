@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, with each distinct word encoded only once."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -14,17 +15,22 @@ from tokenizers import Tokenizer
 
 from portalworks.llm.arrays import pack, unpack
 
-MOST_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
-
-_BYTES = np.arange(256)
-_IS_BLANK = np.isin(_BYTES, list(b" \t\n\r"))
-_IS_STOP = np.isin(_BYTES, list(b".,"))
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
+MOST_REMEMBERED_WORDS = 1_500_000
+_TEXTS_PER_CALL = 256
+# Words of letters alone are encoded many at a time, with this digit after each to tell where it ends.
+_PLAIN_WORD, _WORD_END = r"^ ?\pL+$", "7"
+
+_BLANK, _LINE_BREAK, _MARK, _LETTER, _WORD_START = (1 << bit for bit in range(5))
+_ROLES = np.zeros(256, np.uint8)
+_ROLES[list(b" \t\n\r")] |= _BLANK
+_ROLES[list(b"\n")] |= _LINE_BREAK
+# Punctuation, except what contractions and the names of special tokens are written with.
+_ROLES[list(b'.,;:!?"()#$%&*+=@~^')] |= _MARK
+_ROLES[list(string.ascii_letters.encode())] |= _LETTER | _WORD_START
 # In UTF-8, white space beyond ASCII begins with one of the four excepted bytes.
-_BEGINS_WORD = _IS_LETTER | ((_BYTES >= 0xC2) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3]))
+_ROLES[[byte for byte in range(0xC2, 256) if byte not in (0xC2, 0xE1, 0xE2, 0xE3)]] |= _WORD_START
 # A text with every kind of cut, to find out whether a tokenizer merges across any of them.
-_PROBE = "It's one of the U.S. words,and  then.\n\nÉté à 12 h,\r\n\tin the.com  x.\" Ende.\nA .b,, of the\n"
+_PROBE = "It's one of the U.S. words,and  then.\n\nÉté à 12 h,\r\n\tin the.com  x.\" Ende.\nA .b,, f(x)!? of the\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,6 +73,7 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._word_end = tokenizer.encode(_WORD_END, add_special_tokens=False).ids
         probe = pa.array([_PROBE])
         self.by_words = np.array_equal(self._encode_by_words(probe)[0], self._encode_each(probe).flatten())
 
@@ -93,25 +100,37 @@ class WordEncoder:
         places = np.full(len(words), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, other])
         places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(words.take(new))])
+        ids = pa.concat_arrays([self._ids, self._encode_plain(words.take(plain)), self._encode_each(words.take(other))])
         self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(places)
 
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        lines = [_WORD_END.join([*some, ""]) for some in batched(words.to_numpy(zero_copy_only=False), 64)]
+        ids = self._encode_each(pa.array(lines, pa.string())).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._word_end))
+        if len(self._word_end) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encode, parts = self._tokenizer.encode_batch_fast, [self._ids[:0]]
-        for some in batched(texts.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
             parts.append(pa.array([one.ids for one in encode(some, add_special_tokens=False)], self._ids.type))
         return pa.concat_arrays(parts)
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts meet, before the blank ahead of a word, after a line break and between a word and a stop."""
-    cut = np.zeros(len(data) + 1, bool)
+    """Where texts meet, before the blank ahead of a word, after a line break and between a word and a mark."""
+    roles, cut = _ROLES.take(data), np.zeros(len(data) + 1, bool)
+    before, after = roles[:-1], roles[1:]
     cut[offsets] = True
-    word_follows = _BEGINS_WORD.take(data[1:]) & ~cut[1:-1]
-    cut[:-2] |= _IS_BLANK.take(data[:-1]) & word_follows
-    cut[1:-1] |= ((data[:-1] == ord("\n")) & word_follows) | (_IS_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:]))
+    word_follows = (after & _WORD_START > 0) & ~cut[1:-1]
+    cut[:-2] |= (before & _BLANK > 0) & word_follows
+    cut[1:-1] |= ((before & _LINE_BREAK > 0) & word_follows) | ((before & _LETTER > 0) & (after & _MARK > 0))
     return np.flatnonzero(cut)
 
 

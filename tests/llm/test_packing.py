@@ -92,7 +92,7 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 def test_odd_documents_and_a_hot_length_are_packed_and_assembled(spark, tokenizer):
     texts = {1: prose(1, 3000), 2: None, 3: "", -4: " \n", 5: "a " * 31, 6: "a " * 32}
     texts |= {doc_id: "the same three" if doc_id % 2 else prose(doc_id, doc_id % 9) for doc_id in range(10, 200)}
-    packed = pack_documents(documents(spark, with_odd_rows(texts)), tokenizer, 32, pieces_per_salt=20)
+    packed = pack_documents(documents(spark, with_odd_rows(texts)), tokenizer, 32, pieces_per_salt=5)
     rows = packed.collect()
     assert_packs(rows, texts, 32)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}

@@ -36,7 +36,7 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(monkeypatch, name, pr
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = WordEncoder(tokenizer)
     assert encoder.by_words != prefix
-    parts = [*"    \n\n\r\t.,.,'sé7Σİß中🙂\0\x1c\x85 ́ 　﻿", "The", "ll", "'t", "<|endoftext|>"]
+    parts = [*"    \n\n\r\t.,.,!(=\u0338'sé7Σİß中🙂\0\x1c\x85 ́ 　﻿", "The", "ll", "'t", "<|endoftext|>"]
     for _ in range(20):
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(500)]
         ids, offsets = encoder.encode(pa.array(texts))
