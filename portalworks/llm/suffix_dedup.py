@@ -8,7 +8,7 @@ One suffix array of the whole corpus would be many times its size, so it is buil
 2. Suffixes with different anchors share less than a window, and one whose anchor occurs nowhere
    else has no such factor. The others are sent, run by run, to their anchor's suffix array.
 3. An anchor with too many suffixes for one array is salted. What is first within its salt goes on to
-   a second array, chosen by the window's content, which settles it for the whole corpus.
+   an array chosen by the window's content, where thousands of salts meet, until only one salt is left.
 
 Hashes only route suffixes. Every removal rests on comparing the bytes themselves.
 """
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalworks.frames import summarise
+from portalworks.frames import summarise, union_all
 from portalworks.llm.arrays import cuts, gram_hashes, mix, offsets_of, owners, pack, ranges, runs, unpack
 from portalworks.llm.corpus import document_texts
 from portalworks.llm.scratch import Scratch, stored
@@ -32,10 +32,14 @@ SUFFIXES_PER_ARRAY = 1 << 17
 # A window's place in its run fits in a byte.
 _LONGEST_RUN = 256
 _WINDOWS_AT_ONCE = 1 << 16
+_SEGMENTS_AT_ONCE = 1 << 13
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 # Small anchors are sorted together, up to about this many suffixes.
 _SORTED_AT_ONCE = 1 << 14
-_SEGMENTS = "anchor LONG, salts LONG, salt LONG, doc_id LONG, start LONG, bytes BINARY, windows BINARY"
+# The suffixes of one array: one of an anchor's slices by content, and one of its salts by position.
+_ARRAY = ("anchor", "slice", "salt")
+_SEGMENTS = """anchor LONG, slice INT, slices INT, salt INT, salts INT,
+    doc_id LONG, start LONG, bytes BINARY, windows BINARY"""
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, *, suffixes_per_array: int = SUFFIXES_PER_ARRAY) -> DataFrame:
@@ -50,9 +54,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, suffixes_per_array: in
     texts = document_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         segments = _segments(texts, _shared_runs(texts, length, suffixes_per_array, scratch), length)
-        first_pass = scratch.table(_find_factors(segments, length))
-        found = first_pass.unionByName(_find_factors(first_pass.where("end IS NULL").drop("end"), length))
-        spans = stored(summarise(found.where("end IS NOT NULL"), "doc_id", spans="collect_list(struct(start, end))"))
+        repeats, salts_merged = [], max(2, suffixes_per_array // length)
+        while not repeats or not segments.isEmpty():
+            found = scratch.table(_find_factors(segments, length, salts_merged))
+            repeats.append(found.where("end IS NOT NULL"))
+            segments = found.where("end IS NULL").drop("end")
+        spans = stored(summarise(union_all(repeats), "doc_id", spans="collect_list(struct(start, end))"))
     schema = "doc_id LONG, n_bytes LONG, n_removed LONG, removed ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY"
     return map_slices(texts.join(spans, "doc_id", "left"), _cut_out, schema)
 
@@ -66,10 +73,12 @@ def _shared_runs(texts: DataFrame, length: int, suffixes_per_array: int, scratch
         rows, *columns = map(np.concatenate, zip(*parts))
         return dict(zip(("start", "size", "anchor", "recurs"), columns), doc_id=batch["doc_id"].take(rows))
 
-    every = scratch.table(map_slices(texts, anchor, "doc_id LONG, start INT, size INT, anchor LONG, recurs BOOLEAN"))
-    counted = summarise(every, "anchor", places="sum(1 + int(recurs))", windows="sum(size)").where("places > 1")
-    shared = scratch.table(counted.selectExpr("anchor", f"ceil(windows / {suffixes_per_array}) AS salts"))
-    return scratch.table(every.drop("recurs").join(shared, "anchor"))
+    schema = "doc_id LONG, start INT, size INT, anchor LONG, recurs BOOLEAN"
+    with Scratch(texts.sparkSession) as counting:
+        every = counting.table(map_slices(texts, anchor, schema))
+        counted = summarise(every, "anchor", places="sum(1 + int(recurs))", windows="sum(size)").where("places > 1")
+        shared = counting.table(counted.selectExpr("anchor", f"ceil(windows / {suffixes_per_array}) AS salts"))
+        return scratch.table(every.drop("recurs").join(shared, "anchor"))
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, first: int, length: int) -> tuple[np.ndarray, ...]:
@@ -101,27 +110,32 @@ def _split_long(bounds: np.ndarray) -> np.ndarray:
 def _segments(texts: DataFrame, shared_runs: DataFrame, length: int) -> DataFrame:
     """Each run with the ``bytes`` that it covers and the places of its ``windows`` in them."""
 
-    def cut(batch: pa.RecordBatch):
-        data, offsets = unpack(batch["text"])
-        rows = owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
-        anchor, salts, start, size = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        doc_id, covered = batch["doc_id"].to_numpy()[rows], size + length - 1
-        return {
-            "anchor": anchor,
-            "salts": salts,
-            "salt": mix(mix(doc_id.view(np.uint64)) + start.astype(np.uint64)).view(np.int64) % salts,
-            "doc_id": doc_id,
-            "start": start,
-            "bytes": pack(data[ranges(offsets[rows] + start, covered)], offsets_of(covered)),
-            "windows": pack(ranges(0, size).astype(np.uint8), offsets_of(size)),
-        }
+    def cut(batches: Iterator[pa.RecordBatch]):
+        for batch in slices(batches):
+            data, offsets = unpack(batch["text"])
+            listed, owner = batch["runs"].flatten(), owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
+            for first in range(0, len(listed), _SEGMENTS_AT_ONCE):
+                some = slice(first, first + _SEGMENTS_AT_ONCE)
+                anchor, salts, start, size = (field.to_numpy() for field in listed[some].flatten())
+                doc_id, covered = batch["doc_id"].to_numpy()[owner[some]], size + length - 1
+                yield {
+                    "anchor": anchor,
+                    "slice": np.zeros_like(salts),
+                    "slices": salts,
+                    "salt": mix(mix(doc_id.view(np.uint64)) + start.astype(np.uint64)).view(np.int64) % salts,
+                    "salts": salts,
+                    "doc_id": doc_id,
+                    "start": start,
+                    "bytes": pack(data[ranges(offsets[owner[some]] + start, covered)], offsets_of(covered)),
+                    "windows": pack(ranges(0, size).astype(np.uint8), offsets_of(size)),
+                }
 
     by_document = summarise(shared_runs, "doc_id", runs="collect_list(struct(anchor, salts, start, size))")
-    return map_slices(texts.join(by_document, "doc_id"), cut, _SEGMENTS, limit=256 << 10)
+    return map_partitions(texts.join(by_document, "doc_id"), cut, _SEGMENTS)
 
 
-def _find_factors(segments: DataFrame, length: int) -> DataFrame:
-    """Rows with an ``end`` are repeated spans. The others are segments that need a second pass."""
+def _find_factors(segments: DataFrame, length: int, salts_merged: int) -> DataFrame:
+    """Rows with an ``end`` are repeated spans. The others are segments that need another pass."""
 
     def search(batches: Iterator[pa.RecordBatch]):
         for part in _whole_groups(batches):
@@ -143,33 +157,34 @@ def _find_factors(segments: DataFrame, length: int) -> DataFrame:
             yield nothing | {"doc_id": doc_id[segment[firsts]], "start": start[firsts], "end": start[lasts] + length}
 
             if len(unsettled := np.flatnonzero(~repeated & (salts[segment] > 1))):
-                salt = gram_hashes(data, length).view(np.int64)[suffixes[unsettled]] % salts[segment[unsettled]]
-                yield _resalted(part, segment[unsettled], places[unsettled], salt)
+                hashes = gram_hashes(data, length).view(np.int64)[suffixes[unsettled]]
+                yield _passed_on(part, segment[unsettled], places[unsettled], hashes, salts_merged)
 
-    grouped = segments.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
+    grouped = segments.repartition(*_ARRAY).sortWithinPartitions(*_ARRAY)
     return map_partitions(grouped, search, f"{_SEGMENTS}, end LONG")
 
 
-def _resalted(part: pa.Table, segment: np.ndarray, places: np.ndarray, salt: np.ndarray) -> dict:
-    """Each segment once for each salt that some of its windows have, with only those windows."""
-    order = np.lexsort((salt, segment))
-    offsets = runs(segment[order], salt[order])
-    firsts = order[offsets[:-1]]
-    columns = dict(zip(part.column_names, part.take(segment[firsts]).columns))
-    return columns | {
-        "salts": np.ones(len(firsts), np.int64),
-        "salt": salt[firsts],
+def _passed_on(part: pa.Table, segment: np.ndarray, places: np.ndarray, hashes: np.ndarray, salts_merged: int) -> dict:
+    """Each segment once for each slice that some of the given windows fall in, with only those windows."""
+    slice_of = hashes % part["slices"].to_numpy()[segment]
+    order = np.lexsort((slice_of, segment))
+    offsets = runs(segment[order], slice_of[order])
+    rows = part.take(segment[order[offsets[:-1]]])
+    return dict(zip(rows.column_names, rows.columns)) | {
+        "slice": slice_of[order[offsets[:-1]]],
+        "salt": rows["salt"].to_numpy() // salts_merged,
+        "salts": -(-rows["salts"].to_numpy() // salts_merged),
         "windows": pack(places[order], offsets),
-        "end": pa.nulls(len(firsts)),
+        "end": pa.nulls(len(rows)),
     }
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted segments in small parts, none of which divides the segments of an anchor and salt."""
+    """Sorted segments in small parts, none of which divides the segments of one array."""
     unfinished = []
     for batch in slices(batches):
         rows = pa.concat_tables([*unfinished, pa.table(batch)])
-        groups = runs(rows["anchor"].to_numpy(), rows["salt"].to_numpy())
+        groups = runs(*(rows[name].to_numpy() for name in _ARRAY))
         bounds = groups[cuts(np.diff(unpack(rows["windows"])[1][groups]), _SORTED_AT_ONCE)]
         yield from (rows[start:end] for start, end in pairwise(bounds[:-1]))
         unfinished = [rows[bounds[-2] :]]
