@@ -1,11 +1,12 @@
 """Connected components of a graph of links, by repeated contraction."""
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
 from portalworks.frames import summarise
-from portalworks.session import checkpointed
+from portalworks.session import checkpointed, measured_checkpoint
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -19,20 +20,23 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     ever needs all links of one node or one component.
     """
     merges, node = [], links.schema["a"].dataType.simpleString()
-    links = links.where("a != b")
-    while not merges or not links.isEmpty():
-        merge_chunks = _chunk_merger(links_per_chunk)
+    merge_chunks = _chunk_merger(links_per_chunk)
+    links, left = measured_checkpoint(links.where("a != b"), links="count(*)")
+    while not merges or left["links"]:
+        # The fuller the chunks, the more each pass merges; a single one finishes the job.
+        chunks = max(1, math.ceil(left["links"] / links_per_chunk))
         ranked = links.selectExpr("a", "b", *(f"xxhash64({end}, {len(merges)}) AS {end}_rank" for end in "ab"))
-        votes = ranked.hint("rebalance").mapInArrow(merge_chunks, f"node {node}, leader {node}, rank BIGINT")
+        votes = ranked.repartition(chunks).mapInArrow(merge_chunks, f"node {node}, leader {node}, rank BIGINT")
+        if chunks == 1:
+            merges.append(checkpointed(votes.drop("rank")))
+            break
         leaders = checkpointed(summarise(votes, "node", leader="min(struct(rank, leader)).leader"))
         merges.append(leaders)
         for end in "ab":
             links = links.join(leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
-        links = checkpointed(
-            links.where("a_leader != b_leader")
-            .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
-            .distinct()
-        )
+        between = links.where("a_leader != b_leader")
+        between = between.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
+        links, left = measured_checkpoint(between.distinct(), links="count(*)")
 
     components = merges.pop().selectExpr("node", "leader AS component")
     for earlier in reversed(merges):
