@@ -83,7 +83,7 @@ def _is_social_security_number(value: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-def _is_social_insurance_number(value: str) -> bool:
+def _is_insurance_number(value: str) -> bool:
     return passes_luhn(_digits(value))
 
 
@@ -117,6 +117,6 @@ RULES = (
     Rule("iban", _ibans, _is_iban, 0.85, _BANK_WORDS),
     Rule("local_phone", _number(r"[0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}"), _is_phone, 0.3, _PHONE_WORDS),
     Rule("routing", _number("[0-9]{8}"), _is_routing_number, 0.25, _words("routing aba transit")),
-    Rule("sin", _number(r"[0-9]{2}(?:[ -]?[0-9]{3}){2}"), _is_social_insurance_number, 0.3, _words("sin insurance nas")),
+    Rule("sin", _number(r"[0-9]{2}(?:[ -]?[0-9]{3}){2}"), _is_insurance_number, 0.3, _words("sin insurance nas")),
     Rule("ssn", _number("[0-9]{2}-[0-9]{2}-[0-9]{4}"), _is_social_security_number, 0.55, _words("ssn social security")),
 )

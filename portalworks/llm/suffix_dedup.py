@@ -19,7 +19,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from portalworks.frames import summarise, union_all
 from portalworks.llm.arrays import cuts, gram_hashes, mix, offsets_of, owners, pack, ranges, runs, unpack

@@ -48,7 +48,8 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, error_rate, q):
         for _ in range(chance.randint(0, 7)):
             place = chance.randint(0, len(text))
             text[place : place + chance.randint(0, 1)] = chance.choices([1, 2, 4], k=chance.randint(0, 1))
-        text = chance.choices([1, 2, 3], k=chance.choice([0, 20])) + text + chance.choices([1, 4], k=chance.choice([0, 9]))
+        text[:0] = chance.choices([1, 2, 3], k=chance.choice([0, 20]))
+        text += chance.choices([1, 4], k=chance.choice([0, 9]))
         found = PassageIndex(list(map(np.array, passages)), error_rate, q).search(np.array(text, np.uint32)).T.tolist()
         distances = {number: least_edits(passage, text) for number, passage in enumerate(passages)}
         expected = {n: edits for n, edits in distances.items() if edits <= len(passages[n]) * error_rate + 1e-9}

@@ -21,7 +21,8 @@ def test_the_longest_and_then_the_first_copy_stays(spark, most_filter_bytes):
 def test_the_filter_misses_no_repeat_and_lets_nearly_all_others_pass(spark):
     # A third of the rows are one text, and every hundredth has one copy in another partition.
     content = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN id % 15000 ELSE id END"
-    rows = spark.range(0, 30_000, 1, 7).selectExpr("id AS doc_id", "0 length", f"unhex(sha2(string({content}), 256)) digest")
+    digest = f"unhex(sha2(string({content}), 256)) AS digest"
+    rows = spark.range(0, 30_000, 1, 7).selectExpr("id AS doc_id", "0 AS length", digest)
     suspects = {row.doc_id for row in screen(rows, words=7500).where("suspect").collect()}
     repeats = {doc_id for doc_id in range(30_000) if doc_id % 3 == 0 or doc_id % 100 == 1}
     assert repeats <= suspects

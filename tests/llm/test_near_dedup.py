@@ -48,7 +48,8 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
     weights = chance.uniform(0.1, 20, 600)
     for others in (weights * 0.8, weights * chance.uniform(0.2, 3, 600), np.where(np.arange(600) < 5, 900, weights)):
         agreement = np.mean(sampler.samples(elements, weights) == sampler.samples(elements, others))
-        assert agreement == pytest.approx(np.minimum(weights, others).sum() / np.maximum(weights, others).sum(), abs=0.03)
+        similarity = np.minimum(weights, others).sum() / np.maximum(weights, others).sum()
+        assert agreement == pytest.approx(similarity, abs=0.03)
 
 
 @pytest.mark.parametrize("shingles_per_tile", [1_000_000, 16_000])
@@ -61,7 +62,8 @@ def test_families_around_the_threshold_lose_no_link(spark, shingles_per_tile):
         texts |= {chance.getrandbits(40): text for text in chance.sample(relatives[1:], 40)}
     expected = plain_classes(texts)
     assert 10 < len(set(expected.values())) < 100
-    assert classes_in(near_duplicates(documents(spark, texts), Nearness(shingles_per_tile=shingles_per_tile))) == expected
+    nearness = Nearness(shingles_per_tile=shingles_per_tile)
+    assert classes_in(near_duplicates(documents(spark, texts), nearness)) == expected
 
 
 def test_odd_short_and_very_long_texts(spark):

@@ -47,7 +47,8 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(monkeypatch, name, pr
 def test_shards_hold_the_documents_in_order(spark, tokenizer, tmp_path, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    texts = {doc_id * 37 % 101 - 50: prose(doc_id, doc_id) for doc_id in range(101)} | {2**62: None, 77: prose(0, 90_000)}
+    texts = {doc_id * 37 % 101 - 50: prose(doc_id, doc_id) for doc_id in range(101)}
+    texts |= {2**62: None, 77: prose(0, 90_000)}
     folder = tmp_path / "a folder"
     write_token_files(documents(spark, with_odd_rows(texts)), tokenizer, str(folder), tokens_per_shard=1000)
     # What a failed attempt would leave behind.
