@@ -6,6 +6,8 @@ they keep, with their columns and texts unchanged. Null texts count as empty, ro
 ``doc_id`` go, rows that share one count once, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.llm.corpus import read_corpus_table
@@ -15,6 +17,7 @@ from portalworks.llm.near_dedup import drop_near_duplicates
 from portalworks.llm.queries import sequence_layout
 from portalworks.llm.scratch import stored
 from portalworks.llm.toxicity import drop_toxic, train_toxicity_model
+from portalworks.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    arguments = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    arguments.add_argument("corpus", help="folder of the input tables")
+    arguments.add_argument("output", help="new Parquet folder for the layout of the sequences")
+    options = arguments.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
