@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.frames import derive, derive_once, select_as, summarise
 from portalworks.functions.csv_text import column_index, csv_cells, csv_lines, csv_names, header_line
-from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, point, point_coordinates
+from portalworks.functions.geometry import (
+    GEOMETRY,
+    LATITUDE_NAMES,
+    LONGITUDE_NAMES,
+    last_named,
+    point,
+    point_coordinates,
+)
 from portalworks.functions.values import read_float
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF

@@ -76,7 +76,7 @@ class Downloads:
         A download without records gives one row without cells.
         """
         runs = [run for (run,) in entries.select("run").distinct().collect()]
-        files = self._files(runs).join(entries.select("run", "download", *TABLE_KEY, "resource_id"), ["run", "download"])
+        files = self._files(runs).join(entries, ["run", "download"])
         records = files.selectExpr("*", "explode_outer(records) AS record")
         in_json = "map_values(from_json(record, 'MAP<STRING, STRING>'))"
         cells = f"IF(export_format = 'csv', {csv_cells('record')}, {in_json})"

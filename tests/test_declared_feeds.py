@@ -12,14 +12,16 @@ from portalworks.operators.quarantine import list_problems
 from portalworks.plans.declared_feeds import PORTAL_FEEDS, declared_feeds_load, feed_tables
 from portalworks.plans.layers import layer_fields_load
 from tests.plain import as_object, csv_table, feed, json_records, read, typed
+from tests.rows import file
 from tests.support import assert_same_rows, data_files, land, values
 
 ASSETS, OCCUPANCY, HAZARDS = PORTAL_FEEDS
+ASSET_COLUMNS = {"asset_id": ("asset_id", "int"), "installed": ("installed", "timestamp", "epoch")}
 COLUMNS = "asset_id installed geometry date_from_filename lot_number spaces case_id status_desc".split()
 
 
 def land_files(folder, bodies, day=1):
-    land(folder, "landed_files", *((path, path.split("/")[0], datetime(2026, 1, day), 1, bodies[path]) for path in bodies))
+    land(folder, "landed_files", *(file(path, body, datetime(2026, 1, day)) for path, body in bodies.items()))
 
 
 def page(*properties, **top):
@@ -40,7 +42,7 @@ def paged_delivery(folder, bodies):
             return
         for record_no, feature in enumerate(features, 1):
             if (properties := as_object(feature.get("properties"))).get("district") == "North Quay":
-                row = typed(properties, {"asset_id": ("asset_id", "int"), "installed": ("installed", "timestamp", "epoch")})
+                row = typed(properties, ASSET_COLUMNS)
                 place = {"path": path, "record_no": record_no, "geometry": read(feature.get("geometry"))}
                 yield row | place if row and row.keys() <= properties.keys() else None
         document = json.loads(bodies[path])
@@ -49,23 +51,23 @@ def paged_delivery(folder, bodies):
 
 
 def expected_rows(data_dir):
-    bodies = {file["path"]: file["body"] for file in feed(data_dir, "assets")}
+    bodies = {landed["path"]: landed["body"] for landed in feed(data_dir, "assets")}
     folders = {path.rpartition("/")[0] for path in bodies}
     deliveries = defaultdict(list, {folder: list(paged_delivery(folder, bodies)) for folder in folders})
-    for file in feed(data_dir, "occupancy"):
-        if name := re.fullmatch(r"(occupancy/[^/]+)/occupancy-(20\d\d)-[qQ]([1-4])\.csv", file["path"]):
-            header, records = csv_table(file["body"])
+    for landed in feed(data_dir, "occupancy"):
+        if name := re.fullmatch(r"(occupancy/[^/]+)/occupancy-(20\d\d)-[qQ]([1-4])\.csv", landed["path"]):
+            header, records = csv_table(landed["body"])
             deliveries[name[1]] += [] if {"Lot Number", "Spaces"} <= set(header) else [None]
             for record_no, record in enumerate(records, 1):
                 row = typed(record, {"lot_number": ("Lot Number", "int"), "spaces": "Spaces"})
-                place = {"path": file["path"], "record_no": record_no, "date_from_filename": f"{name[2]}-{name[3]}"}
+                place = {"path": landed["path"], "record_no": record_no, "date_from_filename": f"{name[2]}-{name[3]}"}
                 deliveries[name[1]].append(row and row | place)
     cases = {}
-    for file in sorted(feed(data_dir, "hazards"), key=lambda file: (file["modified_at"], file["path"])):
-        records = json_records(file["body"]) or []
+    for landed in sorted(feed(data_dir, "hazards"), key=lambda landed: (landed["modified_at"], landed["path"])):
+        records = json_records(landed["body"]) or []
         rows = [typed(record, {"case_id": ("case_id", "int"), "status_desc": "status_desc"}) for record in records]
         if all(row and row["case_id"] is not None and "status_desc" in record for row, record in zip(rows, records)):
-            cases |= {row["case_id"]: row | {"path": file["path"], "record_no": no} for no, row in enumerate(rows, 1)}
+            cases |= {row["case_id"]: row | {"path": landed["path"], "record_no": no} for no, row in enumerate(rows, 1)}
     for resource, rows in (deliveries | {"hazards": list(cases.values())}).items():
         yield from (dict.fromkeys(COLUMNS) | row | {"resource": resource} for row in rows if all(rows))
 
@@ -107,7 +109,8 @@ def test_keyed_deliveries_delete_nothing_and_follow_a_changed_declaration(spark,
         return json.dumps([{"case_id": case_id, "status_desc": status, "ward": 7} for case_id, status in pairs])
 
     land_files(tmp_path / "1", {"hazards/a": cases((1, "open"), (2, "open"), (3, "open"))}, day=2)
-    land_files(tmp_path / "2", {"hazards/b": cases((1, "shut"), (1, None)), "hazards/c": cases((2, "shut"), ("", ""))}, 3)
+    land_files(tmp_path / "2", {"hazards/b": cases((1, "shut"), (1, None))}, day=3)
+    land_files(tmp_path / "2", {"hazards/c": cases((2, "shut"), ("", ""))}, day=3)
     land_files(tmp_path / "2", {"hazards/late": cases((3, "stale"))}, day=1)
     declared_feeds_load(spark, tmp_path / "1", store.root, [HAZARDS])
     wider = replace(HAZARDS, fields=(*HAZARDS.fields, Field("ward", "int")))
@@ -139,7 +142,8 @@ def test_layers_are_typed_by_their_field_lists(spark, store, tmp_path):
         ("torn", 1, 2, "text", "1"),
     ]
     assert set(values(cells, "longitude", "latitude")) == {(1.5, 2)}
-    assert values(list_problems(store.table("layer_features").quarantine(), "feature_no")) == [(2, "bad_value", "n", "1.5")]
+    problems = list_problems(store.table("layer_features").quarantine(), "feature_no")
+    assert values(problems) == [(2, "bad_value", "n", "1.5")]
     assert values(store.table("layers").read(), "refusal") == [
         None, "no type for picture", "unreadable assets/torn/2.json", "unreadable field list"
     ]

@@ -8,8 +8,8 @@ from pathlib import Path
 from portalworks.plans import AS_OF
 from portalworks.plans.stale_exports import resource_downloads_publish, stale_exports_refresh
 from portalworks.sinks.downloads import Downloads
+from tests.rows import package, record, stored
 from tests.support import assert_same_rows, data_files, frame, land, table_rows, values
-from tests.test_job_steps import package, record, stored
 
 
 def csv_files(entry):
@@ -17,7 +17,8 @@ def csv_files(entry):
 
 
 def json_objects(entry):
-    return [json.loads(line) for path in Path(entry.json_location).glob("part-*") for line in path.open() if line.strip()]
+    lines = (line for path in Path(entry.json_location).glob("part-*") for line in path.open())
+    return [json.loads(line) for line in lines if line.strip()]
 
 
 def index_of(store):
@@ -28,14 +29,16 @@ def test_each_table_has_files_of_its_own_and_only_changes_are_exported(spark, st
     def refresh(name, text):
         folder = tmp_path / f"{name}{len(text)}"
         if not folder.exists():
-            land(folder, "packages", package(name, stored("r", "x", "y", "x", ""), stored("empty", "z"), stored("r", "x")))
+            tables = stored("r", "x", "y", "x", ""), stored("empty", "z"), stored("r", "x")
+            land(folder, "packages", package(name, *tables))
             land(folder, "store_records", record("r", y=text, stray="1"))
         assert values(stale_exports_refresh(spark, folder, store.root), "exported_rows") == [0, 1, 1]
         return index_of(store)
 
     awkward = ' a,"b"\r\n\\é '
     first = refresh("first", awkward)
-    assert [csv_files(first["first", no]) for no in (1, 2, 3)] == [[[["x", "y"], ["", awkward]]], [[["z"]]], [[["x"], [""]]]]
+    assert csv_files(first["first", 1]) == [[["x", "y"], ["", awkward]]]
+    assert [csv_files(first["first", no]) for no in (2, 3)] == [[[["z"]]], [[["x"], [""]]]]
     assert [json_objects(first["first", no]) for no in (1, 2)] == [[{"x": None, "y": awkward}], []]
     files = data_files(store)
     assert refresh("first", awkward) == first and data_files(store) == files
@@ -47,7 +50,7 @@ def test_each_table_has_files_of_its_own_and_only_changes_are_exported(spark, st
 
 def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, store):
     schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
-    records = spark.range(3000).selectExpr("id AS record_id", "'r' AS resource_id", "map('n', string(id % 2)) AS record")
+    records = spark.range(3000).selectExpr("id record_id", "'r' resource_id", "map('n', string(id % 2)) record")
     entry = Downloads(store, bytes_per_file=2000).refresh(frame(spark, schema, ("p", 1, "r", [("n",)])), records, AS_OF)
     files = csv_files(entry.first())
     assert len(files) > 8 and all(lines.count(["n"]) == 1 and lines[0] == ["n"] for lines in files)
@@ -62,8 +65,8 @@ def test_all_sample_records_are_found_in_both_formats(spark, data_dir):
         for number, table in enumerate(dataset["resources"] or [], 1):
             if dataset["portal"] == "public" and table and (table["datastore_active"] or "").lower() == "true":
                 columns = dict.fromkeys(field["id"] for field in table["fields"] or [] if field and field["id"])
-                lines = ["|".join(cells.get(name) or "" for name in columns) for cells in records[table["id"]]]
+                lines = ["|".join(row.get(name) or "" for name in columns) for row in records[table["id"]]] or [None]
                 place = {"package": dataset["name"], "resource_no": number, "resource_id": table["id"]}
                 for name, header in {"csv": "|".join(columns), "json": None}.items() if columns else ():
-                    expected += [place | {"export_format": name, "header": header, "cells": one} for one in lines or [None]]
+                    expected += [place | {"export_format": name, "header": header, "cells": one} for one in lines]
     assert_same_rows(resource_downloads_publish(spark, data_dir), expected)

@@ -134,7 +134,7 @@ def test_facility_statuses(spark, data_dir):
     assert_same_rows(assets.facility_status_join(spark, data_dir), facility_statuses(data_dir))
 
 
-def test_service_field_types(spark, data_dir):
+def test_service_field_types(spark, store, data_dir):
     endings = {
         "int": "Integer SmallInteger OID", "float": "Double Single", "text": "String Geometry", "timestamp": "Date"
     }
@@ -147,7 +147,9 @@ def test_service_field_types(spark, data_dir):
     expected = [
         f | {"declared_type": kinds.get(f["source_type"]), "layer_ok": f["path"] not in failing} for f in fields
     ]
-    assert_same_rows(assets.service_field_types(spark, data_dir), expected)
+    assert_same_rows(assets.service_field_types(spark, data_dir, store.root), expected)
+    untyped = sorted((row["path"], row["field_no"]) for row in expected if row["declared_type"] is None)
+    assert untyped and values(store.table("layer_errors").read(), "path", "field_no") == untyped
 
 
 def test_program_events(spark, data_dir):

@@ -13,7 +13,6 @@ from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF, audits, configured, extracts, feeds, mirror, permits, profiles, quality, rainfall
 from portalworks.plans.custom_sources import run_sources
 from portalworks.plans.nightly import Night, nightly_portal_refresh
-from portalworks.plans.stale_exports import stale_exports_refresh
 from portalworks.plans.tickets import ticket_status_history
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
@@ -21,30 +20,12 @@ from portalworks.sinks.loads import LoadFailed
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sources.registry import Registry
 from tests.odd_tables import VIEWS
+from tests.rows import file, package, record, stored
 from tests.support import data_files, frame, land, table_rows, values
 
 NEXT_DAY = AS_OF + timedelta(1)
 
 
-def file(path, body, modified_at=AS_OF):
-    return {"path": path, "feed": path.split("/")[0], "modified_at": modified_at, "size_bytes": 1 << 18, "body": body}
-
-
-def package(name, *resources, **described):
-    return {"name": name, "portal": "public", "package_id": f"id-{name}", "resources": list(resources)} | described
-
-
-def stored(resource_id, *columns, **described):
-    fields = [{"id": column} for column in columns]
-    return {"id": resource_id, "datastore_active": "true", "url_type": "datastore", "fields": fields} | described
-
-
-def record(resource_id, **cells):
-    return {
-        "record_id": 1, "resource_id": resource_id, "loaded_at": datetime(2026, 5, 1), "record": list(cells.items())
-    }
-
-
 def declared(*names):
     count = {"source_name": "N", "target_name": "count", "type": "int", "notes": "Trees"}
     attributes = [count, {"id": "geometry", "type": "text"}]

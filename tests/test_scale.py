@@ -84,7 +84,8 @@ def test_only_a_large_landed_file_is_shared_among_tasks(spark, setting, monkeypa
     monkeypatch.setattr(records, "RECORDS_PER_CHUNK", 7)
     bodies = ((size, "\n".join(["n", *map(str, range(1, size + 1))])) for size in (20, 100))
     rows = read_csv(frame(spark, "size INT, body STRING", *bodies), [Field("n")])
-    assert values(rows, "size", "record_no", "int(n)") == [(size, n, n) for size in (20, 100) for n in range(1, size + 1)]
+    numbered = [(size, n, n) for size in (20, 100) for n in range(1, size + 1)]
+    assert values(rows, "size", "record_no", "int(n)") == numbered
     tasks = [size for size, _ in set(values(rows, "size", "spark_partition_id()"))]
     assert tasks.count(20) == 1 < tasks.count(100)
 

@@ -7,8 +7,8 @@ from portalworks.plans import audits, dashboard, inspections, tenders, tickets
 from portalworks.plans.configured import configured_resources_load
 from portalworks.plans.onboarding import ONBOARDED_CONFIGS, ticket_configs_onboarding
 from portalworks.sources.tables import SCHEMAS
+from tests.rows import file, package
 from tests.support import frame, land, values
-from tests.test_job_steps import file, package
 
 CREATED = "2025-02-01T08:00:00.900-0500"
 
@@ -43,7 +43,8 @@ def test_tenders_are_published_by_status_and_supplier(spark, tmp_path):
     assert values(tenders.awarded_contracts_load(spark, tmp_path), "supplier", "date_awarded", "supplier_address") == [
         ("Ash", date(2025, 1, 2), "1 Quay, Elm"), ("Oak", date(2025, 3, 4), "1 Quay, Fen")
     ]
-    assert values(tenders.non_competitive_contracts_load(spark, tmp_path), "supplier_no", "reason", "contract_date") == [
+    contracts = tenders.non_competitive_contracts_load(spark, tmp_path)
+    assert values(contracts, "supplier_no", "reason", "contract_date") == [
         (1, "Urgent", "2025-01-02"), (2, "Urgent", "2025-01-02")
     ]
 
@@ -55,7 +56,8 @@ def test_a_tickets_log_becomes_steps_and_periods(spark, tmp_path):
     ]
     ticket = {"ticket_key": "T-1", "summary": " Trees ", "created": CREATED, "histories": histories}
     land(tmp_path, "tickets", ticket | {"current_status": ("Done", "2025-02-05T00:00:00.000-0500")})
-    assert values(tickets.ticket_status_history(spark, tmp_path), "step_no", "from_status", "to_status", "status_at") == [
+    steps = tickets.ticket_status_history(spark, tmp_path)
+    assert values(steps, "step_no", "from_status", "to_status", "status_at") == [
         (1, None, "Created", datetime(2025, 2, 1, 8)),
         (2, "New", "Review", datetime(2025, 2, 1, 9, 30)),
         (3, "Review", "Done", datetime(2025, 2, 5)),
@@ -70,10 +72,11 @@ def test_requests_become_configurations_that_the_main_load_runs(spark, store, tm
     form = {"refresh_rate": "Daily", "owner_email": "owner@city.example", "assignee": {"name": "Jo"}}
     described = [{"created": CREATED, "items": [("Public Description", None, "All trees")]}]
     request = {"summary": "Street Trees", "created": CREATED, "divisions": [" Parks "], "histories": described}
+    columns = [("N", "n", "int", "Count"), ("", "day", "date", None)]
     land(
         tmp_path, "tickets",
         request | {"ticket_key": "A", "form": form | {"geospatial": "Yes", "data_url": "sources/trees"}},
-        request | {"ticket_key": "B", "form": form, "dictionary": [("N", "n", "int", "Count"), ("", "day", "date", None)]},
+        request | {"ticket_key": "B", "form": form, "dictionary": columns},
         request | {"ticket_key": "C", "form": form | {"refresh_rate": "Often"}},
         request | {"ticket_key": "D"},
     )
@@ -101,7 +104,8 @@ def test_the_latest_personal_inspections_are_published_and_all_bad_ones_set_asid
     assert values(inspections.personal_service_inspections_load(spark, tmp_path, store.root), "record_id") == [1, 2]
     table = store.table("personal_service_inspections")
     assert values(table.read(), "record_id", "inspection_date") == [(2, date(2026, 1, 1))]
-    assert values(list_problems(table.quarantine(), "record_id"), "record_id", "raw_value") == [(1, "never"), (2, "never")]
+    problems = list_problems(table.quarantine(), "record_id")
+    assert values(problems, "record_id", "raw_value") == [(1, "never"), (2, "never")]
 
 
 def test_all_overdue_packages_are_recorded_and_the_stalest_reported(spark, store, tmp_path):
