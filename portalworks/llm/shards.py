@@ -46,5 +46,5 @@ def task_for_each(shards: DataFrame) -> DataFrame:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop doesn't escape local paths, which may therefore not be parsed as URIs.
-    return fs.FileSystem.from_uri(uri.removeprefix("file:"))
+    # Hadoop doesn't escape local paths, which may therefore not be parsed as URIs, and has its own name for S3.
+    return fs.FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://"))
