@@ -129,7 +129,8 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object],
         new = table.stage(rows.where(wanted), figures, fingerprinted=False)
         kept = [folder for value, folder in table.partitions(base) if value not in replaced]
         others = Content(base.rows.schema, kept, None if kept else 0)
-        return _commit_added(table, base, "replaced", new, others.plus(new.rows))
+        changes = {"rows": others.plus(new.rows), "rejects": tidied(table, base.rejects.plus(new.rejects))}
+        return table.commit(base, "replaced" if base.exists else "created", new, **changes)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> Version:

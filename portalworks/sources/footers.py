@@ -36,8 +36,8 @@ def _doubtful_files(spark: SparkSession, files: Sequence[str], names: Sequence[s
 
         def is_doubtful(uri):
             try:
-                stored = set(pq.read_schema(uri).names)
-            except (OSError, ValueError):
+                stored = set(pq.read_schema(uri.replace("s3a://", "s3://")).names)
+            except (OSError, ValueError, NotImplementedError):
                 return True
             return any(name not in stored and f"/{name}=" not in uri for name in names)
 
