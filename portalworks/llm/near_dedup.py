@@ -57,7 +57,7 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
     with Scratch(docs.sparkSession) as scratch:
         copies = broadcast_if_few(later_copies(texts, scratch))
         sketches = _sketches(texts.join(copies, "doc_id", "left_anti"), nearness, scratch)
-        members = _bucket_members(sketches, scratch)
+        members = _bucket_members(sketches, nearness, scratch)
         links = scratch.table(_links_to_pivots(members, sketches, nearness))
         classes = _classes(links, scratch)
         further = scratch.table(_links_between_components(members, classes, sketches, nearness, scratch))
@@ -96,12 +96,27 @@ def _sketches(texts: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFra
         return scratch.table(map_weighted_texts(texts, nearness.words, sketch, schema, counting))
 
 
-def _bucket_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of each ``bucket`` other than its ``pivot``."""
-    members = sketches.selectExpr("explode(buckets) AS bucket", "doc_id", "centrality", "load")
-    buckets = summarise(members, "bucket", pivot="min(struct(-centrality, doc_id)).doc_id", size="count(*)")
+def _bucket_members(sketches: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+    """The members of each ``bucket`` other than its ``pivot``, if their weights allow them a partner there.
+
+    A text's ``reach`` is the greatest total weight of a partner that has all of its shared weight and
+    meets the threshold. In a huge family of copies, this rules out most of those that strayed too far.
+    """
+    reach = f"vector.total * (centrality * {1 + 1 / nearness.threshold + 1e-6}D - 1)"
+    members = sketches.selectExpr(
+        "explode(buckets) AS bucket", "doc_id", "centrality", "load", "vector.total", f"{reach} AS reach"
+    )
+    buckets = summarise(
+        members,
+        "bucket",
+        pivot="min(struct(-centrality, doc_id)).doc_id",
+        size="count(*)",
+        least_total="min(total)",
+        most_reach="max(reach)",
+    )
     members = members.join(scratch.table(buckets.where("size > 1")), "bucket")
-    return scratch.table(members.where("doc_id != pivot").drop("centrality"))
+    hopeful = members.where("doc_id != pivot AND reach >= least_total AND total <= most_reach")
+    return scratch.table(hopeful.select("bucket", "doc_id", "load", "pivot", "size"))
 
 
 def _links_to_pivots(members: DataFrame, sketches: DataFrame, nearness: Nearness) -> DataFrame:
