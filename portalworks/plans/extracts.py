@@ -15,7 +15,7 @@ from portalworks.operators.periods import delivered_on, delivery_days
 from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, read_permits, typed_permits
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert
+from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert_days
 from portalworks.sinks.snapshots import take_snapshot
 from portalworks.sinks.table import Store, Table
 
@@ -73,8 +73,7 @@ def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
     keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
     permits = read_permits(spark, data_dir)
     lines = flag(typed_permits(permits), keyless)
-    for day in pending_days(table, permits, EXTRACT):
-        upsert(table, delivered_on(lines, EXTRACT, day), NEWEST_LINE, bookmarks={EXTRACT: day})
+    upsert_days(table, lines, EXTRACT, pending_days(table, permits, EXTRACT), NEWEST_LINE)
     merged = table.read_or_empty(lines)
     return merged.selectExpr(*PERMIT_KEY, *LINE_ID, "status", "units", "roof_area", "applied", "issued", "edited")
 

@@ -16,10 +16,10 @@ from portalworks.functions.text import hashed_key, join_present, key_text
 from portalworks.operators.clean import OnBadValue, clean
 from portalworks.operators.dedupe import keep_first, keep_last
 from portalworks.operators.nested import flatten, unnest
-from portalworks.operators.periods import delivered_on, high_water_mark
+from portalworks.operators.periods import high_water_mark
 from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import MISSING_KEY, PROBLEMS, accepted, flag, problem
-from portalworks.sinks.loads import pending_days, publish, upsert
+from portalworks.sinks.loads import pending_days, publish, upsert_days
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 
@@ -129,8 +129,7 @@ def pool_inspections(establishments: DataFrame) -> DataFrame:
 def _merge_fetches(table: Table, establishments: DataFrame, findings: DataFrame, place: Sequence[str]) -> DataFrame:
     """Upsert each new fetch as its own run. The latest fetch wins, and within it the first occurrence."""
     order = ["fetched_on", *(f"-{number}" for number in place)]
-    for day in pending_days(table, establishments, "fetched_on"):
-        upsert(table, delivered_on(findings, "fetched_on", day), order, bookmarks={"fetched_on": day})
+    upsert_days(table, findings, "fetched_on", pending_days(table, establishments, "fetched_on"), order)
     return table.read_or_empty(findings).drop(*place)
 
 

@@ -142,9 +142,11 @@ class Night:
         publish(self.inventory, inventory(self.catalogue.read(), self.configs).orderBy("package"))
 
     def rescore(self) -> None:
-        packages = quality.due_for_scoring(self.catalogue.read(), quality.is_full_run(self.as_of))
+        full_run = quality.is_full_run(self.as_of)
+        packages = quality.due_for_scoring(self.catalogue.read(), full_run)
+        records = quality.due_records(self._current_records(), packages, full_run)
         lexicon = quality.read_lexicon(self.spark, self.data_dir)
-        scores = quality.score_resources(packages, self._current_records(), self.configs, lexicon, self.as_of)
+        scores = quality.score_resources(packages, records, self.configs, lexicon, self.as_of)
         quality.record_scores(self.scores, scores, self.as_of)
 
     def _current_records(self) -> DataFrame:

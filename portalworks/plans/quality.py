@@ -177,13 +177,12 @@ def with_accessibility(resources: DataFrame, configs: DataFrame) -> DataFrame:
 
 def table_columns(tables: DataFrame, records: DataFrame) -> DataFrame:
     """One row per field of each table with records: row_count, filled_count and is_constant."""
-    statistics = cell_variation(narrowed_to(records, tables, ["resource_id"]))
     # A first entry ahead of each table's fields fetches its number of records.
     listed = "posexplode(array_prepend(fields.id, '')) AS (place, field_id)"
     asked = derive(tables.selectExpr(*RESOURCE_KEY, "resource_id", listed), is_field="place > 0")
     # A window is safe here: a group is one table's own list of fields.
     counted = derive(
-        join_summary(asked, statistics, ["resource_id", "is_field", "field_id"]),
+        join_summary(asked, cell_variation(records), ["resource_id", "is_field", "field_id"]),
         row_count=f"max(IF(is_field, NULL, filled_count)) OVER (PARTITION BY {', '.join(RESOURCE_KEY)})",
     )
     return select_as(
@@ -241,6 +240,11 @@ def due_for_scoring(packages: DataFrame, full_run: bool) -> DataFrame:
     return packages.where(IS_ACTIVE if full_run else f"{IS_ACTIVE} AND refresh_rate = 'Daily'")
 
 
+def due_records(records: DataFrame, packages: DataFrame, full_run: bool) -> DataFrame:
+    """The records to unfold for the packages that are due. A full run needs nearly all, so it filters none."""
+    return records if full_run else narrowed_to(records, stored_tables(packages), ["resource_id"])
+
+
 def score_resources(
     packages: DataFrame, records: DataFrame, configs: DataFrame, lexicon: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -281,6 +285,7 @@ def record_scores(history: Table, scores: DataFrame, as_of: datetime) -> DataFra
 def _read_scores(spark: SparkSession, data_dir: str, as_of: datetime, full_run: bool) -> DataFrame:
     packages = due_for_scoring(read_public_packages(spark, data_dir), full_run)
     records, configs = read_table(spark, data_dir, "store_records"), read_table(spark, data_dir, "job_configs")
+    records = due_records(records, packages, full_run)
     return score_resources(packages, records, configs, read_lexicon(spark, data_dir), as_of)
 
 

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,11 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and typing a wide table would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Keep the keys that a stream remembers off the heap, and checkpoint only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # By default Spark starts a task for each folder that it lists, and downloads have a folder each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 
@@ -76,3 +74,10 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object], at_once: in
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
+
+
+def started_ahead(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 4) -> Iterator[Future]:
+    """Start independent Spark actions a few at a time, for a caller that needs their results in turn."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for some in batched(actions, at_once):
+            yield from [pool.submit(inheritable_thread_target(spark)(action)) for action in some]

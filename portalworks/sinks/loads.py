@@ -6,10 +6,11 @@ leaves the previous version current.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -22,10 +23,10 @@ from portalworks.functions.sql import literal, name_list, quoted
 from portalworks.operators.dedupe import contenders
 from portalworks.operators.fingerprint import row_hash
 from portalworks.operators.joins import broadcast_if_within_limit, key_bytes, narrowed_to, unmatched
-from portalworks.operators.periods import delivery_days
+from portalworks.operators.periods import delivered_on, delivery_days
 from portalworks.operators.project import with_expected
 from portalworks.operators.quarantine import PROBLEMS, accepted
-from portalworks.session import measured_checkpoint
+from portalworks.session import measured_checkpoint, started_ahead
 from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspected, published_schema
 from portalworks.sinks.upkeep import tidied, without_files
 
@@ -170,17 +171,42 @@ def upsert(
     Only files that hold a row which really changes are rewritten. A delivery that changes nothing
     and has the same rejects as the one before it is 'unchanged' and writes no data.
     """
+    return _merge(table, partial(_contending, table, rows, order, position, table.exists()), order, bookmarks)
+
+
+def upsert_days(table: Table, rows: DataFrame, day_column: str, days: Sequence[date], order: Sequence[str]) -> None:
+    """``upsert`` the rows of each day as a run of its own, bookmarked for ``pending_days``.
+
+    Preparing a day's rows doesn't depend on the table, so that is done while earlier days are merged.
+    """
+    exists = table.exists()
+    preparations = (
+        partial(_contending, table, delivered_on(rows, day_column, day), order, (), exists or day != days[0])
+        for day in days
+    )
+    for prepared, day in zip(started_ahead(table.spark, preparations), days):
+        _merge(table, prepared.result, order, {day_column: day})
+
+
+def _contending(
+    table: Table, rows: DataFrame, order: Sequence[str], position: Sequence[str], will_merge: bool
+) -> tuple[DataFrame, Delivery | None]:
+    """One incoming row per key; as a measured checkpoint if they will meet stored rows."""
+    rows = contenders(rows, table.key, order, position)
+    return inspected(rows, {"key_bytes": key_bytes(table.key)}) if will_merge else (rows, None)
+
+
+def _merge(table: Table, contending: Callable[[], tuple], order: Sequence[str], bookmarks: Bookmarks) -> Version:
     if not table.key:
         raise ValueError(f"{table.root} needs a key to be upserted")
     with _loading(table) as base:
-        rows = contenders(rows, table.key, order, position)
+        rows, seen = contending()
         _require_fit(table, base, rows)
         if not base.exists:
             new = table.stage(rows)
             bookmarks = {**(bookmarks or {}), "last_rejects": new.rejects.fingerprint}
             return _commit_added(table, base, "created", new, new.rows, bookmarks)
 
-        rows, seen = inspected(rows, {"key_bytes": key_bytes(table.key)})
         has_new_rejects = seen.rejects.row_count and seen.rejects.fingerprint != base.bookmarks.get("last_rejects")
         bookmarks = {**base.bookmarks, **(bookmarks or {}), "last_rejects": seen.rejects.fingerprint}
         rewritten, files, inserted = _merged_files(table, base, accepted(rows), order, seen)

@@ -72,8 +72,8 @@ def test_a_small_update_does_not_shuffle_the_stored_rows(store, hot, plan, setti
 
 def test_only_the_records_of_due_tables_are_unfolded_and_only_once(spark, samples, plan):
     packages = quality.due_for_scoring(read_public_packages(spark, samples / "sf0.01"), full_run=False)
-    records = read_table(spark, samples / "sf0.01", "store_records")
-    steps = plan(quality.table_columns(stored_tables(packages, with_fields=True), records))
+    due = quality.due_records(read_table(spark, samples / "sf0.01", "store_records"), packages, full_run=False)
+    steps = plan(quality.table_columns(stored_tables(packages, with_fields=True), due))
     assert steps.count("store_records.parquet") == 1
     assert "LeftSemi" in steps.partition("map_entries(record")[2].partition("store_records.parquet")[0]
 
