@@ -11,13 +11,26 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
 
     Returns the order, and for each suffix in it the length of its common prefix with the one before.
     """
-    heads = sliding_window_view(data, depth)[starts]
-    order = pc.sort_indices(pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(heads)]))
-    order = order.to_numpy().view(np.int64)
-    heads = heads.take(order, axis=0)
-    differs = np.ones((len(heads), depth + 1), bool)
-    np.not_equal(heads[1:], heads[:-1], out=differs[1:, :depth])
-    return order, differs.argmax(axis=1)
+    windows, lead = sliding_window_view(data, depth), min(depth, 8)
+    leads = np.zeros((len(starts), 8), np.uint8)
+    leads[:, :lead] = windows[starts, :lead]
+    order = np.argsort(leads.view(">u8").ravel().astype(np.uint64))
+    common = _common_prefixes(windows[starts[order]])
+
+    # Sorting the leading bytes as numbers settles all but the ties among them that differ further on.
+    ties = np.cumsum(common < lead)
+    unsettled = np.flatnonzero(np.isin(ties, ties[(common >= lead) & (common < depth)], kind="table"))
+    heads = windows[starts[order[unsettled]]]
+    finer = pc.sort_indices(pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(heads)])).to_numpy()
+    order[unsettled] = order[unsettled][finer]
+    common[unsettled] = np.where(common[unsettled] < lead, common[unsettled], _common_prefixes(heads[finer]))
+    return order, common
+
+
+def _common_prefixes(heads: np.ndarray) -> np.ndarray:
+    differs = np.ones((len(heads), heads.shape[1] + 1), bool)
+    np.not_equal(heads[1:], heads[:-1], out=differs[1:, :-1])
+    return differs.argmax(axis=1)
 
 
 def longest_previous_factors(positions: np.ndarray, common: np.ndarray, at_least: int = 1) -> np.ndarray:

@@ -3,8 +3,7 @@
 A byte goes if it lies in a window of ``length`` bytes whose suffix has a previous factor that long.
 One suffix array of the whole corpus would be many times its size, so it is built in independent parts:
 
-1. A window's anchor is the least hash among its short substrings. Equal windows have equal anchors,
-   and neighbouring windows mostly share theirs, so a run of windows is one small row.
+1. Each window has an anchor that depends only on its content; see ``anchors``.
 2. Suffixes with different anchors share less than a window, and one whose anchor occurs nowhere
    else has no such factor. The others are sent, run by run, to their anchor's suffix array.
 3. An anchor with too many suffixes for one array is salted. What is first within its salt goes on to
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from portalworks.frames import summarise, union_all
+from portalworks.llm.anchors import shared_runs
 from portalworks.llm.arrays import cuts, gram_hashes, mix, offsets_of, owners, pack, ranges, runs, unpack
 from portalworks.llm.corpus import document_texts
 from portalworks.llm.scratch import Scratch, stored
@@ -28,11 +28,7 @@ from portalworks.llm.suffix_arrays import longest_previous_factors, sort_suffixe
 from portalworks.llm.tasks import map_partitions, map_slices, slices
 
 SUFFIXES_PER_ARRAY = 1 << 17
-# A window's place in its run fits in a byte.
-_LONGEST_RUN = 256
-_WINDOWS_AT_ONCE = 1 << 16
 _SEGMENTS_AT_ONCE = 1 << 13
-_PLACE_MASK = np.uint64((1 << 24) - 1)
 # Small anchors are sorted together, up to about this many suffixes.
 _SORTED_AT_ONCE = 1 << 14
 # The suffixes of one array: one of an anchor's slices by content, and one of its salts by position.
@@ -52,7 +48,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, suffixes_per_array: in
     """
     texts = document_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        segments = _segments(texts, _shared_runs(texts, length, suffixes_per_array, scratch), length)
+        segments = _segments(texts, shared_runs(texts, length, suffixes_per_array, scratch), length)
         repeats, salts_merged = [], max(2, suffixes_per_array // length)
         while not repeats or not segments.isEmpty():
             found = scratch.table(_find_factors(segments, length, salts_merged))
@@ -63,50 +59,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, *, suffixes_per_array: in
     return map_slices(texts.join(spans, "doc_id", "left"), _cut_out, schema)
 
 
-def _shared_runs(texts: DataFrame, length: int, suffixes_per_array: int, scratch: Scratch) -> DataFrame:
-    """The runs of windows whose anchor stands at more than one place, and how many ``salts`` it needs."""
-
-    def anchor(batch: pa.RecordBatch):
-        data, offsets = unpack(batch["text"])
-        parts = (_anchored_runs(data, offsets, first, length) for first in range(0, len(data) + 1, _WINDOWS_AT_ONCE))
-        rows, *columns = map(np.concatenate, zip(*parts))
-        return dict(zip(("start", "size", "anchor", "recurs"), columns), doc_id=batch["doc_id"].take(rows))
-
-    schema = "doc_id LONG, start INT, size INT, anchor LONG, recurs BOOLEAN"
-    with Scratch(texts.sparkSession) as counting:
-        every = counting.table(map_slices(texts, anchor, schema))
-        counted = summarise(every, "anchor", places="sum(1 + int(recurs))", windows="sum(size)").where("places > 1")
-        shared = counting.table(counted.selectExpr("anchor", f"ceil(windows / {suffixes_per_array}) AS salts"))
-        return scratch.table(every.drop("recurs").join(shared, "anchor"))
-
-
-def _anchored_runs(data: np.ndarray, offsets: np.ndarray, first: int, length: int) -> tuple[np.ndarray, ...]:
-    """The runs among the windows from ``first`` on: row, start, size, anchor, and whether it recurs in the run."""
-    gram = max(1, length // 3)
-    hashes = gram_hashes(data[first : first + _WINDOWS_AT_ONCE + length - 1], gram)
-    # With its place in the low bits, the least value also tells where the leftmost least hash stands.
-    least, covered = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(covered, length - gram + 1 - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    places = (least & _PLACE_MASK).view(np.int64)
-    anchors = hashes[places].view(np.int64)
-
-    # Runs also end where the windows of a text begin or end, so those that span two texts can be left out.
-    edges = np.concatenate([offsets, offsets - length + 1]) - first
-    bounds = _split_long(np.union1d(runs(anchors), edges[(edges > 0) & (edges < len(anchors))]))
-    starts, ends = bounds[:-1], bounds[1:]
-    rows = np.searchsorted(offsets, first + starts, side="right") - 1
-    inside = first + starts + length <= offsets[rows + 1]
-    rows, starts, ends = rows[inside], starts[inside], ends[inside]
-    return rows, first + starts - offsets[rows], ends - starts, anchors[starts], places[starts] != places[ends - 1]
-
-
-def _split_long(bounds: np.ndarray) -> np.ndarray:
-    pieces = -(-np.diff(bounds) // _LONGEST_RUN)
-    return np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * _LONGEST_RUN, bounds[-1])
-
-
-def _segments(texts: DataFrame, shared_runs: DataFrame, length: int) -> DataFrame:
+def _segments(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """Each run with the ``bytes`` that it covers and the places of its ``windows`` in them."""
 
     def cut(batches: Iterator[pa.RecordBatch]):
@@ -129,7 +82,7 @@ def _segments(texts: DataFrame, shared_runs: DataFrame, length: int) -> DataFram
                     "windows": pack(ranges(0, size).astype(np.uint8), offsets_of(size)),
                 }
 
-    by_document = summarise(shared_runs, "doc_id", runs="collect_list(struct(anchor, salts, start, size))")
+    by_document = summarise(candidates, "doc_id", runs="collect_list(struct(anchor, salts, start, size))")
     return map_partitions(texts.join(by_document, "doc_id"), cut, _SEGMENTS)
 
 
