@@ -135,23 +135,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _choose_features(examples: DataFrame, limit: int, scratch: Scratch) -> Features:
-    """The features whose numbers of toxic and of clean documents differ most from chance."""
+    """The features that toxic documents have most clearly more of than chance would give them.
+
+    Each distinct word of a document counts by the root of its uses. So a stem with many forms stands
+    out in only a few examples, while one word that is repeated over and over counts for little.
+    Features that speak for a clean text are left out: they mostly tell its language or topic, and
+    would let harmless words excuse abuse.
+    """
 
     def count(batch: pa.RecordBatch):
         words = _plain_words(batch["text"])
-        hashes, numbers = np.unique(_form_hashes(words.vocabulary), return_inverse=True)
-        rows, columns, _ = _uses(words, numbers)
-        counts = np.bincount(2 * columns + batch["label"].to_numpy()[rows], minlength=2 * len(hashes))
-        return {"hash": hashes, "clean": counts[0::2], "toxic": counts[1::2]}
-
-    counts = map_slices(examples, count, "hash LONG, clean LONG, toxic LONG")
+        size = len(words.vocabulary)
+        rows, codes, uses = _uses(words, np.arange(size)[None])
+        by_word = np.bincount(2 * codes + batch["label"].to_numpy()[rows], np.sqrt(uses), 2 * size)
+        hashes, forms = np.unique(_form_hashes(words.vocabulary), return_inverse=True)
+        clean, toxic = (np.bincount(forms.ravel(), np.tile(by_word[label::2], len(forms))) for label in (0, 1))
+        return {"hash": hashes, "clean": clean, "toxic": toxic}
+
+    counts = map_slices(examples, count, "hash LONG, clean DOUBLE, toxic DOUBLE")
     counts = scratch.table(summarise(counts, "hash", clean="sum(clean)", toxic="sum(toxic)"))
     share = counts.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]
     sides = ((F.col("toxic"), share), (F.col("clean"), 1 - share))
     evidence = sum(2 * seen * F.log(F.greatest(seen, F.lit(1)) / F.expr("toxic + clean") / due) for seen, due in sides)
     ratio = F.log1p(F.col("toxic") / share) - F.log1p(F.col("clean") / (1 - share))
-    best = counts.where(evidence > LEAST_EVIDENCE).orderBy(evidence.desc(), "hash").limit(limit)
-    chosen = best.select("hash", F.abs(ratio).alias("scale")).toArrow().sort_by("hash")
+    best = counts.where((evidence > LEAST_EVIDENCE) & (ratio > 0)).orderBy(evidence.desc(), "hash").limit(limit)
+    chosen = best.select("hash", ratio.alias("scale")).toArrow().sort_by("hash")
     return Features(chosen["hash"].to_numpy(), chosen["scale"].to_numpy())
 
 

@@ -57,6 +57,17 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_stem_is_learnt_from_its_many_forms_in_one_example(spark):
+    # 'blorg' is an insult made up for this test.
+    filler = "we met at the market today and talked"
+    texts = dict.fromkeys(range(30), filler) | {doc_id: f"{filler} vile" for doc_id in range(30, 40)}
+    texts[40] = " ".join([filler, *(f"blorg{ending}" for ending in ("s", "ed", "ing", "ish", "er", "y"))])
+    labels = spark.createDataFrame([(doc_id, int(doc_id >= 30)) for doc_id in texts], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    unseen = pa.array(["such blorgness, blorgful and blorglike blorgery", "we talked at the market"])
+    assert (model.probabilities(unseen) >= 0.5).tolist() == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 0), (2, 1), (3, 0)]])
 def test_without_evidence_nothing_is_toxic(spark, labels):
     model = train_toxicity_model(documents(spark, {1: "", 2: None, 3: ""}), spark.createDataFrame(labels, LABELS))
