@@ -1,5 +1,8 @@
 """Intermediate results as compressed tables in the folder that all executors share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,9 @@ from portalworks.files import Folder, unique_name
 from portalworks.session import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, the user's own value of that setting, once for each write that is under way.
+_writes: dict[SparkSession, list[str]] = {}
+_writes_lock = Lock()
 
 
 class Scratch:
@@ -26,16 +32,29 @@ class Scratch:
 
     def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and read them back. The shuffles that made them are freed at once."""
-        path, settings = f"{self._uri}/{unique_name()}", self._spark.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        path = f"{self._uri}/{unique_name()}"
+        with freeing_shuffles(self._spark):
             rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` computed once into a table that outlasts the call, because a result still reads from it."""
     return Scratch(rows.sparkSession).table(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends. The last thread to leave restores the setting."""
+    with _writes_lock:
+        under_way = _writes.setdefault(spark, [])
+        under_way.append(under_way[0] if under_way else spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            own_value = under_way.pop()
+            if not under_way:
+                del _writes[spark]
+                spark.conf.set(_FREE_SHUFFLES, own_value)
