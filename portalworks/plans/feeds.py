@@ -106,7 +106,7 @@ def council_votes_csv_load(
     """
     files = landed_folder(spark, folder, encoding) if folder else read_feed(spark, data_dir, "votes")
     table = Store(spark, store_dir).table("council_votes", VOTE_FIELDS)
-    return published(table, council_votes(files.selectExpr("path", "body")))
+    return published(table, council_votes(files.drop("modified_at")))
 
 
 def occupancy_templated_load(
@@ -180,7 +180,7 @@ def centre_registry_load(spark: SparkSession, data_dir: str, store_dir: str | No
     """Publish the registry of family centres, without reading its files if none has been touched."""
     table = Store(spark, store_dir).table("family_centres", CENTRE_FIELDS)
     files = read_feed(spark, data_dir, "centres", "modified_at")
-    file_times = fingerprint(files, ignore=["body"])
+    file_times = fingerprint(files, ignore=["size_bytes", "body"])
     if table.current().bookmarks.get("file_times") != file_times:
         publish(table, family_centres(files), bookmarks={"file_times": file_times})
     return table.read()

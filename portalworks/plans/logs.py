@@ -21,7 +21,7 @@ CHECKS = ("create", "no_update", "update", "consistent")
 
 def expired_log_folders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep_days: int = 30) -> DataFrame:
     """Select the day-named log folders that have outlived their retention. Nothing is deleted."""
-    files = read_feed(spark, data_dir, "logs", "size_bytes")
+    files = read_feed(spark, data_dir, "logs")
     placed = select_as(files, "size_bytes", worker=path_piece("path", 2), folder=path_piece("path", 3))
     return summarise(
         expired(placed, "folder", as_of.date(), keep_days),

@@ -14,7 +14,7 @@ from portalworks.functions.csv_text import column_index, csv_cells, csv_lines, c
 from portalworks.functions.geometry import GEOMETRY, LATITUDE_NAMES, LONGITUDE_NAMES, last_named, own_or_point
 from portalworks.functions.sql import literal, quoted
 from portalworks.operators.quarantine import MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
-from portalworks.sources.records import explode_records
+from portalworks.sources.records import FILE_CONTENT, explode_records
 
 
 def split_csv(files: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no
     declared column gives one row with problems in place of its records. Only a declared
     ``geometry`` may be absent; it is then built from the coordinate columns.
     """
-    keep = [quoted(name) for name in files.columns if name != "body"]
+    keep = [quoted(name) for name in files.columns if name not in FILE_CONTENT]
     names = [literal(field.source_name) for field in fields]
     checks = {problem(UNREADABLE): "records IS NULL"} | {
         problem(MISSING_COLUMN, name): f"records IS NOT NULL AND NOT array_contains(header, {name})"

@@ -21,7 +21,7 @@ from portalworks.functions.json_text import (
 from portalworks.functions.sql import literal, quoted
 from portalworks.functions.text import trim_ascii
 from portalworks.operators.quarantine import BROKEN_LINE, MISSING_COLUMN, UNREADABLE, flag, problem
-from portalworks.sources.records import explode_records
+from portalworks.sources.records import FILE_CONTENT, explode_records
 from portalworks.sources.row_filters import filter_features
 
 
@@ -101,7 +101,7 @@ def read_features(
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One ``line`` per row in place of ``body``, counted from 1 in ``line_no``."""
-    keep = [quoted(name) for name in files.columns if name != "body"]
+    keep = [quoted(name) for name in files.columns if name not in FILE_CONTENT]
     lines = files.selectExpr(*keep, r"posexplode(split(body, '\n')) AS (_index, line)")
     return lines.selectExpr(*keep, "_index + 1 AS line_no", "line")
 

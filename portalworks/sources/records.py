@@ -8,6 +8,8 @@ from portalworks.frames import derive
 from portalworks.functions.sql import count_of, quoted
 from portalworks.operators.quarantine import PROBLEMS
 
+# The columns of a file that a reader uses up. It repeats all others on each record.
+FILE_CONTENT = ("size_bytes", "body")
 # Typing and writing cost far more than splitting, so the records of a larger file are shared out in chunks.
 LARGE_FILE_BYTES = 8 << 20
 RECORDS_PER_CHUNK = 2_000
@@ -26,13 +28,14 @@ def in_chunks(files: DataFrame, size: int) -> DataFrame:
 def explode_records(files: DataFrame, split: Callable[[DataFrame], DataFrame], number: str) -> DataFrame:
     """One ``record`` per row, counted from 1 in ``number``, of the list ``records`` that ``split`` makes of a body.
 
-    Only the records of large files are shuffled; the others stay in the task that read them. A file
-    with problems gives a single row without a record, on its way to the quarantine.
+    Only the records of large files are shuffled; the others stay in the task that read them. Given
+    ``size_bytes``, the scan for large files skips the others unread; a wrong size changes no result.
+    A file with problems gives a single row without a record, on its way to the quarantine.
     """
-    is_large = f"(octet_length(body) > {LARGE_FILE_BYTES}) IS TRUE"
+    size = "size_bytes" if "size_bytes" in files.columns else "octet_length(body)"
     small, large = (
-        derive(split(files.where(size)), records=f"IF({PROBLEMS} IS NULL, records, NULL)").drop("body")
-        for size in (f"NOT {is_large}", is_large)
+        derive(split(files.where(fits)), records=f"IF({PROBLEMS} IS NULL, records, NULL)").drop(*FILE_CONTENT)
+        for fits in (f"{size} IS NULL OR {size} <= {LARGE_FILE_BYTES}", f"{size} > {LARGE_FILE_BYTES}")
     )
     others = [quoted(name) for name in small.columns if name != "records"]
     lists = derive(small, first_record_no="1").unionByName(in_chunks(large, RECORDS_PER_CHUNK))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import literal
 from portalworks.sources.footers import require_stored_columns
+from portalworks.sources.records import FILE_CONTENT
 
 _ADDRESS = "street STRING, city STRING, province STRING, country STRING, postal_code STRING"
 _OUTCOME = "outcome_date STRING, outcome STRING, fine DOUBLE"
@@ -95,6 +96,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:
-    """The ``path`` and ``body`` of one feed's landed files, and any further columns."""
+    """The ``path``, ``size_bytes`` and ``body`` of one feed's landed files, and any further columns."""
     files = read_table(spark, data_dir, "landed_files").where(f"feed = {literal(feed)}")
-    return files.selectExpr("path", *columns, "body")
+    return files.selectExpr("path", *columns, *FILE_CONTENT)

@@ -57,7 +57,7 @@ def stream_rainfall_ingest(spark: SparkSession, data_dir: str, store_dir: str |
 def stream_landed_votes_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the votes of each newly landed CSV file once; refused files go to the quarantine."""
     fields = [field for field in VOTE_FIELDS if field.name in ("last_name", "committee", "item_number", "vote")]
-    files = stream_table(spark, data_dir, "landed_files").where("feed = 'votes'").selectExpr("path", "body")
+    files = stream_table(spark, data_dir, "landed_files").where("feed = 'votes'").drop("feed", "modified_at")
     return catch_up(clean(read_csv(files, fields), fields), Store(spark, store_dir).table("streamed_votes", fields))
 
 

@@ -101,9 +101,21 @@ def test_the_records_of_one_large_file_are_typed_by_several_tasks(spark, setting
         assert len(set(values(typed, "spark_partition_id()"))) > 1
 
 
+def test_large_files_are_sought_by_their_size_in_the_scan(spark, samples, capsys):
+    council_votes(read_feed(spark, samples / "sf0.001", "votes")).explain("formatted")
+    assert f"GreaterThan(size_bytes,{records.LARGE_FILE_BYTES})" in capsys.readouterr().out
+
+
+def test_a_wrong_or_missing_size_loses_no_record(spark):
+    files = ((number, size, "n\n7") for number, size in enumerate((None, -1, records.LARGE_FILE_BYTES, 1 << 40)))
+    rows = read_csv(frame(spark, "k INT, size_bytes BIGINT, body STRING", *files), [Field("n")])
+    assert values(rows, "k", "n") == [(number, "7") for number in range(4)] and "size_bytes" not in rows.columns
+
+
 def test_files_are_filtered_in_the_scan_and_split_once(spark, samples, plan):
     votes = plan(council_votes(read_feed(spark, samples / "sf0.001", "votes")))
-    assert "EqualTo(feed,votes)" in votes and "ReadSchema: struct<path:string,feed:string,body:string>" in votes
+    assert "EqualTo(feed,votes)" in votes
+    assert "ReadSchema: struct<path:string,feed:string,size_bytes:bigint,body:string>" in votes
     assert len(re.findall(r"regexp_extract_all\(if \(StartsWith\(body", votes)) == 1
     assert "Exchange" not in votes
 
