@@ -1,21 +1,23 @@
 """Feature services: their landed pages, the live status of their assets and their field lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.fields import Field
-from portalworks.frames import derive, derive_once
+from portalworks.frames import derive
 from portalworks.functions.dates import EPOCH
 from portalworks.functions.geometry import GEOMETRY
-from portalworks.functions.json_text import FEATURES_PATH
 from portalworks.functions.sql import mapped
 from portalworks.functions.values import read_int
 from portalworks.operators.clean import clean
 from portalworks.operators.joins import join_overriding
 from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import PROBLEMS, arrange
+from portalworks.session import checkpointed, in_parallel
 from portalworks.sinks.loads import publish, published
 from portalworks.sinks.table import Store
-from portalworks.sources.json_files import read_features, read_json, unreadable_json
+from portalworks.sources.json_files import read_features, read_json
 from portalworks.sources.tables import read_feed
 
 # The field types of a feature service that can be stored, and the declared type of each.
@@ -68,17 +70,21 @@ def asset_feature_pages_load(
 
 
 def facility_statuses(status_files: DataFrame, asset_files: DataFrame) -> DataFrame:
-    """Every status report paired with every asset of its id; the report's status wins."""
+    """Every status report paired with every asset of its id; the report's status wins.
+
+    Each feed is parsed once, into a checkpoint that gives both the pairs and the unreadable files.
+    """
     status_files = status_files.withColumnRenamed("path", "status_path")
     asset_files = asset_files.withColumnRenamed("path", "asset_path")
     reports = read_json(status_files, [Field("asset_id", source="AssetID"), *_REPORT], _REPORTS_PATH, "status_no")
     assets = read_features(asset_files, [_ASSET_ID, _LOCATION, _ASSET_TYPE, _STATUS, *_POSITION])
-    assets, reports = (derive_once(side, asset_id=read_int("asset_id")).drop(PROBLEMS) for side in (assets, reports))
+    parsed = (derive(side, asset_id=read_int("asset_id")) for side in (assets.drop("properties", GEOMETRY), reports))
+    assets, reports = in_parallel(assets.sparkSession, *(partial(checkpointed, side) for side in parsed))
     rows = join_overriding(assets, reports, ["asset_id"]).selectExpr(
         "status_path", "status_no", "asset_path", "feature_no", "asset_id", *(field.name for field in FACILITY_FIELDS)
     )
-    for files, path in ((status_files, _REPORTS_PATH), (asset_files, FEATURES_PATH)):
-        rows = rows.unionByName(unreadable_json(files, path), allowMissingColumns=True)
+    for side, path in ((reports, "status_path"), (assets, "asset_path")):
+        rows = rows.unionByName(side.where(f"{PROBLEMS} IS NOT NULL").select(path, PROBLEMS), allowMissingColumns=True)
     return with_point(clean(rows, FACILITY_FIELDS))
 
 

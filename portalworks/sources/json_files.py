@@ -11,7 +11,6 @@ from portalworks.functions.json_text import (
     FEATURE,
     FEATURES_PATH,
     RECORD,
-    is_list,
     json_at,
     json_record,
     list_entries,
@@ -31,12 +30,6 @@ def _split(files: DataFrame, path: str | None, entry_type: str) -> DataFrame:
     return flag(entries, {problem(UNREADABLE): "records IS NULL"})
 
 
-def unreadable_json(files: DataFrame, path: str | None = None) -> DataFrame:
-    """The files that have no list at ``path``, with problems and without their bodies."""
-    unreadable = files.where(f"NOT {is_list(json_at('body', literal(path or '$')))}")
-    return flag(unreadable.drop("body"), {problem(UNREADABLE): "TRUE"})
-
-
 def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The declared keys in place of ``record``. A declared geometry that it lacks is built from coordinates."""
     values = {field.name: member("record", literal(field.source_name)) for field in fields}

@@ -10,6 +10,7 @@ from hashlib import md5
 import pytest
 
 from portalworks.functions.dates import KNOWN_PATTERNS
+from portalworks.operators.quarantine import list_problems
 from portalworks.plans import assets, config_checks, configured, custom_sources, feeds, logs, permits, traffic, usage
 from portalworks.statements import statement
 from portalworks.streaming.jobs import stream_configured_resources_load, stream_landed_votes_ingest
@@ -134,6 +135,25 @@ def test_facility_statuses(spark, data_dir):
     assert_same_rows(assets.facility_status_join(spark, data_dir), facility_statuses(data_dir))
 
 
+def test_facilities_report_unreadable_files_and_bad_pairs(spark, store, tmp_path):
+    # Made-up files, two of them deliberately broken.
+    reports = [{"AssetID": 1, "Status": "Open"}, {"AssetID": 1, "PostedDate": "soon"}, {"AssetID": "x"}]
+    bodies = {
+        ("asset_status", "good"): json.dumps({"locations": reports}),
+        ("asset_status", "cut"): '{"locations": [',
+        ("assets", "good"): json.dumps({"features": [{"properties": {"asset_id": 1, "Status": "Closed"}}]}),
+        ("assets", "error"): '{"error": 500}',
+    }
+    land(tmp_path, "landed_files", *(("/".join(name), name[0], None, 1, body) for name, body in bodies.items()))
+    assert values(assets.facility_status_join(spark, tmp_path, store.root), "status_no", "status") == [(1, "Open")]
+    refused = list_problems(store.table("facility_statuses").quarantine(), "status_path", "asset_path")
+    assert values(refused, "status_path", "asset_path", "reason", "raw_value") == [
+        (None, "assets/error", "unreadable", None),
+        ("asset_status/cut", None, "unreadable", None),
+        ("asset_status/good", "assets/good", "bad_value", "soon"),
+    ]
+
+
 def test_service_field_types(spark, store, data_dir):
     endings = {
         "int": "Integer SmallInteger OID", "float": "Double Single", "text": "String Geometry", "timestamp": "Date"
