@@ -1,5 +1,7 @@
 """Column statistics. A value is missing if it is null, NaN or empty text."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, types
 
 from portalworks.fields import declared_type
@@ -18,23 +20,36 @@ def _filled(column: types.StructField) -> str:
     return f"to_json({name})" if declared_type(column.dataType) == "json" else name
 
 
+def _filled_values(rows: DataFrame) -> DataFrame:
+    """The ``_filled`` value of each column, named by its place as ``_0``, ``_1`` and so on."""
+    return rows.selectExpr(*(f"{_filled(column)} AS _{no}" for no, column in enumerate(rows.schema)))
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: row_count, filled_count, distinct_count, missing_rate and is_constant.
 
-    Each column is read and counted by value on its own, all side by side. On columnar files that
-    reads no byte twice, and it is about twice as fast as stacking all cells into one aggregation.
+    The columns of one type are read and counted by value together. So no byte of a columnar file is
+    read twice, no value is cast, and the plan has one scan for each type however wide the table is.
     """
-
-    def statistics(column: types.StructField) -> DataFrame:
-        return summarise(
-            summarise(select_as(rows, value=_filled(column)), "value", copies="count(*)"),
-            column_name=literal(column.name),
-            row_count="coalesce(sum(copies), 0)",
-            filled_count="coalesce(sum(IF(value IS NULL, 0, copies)), 0)",
-            distinct_count="count(value)",
-        )
-
-    counts = union_all(map(statistics, rows.schema))
+    values, by_type = _filled_values(rows), defaultdict(list)
+    for no, column in enumerate(values.schema):
+        by_type[column.dataType].append(f"{no}, {column.name}")
+
+    def distinct_values(columns: list[str]) -> DataFrame:
+        cells = values.selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS (place, value)")
+        counted = summarise(cells, "place", "value", copies="count(*)")
+        return select_as(counted, "place", "copies", is_filled="value IS NOT NULL")
+
+    # These give the columns of an empty table their lines.
+    places = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    blanks = select_as(places, place="int(id)", copies="0L", is_filled="FALSE")
+    counts = summarise(
+        union_all([*map(distinct_values, by_type.values()), blanks]),
+        "place",
+        row_count="sum(copies)",
+        filled_count="sum(IF(is_filled, copies, 0))",
+        distinct_count="count_if(is_filled)",
+    ).selectExpr(f"get({literal(rows.columns)}, place) AS column_name", "* EXCEPT (place)")
     return derive(counts, missing_rate="1 - try_divide(filled_count, row_count)", is_constant="distinct_count <= 1")
 
 
@@ -44,7 +59,7 @@ def approximate_profile(rows: DataFrame, precision: int = 14) -> DataFrame:
     One scan, after which each task sends a sketch of 2**precision buckets per column. The default
     has a standard error of 0.8%.
     """
-    values = rows.selectExpr(*(f"{_filled(column)} AS _{no}" for no, column in enumerate(rows.schema)))
+    values = _filled_values(rows)
     statistics = ", ".join(
         f"""named_struct(
             'column_name', {literal(name)},

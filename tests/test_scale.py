@@ -8,6 +8,7 @@ import pytest
 from portalworks.fields import Field
 from portalworks.operators.dedupe import keep_first
 from portalworks.operators.joins import flag_matches, unmatched
+from portalworks.operators.profile import profile
 from portalworks.plans import permits, quality, tickets
 from portalworks.plans.catalogue import read_public_packages, stored_tables
 from portalworks.plans.feeds import council_votes
@@ -131,6 +132,14 @@ def test_column_lists_are_not_read_by_jobs_that_ignore_them(spark, samples, plan
     assert "resources:" in scans and "fields:" not in scans and "attributes:" not in scans
 
 
+def test_a_wide_table_is_profiled_in_one_scan_for_each_type(spark, tmp_path, plan):
+    numbers = [f"id % {n} AS n{n}" for n in range(1, 61)]
+    spark.range(100).selectExpr(*numbers, "string(id) AS text").write.parquet(f"{tmp_path}/wide")
+    columns = profile(spark.read.parquet(f"{tmp_path}/wide"))
+    assert plan(columns).count("FileScan") == 2
+    assert dict(values(columns, "column_name", "distinct_count")) == {f"n{n}": n for n in range(1, 61)} | {"text": 100}
+
+
 def test_a_partitioned_table_is_read_only_where_asked(spark, store, plan):
     table = store.table("t", partition_by=["year"])
     publish(table, frame(spark, "year INT, v INT", (2024, 1), (2025, 2)))
