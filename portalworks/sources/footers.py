@@ -1,23 +1,25 @@
 """Checking the footers of a Parquet input before any of its rows is read."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.operators.project import MissingColumns
 
 
-def require_stored_columns(rows: DataFrame) -> None:
+def require_stored_columns(rows: DataFrame, passed: Container[str] = ()) -> list[str]:
     """Fail if any file of a Parquet scan lacks one of its columns. Spark would silently read nulls.
 
     One footer is read right here, which catches a change to the whole feed without a job, and all
-    others by executors. A folder named ``column=value`` supplies that column.
+    others by executors. A folder named ``column=value`` supplies that column. Files that have
+    ``passed`` before are skipped, and those that pass now are returned.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, files = rows.sparkSession, [file for file in rows.inputFiles() if file not in passed]
     for file in files[:1]:
         _require_in_file(spark, file, rows.columns)
     for file in _doubtful_files(spark, files[1:], rows.columns):
         _require_in_file(spark, file, rows.columns)
+    return files
 
 
 def _require_in_file(spark: SparkSession, uri: str, names: Sequence[str]) -> None:

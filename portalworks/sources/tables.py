@@ -1,5 +1,7 @@
 """The portal's input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portalworks.functions.sql import literal
@@ -80,10 +82,14 @@ SCHEMAS = {
 STREAM_BATCH_BYTES = 64 << 30
 
 
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by name, every file of which must have all columns. One that is not in ``SCHEMAS`` brings its own."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    rows = reader.parquet(f"{data_dir}/{name}.parquet")
+    rows = _scan(spark, data_dir, name)
     require_stored_columns(rows)
     return rows
 
@@ -95,6 +101,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def arrivals_check(spark: SparkSession, data_dir: str, name: str) -> Callable[[], None]:
+    """For a ``stream_table`` that keeps running: each call fails if a file that has landed since lacks a column."""
+    passed = set()
+    return lambda: passed.update(require_stored_columns(_scan(spark, data_dir, name), passed))
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:
     """The ``path``, ``size_bytes`` and ``body`` of one feed's landed files, and any further columns."""
     files = read_table(spark, data_dir, "landed_files").where(f"feed = {literal(feed)}")

@@ -1,7 +1,7 @@
 """The portal's streaming jobs.
 
 Each call loads what has arrived since the last call with the same ``store_dir`` and returns the
-table. To keep one running, pass its stream to ``start_load`` with an interval.
+table. To keep one running, pass its stream to ``start_load`` with an interval and an ``arrivals_check``.
 """
 
 from datetime import datetime, timedelta

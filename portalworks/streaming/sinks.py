@@ -19,12 +19,19 @@ Load = Callable[..., object]
 
 
 def start_load(
-    stream: DataFrame, table: Table, load: Load = append, *, name: str = "stream", every: str | None = None
+    stream: DataFrame,
+    table: Table,
+    load: Load = append,
+    *,
+    name: str = "stream",
+    every: str | None = None,
+    check: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Start feeding a stream to ``load(table, batch, bookmarks=...)``.
 
     With ``every``, such as '5 minutes', it polls until it is stopped. Otherwise it ends once it has
-    caught up. Streams that take turns on one table need different names.
+    caught up. Streams that take turns on one table need different names. ``check`` runs before each
+    batch is loaded; if it raises, the stream stops, and a restart takes up that batch again.
     """
     bookmark = f"{name}_batch"
     if bookmark in table.current().bookmarks and not table.folder.exists(f"checkpoints/{name}"):
@@ -32,6 +39,7 @@ def start_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.current().bookmarks.get(bookmark, -1):
+            check()
             load(table, batch, bookmarks={bookmark: batch_id})
         else:
             # Stateful steps upstream must still see a replayed batch, to catch up with the table.

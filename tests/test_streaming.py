@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,10 +12,10 @@ from portalworks.sinks.loads import append
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Table
 from portalworks.sources import tables
-from portalworks.sources.tables import read_table, stream_table
+from portalworks.sources.tables import arrivals_check, read_table, stream_table
 from portalworks.streaming import jobs
-from portalworks.streaming.sinks import catch_up
-from tests.support import land, query, values
+from portalworks.streaming.sinks import catch_up, start_load
+from tests.support import arrow_table, land, query, values
 
 MONDAY, TUESDAY = date(2026, 8, 31), date(2026, 9, 1)
 
@@ -61,6 +62,22 @@ def test_a_stream_does_not_start_without_the_checkpoint_of_its_table(spark, stor
         catch_up(stream_table(spark, tmp_path, "permits"), store.table("t"))
 
 
+def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, store, tmp_path):
+    land(tmp_path, "permits", permit(1, MONDAY, units="2"))
+    later = tmp_path / "later.parquet"
+    pq.write_table(arrow_table(tables.SCHEMAS["permits"], [permit(2, TUESDAY)]).drop_columns("units"), later)
+    lines, check = stream_table(spark, tmp_path, "permits"), arrivals_check(spark, tmp_path, "permits")
+    running = start_load(lines, store.table("t"), every="0 seconds", check=check)
+    try:
+        running.processAllAvailable()
+        later.rename(tmp_path / "permits.parquet" / later.name)
+        with pytest.raises(StreamingQueryException, match="units"):
+            running.awaitTermination(30)
+    finally:
+        running.stop()
+    assert values(store.table("t").read(), "units") == ["2"]
+
+
 def test_repeats_stay_dropped_across_a_replayed_batch(spark, store, tmp_path, stop_at_commit):
     land(tmp_path, "gauge_readings", reading("a"), reading("a"), reading(None))
     stop_at_commit(jobs.stream_readings_bounded_dedupe, spark, tmp_path, store.root)
