@@ -22,7 +22,7 @@ from portalworks.operators.fingerprint import content_hash
 from portalworks.operators.joins import join_summary, narrowed_to
 from portalworks.session import checkpointed, in_parallel, measured_checkpoint
 from portalworks.sinks.loads import publish
-from portalworks.sinks.table import Store
+from portalworks.sinks.table import Store, TableNotFound
 
 TABLE_KEY = ("package", "resource_no")
 FORMATS = ("csv", "json")
@@ -76,11 +76,14 @@ class Downloads:
         A download without records gives one row without cells.
         """
         runs = [run for (run,) in entries.select("run").distinct().collect()]
-        files = self._files(runs).join(entries, ["run", "download"])
-        records = files.selectExpr("*", "explode_outer(records) AS record")
-        in_json = "map_values(from_json(record, 'MAP<STRING, STRING>'))"
-        cells = f"IF(export_format = 'csv', {csv_cells('record')}, {in_json})"
-        return select_as(records, *TABLE_KEY, "resource_id", "export_format", "header", cells=cells)
+        return _records(self._files(runs), entries)
+
+    def read_one(self, package: str, resource_no: int) -> DataFrame:
+        """``read`` for a single table, which lists and opens no file of any other."""
+        entries = self.index.read().where(f"package = {literal(package)} AND resource_no = {literal(resource_no)}")
+        if (entry := entries.first()) is None:
+            raise TableNotFound(f"{package}/{resource_no}")
+        return _records(self._files([entry.run], f"download={entry.download}"), entries)
 
     def _changed(self, tables: DataFrame, records: DataFrame) -> DataFrame:
         """The tables without a complete download of their present content, and how many ``files`` each needs."""
@@ -143,11 +146,11 @@ class Downloads:
             status=f"IF({is_whole}, '{EXPORTED}', 'failed')",
         )
 
-    def _files(self, runs: list[str]) -> DataFrame:
-        """Each file of some runs with its ``header`` and the raw text of its ``records``."""
+    def _files(self, runs: list[str], subfolder: str = "") -> DataFrame:
+        """Each file of some runs, or of one folder in them, with its ``header`` and the raw text of its ``records``."""
 
         def files_in(name: str) -> DataFrame:
-            folders = [f"{run}/{name}" for run in runs]
+            folders = [f"{run}/{name}/{subfolder}" for run in runs]
             bodies = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
             is_csv = name == "csv"
             split = select_as(
@@ -165,3 +168,10 @@ class Downloads:
             )
 
         return union_all(map(files_in, FORMATS))
+
+
+def _records(files: DataFrame, entries: DataFrame) -> DataFrame:
+    records = files.join(entries, ["run", "download"]).selectExpr("*", "explode_outer(records) AS record")
+    in_json = "map_values(from_json(record, 'MAP<STRING, STRING>'))"
+    cells = f"IF(export_format = 'csv', {csv_cells('record')}, {in_json})"
+    return select_as(records, *TABLE_KEY, "resource_id", "export_format", "header", cells=cells)

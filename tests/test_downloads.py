@@ -48,6 +48,15 @@ def test_each_table_has_files_of_its_own_and_only_changes_are_exported(spark, st
     assert csv_files(changed["first", 1]) == [[["x", "y"], ["", "new"]]] and changed["first", 2] == first["first", 2]
 
 
+def test_one_table_is_read_back_without_the_files_of_others(spark, store, tmp_path):
+    land(tmp_path, "packages", package("p", stored("a", "x"), stored("b", "y")))
+    land(tmp_path, "store_records", record("a", x="1"), record("b", y="2"))
+    resource_downloads_publish(spark, tmp_path, store.root)
+    found, other = Downloads(store).read_one("p", 2), index_of(store)["p", 1].download
+    assert values(found, "export_format", "cells") == [("csv", ["2"]), ("json", ["2"])]
+    assert found.inputFiles() and not any(other in file for file in found.inputFiles())
+
+
 def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, store):
     schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
     records = spark.range(3000).selectExpr("id record_id", "'r' resource_id", "map('n', string(id % 2)) record")
