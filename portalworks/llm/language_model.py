@@ -4,9 +4,10 @@ The probability of a word is that of its class after the classes before it, time
 within its class. Tokens are the words between ASCII white space, with A to Z in lower case, and
 one end token for each text.
 
-Every word keeps its exact count in a table that grows with the corpus. Frequent words are clustered
-one by one. A rare word has too few neighbours for that, so it moves together with the rare words that
-end like it, which also gives a class to words that were never seen. Either is called a unit.
+Every word keeps its exact count in a table that grows with the corpus. All words with enough uses are
+clustered one by one, however many they are. A rare word has too few neighbours for that, so it moves
+together with the rare words that end like it, which also gives a class to words that were never seen.
+Either is called a unit.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,15 +31,16 @@ from portalworks.llm.words import Words, hash_words, split_words
 # No word is empty, so this can stand for the end of a text.
 END = ""
 ENDING_CHARS = 3
-# The counts of so many frequent words of at most so many bytes are broadcast; all others are joined.
+# The counts and classes of so many frequent words of at most so many bytes are broadcast; all others are joined.
 BROADCAST_WORDS, BROADCAST_WORD_BYTES = 1 << 17, 64
 _SLICE_BYTES = 4 << 20
 _KEYS_PER_TALLY = 4 << 20
+_WORDS_NUMBERED_TOGETHER = 1 << 20
 
 
 @dataclass(frozen=True)
 class Units:
-    """The words that are a unit of their ``own``, the end first, and the number of units for ``endings``."""
+    """The broadcast words that are a unit of their ``own``, the end first, and the number of units for ``endings``."""
 
     own: pa.Array
     endings: int
@@ -55,12 +57,17 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``transitions`` and ``class_sizes``, the denominators of the word probabilities, are logarithms to base 10."""
+    """``transitions`` and ``class_sizes``, the denominators of the word probabilities, are logarithms to base 10.
+
+    ``classes`` are those of ``units``. Each other ``word`` that is a unit of its own has its class
+    as the ``symbol`` in ``further_classes``.
+    """
 
     vocabulary: DataFrame
     frequent: pa.Table
     units: Units
     classes: np.ndarray
+    further_classes: DataFrame
     transitions: np.ndarray
     class_sizes: np.ndarray
     n_tokens: int
@@ -73,40 +80,43 @@ def train_class_model(
     order: int = 3,
     n_classes: int = 64,
     sweeps: int = 4,
-    own_units: int = 4096,
     least_own_count: int = 30,
     ending_units: int = 1024,
     prior_count: float = 1000.0,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
-    """Count all words, cluster them, and count the n-grams of their classes, in three passes over all texts.
+    """Count all words, cluster them, and count the n-grams of their classes, all over the whole of the texts.
 
     Within its class a word has probability (count + 1) / (tokens + distinct words + 1), which
     leaves a share for an unknown word. Each order of transitions is smoothed with ``prior_count``
     observations of the next lower one. A null or empty text is only the end token, rows without an
     id are left out and repeated ids count once. No documents at all give a model that knows no word.
     """
-    texts = document_texts(docs).select("text")
-    vocabulary = stored(_word_counts(texts))
+    texts = document_texts(docs)
+    vocabulary = stored(_word_counts(texts.select("text")))
     frequent = _most_frequent(vocabulary, broadcast_words)
-    own = frequent.filter((pc.field("count") >= least_own_count) & (pc.field("word") != END))[:own_units]
+    own = frequent.filter((pc.field("count") >= least_own_count) & (pc.field("word") != END))
     units = Units(pa.array([END, *own["word"].to_pylist()]), ending_units)
+    further = _further_units(vocabulary.where(F.col("count") >= least_own_count), units)
+    n_units = further.selectExpr(f"coalesce(max(symbol) + 1, {len(units)})").first()[0]
 
-    pairs = _count_grams(texts, units.of, len(units), 2)
-    bigrams = pairs.selectExpr(f"int(gram DIV {len(units)}) AS first", f"int(gram % {len(units)}) AS second", "count")
-    classes = exchange_classes(bigrams, len(units), n_classes, sweeps)
+    pairs = _count_grams(_with_further(texts, units, further), units.of, n_units, 2)
+    bigrams = pairs.selectExpr(f"gram DIV {n_units} AS first", f"gram % {n_units} AS second", "count")
+    clustering = exchange_classes(bigrams, n_units, n_classes, sweeps)
+    classes = clustering.where(f"unit < {len(units)}").toArrow().sort_by("unit")["class"].to_numpy()
+    further = stored(further.join(clustering, F.expr("symbol = unit")).selectExpr("word", "bigint(class) AS symbol"))
 
     def classes_of(words: pa.Array) -> np.ndarray:
         return classes[units.of(words)]
 
-    seen = _count_grams(texts, classes_of, n_classes, order).toArrow()
+    seen = _count_grams(_with_further(texts, units, further), classes_of, n_classes, order).toArrow()
     grams = np.bincount(seen["gram"].to_numpy(), seen["count"].to_numpy(), n_classes**order)
     transitions = _smoothed(grams.reshape((n_classes,) * order), prior_count)
-    tokens, distinct = _class_sizes(vocabulary, classes_of, n_classes)
+    tokens, distinct = _class_sizes(vocabulary.join(further, "word", "left"), classes_of, n_classes)
     # The end's class has no other member, known or unknown.
     sizes = np.concatenate((tokens[:1], tokens[1:] + distinct[1:])) + 1
     totals = int(tokens.sum()), int(distinct.sum())
-    return ClassModel(vocabulary, frequent, units, classes, np.log10(transitions), np.log10(sizes), *totals)
+    return ClassModel(vocabulary, frequent, units, classes, further, np.log10(transitions), np.log10(sizes), *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,7 +134,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         frequent, units, classes, steps = shared.value
         vocabulary, codes, offsets = _tokens(batch["text"])
         counts = frequent["count"].take(pc.index_in(vocabulary, frequent["word"])).fill_null(0).to_numpy()
-        grams = _grams(classes[units.of(vocabulary)][codes], offsets, len(steps), steps.ndim)
+        symbols = _completed(classes[units.of(vocabulary)], vocabulary, batch["further"])
+        grams = _grams(symbols[codes], offsets, len(steps), steps.ndim)
         rare = (counts == 0)[codes]
         cells, uses = np.unique(owners(offsets)[rare] << 32 | codes[rare], return_counts=True)
         rare_words = pa.StructArray.from_arrays([vocabulary.take(cells & 0xFFFFFFFF), uses], ["word", "uses"])
@@ -139,7 +150,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     schema = "doc_id LONG, n_tokens LONG, n_known LONG, counts DOUBLE, steps DOUBLE, "
     schema += "rare ARRAY<STRUCT<word: STRING, uses: LONG>>"
-    partial = stored(map_slices(document_texts(docs), score_frequent, schema, _SLICE_BYTES))
+    texts = _with_further(document_texts(docs), model.units, model.further_classes)
+    partial = stored(map_slices(texts, score_frequent, schema, _SLICE_BYTES))
     rare = partial.selectExpr("doc_id", "inline(rare)").join(model.vocabulary, "word")
     rest = summarise(rare, "doc_id", rare_known="sum(uses)", rare_counts="sum(uses * log10(count + 1))")
     return (
@@ -180,6 +192,38 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return short.where(level > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
+def _further_units(words: DataFrame, units: Units) -> DataFrame:
+    """Each ``word`` that is not among ``units``, with a number after theirs as its ``symbol``. A few stay unused."""
+    placed = words.sparkSession.createDataFrame(pa.table({"word": units.own}))
+    groups = 1 + words.count() // _WORDS_NUMBERED_TOGETHER
+    rest = words.join(placed, "word", "left_anti").selectExpr("*", f"pmod(xxhash64(word), {groups}) AS part")
+    place = "row_number() OVER (PARTITION BY part ORDER BY count DESC, word) - 1L"
+    return stored(rest.selectExpr("word", f"{len(units)} + ({place}) * {groups} + part AS symbol"))
+
+
+def _with_further(texts: DataFrame, units: Units, further: DataFrame) -> DataFrame:
+    """Give each text the list of those rows of ``further`` whose word it uses, or null."""
+    if further.isEmpty():
+        return texts.selectExpr("*", "CAST(NULL AS ARRAY<STRUCT<word: STRING, symbol: LONG>>) AS further")
+
+    def other_words(batch: pa.RecordBatch):
+        vocabulary, codes, offsets = _tokens(batch["text"])
+        other = ~pc.is_in(vocabulary, units.own).to_numpy(zero_copy_only=False)[codes]
+        cells = np.unique(owners(offsets)[other] << 32 | codes[other])
+        return {"doc_id": batch["doc_id"].take(cells >> 32), "word": vocabulary.take(cells & 0xFFFFFFFF)}
+
+    used = map_slices(texts, other_words, "doc_id LONG, word STRING", _SLICE_BYTES).join(further, "word")
+    return texts.join(summarise(used, "doc_id", further="collect_list(struct(word, symbol))"), "doc_id", "left")
+
+
+def _completed(symbols: np.ndarray, vocabulary: pa.Array, further: pa.Array) -> np.ndarray:
+    """The symbols of a batch's words, with those that its texts list in place of the ones by ending."""
+    listed, symbols = further.flatten(), symbols.astype(np.int64)
+    places = pc.index_in(listed.field("word").cast(pa.string()), vocabulary).to_numpy()
+    symbols[places] = listed.field("symbol").to_numpy()
+    return symbols
+
+
 def _grams(symbols: np.ndarray, offsets: np.ndarray, base: int, order: int) -> np.ndarray:
     """Each symbol and those before it as the digits of one number, with zeros before the start of a text."""
     grams, places = symbols.astype(np.int64), ranges(0, np.diff(offsets))
@@ -191,7 +235,8 @@ def _grams(symbols: np.ndarray, offsets: np.ndarray, base: int, order: int) -> n
 def _count_grams(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray], base: int, order: int) -> DataFrame:
     def grams_of(batch: pa.RecordBatch) -> np.ndarray:
         vocabulary, codes, offsets = _tokens(batch["text"])
-        return _grams(symbols_of(vocabulary)[codes], offsets, base, order).astype(np.min_scalar_type(base**order))
+        symbols = _completed(symbols_of(vocabulary), vocabulary, batch["further"])
+        return _grams(symbols[codes], offsets, base, order).astype(np.min_scalar_type(base**order))
 
     def tally(batches: Iterator[pa.RecordBatch]):
         pending = map(grams_of, slices(batches, _SLICE_BYTES))
@@ -203,14 +248,14 @@ def _count_grams(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray],
                     break
             yield dict(zip(("gram", "count"), np.unique(np.concatenate(gathered), return_counts=True)))
 
-    return summarise(map_partitions(texts, tally, "gram LONG, count LONG"), "gram", count="sum(count)")
+    return summarise(map_partitions(texts.drop("doc_id"), tally, "gram LONG, count LONG"), "gram", count="sum(count)")
 
 
 def _class_sizes(vocabulary: DataFrame, classes_of: Callable[[pa.Array], np.ndarray], n_classes: int) -> np.ndarray:
     """The number of tokens in each class, and that of distinct words."""
 
     def classify(batch: pa.RecordBatch):
-        return {"class": classes_of(batch["word"]), "count": batch["count"]}
+        return {"class": pc.coalesce(batch["symbol"], pa.array(classes_of(batch["word"]))), "count": batch["count"]}
 
     classified = map_slices(vocabulary, classify, "class INT, count LONG")
     sizes = np.zeros((2, n_classes), np.int64)

@@ -1,89 +1,205 @@
 """Exchange clustering: classes of words under which a class bigram model finds the corpus most likely.
 
 As in Uszkoreit and Brants (2008), a part of the words moves at a time while their neighbours are
-held in their classes. Spark keeps the word bigrams and sums each word's neighbours by class; the
-moves need only those sums, whose size is fixed by the numbers of words and classes.
+held in their classes. The bigrams and the classes are Spark tables, and tasks choose the moves.
+Only the totals of each pair of classes are collected and sent to all tasks.
+
+Classes are stored by ``span`` of consecutive units, and a span's units are dealt into shards. A tile
+holds the neighbours that one shard has in one span, so no task needs the whole vocabulary.
 """
 
+import math
+import struct
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from portalworks.llm.arrays import owners, pack, runs, unpack
-from portalworks.llm.scratch import Scratch
-from portalworks.llm.tasks import map_groups, map_slices
+from portalworks.frames import summarise
+from portalworks.llm.arrays import pack, runs, unpack
+from portalworks.llm.scratch import Scratch, stored
+from portalworks.llm.tasks import map_groups, map_partitions, map_slices, slices
 
 PARTS_PER_SWEEP = 3
-_CELLS_PER_GROUP = 1 << 20
+_CELLS_PER_TILE = 1 << 19
+_UNITS_PER_SPAN = 1 << 20
+_UNITS_PER_SHARD = 1 << 12
+_DEALT_SLICES, _DEALT_BYTES = 32, 1 << 18
+_HEADER = struct.Struct("<BQ")
 
 
-def exchange_classes(bigrams: DataFrame, units: int, n_classes: int, sweeps: int) -> np.ndarray:
-    """The class of each of so many units, given the ``count`` of each pair ``first``, ``second``.
+def exchange_classes(bigrams: DataFrame, units: int, n_classes: int, sweeps: int) -> DataFrame:
+    """The ``class`` of each ``unit`` of so many, given the ``count`` of each pair ``first``, ``second``.
 
     Unit 0 is the boundary of a text and stays alone in class 0. Of the clusterings that are passed
     on the way, the likeliest is returned.
     """
-    classes = np.concatenate(([0], 1 + np.arange(units - 1) % (n_classes - 1)))
-    with Scratch(bigrams.sparkSession) as scratch:
-        neighbours = scratch.table(_neighbour_lists(bigrams, units))
-        contexts = _class_contexts(neighbours, classes, n_classes)
-        passed = [(log_likelihood(contexts, classes), classes)]
-        for step in range(sweeps * PARTS_PER_SWEEP):
-            moved = exchange(contexts, classes, range(1 + step % PARTS_PER_SWEEP, units, PARTS_PER_SWEEP))
-            if not np.array_equal(moved, classes):
-                classes, contexts = moved, _class_contexts(neighbours, moved, n_classes)
-                passed.append((log_likelihood(contexts, classes), classes))
-    return max(passed, key=lambda clustering: clustering[0])[1]
-
-
-def exchange(contexts: np.ndarray, classes: np.ndarray, movers: range) -> np.ndarray:
+    spark, width = bigrams.sparkSession, min(units, _UNITS_PER_SPAN)
+    classes = spark.range(units).selectExpr("id AS unit", f"if(id = 0, 0, 1 + (id - 1) % {n_classes - 1}) AS class")
+    with Scratch(spark) as scratch:
+        tiles, shards = _tiles(bigrams, width, scratch)
+        passed = []
+        for step in range(sweeps * PARTS_PER_SWEEP + 1):
+            spans = scratch.table(_spans(classes, width))
+            contexts = scratch.table(_class_contexts(tiles, spans, shards, n_classes))
+            totals = _summed_totals(contexts, n_classes)
+            passed.append((log_likelihood(totals), spans))
+            classes = _moved(contexts, totals, width, shards, (1 + step) % PARTS_PER_SWEEP)
+        likeliest = max(passed, key=lambda clustering: clustering[0])[1]
+        return stored(_unit_classes(likeliest, width).where(f"unit < {units}"))
+
+
+def exchange(contexts: np.ndarray, classes: np.ndarray, totals: np.ndarray, movers: np.ndarray) -> np.ndarray:
     """Take each mover out of its class and put it in the one that gains most likelihood.
 
     A unit's context counts the classes that follow it and then those that precede it.
+    ``totals`` sums the contexts of each class over all units, not only these.
     """
-    classes, totals = classes.copy(), _class_totals(contexts, classes)
+    classes, totals, uses = classes.copy(), totals.T.copy(), totals.sum(axis=1)
     for unit in movers:
         if len(seen := np.flatnonzero(contexts[unit])):
-            totals[classes[unit]] -= contexts[unit]
-            pairs, uses = totals[1:, seen], totals[1:].sum(axis=1)
-            gains = (_x_log_x(pairs + contexts[unit, seen]) - _x_log_x(pairs)).sum(axis=1)
-            gains -= _x_log_x(uses + contexts[unit].sum()) - _x_log_x(uses)
-            classes[unit] = 1 + gains.argmax()
-            totals[classes[unit]] += contexts[unit]
+            counts, size = contexts[unit, seen], contexts[unit].sum()
+            totals[seen, classes[unit]] -= counts
+            uses[classes[unit]] -= size
+            pairs = totals[seen]
+            gains = (_x_log_x(pairs + counts[:, None]) - _x_log_x(pairs)).sum(axis=0)
+            gains -= _x_log_x(uses + size) - _x_log_x(uses)
+            classes[unit] = 1 + gains[1:].argmax()
+            totals[seen, classes[unit]] += counts
+            uses[classes[unit]] += size
     return classes
 
 
-def log_likelihood(contexts: np.ndarray, classes: np.ndarray) -> float:
+def log_likelihood(totals: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes."""
-    pairs = np.hsplit(_class_totals(contexts, classes), 2)[0]
+    pairs = np.hsplit(totals, 2)[0]
     return _x_log_x(pairs).sum() - _x_log_x(pairs.sum(axis=0)).sum() - _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _neighbour_lists(bigrams: DataFrame, units: int) -> DataFrame:
-    """A row for the followers of each unit and one for its predecessors."""
-
-    def gather(group: pa.Table):
-        group = group.sort_by("list")
-        lists, others, counts = (group[name].to_numpy() for name in ("list", "other", "count"))
-        offsets = runs(lists)
-        return {"list": lists[offsets[:-1]], "others": pack(others, offsets), "counts": pack(counts, offsets)}
+def _tiles(bigrams: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The tiles, and the number of shards in a span. A unit has a list of followers and one of predecessors."""
+    names, key_schema = ["span", "shard", "other_span"], "span LONG, shard LONG, other_span LONG"
+
+    def deal(batches: Iterator[pa.RecordBatch]):
+        for some in map(pa.Table.from_batches, batched(slices(batches, _DEALT_BYTES), _DEALT_SLICES)):
+            first, second, counts = (some[name].to_numpy() for name in ("first", "second", "count"))
+            for side, (units, others) in enumerate([(first, second), (second, first)]):
+                places, shard = np.divmod(units % width, shards)
+                keys = np.stack([units // width, shard, others // width])
+                order = np.lexsort(keys)
+                offsets = runs(*keys[:, order])
+                cells = (2 * places + side) * width + others % width
+                packed = {"cells": pack(cells[order], offsets), "counts": pack(counts[order], offsets)}
+                yield dict(zip(names, keys[:, order[offsets[:-1]]])) | packed
+
+    def gather(pieces: pa.Table):
+        cells, counts = (unpack(pieces[name], np.int64)[0] for name in ("cells", "counts"))
+        order = np.argsort(cells)
+        return {name: pieces[name][:1] for name in names} | {
+            "sizes": _compressed(np.bincount(cells // width)),
+            "others": _compressed(cells[order] % width),
+            "counts": _compressed(counts[order]),
+        }
+
+    with Scratch(bigrams.sparkSession) as counting:
+        bigrams = counting.table(bigrams)
+        spanned = bigrams.selectExpr(f"first DIV {width} AS span", f"second DIV {width} AS other_span")
+        densest = summarise(spanned, "span", "other_span", cells="2 * count(*)").selectExpr("max(cells)").first()[0]
+        shards = min(width, math.ceil(max((densest or 0) / _CELLS_PER_TILE, width / _UNITS_PER_SHARD)))
+        pieces = map_partitions(bigrams, deal, f"{key_schema}, cells BINARY, counts BINARY")
+        tiles = map_groups(pieces, names, gather, f"{key_schema}, sizes BINARY, others BINARY, counts BINARY")
+        return scratch.table(tiles), shards
+
+
+def _spans(classes: DataFrame, width: int) -> DataFrame:
+    """The ``classes`` of each ``span`` in one row. Units of a shard without any neighbour get class 1."""
+
+    def gather(span: pa.Table):
+        units, members = span["unit"].to_numpy(), np.ones(width, np.int32)
+        members[units % width] = span["class"].to_numpy()
+        return {"span": span["span"][:1], "classes": _compressed(members)}
+
+    placed = classes.selectExpr("*", f"unit DIV {width} AS span")
+    return map_groups(placed, ["span"], gather, "span LONG, classes BINARY")
+
+
+def _unit_classes(spans: DataFrame, width: int) -> DataFrame:
+    def spread(span: pa.RecordBatch):
+        units = span["span"][0].as_py() * width + np.arange(width)
+        return {"unit": units, "class": _expanded(span["classes"])}
+
+    return map_slices(spans, spread, "unit LONG, class INT", limit=1)
+
+
+def _class_contexts(tiles: DataFrame, spans: DataFrame, shards: int, n_classes: int) -> DataFrame:
+    """For each tile: its shard's ``classes``, the ``sums`` in the filled ``cells`` of the contexts, and ``totals``."""
+
+    def sum_by_class(tile: pa.RecordBatch):
+        sizes, others, counts, classes, other_classes = (
+            _expanded(tile[name]) for name in ("sizes", "others", "counts", "classes", "other_classes")
+        )
+        classes, lists = classes[tile["shard"][0].as_py() :: shards], np.repeat(np.arange(len(sizes)), sizes)
+        sums = np.bincount(lists * n_classes + other_classes[others], counts, len(classes) * 2 * n_classes)
+        cells = np.flatnonzero(sums)
+        return {
+            "span": tile["span"],
+            "shard": tile["shard"],
+            "classes": _compressed(classes),
+            "cells": _compressed(cells),
+            "sums": _compressed(sums[cells]),
+            "totals": _compressed(_class_totals(sums.reshape(len(classes), -1), classes).ravel()),
+        }
+
+    others = spans.selectExpr("span AS other_span", "classes AS other_classes")
+    schema = "span LONG, shard LONG, classes BINARY, cells BINARY, sums BINARY, totals BINARY"
+    return map_slices(tiles.join(spans, "span").join(others, "other_span"), sum_by_class, schema, limit=1)
+
+
+def _summed_totals(contexts: DataFrame, n_classes: int) -> np.ndarray:
+    size = 2 * n_classes**2
+
+    def add(batches: Iterator[pa.RecordBatch]):
+        sums = (_expanded(batch["totals"]).reshape(-1, size).sum(axis=0) for batch in batches)
+        totals = sum(sums, np.zeros(size))
+        yield {"cell": np.flatnonzero(totals), "total": totals[totals > 0]}
+
+    added = map_partitions(contexts.select("totals"), add, "cell LONG, total DOUBLE")
+    summed = summarise(added, "cell", total="sum(total)").toArrow()
+    return np.bincount(summed["cell"].to_numpy(), summed["total"].to_numpy(), size).reshape(n_classes, -1)
+
+
+def _moved(contexts: DataFrame, totals: np.ndarray, width: int, shards: int, part: int) -> DataFrame:
+    """The ``class`` of each ``unit`` after one part of every shard has moved."""
+
+    def move(tiles: pa.Table):
+        span, shard = tiles["span"][0].as_py(), tiles["shard"][0].as_py()
+        classes = _expanded(tiles["classes"][:1])
+        cells, sums = _expanded(tiles["cells"]), _expanded(tiles["sums"])
+        summed = np.bincount(cells, sums, len(classes) * totals.shape[1]).reshape(len(classes), -1)
+        places = np.arange(len(classes))
+        units = span * width + places * shards + shard
+        movers = np.flatnonzero(((places + shard) % PARTS_PER_SWEEP == part) & (units > 0))
+        return {"unit": units, "class": exchange(summed, classes, totals, movers)}
+
+    return map_groups(contexts.drop("totals"), ["span", "shard"], move, "unit LONG, class INT")
+
+
+def _compressed(numbers: np.ndarray) -> pa.Array:
+    """Natural numbers as one small binary value, because Spark holds many rows of a table in memory at once."""
+    narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
+    return pa.array([_HEADER.pack(narrow.itemsize, narrow.nbytes) + pa.compress(narrow, "zstd", asbytes=True)])
 
-    sides = bigrams.selectExpr("stack(2, 2 * first, second, 2 * second + 1, first) AS (list, other)", "count")
-    grouped = sides.selectExpr("*", f"list % {1 + 2 * units**2 // _CELLS_PER_GROUP} AS part")
-    return map_groups(grouped, ["part"], gather, "list INT, others BINARY, counts BINARY")
 
+def _expanded(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all rows of a compressed column."""
 
-def _class_contexts(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def sum_by_class(batch: pa.RecordBatch):
-        others, offsets = unpack(batch["others"], np.int32)
-        cells, counts = owners(offsets) * n_classes + classes[others], unpack(batch["counts"], np.int64)[0]
-        sums = np.bincount(cells, counts, len(batch) * n_classes)
-        return {"list": batch["list"], "sums": pack(sums, np.arange(len(batch) + 1) * n_classes)}
+    def expand(value: bytes) -> np.ndarray:
+        itemsize, size = _HEADER.unpack_from(value)
+        return np.frombuffer(pa.decompress(value[_HEADER.size :], size, "zstd", asbytes=True), f"u{itemsize}")
 
-    summed = map_slices(neighbours, sum_by_class, "list INT, sums BINARY").toArrow()
-    contexts = np.zeros((2 * len(classes), n_classes))
-    contexts[summed["list"].to_numpy()] = unpack(summed["sums"], np.float64)[0].reshape(-1, n_classes)
-    return contexts.reshape(len(classes), 2 * n_classes)
+    return np.concatenate(list(map(expand, column.to_pylist())), dtype=np.int64)
 
 
 def _class_totals(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:

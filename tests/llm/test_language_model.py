@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from portalworks.llm import word_classes
 from portalworks.llm.language_model import score_texts, train_class_model
 from portalworks.llm.queries import language_model_scores
 from tests.llm.support import by_id, documents, with_odd_rows
@@ -76,6 +77,31 @@ def test_scores_follow_the_formula_for_the_classes_found(spark, sentences, model
     assert np.allclose((10**model.transitions).sum(axis=-1), 1)
 
 
+@pytest.mark.parametrize("broadcast_words, units_per_span", [(10_000, 10_000), (10, 2500)])
+def test_each_of_thousands_of_words_is_placed_by_its_neighbours(spark, monkeypatch, broadcast_words, units_per_span):
+    monkeypatch.setattr(word_classes, "_UNITS_PER_SPAN", units_per_span, raising=False)
+    # Made-up words that all end alike, so only their neighbours tell the two kinds apart. Two are very long.
+    words = [f"{number}ing" for number in range(5000)] + ["x" * 99 + "ing", "y" * 99 + "ing"]
+    frames = ["{} sleeps", "the {}"]
+    texts = {number: frames[number % 2].format(word) for number, word in enumerate(words)}
+    docs = documents(spark, enumerate([*texts.values()] * 30))
+    model = train_class_model(docs, n_classes=16, broadcast_words=broadcast_words)
+    swapped = {-1 - number: frames[1 - number % 2].format(word) for number, word in enumerate(words)}
+    found = by_id(score_texts(documents(spark, texts | swapped), model))
+    assert sum(found[number].score > found[-1 - number].score for number in texts) == len(words)
+
+    classes = dict(zip(model.units.own.to_pylist(), model.classes)) | dict(model.further_classes.collect())
+    assert {classes[word] for word in words[::2]}.isdisjoint(classes[word] for word in words[1::2])
+    counts, sizes = Counter(token for text in texts.values() for token in tokens(text) * 30), Counter()
+    for word, count in counts.items():
+        sizes[classes[word]] += count + 1
+    for doc_id, text in texts.items():
+        path = (0, 0, *map(classes.get, tokens(text)))
+        steps = sum(model.transitions[path[place : place + 3]] for place in range(3))
+        within = sum(math.log10((counts[word] + 1) / (sizes[classes[word]] + 1)) for word in text.split())
+        assert found[doc_id].score == pytest.approx(steps + within)
+
+
 def test_a_model_of_no_documents_scores_any(spark):
     model = train_class_model(documents(spark, []))
     found = by_id(score_texts(documents(spark, {1: "two words"}), model))
