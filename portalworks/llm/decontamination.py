@@ -25,8 +25,8 @@ _SPACE = ord(" ")
 class LeakCriteria:
     """What counts as a leak. Case is ignored, and any run of spaces and punctuation is one space.
 
-    An item is searched in passages of ``passage_chars`` that overlap by half, so a part of a long
-    item is found too. A shorter item is one passage, and one of under ``least_chars`` proves nothing.
+    Any ``passage_chars`` consecutive characters of an item are a passage, so a part of a long item is
+    found wherever it starts. A shorter item is one passage, and one of under ``least_chars`` proves nothing.
     A passage may differ from the text by ``error_rate`` insertions, deletions and substitutions a character.
     """
 
@@ -44,7 +44,8 @@ class LeakCriteria:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """One row for each document and ``passage`` of an item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
-    ``edits`` is the least edit distance, reached from ``start`` to ``end`` in code points of the
+    Passages that start within the same half of a passage's length share a number and a row.
+    ``edits`` is their least edit distance, reached from ``start`` to ``end`` in code points of the
     original text. No text is shuffled: the benchmark is indexed in blocks of about
     ``passages_per_block``, and each block is broadcast to one scan of the documents.
     Null and empty texts on either side match nothing, documents without an id are left out,
@@ -82,7 +83,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCrite
 
 
 def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
-    length = criteria.passage_chars
+    """Each item in stretches that overlap so far that every passage lies whole in exactly one."""
+    length, step = criteria.passage_chars, criteria.passage_chars // 2
 
     def cut(batch: pa.RecordBatch):
         columns = {"item_id": [], "passage": [], "characters": []}
@@ -90,10 +92,10 @@ def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
             folded = _folded(f" {item['text']} ")
             characters = folded[_significant(folded)][1:-1]
             last = max(0, len(characters) - length)
-            starts = [*range(0, last, length // 2), last] if len(characters) >= criteria.least_chars else []
+            starts = range(0, last + 1, step) if len(characters) >= criteria.least_chars else []
             columns["item_id"] += [item["item_id"]] * len(starts)
             columns["passage"] += range(len(starts))
-            columns["characters"] += [characters[start : start + length].tobytes() for start in starts]
+            columns["characters"] += [characters[start : start + step - 1 + length].tobytes() for start in starts]
         return columns
 
     items = benchmark.selectExpr("CAST(item_id AS LONG) AS item_id", "text").where("text IS NOT NULL")
@@ -102,7 +104,7 @@ def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
 
 def _search(texts: DataFrame, block: pa.Table, criteria: LeakCriteria) -> DataFrame:
     passages = [np.frombuffer(characters, np.uint32) for characters in block["characters"].to_pylist()]
-    index = PassageIndex(passages, criteria.error_rate, criteria.q)
+    index = PassageIndex(passages, criteria.error_rate, criteria.q, criteria.passage_chars)
     shared = texts.sparkSession.sparkContext.broadcast((index, block.select(["item_id", "passage"])))
 
     def search(batch: pa.RecordBatch):
@@ -134,6 +136,8 @@ def _matches(texts: list[str], index: PassageIndex) -> tuple[np.ndarray, ...]:
         found.append(index.search(characters[first : first + _SEARCHED_AT_ONCE + gap]) + [[0], [0], [first], [first]])
     passage, edits, start, end = np.hstack(found)
     rows = np.searchsorted(starts, origins[(start + end - 1) // 2], side="right") - 1
+    # A space stands for a whole run of punctuation, which is no part of a match that begins there.
+    start += characters.take(start, mode="clip") == _SPACE
     bounds = origins.take(start, mode="clip"), origins.take(end - 1, mode="clip") + 1
     return rows, passage, edits, *(np.clip(bound - starts[rows], 0, lengths[rows]) for bound in bounds)
 

@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of ``m`` characters shares at least ``m + 1 - q *
 with any text within ``k`` edits of it. They lie on at most ``k + 1`` neighbouring diagonals, and so
 within one of the bands of twice that width that overlap by half. Only bands with so many shared
 q-grams are aligned, and no match is lost (Rasmussen, Stoye and Myers, 2006).
+
+Where any window of a passage is sought, the bound is that of one window. Each band that meets it is
+aligned with the part that all windows share and then, unless that took too many edits, with every window.
 """
 
 from collections.abc import Iterator, Sequence
@@ -48,16 +51,20 @@ class GramTable:
 
 
 class PassageIndex:
-    """Passages, as arrays of non-zero code points, each to be found within ``error_rate`` edits a character."""
+    """Passages, as arrays of non-zero code points, each to be found within ``error_rate`` edits a character.
+
+    Of a passage longer than ``window``, any so many consecutive characters are enough.
+    """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int) -> None:
+    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int, window: int | None = None) -> None:
         self.lengths = np.array([len(passage) for passage in passages])
         self._characters = np.zeros((len(passages), self.lengths.max()), np.uint32)
         self._characters[np.arange(self.lengths.max()) < self.lengths[:, None]] = np.concatenate(passages)
-        self._budgets = (self.lengths * error_rate + 1e-9).astype(np.int64)
+        self._windows = np.minimum(self.lengths, window or self.lengths)
+        self._budgets = (self._windows * error_rate + 1e-9).astype(np.int64)
         # Shorter q-grams where the lemma would otherwise promise none.
-        qs = np.minimum(q, self.lengths // (self._budgets + 1))
-        self._least_hits = self.lengths + 1 - qs * (self._budgets + 1)
+        qs = np.minimum(q, self._windows // (self._budgets + 1))
+        self._least_hits = self._windows + 1 - qs * (self._budgets + 1)
         self._tables = [GramTable(self._characters, self.lengths, np.flatnonzero(qs == n), n) for n in set(qs.tolist())]
         self._band = 2 * (int(self._budgets.max()) + 1)
         self.reach = int(self.lengths.max()) + self._band
@@ -65,8 +72,20 @@ class PassageIndex:
     def search(self, text: np.ndarray) -> np.ndarray:
         """The best match in each band that has one, as the rows passage, edits, start and end."""
         passages, diagonals = self.candidates(text)
-        parts = (slice(start, start + _MOST_ALIGNMENTS) for start in range(0, len(passages), _MOST_ALIGNMENTS))
-        return np.hstack([np.empty((4, 0), int), *(self._align(text, passages[at], diagonals[at]) for at in parts)])
+        slack = (self.lengths - self._windows)[passages]
+        hopeful, shared = np.ones(len(passages), bool), self._windows[passages] - slack
+        tried = np.flatnonzero((slack > 0) & (shared > 0))
+        edits = self._align_all(text, passages[tried], diagonals[tried], slack[tried], shared[tried])[1]
+        hopeful[tried] = edits <= self._budgets[passages[tried]]
+        passages, diagonals, sizes = passages[hopeful], diagonals[hopeful], slack[hopeful] + 1
+        matches = [np.empty((4, 0), int)]
+        for start, end in pairwise(cuts(sizes, _MOST_ALIGNMENTS)):
+            offsets, firsts = offsets_of(sizes[start:end]), ranges(0, sizes[start:end])
+            bands = start + owners(offsets)
+            found = self._align_all(text, passages[bands], diagonals[bands], firsts, self._windows[passages[bands]])
+            best = found[:, np.lexsort((found[1], bands))[offsets[:-1]]]
+            matches.append(best[:, best[1] <= self._budgets[best[0]]])
+        return np.hstack(matches)
 
     def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The passage and lowest diagonal of each band that meets the lemma's bound."""
@@ -79,22 +98,29 @@ class PassageIndex:
         bands = np.unique(np.concatenate(retained))
         return bands >> 32, ((bands & 0xFFFFFFFF) - _FIRST_BAND) * (self._budgets[bands >> 32] + 1)
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    def _align_all(self, text: np.ndarray, *bands: np.ndarray) -> np.ndarray:
+        parts = (slice(start, start + _MOST_ALIGNMENTS) for start in range(0, len(bands[0]), _MOST_ALIGNMENTS))
+        return np.hstack([np.empty((4, 0), int), *(self._align(text, *(row[at] for row in bands)) for at in parts)])
+
+    def _align(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Edit distance with a free start and end in the text, row by row, in all bands at once.
 
+        Of each passage, ``lengths`` characters from ``firsts`` on are aligned.
         A cell holds its edits times the band's width plus the lane in which its path began.
         """
-        edit, lengths = self._band, self.lengths[passages]
+        edit, diagonals = self._band, diagonals + firsts
+        columns = np.minimum(firsts + np.arange(lengths.max())[:, None], self._characters.shape[1] - 1)
         lanes = np.arange(self._band, dtype=np.int32)[:, None]
-        places = diagonals + np.arange(self.reach)[:, None]
+        places = diagonals + np.arange(len(columns) + self._band)[:, None]
         seen = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
         cells = np.repeat(lanes, len(passages), axis=1)
         last_row = np.empty_like(cells)
-        for row, wanted in enumerate(self._characters[passages].T):
+        for row, wanted in enumerate(self._characters[passages, columns]):
             following = cells + np.int32(edit) * (seen[row : row + self._band] != wanted)
             np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
             cells = np.minimum.accumulate(following - edit * lanes) + edit * lanes
             np.copyto(last_row, cells, where=lengths == row + 1)
         edits, first_lane = np.divmod(last_row.min(axis=0), edit)
-        found = np.stack([passages, edits, diagonals + first_lane, diagonals + last_row.argmin(axis=0) + lengths])
-        return found[:, edits <= self._budgets[passages]]
+        return np.stack([passages, edits, diagonals + first_lane, diagonals + last_row.argmin(axis=0) + lengths])

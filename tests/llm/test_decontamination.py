@@ -75,6 +75,30 @@ def test_edited_and_partial_leaks_are_found_and_located(spark, passages_per_bloc
     assert TEXTS[13][found[13].start : found[13].end] in ITEMS[2]
 
 
+def test_a_passage_is_found_wherever_it_starts_in_its_item(spark):
+    item = prose(3, 80).replace(" ", "")
+    verbatim = [item[start : start + 100] for start in range(len(item) - 99)]
+    # Corrupted for the test, by the ten edits that are allowed and by one more.
+    edited = ["".join("x" if place % 10 == 5 else one for place, one in enumerate(text)) for text in verbatim]
+    too_far = [f"{text[:50]}x{text[51:]}" for text in edited]
+    docs = documents(spark, enumerate(verbatim + edited + too_far))
+    report = by_id(contamination(docs, benchmark(spark, [(1, item)])))
+    assert [report[doc_id].edits for doc_id in sorted(report)] == [n for n in (0, 10, None) for _ in verbatim]
+
+
+def test_no_window_of_a_passage_is_lost():
+    chance = random.Random(4)
+    for _ in range(150):
+        passage = chance.choices([1, 2, 3], k=chance.randint(20, 45))
+        text = passage[chance.randint(0, len(passage) - 20) :][:22]
+        for _ in range(chance.randint(0, 6)):
+            place = chance.randint(0, len(text))
+            text[place : place + chance.randint(0, 1)] = chance.choices([1, 2, 4], k=chance.randint(0, 1))
+        least = min(least_edits(passage[start : start + 20], text) for start in range(len(passage) - 19))
+        edits = PassageIndex([np.array(passage)], 0.1, 4, window=20).search(np.array(text, np.uint32))[1]
+        assert min(edits, default=None) == (least if least <= 2 else None)
+
+
 def test_clean_documents_stay_and_empty_tables_are_fine(spark):
     docs = documents(spark, with_odd_rows(TEXTS))
     assert set(by_id(drop_contaminated(docs, benchmark(spark, [(None, ITEMS[1])])))) == {13, 14, 15, 16, 17}
