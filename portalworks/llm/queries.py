@@ -6,6 +6,8 @@ The results are compact reports: digests and counts stand for the texts, spans a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portalworks.llm.clustering import cluster_vectors
+from portalworks.llm.collocations import find_collocations, strongest
 from portalworks.llm.corpus import in_fold, read_corpus_table
 from portalworks.llm.decontamination import contamination
 from portalworks.llm.exact_dedup import exact_duplicates
@@ -17,6 +19,8 @@ from portalworks.llm.suffix_dedup import remove_repeats
 from portalworks.llm.token_files import read_token_files, write_token_files
 from portalworks.llm.tokenizing import SharedTokenizer, tokenizer_file
 from portalworks.llm.toxicity import score_toxicity, train_toxicity_model
+from portalworks.llm.vector_search import build_index, search
+from portalworks.llm.vectors import quantised
 from portalworks.llm.warc import page_index, read_records, write_pages, written_archives
 from portalworks.session import scratch_folder
 
@@ -104,3 +108,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark)
     write_pages(read_corpus_table(spark, data_dir, "pages"), output_dir)
     return page_index(read_records(written_archives(spark, output_dir)))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each embedding of 64 components in one of 16 clusters."""
+    vectors = quantised(read_corpus_table(spark, data_dir, "embeddings"), scale=64, dimensions=64)
+    return cluster_vectors(vectors, clusters=16, rounds=3).selectExpr(
+        "* EXCEPT (centroid)", "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most cohesive phrases of each language."""
+    return strongest(find_collocations(read_corpus_table(spark, data_dir, "documents")), limit=2000)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others that have the highest inner product with it."""
+    vectors = quantised(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20, exclude_own_id=True)

@@ -93,4 +93,4 @@ def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, Cal
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large)
-    return schema, lambda columns: pa.table(dict(columns), arrow_schema)
+    return schema, lambda columns: pa.table(dict(columns), arrow_schema) if columns else arrow_schema.empty_table()

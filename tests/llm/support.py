@@ -45,3 +45,23 @@ def rows_by_sql(name, folder, table):
     connection = duckdb.connect()
     connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return sorted(connection.sql(statement(name)).fetchall())
+
+
+def embeddings(spark, rows, partitions=3):
+    """A table of (vec_id, embedding) rows, or of a dict of them, with extra columns under clashing names."""
+    rows = list(rows.items() if isinstance(rows, dict) else rows)
+    columns = {
+        "vec_id": pa.array([row[0] for row in rows], pa.int64()),
+        "embedding": pa.array([row[1] for row in rows], pa.list_(pa.float64())),
+    }
+    extra = {name: pa.array([name] * len(rows), pa.string()) for name in (*CLASHING, "vector", "cluster", "shard")}
+    return spark.createDataFrame(pa.table(columns | extra)).repartition(partitions)
+
+
+def with_odd_vectors(vectors):
+    """The rows of a dict of vectors, and some that must change nothing."""
+    vec_id, vector = next(iter(vectors.items()))
+    spoilt = ([bad, *vector[1:]] for bad in (None, float("nan"), float("inf"), -float("inf")))
+    lesser = [vector[0] - 1, *vector[1:]]
+    unusable = [(None, vector), (10**9, None), *enumerate(spoilt, 10**9 + 1)]
+    return [*vectors.items(), (vec_id, vector), (vec_id, lesser), (vec_id, None), *unusable]
