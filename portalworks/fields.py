@@ -42,6 +42,7 @@ class Field:
 
     ``source`` is its name in the source, if that differs. ``pattern`` is the strftime pattern
     of a date or timestamp, or ``"epoch"``; without one, all known patterns are tried in turn.
+    JSON is stored as text, or else ``parsed_as`` 'variant' or a Spark type such as 'ARRAY<STRUCT<n: INT>>'.
     """
 
     name: str
@@ -49,10 +50,13 @@ class Field:
     source: str | None = None
     pattern: str | None = None
     notes: str | None = None
+    parsed_as: str | None = None
 
     def __post_init__(self) -> None:
         if self.type not in SPARK_TYPES:
             raise ValueError(f"{self.name}: type {self.type!r} is not one of {', '.join(SPARK_TYPES)}")
+        if self.parsed_as and self.type != "json":
+            raise ValueError(f"{self.name}: only json can be parsed as {self.parsed_as}")
 
     @property
     def source_name(self) -> str:

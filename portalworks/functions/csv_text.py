@@ -11,7 +11,8 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 # All repetition is possessive, so matching takes linear time and no stack however long a field is.
 # A quote opens only at the start of a field; elsewhere it is an ordinary character.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
-_LINE = literal(rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n|\z))++')
+RECORD_PATTERN = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n|\z))++'
+_LINE = literal(RECORD_PATTERN)
 _CELL = literal(rf",((?:{_QUOTED})?+[^,]*+)")
 # Within a quoted field: a doubled quote, or the closing one and whatever follows it.
 _INNER_QUOTE = literal(r'(?s)"(?:(")|(.*+))')

@@ -52,3 +52,15 @@ def is_json(text: str) -> str:
 def read_json(text: str) -> str:
     """Well-formed JSON, kept as it is written."""
     return f"CASE WHEN {is_json(text)} THEN {text} END"
+
+
+def parse_json(text: str, kind: str = "variant") -> str:
+    """Well-formed JSON as a VARIANT, which keeps every nested value with its type, or as a declared type.
+
+    A declared type leaves out the members that it doesn't name, and a value of another type is unfit.
+    """
+    if kind.lower() == "variant":
+        return f"try_parse_json({read_json(text)})"
+    document = f"""concat('{{"value":', {read_json(text)}, '}}')"""
+    schema, options = literal(f"value {kind}, unfit STRING"), "map('columnNameOfCorruptRecord', 'unfit')"
+    return f"transform(array(from_json({document}, {schema}, {options})), it -> IF(it.unfit IS NULL, it.value, NULL))[0]"

@@ -25,6 +25,8 @@ class OnBadValue(Enum):
 
 def read_field(text: str, field: Field) -> str:
     """The value of a raw text in a field's type; null if the text is missing or bad."""
+    if field.parsed_as:
+        return values.parse_json(text, field.parsed_as)
     if field.type in _READERS:
         return _READERS[field.type](text)
     time = dates.read_any_time(text) if field.pattern is None else dates.read_time(text, field.pattern)

@@ -1,20 +1,86 @@
-"""What differs between two versions of a table. Each comparison is a single aggregation."""
+"""What differs between two versions of a table.
+
+Two versions mostly agree, so rows are compared last. Their hashes first form a tree: a bucket holds
+the rows whose hash begins with the same bits, and has a fingerprint on either side. Fingerprints
+combine before the shuffle. Only buckets that differ are looked into, and only the rows that are left
+in the end are shuffled and compared by value.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from portalworks.frames import select_as, summarise
+from portalworks.fields import declared_type
+from portalworks.frames import derive, report_rows, select_as, summarise
 from portalworks.functions.sql import literal, name_list, quoted
+from portalworks.operators.fingerprint import seeded_hash
+from portalworks.operators.joins import narrowed_to
+from portalworks.session import measured_checkpoint
 
+# The bits of a row's hash that name its bucket on each level of the tree.
+LEVEL_BITS = (14, 64)
+# So few rows, in all or for each differing bucket, cost less to compare than another scan would.
+FEW_ROWS, FEW_ROWS_PER_BUCKET = 100_000, 4
 
-def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
+_FINDING = "finding STRING, column_name STRING, stored_count BIGINT, incoming_count BIGINT"
+_BUCKET_BYTES = 72
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """How an incoming table differs from a stored one.
+
+    ``rows`` has each combination of values in the shared columns whose ``stored_count`` and
+    ``incoming_count`` of copies differ.
+    """
+
+    stored_count: int
+    incoming_count: int
+    added: Sequence[str]
+    removed: Sequence[str]
+    retyped: Sequence[str]
+    rows_differ: bool
+    rows: DataFrame
+
+    @property
+    def needs_update(self) -> bool:
+        return bool(self.added or self.removed or self.retyped or self.rows_differ)
+
+    def findings(self) -> DataFrame:
+        """One row per ``finding``: 'row_count', always, and 'column_added', '_removed', '_retyped' or 'row'."""
+        sizes = {"finding": "row_count", "stored_count": self.stored_count, "incoming_count": self.incoming_count}
+        changes = {"column_added": self.added, "column_removed": self.removed, "column_retyped": self.retyped}
+        columns = [{"finding": kind, "column_name": name} for kind, names in changes.items() for name in names]
+        summary = report_rows(self.rows.sparkSession, [sizes, *columns], _FINDING)
+        return summary.unionByName(derive(self.rows, finding="'row'"), allowMissingColumns=True)
+
+
+def compare_tables(stored: DataFrame, incoming: DataFrame) -> Comparison:
+    """Compare any two tables by their column names, their sizes and then their rows, repeats included.
+
+    The order of rows and columns doesn't matter, and null equals only null. A column that is nested
+    or has changed its type is compared as text. Both tables must give the same rows at every scan.
+    """
+    old, new = dict(stored.dtypes), dict(incoming.dtypes)
+    shared = [name for name in new if name in old]
+    retyped = [name for name in shared if old[name] != new[name]]
+    suspects, found = _in_differing_buckets(_signed(*(_comparable(side, shared, retyped) for side in (stored, incoming))))
+    copies = summarise(suspects, *shared, stored_count="count_if(_sign < 0)", incoming_count="count_if(_sign > 0)")
+    return Comparison(
+        stored_count=found["stored"],
+        incoming_count=found["incoming"],
+        added=[name for name in new if name not in old],
+        removed=[name for name in old if name not in new],
+        retyped=retyped,
+        rows_differ=found["buckets"] > 0,
+        rows=copies.where("stored_count != incoming_count"),
+    )
 
 
 def row_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs, with ``change`` and ``copies``."""
-    net = summarise(_signed(old, new), *new.columns, _net="sum(_sign)").where("_net != 0")
+    net = summarise(_in_differing_buckets(_signed(old, new))[0], *new.columns, _net="sum(_sign)").where("_net != 0")
     return select_as(net, *map(quoted, new.columns), change="IF(_net > 0, 'added', 'removed')", copies="abs(_net)")
 
 
@@ -22,7 +88,7 @@ def keyed_diff(old: DataFrame, new: DataFrame, key: Sequence[str], order: str) -
     """The keys that were added, removed or changed, with ``change`` and ``changed_columns``.
 
     A key that repeats on one side stands for its row with the greatest value in the column
-    ``order``, which is not compared itself.
+    ``order``, which is not compared itself. This is a single aggregation.
     """
     compared = [name for name in new.columns if name not in (*key, order)]
 
@@ -37,3 +103,45 @@ def keyed_diff(old: DataFrame, new: DataFrame, key: Sequence[str], order: str) -
         change="CASE WHEN _old IS NULL THEN 'added' WHEN _new IS NULL THEN 'removed' ELSE 'changed' END",
         changed_columns=f"IF(_old IS NULL OR _new IS NULL, NULL, concat_ws(',', array({differing})))",
     )
+
+
+def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
+
+
+def _comparable(rows: DataFrame, names: Sequence[str], retyped: Sequence[str]) -> DataFrame:
+    def value(name: str) -> str:
+        if declared_type(rows.schema[name].dataType) == "json":
+            return f"to_json({quoted(name)})"
+        return f"CAST({quoted(name)} AS STRING)" if name in retyped else quoted(name)
+
+    return select_as(rows, **{name: value(name) for name in names})
+
+
+def _in_differing_buckets(signed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The rows that may differ. Also, from the top level: both sides' sizes, and the number of differing buckets."""
+    columns = [column for column in signed.schema if column.name != "_sign"]
+    rows, levels = signed, []
+    for bits in LEVEL_BITS:
+        rows = derive(rows, _bucket=f"shiftrightunsigned({seeded_hash(columns, 0)}, {64 - bits})")
+        buckets = summarise(
+            rows,
+            "_bucket",
+            stored="count_if(_sign < 0)",
+            incoming="count_if(_sign > 0)",
+            differs=f"sum(_sign) != 0 OR sum(_sign * CAST({seeded_hash(columns, 1)} AS DECIMAL(20, 0))) != 0",
+        )
+        sizes = {"stored": "stored", "incoming": "incoming", "suspects": "IF(differs, stored + incoming, 0)"}
+        buckets, found = measured_checkpoint(
+            buckets.where("differs") if levels else buckets,
+            buckets="count_if(differs)",
+            **{name: f"coalesce(sum({size}), 0)" for name, size in sizes.items()},
+        )
+        levels.append(found)
+        if not found["buckets"]:
+            return signed.limit(0), levels[0]
+        measured = found["buckets"], found["buckets"] * _BUCKET_BYTES
+        rows = narrowed_to(rows, buckets.where("differs"), ["_bucket"], measured)
+        if found["suspects"] <= max(FEW_ROWS, FEW_ROWS_PER_BUCKET * found["buckets"]):
+            break
+    return rows.drop("_bucket"), levels[0]

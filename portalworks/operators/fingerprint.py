@@ -23,10 +23,14 @@ def _hash_inputs(column: types.StructField) -> str:
     return f"{quoted(column.name)} IS NULL, {value}"
 
 
-def row_hash(columns: Iterable[types.StructField]) -> str:
+def seeded_hash(columns: Iterable[types.StructField], seed: int) -> str:
+    """An expression for 64 bits of a row; those of different seeds are independent."""
+    return f"xxhash64({', '.join([str(seed), *map(_hash_inputs, columns)])})"
+
+
+def row_hash(columns: Sequence[types.StructField]) -> str:
     """An expression for 128 bits that tell two versions of a row apart."""
-    values = ", ".join(map(_hash_inputs, columns))
-    return f"array(xxhash64(0, {values}), xxhash64(1, {values}))"
+    return f"array({seeded_hash(columns, 0)}, {seeded_hash(columns, 1)})"
 
 
 def content_hash(columns: Iterable[types.StructField], where: str = "TRUE", hashes: int = 2) -> str:

@@ -4,6 +4,7 @@ A side is broadcast only if its measured size is small; otherwise Spark splits o
 at run time. Null keys match nothing.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,14 @@ from pyspark.sql import functions as F
 
 from portalworks.frames import derive, summarise
 from portalworks.functions.sql import name_list, quoted
+from portalworks.operators.bloom import possible_members
+from portalworks.session import checkpointed, in_parallel, measured_checkpoint
 
 BROADCAST_KEY_BYTES = 64 << 20
+PAIRS_PER_TASK = 4_000_000
+# While no row has more partners than this, splitting a join by its input splits its output well enough.
+_HARMLESS_REPEATS = 32
+_MOST_GRID_TASKS = 100_000
 _ROW_OVERHEAD_BYTES = 64
 _ROUTE = "_route"
 
@@ -27,13 +34,17 @@ def broadcast_if_within_limit(keys: DataFrame, measured_bytes: int) -> DataFrame
     return F.broadcast(keys) if measured_bytes <= BROADCAST_KEY_BYTES else keys
 
 
-def narrowed_to(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], measured: tuple[int, int] | None = None
+) -> DataFrame:
     """At least the rows whose key occurs in ``other``, for use before costly work that ends in such a join.
 
-    The others are dropped in the scan if the keys are few enough to broadcast. A shuffle would cost more than it saves.
+    The others are dropped where they are scanned: by the keys themselves if those are few enough to
+    broadcast, and else by a Bloom filter. ``measured`` is the keys' number and ``key_bytes``, if known.
     """
-    if summarise(other, size=key_bytes(on)).first().size > BROADCAST_KEY_BYTES:
-        return rows
+    count, size = measured or summarise(other, keys="count(*)", size=key_bytes(on)).first()
+    if size > BROADCAST_KEY_BYTES:
+        return possible_members(rows, other, on, count)
     return rows.join(F.broadcast(other.selectExpr(*map(quoted, on))), list(on), "left_semi")
 
 
@@ -70,19 +81,69 @@ def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], name: str
     return derive(join_summary(rows, found, on), **{name: f"coalesce({quoted(name)}, FALSE)"})
 
 
+def join_on_grid(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may repeat very often on both sides.
+
+    Spark splits a join by the size of its input, so a key with a hundred thousand rows a side makes ten
+    billion in one task. Here such a key gets a grid of cells with about ``PAIRS_PER_TASK`` pairs each.
+    A left row goes to all cells of one line and a right row to all of one column, so each pair meets once.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A join on a grid is inner or left, not {how}")
+    repeated = summarise(right.dropna(subset=list(map(quoted, on))), *on, _right="count(*)")
+    repeated = repeated.where(f"_right > {_HARMLESS_REPEATS}")
+    if repeated.isEmpty():
+        return left.join(right, list(on), how)
+    # Copies of a row are told apart by their place, which only a checkpoint keeps the same on a retry.
+    left = checkpointed(left)
+    sizes = derive(summarise(left, *on, _left="count(*)").join(repeated, list(on)), _pairs="double(_left) * _right")
+    side = math.isqrt(PAIRS_PER_TASK)
+    # Square cells need the fewest copies. If one side is shorter than that, the other makes up for it.
+    lined = derive(sizes, _lines=f"ceil(_left / ({PAIRS_PER_TASK} DIV least(_right, {side})))")
+    grids, found = measured_checkpoint(
+        derive(lined, _columns=f"ceil(_right / ({PAIRS_PER_TASK} DIV ceil(_left / _lines)))"),
+        size=key_bytes(on),
+        pairs="coalesce(sum(_pairs), 0)",
+    )
+    if found["pairs"] <= PAIRS_PER_TASK:
+        return left.join(right, list(on), how)
+    grids = grids.where("_lines * _columns > 1").selectExpr(*map(quoted, on), "_lines", "_columns")
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = usual + min(math.ceil(found["pairs"] / PAIRS_PER_TASK), _MOST_GRID_TASKS)
+
+    def in_cells(rows: DataFrame, cells: str) -> DataFrame:
+        placed = derive(rows, _place="monotonically_increasing_id() + xxhash64(spark_partition_id()) DIV 2")
+        gridded = placed.join(broadcast_if_within_limit(grids, found["size"]), list(on), "left")
+        copies = gridded.selectExpr(*map(quoted, rows.columns), f"explode(coalesce({cells}, array(-1L))) AS _cell")
+        # With a number given, Spark doesn't merge these partitions for being small.
+        return copies.repartition(tasks, *map(quoted, on), "_cell")
+
+    lefts = in_cells(left, "transform(sequence(0, _columns - 1), it -> pmod(_place, _lines) * _columns + it)")
+    rights = in_cells(
+        checkpointed(right), "transform(sequence(0, _lines - 1), it -> it * _columns + pmod(_place, _columns))"
+    )
+    joined = lefts.join(derive(rights, _is_pair="TRUE"), [*on, "_cell"], how)
+    # A key with a grid has partners, even if one of its cells has none.
+    return joined.where("_is_pair OR _cell < 0").drop("_cell", "_is_pair")
+
+
 def join_overriding(rows: DataFrame, overrides: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which a column of ``overrides`` replaces its namesake, even with null."""
     shadowed = set(overrides.columns) - set(on)
-    return rows.drop(*shadowed).join(overrides, list(on))
+    return join_on_grid(rows.drop(*shadowed), overrides, on)
 
 
 def join_completing(facts: DataFrame, goals: DataFrame, on: Sequence[str], owners: DataFrame) -> DataFrame:
     """Facts with their goals, plus the goals that have no fact yet.
 
     Such a goal takes its descriptive columns from ``owners``, matched on the part of the key that
-    ``owners`` has. This is a left join and an anti join because Spark cannot split the hot
-    partitions of a full outer join.
+    ``owners`` has. This is a left join and an anti join because the hot keys of a full outer join
+    cannot be split.
     """
     owner_key = [name for name in on if name in owners.columns]
-    open_goals = unmatched(goals, facts, on).join(owners, owner_key, "left")
-    return facts.join(goals, list(on), "left").unionByName(open_goals, allowMissingColumns=True)
+    with_goals, open_goals = in_parallel(
+        facts.sparkSession,
+        lambda: join_on_grid(facts, goals, on, "left"),
+        lambda: join_on_grid(unmatched(goals, facts, on), owners, owner_key, "left"),
+    )
+    return with_goals.unionByName(open_goals, allowMissingColumns=True)

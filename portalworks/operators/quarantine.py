@@ -68,6 +68,11 @@ def accepted(rows: DataFrame) -> DataFrame:
     return derive_once(rows, _is_good=f"{PROBLEMS} IS NULL").where("_is_good").drop("_is_good", *QUARANTINE_COLUMNS)
 
 
+def failing_on_files(rows: DataFrame, path: str, number: str) -> DataFrame:
+    """Fail the query at a row that stands for a file with problems, which is one without a record ``number``."""
+    return rows.where(f"IF({number} IS NULL, raise_error(concat({path}, ': ', to_json({PROBLEMS}))), TRUE)")
+
+
 def list_problems(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per problem: the ``keep`` columns, reason, column_name and raw_value."""
     # Spark would guard a plain inline with a filter that repeats every check upstream.

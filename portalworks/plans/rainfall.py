@@ -16,6 +16,7 @@ from portalworks.operators.project import without_nans
 from portalworks.plans import AS_OF
 from portalworks.session import checkpointed, measured_checkpoint
 from portalworks.sinks.loads import append, publish, replace_partitions, truncate, upsert
+from portalworks.sinks.marks import stored_mark
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def load_new_rainfall(table: Table, readings: DataFrame, sites: DataFrame, run_t
     """
     mark_year = max(map(int, table.partition_values()), default=None)
     stored = table.read().where(f"year = {mark_year}") if mark_year else None
-    mark = high_water_mark(stored, "read_at") if mark_year else datetime.min
+    mark = stored_mark(table, "read_at", f"year = {mark_year}") if mark_year else datetime.min
     # Compared as text, which reaches the scan. Slashes and unpadded numbers only make a later time sort later still.
     window = f"read_at >= '{mark.date()}'"
     arrived = rain_readings(readings.where(f"{window} AND received_at < {literal(run_time)}"), sites)

@@ -19,6 +19,7 @@ from portalworks.operators.quarantine import arrange
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import read_public_packages
 from portalworks.sinks.loads import append, publish, replace_partitions
+from portalworks.sinks.marks import stored_mark
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_feed, read_table
@@ -54,11 +55,11 @@ def load_api_days(table: Table, calls: DataFrame, run_day: date) -> None:
     The latest stored day may have been incomplete, so it is loaded again. The table is partitioned
     by month, and only the months of the loaded days are rewritten.
     """
-    newest_month = table.read_or_empty(calls).where(f"month = {literal(max(table.partition_values(), default=None))}")
-    start = high_water_mark(newest_month, "usage_date", FIRST_API_DAY)
+    in_newest_month = f"month = {literal(max(table.partition_values(), default=None))}"
+    start = stored_mark(table, "usage_date", in_newest_month, FIRST_API_DAY)
     days = [start + timedelta(offset) for offset in range((run_day - start).days - 1)]
     if days:
-        kept = newest_month.where(f"usage_date < {literal(start)}")
+        kept = table.read_or_empty(calls).where(f"{in_newest_month} AND usage_date < {literal(start)}")
         due = calls.where(f"usage_date BETWEEN {literal(start)} AND {literal(days[-1])}")
         replace_partitions(table, kept.unionByName(due), {f"{day:%Y%m}" for day in days})
 

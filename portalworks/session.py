@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import batched
 
@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Without this, Spark refuses to parse a JSON object that has a key twice.
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # By default Spark starts a task for each folder that it lists, and downloads have a folder each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
+    **LAST_KEY_WINS,
 }
 
 
@@ -33,6 +36,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which so reach no query that runs at the same time."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -42,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="portalworks-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -16,6 +16,8 @@ from portalworks.functions.sql import literal, quoted
 from portalworks.operators.quarantine import MISSING_COLUMN, PROBLEMS, UNREADABLE, flag, problem
 from portalworks.sources.records import FILE_CONTENT, explode_records
 
+_OUTER_BLANKS = literal(r"(?U)\A\s+|\s+\z")
+
 
 def split_csv(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``header`` and the raw ``records``, which are null for an unreadable file."""
@@ -23,15 +25,18 @@ def split_csv(files: DataFrame) -> DataFrame:
     return derive(lines, header=csv_names("get(body, 0)"), records="slice(body, 2, array_size(body))").drop("body")
 
 
-def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no") -> DataFrame:
+def read_csv(
+    files: DataFrame, fields: Sequence[Field], number: str = "record_no", *, trim_names: bool = False
+) -> DataFrame:
     """One row per record, with the declared columns as raw text, found by exact header name.
 
     The files' other columns are repeated on every row. A file that is unreadable or lacks a
     declared column gives one row with problems in place of its records. Only a declared
-    ``geometry`` may be absent; it is then built from the coordinate columns.
+    ``geometry`` may be absent; it is then built from the coordinate columns. With ``trim_names``,
+    names are matched without their outer blanks.
     """
     keep = [quoted(name) for name in files.columns if name not in FILE_CONTENT]
-    names = [literal(field.source_name) for field in fields]
+    names = [literal(field.source_name.strip() if trim_names else field.source_name) for field in fields]
     checks = {problem(UNREADABLE): "records IS NULL"} | {
         problem(MISSING_COLUMN, name): f"records IS NOT NULL AND NOT array_contains(header, {name})"
         for name in names
@@ -45,7 +50,10 @@ def read_csv(files: DataFrame, fields: Sequence[Field], number: str = "record_no
     places = f"transform(array({', '.join(names)}), wanted -> {column_index('header', 'wanted')})"
 
     def located(some: DataFrame) -> DataFrame:
-        return flag(split_csv(some), checks).selectExpr(*keep, PROBLEMS, "records", f"{places} AS _places")
+        split = split_csv(some)
+        if trim_names:
+            split = derive(split, header=f"transform(header, name -> regexp_replace(name, {_OUTER_BLANKS}, ''))")
+        return flag(split, checks).selectExpr(*keep, PROBLEMS, "records", f"{places} AS _places")
 
     records = derive(explode_records(files, located, number), record=csv_cells("record"))
     return select_as(records, *keep, quoted(number), **cells, **{PROBLEMS: PROBLEMS})

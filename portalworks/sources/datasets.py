@@ -65,7 +65,8 @@ def _notes(attribute: Declaration) -> str | None:
 def _field(attribute: Declaration) -> Field:
     name = str(attribute.get("target_name") or attribute["id"])
     source = str(attribute.get("source_name") or attribute["id"])
-    return Field(name, attribute["type"], source, attribute.get("format"), _notes(attribute))
+    parsed_as = attribute.get("parsed_as")
+    return Field(name, attribute["type"], source, attribute.get("format"), _notes(attribute), parsed_as)
 
 
 def read_declarations(paths: Iterable[str | Path]) -> dict[str, Declaration]:

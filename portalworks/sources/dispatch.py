@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from portalworks.fields import Field
 from portalworks.functions.geometry import GEOMETRY
 from portalworks.operators.project import project, with_point
-from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS
+from portalworks.operators.quarantine import QUARANTINE_COLUMNS, failing_on_files
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.datasets import Resource
-from portalworks.sources.folders import SCAN_POSITION, landed_folder, scan_csv, scan_lines
+from portalworks.sources.folders import SCAN_POSITION, landed_folder, largest_file, scan_csv, scan_lines
 from portalworks.sources.json_files import read_features, read_json, read_json_lines
+from portalworks.sources.large_files import can_read_ranges, read_large_files
+from portalworks.sources.records import LARGE_FILE_BYTES
 from portalworks.sources.registry import Registry
 from portalworks.sources.templates import PERIOD_COLUMN, matching_files, template_glob
 
@@ -66,15 +68,19 @@ def read_resource(spark: SparkSession, resource: Resource, landing_dir: str, reg
 def _read_files(spark: SparkSession, resource: Resource, path: str, fields: Sequence[Field]) -> DataFrame:
     kind = "geojson" if resource.feature_service else "csv" if resource.format in WORKBOOK_FORMATS else resource.format
     pattern = template_glob(path) if resource.multi else path
-    files = landed_folder(spark, pattern, resource.encoding)
-    # Spark lists empty files but gives no row for them. Counting rows reads no content.
-    if not 0 < files.count() == len(files.inputFiles()):
-        raise ValueError(f"{path} is empty or has an empty file")
-
+    largest = largest_file(spark, pattern)
     if kind == "jsonl":
         return read_json_lines(scan_lines(spark, pattern), fields)
+    needs_cutting = largest.size_bytes > LARGE_FILE_BYTES and (kind != "csv" or resource.quoted_line_breaks)
+    if needs_cutting and largest.files == 1 and not resource.multi and can_read_ranges(largest.path):
+        options = {"csv": {"trim_names": True}, "geojson": {"where": resource.where}}.get(kind, {})
+        settings = {"encoding": resource.encoding, "record_path": resource.record_path, "number": "_line"}
+        rows = read_large_files(spark, path, kind, fields, **settings, **options)
+        return failing_on_files(rows.withColumnRenamed("path", "_file"), "_file", "_line")
     if kind == "csv" and not resource.multi:
         return scan_csv(spark, path, fields, resource.encoding, quoted_line_breaks=resource.quoted_line_breaks)
+
+    files = landed_folder(spark, pattern, resource.encoding)
     if resource.multi:
         files = matching_files(files, [landed_path(resource)])
     files = files.withColumnRenamed("path", "_file")
@@ -86,4 +92,4 @@ def _read_files(spark: SparkSession, resource: Resource, path: str, fields: Sequ
         rows = read_csv(files, fields, number="_line")
     else:
         raise ValueError(f"There is no reader for the format {resource.format!r}")
-    return rows.where(f"IF(_line IS NULL, raise_error(concat(_file, ': ', to_json({PROBLEMS}))), TRUE)")
+    return failing_on_files(rows, "_file", "_line")

@@ -1,62 +1,108 @@
-"""Loads that drop the repeats in a stream.
+"""Dropping the repeats in a stream, with the keys remembered in Spark's state store.
 
-The table itself is the memory of the keys, so there is no second copy of them in stream state and
-no watermark behind which a row could be lost: a row goes only if its key is found. A key that
-floods a batch is reduced before the shuffle.
+Spark's own ``dropDuplicates`` keeps an arbitrary row of a batch, sends all rows of a hot key to one
+task and, given a watermark, discards late rows unseen. So here only the keys go through the state,
+as an aggregation that combines before the shuffle. It sends a reminder for each key that an earlier
+batch had. The rows go round the state, and a row is dropped only for a reminder or for an
+earlier row of its own batch. No batch reads the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from portalworks.functions.sql import literal, name_list, quoted
+from portalworks.frames import derive, summarise
+from portalworks.functions.sql import name_list, quoted
 from portalworks.operators.dedupe import keep_first
-from portalworks.operators.joins import broadcast_if_within_limit, key_bytes
-from portalworks.session import measured_checkpoint
+from portalworks.session import with_settings
 from portalworks.sinks.loads import Bookmarks, append
 from portalworks.sinks.table import Table, Version
-from portalworks.streaming.sinks import Load
+from portalworks.streaming.sinks import start_load
 
+# Keys live on the executors' disks, and each batch saves only its changes to the checkpoint.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired keys can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+# In a stream this is the time of the batch: the same for all its rows, and again when it is replayed.
+_BATCH_TIME = "current_timestamp()"
 
-def append_unseen(order: Sequence[str]) -> Load:
-    """A load that appends the first row, by ``order``, of each key that the table lacks."""
 
-    def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
-        rows = keep_first(batch, table.key, order)
-        if table.exists():
-            rows, measured = measured_checkpoint(rows, size=key_bytes(table.key))
-            rows = _unseen(rows, table.read(), table.key, measured["size"])
-        return append(table, rows, bookmarks=bookmarks)
+def stateful(spark: SparkSession) -> SparkSession:
+    """A session for streams with many keys. Settings that the user has made take precedence."""
+    return with_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()})
 
-    return load
 
+@dataclass(frozen=True)
+class Deduplicated:
+    """``arrivals`` holds a stream's rows and the reminders; ``fresh`` picks the rows to keep from a batch of that."""
 
-def append_unseen_within(delay: timedelta, clock: str, order: Sequence[str]) -> Load:
-    """``append_unseen``, where a stored key counts only within ``delay`` of a row's time in the column ``clock``.
+    arrivals: DataFrame
+    fresh: Callable[[DataFrame], DataFrame]
 
-    Only that stretch of the table is read, so a batch costs the same however long the stream has run.
+    def start(self, table: Table, **options: object) -> StreamingQuery:
+        """Append the kept rows to a table, exactly once. The options are those of ``start_load``."""
+
+        def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
+            return append(table, self.fresh(batch), bookmarks=bookmarks)
+
+        return start_load(self.arrivals, table, load, output_mode="update", **options)
+
+    def catch_up(self, table: Table) -> DataFrame:
+        """Load all that has arrived since the last time, and return the table."""
+        self.start(table).awaitTermination()
+        return table.read_or_empty(self.fresh(self.arrivals))
+
+
+def first_of_each_key(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> Deduplicated:
+    """Keep one row for each key, for ever: the first by ``order`` in the first batch that has the key."""
+    batches = summarise(derive(stream, _batch=_BATCH_TIME), *key, _is_known="min(_batch) != max(_batch)")
+    arrivals = derive(stream, _is_known="FALSE").unionByName(batches.where("_is_known"), allowMissingColumns=True)
+    return Deduplicated(
+        arrivals, lambda batch: keep_first(batch, key, ["NOT _is_known", *order]).where("NOT _is_known").drop("_is_known")
+    )
+
+
+def first_within_delay(
+    stream: DataFrame, key: Sequence[str], order: Sequence[str], *, tick: str, delay: int, memory: timedelta
+) -> Deduplicated:
+    """Drop a row if one with its key, and at most ``delay`` ticks from it, came before.
+
+    ``tick`` is an expression for a row's time in coarse whole units, such as days. Rows come batch by
+    batch, and within one by tick and ``order``, so rows that arrive in that order give the same result
+    in one batch or in many. A row without a tick counts as at tick 0.
+
+    A key leaves the state between one and two times ``memory`` after it was last processed. That is
+    measured by the time of the batches, by which no row is late. A key's state has one entry for
+    each of its ticks in each batch, however many rows it has.
     """
+    ticked = derive(stream, _tick=f"coalesce(CAST({tick} AS BIGINT), 0)")
+    # Every batch falls in two of these periods, and the older one reaches back far enough.
+    period = F.window("_batch", *(f"{span * memory.total_seconds():.0f} seconds" for span in (2, 1)))
+    sightings = (
+        derive(ticked, _batch=_BATCH_TIME)
+        .withWatermark("_batch", "0 seconds")
+        .groupBy(period.alias("_period"), *map(quoted, key))
+        .agg(F.expr("collect_set(struct(unix_micros(_batch) AS batch, _tick AS tick)) AS _seen"))
+    )
+    reminders = sightings.selectExpr(
+        *map(quoted, key), f"filter(_seen, it -> it.batch != unix_micros({_BATCH_TIME})).tick AS _earlier"
+    ).where("size(_earlier) > 0")
+
+    def fresh(batch: DataFrame) -> DataFrame:
+        # A window is safe here: a key has one row left for each tick, and one reminder.
+        per_tick = keep_first(batch, [*key, "_tick"], ["-array_size(_earlier)", *order])
+        by_tick = f"OVER (PARTITION BY {name_list(key)} ORDER BY _tick)"
+        compared = derive(per_tick, _before=f"lag(_tick) {by_tick}", _earlier=f"first(_earlier) {by_tick}")
+        is_repeat = f"_tick - _before <= {delay} OR exists(_earlier, it -> abs(_tick - it) <= {delay})"
+        return compared.where(f"_tick IS NOT NULL AND ({is_repeat}) IS NOT TRUE").drop("_tick", "_before", "_earlier")
 
-    def load(table: Table, batch: DataFrame, bookmarks: Bookmarks) -> Version:
-        rows, time = keep_first(batch, table.key, order), quoted(clock)
-        if table.exists():
-            rows, found = measured_checkpoint(
-                rows, size=key_bytes(table.key), first=f"string(min({time}))", last=f"string(max({time}))"
-            )
-            span = f"INTERVAL {delay.total_seconds():.0f} SECONDS"
-            first, last = (f"CAST({literal(found[end])} AS {dict(rows.dtypes)[clock]})" for end in ("first", "last"))
-            recent = table.read().where(f"{time} BETWEEN {first} - {span} AND {last} + {span}")
-            rows = _unseen(rows, recent, table.key, found["size"], f"abs(new.{time} - seen.{time}) <= {span}")
-        return append(table, rows, bookmarks=bookmarks)
-
-    return load
-
-
-def _unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], size: int, counts: str = "TRUE") -> DataFrame:
-    """The rows without a stored namesake that ``counts``. Keys of a small ``size`` spare the table a shuffle."""
-    asked = broadcast_if_within_limit(rows.selectExpr(f"struct({name_list(key)}) AS _key"), size)
-    seen = stored.selectExpr("*", f"struct({name_list(key)}) AS _key").join(asked, "_key", "left_semi")
-    keyed = rows.selectExpr("*", f"struct({name_list(key)}) AS _key").alias("new")
-    return keyed.join(seen.alias("seen"), F.expr(f"new._key = seen._key AND {counts}"), "left_anti").drop("_key")
+    return Deduplicated(ticked.unionByName(reminders, allowMissingColumns=True), fresh)

@@ -27,7 +27,7 @@ from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_table, stream_table
-from portalworks.streaming.dedupe import append_unseen, append_unseen_within
+from portalworks.streaming.dedupe import first_of_each_key, first_within_delay, stateful
 from portalworks.streaming.sinks import catch_up, start_load, upsert_by
 
 
@@ -87,20 +87,22 @@ def stream_permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def stream_inspection_dedupe(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each food inspection finding as it first appeared in a stream of overlapping fetches."""
-    findings = food_findings(stream_table(spark, data_dir, "establishments")).where("key_text IS NOT NULL")
+    findings = food_findings(stream_table(stateful(spark), data_dir, "establishments")).where("key_text IS NOT NULL")
     arrivals = findings.selectExpr("unique_id", "key_text", *FOOD_PLACE, "fetched_on", "status")
     table = Store(spark, store_dir).table("streamed_findings", key=["unique_id"])
-    return catch_up(arrivals, table, append_unseen(["fetched_on", *FOOD_PLACE])).drop("inspection_no", "infraction_no")
+    firsts = first_of_each_key(arrivals, table.key, ["fetched_on", *FOOD_PLACE])
+    return firsts.catch_up(table).drop("inspection_no", "infraction_no")
 
 
 def stream_readings_bounded_dedupe(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, delay_days: int = 61
 ) -> DataFrame:
-    """Drop re-sent gauge readings, remembering each data point only for ``delay_days`` around its arrival.
+    """Drop a gauge reading if its data point was received at most ``delay_days`` calendar days before.
 
     Gauges send up to 60 days late, so by default no repeat gets through. A data point is never lost,
-    however the stream is batched, and within a batch its earliest delivery is the one kept.
+    however old it is and however the stream is batched. Keys are forgotten once the delay has passed.
     """
-    readings = identified_readings(stream_table(spark, data_dir, "gauge_readings"))
-    table = Store(spark, store_dir).table("streamed_distinct_readings", key=DATA_POINT)
-    return catch_up(readings, table, append_unseen_within(timedelta(delay_days), "received_at", FIRST_DELIVERY))
+    readings = identified_readings(stream_table(stateful(spark), data_dir, "gauge_readings"))
+    day, memory = "unix_date(CAST(received_at AS DATE))", timedelta(delay_days + 1)
+    firsts = first_within_delay(readings, DATA_POINT, FIRST_DELIVERY, tick=day, delay=delay_days, memory=memory)
+    return firsts.catch_up(Store(spark, store_dir).table("streamed_distinct_readings", key=DATA_POINT))

@@ -26,6 +26,7 @@ def start_load(
     name: str = "stream",
     every: str | None = None,
     check: Callable[[], None] = lambda: None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start feeding a stream to ``load(table, batch, bookmarks=...)``.
 
@@ -45,7 +46,8 @@ def start_load(
             # Stateful steps upstream must still see a replayed batch, to catch up with the table.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(load_batch).options(checkpointLocation=f"{table.root}/checkpoints/{name}")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
+    writer = writer.options(checkpointLocation=f"{table.root}/checkpoints/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
