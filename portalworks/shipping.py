@@ -4,17 +4,25 @@ import io
 import zipfile
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from portalworks.files import Folder
+from portalworks.files import Folder, unique_name
 from portalworks.session import scratch_folder
 
+_shipping = Lock()
+
 
-@cache
 def ship_package(context: SparkContext) -> None:
-    """Make the library importable on executors that don't have it installed."""
+    """Make the library importable on executors that don't have it installed. It is sent once, whoever asks."""
+    with _shipping:
+        _send(context)
+
+
+@cache
+def _send(context: SparkContext) -> None:
     package, archive = Path(__file__).parent, io.BytesIO()
     if not package.is_dir():
         # It was imported from an archive, which is how spark-submit has handed it to the executors too.
@@ -23,6 +31,6 @@ def ship_package(context: SparkContext) -> None:
         for source in sorted(package.rglob("*.py")):
             entries.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    folder = Folder(spark, scratch_folder(spark))
-    folder.create(f"{package.name}-tasks.zip", archive.getvalue())
-    context.addPyFile(f"{folder.uri}/{package.name}-tasks.zip")
+    folder, name = Folder(spark, scratch_folder(spark)), f"{package.name}-{unique_name()}.zip"
+    folder.create(name, archive.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
