@@ -17,9 +17,9 @@ log = logging.getLogger(__name__)
 
 def refresh_exports(downloads: Downloads, packages: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
     """Bring the downloads of every package that has a stale table up to date, and return their index rows."""
-    due = packages.where(f"exists(resources, resource -> {is_stored('resource.')} AND {has_stale_export('resource.')})")
-    tables = stored_tables(due, with_fields=True)
-    entries = downloads.refresh(tables, records, as_of)
+    is_due = f"exists(resources, resource -> {is_stored('resource.')} AND {has_stale_export('resource.')})"
+    tables = stored_tables(derive(packages, is_due=is_due), with_fields=True)
+    entries = downloads.refresh(tables, records, as_of, wanted="is_due")
     if downloads.index.current().figures["failed_tables"]:
         log.error("Some packages have incomplete exports; see the status in %s", downloads.index.root)
     return entries.join(select_as(tables, *RESOURCE_KEY, stale=has_stale_export()), list(RESOURCE_KEY))
@@ -43,5 +43,5 @@ def resource_downloads_publish(
     """Give every stored table that has columns its own CSV and JSON download, and return what those hold."""
     tables = stored_tables(read_public_packages(spark, data_dir), with_fields=True)
     downloads, records = Downloads(Store(spark, store_dir)), read_table(spark, data_dir, "store_records")
-    found = downloads.read(downloads.refresh(tables.where("exists(fields, field -> field.id != '')"), records, as_of))
+    found = downloads.read(downloads.refresh(tables, records, as_of, wanted="exists(fields, field -> field.id != '')"))
     return derive(found, header="array_join(header, '|')", cells="array_join(cells, '|', '')")

@@ -7,6 +7,7 @@ A table's files lie in folders of their own, and each file can be read without a
 
 The table ``export_index`` says where each table's current downloads are, what they hold and when
 they were written. It is replaced last, so a stopped run leaves the earlier downloads in force.
+A table is known by its package and its resource id, so moving it in its package's list changes nothing.
 """
 
 from datetime import datetime
@@ -48,27 +49,37 @@ class Downloads:
         self.spark, self.root, self.bytes_per_file = store.spark, f"{store.root}/downloads", bytes_per_file
         self.index = store.table("export_index")
 
-    def refresh(self, tables: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
-        """Export the tables whose content differs from their downloads, and return the index rows of all.
+    def refresh(self, tables: DataFrame, records: DataFrame, as_of: datetime, wanted: str = "TRUE") -> DataFrame:
+        """Export those ``wanted`` tables whose content differs from their downloads; return the index rows of all.
 
-        ``tables`` has package, resource_no, resource_id and ``fields``; ``records`` has resource_id and
-        a ``record`` map. The columns are the distinct field ids. A package's ``status`` is 'failed',
-        and it is tried again next time, unless the files were found to hold all its exported records.
+        ``tables`` lists all that there are, with package, resource_no, resource_id and ``fields``; the
+        downloads of any others leave the index. ``records`` has resource_id and a ``record`` map. The
+        columns are the distinct field ids. A package's ``status`` is 'failed', and it is tried again next
+        time, unless as many records were written as its tables had when they were compared.
         """
+        # A window is safe here: a group is one package's own list of resources.
+        occurrence = "row_number() OVER (PARTITION BY package, resource_id ORDER BY resource_no)"
         listed = select_as(
             tables,
             *TABLE_KEY, "resource_id",
             columns="array_distinct(filter(coalesce(fields.id, array()), id -> id != ''))",
+            download=f"md5(to_json(struct(package, resource_id, {occurrence} AS occurrence)))",
+            is_wanted=wanted,
         )
-        due, found = measured_checkpoint(self._changed(listed, records), tables="count(*)", files="max(files)")
+        listed = checkpointed(listed)
+        asked = listed.where("is_wanted").drop("is_wanted")
+        due, found = measured_checkpoint(self._changed(asked, records), tables="count(*)", files="max(files)")
+        entries = []
         if found["tables"] or not self.index.exists():
             run = f"{self.root}/{unique_name()}"
-            self._write(due, records, run, found["files"] or 1)
-            entries = self._verified(due, run, as_of)
-            if self.index.exists():
-                entries = entries.unionByName(self.index.read().join(due, list(TABLE_KEY), "left_anti"))
-            publish(self.index, entries, force=True, figures={"failed_tables": "count_if(status = 'failed')"})
-        return self.index.read().join(listed, list(TABLE_KEY), "left_semi")
+            entries.append(_entries(due, self._write(due, records, run, found["files"] or 1), run, as_of))
+        if self.index.exists():
+            kept = self.index.read().join(due, "download", "left_anti")
+            places = listed.select("download", "resource_no")
+            entries.append(kept.drop("resource_no").join(places, "download").select(self.index.read().columns))
+        figures = {"failed_tables": "count_if(status = 'failed')"}
+        publish(self.index, union_all(entries), force=found["tables"] > 0, figures=figures)
+        return self.index.read().join(asked, "download", "left_semi")
 
     def read(self, entries: DataFrame) -> DataFrame:
         """What the downloads of some index rows hold: ``export_format``, CSV ``header`` and ``cells`` per record.
@@ -98,7 +109,6 @@ class Downloads:
         size = "size + row_count * octet_length(to_json(columns))"
         described = derive(
             join_summary(tables, contents, ["resource_id"]),
-            download="md5(concat_ws('/', resource_no, package))",
             row_count="coalesce(row_count, 0)",
             files=f"coalesce(int(least(row_count, ceil(({size}) / {self.bytes_per_file}))), 1)",
             fingerprint="md5(to_json(struct(resource_id, columns, records_hash)))",
@@ -106,10 +116,13 @@ class Downloads:
         if not self.index.exists():
             return described
         current = self.index.read().where(f"status = '{EXPORTED}'")
-        return described.join(current, [*TABLE_KEY, "fingerprint"], "left_anti").select(described.columns)
+        return described.join(current, ["download", "fingerprint"], "left_anti").select(described.columns)
+
+    def _write(self, tables: DataFrame, records: DataFrame, run: str, most_files: int) -> DataFrame:
+        """Deal each table's records to as many tasks as it needs files, and start each file with its heading.
 
-    def _write(self, tables: DataFrame, records: DataFrame, run: str, most_files: int) -> None:
-        """Deal each table's records to as many tasks as it needs files, and start each file with its heading."""
+        Returns the number of records ``written`` for each download.
+        """
         tasks = max(most_files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         # Hashing the whole row takes in the store's row key, if there is one, which spreads equal records.
         keyed = select_as(records, "resource_id", "record", spread="xxhash64(to_json(struct(*)))")
@@ -132,19 +145,7 @@ class Downloads:
             ordered.write.partitionBy("download").text(f"{run}/{name}")
 
         in_parallel(self.spark, *(partial(write, name, *_LINES[name]) for name in FORMATS))
-
-    def _verified(self, tables: DataFrame, run: str, as_of: datetime) -> DataFrame:
-        """The index rows for a run, with the numbers of records that are found in its files."""
-        counts = {f"{name}_rows": f"sum(IF(export_format = '{name}', array_size(records), NULL))" for name in FORMATS}
-        # A window is safe here: a group is one package's own list of resources.
-        is_whole = "every(csv_rows <=> row_count AND json_rows <=> row_count) OVER (PARTITION BY package)"
-        return derive(
-            tables.join(summarise(self._files([run]), "download", **counts), "download", "left"),
-            run=literal(run),
-            **{f"{name}_location": f"concat({literal(f'{run}/{name}/download=')}, download)" for name in FORMATS},
-            exported_at=literal(as_of),
-            status=f"IF({is_whole}, '{EXPORTED}', 'failed')",
-        )
+        return summarise(rows, "download", written="count(cells)")
 
     def _files(self, runs: list[str], subfolder: str = "") -> DataFrame:
         """Each file of some runs, or of one folder in them, with its ``header`` and the raw text of its ``records``."""
@@ -170,6 +171,19 @@ class Downloads:
         return union_all(map(files_in, FORMATS))
 
 
+def _entries(tables: DataFrame, written: DataFrame, run: str, as_of: datetime) -> DataFrame:
+    """The index rows for a run."""
+    is_whole = "every(written <=> row_count) OVER (PARTITION BY package)"
+    return derive(
+        tables.join(written, "download", "left"),
+        run=literal(run),
+        **{f"{name}_rows": "written" for name in FORMATS},
+        **{f"{name}_location": f"concat({literal(f'{run}/{name}/download=')}, download)" for name in FORMATS},
+        exported_at=literal(as_of),
+        status=f"IF({is_whole}, '{EXPORTED}', 'failed')",
+    ).drop("written")
+
+
 def _records(files: DataFrame, entries: DataFrame) -> DataFrame:
     records = files.join(entries, ["run", "download"]).selectExpr("*", "explode_outer(records) AS record")
     in_json = "map_values(from_json(record, 'MAP<STRING, STRING>'))"

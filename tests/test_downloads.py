@@ -30,7 +30,9 @@ def test_each_table_has_files_of_its_own_and_only_changes_are_exported(spark, st
         folder = tmp_path / f"{name}{len(text)}"
         if not folder.exists():
             tables = stored("r", "x", "y", "x", ""), stored("empty", "z"), stored("r", "x")
-            land(folder, "packages", package(name, *tables))
+            current = [table | {"cache_updated": "2026-01-01"} for table in tables]
+            other = "second" if name == "first" else "first"
+            land(folder, "packages", package(name, *tables), package(other, *current))
             land(folder, "store_records", record("r", y=text, stray="1"))
         assert values(stale_exports_refresh(spark, folder, store.root), "exported_rows") == [0, 1, 1]
         return index_of(store)
@@ -48,6 +50,20 @@ def test_each_table_has_files_of_its_own_and_only_changes_are_exported(spark, st
     assert csv_files(changed["first", 1]) == [[["x", "y"], ["", "new"]]] and changed["first", 2] == first["first", 2]
 
 
+def test_a_moved_table_is_not_exported_again_and_a_removed_one_is_retired(spark, store, tmp_path):
+    def publish(night, *packages):
+        land(tmp_path / night, "packages", *packages)
+        land(tmp_path / night, "store_records", record("a", x="1"), record("b", y="2"))
+        return resource_downloads_publish(spark, tmp_path / night, store.root)
+
+    publish("1", package("p", stored("a", "x"), stored("b", "y")), package("gone", stored("a", "x")))
+    before, files = index_of(store)["p", 2], data_files(Downloads(store))
+    found = publish("2", package("p", stored("b", "y")))
+    assert values(found, "resource_no", "resource_id", "cells") == [(1, "b", "2")] * 2
+    assert [entry.asDict() for entry in index_of(store).values()] == [before.asDict() | {"resource_no": 1}]
+    assert data_files(Downloads(store)) == files
+
+
 def test_one_table_is_read_back_without_the_files_of_others(spark, store, tmp_path):
     land(tmp_path, "packages", package("p", stored("a", "x"), stored("b", "y")))
     land(tmp_path, "store_records", record("a", x="1"), record("b", y="2"))
