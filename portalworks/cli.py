@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from portalworks.jobs import JOBS
 from portalworks.operators.clean import OnBadValue
+from portalworks.operators.diff import compare_tables
 from portalworks.plans.config_checks import violations
 from portalworks.plans.custom_sources import SOURCES
 from portalworks.plans.datasets import load_datasets
@@ -85,9 +86,15 @@ def _restore(options: argparse.Namespace) -> int:
     return 0
 
 
-def _compact(options: argparse.Namespace) -> int:
+def _compare(options: argparse.Namespace) -> int:
     table = Table(build_session(), options.table)
-    compact(table.described_by(table.current()))
+    comparison = compare_tables(table.read(table.version(options.version)), table.read())
+    comparison.findings().show(truncate=40)
+    return int(comparison.needs_update)
+
+
+def _compact(options: argparse.Namespace) -> int:
+    compact(Table(build_session(), options.table))
     return 0
 
 
@@ -120,9 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     command("history", _history, "show the runs of a table").add_argument("table")
     command("compact", _compact, "rewrite a table as few, well-sized files").add_argument("table")
 
-    back = command("restore", _restore, "make an earlier version of a table current")
-    back.add_argument("table")
-    back.add_argument("version", type=int)
+    for earlier in (
+        command("compare", _compare, "show how a table differs from an earlier version; exit with 1 if it does"),
+        command("restore", _restore, "make an earlier version of a table current"),
+    ):
+        earlier.add_argument("table")
+        earlier.add_argument("version", type=int)
     return parser
 
 

@@ -2,7 +2,9 @@
 
 import uuid
 from datetime import UTC, datetime
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,13 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a task's Python code reaches what Spark knows by a URI: PyArrow's file system, and the path in it."""
+    # Hadoop doesn't escape its paths, and has its own name for S3.
+    address = uri.removeprefix("file:") if uri.startswith("file:") else quote(uri, "/:@").replace("s3a://", "s3://")
+    return fs.FileSystem.from_uri(address)
+
+
 class Folder:
     """A folder reached through the session's own Hadoop settings and credentials."""
 

@@ -45,11 +45,14 @@ JOBS = {
         config_checks.declared_columns_check,
         config_checks.reader_dispatch,
         config_checks.row_count_consistency,
+        configured.changed_declarations_reload,
         configured.configured_csv_cells,
+        configured.configured_feeds_load,
         configured.configured_resource_problems,
         configured.configured_resource_records,
         configured.configured_resources_load,
         configured.detected_point_geometry,
+        configured.landing_folder_load,
         custom_sources.registered_sources_run,
         dashboard.category_measures,
         dashboard.dashboard_indicators_load,
@@ -63,6 +66,7 @@ JOBS = {
         extracts.extract_row_diff,
         extracts.permit_upsert,
         feeds.beach_samples_load,
+        feeds.bylaw_details_search,
         feeds.bylaw_json_load,
         feeds.centre_registry_load,
         feeds.council_votes_csv_load,

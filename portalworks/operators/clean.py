@@ -10,7 +10,15 @@ from portalworks.frames import derive
 from portalworks.functions import dates, values
 from portalworks.functions.sql import literal, name_list, quoted
 from portalworks.operators.project import require_columns
-from portalworks.operators.quarantine import BAD_VALUE, PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES, flag, problem
+from portalworks.operators.quarantine import (
+    BAD_VALUE,
+    MISSING_KEY,
+    PROBLEMS,
+    QUARANTINE_COLUMNS,
+    RAW_VALUES,
+    flag,
+    problem,
+)
 
 _READERS = {"text": values.read_text, "int": values.read_int, "float": values.read_float, "json": values.read_json}
 
@@ -72,6 +80,11 @@ def clean(
     return checked.selectExpr(*columns, PROBLEMS, f"IF({PROBLEMS} IS NULL, NULL, {raw_values}) AS {RAW_VALUES}")
 
 
+def requiring_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give problems to the typed rows that lack a part of their key."""
+    return flag(rows, {problem(MISSING_KEY, literal(name)): f"{quoted(name)} IS NULL" for name in key})
+
+
 def _as_text(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Render declared columns that arrive typed as text, so that one set of rules judges them."""
     kinds = {field.name: rows.schema[field.name].dataType for field in fields}

@@ -23,7 +23,8 @@ LEVEL_BITS = (14, 64)
 # So few rows, in all or for each differing bucket, cost less to compare than another scan would.
 FEW_ROWS, FEW_ROWS_PER_BUCKET = 100_000, 4
 
-_FINDING = "finding STRING, column_name STRING, stored_count BIGINT, incoming_count BIGINT"
+FINDING = "finding STRING, column_name STRING, stored_count BIGINT, incoming_count BIGINT"
+_TAKEN_NAMES = ("finding", "column_name", "stored_count", "incoming_count", "_sign", "_bucket")
 _BUCKET_BYTES = 72
 
 
@@ -32,7 +33,7 @@ class Comparison:
     """How an incoming table differs from a stored one.
 
     ``rows`` has each combination of values in the shared columns whose ``stored_count`` and
-    ``incoming_count`` of copies differ.
+    ``incoming_count`` of copies differ. A column that is named like one of a finding gets '_value' added.
     """
 
     stored_count: int
@@ -52,7 +53,7 @@ class Comparison:
         sizes = {"finding": "row_count", "stored_count": self.stored_count, "incoming_count": self.incoming_count}
         changes = {"column_added": self.added, "column_removed": self.removed, "column_retyped": self.retyped}
         columns = [{"finding": kind, "column_name": name} for kind, names in changes.items() for name in names]
-        summary = report_rows(self.rows.sparkSession, [sizes, *columns], _FINDING)
+        summary = report_rows(self.rows.sparkSession, [sizes, *columns], FINDING)
         return summary.unionByName(derive(self.rows, finding="'row'"), allowMissingColumns=True)
 
 
@@ -65,8 +66,10 @@ def compare_tables(stored: DataFrame, incoming: DataFrame) -> Comparison:
     old, new = dict(stored.dtypes), dict(incoming.dtypes)
     shared = [name for name in new if name in old]
     retyped = [name for name in shared if old[name] != new[name]]
-    suspects, found = _in_differing_buckets(_signed(*(_comparable(side, shared, retyped) for side in (stored, incoming))))
-    copies = summarise(suspects, *shared, stored_count="count_if(_sign < 0)", incoming_count="count_if(_sign > 0)")
+    sides = [_comparable(side, shared, retyped) for side in (stored, incoming)]
+    suspects, found = _in_differing_buckets(_signed(*sides))
+    counts = {"stored_count": "count_if(_sign < 0)", "incoming_count": "count_if(_sign > 0)"}
+    copies = summarise(suspects, *sides[0].columns, **counts)
     return Comparison(
         stored_count=found["stored"],
         incoming_count=found["incoming"],
@@ -115,7 +118,7 @@ def _comparable(rows: DataFrame, names: Sequence[str], retyped: Sequence[str]) -
             return f"to_json({quoted(name)})"
         return f"CAST({quoted(name)} AS STRING)" if name in retyped else quoted(name)
 
-    return select_as(rows, **{name: value(name) for name in names})
+    return select_as(rows, **{f"{name}_value" if name.lower() in _TAKEN_NAMES else name: value(name) for name in names})
 
 
 def _in_differing_buckets(signed: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -48,6 +48,16 @@ def narrowed_to(
     return rows.join(F.broadcast(other.selectExpr(*map(quoted, on))), list(on), "left_semi")
 
 
+def join_narrowly(rows: DataFrame, wanted: DataFrame, on: Sequence[str], measured: tuple[int, int]) -> DataFrame:
+    """An inner join of bulky rows of which few may be wanted, given the number and the bytes of ``wanted``.
+
+    If that is small no row is shuffled, and else hardly any that has no partner.
+    """
+    if measured[1] <= BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(wanted), list(on))
+    return narrowed_to(rows, wanted, on, measured).join(wanted, list(on))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a side that has been aggregated by the join key.
 

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from portalworks.frames import derive
+from portalworks.frames import derive, derive_once
 from portalworks.functions.sql import quoted
+from portalworks.functions.variants import labelled_items
 
 
 def unnest(rows: DataFrame, column: str, number: str | None = None, *, keep_childless: bool = False) -> DataFrame:
@@ -51,6 +52,15 @@ def unnest_map(rows: DataFrame, column: str, key: str) -> DataFrame:
     return unnest(rows.selectExpr(*others, f"explode({quoted(column)}) AS ({quoted(key)}, _entries)"), "_entries")
 
 
+def search_items(rows: DataFrame, column: str, condition: str) -> DataFrame:
+    """All ``labelled_items`` of a VARIANT column, counted in ``item_no``, for the rows in which any meets a condition.
+
+    The condition is SQL about an ``item``, as in "item.label = 'speed' AND item.number_value > 40".
+    """
+    listed = derive_once(rows, **{column: labelled_items(quoted(column))})
+    return unnest(listed.where(f"exists({quoted(column)}, item -> {condition})"), column, "item_no")
+
+
 def stacked_lists(lists: Mapping[str, Mapping[str, str]]) -> str:
     """An expression that chains differently shaped lists, so that one pass unfolds them all.
 

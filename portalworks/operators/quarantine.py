@@ -19,11 +19,14 @@ ORIGIN = "_origin"
 QUARANTINE_COLUMNS = (PROBLEMS, RAW_VALUES, ORIGIN)
 
 BAD_CONFIG = "bad_config"
+UNDECODABLE = "undecodable"
+ABSENT = "absent"
 UNREADABLE = "unreadable"
 BROKEN_LINE = "broken_line"
 MISSING_COLUMN = "missing_column"
 BAD_VALUE = "bad_value"
 MISSING_KEY = "missing_key"
+REPEATED_KEY = "repeated_key"
 
 
 def problem(reason: str, column_name: str = "NULL", raw_value: str = "NULL") -> str:

@@ -14,25 +14,55 @@ from portalworks.functions.geometry import (
     point,
     point_coordinates,
 )
+from portalworks.functions.sql import literal
 from portalworks.functions.values import read_float
+from portalworks.operators.project import with_expected
 from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
 from portalworks.plans.config_checks import read_csv_resources, with_files
 from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store, Table
-from portalworks.sources.configured import cell_values, csv_cell_values, typed_records
+from portalworks.sources.configured import cell_values, csv_cell_values, key_of, typed_records
+from portalworks.sources.deliveries import OPTIONS, PAGES, SETTINGS, TEMPLATE
+from portalworks.sources.folders import landed_bytes
 from portalworks.sources.tables import read_feed, read_table
 
+# A url whose last pieces are a name template, from the first that has a year on.
+_SERIES = literal(r"(?s)\A(.+?)/([^/]*yyyy.*)")
+_SCHEME = literal(r"\A[a-z]+://")
+
+
+def read_configs(spark: SparkSession, data_dir: str, configs_table: str | None = None) -> DataFrame:
+    """The table ``job_configs``, or else the published table of such rows at ``configs_table``."""
+    return Table(spark, configs_table).read() if configs_table else read_table(spark, data_dir, "job_configs")
+
 
 def declared_resources(configs: DataFrame) -> DataFrame:
-    """The declared resources, as a ``ResourceStore`` takes them. One without a name goes by its url."""
+    """The declared resources, as a ``ResourceStore`` takes them.
+
+    A resource is known by its configuration, its name or else url, and its occurrence among equal names, as
+    in '12/Trees/1', so inserting, moving or removing one entry of a configuration affects no other. The url
+    of a ``feature_service`` is a folder of pages, and that of a ``multi`` resource ends in a name template.
+    An entry may also have any of the ``OPTIONS``, such as primary_key, row_filter and encoding.
+    """
     named = derive(configs, names="zip_with(resources.name, resources.url, (name, url) -> coalesce(name, url, ''))")
-    entries = derive(config_entries(named, "declared", with_attributes=True), known_as="element_at(names, entry_no)")
+    entries = derive(
+        with_expected(config_entries(named, "declared", with_attributes=True), OPTIONS),
+        known_as="element_at(names, entry_no)",
+        is_series=f"multi AND feature_service IS NOT TRUE AND name_template IS NULL AND url RLIKE {_SERIES}",
+    )
+    located = derive(
+        entries,
+        url=f"IF(is_series, regexp_extract(url, {_SERIES}, 1), url)",
+        name_template=f"IF(is_series, regexp_extract(url, {_SERIES}, 2), name_template)",
+        reader=f"""coalesce(reader, CASE WHEN feature_service THEN '{PAGES}'
+            WHEN is_series OR name_template IS NOT NULL THEN '{TEMPLATE}' END)""",
+    )
     occurrence = "array_size(filter(slice(names, 1, entry_no), name -> name = known_as))"
     return select_as(
-        entries,
-        "config_id", "entry_no", "package", "resource_name", "url", "format", "jsonpath", "attributes",
+        located,
+        "config_id", "entry_no", "package", "resource_name", *SETTINGS,
         resource_key=f"concat_ws('/', config_id, known_as, {occurrence})",
     )
 
@@ -46,10 +76,9 @@ def load_outcomes(state: DataFrame) -> DataFrame:
 def _load_all(
     store: Store, data_dir: str, as_of: datetime, configs_table: str | None = None, trust_file_times: bool = False
 ) -> DataFrame:
-    spark = store.spark
-    configs = Table(spark, configs_table).read() if configs_table else read_table(spark, data_dir, "job_configs")
-    files = read_table(spark, data_dir, "landed_files")
-    return ResourceStore(store).load(declared_resources(configs), files, as_of, trust_file_times=trust_file_times)
+    entries = declared_resources(read_configs(store.spark, data_dir, configs_table))
+    files = read_table(store.spark, data_dir, "landed_files")
+    return ResourceStore(store).load(entries, files, as_of, trust_file_times=trust_file_times)
 
 
 def configured_resources_load(
@@ -69,6 +98,98 @@ def configured_resources_load(
     return load_outcomes(_load_all(Store(spark, store_dir), data_dir, as_of, configs_table, trust_file_times))
 
 
+def record_origins(resources: ResourceStore, state: DataFrame) -> DataFrame:
+    """Each ``resource`` of a state with its status, and the file, place and key of each record that it stores."""
+    return select_as(
+        resources.records_of(state, keep_empty=True),
+        "resource_key AS resource", "status", "path", "record_no",
+        key_text=f"array_join({key_of('cells', 'content.key_places')}, '|')",
+    )
+
+
+def configured_feeds_load(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    configs_table: str | None = None,
+) -> DataFrame:
+    """Load single-file, paged, multi-file and keyed resources in one run, and say where each stored record is from."""
+    store = Store(spark, store_dir)
+    return record_origins(ResourceStore(store), _load_all(store, data_dir, as_of, configs_table))
+
+
+def reload_report(resources: ResourceStore, entries: DataFrame, files: DataFrame, as_of: datetime) -> DataFrame:
+    """Load, and give each resource's status before and after, whether it ``changed``, and what it holds now."""
+    before = resources.state.current()
+    state = resources.load(entries, files, as_of)
+    if before.exists:
+        earlier = resources.state.read(before).selectExpr("resource_key", "status AS first_status")
+        state = state.join(earlier, "resource_key", "left")
+    filled = "sum(array_size(array_compact(cells)))"
+    sizes = summarise(resources.current_records(), "resource_key", rows="count(*)", cells=filled)
+    field = "concat(coalesce(it.target_name, it.id, ''), ':', it.type)"
+    return select_as(
+        with_expected(state, {"first_status": "STRING"}).join(sizes, "resource_key", "left"),
+        "config_id", "entry_no AS resource_no", "first_status", "status AS second_status",
+        changed="action IN ('created', 'replaced')",
+        fields=f"array_join(transform(content.attributes, it -> {field}), '|')",
+        row_count="IF(content IS NULL, NULL, coalesce(rows, 0))",
+        filled_cells="IF(content IS NULL, NULL, coalesce(cells, 0))",
+    )
+
+
+def changed_declarations_reload(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    configs_table: str | None = None,
+) -> DataFrame:
+    """Load into a store after its configurations were edited, and report what that did to each resource.
+
+    A resource that its new declaration refuses stays readable under its earlier fields.
+    """
+    entries = declared_resources(read_configs(spark, data_dir, configs_table))
+    files = read_table(spark, data_dir, "landed_files")
+    return reload_report(ResourceStore(Store(spark, store_dir)), entries, files, as_of)
+
+
+def load_landing_folder(store: Store, entries: DataFrame, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load resources from the bytes of real files, and return the ``texts`` of each stored record.
+
+    A url is a path below the folder, and a web address lands under its host and path. A file is decoded by
+    its resource's ``encoding``, UTF-8 by default. If a byte doesn't fit, the resource is 'undecodable'.
+    """
+    entries = with_expected(entries, OPTIONS)
+    placed = derive(entries, url=f"regexp_replace(url, {_SCHEME}, '')", declared_encoding="coalesce(encoding, 'utf-8')")
+    resources = ResourceStore(store)
+    state = resources.load(placed, landed_bytes(store.spark, folder), as_of)
+    is_text = f"attribute.type = 'text' AND NOT attribute.id <=> '{GEOMETRY}'"
+    texts = f"zip_with(content.attributes, cells, (attribute, cell) -> IF({is_text}, coalesce(cell, ''), NULL))"
+    return select_as(
+        resources.records_of(state, keep_empty=True),
+        "config_id", "entry_no AS resource_no", "declared_encoding AS encoding", "status", "record_no",
+        texts=f"array_join({texts}, '|')",
+    )
+
+
+def landing_folder_load(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    configs_table: str | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Load the configured resources from a folder of real files, each in its declared encoding.
+
+    The folder is 'landing' in the data folder, unless another is given.
+    """
+    entries = declared_resources(read_configs(spark, data_dir, configs_table))
+    return load_landing_folder(Store(spark, store_dir), entries, folder or f"{data_dir}/landing", as_of)
+
+
 def configured_resource_records(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -12,12 +12,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from portalworks.frames import report_rows
-from portalworks.functions.sql import literal, quoted
-from portalworks.operators.clean import OnBadValue, clean
-from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
+from portalworks.operators.clean import OnBadValue, clean, requiring_key
+from portalworks.operators.quarantine import drop_position
 from portalworks.session import in_parallel
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import one_line, publish, upsert
+from portalworks.sinks.loads import one_line, publish
+from portalworks.sinks.merges import upsert
 from portalworks.sinks.table import Store, Table, Version
 from portalworks.sources.datasets import Declaration, Resource
 from portalworks.sources.dispatch import read_resource, require_own_landing
@@ -36,11 +36,15 @@ def resource_table(store: Store, package: str, name: str, resource: Resource | N
 
 
 def load_resource(table: Table, raw: DataFrame, on_bad_value: OnBadValue = OnBadValue.QUARANTINE) -> Version:
-    """Type raw rows by a table's fields, then merge them if it has a key and else replace its rows."""
+    """Type raw rows by a table's fields, then merge them if it has a key and else replace its rows.
+
+    Fields and key may have changed since the last load; ``operators.redeclare`` has the rule for that.
+    """
     position = [name for name in SCAN_POSITION if name in raw.columns]
-    keyless = {problem(MISSING_KEY, literal(name)): f"{quoted(name)} IS NULL" for name in table.key}
-    rows = flag(clean(raw, table.fields, on_bad_value), keyless)
-    return upsert(table, rows, position=position) if table.key else publish(table, drop_position(rows, *position))
+    rows = requiring_key(clean(raw, table.fields, on_bad_value), table.key)
+    if table.key:
+        return upsert(table, rows, position=position, redeclare=True)
+    return publish(table, drop_position(rows, *position))
 
 
 def load_datasets(

@@ -1,21 +1,25 @@
 """Daily full extracts of the permits: loading them in turn, backing them up and comparing them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.frames import derive, report_rows
+from portalworks.frames import derive, report_rows, union_all
 from portalworks.functions.sql import is_one_of, literal, mapped
-from portalworks.operators.diff import keyed_diff, row_diff
+from portalworks.operators.clean import requiring_key
+from portalworks.operators.diff import FINDING, compare_tables, keyed_diff, row_diff
 from portalworks.operators.fingerprint import fingerprints
 from portalworks.operators.periods import delivered_on, delivery_days
-from portalworks.operators.quarantine import MISSING_KEY, drop_position, flag, problem
+from portalworks.operators.quarantine import drop_position
 from portalworks.plans.permits import LINE_ID, PERMIT_FIELDS, PERMIT_KEY, read_permits, typed_permits
+from portalworks.session import in_parallel
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import LoadFailed, pending_days, publish, upsert_days
+from portalworks.sinks.loads import LoadFailed, pending_days, publish
+from portalworks.sinks.merges import upsert_days
 from portalworks.sinks.snapshots import take_snapshot
 from portalworks.sinks.table import Store, Table
 
@@ -26,6 +30,8 @@ NEWEST_LINE = (EXTRACT, "row_id")
 HAS_KEY = "permit_num != '' AND revision_num != ''"
 
 _LOAD_LOG = "extract_date DATE, action STRING, rows_read BIGINT, rows_rejected BIGINT, rows_stored BIGINT"
+_COMPARISON_LOG = """extract_date DATE, needs_update BOOLEAN, rows_differ BOOLEAN,
+    added ARRAY<STRING>, removed ARRAY<STRING>, retyped ARRAY<STRING>"""
 _BACKUP_LOG = """extract_date DATE, snapshot_id STRING, first_seen DATE, written BOOLEAN,
     row_count BIGINT, column_count INT"""
 
@@ -70,9 +76,8 @@ def replace_with_each(table: Table, permits: DataFrame) -> list[date]:
 def permit_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge each new extract in turn into one table by permit and revision; nothing is ever deleted."""
     table = Store(spark, store_dir).table("merged_permits", PERMIT_FIELDS, key=PERMIT_KEY)
-    keyless = {problem(MISSING_KEY, literal(part)): f"{part} IS NULL" for part in PERMIT_KEY}
     permits = read_permits(spark, data_dir)
-    lines = flag(typed_permits(permits), keyless)
+    lines = requiring_key(typed_permits(permits), PERMIT_KEY)
     upsert_days(table, lines, EXTRACT, pending_days(table, permits, EXTRACT), NEWEST_LINE)
     merged = table.read_or_empty(lines)
     return merged.selectExpr(*PERMIT_KEY, *LINE_ID, "status", "units", "roof_area", "applied", "issued", "edited")
@@ -119,3 +124,18 @@ def extract_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that each extract added or removed, without relying on a key."""
     earlier, later = _consecutive(read_permits(spark, data_dir).drop("row_id"))
     return row_diff(earlier, later).selectExpr("extract_date", "change", "copies", *(f.name for f in PERMIT_FIELDS))
+
+
+def compare_in_turn(store: Store, extracts: Mapping[date, DataFrame]) -> DataFrame:
+    """The findings of ``compare_tables`` for each extract against the one before, whatever columns each has.
+
+    The table ``extract_comparisons`` says for each whether the one before ``needs_update``, and why.
+    """
+    days, spark = sorted(extracts), store.spark
+    pairs = (partial(compare_tables, extracts[before], extracts[day]) for before, day in pairwise(days))
+    comparisons = dict(zip(days[1:], in_parallel(spark, *pairs)))
+    verdicts = ("needs_update", "rows_differ", "added", "removed", "retyped")
+    lines = ({EXTRACT: day} | {name: getattr(found, name) for name in verdicts} for day, found in comparisons.items())
+    publish(store.table("extract_comparisons"), report_rows(spark, lines, _COMPARISON_LOG))
+    findings = (derive(found.findings(), extract_date=literal(day)) for day, found in comparisons.items())
+    return union_all([report_rows(spark, [], f"{EXTRACT} DATE, {FINDING}"), *findings], allow_missing=True)

@@ -1,6 +1,7 @@
 """Datasets that are one feed of landed files each."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,13 @@ from portalworks.functions.sql import literal
 from portalworks.functions.text import equals_any_case, hashed_key, join_list, replace_all
 from portalworks.operators.clean import clean
 from portalworks.operators.fingerprint import fingerprint
+from portalworks.operators.nested import search_items
 from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import MISSING_KEY, arrange, flag, problem
-from portalworks.sinks.loads import publish, published, upsert
-from portalworks.sinks.table import Store
+from portalworks.session import LAST_KEY_WINS, with_settings
+from portalworks.sinks.loads import publish, published
+from portalworks.sinks.merges import upsert
+from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.folders import landed_folder
 from portalworks.sources.json_files import read_features, read_json, read_json_lines, split_lines
@@ -127,9 +131,27 @@ def bylaw_json_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, record_path: str = "$.data.1"
 ) -> DataFrame:
     """Publish the by-law schedules found under a path inside JSON documents."""
-    keys = [field.source_name for field in BYLAW_FIELDS]
-    records = read_json(read_feed(spark, data_dir, "bylaws"), BYLAW_FIELDS, record_path, in_every_record=keys)
-    return published(Store(spark, store_dir).table("bylaws", BYLAW_FIELDS), clean(records, BYLAW_FIELDS))
+    return _load_bylaws(Store(spark, store_dir).table("bylaws", BYLAW_FIELDS), data_dir, record_path)
+
+
+def _load_bylaws(table: Table, data_dir: str, record_path: str) -> DataFrame:
+    keys = [field.source_name for field in table.fields]
+    records = read_json(read_feed(table.spark, data_dir, "bylaws"), table.fields, record_path, in_every_record=keys)
+    return published(table, clean(records, table.fields))
+
+
+def bylaw_details_search(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    condition: str = "item.number_value >= 40 OR item.label IN ('side', 'sign', 'crossing')",
+    record_path: str = "$.data.1",
+) -> DataFrame:
+    """Store the by-laws with their details parsed, and list the items of those that have one meeting a condition."""
+    fields = [replace(field, parsed_as="variant") if field.type == "json" else field for field in BYLAW_FIELDS]
+    table = Store(spark, store_dir).table("parsed_bylaws", fields)
+    _load_bylaws(replace(table, spark=with_settings(spark, LAST_KEY_WINS)), data_dir, record_path)
+    return search_items(table.read().select("path", "record_no", "bylaw_number", "details"), "details", condition)
 
 
 def zone_geojson_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ from portalworks.operators.nested import flatten, unnest
 from portalworks.operators.periods import high_water_mark
 from portalworks.operators.project import with_point
 from portalworks.operators.quarantine import MISSING_KEY, PROBLEMS, accepted, flag, problem
-from portalworks.sinks.loads import pending_days, publish, upsert_days
+from portalworks.sinks.loads import pending_days, publish
+from portalworks.sinks.merges import upsert_days
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 

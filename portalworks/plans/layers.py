@@ -5,23 +5,26 @@ loaded in one query, with their fields as data.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalworks.frames import derive, select_as, summarise
+from portalworks.frames import derive, select_as
 from portalworks.functions.dates import EPOCH
 from portalworks.functions.geometry import GEOMETRY, REDUNDANT_NAMES, point_coordinates
 from portalworks.functions.json_text import RECORD, json_at, list_entries, member
 from portalworks.functions.sql import literal, mapped
 from portalworks.functions.text import equals_any_case
-from portalworks.operators.joins import matched
-from portalworks.operators.quarantine import UNREADABLE, arrange
+from portalworks.operators.quarantine import UNREADABLE
+from portalworks.plans import AS_OF
 from portalworks.plans.assets import SERVICE_TYPES
 from portalworks.session import checkpointed
-from portalworks.sinks.loads import publish, published
+from portalworks.sinks.loads import publish
+from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store
-from portalworks.sources.configured import cell_values, typed_records
-from portalworks.sources.tables import read_feed
+from portalworks.sources.configured import cell_values
+from portalworks.sources.deliveries import FOLDER
+from portalworks.sources.tables import read_feed, read_table
 
 DELETED_NAMES = ("status",)
 _VALUES = ("text_value", "int_value", "float_value", "time_value")
@@ -37,34 +40,31 @@ def read_layers(files: DataFrame) -> DataFrame:
     ).where("layer != ''")
 
 
-def load_layers(store: Store, layers: DataFrame, pages: DataFrame, deleted: Sequence[str] = DELETED_NAMES) -> DataFrame:
-    """Load the features of ``read_layers``, and return one row per stored feature and column.
+def layer_store(store: Store) -> ResourceStore:
+    """Where the features are stored, with each layer's name as its key."""
+    return ResourceStore(store.substore("layer_features"))
+
+
+def load_layers(
+    store: Store, layers: DataFrame, files: DataFrame, deleted: Sequence[str] = DELETED_NAMES, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Load the features of ``read_layers``, and return one row per feature and column of each layer that loaded.
 
     Fields that a geometry makes redundant are left out, as are those named in ``deleted``, in any case.
-    The table ``layers`` has each layer's columns and any ``refusal``; a refused layer keeps its earlier
-    features. A feature with a bad value goes to the quarantine of ``layer_features``.
+    The table ``layers`` has each layer's columns and any ``refusal``. A refused layer gives no rows here,
+    but keeps its earlier features in the ``layer_store``, whose quarantine has the features with bad values.
     """
-    planned = checkpointed(_with_columns(layers, deleted))
-    named = derive(pages, layer=f"regexp_extract(path, {literal(r'\Aassets/([^/]+)/')}, 1)")
-    records = checkpointed(_typed_features(named.join(planned.where("refusal IS NULL"), "layer")))
-    unreadable = summarise(records.where("record_no IS NULL"), "layer", page="min(path)")
-    judged = derive(planned.join(unreadable, "layer", "left"), refusal=f"coalesce(refusal, '{UNREADABLE} ' || page)")
-    judged = published(store.table("layers"), judged.drop("page"), figures={"refused": "count(refusal)"})
-
+    planned, resources = checkpointed(_with_columns(layers, deleted)), layer_store(store)
+    state = resources.load(_entries(planned), files, as_of)
+    faults = resources.outcomes().selectExpr("resource_key AS layer", "reason || ' ' || path AS fault")
+    judged = derive(planned.join(faults, "layer", "left"), refusal="coalesce(refusal, fault)").drop("fault")
+    publish(store.table("layers"), judged, figures={"refused": "count(refusal)"})
+
+    features = derive(resources.records_of(state.where(f"status = '{LOADED}'")), **point_coordinates("cells[0]"))
+    cells = features.selectExpr("*", "inline(arrays_zip(columns, slice(cells, 2, array_size(columns)))) (column, cell)")
     by_type = cell_values("cell", "column.declared_type")
-    typed = ", ".join(f"{by_type[name]} AS {name}" for name in _VALUES)
-    features = arrange(
-        records.join(judged.where("refusal IS NULL"), "layer"),
-        "layer", "path", "record_no AS feature_no", "columns", f"cells[0] AS {GEOMETRY}",
-        f"zip_with(columns, slice(cells, 2, array_size(columns)), (column, cell) -> struct({typed})) AS values",
-    )
-    table = store.table("layer_features")
-    if table.exists():
-        kept = matched(table.read(), judged.where("refusal IS NOT NULL"), ["layer"])
-        features = features.unionByName(kept, allowMissingColumns=True)
-    located = derive(table.read(publish(table, features)), **point_coordinates(GEOMETRY))
-    cells = located.selectExpr("*", "inline(arrays_zip(columns, values)) AS (column, value)")
-    return cells.selectExpr("layer", "path", "feature_no", "column.*", "value.*", "longitude", "latitude")
+    values = (f"{by_type[name]} AS {name}" for name in _VALUES)
+    return cells.selectExpr("layer", "path", "record_no AS feature_no", "column.*", *values, "longitude", "latitude")
 
 
 def _with_columns(layers: DataFrame, deleted: Sequence[str]) -> DataFrame:
@@ -78,22 +78,34 @@ def _with_columns(layers: DataFrame, deleted: Sequence[str]) -> DataFrame:
     )
 
 
-def _typed_features(pages: DataFrame) -> DataFrame:
-    """The ``cells`` of each feature: its geometry, and then its value for each of the layer's columns."""
+def _entries(layers: DataFrame) -> DataFrame:
+    """A configuration row for each layer, whose attributes are its geometry and then its columns."""
 
     def attribute(name: str, source: str, kind: str) -> str:
-        return f"""named_struct('id', CAST({name} AS STRING), 'source_name', {source}, 'target_name', {source},
-            'type', {kind}, 'format', '{EPOCH}')"""
+        return f"""named_struct('id', string({name}), 'source_name', {source}, 'target_name', {source},
+            'type', {kind}, 'format', '{EPOCH}', 'notes', string(NULL))"""
 
     geometry = attribute(literal(GEOMETRY), literal(GEOMETRY), "'text'")
     columns = f"transform(columns, it -> {attribute('NULL', 'it.column_name', 'it.declared_type')})"
-    resources = derive(pages, format="'geojson'", jsonpath="''", attributes=f"concat(array({geometry}), {columns})")
-    return typed_records(resources, "layer", "path", keys_required=False)
+    return select_as(
+        layers,
+        "layer", "columns",
+        resource_key="layer",
+        url="'assets/' || layer",
+        reader=literal(FOLDER),
+        format="'geojson'",
+        lenient="TRUE",
+        attributes=f"concat(array({geometry}), {columns})",
+    )
 
 
 def layer_fields_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, deleted: Sequence[str] = DELETED_NAMES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    deleted: Sequence[str] = DELETED_NAMES,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Load every feature layer by its own field list, without redundant and unwanted columns."""
-    layers, pages = read_layers(read_feed(spark, data_dir, "layers")), read_feed(spark, data_dir, "assets")
-    return load_layers(Store(spark, store_dir), layers, pages, deleted)
+    layers, files = read_layers(read_feed(spark, data_dir, "layers")), read_table(spark, data_dir, "landed_files")
+    return load_layers(Store(spark, store_dir), layers, files, deleted, as_of)

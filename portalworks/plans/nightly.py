@@ -22,7 +22,7 @@ from portalworks.plans.catalogue import (
     resources_of,
     with_resources,
 )
-from portalworks.plans.configured import declared_resources
+from portalworks.plans.configured import declared_resources, read_configs
 from portalworks.plans.stale_exports import refresh_exports
 from portalworks.session import checkpointed
 from portalworks.sinks.downloads import Downloads
@@ -84,14 +84,14 @@ def with_exports(packages: DataFrame, index: DataFrame) -> DataFrame:
 class Night:
     """One night's steps. Each reads the tables that earlier ones wrote and may safely be repeated."""
 
-    def __init__(self, store: Store, data_dir: str, as_of: datetime) -> None:
+    def __init__(self, store: Store, data_dir: str, as_of: datetime, configs_table: str | None = None) -> None:
         self.spark, self.data_dir = store.spark, data_dir
         self.journal = Folder(self.spark, f"{store.root}/nights/{as_of.date()}")
         # A restart later on the same day goes on under the time at which the night began.
         if not self.journal.exists("began"):
             self.journal.create("began", as_of.isoformat())
         self.as_of = datetime.fromisoformat(self.journal.read_text("began"))
-        self.configs = read_table(self.spark, data_dir, "job_configs")
+        self.configs = read_configs(self.spark, data_dir, configs_table)
         self.packages = read_public_packages(self.spark, data_dir)
         self.loaded = ResourceStore(store)
         self.placed = store.table("placed_resources")
@@ -184,13 +184,17 @@ class Night:
 
 
 def nightly_portal_refresh(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    configs_table: str | None = None,
 ) -> DataFrame:
     """Load all resources, refresh exports, update the catalogue, rebuild the inventory and rescore.
 
     Started again on the same day with the same store, it goes on after the last finished step.
-    Returns one line per dataset.
+    It loads all kinds of resources that ``declared_resources`` knows, and returns one line per dataset.
     """
-    night = Night(Store(spark, store_dir), data_dir, as_of)
+    night = Night(Store(spark, store_dir), data_dir, as_of, configs_table)
     night.run()
     return night.summary()

@@ -15,8 +15,9 @@ from portalworks.operators.periods import high_water_mark
 from portalworks.operators.project import without_nans
 from portalworks.plans import AS_OF
 from portalworks.session import checkpointed, measured_checkpoint
-from portalworks.sinks.loads import append, publish, replace_partitions, truncate, upsert
+from portalworks.sinks.loads import append, publish, replace_partitions, truncate
 from portalworks.sinks.marks import stored_mark
+from portalworks.sinks.merges import upsert
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.tables import read_table
 

@@ -5,36 +5,23 @@ visible all at once, and returns the new version as its report. A load that fail
 leaves the previous version current.
 """
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
-from functools import partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portalworks.frames import select_as, summarise
-from portalworks.functions.sql import literal, name_list, quoted
-from portalworks.operators.dedupe import contenders
-from portalworks.operators.fingerprint import row_hash
-from portalworks.operators.joins import broadcast_if_within_limit, key_bytes, narrowed_to, unmatched
-from portalworks.operators.periods import delivered_on, delivery_days
-from portalworks.operators.project import with_expected
-from portalworks.operators.quarantine import PROBLEMS, accepted
-from portalworks.session import measured_checkpoint, started_ahead
+from portalworks.functions.sql import literal, quoted
+from portalworks.operators.periods import delivery_days
+from portalworks.operators.quarantine import PROBLEMS, arrange
 from portalworks.sinks.table import Content, Delivery, Figures, Table, Version, inspected, published_schema
-from portalworks.sinks.upkeep import tidied, without_files
 
 # Values that a load keeps with the table, for later runs to read.
 Bookmarks = Mapping[str, object] | None
 
-_FILE = "_metadata.file_path"
-
 
 class LoadFailed(RuntimeError):
     """A load did not finish. The table is as it was, and its log has the run as 'failed'."""
@@ -47,7 +34,7 @@ def one_line(error: BaseException) -> str:
 
 
 @contextmanager
-def _loading(table: Table) -> Iterator[Version]:
+def loading(table: Table) -> Iterator[Version]:
     """Yield the version to build on. If the load fails, log that with the rows and fields as they were."""
     base = table.current()
     try:
@@ -65,7 +52,7 @@ def publish(
     The action is 'created', 'replaced' or 'unchanged'. To find out, the rows are computed once into
     a checkpoint, which ``force`` saves when they are sure to differ.
     """
-    with _loading(table) as base:
+    with loading(table) as base:
         bookmarks = {**base.bookmarks, **(bookmarks or {})}
         if base.rows.fingerprint and _same_layout(table, base) and not force:
             rows, seen = inspected(rows, figures)
@@ -90,27 +77,22 @@ def published(table: Table, rows: DataFrame, *, figures: Figures = None) -> Data
 
 
 def append(table: Table, rows: DataFrame, *, figures: Figures = None, bookmarks: Bookmarks = None) -> Version:
-    """Add rows without reading or rewriting those already stored."""
-    with _loading(table) as base:
-        _require_fit(table, base, rows)
-        return commit_appended(table, base, table.stage(rows, figures, fingerprinted=False), bookmarks)
-
+    """Add rows in a folder of their own, without reading or rewriting any others. ``compact`` gathers such folders."""
+    with loading(table) as base:
+        new = table.stage(fitted(table, base, rows), figures, fingerprinted=False)
+        return commit_added(table, base, "appended", new, base.rows.plus(new.rows), bookmarks)
 
-def commit_appended(table: Table, base: Version, new: Delivery, bookmarks: Bookmarks = None) -> Version:
-    """The second half of ``append``, for a caller that needs to know what was staged."""
-    return _commit_added(table, base, "appended", new, base.rows.plus(new.rows), bookmarks)
 
-
-def _commit_added(
+def commit_added(
     table: Table, base: Version, action: str, new: Delivery, rows: Content, bookmarks: Bookmarks = None
 ) -> Version:
-    """Commit ``rows`` and add to the quarantine, gathering the smallest loads if there are too many."""
+    """Make ``rows`` the table's, and add a delivery's rejects to its quarantine."""
     return table.commit(
         base,
         action if base.exists else "created",
         new,
-        rows=tidied(table, rows),
-        rejects=tidied(table, base.rejects.plus(new.rejects)),
+        rows=rows,
+        rejects=base.rejects.plus(new.rejects),
         bookmarks={**base.bookmarks, **(bookmarks or {})},
     )
 
@@ -124,145 +106,18 @@ def replace_partitions(table: Table, rows: DataFrame, values: Iterable[object],
     wanted = f"{quoted(column)} IN ({', '.join(map(literal, values)) or 'NULL'})"
     if PROBLEMS in rows.columns:
         wanted += f" OR ({PROBLEMS} IS NOT NULL AND {quoted(column)} IS NULL)"
-    replaced = set(map(str, values))
-    with _loading(table) as base:
-        _require_fit(table, base, rows)
-        new = table.stage(rows.where(wanted), figures, fingerprinted=False)
-        kept = [folder for value, folder in table.partitions(base) if value not in replaced]
-        others = Content(base.rows.schema, kept, None if kept else 0)
-        changes = {"rows": others.plus(new.rows), "rejects": tidied(table, base.rejects.plus(new.rejects))}
-        return table.commit(base, "replaced" if base.exists else "created", new, **changes)
-
-
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> Version:
-    """Put ``rows`` in place of the stored ones that agree with a row of ``groups`` in all its columns.
-
-    Only the files that hold such rows are rewritten.
-    """
-    with _loading(table) as base:
-        _require_fit(table, base, rows)
-        files = []
-        if base.exists:
-            located = table.read(base).selectExpr(*map(quoted, groups.columns), f"{_FILE} AS _file")
-            hit = narrowed_to(located, groups, groups.columns).distinct().join(groups, groups.columns, "left_semi")
-            files = _stored_paths(summarise(hit, files="collect_set(_file)").first().files)
-            neighbours = unmatched(table.scan(replace(base.rows, folders=files)), groups, groups.columns)
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        new = table.stage(rows, fingerprinted=False)
-        kept = without_files(table, base.rows, files)
-        others = Content(base.rows.schema, kept, None if kept else 0)
-        return _commit_added(table, base, "replaced", new, others.plus(new.rows))
-
-
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str] = (),
-    position: Sequence[str] = (),
-    *,
-    bookmarks: Bookmarks = None,
-) -> Version:
-    """Update known keys and insert new ones, creating the table if need be; nothing is deleted.
-
-    The row that is greatest by the ``order`` expressions wins, so a late or repeated delivery
-    changes nothing. On a tie an incoming row beats the stored one, and among incoming rows the
-    last by the ``position`` columns, which are then dropped.
-
-    Only files that hold a row which really changes are rewritten. A delivery that changes nothing
-    and has the same rejects as the one before it is 'unchanged' and writes no data.
-    """
-    return _merge(table, partial(_contending, table, rows, order, position, table.exists()), order, bookmarks)
-
-
-def upsert_days(table: Table, rows: DataFrame, day_column: str, days: Sequence[date], order: Sequence[str]) -> None:
-    """``upsert`` the rows of each day as a run of its own, bookmarked for ``pending_days``.
-
-    Preparing a day's rows doesn't depend on the table, so that is done while earlier days are merged.
-    """
-    exists = table.exists()
-    preparations = (
-        partial(_contending, table, delivered_on(rows, day_column, day), order, (), exists or day != days[0])
-        for day in days
-    )
-    for prepared, day in zip(started_ahead(table.spark, preparations), days):
-        _merge(table, prepared.result, order, {day_column: day})
-
-
-def _contending(
-    table: Table, rows: DataFrame, order: Sequence[str], position: Sequence[str], will_merge: bool
-) -> tuple[DataFrame, Delivery | None]:
-    """One incoming row per key; as a measured checkpoint if they will meet stored rows."""
-    rows = contenders(rows, table.key, order, position)
-    return inspected(rows, {"key_bytes": key_bytes(table.key)}) if will_merge else (rows, None)
-
-
-def _merge(table: Table, contending: Callable[[], tuple], order: Sequence[str], bookmarks: Bookmarks) -> Version:
-    if not table.key:
-        raise ValueError(f"{table.root} needs a key to be upserted")
-    with _loading(table) as base:
-        rows, seen = contending()
-        _require_fit(table, base, rows)
-        if not base.exists:
-            new = table.stage(rows)
-            bookmarks = {**(bookmarks or {}), "last_rejects": new.rejects.fingerprint}
-            return _commit_added(table, base, "created", new, new.rows, bookmarks)
-
-        has_new_rejects = seen.rejects.row_count and seen.rejects.fingerprint != base.bookmarks.get("last_rejects")
-        bookmarks = {**base.bookmarks, **(bookmarks or {}), "last_rejects": seen.rejects.fingerprint}
-        rewritten, files, inserted = _merged_files(table, base, accepted(rows), order, seen)
-        if not (files or inserted or has_new_rejects):
-            return table.commit(base, "unchanged", seen, bookmarks=bookmarks)
-        if has_new_rejects:
-            rewritten = rows.where(f"{PROBLEMS} IS NOT NULL").unionByName(rewritten, allowMissingColumns=True)
-        new = table.stage(rewritten, fingerprinted=False)
-        total = None if base.rows.row_count is None else base.rows.row_count + inserted
-        merged = Content(base.rows.schema, [*without_files(table, base.rows, files), *new.rows.folders], total)
-        report = Delivery(seen.rows, new.rejects, {"inserted": inserted, "files_rewritten": len(files)})
-        return _commit_added(table, base, "merged", report, merged, bookmarks)
-
-
-def _merged_files(
-    table: Table, base: Version, rows: DataFrame, order: Sequence[str], seen: Delivery
-) -> tuple[DataFrame, list[str], int]:
-    """The rows to write for one incoming row per key, the files that they replace, and the number of new keys.
-
-    Rows are compared by key, rank and hash. If the incoming keys measure small, no stored row is shuffled.
-    """
-    key, rank = f"struct({name_list(table.key)})", f"struct({', '.join(['0', *order])})"
-    digest = row_hash(rows.schema)
-
-    def small(keys: DataFrame) -> DataFrame:
-        return broadcast_if_within_limit(keys, seen.figures["key_bytes"])
-
-    def without(side: DataFrame, keys: DataFrame) -> DataFrame:
-        return side.join(small(keys.select("_key")), F.expr(f"{key} = _key"), "left_anti")
-
-    stored = select_as(table.read(base), _key=key, old_rank=rank, old_hash=digest, file=_FILE)
-    pairs = stored.join(small(select_as(rows, _key=key, rank=rank, hash=digest)), "_key")
-    contests, found = measured_checkpoint(
-        select_as(pairs, "_key", file="IF(rank >= old_rank AND hash != old_hash, file, NULL)"),
-        known="count(*)",
-        files="to_json(collect_set(file))",
-    )
-    files = _stored_paths(json.loads(found["files"]))
-    neighbours = without(table.scan(replace(base.rows, folders=files)), contests.where("file IS NOT NULL"))
-    changes = without(rows, contests.where("file IS NULL"))
-    return neighbours.unionByName(changes), files, seen.rows.row_count - found["known"]
-
-
-def _stored_paths(uris: Iterable[str]) -> list[str]:
-    """Files as a version names them, from the addresses that a scan reports."""
-    return sorted("".join(unquote(uri).rpartition("_load=")[1:]) for uri in uris)
+    with loading(table) as base:
+        new = table.stage(fitted(table, base, rows).where(wanted), figures, fingerprinted=False)
+        _, others = split_partitions(table, base, values)
+        return commit_added(table, base, "replaced", new, others.plus(new.rows))
 
 
-def reshape(table: Table, like: DataFrame) -> None:
-    """Rewrite a table whose declared columns or key have changed: new columns are null, and changed ones are cast."""
-    base, wanted = table.current(), published_schema(like)
-    if base.exists and (dict(table.read(base).dtypes), list(base.key)) != (dict(like.dtypes), list(table.key)):
-        types = {column.name: column.dataType.simpleString() for column in wanted}
-        widened = with_expected(table.read(base), types)
-        cast = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
-        publish(table, select_as(widened, **cast), force=True)
+def split_partitions(table: Table, version: Version, values: Iterable[object]) -> tuple[Content, Content]:
+    """A version's rows that have one of ``values`` in the first partition column, and all others."""
+    names, chosen, others = set(map(str, values)), [], []
+    for value, folder in table.partitions(version):
+        (chosen if value in names else others).append(folder)
+    return tuple(Content(version.rows.schema, folders, None if folders else 0) for folders in (chosen, others))
 
 
 def pending_days(table: Table, feed: DataFrame, day_column: str) -> list[date]:
@@ -286,11 +141,14 @@ def truncate(table: Table) -> Version:
 
 
 def compact(table: Table) -> Version:
-    """Rewrite a table that many small appends have scattered into few, well-sized files."""
-    with _loading(table) as base:
-        _require_fit(table, base, table.read(base))
-        new = table.stage(table.read(base).hint("rebalance", *table.partition_by))
-        return table.commit(base, "compacted", new, rows=new.rows)
+    """Rewrite the rows and the quarantine that many small loads have scattered as few, well-sized files."""
+    with loading(table) as base:
+        table = table.described_by(base)
+        rows, rejects = table.read(base), base.rejects
+        new = table.stage(table.in_buckets(rows) if table.buckets else rows.hint("rebalance", *table.partition_by))
+        if len(rejects.folders) > 1:
+            rejects = replace(table, buckets=0).stage(table.quarantine(base).hint("rebalance")).rejects
+        return table.commit(base, "compacted", new, rows=new.rows, rejects=rejects)
 
 
 def restore(table: Table, number: int) -> Version:
@@ -298,19 +156,29 @@ def restore(table: Table, number: int) -> Version:
     return table.commit(replace(table.version(number), number=table.current().number), "restored")
 
 
-def _same_layout(table: Table, base: Version) -> bool:
-    return (table.format, list(table.partition_by)) == (base.format, list(base.partition_by))
+def has_same_shape(table: Table, base: Version, rows: DataFrame) -> bool:
+    """Whether rows have the columns of the stored ones, in any order, and the table still has its key."""
+    stored = StructType.fromJson(base.rows.schema)
+    return _columns(stored) == _columns(published_schema(rows)) and list(table.key) == list(base.key)
 
 
-def _require_fit(table: Table, base: Version, rows: DataFrame) -> None:
-    """Rows that join stored ones must have the same columns, key and layout."""
+def fitted(table: Table, base: Version, rows: DataFrame) -> DataFrame:
+    """Rows that join stored ones must have the same columns, key and layout. They take those columns' order."""
     if not base.exists:
-        return
-    stored, incoming = (
-        sorted(column.simpleString() for column in schema)
-        for schema in (StructType.fromJson(base.rows.schema), published_schema(rows))
-    )
-    if stored != incoming:
-        raise ValueError(f"The table has the columns {stored}, but the rows have {incoming}")
-    if not _same_layout(table, base) or list(table.key) != list(base.key):
-        raise ValueError(f"The table is {base.format}, keyed by {base.key} and partitioned by {base.partition_by}")
+        return rows
+    stored = StructType.fromJson(base.rows.schema)
+    if not has_same_shape(table, base, rows):
+        incoming = _columns(published_schema(rows))
+        raise ValueError(f"The table has {_columns(stored)} keyed by {base.key}, not {incoming} keyed by {table.key}")
+    if not _same_layout(table, base):
+        raise ValueError(f"The table is {base.format} in {base.buckets} buckets, partitioned by {base.partition_by}")
+    return arrange(rows, *map(quoted, stored.names))
+
+
+def _columns(schema: StructType) -> list[str]:
+    return sorted(column.simpleString() for column in schema)
+
+
+def _same_layout(table: Table, base: Version) -> bool:
+    first, second = ((side.format, list(side.partition_by), side.buckets) for side in (table, base))
+    return first == second

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, types
 
+from portalworks.fields import declared_type
 from portalworks.frames import summarise
 from portalworks.functions.sql import quoted
 from portalworks.operators.periods import high_water_mark
@@ -50,15 +51,17 @@ def footer_maximum(table: Table, column: str, partitions: str = "TRUE") -> DataF
     """The query that has Parquet's footers answer ``stored_mark``, or None if they cannot.
 
     Spark pushes down no maximum of timestamps, so those are read as the microseconds that they are stored as.
+    It looks a column up in a footer by its place in the schema, which is wrong after any nested column.
     """
     version = table.current()
     schema = types.StructType.fromJson(version.rows.schema)
-    kind = schema[column].dataType
+    place, kind = schema.names.index(column), schema[column].dataType
     is_in_files = version.format == "parquet" and version.rows.folders and column not in version.partition_by
-    if not (is_in_files and isinstance(kind, _EXACT_IN_FOOTERS)):
+    is_in_place = all(declared_type(before.dataType) != "json" for before in schema.fields[:place])
+    if not (is_in_files and is_in_place and isinstance(kind, _EXACT_IN_FOOTERS)):
         return None
-    stored_as = types.LongType() if isinstance(kind, types.TimestampNTZType) else kind
-    needed = types.StructType([schema[name] for name in version.partition_by]).add(column, stored_as)
+    if isinstance(kind, types.TimestampNTZType):
+        schema[column].dataType = types.LongType()
     reader = replace(table.described_by(version), spark=with_settings(table.spark, _PUSHDOWN))
-    rows = reader.scan(replace(version.rows, schema=needed.jsonValue()))
+    rows = reader.scan(replace(version.rows, schema=schema.jsonValue()))
     return summarise(rows.where(partitions), mark=f"max({quoted(column)})")

@@ -7,8 +7,8 @@ So every load writes a new folder and then adds one small version file::
     <table>/data/_load=<id>/_outcome=rejected/...   quarantine
     <table>/versions/<number>.json                  folders, schema, field notes, load report
 
-Nothing is overwritten or deleted, so the previous version is the backup of the next. A table
-takes one writer at a time.
+A version names whole loads or their partition folders, never single files. Nothing is overwritten or
+deleted, so the previous version is the backup of the next. A table takes one writer at a time.
 """
 
 import json
@@ -26,9 +26,9 @@ from pyspark.sql.types import StructType
 from portalworks.fields import Field, data_dictionary
 from portalworks.files import Folder, unique_name
 from portalworks.frames import derive
-from portalworks.functions.sql import quoted
+from portalworks.functions.sql import name_list, quoted
 from portalworks.operators.fingerprint import content_hash
-from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES
+from portalworks.operators.quarantine import PROBLEMS, QUARANTINE_COLUMNS, RAW_VALUES, arrange
 from portalworks.session import measured_checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,11 @@ FORMAT_OPTIONS = {
 # Spark reads a quoted empty CSV field as null unless something else, here a noncharacter, means null.
 _READ_OPTIONS = FORMAT_OPTIONS | {"csv": FORMAT_OPTIONS["csv"] | {"nullValue": chr(0xFDD0)}}
 
+# The first partition column of a table that is merged by key. Readers never see it.
+BUCKET = "_bucket"
+# The least that a lookup reads, and the number of distinct values in it that its Bloom filter is sized for.
+LOOKUP_GROUP_BYTES, LOOKUP_GROUP_VALUES = 16 << 20, 50_000
+
 
 class TableNotFound(LookupError):
     """Nothing has been loaded into a table yet."""
@@ -60,7 +65,7 @@ class TableNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Content:
-    """A set of rows: the folders or single files that they lie in, and what is known about them."""
+    """A set of rows: the folders that they lie in, and what is known about them."""
 
     schema: dict | None = None
     folders: Sequence[str] = ()
@@ -97,6 +102,8 @@ class Version:
     format: str = "parquet"
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    buckets: int = 0
+    lookup_by: str | None = None
     dictionary: Sequence[Mapping[str, str | None]] = ()
     bookmarks: Mapping[str, object] = field(default_factory=dict)
 
@@ -107,7 +114,12 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``root``. Readers need only the root; the other settings shape what is written."""
+    """A table at ``root``. Readers need only the root; the other settings shape what is written.
+
+    ``buckets`` is the number of partitions by a hash of the key, which ``upsert`` chooses. With
+    ``lookup_by``, rows that agree in that column are written together and its Bloom filter goes into
+    each row group, so that a scan for a few values skips the row groups of all others.
+    """
 
     spark: SparkSession
     root: str
@@ -115,11 +127,21 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    buckets: int = 0
+    lookup_by: str | None = None
 
     @cached_property
     def folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
+    @property
+    def folder_columns(self) -> list[str]:
+        return [BUCKET, *self.partition_by] if self.buckets else list(self.partition_by)
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``BUCKET``, all of one bucket in one task."""
+        return derive(rows, **{BUCKET: key_bucket(self.key, self.buckets)}).repartition(BUCKET)
+
     def version(self, number: int) -> Version:
         stored = json.loads(self.folder.read_text(_version_file(number)))
         return Version(**stored | {part: Content(**stored[part]) for part in ("rows", "rejects")})
@@ -152,7 +174,7 @@ class Table:
 
     def partitions(self, version: Version) -> Iterator[tuple[str, str]]:
         """Value and folder of a version's rows by the first partition column, from listings alone."""
-        prefix = f"{self.partition_by[0]}="
+        prefix = f"{self.folder_columns[0]}="
         for folder in version.rows.folders:
             is_whole_load = folder.count("/") == 1
             paths = [f"{folder}/{name}" for name in self.folder.names(f"data/{folder}")] if is_whole_load else [folder]
@@ -181,7 +203,7 @@ class Table:
     def described_by(self, version: Version) -> "Table":
         """This table with the layout, key and field notes that a version was written with."""
         fields = [Field(entry["id"], entry["type"], notes=entry["notes"]) for entry in version.dictionary]
-        return replace(self, fields=fields, key=version.key, format=version.format, partition_by=version.partition_by)
+        return replace(self, fields=fields, **_layout(version))
 
     def scan(self, content: Content) -> DataFrame:
         if content.schema is None:
@@ -189,28 +211,34 @@ class Table:
         schema = StructType.fromJson(content.schema)
         reader = self.spark.read.schema(schema).format(self.format).options(**_READ_OPTIONS[self.format])
         paths = [f"{self.root}/data/{folder}" for folder in content.folders]
-        if not self.partition_by or not paths:
-            return reader.load(paths)
+        if not self.partition_by or not paths or PROBLEMS in schema.names:
+            return reader.load(paths, recursiveFileLookup=True)
         return reader.option("basePath", f"{self.root}/data").load(paths).selectExpr(*map(quoted, schema.names))
 
     def stage(self, rows: DataFrame, figures: Figures = None, *, fingerprinted: bool = True) -> Delivery:
         """Write rows and their rejects to a new folder that readers do not see until ``commit``.
 
-        Counts, fingerprints and the aggregates in ``figures`` are taken from the same pass.
+        Counts, fingerprints and the aggregates in ``figures`` are taken from the same pass. A table
+        with buckets takes its rows ``in_buckets``.
         """
+        rows = arrange(rows, *(quoted(name) for name in rows.columns if name not in QUARANTINE_COLUMNS))
+        if self.lookup_by:
+            rows = rows.hint("rebalance", self.lookup_by)
         seen = Observation()
         measures = _measures(rows, figures, fingerprinted)
         observed = rows.observe(seen, *(F.expr(f"{value} AS {quoted(name)}") for name, value in measures.items()))
         load = f"_load={unique_name()}"
         if PROBLEMS in rows.columns:
             # Rejects share one folder, however many partitions the table has.
-            placement = {name: f"IF({PROBLEMS} IS NULL, {quoted(name)}, NULL)" for name in self.partition_by}
+            placement = {name: f"IF({PROBLEMS} IS NULL, {quoted(name)}, NULL)" for name in self.folder_columns}
             observed = derive(observed, _outcome=f"IF({PROBLEMS} IS NULL, 'accepted', 'rejected')", **placement)
-            folder, partition_by = load, ["_outcome", *self.partition_by]
+            folder, partition_by = load, ["_outcome", *self.folder_columns]
         else:
-            folder, partition_by = f"{load}/_outcome=accepted", list(self.partition_by)
+            folder, partition_by = f"{load}/_outcome=accepted", self.folder_columns
+        if self.lookup_by:
+            observed = observed.sortWithinPartitions(*partition_by, self.lookup_by)
         path = f"{self.root}/data/{folder}"
-        observed.write.save(path, self.format, partitionBy=partition_by or None, **FORMAT_OPTIONS[self.format])
+        observed.write.save(path, self.format, partitionBy=partition_by or None, **self._write_options())
         return _delivery(rows, seen.get, load)
 
     def commit(self, base: Version, action: str, delivery: Delivery = Delivery(), **changes: object) -> Version:
@@ -236,7 +264,18 @@ class Table:
         if delivery.rows.schema is None:
             return {}
         dictionary = data_dictionary(StructType.fromJson(delivery.rows.schema), self.fields)
-        return {"format": self.format, "key": self.key, "partition_by": self.partition_by, "dictionary": dictionary}
+        return _layout(self) | {"dictionary": dictionary}
+
+    def _write_options(self) -> dict[str, str]:
+        if not self.lookup_by:
+            return FORMAT_OPTIONS[self.format]
+        return {
+            "parquet.block.size": str(LOOKUP_GROUP_BYTES),
+            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
+            f"parquet.bloom.filter.expected.ndv#{self.lookup_by}": str(LOOKUP_GROUP_VALUES),
+            # Parquet leaves the filter out if it has a dictionary, which costs far more to read.
+            f"parquet.enable.dictionary#{self.lookup_by}": "false",
+        }
 
 
 class Store:
@@ -259,12 +298,20 @@ def inspected(rows: DataFrame, figures: Figures = None) -> tuple[DataFrame, Deli
     return rows, _delivery(rows, measured)
 
 
+def key_bucket(key: Sequence[str], buckets: int) -> str:
+    return f"int(pmod(xxhash64({name_list(key)}), {buckets}))"
+
+
+def _layout(source: Table | Version) -> dict[str, object]:
+    return {name: getattr(source, name) for name in ("format", "key", "partition_by", "buckets", "lookup_by")}
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
 def published_schema(rows: DataFrame) -> StructType:
-    return StructType([column for column in rows.schema if column.name not in QUARANTINE_COLUMNS])
+    return StructType([column for column in rows.schema if column.name not in (*QUARANTINE_COLUMNS, BUCKET)])
 
 
 def _measures(rows: DataFrame, figures: Figures, fingerprinted: bool = True) -> dict[str, str]:
@@ -288,4 +335,5 @@ def _delivery(rows: DataFrame, measured: dict[str, object], load: str | None = N
         folders = [f"{load}/_outcome={outcome}"] if load and row_count else []
         return Content(schema.jsonValue(), folders, row_count, figures.pop(f"_{outcome}_hash", None))
 
-    return Delivery(content("accepted", published_schema(rows)), content("rejected", rows.schema), figures)
+    rejects = content("rejected", rows.drop(BUCKET).schema)
+    return Delivery(content("accepted", published_schema(rows)), rejects, figures)

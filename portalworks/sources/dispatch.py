@@ -1,6 +1,5 @@
 """Picking and running the reader that a declared resource needs."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from urllib.parse import urlsplit
@@ -13,7 +12,7 @@ from portalworks.operators.project import project, with_point
 from portalworks.operators.quarantine import QUARANTINE_COLUMNS, failing_on_files
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.datasets import Resource
-from portalworks.sources.folders import SCAN_POSITION, landed_folder, largest_file, scan_csv, scan_lines
+from portalworks.sources.folders import SCAN_POSITION, landed_folder, largest_file, scan_csv, scan_lines, without_glob
 from portalworks.sources.json_files import read_features, read_json, read_json_lines
 from portalworks.sources.large_files import can_read_ranges, read_large_files
 from portalworks.sources.records import LARGE_FILE_BYTES
@@ -22,8 +21,6 @@ from portalworks.sources.templates import PERIOD_COLUMN, matching_files, templat
 
 WORKBOOK_FORMATS = ("xls", "xlsx")
 
-_GLOB_CHARACTER = re.compile(r"[\[\]{}*?]")
-
 
 def landed_path(resource: Resource) -> str:
     """Where below the landing folder a resource's source is expected.
@@ -59,7 +56,7 @@ def read_resource(spark: SparkSession, resource: Resource, landing_dir: str, reg
         # Readers work under stand-in names, so that a column may be called 'path', 'line' or 'record'.
         slots = {f.name if f.name in (GEOMETRY, PERIOD_COLUMN) else f"_{no}": f for no, f in enumerate(fields)}
         wanted = [replace(f, name=slot, source=f.source_name) for slot, f in slots.items() if slot != PERIOD_COLUMN]
-        path = _GLOB_CHARACTER.sub(r"\\\g<0>", f"{landing_dir}/{landed_path(resource)}")
+        path = without_glob(f"{landing_dir}/{landed_path(resource)}")
         rows = _read_files(spark, resource, path, wanted)
         fields = [replace(field, source=slot) for slot, field in slots.items()]
     return project(rows, fields, keep=[name for name in (*SCAN_POSITION, *QUARANTINE_COLUMNS) if name in rows.columns])

@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from portalworks.sinks.loads import append, upsert
+from portalworks.sinks.loads import append, compact
+from portalworks.sinks.merges import upsert
 from portalworks.sinks.table import Table
 
 Load = Callable[..., object]
@@ -27,12 +28,14 @@ def start_load(
     every: str | None = None,
     check: Callable[[], None] = lambda: None,
     output_mode: str = "append",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start feeding a stream to ``load(table, batch, bookmarks=...)``.
 
     With ``every``, such as '5 minutes', it polls until it is stopped. Otherwise it ends once it has
     caught up. Streams that take turns on one table need different names. ``check`` runs before each
-    batch is loaded; if it raises, the stream stops, and a restart takes up that batch again.
+    batch is loaded; if it raises, the stream stops, and a restart takes up that batch again. A running
+    stream is its table's only writer, so it can be asked to ``compact_every`` so many batches.
     """
     bookmark = f"{name}_batch"
     if bookmark in table.current().bookmarks and not table.folder.exists(f"checkpoints/{name}"):
@@ -42,6 +45,8 @@ def start_load(
         if batch_id > table.current().bookmarks.get(bookmark, -1):
             check()
             load(table, batch, bookmarks={bookmark: batch_id})
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact(table)
         else:
             # Stateful steps upstream must still see a replayed batch, to catch up with the table.
             batch.write.format("noop").mode("append").save()

@@ -156,7 +156,9 @@ def test_the_command_line(spark, samples, store, landing, tmp_path, capsys):
         landing("a.csv", text)
         assert cli.main(load) == 0
     table = resource_table(store, "parks", "paths")
+    assert cli.main(["compare", table.root, "1"]) == 1 and "old" in capsys.readouterr().out
     cli.main(["restore", table.root, "1"])
+    assert cli.main(["compare", table.root, "1"]) == 0
     cli.main(["compact", table.root])
     assert (table.current().action, table.current().dictionary) == ("compacted", table.version(1).dictionary)
     cli.main(["history", table.root])

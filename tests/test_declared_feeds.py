@@ -9,8 +9,8 @@ from itertools import count
 
 from portalworks.fields import Field
 from portalworks.operators.quarantine import list_problems
-from portalworks.plans.declared_feeds import PORTAL_FEEDS, declared_feeds_load, feed_tables
-from portalworks.plans.layers import layer_fields_load
+from portalworks.plans.declared_feeds import PORTAL_FEEDS, declared_feeds_load, feed_store
+from portalworks.plans.layers import layer_fields_load, layer_store
 from tests.plain import as_object, csv_table, feed, json_records, read, typed
 from tests.rows import file
 from tests.support import assert_same_rows, data_files, land, values
@@ -94,14 +94,14 @@ def test_a_paged_delivery_is_stored_whole_or_not_at_all(spark, store, tmp_path):
     for night in "12":
         stored = declared_feeds_load(spark, tmp_path / night, store.root, [ASSETS])
     assert values(stored, "right(resource, 1)", "asset_id") == [("a", 2), ("a", 3), ("b", 1), ("c", 1), ("e", 1)]
-    refused = feed_tables(store, ASSETS)[1].read().where("outcome = 'refused'")
+    refused = feed_store(store).outcomes().where("status != 'loaded'")
     assert values(refused, "path", "reason", "raw_value") == [
         ("assets/b/page-1.json", "absent", None), ("assets/c/page-0.json", "bad_value", "x")
     ]
 
-    files = data_files(store.substore("feeds/assets"))
+    files = data_files(feed_store(store).records)
     assert declared_feeds_load(spark, tmp_path / "2", store.root, [OCCUPANCY, ASSETS]).count() == 5
-    assert data_files(store.substore("feeds/assets")) == files
+    assert files and data_files(feed_store(store).records) == files
 
 
 def test_keyed_deliveries_delete_nothing_and_follow_a_changed_declaration(spark, store, tmp_path):
@@ -118,6 +118,17 @@ def test_keyed_deliveries_delete_nothing_and_follow_a_changed_declaration(spark,
     assert values(stored, "case_id", "status_desc", "ward") == [(1, None, 7), (2, "open", None), (3, "open", None)]
 
 
+def test_an_area_that_a_new_type_refuses_keeps_its_rows_and_stops_no_other(spark, store, tmp_path):
+    for area, spaces in {"sound": "12", "vague": "n/a"}.items():
+        land_files(tmp_path, {f"occupancy/{area}/occupancy-2024-q1.csv": f"Lot Number,Spaces\n1,{spaces}"})
+    declared_feeds_load(spark, tmp_path, store.root, [OCCUPANCY])
+    counted = replace(OCCUPANCY, fields=[replace(field, type="int") for field in OCCUPANCY.fields])
+    stored = declared_feeds_load(spark, tmp_path, store.root, [counted])
+    assert values(stored, "resource", "spaces") == [("occupancy/sound", 12), ("occupancy/vague", None)]
+    assert values(feed_store(store).outcomes(), "status", "raw_value") == [("bad_value", "n/a"), ("loaded", None)]
+    assert values(feed_store(store).read("occupancy/vague/occupancy")) == [("2024-1", 1, "n/a")]
+
+
 def test_layers_are_typed_by_their_field_lists(spark, store, tmp_path):
     def fields(**kinds):
         return json.dumps({"fields": [None, *({"name": n, "type": f"esriFieldType{k}"} for n, k in kinds.items())]})
@@ -139,10 +150,10 @@ def test_layers_are_typed_by_their_field_lists(spark, store, tmp_path):
     assert values(cells, "layer", "feature_no", "field_no", "declared_type", value) == [
         ("a", 1, 3, "int", "7"), ("a", 1, 5, "timestamp", "1970-01-01 19:00:00"), ("a", 1, 6, "float", "0.5"),
         ("a", 3, 3, "int", ""), ("a", 3, 5, "timestamp", ""), ("a", 3, 6, "float", ""),
-        ("torn", 1, 2, "text", "1"),
     ]
+    assert values(layer_store(store).read("torn"), "n") == ["1"]
     assert set(values(cells, "longitude", "latitude")) == {(1.5, 2)}
-    problems = list_problems(store.table("layer_features").quarantine(), "feature_no")
+    problems = list_problems(layer_store(store).quarantine().where("resource_key = 'a'"), "record_no")
     assert values(problems) == [(2, "bad_value", "n", "1.5")]
     assert values(store.table("layers").read(), "refusal") == [
         None, "no type for picture", "unreadable assets/torn/2.json", "unreadable field list"

@@ -45,7 +45,7 @@ def test_configured_resources_change_one_by_one(spark, store, tmp_path):
     actions = dict(values(resources.state.read(), "resource_name", "action"))
     assert actions["same"] == actions["reordered"] == "unchanged"
     assert (actions["edited"], actions["broken"]) == ("replaced", "failed")
-    assert resources.records.current().rows_read == 4
+    assert (resources.state.current().figures["records_parsed"], resources.records.current().rows_read) == (4, 1)
     assert values(list_problems(resources.quarantine(), "record_no")) == [(2, "bad_value", "N", "x")]
     problems = configured.configured_resource_problems(spark, tmp_path / "second")
     assert values(problems) == [(1, 4, "bad_value", "N", 1, 2, "x")]

@@ -10,9 +10,11 @@ from portalworks import Field, Store, Table
 from portalworks.operators import joins
 from portalworks.operators.clean import clean
 from portalworks.operators.quarantine import list_problems
-from portalworks.sinks import loads, upkeep
+from portalworks.sinks import loads, merges
 from portalworks.sinks.exports import export_table
-from portalworks.sinks.loads import LoadFailed, append, publish, replace_partitions, restore, truncate, upsert
+from portalworks.sinks.loads import LoadFailed, append, publish, replace_partitions, restore, truncate
+from portalworks.sinks.marks import footer_maximum, stored_mark
+from portalworks.sinks.merges import upsert
 from portalworks.sinks.snapshots import restore_snapshot, take_snapshot
 from portalworks.sinks.table import TableNotFound
 from tests.support import data_files, frame, values
@@ -114,7 +116,8 @@ def test_compacting_keeps_rows_quarantine_and_bookmarks(store, lines):
     for batch in range(2):
         before = append(table, lines(("a", "1"), ("b", "x")), bookmarks={"batch": batch})
     after = loads.compact(table)
-    assert (len(after.rows.folders), after.rejects, after.bookmarks) == (1, before.rejects, {"batch": 1})
+    assert (len(after.rows.folders), len(after.rejects.folders), after.bookmarks) == (1, 1, {"batch": 1})
+    assert table.quarantine().collect() == table.quarantine(before).collect() and after.rejects.row_count == 2
     assert values(table.read()) == [("a", 1)] * 2
 
 
@@ -152,26 +155,57 @@ def test_merging_prefers_newer_then_incoming_then_later_rows(spark, store, eithe
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_an_upsert_rewrites_only_the_file_with_the_changed_row(spark, store, setting, partition_by):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = store.table("a 100% table", key=["id"], partition_by=partition_by)
+def test_an_upsert_reads_and_writes_only_the_bucket_of_a_changed_key(spark, store, monkeypatch, partition_by):
+    table, scanned, scan = store.table("a 100% table", key=["id"], partition_by=partition_by), set(), Table.scan
     rows = spark.range(0, 1000, 1, 8).selectExpr("id", "concat('a/ ', id % 2) AS part", "0 AS v")
-    upsert(table, rows)
-    before = set(table.read().inputFiles())
     changed = rows.selectExpr("id", "part", "IF(id = 7, 1, 0) AS v")
-    assert upsert(table, changed).figures == {"inserted": 0, "files_rewritten": 1}
-    assert len(before) >= 8 and len(before - set(table.read().inputFiles())) == 1
-    assert values(table.read()) == values(changed)
+    buckets, before = upsert(table, rows).buckets, data_files(table)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "scan", lambda own, content: scanned.update(content.folders) or scan(own, content))
+        after = upsert(table, changed.where("id = 7"))
+    written = {part for path in data_files(table).keys() - before for part in path.parts if part.startswith("_bucket")}
+    assert buckets >= 8 and len(written) == 1 and [Path(folder).name for folder in scanned] == list(written)
+    assert len(after.rows.folders) == buckets and all(Path(table.root, "data", f).is_dir() for f in after.rows.folders)
+    assert values(table.read()) == values(changed) and after.rows.row_count == 1000
+
     files = data_files(table)
     assert upsert(table, changed).action == "unchanged" and data_files(table) == files
 
 
-def test_many_appends_leave_few_folders(store, lines, monkeypatch):
-    monkeypatch.setattr(upkeep, "MOST_LOADS", 3)
-    table, batch = store.table("t", partition_by=["k"]), lines(("a", "1"), ("b", "x"))
-    runs = [append(table, batch) for _ in range(20)]
-    assert max(len(content.folders) for run in runs for content in (run.rows, run.rejects)) == 3
-    assert values(table.read()) == [("a", 1)] * 20 and table.quarantine().count() == 20
+def test_buckets_multiply_as_a_table_grows_and_survive_compacting(spark, store, monkeypatch):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 10)
+    table = store.table("t", key=["id"])
+    publish(table, spark.range(5).selectExpr("id", "0 AS v"))
+    runs = [upsert(table, spark.range(3, size).selectExpr("id", f"{size} AS v")) for size in (50, 150)]
+    assert [(run.buckets, run.rows.row_count) for run in (*runs, loads.compact(table))] == [(8, 50), *[(16, 150)] * 2]
+    assert upsert(table, spark.range(1).selectExpr("id", "1 AS v")).figures == {"buckets_rewritten": 1}
+    assert values(table.read(), "v") == [0, 0, 1, *[150] * 147]
+    with pytest.raises(LoadFailed):
+        append(table, table.read())
+
+
+@pytest.mark.parametrize("column", ["number", "day", "time"])
+def test_a_mark_is_answered_by_footers(spark, store, capsys, column):
+    table = store.table("t", partition_by=["year"])
+    assert stored_mark(table, column, default="none") == "none"
+    times = [datetime(1500, 1, 1), datetime(2025, 3, 30, 2, 30, 0, 1), datetime(2025, 1, 1)]
+    rows = [{"year": time.year, "number": -time.day, "day": time.date(), "time": time} for time in times]
+    publish(table, frame(spark, "year INT, number BIGINT, day DATE, time TIMESTAMP_NTZ", rows[0]))
+    append(table, frame(spark, "time TIMESTAMP_NTZ, year INT, number BIGINT, day DATE", *rows[1:]))
+    footer_maximum(table, column).explain("formatted")
+    assert f"PushedAggregation: [MAX({column})]" in capsys.readouterr().out
+    assert stored_mark(table, column) == max(row[column] for row in rows)
+    assert stored_mark(table, column, "year < 2000") == rows[0][column]
+    assert stored_mark(table, column, "year = 0", "none") == "none"
+
+
+def test_a_mark_that_footers_cannot_tell_is_found_by_a_scan(spark, store):
+    table, schema = store.table("t"), "n BIGINT, text STRING, real DOUBLE, pair STRUCT<a INT, b INT>, last INT"
+    for row in ((None, "z" * 5000, 1.5, (8, 9), 1), (3, "a", None, None, 2)):
+        append(table, frame(spark, schema, row))
+    assert [footer_maximum(table, column) for column in ("text", "real", "last")] == [None] * 3
+    assert [stored_mark(table, column) for column in ("n", "text", "real", "last")] == [3, "z" * 5000, 1.5, 2]
 
 
 def test_upserts_update_insert_and_can_be_repeated(store, lines, either_join):

@@ -6,14 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from portalworks.fields import Field
+from portalworks.frames import summarise
 from portalworks.operators.dedupe import keep_first
 from portalworks.operators.joins import flag_matches, unmatched
 from portalworks.operators.profile import profile
 from portalworks.plans import permits, quality, tickets
 from portalworks.plans.catalogue import read_public_packages, stored_tables
 from portalworks.plans.feeds import council_votes
-from portalworks.session import checkpointed, measured_checkpoint, shared_folder
-from portalworks.sinks import loads
+from portalworks.session import checkpointed, shared_folder
+from portalworks.sinks import merges
 from portalworks.sinks.loads import publish
 from portalworks.sources import records
 from portalworks.sources.configured import csv_cell_values, typed_records
@@ -60,14 +61,14 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot, plan):
 def test_a_small_update_does_not_shuffle_the_stored_rows(store, hot, plan, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     table, plans = store.table("t", key=["id"]), []
-    loads.upsert(table, hot)
+    merges.upsert(table, hot)
 
-    def explained(rows, **aggregates):
+    def explained(rows, *by, **aggregates):
         plans.append(plan(rows))
-        return measured_checkpoint(rows, **aggregates)
+        return summarise(rows, *by, **aggregates)
 
-    monkeypatch.setattr(loads, "measured_checkpoint", explained)
-    loads.upsert(table, hot.where("id = 7"))
+    monkeypatch.setattr(merges, "summarise", explained)
+    merges.upsert(table, hot.where("id = 7"))
     assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
 
 
@@ -151,7 +152,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", shared_folder(spark)) in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
