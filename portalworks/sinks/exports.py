@@ -4,6 +4,11 @@ import hashlib
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
+from portalworks.fields import declared_type
+from portalworks.frames import derive
+from portalworks.functions.sql import quoted
 from portalworks.session import in_parallel
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Table
@@ -23,6 +28,12 @@ def export_table(table: Table, formats: Sequence[str] = EXPORT_FORMATS, *, force
     # Files never change, so where a table has no fingerprint, the list of them identifies its content.
     content = version.rows.fingerprint or hashlib.sha256(repr(version.rows).encode()).hexdigest()
     stale = [copy for copy in copies.values() if force or copy.current().bookmarks.get("copy_of") != content]
-    exports = (partial(publish, copy, rows, force=True, bookmarks={"copy_of": content}) for copy in stale)
-    in_parallel(table.spark, *exports)
+    export = partial(publish, force=True, bookmarks={"copy_of": content})
+    in_parallel(table.spark, *(partial(export, copy, _flat(rows) if copy.format == "csv" else rows) for copy in stale))
     return copies
+
+
+def _flat(rows: DataFrame) -> DataFrame:
+    """The rows with their nested values as JSON text."""
+    nested = (column.name for column in rows.schema if declared_type(column.dataType) == "json")
+    return derive(rows, **{name: f"to_json({quoted(name)})" for name in nested})
