@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and made to replay a batch."""
 
-from datetime import date, datetime
+import time
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,15 +14,17 @@ from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Table
 from portalworks.sources import tables
 from portalworks.sources.tables import arrivals_check, read_table, stream_table
+from portalworks.statements import statement
 from portalworks.streaming import jobs
+from portalworks.streaming.dedupe import first_of_each_key, first_within_delay, stateful
 from portalworks.streaming.sinks import catch_up, start_load
-from tests.support import arrow_table, land, query, values
+from tests.support import arrow_table, assert_same_rows, land, query, values
 
 MONDAY, TUESDAY = date(2026, 8, 31), date(2026, 9, 1)
 
 
 def reading(read_at, value=1.0, received_day=1):
-    return (1, "rain", read_at, value, datetime(2026, 1, received_day))
+    return (1, "rain", read_at, value, datetime(2025, 12, 31) + timedelta(received_day))
 
 
 def permit(row_id, day, **cells):
@@ -95,6 +98,52 @@ def test_keys_are_forgotten_after_the_delay_but_no_row_is_too_late(spark, store,
     assert values(kept, "read_at", "value") == [("a", 1), ("a", 3), ("b", 1), ("late", 1)]
 
 
+@pytest.mark.parametrize("batch_bytes", [1 << 30, 1])
+def test_the_delay_holds_alike_within_a_batch_and_across_batches(spark, store, tmp_path, monkeypatch, batch_bytes):
+    monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", batch_bytes)
+    land(tmp_path, "gauge_readings", reading("far"), reading("near"), reading("beyond"))
+    land(tmp_path, "gauge_readings", reading("far", 2.0, 152), reading("near", 2.0, 62), reading("beyond", 2.0, 63))
+    kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay_days=61)
+    assert values(kept, "read_at", "value") == [("beyond", 1), ("beyond", 2), ("far", 1), ("far", 2), ("near", 1)]
+
+
+def test_keys_are_remembered_in_the_state_store_and_no_batch_reads_the_table(spark, store, tmp_path, monkeypatch):
+    table, remembered = store.table("t"), []
+    with monkeypatch.context() as patched:
+        patched.delattr(Table, "scan")
+        for readings in ([reading("a", 2.0), reading("a"), reading(None)], [reading(k, 0.0) for k in ("a", "b", None)]):
+            land(tmp_path, "gauge_readings", *readings)
+            stream = stream_table(stateful(spark), tmp_path, "gauge_readings")
+            running = first_of_each_key(stream, ["read_at"], ["value"]).start(table)
+            running.awaitTermination()
+            remembered.append(running.lastProgress.stateOperators[0].numRowsTotal)
+    assert remembered == [2, 3]
+    assert values(table.read(), "read_at", "value") == [(None, 1), ("a", 1), ("b", 0)]
+
+
+def test_keys_leave_the_state_store_once_its_memory_has_passed(spark, store, tmp_path):
+    table, removed = store.table("t"), 0
+    for key in "abc":
+        land(tmp_path, "gauge_readings", reading(key))
+        stream = stream_table(stateful(spark), tmp_path, "gauge_readings")
+        firsts = first_within_delay(stream, ["read_at"], ["value"], tick="0", delay=0, memory=timedelta(seconds=1))
+        running = firsts.start(table)
+        time.sleep(2)
+        running.awaitTermination()
+        removed += running.lastProgress.stateOperators[0].numRowsRemoved
+    assert removed and values(table.read(), "read_at") == list("abc")
+
+
+def test_a_stream_can_compact_its_own_table(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", 1)
+    for number in range(3):
+        land(tmp_path, "permits", permit(number, MONDAY))
+    table = store.table("t")
+    start_load(stream_table(spark, tmp_path, "permits"), table, compact_every=2).awaitTermination()
+    assert [len(run.rows.folders) for run in table.history()] == [1, 2, 1, 2]
+    assert values(table.read(), "row_id") == [0, 1, 2]
+
+
 def test_the_earliest_delivery_in_a_batch_is_kept(spark, store, tmp_path):
     for readings in ([reading("a", 2.0, 30), reading("a", 3.0, 29)], [reading("a"), reading("old")], [reading(None)]):
         land(tmp_path, "gauge_readings", *readings)
@@ -103,13 +152,14 @@ def test_the_earliest_delivery_in_a_batch_is_kept(spark, store, tmp_path):
 
 
 @pytest.mark.parametrize("batch_bytes, batches", [(1 << 30, 1), (1, 3)])
-def test_every_data_point_gets_through_once(spark, store, data_dir, tmp_path, monkeypatch, batch_bytes, batches):
+def test_each_point_passes_once_a_delay(spark, store, data_dir, tmp_path, monkeypatch, batch_bytes, batches):
     monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", batch_bytes)
     by_site = read_table(spark, data_dir, "gauge_readings").repartition(3, "site_id")
     by_site.write.parquet(f"{tmp_path}/gauge_readings.parquet")
     points = "SELECT DISTINCT site_id, channel_id, read_at FROM gauge_readings WHERE channel_id || read_at IS NOT NULL"
-    kept = values(jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root), "site_id", "channel_id", "read_at")
-    assert kept == sorted(tuple(row.values()) for row in query(data_dir, points))
+    kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root)
+    assert_same_rows(kept.select("site_id", "channel_id", "read_at").distinct(), query(data_dir, points))
+    assert_same_rows(kept, query(data_dir, statement("stream_readings_bounded_dedupe")))
     assert store.table("streamed_distinct_readings").current().number == batches
 
 
