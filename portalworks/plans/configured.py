@@ -103,7 +103,7 @@ def record_origins(resources: ResourceStore, state: DataFrame) -> DataFrame:
     return select_as(
         resources.records_of(state, keep_empty=True),
         "resource_key AS resource", "status", "path", "record_no",
-        key_text=f"array_join({key_of('cells', 'content.key_places')}, '|')",
+        key_text=f"IF(cells IS NULL, NULL, array_join({key_of('cells', 'content.key_places')}, '|'))",
     )
 
 
