@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import batched
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # By default Spark starts a task for each folder that it lists, and downloads have a folder each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
+    # Spark removes a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **LAST_KEY_WINS,
 }
 
@@ -83,7 +86,7 @@ def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFram
 def in_parallel(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [_start(pool, spark, action) for action in actions]
         return [future.result() for future in started]
 
 
@@ -91,4 +94,9 @@ def started_ahead(spark: SparkSession, actions: Iterable[Callable[[], object]],
     """Start independent Spark actions a few at a time, for a caller that needs their results in turn."""
     with ThreadPoolExecutor(at_once) as pool:
         for some in batched(actions, at_once):
-            yield from [pool.submit(inheritable_thread_target(spark)(action)) for action in some]
+            yield from [_start(pool, spark, action) for action in some]
+
+
+def _start(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Run an action in a thread that has the caller's job group and context variables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
