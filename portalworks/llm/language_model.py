@@ -10,64 +10,39 @@ together with the rare words that end like it, which also gives a class to words
 Either is called a unit.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from portalworks.frames import summarise
-from portalworks.llm.arrays import owners, ranges
+from portalworks.frames import derive, summarise
+from portalworks.functions.sql import literal
+from portalworks.llm.arrays import pack, ranges, unpack
 from portalworks.llm.corpus import document_texts
-from portalworks.llm.scratch import stored
-from portalworks.llm.tasks import map_partitions, map_slices, slices
-from portalworks.llm.word_classes import exchange_classes
-from portalworks.llm.words import Words, hash_words, split_words
+from portalworks.llm.scratch import Scratch, freeing_shuffles, stored
+from portalworks.llm.tasks import map_groups, map_slices
+from portalworks.llm.token_blocks import END, Block, TokenBlocks
+from portalworks.llm.word_classes import Tiling, exchange_classes
+from portalworks.llm.words import hash_words
 
-# No word is empty, so this can stand for the end of a text.
-END = ""
 ENDING_CHARS = 3
-# The counts and classes of so many frequent words of at most so many bytes are broadcast; all others are joined.
-BROADCAST_WORDS, BROADCAST_WORD_BYTES = 1 << 17, 64
-_SLICE_BYTES = 4 << 20
-_KEYS_PER_TALLY = 4 << 20
 _WORDS_NUMBERED_TOGETHER = 1 << 20
-
-
-@dataclass(frozen=True)
-class Units:
-    """The broadcast words that are a unit of their ``own``, the end first, and the number of units for ``endings``."""
-
-    own: pa.Array
-    endings: int
-
-    def __len__(self) -> int:
-        return len(self.own) + self.endings
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
-        by_ending = len(self.own) + (hash_words(endings.dictionary) % self.endings).astype(np.int64)
-        own = pc.index_in(words, self.own).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, by_ending[endings.indices.to_numpy()])
+_RANGES_PER_TALLY = 8
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """``transitions`` and ``class_sizes``, the denominators of the word probabilities, are logarithms to base 10.
 
-    ``classes`` are those of ``units``. Each other ``word`` that is a unit of its own has its class
-    as the ``symbol`` in ``further_classes``.
+    ``vocabulary`` has each ``word`` of the training texts with its ``count`` and ``class``. Any other
+    word has one of the ``ending_classes``.
     """
 
     vocabulary: DataFrame
-    frequent: pa.Table
-    units: Units
-    classes: np.ndarray
-    further_classes: DataFrame
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_sizes: np.ndarray
     n_tokens: int
@@ -83,7 +58,6 @@ def train_class_model(
     least_own_count: int = 30,
     ending_units: int = 1024,
     prior_count: float = 1000.0,
-    broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Count all words, cluster them, and count the n-grams of their classes, all over the whole of the texts.
 
@@ -91,177 +65,117 @@ def train_class_model(
     leaves a share for an unknown word. Each order of transitions is smoothed with ``prior_count``
     observations of the next lower one. A null or empty text is only the end token, rows without an
     id are left out and repeated ids count once. No documents at all give a model that knows no word.
+    The model depends on the texts alone, not on how they are partitioned or cut into blocks.
     """
-    texts = document_texts(docs)
-    vocabulary = stored(_word_counts(texts.select("text")))
-    frequent = _most_frequent(vocabulary, broadcast_words)
-    own = frequent.filter((pc.field("count") >= least_own_count) & (pc.field("word") != END))
-    units = Units(pa.array([END, *own["word"].to_pylist()]), ending_units)
-    further = _further_units(vocabulary.where(F.col("count") >= least_own_count), units)
-    n_units = further.selectExpr(f"coalesce(max(symbol) + 1, {len(units)})").first()[0]
-
-    pairs = _count_grams(_with_further(texts, units, further), units.of, n_units, 2)
-    bigrams = pairs.selectExpr(f"gram DIV {n_units} AS first", f"gram % {n_units} AS second", "count")
-    clustering = exchange_classes(bigrams, n_units, n_classes, sweeps)
-    classes = clustering.where(f"unit < {len(units)}").toArrow().sort_by("unit")["class"].to_numpy()
-    further = stored(further.join(clustering, F.expr("symbol = unit")).selectExpr("word", "bigint(class) AS symbol"))
-
-    def classes_of(words: pa.Array) -> np.ndarray:
-        return classes[units.of(words)]
-
-    seen = _count_grams(_with_further(texts, units, further), classes_of, n_classes, order).toArrow()
-    grams = np.bincount(seen["gram"].to_numpy(), seen["count"].to_numpy(), n_classes**order)
-    transitions = _smoothed(grams.reshape((n_classes,) * order), prior_count)
-    tokens, distinct = _class_sizes(vocabulary.join(further, "word", "left"), classes_of, n_classes)
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = TokenBlocks(document_texts(docs), scratch)
+        words = scratch.table(blocks.vocabulary())
+        is_own = f"count >= {least_own_count} OR word = {literal(END)}"
+        own, rare = scratch.table(_numbered(words.where(is_own))), words.where(f"NOT ({is_own})")
+        first_ending = summarise(own, units="coalesce(max(symbol), 0) + 1").first().units
+        n_tokens, n_distinct = summarise(words, tokens="coalesce(sum(count), 0)", distinct="count(*)").first()
+        tiling = Tiling.sized(first_ending + ending_units, n_tokens)
+
+        def bigrams(block: Block):
+            # Every text ends in unit 0, which is thus also before the first word of each.
+            units = block.symbols[block.codes]
+            return tiling.pieces(np.roll(units, 1), units)
+
+        to_units = partial(by_ending, first_ending + np.arange(ending_units))
+        pieces = blocks.map_blocks(own.unionByName(rare, True).drop("count"), to_units, bigrams, Tiling.PIECES)
+        classes = exchange_classes(pieces, tiling, n_classes, sweeps, scratch)
+
+        ending_classes = classes.where(f"unit >= {first_ending}").toArrow().sort_by("unit")["class"].to_numpy()
+        placed = own.withColumnRenamed("symbol", "unit").join(classes, "unit").drop("unit")
+        vocabulary = stored(placed.unionByName(_classed_by_ending(rare, ending_classes)))
+        transitions = _smoothed(_class_grams(blocks, vocabulary, ending_classes, n_classes, order), prior_count)
+
+    sizes = np.ones(n_classes)
     # The end's class has no other member, known or unknown.
-    sizes = np.concatenate((tokens[:1], tokens[1:] + distinct[1:])) + 1
-    totals = int(tokens.sum()), int(distinct.sum())
-    return ClassModel(vocabulary, frequent, units, classes, further, np.log10(transitions), np.log10(sizes), *totals)
+    for number, size in summarise(vocabulary, "class", size="sum(count + int(class > 0))").collect():
+        sizes[number] += size
+    return ClassModel(vocabulary, ending_classes, np.log10(transitions), np.log10(sizes), n_tokens, n_distinct)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """For every document: the log10 probability ``score`` of its whole text and its ``perplexity``.
 
     ``base_score`` is the same under a unigram model with add-one smoothing, for comparison, and
-    ``n_known`` of its ``n_tokens`` occurred in training. Frequent words are scored where they are
-    read, so no hot word is shuffled; only each document's rare words are joined with their counts.
+    ``n_known`` of its ``n_tokens`` occurred in training. Odd rows count as in ``train_class_model``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.frequent, model.units, model.classes, model.transitions - model.class_sizes)
-    )
-
-    def score_frequent(batch: pa.RecordBatch):
-        frequent, units, classes, steps = shared.value
-        vocabulary, codes, offsets = _tokens(batch["text"])
-        counts = frequent["count"].take(pc.index_in(vocabulary, frequent["word"])).fill_null(0).to_numpy()
-        symbols = _completed(classes[units.of(vocabulary)], vocabulary, batch["further"])
-        grams = _grams(symbols[codes], offsets, len(steps), steps.ndim)
-        rare = (counts == 0)[codes]
-        cells, uses = np.unique(owners(offsets)[rare] << 32 | codes[rare], return_counts=True)
-        rare_words = pa.StructArray.from_arrays([vocabulary.take(cells & 0xFFFFFFFF), uses], ["word", "uses"])
+    shared = docs.sparkSession.sparkContext.broadcast(model.transitions - model.class_sizes)
+
+    def score(block: Block):
+        steps, starts = shared.value, block.offsets[:-1]
         return {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "n_known": np.add.reduceat(~rare, offsets[:-1]),
-            "counts": np.add.reduceat(np.log10(counts + 1)[codes], offsets[:-1]),
-            "steps": np.add.reduceat(steps.ravel()[grams], offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(cells >> 32, np.arange(len(batch) + 1)), rare_words),
+            "doc_id": block.doc_ids,
+            "n_tokens": np.diff(block.offsets),
+            "n_known": np.add.reduceat((block.counts > 0)[block.codes], starts),
+            "counts": np.add.reduceat(np.log10(block.counts + 1)[block.codes], starts),
+            "steps": np.add.reduceat(steps.ravel()[_grams(block, len(steps), steps.ndim)], starts),
         }
 
-    schema = "doc_id LONG, n_tokens LONG, n_known LONG, counts DOUBLE, steps DOUBLE, "
-    schema += "rare ARRAY<STRUCT<word: STRING, uses: LONG>>"
-    texts = _with_further(document_texts(docs), model.units, model.further_classes)
-    partial = stored(map_slices(texts, score_frequent, schema, _SLICE_BYTES))
-    rare = partial.selectExpr("doc_id", "inline(rare)").join(model.vocabulary, "word")
-    rest = summarise(rare, "doc_id", rare_known="sum(uses)", rare_counts="sum(uses * log10(count + 1))")
-    return (
-        partial.join(rest, "doc_id", "left")
-        .withColumn("counts", F.expr("counts + coalesce(rare_counts, 0)"))
-        .selectExpr(
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = TokenBlocks(document_texts(docs), scratch, model.n_distinct)
+        known, others = model.vocabulary.withColumnRenamed("class", "symbol"), partial(by_ending, model.ending_classes)
+        schema = "doc_id LONG, n_tokens LONG, n_known LONG, counts DOUBLE, steps DOUBLE"
+        return stored(blocks.map_blocks(known, others, score, schema)).selectExpr(
             "doc_id",
             "n_tokens",
-            "n_known + coalesce(rare_known, 0) AS n_known",
+            "n_known",
             f"counts - n_tokens * log10({model.n_tokens + model.n_distinct + 1}) AS base_score",
             "counts + steps AS score",
             "pow(10, -(counts + steps) / n_tokens) AS perplexity",
         )
-    )
-
-
-def _tokens(texts: pa.Array) -> Words:
-    vocabulary, codes, offsets = split_words(pc.ascii_lower(texts))
-    codes = np.insert(codes, offsets[1:], len(vocabulary))
-    return Words(pa.concat_arrays([vocabulary, pa.array([END])]), codes, offsets + np.arange(len(offsets)))
-
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch):
-        tokens = _tokens(batch["text"])
-        return {"word": tokens.vocabulary, "count": np.bincount(tokens.codes)}
 
-    return summarise(map_slices(texts, count, "word STRING, count LONG", _SLICE_BYTES), "word", count="sum(count)")
+def by_ending(values: np.ndarray, words: pa.Array) -> np.ndarray:
+    """For each word, the one of the ``values`` that the hash of its last characters picks."""
+    endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
+    return values[hash_words(endings.dictionary) % len(values)][endings.indices.to_numpy()]
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words, the most frequent first, chosen by a histogram of the counts."""
-    short = vocabulary.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-    level = F.floor(8 * F.log2("count"))
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(words for _, words in histogram)
-    too_low = next((number for (number, _), total in zip(histogram, totals) if total > limit), -1)
-    return short.where(level > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-
-
-def _further_units(words: DataFrame, units: Units) -> DataFrame:
-    """Each ``word`` that is not among ``units``, with a number after theirs as its ``symbol``. A few stay unused."""
-    placed = words.sparkSession.createDataFrame(pa.table({"word": units.own}))
+def _numbered(words: DataFrame) -> DataFrame:
+    """Give the end the ``symbol`` 0, and other words numbers that rise as their counts fall. A few stay unused."""
     groups = 1 + words.count() // _WORDS_NUMBERED_TOGETHER
-    rest = words.join(placed, "word", "left_anti").selectExpr("*", f"pmod(xxhash64(word), {groups}) AS part")
-    place = "row_number() OVER (PARTITION BY part ORDER BY count DESC, word) - 1L"
-    return stored(rest.selectExpr("word", f"{len(units)} + ({place}) * {groups} + part AS symbol"))
-
-
-def _with_further(texts: DataFrame, units: Units, further: DataFrame) -> DataFrame:
-    """Give each text the list of those rows of ``further`` whose word it uses, or null."""
-    if further.isEmpty():
-        return texts.selectExpr("*", "CAST(NULL AS ARRAY<STRUCT<word: STRING, symbol: LONG>>) AS further")
-
-    def other_words(batch: pa.RecordBatch):
-        vocabulary, codes, offsets = _tokens(batch["text"])
-        other = ~pc.is_in(vocabulary, units.own).to_numpy(zero_copy_only=False)[codes]
-        cells = np.unique(owners(offsets)[other] << 32 | codes[other])
-        return {"doc_id": batch["doc_id"].take(cells >> 32), "word": vocabulary.take(cells & 0xFFFFFFFF)}
+    place = f"row_number() OVER (PARTITION BY draw % {groups} ORDER BY word = {literal(END)}, count DESC, word) - 1L"
+    return derive(words, symbol=f"IF(word = {literal(END)}, 0, 1 + ({place}) * {groups} + draw % {groups})")
 
-    used = map_slices(texts, other_words, "doc_id LONG, word STRING", _SLICE_BYTES).join(further, "word")
-    return texts.join(summarise(used, "doc_id", further="collect_list(struct(word, symbol))"), "doc_id", "left")
 
+def _classed_by_ending(words: DataFrame, classes: np.ndarray) -> DataFrame:
+    def classify(batch: pa.RecordBatch):
+        return dict(zip(batch.column_names, batch.columns)) | {"class": by_ending(classes, batch["word"])}
 
-def _completed(symbols: np.ndarray, vocabulary: pa.Array, further: pa.Array) -> np.ndarray:
-    """The symbols of a batch's words, with those that its texts list in place of the ones by ending."""
-    listed, symbols = further.flatten(), symbols.astype(np.int64)
-    places = pc.index_in(listed.field("word").cast(pa.string()), vocabulary).to_numpy()
-    symbols[places] = listed.field("symbol").to_numpy()
-    return symbols
-
-
-def _grams(symbols: np.ndarray, offsets: np.ndarray, base: int, order: int) -> np.ndarray:
-    """Each symbol and those before it as the digits of one number, with zeros before the start of a text."""
-    grams, places = symbols.astype(np.int64), ranges(0, np.diff(offsets))
-    for back in range(1, order):
-        grams += np.roll(symbols, back) * (places >= back) * base**back
-    return grams
-
+    return map_slices(words, classify, "word STRING, draw INT, count LONG, class INT")
 
-def _count_grams(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray], base: int, order: int) -> DataFrame:
-    def grams_of(batch: pa.RecordBatch) -> np.ndarray:
-        vocabulary, codes, offsets = _tokens(batch["text"])
-        symbols = _completed(symbols_of(vocabulary), vocabulary, batch["further"])
-        return _grams(symbols[codes], offsets, base, order).astype(np.min_scalar_type(base**order))
 
-    def tally(batches: Iterator[pa.RecordBatch]):
-        pending = map(grams_of, slices(batches, _SLICE_BYTES))
-        for first in pending:
-            gathered = []
-            for grams in chain([first], pending):
-                gathered.append(grams)
-                if sum(map(len, gathered)) >= _KEYS_PER_TALLY:
-                    break
-            yield dict(zip(("gram", "count"), np.unique(np.concatenate(gathered), return_counts=True)))
+def _grams(block: Block, base: int, order: int) -> np.ndarray:
+    """Each token's symbol and those before it as the digits of one number, with zeros before the start of a text."""
+    symbols, places = block.symbols[block.codes], ranges(0, np.diff(block.offsets))
+    return sum(np.roll(symbols, back) * (places >= back) * base**back for back in range(order))
 
-    return summarise(map_partitions(texts.drop("doc_id"), tally, "gram LONG, count LONG"), "gram", count="sum(count)")
 
+def _class_grams(
+    blocks: TokenBlocks, vocabulary: DataFrame, ending_classes: np.ndarray, n_classes: int, order: int
+) -> np.ndarray:
+    """How often each n-gram of classes occurs, with an axis for each of its places."""
 
-def _class_sizes(vocabulary: DataFrame, classes_of: Callable[[pa.Array], np.ndarray], n_classes: int) -> np.ndarray:
-    """The number of tokens in each class, and that of distinct words."""
+    def tally(block: Block):
+        grams, counts = np.unique(_grams(block, n_classes, order).astype(np.uint32), return_counts=True)
+        packed = {"grams": pack(grams, [0, len(grams)]), "counts": pack(counts.astype(np.uint32), [0, len(grams)])}
+        return {"block": block.doc_ids[:1]} | packed
 
-    def classify(batch: pa.RecordBatch):
-        return {"class": pc.coalesce(batch["symbol"], pa.array(classes_of(batch["word"]))), "count": batch["count"]}
+    def add(tallies: pa.Table):
+        counts = np.bincount(*(unpack(tallies[name], np.uint32)[0] for name in ("grams", "counts")))
+        return {"gram": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    classified = map_slices(vocabulary, classify, "class INT, count LONG")
-    sizes = np.zeros((2, n_classes), np.int64)
-    for number, *counted in summarise(classified, "class", tokens="sum(count)", distinct="count(*)").collect():
-        sizes[:, number] = counted
-    return sizes
+    known, others = vocabulary.selectExpr("word", "draw", "class AS symbol"), partial(by_ending, ending_classes)
+    tallies = blocks.map_blocks(known, others, tally, "block LONG, grams BINARY, counts BINARY")
+    dealt = derive(tallies, group=f"pmod(xxhash64(block), {1 + blocks.ranges // _RANGES_PER_TALLY})")
+    added = map_groups(dealt, ["group"], add, "gram LONG, count DOUBLE")
+    with freeing_shuffles(vocabulary.sparkSession):
+        seen = summarise(added, "gram", count="sum(count)").toArrow()
+    return np.bincount(seen["gram"].to_numpy(), seen["count"].to_numpy(), n_classes**order).reshape([n_classes] * order)
 
 
 def _smoothed(counts: np.ndarray, prior_count: float) -> np.ndarray:

@@ -5,70 +5,118 @@ held in their classes. The bigrams and the classes are Spark tables, and tasks c
 Only the totals of each pair of classes are collected and sent to all tasks.
 
 Classes are stored by ``span`` of consecutive units, and a span's units are dealt into shards. A tile
-holds the neighbours that one shard has in one span, so no task needs the whole vocabulary.
+holds neighbours that one shard has in one span, so no task needs the whole vocabulary. What tiles
+count adds up, so the neighbours of a very common word may lie in many, made by many tasks.
 """
 
 import math
 import struct
 from collections.abc import Iterator
-from itertools import batched
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from portalworks.frames import summarise
-from portalworks.llm.arrays import pack, runs, unpack
-from portalworks.llm.scratch import Scratch, stored
-from portalworks.llm.tasks import map_groups, map_partitions, map_slices, slices
+from portalworks.llm.arrays import pack, ranges, runs, unpack
+from portalworks.llm.scratch import Scratch
+from portalworks.llm.tasks import Columns, map_groups, map_partitions, map_slices, slices
 
 PARTS_PER_SWEEP = 3
-_CELLS_PER_TILE = 1 << 19
-_UNITS_PER_SPAN = 1 << 20
-_UNITS_PER_SHARD = 1 << 12
-_DEALT_SLICES, _DEALT_BYTES = 32, 1 << 18
+_TILE = ("span", "shard", "other_span")
+_TOKENS_PER_SHARD = 1 << 19
+_BYTES_PER_TILE = 16 << 20
+# A unit's place in its shard, a side and a neighbour's place in its span take 32 bits together.
+_UNITS_PER_SPAN, _UNITS_PER_SHARD = 1 << 20, 1 << 11
 _HEADER = struct.Struct("<BQ")
 
 
-def exchange_classes(bigrams: DataFrame, units: int, n_classes: int, sweeps: int) -> DataFrame:
-    """The ``class`` of each ``unit`` of so many, given the ``count`` of each pair ``first``, ``second``.
+class Tiling(NamedTuple):
+    """The number of ``units``, the ``width`` of a span and the number of ``shards`` in one."""
+
+    units: int
+    width: int
+    shards: int
+
+    PIECES = "tile LONG, cells BINARY, counts BINARY"
+
+    @classmethod
+    def sized(cls, units: int, tokens: int) -> Self:
+        width = min(units, _UNITS_PER_SPAN)
+        return cls(units, width, min(width, math.ceil(max(tokens / _TOKENS_PER_SHARD, width / _UNITS_PER_SHARD))))
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        spans = math.ceil(self.units / self.width)
+        return spans, self.shards, spans
+
+    def pieces(self, first: np.ndarray, second: np.ndarray) -> Columns:
+        """Some occurrences of bigrams, counted as followers and as predecessors, in one row for each tile."""
+        units, others = np.concatenate([first, second]), np.concatenate([second, first])
+        (spans, units), (other_spans, others) = np.divmod(units, self.width), np.divmod(others, self.width)
+        places, shards = np.divmod(units, self.shards)
+        cells = (2 * places + np.repeat([0, 1], len(first))) * self.width + others
+        tiles = pa.array(np.ravel_multi_index((spans, shards, other_spans), self.shape)).dictionary_encode()
+        keys, counts = np.unique(tiles.indices.to_numpy().astype(np.int64) << 32 | cells, return_counts=True)
+        # Nearly all counts fit a byte, and the others take several entries.
+        entries = -(-counts // 255)
+        keys, counts = np.repeat(keys, entries), np.minimum(255, np.repeat(counts, entries) - 255 * ranges(0, entries))
+        offsets = runs(keys >> 32)
+        return {
+            "tile": tiles.dictionary.take(keys[offsets[:-1]] >> 32),
+            "cells": pack(keys.astype(np.uint32), offsets),
+            "counts": pack(counts.astype(np.uint8), offsets),
+        }
+
+
+def exchange_classes(pieces: DataFrame, tiling: Tiling, n_classes: int, sweeps: int, scratch: Scratch) -> DataFrame:
+    """The ``class`` of each ``unit``, given all bigrams as a tiling's ``pieces``.
 
     Unit 0 is the boundary of a text and stays alone in class 0. Of the clusterings that are passed
-    on the way, the likeliest is returned.
+    on the way, the likeliest is returned, and of equally likely ones the first.
     """
-    spark, width = bigrams.sparkSession, min(units, _UNITS_PER_SPAN)
+    spark, (units, width, shards), steps = pieces.sparkSession, tiling, sweeps * PARTS_PER_SWEEP
     classes = spark.range(units).selectExpr("id AS unit", f"if(id = 0, 0, 1 + (id - 1) % {n_classes - 1}) AS class")
-    with Scratch(spark) as scratch:
-        tiles, shards = _tiles(bigrams, width, scratch)
-        passed = []
-        for step in range(sweeps * PARTS_PER_SWEEP + 1):
-            spans = scratch.table(_spans(classes, width))
-            contexts = scratch.table(_class_contexts(tiles, spans, shards, n_classes))
-            totals = _summed_totals(contexts, n_classes)
-            passed.append((log_likelihood(totals), spans))
-            classes = _moved(contexts, totals, width, shards, (1 + step) % PARTS_PER_SWEEP)
+    with Scratch(spark) as own:
+        tiles, spans, passed = own.table(_tiles(pieces, tiling)), own.table(_spans(classes, width)), []
+        for step in range(steps + 1):
+            with Scratch(spark) as turn:
+                contexts = turn.table(_class_contexts(tiles, spans, shards, n_classes))
+                totals = _summed_totals(contexts, n_classes)
+                passed.append((log_likelihood(totals), spans))
+                if step < steps:
+                    moved = _moved(contexts, totals, width, shards, (1 + step) % PARTS_PER_SWEEP)
+                    spans = own.table(_spans(moved, width))
         likeliest = max(passed, key=lambda clustering: clustering[0])[1]
-        return stored(_unit_classes(likeliest, width).where(f"unit < {units}"))
+        return scratch.table(_unit_classes(likeliest, width).where(f"unit < {units}"))
 
 
 def exchange(contexts: np.ndarray, classes: np.ndarray, totals: np.ndarray, movers: np.ndarray) -> np.ndarray:
     """Take each mover out of its class and put it in the one that gains most likelihood.
 
     A unit's context counts the classes that follow it and then those that precede it.
-    ``totals`` sums the contexts of each class over all units, not only these.
+    ``totals`` sums the contexts of each class over all units, not only these. Of classes that gain the
+    same, the one with the smallest number wins. A unit without neighbours stays where it is.
     """
     classes, totals, uses = classes.copy(), totals.T.copy(), totals.sum(axis=1)
+    terms = _x_log_x(totals)
+
+    def add(number: int, seen: np.ndarray, counts: np.ndarray) -> None:
+        totals[seen, number] = changed = totals[seen, number] + counts
+        terms[seen, number] = _x_log_x(changed)
+        uses[number] += counts.sum()
+
     for unit in movers:
         if len(seen := np.flatnonzero(contexts[unit])):
-            counts, size = contexts[unit, seen], contexts[unit].sum()
-            totals[seen, classes[unit]] -= counts
-            uses[classes[unit]] -= size
-            pairs = totals[seen]
-            gains = (_x_log_x(pairs + counts[:, None]) - _x_log_x(pairs)).sum(axis=0)
-            gains -= _x_log_x(uses + size) - _x_log_x(uses)
+            counts = contexts[unit, seen]
+            add(classes[unit], seen, -counts)
+            joined = totals[seen] + counts[:, None]
+            gains = (joined * np.log(joined) - terms[seen]).sum(axis=0)
+            gains -= _x_log_x(uses + counts.sum()) - _x_log_x(uses)
             classes[unit] = 1 + gains[1:].argmax()
-            totals[seen, classes[unit]] += counts
-            uses[classes[unit]] += size
+            add(classes[unit], seen, counts)
     return classes
 
 
@@ -78,39 +126,34 @@ def log_likelihood(totals: np.ndarray) -> float:
     return _x_log_x(pairs).sum() - _x_log_x(pairs.sum(axis=0)).sum() - _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _tiles(bigrams: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The tiles, and the number of shards in a span. A unit has a list of followers and one of predecessors."""
-    names, key_schema = ["span", "shard", "other_span"], "span LONG, shard LONG, other_span LONG"
-
-    def deal(batches: Iterator[pa.RecordBatch]):
-        for some in map(pa.Table.from_batches, batched(slices(batches, _DEALT_BYTES), _DEALT_SLICES)):
-            first, second, counts = (some[name].to_numpy() for name in ("first", "second", "count"))
-            for side, (units, others) in enumerate([(first, second), (second, first)]):
-                places, shard = np.divmod(units % width, shards)
-                keys = np.stack([units // width, shard, others // width])
-                order = np.lexsort(keys)
-                offsets = runs(*keys[:, order])
-                cells = (2 * places + side) * width + others % width
-                packed = {"cells": pack(cells[order], offsets), "counts": pack(counts[order], offsets)}
-                yield dict(zip(names, keys[:, order[offsets[:-1]]])) | packed
-
-    def gather(pieces: pa.Table):
-        cells, counts = (unpack(pieces[name], np.int64)[0] for name in ("cells", "counts"))
-        order = np.argsort(cells)
-        return {name: pieces[name][:1] for name in names} | {
-            "sizes": _compressed(np.bincount(cells // width)),
-            "others": _compressed(cells[order] % width),
-            "counts": _compressed(counts[order]),
+def _tiles(pieces: DataFrame, tiling: Tiling) -> DataFrame:
+    """Add up the pieces of each tile. In a tile, each unit has a list of followers and one of predecessors."""
+
+    def tile(parts: list[pa.RecordBatch]) -> Columns:
+        own = pa.Table.from_batches(parts)
+        entries = np.sort(unpack(own["cells"], np.uint32)[0].astype(np.uint64) << 32 | unpack(own["counts"])[0])
+        starts = runs(entries >> 32)[:-1]
+        lists, others = np.divmod((entries[starts] >> 32).astype(np.int64), tiling.width)
+        return dict(zip(_TILE, np.unravel_index(own["tile"][:1].to_numpy(), tiling.shape))) | {
+            "sizes": _compressed(np.bincount(lists)),
+            "others": _compressed(others),
+            "counts": _compressed(np.add.reduceat(entries & 0xFFFFFFFF, starts)),
         }
 
-    with Scratch(bigrams.sparkSession) as counting:
-        bigrams = counting.table(bigrams)
-        spanned = bigrams.selectExpr(f"first DIV {width} AS span", f"second DIV {width} AS other_span")
-        densest = summarise(spanned, "span", "other_span", cells="2 * count(*)").selectExpr("max(cells)").first()[0]
-        shards = min(width, math.ceil(max((densest or 0) / _CELLS_PER_TILE, width / _UNITS_PER_SHARD)))
-        pieces = map_partitions(bigrams, deal, f"{key_schema}, cells BINARY, counts BINARY")
-        tiles = map_groups(pieces, names, gather, f"{key_schema}, sizes BINARY, others BINARY, counts BINARY")
-        return scratch.table(tiles), shards
+    def gather(batches: Iterator[pa.RecordBatch]):
+        parts, size = [], 0
+        for batch in slices(batches):
+            for start, end in pairwise(runs(batch["tile"].to_numpy())):
+                if parts and (size >= _BYTES_PER_TILE or batch["tile"][start] != parts[0]["tile"][0]):
+                    yield tile(parts)
+                    parts, size = [], 0
+                parts.append(batch[start:end])
+                size += parts[-1].nbytes
+        if parts:
+            yield tile(parts)
+
+    schema = "span LONG, shard LONG, other_span LONG, sizes BINARY, others BINARY, counts BINARY"
+    return map_partitions(pieces.hint("rebalance", "tile").sortWithinPartitions("tile"), gather, schema)
 
 
 def _spans(classes: DataFrame, width: int) -> DataFrame:
@@ -140,8 +183,9 @@ def _class_contexts(tiles: DataFrame, spans: DataFrame, shards: int, n_classes:
         sizes, others, counts, classes, other_classes = (
             _expanded(tile[name]) for name in ("sizes", "others", "counts", "classes", "other_classes")
         )
-        classes, lists = classes[tile["shard"][0].as_py() :: shards], np.repeat(np.arange(len(sizes)), sizes)
-        sums = np.bincount(lists * n_classes + other_classes[others], counts, len(classes) * 2 * n_classes)
+        classes = classes[tile["shard"][0].as_py() :: shards]
+        places = np.repeat(np.arange(len(sizes)) * n_classes, sizes) + other_classes.take(others)
+        sums = np.bincount(places, counts, len(classes) * 2 * n_classes)
         cells = np.flatnonzero(sums)
         return {
             "span": tile["span"],

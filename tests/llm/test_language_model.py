@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from portalworks.llm import word_classes
-from portalworks.llm.language_model import score_texts, train_class_model
+from portalworks.llm import token_blocks, word_classes
+from portalworks.llm.language_model import by_ending, score_texts, train_class_model
 from portalworks.llm.queries import language_model_scores
 from tests.llm.support import by_id, documents, with_odd_rows
 
@@ -18,6 +18,12 @@ def tokens(text):
     return [word.decode() for word in (text or "").encode().lower().split()] + [""]
 
 
+def classes_of(model):
+    """The function that gives the class of each of some words."""
+    known = dict(model.vocabulary.select("word", "class").collect())
+    return lambda words: list(map(known.get, words, by_ending(model.ending_classes, pa.array(words)).tolist()))
+
+
 def assert_base_scores(found, texts, counts):
     denominator = counts.total() + len(counts) + 1
     assert set(found) == set(texts)
@@ -37,18 +43,41 @@ def sentences():
 @pytest.fixture(scope="module")
 def model(spark, sentences):
     docs = documents(spark, with_odd_rows(sentences))
-    return train_class_model(docs, n_classes=4, ending_units=8, prior_count=2, broadcast_words=13)
+    return train_class_model(docs, n_classes=4, ending_units=8, prior_count=2)
 
 
 def test_exchange_finds_the_parts_of_speech(model):
-    classes = [set(model.classes[model.units.of(pa.array(kind))].tolist()) for kind in KINDS]
-    assert sorted(map(tuple, classes)) == [(1,), (2,), (3,)]
+    assert sorted(tuple(set(found)) for found in map(classes_of(model), KINDS)) == [(1,), (2,), (3,)]
 
 
-def test_scores_follow_the_formula_for_the_classes_found(spark, sentences, model):
-    def classes(words):
-        return model.classes[model.units.of(pa.array(words))].tolist()
+def test_each_move_is_the_best_by_a_full_recount_and_ties_go_to_the_smaller_class():
+    def totals_of(classes):
+        return np.array([contexts[np.array(classes) == number].sum(axis=0) for number in range(4)], float)
+
+    def likelihood(classes):
+        return sum(count * math.log(count / row.sum()) for row in totals_of(classes) for count in row if count)
+
+    chance = np.random.default_rng(1)
+    for _ in range(20):
+        contexts, start = chance.poisson(2, (12, 8)), np.array([0, *chance.integers(1, 4, 11)])
+        expected = start.tolist()
+        for unit in range(1, 12):
+            expected[unit] = max((1, 2, 3), key=lambda to: likelihood([*expected[:unit], to, *expected[unit + 1 :]]))
+        assert word_classes.exchange(contexts, start, totals_of(start), np.arange(1, 12)).tolist() == expected
+    contexts, start = np.ones((2, 8)), np.array([0, 3])
+    assert word_classes.exchange(contexts, start, totals_of(start), np.array([1])).tolist() == [0, 1]
 
+
+def test_scores_do_not_depend_on_partitions_blocks_or_ranges(spark, sentences, model, monkeypatch):
+    usual = by_id(score_texts(documents(spark, sentences), model))
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(token_blocks, "TEXT_BYTES_PER_RANGE", 1000)
+    docs = documents(spark, sentences, partitions=5)
+    assert by_id(score_texts(docs, train_class_model(docs, n_classes=4, ending_units=8, prior_count=2))) == usual
+
+
+def test_scores_follow_the_formula_for_the_classes_found(spark, sentences, model):
+    classes = classes_of(model)
     counts = Counter(token for text in sentences.values() for token in tokens(text))
     sizes, grams = Counter(), Counter()
     for word, number in zip(counts, classes(list(counts))):
@@ -77,20 +106,20 @@ def test_scores_follow_the_formula_for_the_classes_found(spark, sentences, model
     assert np.allclose((10**model.transitions).sum(axis=-1), 1)
 
 
-@pytest.mark.parametrize("broadcast_words, units_per_span", [(10_000, 10_000), (10, 2500)])
-def test_each_of_thousands_of_words_is_placed_by_its_neighbours(spark, monkeypatch, broadcast_words, units_per_span):
-    monkeypatch.setattr(word_classes, "_UNITS_PER_SPAN", units_per_span, raising=False)
+@pytest.mark.parametrize("units_per_span", [10_000, 2500])
+def test_each_of_thousands_of_words_is_placed_by_its_neighbours(spark, monkeypatch, units_per_span):
+    monkeypatch.setattr(word_classes, "_UNITS_PER_SPAN", units_per_span)
     # Made-up words that all end alike, so only their neighbours tell the two kinds apart. Two are very long.
     words = [f"{number}ing" for number in range(5000)] + ["x" * 99 + "ing", "y" * 99 + "ing"]
     frames = ["{} sleeps", "the {}"]
     texts = {number: frames[number % 2].format(word) for number, word in enumerate(words)}
     docs = documents(spark, enumerate([*texts.values()] * 30))
-    model = train_class_model(docs, n_classes=16, broadcast_words=broadcast_words)
+    model = train_class_model(docs, n_classes=16)
     swapped = {-1 - number: frames[1 - number % 2].format(word) for number, word in enumerate(words)}
     found = by_id(score_texts(documents(spark, texts | swapped), model))
     assert sum(found[number].score > found[-1 - number].score for number in texts) == len(words)
 
-    classes = dict(zip(model.units.own.to_pylist(), model.classes)) | dict(model.further_classes.collect())
+    classes = dict(model.vocabulary.select("word", "class").collect())
     assert {classes[word] for word in words[::2]}.isdisjoint(classes[word] for word in words[1::2])
     counts, sizes = Counter(token for text in texts.values() for token in tokens(text) * 30), Counter()
     for word, count in counts.items():
