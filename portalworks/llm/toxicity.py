@@ -8,6 +8,9 @@ The model is a logistic regression on words and their beginnings, scaled by thei
 (Wang and Manning, 2012). Being linear, the change of its logit is the logit ``z`` of the difference
 of two feature vectors. Giving that difference to the solver with both labels adds
 ``log cosh(z / 2)``, a smoothed absolute value, to the loss. So Spark's own solver fits the regularised model.
+
+A text scores as its worst passage, so no amount of harmless text hides abuse. To calibrate that, each
+labelled document, clean or not, is represented by its most suspicious passage.
 """
 
 import math
@@ -35,6 +38,8 @@ from portalworks.llm.words import Words, hash_words, split_words
 PREFIX_LENGTHS = (3, 4, 5, 6)
 # The G statistic that a feature unrelated to the label exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
+# Passages overlap by half.
+PASSAGE_WORDS = 200
 _BIAS_VALUE = 5.0
 # Stretching a difference and dividing its weight narrows the smooth part, in which small changes go unpunished.
 _SHARPNESS = 8.0
@@ -57,12 +62,20 @@ class Features:
     scales: np.ndarray
 
     def of(self, words: Words) -> Entries:
-        """Values grow with the root of a feature's share of the text, so that length alone changes little."""
+        """A row for each passage or sentence. Values grow with the root of a feature's share of its words."""
         forms = _form_hashes(words.vocabulary)
         numbers = pc.index_in(forms.ravel(), pa.array(self.hashes)).fill_null(-1).to_numpy()
         rows, columns, uses = _uses(words, numbers.reshape(forms.shape))
         return Entries(rows, columns, self.scales[columns] * np.sqrt(300 * uses / (np.diff(words.offsets)[rows] + 50)))
 
+    def of_most_suspicious(self, words: Words) -> Entries:
+        """For each text, the row of the first passage whose values have the greatest sum."""
+        passages, offsets = _passages(words)
+        (rows, columns, values), texts = self.of(passages), owners(offsets)
+        chosen = np.lexsort((-np.bincount(rows, values, len(texts)), texts))[offsets[:-1]]
+        kept = chosen[texts[rows]] == rows
+        return Entries(texts[rows[kept]], columns[kept], values[kept])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -71,9 +84,10 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, columns, values = self.features.of(_plain_words(texts))
-        logits = self.bias + np.bincount(rows, values * self.weights[columns], len(texts))
-        return np.exp(-np.logaddexp(0, -logits))
+        passages, offsets = _passages(_plain_words(texts))
+        rows, columns, values = self.features.of(passages)
+        logits = self.bias + np.bincount(rows, values * self.weights[columns], offsets[-1])
+        return np.exp(-np.logaddexp(0, -np.maximum.reduceat(logits, offsets[:-1])))
 
 
 def train_toxicity_model(
@@ -84,12 +98,11 @@ def train_toxicity_model(
     swapper: Swapper | None = None,
     ridge: float = 1.0,
     most_examples: int = 200_000,
-    most_features: int = 1 << 15,
 ) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    At most ``most_examples`` labels are used, chosen by the hash of their id, and at most
-    ``most_features`` features, those most clearly tied to the label. These bound what is broadcast.
+    At most ``most_examples`` labels are used, chosen by the hash of their id. That bounds what is
+    broadcast, and the model, which has every feature that those examples clearly tie to the label.
     Null labels are ignored, and an id with both labels is toxic. Without examples of both kinds
     there is nothing to learn, and every text gets the smoothed share of toxic examples.
     """
@@ -103,7 +116,7 @@ def train_toxicity_model(
         if toxic in (0, total):
             nothing = Features(np.empty(0, np.int64), np.empty(0))
             return ToxicityModel(nothing, np.empty(0), math.log((toxic + 0.5) / (total - toxic + 1)))
-        features = _choose_features(examples, most_features, scratch)
+        features = _choose_features(examples, scratch)
         rows = scratch.table(_training_rows(examples, features, swapper or Swapper(), counterfactual_weight))
         solver = LogisticRegression(
             weightCol="weight",
@@ -117,7 +130,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row, its ``doc_id`` and the probability ``score`` that its whole text is toxic.
+    """For every row, its ``doc_id`` and the probability ``score`` that any passage of its whole text is toxic.
 
     Null and empty texts get the score of a text without any known feature. Rows don't depend on
     each other and are not shuffled; null and repeated ids are passed on.
@@ -134,8 +147,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return without_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
 
 
-def _choose_features(examples: DataFrame, limit: int, scratch: Scratch) -> Features:
-    """The features that toxic documents have most clearly more of than chance would give them.
+def _choose_features(examples: DataFrame, scratch: Scratch) -> Features:
+    """All features that toxic documents have clearly more of than chance would give them.
 
     Each distinct word of a document counts by the root of its uses. So a stem with many forms stands
     out in only a few examples, while one word that is repeated over and over counts for little.
@@ -158,7 +171,7 @@ def _choose_features(examples: DataFrame, limit: int, scratch: Scratch) -> Featu
     sides = ((F.col("toxic"), share), (F.col("clean"), 1 - share))
     evidence = sum(2 * seen * F.log(F.greatest(seen, F.lit(1)) / F.expr("toxic + clean") / due) for seen, due in sides)
     ratio = F.log1p(F.col("toxic") / share) - F.log1p(F.col("clean") / (1 - share))
-    best = counts.where((evidence > LEAST_EVIDENCE) & (ratio > 0)).orderBy(evidence.desc(), "hash").limit(limit)
+    best = counts.where((evidence > LEAST_EVIDENCE) & (ratio > 0))
     chosen = best.select("hash", ratio.alias("scale")).toArrow().sort_by("hash")
     return Features(chosen["hash"].to_numpy(), chosen["scale"].to_numpy())
 
@@ -182,7 +195,7 @@ def _training_rows(examples: DataFrame, features: Features, swapper: Swapper, pa
         for batch in slices(batches):
             words, count = _plain_words(batch["text"]), len(batch)
             bias = Entries(np.arange(count), np.full(count, size - 1), np.full(count, _BIAS_VALUE))
-            yield solver_rows(_sum(features.of(words), bias), batch["label"].to_numpy(), np.ones(count))
+            yield solver_rows(_sum(features.of_most_suspicious(words), bias), batch["label"].to_numpy(), np.ones(count))
             # An empty row adds a constant to the loss and keeps the solver from discarding the bias as constant.
             yield solver_rows(Entries(*np.empty((3, 0))), 0, np.array([float(count)]))
 
@@ -209,6 +222,16 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(parts.vocabulary, parts.codes[ranges(parts.offsets[raw.codes], sizes)], offsets_of(sizes)[raw.offsets])
 
 
+def _passages(words: Words) -> tuple[Words, np.ndarray]:
+    """The passages of some texts, and the offsets of those of each. Even an empty text has one."""
+    lengths, step = np.diff(words.offsets), PASSAGE_WORDS // 2
+    offsets = offsets_of(np.maximum(1, (lengths - 1) // step))
+    texts, starts = owners(offsets), ranges(0, np.diff(offsets)) * step
+    sizes = np.minimum(PASSAGE_WORDS, lengths[texts] - starts)
+    codes = words.codes[ranges(words.offsets[texts] + starts, sizes)]
+    return Words(words.vocabulary, codes, offsets_of(sizes)), offsets
+
+
 def _form_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A row with the hashes of the whole words, and one for each length of beginning."""
     forms = [hash_words(vocabulary)]
@@ -220,8 +243,9 @@ def _form_hashes(vocabulary: pa.Array) -> np.ndarray:
 
 def _uses(words: Words, numbers: np.ndarray) -> Entries:
     """How often each text has each feature, given the feature number of each form of each word, or -1."""
-    columns = numbers[:, words.codes]
-    cells, uses = np.unique((owners(words.offsets) << 32 | columns)[columns >= 0], return_counts=True)
+    telling = (numbers >= 0).any(axis=0)[words.codes]
+    columns = numbers[:, words.codes[telling]]
+    cells, uses = np.unique((owners(words.offsets)[telling] << 32 | columns)[columns >= 0], return_counts=True)
     return Entries(cells >> 32, cells & 0xFFFFFFFF, uses)
 
 

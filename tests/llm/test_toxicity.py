@@ -1,10 +1,14 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from portalworks.llm.corpus import read_corpus_table
+from portalworks.llm.corpus import in_fold, read_corpus_table
 from portalworks.llm.identity_terms import Swapper
 from portalworks.llm.queries import toxicity_scores
 from portalworks.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -49,7 +53,7 @@ def test_the_penalty_stops_false_positives_on_neutral_mentions(biased, model):
 
 def test_every_row_is_scored_on_its_whole_text(spark, model):
     long = "we met at the market " * 50_000
-    rows = [(1, None), (2, ""), (None, "vile"), (3, "?!"), (3, "?!"), (4, long), (5, long + "VILE,stupid! " * 9000)]
+    rows = [(1, None), (2, ""), (None, "vile"), (3, "?!"), (3, "?!"), (4, long), (5, long + "VILE,stupid! " * 2 + long)]
     scores = score_toxicity(documents(spark, rows), model).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)
     assert {row.doc_id for row in scores if row.score >= 0.5} == {None, 5}
@@ -57,6 +61,22 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_scores_agree_with_plain_python(model):
+    weights = dict(zip(model.features.hashes.view(np.uint64).tolist(), model.weights * model.features.scales))
+
+    def logit(words):
+        forms = ((word[:length or None], length) for word in words for length in (0, 3, 4, 5, 6))
+        uses = Counter(xxh3_64_intdigest(form.encode()) + length for form, length in forms)
+        return model.bias + sum(weights.get(key, 0) * math.sqrt(300 * n / (len(words) + 50)) for key, n in uses.items())
+
+    chance = random.Random(2)
+    for size in (0, 1, 199, 200, 201, 300, 301, 950):
+        text = " ".join(chance.choices(["Vile!", "stupidity", "kind", "market", "we"], [1, 1, 5, 50, 50], k=size))
+        words = re.findall("[a-z]+", text.lower())
+        worst = max(logit(words[start : start + 200]) for start in range(0, max(1, size - 100), 100))
+        assert model.probabilities(pa.array(["vile", text]))[1] == pytest.approx(1 / (1 + math.exp(-worst)))
+
+
 def test_a_stem_is_learnt_from_its_many_forms_in_one_example(spark):
     # 'blorg' is an insult made up for this test.
     filler = "we met at the market today and talked"
@@ -80,3 +100,13 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, samples):
     toxic, predicted = np.array(rows.select("toxic", "predicted").collect(), bool).T
     assert predicted[toxic].mean() > 0.9
     assert predicted[~toxic].mean() < 0.01
+
+
+def test_abuse_is_found_before_any_amount_of_clean_text(spark, samples):
+    docs, labels = (read_corpus_table(spark, samples / "sf0.1", name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~in_fold(0, 5)))
+    rows = docs.join(labels.where(in_fold(0, 5)), "doc_id").orderBy("doc_id").collect()
+    clean, toxic = ([row.text or "" for row in rows if row.toxic == label] for label in (0, 1))
+    paddings = [" ".join(random.Random(seed).sample(clean, 200))[:100_000] for seed in range(len(toxic))]
+    assert np.mean(model.probabilities(pa.array(map(" ".join, zip(toxic, paddings)))) >= 0.5) >= 0.9
+    assert np.mean(model.probabilities(pa.array(paddings)) >= 0.5) <= 0.1
