@@ -19,6 +19,8 @@ from portalworks.llm.tasks import map_slices
 _MATCHES = "doc_id LONG, item_id LONG, passage INT, edits INT, start LONG, end LONG"
 _SEARCHED_AT_ONCE = 1 << 19
 _SPACE = ord(" ")
+# The scripts before this code point, Thai, set their words apart by spaces.
+_FIRST_UNSPACED = 0x0E00
 
 
 @dataclass(frozen=True)
@@ -26,18 +28,19 @@ class LeakCriteria:
     """What counts as a leak. Case is ignored, and any run of spaces and punctuation is one space.
 
     Any ``passage_chars`` consecutive characters of an item are a passage, so a part of a long item is
-    found wherever it starts. A shorter item is one passage, and one of under ``least_chars`` proves nothing.
-    A passage may differ from the text by ``error_rate`` insertions, deletions and substitutions a character.
+    found wherever it starts. A shorter item is one passage, however short. A passage may differ from the
+    text by ``error_rate`` insertions, deletions and substitutions a character. One of under ``exact_chars``
+    may not differ at all, nor begin or end within a word.
     """
 
     passage_chars: int = 100
-    least_chars: int = 30
+    exact_chars: int = 30
     error_rate: float = 0.1
     q: int = 8
     passages_per_block: int = 40_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.error_rate < 0.5 and 1 < self.least_chars <= self.passage_chars and self.q > 0):
+        if not (0 <= self.error_rate < 0.5 and max(2, self.exact_chars) <= self.passage_chars and self.q > 0):
             raise ValueError(f"No search is possible with {self}.")
 
 
@@ -48,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     ``edits`` is their least edit distance, reached from ``start`` to ``end`` in code points of the
     original text. No text is shuffled: the benchmark is indexed in blocks of about
     ``passages_per_block``, and each block is broadcast to one scan of the documents.
-    Null and empty texts on either side match nothing, documents without an id are left out,
+    Texts without a letter or digit match nothing, documents without an id are left out,
     repeated documents and items count once, and an item without an id is reported as null.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
@@ -64,17 +67,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
-    """For every document: whether it is ``contaminated``, by how many items, and the item that it matches best."""
+    """For every document: whether it is ``contaminated``, by how many items, and the item that it matches best.
+
+    That is the one with the fewest ``edits``, then the longest ``match_length`` in code points, then the smallest id.
+    """
     leaks = summarise(
         find_leaks(docs, benchmark, criteria),
         "doc_id",
         n_items="count(DISTINCT struct(item_id))",
-        best="min(struct(edits, item_id))",
+        best="min(struct(edits, start - end, item_id, end - start AS match_length))",
     )
     report = document_texts(docs).select("doc_id").join(leaks, "doc_id", "left")
-    return report.selectExpr(
-        "doc_id", "best IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.item_id", "best.edits"
-    )
+    best = (f"best.{name}" for name in ("item_id", "edits", "match_length"))
+    return report.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *best)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -92,7 +97,7 @@ def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
             folded = _folded(f" {item['text']} ")
             characters = folded[_significant(folded)][1:-1]
             last = max(0, len(characters) - length)
-            starts = range(0, last + 1, step) if len(characters) >= criteria.least_chars else []
+            starts = range(0, last + 1, step) if len(characters) else []
             columns["item_id"] += [item["item_id"]] * len(starts)
             columns["passage"] += range(len(starts))
             columns["characters"] += [characters[start : start + step - 1 + length].tobytes() for start in starts]
@@ -104,7 +109,7 @@ def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
 
 def _search(texts: DataFrame, block: pa.Table, criteria: LeakCriteria) -> DataFrame:
     passages = [np.frombuffer(characters, np.uint32) for characters in block["characters"].to_pylist()]
-    index = PassageIndex(passages, criteria.error_rate, criteria.q, criteria.passage_chars)
+    index = PassageIndex(passages, criteria.error_rate, criteria.q, criteria.passage_chars, criteria.exact_chars)
     shared = texts.sparkSession.sparkContext.broadcast((index, block.select(["item_id", "passage"])))
 
     def search(batch: pa.RecordBatch):
@@ -134,7 +139,9 @@ def _matches(texts: list[str], index: PassageIndex) -> tuple[np.ndarray, ...]:
     characters, found = folded[origins], []
     for first in range(0, len(characters), _SEARCHED_AT_ONCE):
         found.append(index.search(characters[first : first + _SEARCHED_AT_ONCE + gap]) + [[0], [0], [first], [first]])
-    passage, edits, start, end = np.hstack(found)
+    found = np.hstack(found)
+    cuts_a_word = _within_word(characters, found[2]) | _within_word(characters, found[3])
+    passage, edits, start, end = found[:, ~(index.is_exact[found[0]] & cuts_a_word)]
     rows = np.searchsorted(starts, origins[(start + end - 1) // 2], side="right") - 1
     # A space stands for a whole run of punctuation, which is no part of a match that begins there.
     start += characters.take(start, mode="clip") == _SPACE
@@ -142,6 +149,12 @@ def _matches(texts: list[str], index: PassageIndex) -> tuple[np.ndarray, ...]:
     return rows, passage, edits, *(np.clip(bound - starts[rows], 0, lengths[rows]) for bound in bounds)
 
 
+def _within_word(characters: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place lies between two letters of a script that has spaces."""
+    around = characters.take([places - 1, places], mode="wrap")
+    return ((around > _SPACE) & (around < _FIRST_UNSPACED)).all(axis=0)
+
+
 def _folded(text: str) -> np.ndarray:
     """Code points in lower case, with a space for each that is no letter or digit."""
     codes, table = np.frombuffer(text.encode("utf-32-le"), "<u4"), _folding_table()

@@ -53,15 +53,19 @@ class GramTable:
 class PassageIndex:
     """Passages, as arrays of non-zero code points, each to be found within ``error_rate`` edits a character.
 
-    Of a passage longer than ``window``, any so many consecutive characters are enough.
+    Of a passage longer than ``window``, any so many consecutive characters are enough. One shorter than
+    ``exact_below`` is allowed no edit.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int, window: int | None = None) -> None:
+    def __init__(
+        self, passages: Sequence[np.ndarray], error_rate: float, q: int, window: int | None = None, exact_below: int = 0
+    ) -> None:
         self.lengths = np.array([len(passage) for passage in passages])
         self._characters = np.zeros((len(passages), self.lengths.max()), np.uint32)
         self._characters[np.arange(self.lengths.max()) < self.lengths[:, None]] = np.concatenate(passages)
         self._windows = np.minimum(self.lengths, window or self.lengths)
-        self._budgets = (self._windows * error_rate + 1e-9).astype(np.int64)
+        self.is_exact = self.lengths < exact_below
+        self._budgets = np.where(self.is_exact, 0, self._windows * error_rate + 1e-9).astype(np.int64)
         # Shorter q-grams where the lemma would otherwise promise none.
         qs = np.minimum(q, self._windows // (self._budgets + 1))
         self._least_hits = self._windows + 1 - qs * (self._budgets + 1)

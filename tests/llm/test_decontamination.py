@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,14 +11,14 @@ from portalworks.llm.passage_search import PassageIndex
 from portalworks.llm.queries import benchmark_leaks
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
-ITEMS = {1: prose(1, 12), 2: prose(2, 80), 3: "too short", 4: None, 5: ""}
+ITEMS = {1: prose(1, 12), 2: prose(2, 80), 3: "so short", 4: None, 5: ""}
 TEXTS = {
     10: f"{prose(10, 50)} {ITEMS[1]} {prose(11, 50)}",
     11: ITEMS[1].replace("ß", "s").upper().replace(" ", " ,\n"),
     12: ITEMS[1][:20] + "xq" + ITEMS[1][21:],
     13: f"{prose(13, 300_000)} 🙂 {ITEMS[2][150:320]}",
     14: f"{prose(14, 20)} {ITEMS[1][:35]}",
-    15: f"{ITEMS[1][35:]} too short",
+    15: f"{ITEMS[1][35:]} so short",
     16: None,
     17: "",
 }
@@ -68,7 +69,7 @@ def test_the_filter_spares_unrelated_text_the_alignment():
 def test_edited_and_partial_leaks_are_found_and_located(spark, passages_per_block):
     docs, items = documents(spark, with_odd_rows(TEXTS)), benchmark(spark, [*ITEMS.items()] * 2)
     leaks = find_leaks(docs, items, LeakCriteria(passages_per_block=passages_per_block)).collect()
-    assert {(row.doc_id, row.item_id) for row in leaks} == {(10, 1), (11, 1), (12, 1), (13, 2)}
+    assert {(row.doc_id, row.item_id) for row in leaks} == {(10, 1), (11, 1), (12, 1), (13, 2), (15, 3)}
     found = {row.doc_id: row for row in leaks}
     assert (found[10].edits, found[12].edits) == (0, 2)
     assert TEXTS[10][found[10].start : found[10].end] == ITEMS[1]
@@ -86,6 +87,39 @@ def test_a_passage_is_found_wherever_it_starts_in_its_item(spark):
     assert [report[doc_id].edits for doc_id in sorted(report)] == [n for n in (0, 10, None) for _ in verbatim]
 
 
+def test_short_items_are_found_whole_and_the_longest_then_first_item_is_named(spark):
+    items = {5: "What is the capital of Peru?", 4: "WHAT is the capital of Peru", 3: "秘鲁的首都", 2: "Peru", 1: "x", 0: "?"}
+    texts = ["So what is the capital of Peru?", "请问秘鲁的首都在哪", "What is the capitol of Peru", "Perugia's box", "x"]
+    report = by_id(contamination(documents(spark, enumerate(texts)), benchmark(spark, items.items())))
+    assert [report[doc_id][2:] for doc_id in range(5)] == [
+        (3, 4, 0, 27), (1, 3, 0, 5), (1, 2, 0, 4), (0, None, None, None), (1, 1, 0, 1)
+    ]
+
+
+def test_all_leaks_agree_with_full_alignments_of_all_windows(spark):
+    def folded(text):
+        return re.sub("[ ,]+", " ", text.lower())
+
+    chance, expected = random.Random(5), {}
+    items = {number: prose(number, chance.randint(6, 10)) for number in range(3)}
+    texts = {}
+    for doc_id in range(24):
+        # Corrupted for the test.
+        text = list(chance.choice(items)[chance.choice([0, 6]) :])
+        for _ in range(chance.randint(0, 9)):
+            place = chance.randrange(len(text))
+            text[place : place + chance.randint(0, 1)] = chance.choices("xA, ", k=chance.randint(0, 1))
+        texts[doc_id] = f"so {''.join(text)} then"
+        for item_id, item in items.items():
+            windows = [item[start : start + 40] for start in range(max(1, len(item) - 39))]
+            if (edits := min(least_edits(window, folded(texts[doc_id])) for window in windows)) <= len(windows[0]) / 10:
+                expected[doc_id, item_id] = edits
+    criteria = LeakCriteria(passage_chars=40, exact_chars=10)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items.items()), criteria)
+    assert {row[:2]: row[2] for row in leaks.groupBy("doc_id", "item_id").min("edits").collect()} == expected
+    assert 5 < len(expected) < len(texts)
+
+
 def test_no_window_of_a_passage_is_lost():
     chance = random.Random(4)
     for _ in range(150):
