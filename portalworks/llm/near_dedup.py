@@ -48,10 +48,10 @@ class Nearness:
 def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """For every document: ``class_id``, the smallest id in its class, and whether it is that ``kept`` one.
 
-    Shingles ignore case and the kind of white space. Document frequencies count each distinct
-    text once, so identical copies don't change anyone's weights. A text of fewer words than a
+    Shingles ignore case and the kind of white space. Document frequencies count a family of
+    copies about once, so its size hardly changes anyone's weights. A text of fewer words than a
     shingle is near only to texts of the same words; null, empty and blank texts make one class.
-    Rows without an id are left out and repeated ids count once.
+    Rows without an id are left out, repeated ids count once, and an empty table gives no rows.
     """
     texts = document_texts(docs)
     with Scratch(docs.sparkSession) as scratch:

@@ -4,10 +4,13 @@ There are about as many distinct shingles as words, so their frequencies can't b
 Texts are stored in small blocks instead. Each block reports each of its shingles once, with a
 count, to the task that owns that range of hashes, and hears back only about the few that occur in
 more than one text. A shingle in a third of all texts thus costs one entry for each block.
+
+A large family of near copies would make its own shingles look common, and so its members unlike each
+other. The frequencies therefore leave out the texts that a rough sketch finds an earlier relative of.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from portalworks.llm.arrays import gram_hashes, owners, pack, runs, unpack
+from portalworks.frames import summarise
+from portalworks.llm.arrays import gram_hashes, mix, offsets_of, owners, pack, runs, unpack
+from portalworks.llm.corpus import broadcast_if_few
 from portalworks.llm.scratch import Scratch
 from portalworks.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, map_slices
 from portalworks.llm.words import hash_words, split_words
@@ -23,6 +28,8 @@ from portalworks.llm.words import hash_words, split_words
 # The amount of text whose shingles one range of hashes receives: under a million of them in prose.
 TEXT_BYTES_PER_RANGE = 4 << 20
 _BLOCK_BYTES = 4 << 20
+# Two texts share such a band with probability 0.98 at a Jaccard similarity of 0.8, and 0.06 at 0.3.
+_ROUGH_BANDS, _ROUGH_ROWS = 8, 4
 
 
 class WeightedText(NamedTuple):
@@ -37,14 +44,20 @@ class WeightedText(NamedTuple):
 def map_weighted_texts(
     texts: DataFrame, words: int, work: Callable[[Iterator[WeightedText]], Columns], schema: str, scratch: Scratch
 ) -> DataFrame:
-    """Apply ``work`` to each block of texts, weighted by ``uses * (1 + ln((1 + texts) / (1 + frequency)))``."""
+    """Apply ``work`` to each block of texts, weighted by ``uses * (1 + ln((1 + texts) / (1 + frequency)))``.
+
+    Neither ``texts`` nor ``frequency`` counts ``later_relatives``, but a frequency is at least 1.
+    """
 
     def label(batch: pa.RecordBatch):
         block = pa.repeat(batch["doc_id"][0], len(batch))
         return dict(zip(batch.column_names, batch.columns), block=block, size=pc.binary_length(batch["text"]))
 
-    blocks = scratch.table(map_slices(texts, label, "block LONG, doc_id LONG, text STRING, size LONG", _BLOCK_BYTES))
-    n_texts, size = blocks.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    relatives = broadcast_if_few(later_relatives(texts, words, scratch).selectExpr("doc_id", "TRUE AS is_later"))
+    marked = texts.join(relatives, "doc_id", "left").selectExpr("doc_id", "text", "is_later IS NULL AS counted")
+    labelled = "block LONG, doc_id LONG, text STRING, counted BOOLEAN, size LONG"
+    blocks = scratch.table(map_slices(marked, label, labelled, _BLOCK_BYTES))
+    n_texts, size = blocks.selectExpr("count_if(counted)", "coalesce(sum(size), 0)").first()
     frequencies = scratch.table(_shared_frequencies(blocks, words, 1 + size // TEXT_BYTES_PER_RANGE))
 
     def weigh(block: pa.Table, answers: pa.Table) -> Iterator[WeightedText]:
@@ -54,12 +67,34 @@ def map_weighted_texts(
         counts = np.append(unpack(answers["counts"], np.int64)[0][places], 1)
         for doc_id, (shingles, uses) in zip(block["doc_id"].to_pylist(), shingle_sets(block["text"], words)):
             found = np.searchsorted(shared, shingles)
-            frequency = np.where(shared[found] == shingles, counts[found], 1)
-            yield WeightedText(doc_id, shingles, uses * (1 + np.log((1 + n_texts) / (1 + frequency))), frequency > 1)
+            is_shared = shared[found] == shingles
+            frequency = np.maximum(1, counts[found] * is_shared)
+            yield WeightedText(doc_id, shingles, uses * (1 + np.log((1 + n_texts) / (1 + frequency))), is_shared)
 
     return map_cogroups(blocks, frequencies, "block", lambda block, answers: work(weigh(block, answers)), schema)
 
 
+def later_relatives(texts: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """The ``doc_id`` of each text that shares a band of unweighted min-hashes with a text of a smaller id.
+
+    A min-hash is a text's first shingle after a fixed point on the ring of hashes.
+    """
+    size = _ROUGH_BANDS * _ROUGH_ROWS
+    points = np.arange(size, dtype=np.uint64) * (2**64 // size)
+
+    def sketch(batch: pa.RecordBatch):
+        sets = shingle_sets(batch["text"], words)
+        firsts = np.stack([shingles.take(np.searchsorted(shingles, points), mode="wrap") for shingles, _ in sets])
+        buckets = mix(firsts + points).reshape(-1, _ROUGH_ROWS, _ROUGH_BANDS).sum(axis=1).view(np.int64)
+        offsets = offsets_of(np.full(len(batch), _ROUGH_BANDS))
+        return {"doc_id": batch["doc_id"], "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel())}
+
+    sketches = scratch.table(map_slices(texts, sketch, "doc_id LONG, buckets ARRAY<LONG>", _BLOCK_BYTES))
+    members = sketches.selectExpr("doc_id", "explode(buckets) AS bucket")
+    buckets = scratch.table(summarise(members, "bucket", first="min(doc_id)", size="count(*)").where("size > 1"))
+    return scratch.table(members.join(buckets, "bucket").where("doc_id != first").select("doc_id").distinct())
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, the sorted hashes of its distinct shingles and how often it uses each.
 
@@ -75,13 +110,17 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tupl
 
 
 def _shared_frequencies(blocks: DataFrame, words: int, n_ranges: int) -> DataFrame:
-    """For each ``block``, its ``shingles`` that are in several texts and the ``counts`` of those texts."""
+    """For each ``block``, its ``shingles`` that are in several texts and the ``counts`` of those counted."""
 
     def report(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for start, end in pairwise(runs(batch["block"].to_numpy())):
                 sets = [shingles for shingles, _ in shingle_sets(batch["text"][start:end], words)]
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+                shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+                left_out = np.concatenate([shingles[:0], *compress(sets, ~batch["counted"][start:end].to_numpy(False))])
+                counted = holders - np.bincount(np.searchsorted(shingles, left_out), minlength=len(shingles))
+                # The lowest bit says that several texts of the block have the shingle.
+                counts = 2 * counted + (holders > 1)
                 ranges = (shingles >> 32) * n_ranges >> 32
                 offsets = runs(ranges)
                 yield {
@@ -94,8 +133,9 @@ def _shared_frequencies(blocks: DataFrame, words: int, n_ranges: int) -> DataFra
     def answer(reports: pa.Table):
         shingles, offsets = unpack(reports["shingles"], np.uint64)
         same = pa.array(shingles).dictionary_encode().indices.to_numpy()
-        counts = np.bincount(same, unpack(reports["counts"], np.int32)[0]).astype(np.int64)[same]
-        shared = np.flatnonzero(counts > 1)
+        reported = unpack(reports["counts"], np.int32)[0]
+        counts = np.bincount(same, reported >> 1).astype(np.int64)[same]
+        shared = np.flatnonzero((np.bincount(same, 1 + (reported & 1)) > 1)[same])
         askers = owners(offsets)[shared]
         offsets = runs(askers)
         return {
@@ -105,5 +145,5 @@ def _shared_frequencies(blocks: DataFrame, words: int, n_ranges: int) -> DataFra
         }
 
     schema = "block LONG, shingles BINARY, counts BINARY"
-    reports = map_partitions(blocks.select("block", "text"), report, f"range LONG, {schema}")
+    reports = map_partitions(blocks.select("block", "text", "counted"), report, f"range LONG, {schema}")
     return map_groups(reports, ["range"], answer, schema)

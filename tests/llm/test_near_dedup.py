@@ -6,22 +6,31 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from portalworks.llm.corpus import document_texts
 from portalworks.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicates
 from portalworks.llm.queries import near_copies
+from portalworks.llm.scratch import Scratch
+from portalworks.llm.shingle_weights import later_relatives
 from portalworks.llm.weighted_minhash import Sampler
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
 
-def plain_classes(texts):
+def uncounted(spark, texts):
+    with Scratch(spark) as scratch:
+        return set(by_id(later_relatives(document_texts(documents(spark, texts)), 5, scratch)))
+
+
+def plain_classes(texts, uncounted_ids):
     """The smallest id that each id is connected with, from the similarities of all pairs."""
     shingles = {}
     for text in texts.values():
         words = tuple((text or "").lower().encode().split())
         shingles[text or ""] = Counter(hash(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
-    frequencies = Counter(shingle for uses in shingles.values() for shingle in uses)
+    counted = {text or "" for doc_id, text in texts.items() if doc_id not in uncounted_ids}
+    frequencies = Counter(shingle for text in counted for shingle in shingles[text])
     for uses in shingles.values():
         for shingle in uses:
-            uses[shingle] *= 1 + math.log((1 + len(shingles)) / (1 + frequencies[shingle]))
+            uses[shingle] *= 1 + math.log((1 + len(counted)) / (1 + max(1, frequencies[shingle])))
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         x, y = shingles[texts[a] or ""], shingles[texts[b] or ""]
@@ -60,12 +69,22 @@ def test_families_around_the_threshold_lose_no_link(spark, shingles_per_tile):
         for _ in range(50):
             relatives.append(edited(chance.choice(relatives), chance, chance.randint(0, 4)))
         texts |= {chance.getrandbits(40): text for text in chance.sample(relatives[1:], 40)}
-    expected = plain_classes(texts)
+    expected = plain_classes(texts, uncounted(spark, texts))
     assert 10 < len(set(expected.values())) < 100
     nearness = Nearness(shingles_per_tile=shingles_per_tile)
     assert classes_in(near_duplicates(documents(spark, texts), nearness)) == expected
 
 
+def test_families_of_any_size_are_found_and_a_common_passage_makes_none(spark):
+    chance, footer, sizes = random.Random(4), prose("footer", 40), (10, 1000, 10_000)
+    others = {doc_id: f"{prose(doc_id, 120)} {footer}" for doc_id in range(2000)}
+    originals = {size: prose(f"family {size}", 300) for size in sizes}
+    copies = {size * 100_000 + n: edited(originals[size], chance, 2) for size in sizes for n in range(size)}
+    kept = Counter(doc_id // 100_000 for doc_id in by_id(drop_near_duplicates(documents(spark, others | copies))))
+    assert kept == {0: len(others)} | dict.fromkeys(sizes, 1)
+    assert len(uncounted(spark, others)) < len(others) / 5
+
+
 def test_odd_short_and_very_long_texts(spark):
     long = prose(1, 150_000)
     texts = {1: "one two", 2: "ONE\n two", 3: "two one", 4: None, 5: "", 6: " ", 7: "one"}
@@ -74,7 +93,8 @@ def test_odd_short_and_very_long_texts(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert set(by_id(kept)) == {1, 3, 4, 7, 8, 10}
+    assert near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_sample_agrees_with_all_pairs(spark, corpus_dir, corpus):
-    assert classes_in(near_copies(spark, corpus_dir)) == plain_classes(corpus)
+    assert classes_in(near_copies(spark, corpus_dir)) == plain_classes(corpus, uncounted(spark, corpus))
