@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
+_READ_BYTES = 1 << 20
 _LONGEST_LINE = 1 << 20
 
 
@@ -49,9 +50,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         while (line := stream.readline()).strip():
             lines.append(line)
         headers = _parse_headers(b"".join(lines))
-        if (length := header_number(headers, "content-length")) is None or len(block := stream.read(length)) < length:
-            raise DamagedRecord("cut_off")
-        yield headers, block
+        yield headers, _read_block(stream, header_number(headers, "content-length"))
 
 
 def header_number(headers: Mapping[str, str], name: str) -> int | None:
@@ -88,6 +87,16 @@ def response_payload(block: bytes) -> bytes:
     raise DamagedRecord("bad_chunks")
 
 
+def _read_block(stream: BinaryIO, length: int | None) -> bytes:
+    """Read in pieces, so that a damaged length takes no more memory than the bytes that are really there."""
+    block = bytearray()
+    while length and (piece := stream.read(min(length - len(block), _READ_BYTES))):
+        block += piece
+    if len(block) != length:
+        raise DamagedRecord("cut_off")
+    return bytes(block)
+
+
 def _parse_headers(lines: bytes) -> dict[str, str]:
     unfolded = re.sub(rb"\r\n[ \t]+", b" ", lines).decode(errors="replace")
     fields = (line.partition(":") for line in unfolded.split("\n"))

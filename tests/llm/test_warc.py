@@ -2,12 +2,13 @@
 
 import gzip
 import hashlib
+import random
 
 import pytest
 
 from portalworks.llm.queries import archived_pages
 from portalworks.llm.warc import page_index, read_records, write_pages, written_archives
-from portalworks.llm.warc_format import DamagedRecord, chunked_response, format_segments, response_payload
+from portalworks.llm.warc_format import DamagedRecord, chunked_response, format_segments, parse_records, response_payload
 from tests.llm.support import by_id, prose, rows_by_sql
 
 PAGES = "page_id LONG, url STRING, html STRING, payload STRING, original_id STRING"
@@ -36,6 +37,16 @@ def test_broken_chunks_are_refused(body):
         response_payload(CHUNKED + body)
 
 
+def test_a_damaged_length_takes_no_memory(tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(record % (0, b"") + record % (3 << 20, bytes(3 << 20)) + record % (10**17, b"y"))
+    with (tmp_path / "a.warc").open("rb") as archive:
+        records = parse_records(archive)
+        assert [len(next(records)[1]) for _ in range(2)] == [0, 3 << 20]
+        with pytest.raises(DamagedRecord):
+            next(records)
+
+
 def test_segments_are_reassembled_across_files_and_verified(spark, tmp_path):
     payload = bytes(range(200))
     names = ("good", "gap", "headless", "endless", "longer", "torn")
@@ -60,6 +71,7 @@ def test_segments_are_reassembled_across_files_and_verified(spark, tmp_path):
 def test_pages_come_back_exactly_and_copies_are_revisits(spark, tmp_path):
     htmls = {9: "é" * 50, 3: "é" * 50, 5: "é" * 50, 1: "x" * 99, 2: "x" * 99, 4: None, 6: "", 7: prose(1, 80_000)}
     htmls[8] = "\r\n\r\nWARC/1.1\r\n0\r\n\r\n\0"
+    htmls |= dict(enumerate(random.Random(1).choices([prose(size, size) for size in range(30)], k=100), 100))
     rows = [(n, None if n % 2 else "http://é.example/a b\r\nWARC-Type: x", html, "", "") for n, html in htmls.items()]
     pages = spark.createDataFrame([*rows, rows[1], (None, None, "no id", "", "")], PAGES)
     write_pages(pages, str(tmp_path), file_bytes=100_000)
@@ -68,7 +80,8 @@ def test_pages_come_back_exactly_and_copies_are_revisits(spark, tmp_path):
     index = by_id(page_index(records), "page_id")
     assert set(index) == set(htmls)
     for page_id, html in htmls.items():
-        payload, kind = (html or "").encode(), ("revisit", 3) if page_id in (5, 9) else ("response", None)
+        payload, first = (html or "").encode(), min(other for other in htmls if htmls[other] == html)
+        kind = ("revisit", first) if first < page_id and len(payload) >= 100 else ("response", None)
         assert tuple(index[page_id]) == (page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, True)
 
 
