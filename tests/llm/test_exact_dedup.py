@@ -1,4 +1,6 @@
 import hashlib
+import random
+from collections import defaultdict
 
 import pytest
 
@@ -18,6 +20,18 @@ def test_the_longest_and_then_the_first_copy_stays(spark, most_filter_bytes):
     assert tuple(found[7]) == (7, 8, 3, False, hashlib.sha256(b"ab").hexdigest())
 
 
+@pytest.mark.parametrize("size", [0, 500])
+def test_random_texts_agree_with_plain_python(spark, size):
+    chance, groups, expected = random.Random(1), defaultdict(list), {}
+    texts = {doc_id: "".join(chance.choices("a😀 \t\x0b\xa0\x1c", k=chance.randint(0, 7))) for doc_id in range(size)}
+    for doc_id, text in texts.items():
+        groups[hashlib.sha256(b"".join(text.encode().split())).hexdigest()].append(doc_id)
+    for digest, members in groups.items():
+        keeper = max(members, key=lambda doc_id: len(texts[doc_id]))
+        expected |= {doc_id: (doc_id, keeper, len(members), doc_id == keeper, digest) for doc_id in members}
+    assert by_id(exact_duplicates(documents(spark, texts))) == expected
+
+
 def test_the_filter_misses_no_repeat_and_lets_nearly_all_others_pass(spark):
     # A third of the rows are one text, and every hundredth has one copy in another partition.
     content = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN id % 15000 ELSE id END"
