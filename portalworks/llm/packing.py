@@ -16,7 +16,8 @@ from portalworks.llm.scratch import stored
 from portalworks.llm.tasks import map_slices
 from portalworks.llm.tokenizing import SharedTokenizer
 
-LEAST_SALTS, PIECES_PER_SALT = 32, 1_000_000
+# With their ids, so many full pieces are some hundreds of megabytes.
+LEAST_SALTS, PIECES_PER_SALT = 32, 50_000
 _SLOTS = "length LONG, first_rank LONG, places LONG, each LONG, first_sequence LONG, first_offset LONG, fixed BOOLEAN"
 
 

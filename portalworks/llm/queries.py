@@ -13,7 +13,7 @@ from portalworks.llm.decontamination import contamination
 from portalworks.llm.exact_dedup import exact_duplicates
 from portalworks.llm.language_model import score_texts, train_class_model
 from portalworks.llm.near_dedup import near_duplicates
-from portalworks.llm.packing import pack_documents
+from portalworks.llm.packing import assemble_sequences, pack_documents
 from portalworks.llm.pii import find_personal_data
 from portalworks.llm.suffix_dedup import remove_repeats
 from portalworks.llm.token_files import read_token_files, write_token_files
@@ -28,15 +28,19 @@ from portalworks.session import scratch_folder
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies among sequences of 2048 tokens."""
+def _packed(docs: DataFrame, tokenizer_dir: str | None, with_ids: bool) -> DataFrame:
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=0)
-    return pack_documents(docs, tokenizer, capacity=2048, with_ids=False)
+    return pack_documents(docs, tokenizer, capacity=2048, with_ids=with_ids)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents as sequences of at most 2048 token ``ids``, each with its ``doc_ids`` and their ``lengths``."""
+    return assemble_sequences(_packed(docs, tokenizer_dir, with_ids=True))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into as few sequences as best fit can."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Pack all documents into as few sequences as best fit can, and say where each piece lies."""
+    return _packed(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir, with_ids=False)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from typing import Self
 
@@ -14,6 +15,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # For each session, the user's own value of that setting, once for each write that is under way.
 _writes: dict[SparkSession, list[str]] = {}
 _writes_lock = Lock()
+_keeper: ContextVar["Scratch | None"] = ContextVar("keeper", default=None)
 
 
 class Scratch:
@@ -40,7 +42,18 @@ class Scratch:
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` computed once into a table that outlasts the call, because a result still reads from it."""
-    return Scratch(rows.sparkSession).table(rows)
+    return (_keeper.get() or Scratch(rows.sparkSession)).table(rows)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove all that operators have ``stored`` within the block at its end. Their results must be saved by then."""
+    with Scratch(spark) as scratch:
+        outer = _keeper.set(scratch)
+        try:
+            yield
+        finally:
+            _keeper.reset(outer)
 
 
 @contextmanager

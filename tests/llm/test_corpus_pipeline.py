@@ -1,6 +1,14 @@
+from collections import Counter
+from itertools import batched
+from tempfile import mkdtemp
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from portalworks.llm import corpus
+from portalworks.llm import corpus, scratch
 from portalworks.llm.scratch import stored
+from portalworks.llm.tokenizing import tokenizer_file
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
 
@@ -26,12 +34,20 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = stored(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == source.dtypes
         assert {doc_id: row.text for doc_id, row in by_id(docs).items()} == texts, name
-    assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, str(tmp_path)).collect()} == set(clean)
+
+    pieces, tokenizer = Counter(), Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json", None)))
+    for row in corpus_pipeline.packing(spark, docs, str(tmp_path)).collect():
+        assert len(row.ids) <= 4 * 2048
+        pieces.update(zip(row.doc_ids, map(tuple, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)))))
+    encoded = {key: (*tokenizer.encode(text or "", add_special_tokens=False).ids, 0) for key, text in clean.items()}
+    assert pieces == Counter((doc_id, piece) for doc_id, ids in encoded.items() for piece in batched(ids, 2048))
 
 
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_all_stages_and_only_the_last_table_stays(spark, tmp_path, monkeypatch):
     write_corpus(spark, tmp_path, [], [], [])
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _: mkdtemp(prefix="scratch", dir=tmp_path))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list(tmp_path.glob("scratch*/*"))) == 1
 
 
 def test_too_many_ids_are_joined_and_not_broadcast(spark, monkeypatch, setting):
