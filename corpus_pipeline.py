@@ -14,8 +14,8 @@ from portalworks.llm.corpus import read_corpus_table
 from portalworks.llm.decontamination import drop_contaminated
 from portalworks.llm.exact_dedup import drop_exact_duplicates
 from portalworks.llm.near_dedup import drop_near_duplicates
-from portalworks.llm.queries import sequence_layout
-from portalworks.llm.scratch import stored
+from portalworks.llm.queries import training_sequences
+from portalworks.llm.scratch import Scratch, temporary_results
 from portalworks.llm.toxicity import drop_toxic, train_toxicity_model
 from portalworks.session import build_session
 
@@ -41,8 +41,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence."""
-    return sequence_layout(docs)
+    """Pack the documents' token ids into sequences."""
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -55,16 +55,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    All that a stage wrote is removed once the next is done, so only the sequences stay in the shared folder.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with earlier, temporary_results(spark):
+            latest = Scratch(spark)
+            docs = latest.table(stage(spark, docs, sf_dir))
+        earlier = latest
     return docs
 
 
 if __name__ == "__main__":
     arguments = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     arguments.add_argument("corpus", help="folder of the input tables")
-    arguments.add_argument("output", help="new Parquet folder for the layout of the sequences")
+    arguments.add_argument("output", help="new Parquet folder for the sequences")
     options = arguments.parse_args()
     run(build_session(), options.corpus).write.parquet(options.output)
