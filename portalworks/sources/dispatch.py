@@ -68,13 +68,16 @@ def _read_files(spark: SparkSession, resource: Resource, path: str, fields: Sequ
     largest = largest_file(spark, pattern)
     if kind == "jsonl":
         return read_json_lines(scan_lines(spark, pattern), fields)
-    needs_cutting = largest.size_bytes > LARGE_FILE_BYTES and (kind != "csv" or resource.quoted_line_breaks)
-    if needs_cutting and largest.files == 1 and not resource.multi and can_read_ranges(largest.path):
-        options = {"csv": {"trim_names": True}, "geojson": {"where": resource.where}}.get(kind, {})
+    shares_header = kind == "csv" and not resource.multi
+    can_be_cut = not shares_header or (resource.quoted_line_breaks and largest.files == 1)
+    if largest.size_bytes > LARGE_FILE_BYTES and can_be_cut and can_read_ranges(largest.path):
+        options = {"csv": {"trim_names": shares_header}, "geojson": {"where": resource.where}}.get(kind, {})
         settings = {"encoding": resource.encoding, "record_path": resource.record_path, "number": "_line"}
-        rows = read_large_files(spark, path, kind, fields, **settings, **options)
+        rows = read_large_files(spark, pattern, kind, fields, **settings, **options)
+        if resource.multi:
+            rows = matching_files(rows, [landed_path(resource)])
         return failing_on_files(rows.withColumnRenamed("path", "_file"), "_file", "_line")
-    if kind == "csv" and not resource.multi:
+    if shares_header:
         return scan_csv(spark, path, fields, resource.encoding, quoted_line_breaks=resource.quoted_line_breaks)
 
     files = landed_folder(spark, pattern, resource.encoding)
