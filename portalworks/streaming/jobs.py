@@ -26,6 +26,7 @@ from portalworks.sinks.loads import Bookmarks
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.csv_files import read_csv
+from portalworks.sources.deliveries import FILE
 from portalworks.sources.tables import read_table, stream_table
 from portalworks.streaming.dedupe import first_of_each_key, first_within_delay, stateful
 from portalworks.streaming.sinks import catch_up, start_load, upsert_by
@@ -36,9 +37,11 @@ def stream_configured_resources_load(
 ) -> DataFrame:
     """Load each configured resource whenever its file lands anew, and report the latest outcome of each."""
     resources, configs = ResourceStore(Store(spark, store_dir)), read_table(spark, data_dir, "job_configs")
+    # A batch may hold only some files of a paged or multi-file resource, so those are left to the batch load.
+    entries = derive(declared_resources(configs), reader=f"'{FILE}'")
 
     def load(_: Table, files: DataFrame, bookmarks: Bookmarks) -> None:
-        resources.load(declared_resources(configs), keep_last(files, ["path"], ["modified_at"]), as_of, bookmarks)
+        resources.load(entries, keep_last(files, ["path"], ["modified_at"]), as_of, bookmarks)
 
     start_load(stream_table(spark, data_dir, "landed_files"), resources.state, load).awaitTermination()
     return load_outcomes(resources.state.read())
