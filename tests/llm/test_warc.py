@@ -8,7 +8,13 @@ import pytest
 
 from portalworks.llm.queries import archived_pages
 from portalworks.llm.warc import page_index, read_records, write_pages, written_archives
-from portalworks.llm.warc_format import DamagedRecord, chunked_response, format_segments, parse_records, response_payload
+from portalworks.llm.warc_format import (
+    DamagedRecord,
+    chunked_response,
+    format_segments,
+    parse_records,
+    response_payload,
+)
 from tests.llm.support import by_id, prose, rows_by_sql
 
 PAGES = "page_id LONG, url STRING, html STRING, payload STRING, original_id STRING"
