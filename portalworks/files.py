@@ -45,10 +45,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a subfolder."""
-        return self._system.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -63,4 +63,5 @@ def parse_json(text: str, kind: str = "variant") -> str:
         return f"try_parse_json({read_json(text)})"
     document = f"""concat('{{"value":', {read_json(text)}, '}}')"""
     schema, options = literal(f"value {kind}, unfit STRING"), "map('columnNameOfCorruptRecord', 'unfit')"
-    return f"transform(array(from_json({document}, {schema}, {options})), it -> IF(it.unfit IS NULL, it.value, NULL))[0]"
+    parsed = f"from_json({document}, {schema}, {options})"
+    return f"transform(array({parsed}), it -> IF(it.unfit IS NULL, it.value, NULL))[0]"

@@ -66,9 +66,11 @@ def first_of_each_key(stream: DataFrame, key: Sequence[str], order: Sequence[str
     """Keep one row for each key, for ever: the first by ``order`` in the first batch that has the key."""
     batches = summarise(derive(stream, _batch=_BATCH_TIME), *key, _is_known="min(_batch) != max(_batch)")
     arrivals = derive(stream, _is_known="FALSE").unionByName(batches.where("_is_known"), allowMissingColumns=True)
-    return Deduplicated(
-        arrivals, lambda batch: keep_first(batch, key, ["NOT _is_known", *order]).where("NOT _is_known").drop("_is_known")
-    )
+
+    def fresh(batch: DataFrame) -> DataFrame:
+        return keep_first(batch, key, ["NOT _is_known", *order]).where("NOT _is_known").drop("_is_known")
+
+    return Deduplicated(arrivals, fresh)
 
 
 def first_within_delay(
