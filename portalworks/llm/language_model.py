@@ -78,8 +78,7 @@ def train_class_model(
 
         def bigrams(block: Block):
             # Every text ends in unit 0, which is thus also before the first word of each.
-            units = block.symbols[block.codes]
-            return tiling.pieces(np.roll(units, 1), units)
+            return tiling.pieces(block.symbols, block.codes)
 
         to_units = partial(by_ending, first_ending + np.arange(ending_units))
         pieces = blocks.map_blocks(own.unionByName(rare, True).drop("count"), to_units, bigrams, Tiling.PIECES)

@@ -27,7 +27,7 @@ from portalworks.llm.tasks import Columns, map_groups, map_partitions, map_slice
 PARTS_PER_SWEEP = 3
 _TILE = ("span", "shard", "other_span")
 _TOKENS_PER_SHARD = 1 << 19
-_BYTES_PER_TILE = 16 << 20
+_BYTES_PER_TILE, _TILES_PER_TASK, _MOST_TILES = 16 << 20, 12, 1 << 31
 # A unit's place in its shard, a side and a neighbour's place in its span take 32 bits together.
 _UNITS_PER_SPAN, _UNITS_PER_SHARD = 1 << 20, 1 << 11
 _HEADER = struct.Struct("<BQ")
@@ -45,27 +45,28 @@ class Tiling(NamedTuple):
     @classmethod
     def sized(cls, units: int, tokens: int) -> Self:
         width = min(units, _UNITS_PER_SPAN)
-        return cls(units, width, min(width, math.ceil(max(tokens / _TOKENS_PER_SHARD, width / _UNITS_PER_SHARD))))
+        wanted = math.ceil(max(tokens / _TOKENS_PER_SHARD, width / _UNITS_PER_SHARD))
+        return cls(units, width, min(wanted, width, _MOST_TILES // math.ceil(units / width) ** 2))
 
     @property
     def shape(self) -> tuple[int, int, int]:
         spans = math.ceil(self.units / self.width)
         return spans, self.shards, spans
 
-    def pieces(self, first: np.ndarray, second: np.ndarray) -> Columns:
-        """Some occurrences of bigrams, counted as followers and as predecessors, in one row for each tile."""
-        units, others = np.concatenate([first, second]), np.concatenate([second, first])
-        (spans, units), (other_spans, others) = np.divmod(units, self.width), np.divmod(others, self.width)
-        places, shards = np.divmod(units, self.shards)
-        cells = (2 * places + np.repeat([0, 1], len(first))) * self.width + others
-        tiles = pa.array(np.ravel_multi_index((spans, shards, other_spans), self.shape)).dictionary_encode()
-        keys, counts = np.unique(tiles.indices.to_numpy().astype(np.int64) << 32 | cells, return_counts=True)
+    def pieces(self, units: np.ndarray, codes: np.ndarray) -> Columns:
+        """The bigrams of the ring ``units[codes]``, as followers and as predecessors, in one row for each tile."""
+        spans, in_span = np.divmod(units, self.width)
+        places, shards = np.divmod(in_span, self.shards)
+        own = (np.ravel_multi_index((spans, shards, 0), self.shape) << 32 | 2 * places * self.width)[codes]
+        as_other = (spans << 32 | in_span)[codes]
+        both_sides = [own + np.roll(as_other, -1), own + self.width + np.roll(as_other, 1)]
+        keys, counts = np.unique(np.concatenate(both_sides), return_counts=True)
         # Nearly all counts fit a byte, and the others take several entries.
         entries = -(-counts // 255)
         keys, counts = np.repeat(keys, entries), np.minimum(255, np.repeat(counts, entries) - 255 * ranges(0, entries))
         offsets = runs(keys >> 32)
         return {
-            "tile": tiles.dictionary.take(keys[offsets[:-1]] >> 32),
+            "tile": keys[offsets[:-1]] >> 32,
             "cells": pack(keys.astype(np.uint32), offsets),
             "counts": pack(counts.astype(np.uint8), offsets),
         }
@@ -83,12 +84,12 @@ def exchange_classes(pieces: DataFrame, tiling: Tiling, n_classes: int, sweeps:
         tiles, spans, passed = own.table(_tiles(pieces, tiling)), own.table(_spans(classes, width)), []
         for step in range(steps + 1):
             with Scratch(spark) as turn:
-                contexts = turn.table(_class_contexts(tiles, spans, shards, n_classes))
+                part = (1 + step) % PARTS_PER_SWEEP
+                contexts = turn.table(_class_contexts(tiles, spans, tiling, n_classes, part))
                 totals = _summed_totals(contexts, n_classes)
                 passed.append((log_likelihood(totals), spans))
                 if step < steps:
-                    moved = _moved(contexts, totals, width, shards, (1 + step) % PARTS_PER_SWEEP)
-                    spans = own.table(_spans(moved, width))
+                    spans = own.table(_spans(_moved(contexts, totals, width, shards), width))
         likeliest = max(passed, key=lambda clustering: clustering[0])[1]
         return scratch.table(_unit_classes(likeliest, width).where(f"unit < {units}"))
 
@@ -100,23 +101,20 @@ def exchange(contexts: np.ndarray, classes: np.ndarray, totals: np.ndarray, move
     ``totals`` sums the contexts of each class over all units, not only these. Of classes that gain the
     same, the one with the smallest number wins. A unit without neighbours stays where it is.
     """
-    classes, totals, uses = classes.copy(), totals.T.copy(), totals.sum(axis=1)
-    terms = _x_log_x(totals)
-
-    def add(number: int, seen: np.ndarray, counts: np.ndarray) -> None:
-        totals[seen, number] = changed = totals[seen, number] + counts
-        terms[seen, number] = _x_log_x(changed)
-        uses[number] += counts.sum()
-
-    for unit in movers:
-        if len(seen := np.flatnonzero(contexts[unit])):
-            counts = contexts[unit, seen]
-            add(classes[unit], seen, -counts)
-            joined = totals[seen] + counts[:, None]
-            gains = (joined * np.log(joined) - terms[seen]).sum(axis=0)
-            gains -= _x_log_x(uses + counts.sum()) - _x_log_x(uses)
-            classes[unit] = 1 + gains[1:].argmax()
-            add(classes[unit], seen, counts)
+    # A last row for the size of each class, and a last column for that of each context.
+    classes, totals = classes.copy(), np.vstack([totals.T, totals.sum(axis=1)]).copy(order="C")
+    contexts, terms = np.column_stack([contexts[movers], contexts[movers].sum(axis=1)]), _x_log_x(totals)
+    for unit, context in zip(movers.tolist(), contexts):
+        seen, own = context.nonzero()[0], classes[unit]
+        counts, others, before = context[seen], totals[seen], terms[seen]
+        others[:, own] -= counts
+        before[:, own] = _x_log_x(others[:, own])
+        joined = others + counts[:, None]
+        after = joined * np.log(joined)
+        gains = after - before
+        if len(seen) and (best := 1 + (gains[:-1].sum(axis=0) - gains[-1])[1:].argmax()) != own:
+            totals[seen, own], terms[seen, own] = others[:, own], before[:, own]
+            totals[seen, best], terms[seen, best], classes[unit] = joined[:, best], after[:, best], best
     return classes
 
 
@@ -176,29 +174,34 @@ def _unit_classes(spans: DataFrame, width: int) -> DataFrame:
     return map_slices(spans, spread, "unit LONG, class INT", limit=1)
 
 
-def _class_contexts(tiles: DataFrame, spans: DataFrame, shards: int, n_classes: int) -> DataFrame:
-    """For each tile: its shard's ``classes``, the ``sums`` in the filled ``cells`` of the contexts, and ``totals``."""
+def _class_contexts(tiles: DataFrame, spans: DataFrame, tiling: Tiling, n_classes: int, part: int) -> DataFrame:
+    """For each tile: its shard's ``classes``, its ``totals``, and the ``sums`` in the filled ``cells`` of one part."""
 
     def sum_by_class(tile: pa.RecordBatch):
         sizes, others, counts, classes, other_classes = (
             _expanded(tile[name]) for name in ("sizes", "others", "counts", "classes", "other_classes")
         )
-        classes = classes[tile["shard"][0].as_py() :: shards]
-        places = np.repeat(np.arange(len(sizes)) * n_classes, sizes) + other_classes.take(others)
-        sums = np.bincount(places, counts, len(classes) * 2 * n_classes)
-        cells = np.flatnonzero(sums)
+        shard = tile["shard"][0].as_py()
+        classes, places = classes[shard :: tiling.shards], np.repeat(np.arange(len(sizes)) * n_classes, sizes)
+        places += other_classes.take(others)
+        sums = np.bincount(places, counts, len(classes) * 2 * n_classes).reshape(len(classes), -1)
+        totals = np.eye(n_classes)[classes].T @ sums
+        sums[(np.arange(len(classes)) + shard) % PARTS_PER_SWEEP != part] = 0
+        cells = np.flatnonzero(sums > 0)
         return {
             "span": tile["span"],
             "shard": tile["shard"],
             "classes": _compressed(classes),
             "cells": _compressed(cells),
-            "sums": _compressed(sums[cells]),
-            "totals": _compressed(_class_totals(sums.reshape(len(classes), -1), classes).ravel()),
+            "sums": _compressed(sums.take(cells)),
+            "totals": _compressed(totals.ravel()),
         }
 
     others = spans.selectExpr("span AS other_span", "classes AS other_classes")
+    described = tiles.join(spans, "span").join(others, "other_span")
+    tasks = max(tiles.sparkSession.sparkContext.defaultParallelism, math.prod(tiling.shape) // _TILES_PER_TASK + 1)
     schema = "span LONG, shard LONG, classes BINARY, cells BINARY, sums BINARY, totals BINARY"
-    return map_slices(tiles.join(spans, "span").join(others, "other_span"), sum_by_class, schema, limit=1)
+    return map_slices(described.coalesce(tasks), sum_by_class, schema, limit=1)
 
 
 def _summed_totals(contexts: DataFrame, n_classes: int) -> np.ndarray:
@@ -214,17 +217,16 @@ def _summed_totals(contexts: DataFrame, n_classes: int) -> np.ndarray:
     return np.bincount(summed["cell"].to_numpy(), summed["total"].to_numpy(), size).reshape(n_classes, -1)
 
 
-def _moved(contexts: DataFrame, totals: np.ndarray, width: int, shards: int, part: int) -> DataFrame:
-    """The ``class`` of each ``unit`` after one part of every shard has moved."""
+def _moved(contexts: DataFrame, totals: np.ndarray, width: int, shards: int) -> DataFrame:
+    """The ``class`` of each ``unit`` after those that have a context have moved."""
 
     def move(tiles: pa.Table):
         span, shard = tiles["span"][0].as_py(), tiles["shard"][0].as_py()
-        classes = _expanded(tiles["classes"][:1])
+        classes = _expanded(tiles["classes"][:1]).astype(np.int32)
         cells, sums = _expanded(tiles["cells"]), _expanded(tiles["sums"])
         summed = np.bincount(cells, sums, len(classes) * totals.shape[1]).reshape(len(classes), -1)
-        places = np.arange(len(classes))
-        units = span * width + places * shards + shard
-        movers = np.flatnonzero(((places + shard) % PARTS_PER_SWEEP == part) & (units > 0))
+        units = span * width + np.arange(len(classes)) * shards + shard
+        movers = np.flatnonzero(summed.any(axis=1) & (units > 0))
         return {"unit": units, "class": exchange(summed, classes, totals, movers)}
 
     return map_groups(contexts.drop("totals"), ["span", "shard"], move, "unit LONG, class INT")
@@ -232,24 +234,18 @@ def _moved(contexts: DataFrame, totals: np.ndarray, width: int, shards: int, par
 
 def _compressed(numbers: np.ndarray) -> pa.Array:
     """Natural numbers as one small binary value, because Spark holds many rows of a table in memory at once."""
-    narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
+    narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
     return pa.array([_HEADER.pack(narrow.itemsize, narrow.nbytes) + pa.compress(narrow, "zstd", asbytes=True)])
 
 
 def _expanded(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The numbers in all rows of a compressed column."""
+    """The numbers in all rows of a compressed column, in a type that may be as narrow as a byte."""
 
     def expand(value: bytes) -> np.ndarray:
         itemsize, size = _HEADER.unpack_from(value)
         return np.frombuffer(pa.decompress(value[_HEADER.size :], size, "zstd", asbytes=True), f"u{itemsize}")
 
-    return np.concatenate(list(map(expand, column.to_pylist())), dtype=np.int64)
-
-
-def _class_totals(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    totals = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(totals, classes, contexts)
-    return totals
+    return np.concatenate(list(map(expand, column.to_pylist())))
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
