@@ -1,22 +1,28 @@
 """Finding the documents that contain a passage of a benchmark, verbatim or slightly edited."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalworks.frames import summarise, union_all
-from portalworks.llm.arrays import offsets_of, ranges
+from portalworks.frames import derive, summarise, union_all
+from portalworks.llm.arrays import offsets_of, owners, ranges
 from portalworks.llm.corpus import document_texts, without_documents
 from portalworks.llm.passage_search import PassageIndex
+from portalworks.llm.passage_sieve import SAMPLES, PassageSieve, samples_of
 from portalworks.llm.scratch import Scratch, stored
-from portalworks.llm.tasks import map_slices
+from portalworks.llm.tasks import map_cogroups, map_slices, slices
 
 _MATCHES = "doc_id LONG, item_id LONG, passage INT, edits INT, start LONG, end LONG"
+_REGIONS = "block INT, doc_id LONG, offset LONG, ends_text BOOLEAN, text STRING"
+_STRETCHES_PER_SECTION = 20
 _SEARCHED_AT_ONCE = 1 << 19
 _SPACE = ord(" ")
 # The scripts before this code point, Thai, set their words apart by spaces.
@@ -31,6 +37,9 @@ class LeakCriteria:
     found wherever it starts. A shorter item is one passage, however short. A passage may differ from the
     text by ``error_rate`` insertions, deletions and substitutions a character. One of under ``exact_chars``
     may not differ at all, nor begin or end within a word.
+
+    The last three settings bound memory and change no result. A block and a scan's samples each make an
+    index of about 200 MB, for about 2 MB and 50 MB of benchmark text.
     """
 
     passage_chars: int = 100
@@ -38,31 +47,46 @@ class LeakCriteria:
     error_rate: float = 0.1
     q: int = 8
     passages_per_block: int = 40_000
+    samples_per_scan: int = 8_000_000
+    region_bytes_per_task: int = 16 << 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.error_rate < 0.5 and max(2, self.exact_chars) <= self.passage_chars and self.q > 0):
             raise ValueError(f"No search is possible with {self}.")
 
+    @property
+    def step(self) -> int:
+        """So many passages that follow each other share a number. The characters that hold them are a stretch."""
+        return self.passage_chars // 2
+
+    def budget(self, length: int) -> int:
+        """The edits that a passage of this length is allowed."""
+        return 0 if length < self.exact_chars else int(length * self.error_rate + 1e-9)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """One row for each document and ``passage`` of an item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     Passages that start within the same half of a passage's length share a number and a row.
     ``edits`` is their least edit distance, reached from ``start`` to ``end`` in code points of the
-    original text. No text is shuffled: the benchmark is indexed in blocks of about
-    ``passages_per_block``, and each block is broadcast to one scan of the documents.
+    original text. A benchmark of up to ``passages_per_block`` is indexed and broadcast, and no text is
+    shuffled. Of a larger one only a sieve is broadcast, and the short regions that pass it are sent to
+    the block that they may match. Either way the documents are scanned once for each ``samples_per_scan``.
     Texts without a letter or digit match nothing, documents without an id are left out,
     repeated documents and items count once, and an item without an id is reported as null.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
-    matches = [spark.createDataFrame([], _MATCHES)]
     with Scratch(spark) as scratch:
-        passages = scratch.table(_passages(benchmark, criteria).distinct())
-        blocks = math.ceil(passages.count() / criteria.passages_per_block)
-        for number in range(blocks):
-            if block := passages.where(F.pmod(F.hash("*"), F.lit(blocks)) == number).toArrow():
-                matches.append(_search(texts, block, criteria))
-    best = summarise(union_all(matches), "doc_id", "item_id", "passage", best="min(struct(edits, start, end))")
+        sections = scratch.table(_sections(benchmark, criteria).distinct())
+        blocks = math.ceil((sections.agg(F.sum("stretches")).first()[0] or 0) / criteria.passages_per_block)
+        if blocks == 0:
+            matches = spark.createDataFrame([], _MATCHES)
+        elif blocks == 1:
+            matches = _search_texts(texts, sections.toArrow(), criteria)
+        else:
+            sections = derive(sections, block=f"pmod(hash(item_id, passage, characters), {blocks})")
+            matches = _search_regions(_sifted(texts, sections, criteria, scratch), sections, criteria, scratch)
+    best = summarise(matches, "doc_id", "item_id", "passage", best="min(struct(edits, start, end))")
     return best.select("doc_id", "item_id", "passage", "best.*")
 
 
@@ -87,66 +111,176 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCrite
     return without_documents(docs, find_leaks(docs, benchmark, criteria))
 
 
-def _passages(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
-    """Each item in stretches that overlap so far that every passage lies whole in exactly one."""
-    length, step = criteria.passage_chars, criteria.passage_chars // 2
+class _Joined:
+    """Texts folded and joined into one run of ``characters``, with gaps between them that no alignment can bridge."""
+
+    def __init__(self, texts: list[str], gap: int) -> None:
+        self.lengths = np.array([len(text) for text in texts])
+        self._gap, self._starts = gap, offsets_of(self.lengths + gap)[:-1]
+        folded = _folded((" " * gap).join([*texts, ""]))
+        folded[ranges(self._starts + self.lengths, np.full(len(texts), gap))] = 0
+        self._origins = _significant(folded)
+        self.characters = folded[self._origins]
+
+    def parts(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The characters in bounded parts that overlap by a gap, each with its first place."""
+        for first in range(0, len(self.characters), _SEARCHED_AT_ONCE):
+            yield first, self.characters[first : first + _SEARCHED_AT_ONCE + self._gap]
+
+    def rows(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text at each place."""
+        return np.searchsorted(self._starts, self._origins[places], side="right") - 1
+
+    def spans(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The starts and ends in code points of the original texts."""
+        bounds = self._origins.take(starts, mode="clip"), self._origins.take(ends - 1, mode="clip") + 1
+        return [np.clip(bound - self._starts[rows], 0, self.lengths[rows]) for bound in bounds]
+
+
+class _Block:
+    """The full index of some sections."""
+
+    def __init__(self, sections: pa.Table, criteria: LeakCriteria) -> None:
+        cut = [_overlapping(characters, criteria.step, criteria) for characters in _characters_of(sections)]
+        sizes = list(map(len, cut))
+        self._item_ids = sections["item_id"].take(owners(offsets_of(sizes)))
+        self._numbers = ranges(sections["passage"].to_numpy(), sizes)
+        self._index = PassageIndex(
+            list(chain(*cut)), criteria.error_rate, criteria.q, criteria.passage_chars, criteria.exact_chars
+        )
+
+    def matches(self, batch: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+        """For each match in the texts, its row and the columns of ``_MATCHES``."""
+        joined = _Joined(batch["text"].to_pylist(), self._index.reach)
+        found = np.hstack([self._index.search(part) + [[0], [0], [first], [first]] for first, part in joined.parts()])
+        cuts_a_word = _within_word(joined.characters, found[2]) | _within_word(joined.characters, found[3])
+        stretch, edits, start, end = found[:, ~(self._index.is_exact[found[0]] & cuts_a_word)]
+        rows = joined.rows((start + end - 1) // 2)
+        # A space stands for a whole run of punctuation, which is no part of a match that begins there.
+        start, end = joined.spans(rows, start + (joined.characters.take(start, mode="clip") == _SPACE), end)
+        return rows, {
+            "doc_id": batch["doc_id"].take(rows),
+            "item_id": self._item_ids.take(stretch),
+            "passage": self._numbers[stretch],
+            "edits": edits,
+            "start": start,
+            "end": end,
+        }
+
+
+def _sections(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    """Each item in sections of a few ``stretches``, with the number of the first ``passage``."""
+    section_step = _STRETCHES_PER_SECTION * criteria.step
 
     def cut(batch: pa.RecordBatch):
-        columns = {"item_id": [], "passage": [], "characters": []}
+        columns = {"item_id": [], "passage": [], "stretches": [], "characters": []}
         for item in batch.to_pylist():
             folded = _folded(f" {item['text']} ")
             characters = folded[_significant(folded)][1:-1]
-            last = max(0, len(characters) - length)
-            starts = range(0, last + 1, step) if len(characters) else []
-            columns["item_id"] += [item["item_id"]] * len(starts)
-            columns["passage"] += range(len(starts))
-            columns["characters"] += [characters[start : start + step - 1 + length].tobytes() for start in starts]
+            for number, section in enumerate(_overlapping(characters, section_step, criteria)):
+                columns["item_id"].append(item["item_id"])
+                columns["passage"].append(number * _STRETCHES_PER_SECTION)
+                columns["stretches"].append(len(_overlapping(section, criteria.step, criteria)))
+                columns["characters"].append(section.tobytes())
         return columns
 
     items = benchmark.selectExpr("CAST(item_id AS LONG) AS item_id", "text").where("text IS NOT NULL")
-    return map_slices(items, cut, "item_id LONG, passage INT, characters BINARY")
+    return map_slices(items, cut, "item_id LONG, passage INT, stretches INT, characters BINARY")
+
+
+def _overlapping(characters: np.ndarray, step: int, criteria: LeakCriteria) -> list[np.ndarray]:
+    """Parts that begin ``step`` apart and overlap so far that every passage lies whole in exactly one."""
+    last = max(0, len(characters) - criteria.passage_chars)
+    starts = range(0, last + 1, step) if len(characters) else []
+    return [characters[start : start + step - 1 + criteria.passage_chars] for start in starts]
+
 
+def _characters_of(sections: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(characters, np.uint32) for characters in sections["characters"].to_pylist()]
 
-def _search(texts: DataFrame, block: pa.Table, criteria: LeakCriteria) -> DataFrame:
-    passages = [np.frombuffer(characters, np.uint32) for characters in block["characters"].to_pylist()]
-    index = PassageIndex(passages, criteria.error_rate, criteria.q, criteria.passage_chars, criteria.exact_chars)
-    shared = texts.sparkSession.sparkContext.broadcast((index, block.select(["item_id", "passage"])))
 
-    def search(batch: pa.RecordBatch):
-        index, names = shared.value
-        rows, passage, edits, start, end = _matches(batch["text"].to_pylist(), index)
+def _search_texts(texts: DataFrame, sections: pa.Table, criteria: LeakCriteria) -> DataFrame:
+    block = texts.sparkSession.sparkContext.broadcast(_Block(sections, criteria))
+    matches = stored(map_slices(texts, lambda batch: block.value.matches(batch)[1], _MATCHES))
+    block.destroy()
+    return matches
+
+
+def _sifted(texts: DataFrame, sections: DataFrame, criteria: LeakCriteria, scratch: Scratch) -> DataFrame:
+    """The ``_REGIONS`` of the texts that may hold a passage of each block."""
+
+    def sample(batch: pa.RecordBatch):
+        samples = []
+        for characters in _characters_of(batch):
+            window = min(len(characters), criteria.passage_chars)
+            samples.append(samples_of(characters, window, criteria.budget(window), criteria.q))
+        qs, least_hits, hashes = map(list, zip(*samples))
+        return {"block": batch["block"], "q": qs, "least_hits": least_hits, "hashes": hashes}
+
+    samples = scratch.table(map_slices(sections, sample, f"block INT, {SAMPLES}"))
+    scans = math.ceil(samples.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] / criteria.samples_per_scan)
+    shares = (samples.where(F.pmod(F.hash("*"), F.lit(scans)) == number).toArrow() for number in range(scans))
+    return union_all([_regions(texts, share, criteria, scratch) for share in shares if share])
+
+
+def _regions(texts: DataFrame, samples: pa.Table, criteria: LeakCriteria, scratch: Scratch) -> DataFrame:
+    """Each cell of the texts that has a candidate, between its two neighbours. A cell is longer than any band."""
+    budget = criteria.budget(criteria.passage_chars)
+    cell_chars = criteria.passage_chars + criteria.step + 2 * (budget + 1)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((PassageSieve(samples, criteria.passage_chars, budget), samples["block"].to_numpy()))
+
+    def sift(batch: pa.RecordBatch):
+        sieve, block_of = shared.value
+        originals = batch["text"].to_pylist()
+        joined, found = _Joined(originals, cell_chars), []
+        for first, part in joined.parts():
+            sections, places = sieve.candidates(part) + [[0], [first]]
+            found.append(np.unique([block_of[sections], joined.rows(places), places // cell_chars], axis=1))
+        blocks, rows, cells = np.hstack(found)
+        starts, ends = joined.spans(rows, (cells - 1) * cell_chars, (cells + 2) * cell_chars)
         return {
+            "block": blocks,
             "doc_id": batch["doc_id"].take(rows),
-            "item_id": names["item_id"].take(passage),
-            "passage": names["passage"].take(passage),
-            "edits": edits,
-            "start": start,
-            "end": end,
+            "offset": starts,
+            "ends_text": ends == joined.lengths[rows],
+            "text": [originals[row][start:end] for row, start, end in zip(rows, starts, ends)],
         }
 
-    matches = stored(map_slices(texts, search, _MATCHES))
+    regions = scratch.table(map_slices(texts, sift, _REGIONS))
     shared.destroy()
-    return matches
+    return regions
 
 
-def _matches(texts: list[str], index: PassageIndex) -> tuple[np.ndarray, ...]:
-    """Search texts as one, with gaps between them that no alignment can bridge."""
-    gap, lengths = index.reach, np.array([len(text) for text in texts])
-    starts = offsets_of(lengths + gap)[:-1]
-    folded = _folded((" " * gap).join([*texts, ""]))
-    folded[ranges(starts + lengths, np.full(len(texts), gap))] = 0
-    origins = _significant(folded)
-    characters, found = folded[origins], []
-    for first in range(0, len(characters), _SEARCHED_AT_ONCE):
-        found.append(index.search(characters[first : first + _SEARCHED_AT_ONCE + gap]) + [[0], [0], [first], [first]])
-    found = np.hstack(found)
-    cuts_a_word = _within_word(characters, found[2]) | _within_word(characters, found[3])
-    passage, edits, start, end = found[:, ~(index.is_exact[found[0]] & cuts_a_word)]
-    rows = np.searchsorted(starts, origins[(start + end - 1) // 2], side="right") - 1
-    # A space stands for a whole run of punctuation, which is no part of a match that begins there.
-    start += characters.take(start, mode="clip") == _SPACE
-    bounds = origins.take(start, mode="clip"), origins.take(end - 1, mode="clip") + 1
-    return rows, passage, edits, *(np.clip(bound - starts[rows], 0, lengths[rows]) for bound in bounds)
+def _search_regions(regions: DataFrame, sections: DataFrame, criteria: LeakCriteria, scratch: Scratch) -> DataFrame:
+    """Search each block's regions in as many tasks as their size calls for. Each task indexes the block anew."""
+
+    def search(own_regions: pa.Table, own_sections: pa.Table):
+        if not own_regions:
+            return {}
+        block = _Block(own_sections, criteria)
+        matches = pa.concat_tables(_inner_matches(block, batch) for batch in slices(own_regions.to_batches()))
+        return dict(zip(matches.column_names, matches.columns))
+
+    salts = f"int(ceil(sum(octet_length(text)) / {criteria.region_bytes_per_task}))"
+    sizes = scratch.table(summarise(regions, "block", salts=salts))
+    regions = derive(regions.join(sizes, "block"), salt="pmod(hash(doc_id, offset), salts)")
+    sections = sections.join(sizes, "block").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    tasks = sizes.agg(F.sum("salts")).first()[0] or 1
+    sides = (derive(side, task=f"block * {tasks}L + salt").drop("salts") for side in (regions, sections))
+    return stored(map_cogroups(*(side.repartition(tasks, "task") for side in sides), "task", search, _MATCHES))
+
+
+def _inner_matches(block: _Block, regions: pa.RecordBatch) -> pa.Table:
+    """The matches in regions, placed in their documents.
+
+    One that touches a cut is left out, since the cut may split a word. If it is real, another region holds it.
+    """
+    rows, found = block.matches(regions)
+    offsets, ends_text = (regions[name].to_numpy(zero_copy_only=False)[rows] for name in ("offset", "ends_text"))
+    lengths = pc.utf8_length(regions["text"]).to_numpy()[rows]
+    is_inner = ((found["start"] > 0) | (offsets == 0)) & ((found["end"] < lengths) | ends_text)
+    return pa.table(found | {bound: found[bound] + offsets for bound in ("start", "end")}).filter(is_inner)
 
 
 def _within_word(characters: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ aligned with the part that all windows share and then, unless that took too many
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -24,20 +25,23 @@ _FIRST_BAND = 1 << 20
 
 
 class GramTable:
-    """Where in the chosen passages each q-gram stands, by its hash."""
+    """In which passage, and where in it, each q-gram stands, by its hash."""
 
-    def __init__(self, characters: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, q: int) -> None:
-        sizes = lengths[chosen] - q + 1
-        passages, offsets = chosen[owners(offsets_of(sizes))], ranges(0, sizes)
-        hashes = gram_hashes(characters.ravel(), q)[passages * characters.shape[1] + offsets]
+    def __init__(self, hashes: np.ndarray, passages: np.ndarray, offsets: np.ndarray, q: int) -> None:
         order, bits = np.argsort(hashes), min(len(hashes).bit_length() + 3, _MOST_SLOT_BITS)
         self._q, self._shift, self._hashes = q, 64 - bits, hashes[order]
         self._passages, self._offsets = passages[order].astype(np.int32), offsets[order].astype(np.int32)
         slot_sizes = np.bincount((self._hashes >> self._shift).view(np.int64), minlength=1 << bits)
         self._filled, self._slots = slot_sizes > 0, offsets_of(slot_sizes).astype(np.int32)
 
-    def hits(self, text: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of each shared q-gram, for bounded stretches that overlap by ``reach``."""
+    @classmethod
+    def of_all_grams(cls, characters: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, q: int) -> Self:
+        sizes = lengths[chosen] - q + 1
+        passages, offsets = chosen[owners(offsets_of(sizes))], ranges(0, sizes)
+        return cls(gram_hashes(characters.ravel(), q)[passages * characters.shape[1] + offsets], passages, offsets, q)
+
+    def hits(self, text: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passage, diagonal and place of each shared q-gram, for bounded stretches that overlap by ``reach``."""
         hashes = gram_hashes(text, self._q)
         slots = (hashes >> self._shift).view(np.int64)
         positions = np.flatnonzero(self._filled[slots])
@@ -47,7 +51,8 @@ class GramTable:
             stretch = slice(start, np.searchsorted(positions, positions[end - 1] + reach))
             entries, at = ranges(firsts[stretch], sizes[stretch]), np.repeat(positions[stretch], sizes[stretch])
             same = self._hashes[entries] == hashes[at]
-            yield self._passages[entries[same]].astype(np.int64), at[same] - self._offsets[entries[same]]
+            entries, at = entries[same], at[same]
+            yield self._passages[entries].astype(np.int64), at - self._offsets[entries], at
 
 
 class PassageIndex:
@@ -69,7 +74,9 @@ class PassageIndex:
         # Shorter q-grams where the lemma would otherwise promise none.
         qs = np.minimum(q, self._windows // (self._budgets + 1))
         self._least_hits = self._windows + 1 - qs * (self._budgets + 1)
-        self._tables = [GramTable(self._characters, self.lengths, np.flatnonzero(qs == n), n) for n in set(qs.tolist())]
+        self._tables = [
+            GramTable.of_all_grams(self._characters, self.lengths, np.flatnonzero(qs == n), n) for n in set(qs.tolist())
+        ]
         self._band = 2 * (int(self._budgets.max()) + 1)
         self.reach = int(self.lengths.max()) + self._band
 
@@ -95,7 +102,7 @@ class PassageIndex:
         """The passage and lowest diagonal of each band that meets the lemma's bound."""
         retained = [np.empty(0, np.int64)]
         for table in self._tables:
-            for passages, diagonals in table.hits(text, self.reach):
+            for passages, diagonals, _ in table.hits(text, self.reach):
                 upper = passages << 32 | (diagonals // (self._budgets[passages] + 1) + _FIRST_BAND)
                 bands, hits = np.unique(np.concatenate([upper, upper - 1]), return_counts=True)
                 retained.append(bands[hits >= self._least_hits[bands >> 32]])

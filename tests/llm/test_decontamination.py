@@ -2,12 +2,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from portalworks.llm import passage_search
+from portalworks.llm import decontamination, passage_search
 from portalworks.llm.decontamination import LeakCriteria, contamination, drop_contaminated, find_leaks
 from portalworks.llm.passage_search import PassageIndex
+from portalworks.llm.passage_sieve import PassageSieve, samples_of
 from portalworks.llm.queries import benchmark_leaks
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
@@ -96,7 +98,8 @@ def test_short_items_are_found_whole_and_the_longest_then_first_item_is_named(sp
     ]
 
 
-def test_all_leaks_agree_with_full_alignments_of_all_windows(spark):
+@pytest.mark.parametrize("passages_per_block", [1000, 2])
+def test_all_leaks_agree_with_full_alignments_of_all_windows(spark, passages_per_block):
     def folded(text):
         return re.sub("[ ,]+", " ", text.lower())
 
@@ -114,7 +117,7 @@ def test_all_leaks_agree_with_full_alignments_of_all_windows(spark):
             windows = [item[start : start + 40] for start in range(max(1, len(item) - 39))]
             if (edits := min(least_edits(window, folded(texts[doc_id])) for window in windows)) <= len(windows[0]) / 10:
                 expected[doc_id, item_id] = edits
-    criteria = LeakCriteria(passage_chars=40, exact_chars=10)
+    criteria = LeakCriteria(passage_chars=40, exact_chars=10, passages_per_block=passages_per_block)
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items.items()), criteria)
     assert {row[:2]: row[2] for row in leaks.groupBy("doc_id", "item_id").min("edits").collect()} == expected
     assert 5 < len(expected) < len(texts)
@@ -133,6 +136,62 @@ def test_no_window_of_a_passage_is_lost():
         assert min(edits, default=None) == (least if least <= 2 else None)
 
 
+@pytest.mark.parametrize("window, error_rate", [(20, 0.1), (30, 0.3), (12, 0.0)])
+def test_the_sieve_loses_no_window(monkeypatch, window, error_rate):
+    monkeypatch.setattr(passage_search, "_MOST_HITS", 5)
+    chance, matches = random.Random(window), 0
+    for _ in range(200):
+        section = chance.choices(range(1, 20), k=chance.randint(1, 45))
+        length = min(window, len(section))
+        budget = int(length * error_rate)
+        text = section[chance.randint(0, len(section) - length) :][:length]
+        for _ in range(chance.randint(budget, budget + 2)):
+            place = chance.randint(0, len(text))
+            text[place : place + chance.randint(0, 1)] = [20] * chance.randint(0, 1)
+        windows = (section[start : start + length] for start in range(len(section) - length + 1))
+        if any(least_edits(passage, text) <= budget for passage in windows):
+            samples = dict(zip(("q", "least_hits", "hashes"), samples_of(np.array(section), length, budget, 8)))
+            sieve = PassageSieve(pa.Table.from_pylist([samples]), window, int(window * error_rate))
+            assert sieve.candidates(np.array([21] * chance.randint(0, 9) + text, np.uint32)).size
+            matches += 1
+    assert matches > 50
+
+
+def test_a_benchmark_of_many_blocks_gives_the_same_leaks_from_one_scan(spark, monkeypatch):
+    chance = random.Random(6)
+    items = [(n, prose(100 + n, chance.choice([7, 30, 400]))) for n in range(12)] + [(None, "Peru"), (12, "秘鲁的首都")]
+    # Regions that are cut within these long words seem to begin or end with a short item.
+    texts = {100: "".join(f"Peru {'peru' * n} " for n in range(60, 120)), 101: "perux" * 200}
+    texts |= {102: "请问秘鲁的首都在哪", 103: None}
+    for doc_id in range(60):
+        item = chance.choice(items)[1]
+        # Corrupted for the test.
+        leak = list(item[chance.randint(0, max(0, len(item) - 150)) :][:300])
+        for _ in range(chance.randint(0, len(leak) // 7)):
+            place = chance.randrange(len(leak))
+            leak[place : place + chance.randint(0, 1)] = chance.choices("xA, ", k=chance.randint(0, 1))
+        before, after = (prose(doc_id + seed, chance.choice([0, 3000])) for seed in (200, 300))
+        texts[doc_id] = f"{before} {''.join(leak)} {after}".strip()
+    docs, table = documents(spark, texts), benchmark(spark, items)
+    expected = set(find_leaks(docs, table).collect())
+    assert len({row.doc_id for row in expected}) > 40
+
+    sift, sent = decontamination._regions, []
+
+    def measured(*arguments):
+        regions = sift(*arguments)
+        sent.append(regions.selectExpr("sum(length(text))").first()[0])
+        return regions
+
+    monkeypatch.setattr(decontamination, "_regions", measured)
+    assert set(find_leaks(docs, table, LeakCriteria(passages_per_block=40)).collect()) == expected
+    assert len(sent) == 1 and sent[0] < sum(len(text or "") for text in texts.values()) / 5
+    cramped = LeakCriteria(passages_per_block=60, samples_per_scan=600, region_bytes_per_task=20_000)
+    assert set(find_leaks(docs, table, cramped).collect()) == expected
+    assert len(sent) > 2
+    assert find_leaks(documents(spark, []), table, cramped).collect() == []
+
+
 def test_clean_documents_stay_and_empty_tables_are_fine(spark):
     docs = documents(spark, with_odd_rows(TEXTS))
     assert set(by_id(drop_contaminated(docs, benchmark(spark, [(None, ITEMS[1])])))) == {13, 14, 15, 16, 17}
