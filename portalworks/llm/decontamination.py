@@ -39,7 +39,7 @@ class LeakCriteria:
     may not differ at all, nor begin or end within a word.
 
     The last three settings bound memory and change no result. A block and a scan's samples each make an
-    index of about 200 MB, for about 2 MB and 50 MB of benchmark text.
+    index of about 200 MB, for about 2 MB and 40 MB of benchmark text.
     """
 
     passage_chars: int = 100
@@ -47,7 +47,7 @@ class LeakCriteria:
     error_rate: float = 0.1
     q: int = 8
     passages_per_block: int = 40_000
-    samples_per_scan: int = 8_000_000
+    samples_per_scan: int = 6_000_000
     region_bytes_per_task: int = 16 << 20
 
     def __post_init__(self) -> None:
@@ -214,11 +214,10 @@ def _sifted(texts: DataFrame, sections: DataFrame, criteria: LeakCriteria, scrat
         for characters in _characters_of(batch):
             window = min(len(characters), criteria.passage_chars)
             samples.append(samples_of(characters, window, criteria.budget(window), criteria.q))
-        qs, least_hits, hashes = map(list, zip(*samples))
-        return {"block": batch["block"], "q": qs, "least_hits": least_hits, "hashes": hashes}
+        return {"block": batch["block"]} | {name: [row[name] for row in samples] for name in samples[0]}
 
     samples = scratch.table(map_slices(sections, sample, f"block INT, {SAMPLES}"))
-    scans = math.ceil(samples.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] / criteria.samples_per_scan)
+    scans = math.ceil(samples.agg(F.sum(F.octet_length("samples") / 8)).first()[0] / criteria.samples_per_scan)
     shares = (samples.where(F.pmod(F.hash("*"), F.lit(scans)) == number).toArrow() for number in range(scans))
     return union_all([_regions(texts, share, criteria, scratch) for share in shares if share])
 

@@ -29,7 +29,7 @@ class GramTable:
 
     def __init__(self, hashes: np.ndarray, passages: np.ndarray, offsets: np.ndarray, q: int) -> None:
         order, bits = np.argsort(hashes), min(len(hashes).bit_length() + 3, _MOST_SLOT_BITS)
-        self._q, self._shift, self._hashes = q, 64 - bits, hashes[order]
+        self.q, self._shift, self._hashes = q, 64 - bits, hashes[order]
         self._passages, self._offsets = passages[order].astype(np.int32), offsets[order].astype(np.int32)
         slot_sizes = np.bincount((self._hashes >> self._shift).view(np.int64), minlength=1 << bits)
         self._filled, self._slots = slot_sizes > 0, offsets_of(slot_sizes).astype(np.int32)
@@ -42,7 +42,7 @@ class GramTable:
 
     def hits(self, text: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The passage, diagonal and place of each shared q-gram, for bounded stretches that overlap by ``reach``."""
-        hashes = gram_hashes(text, self._q)
+        hashes = gram_hashes(text, self.q)
         slots = (hashes >> self._shift).view(np.int64)
         positions = np.flatnonzero(self._filled[slots])
         firsts = self._slots[slots[positions]]

@@ -1,8 +1,9 @@
 """A small index of a whole benchmark that says where in a text a passage may lie, and loses none.
 
-It holds only the q-grams that tile an item without overlap, its q-samples. An edit spoils at most one of them,
-so a window of ``n`` samples keeps ``n - k`` under ``k`` edits, close together and within one band of
-diagonals (Sutinen and Tarhio, 1995).
+It looks up only the q-grams that tile an item without overlap, its q-samples. An edit spoils at most one of
+them, so a window of ``n`` samples keeps ``n - k`` under ``k`` edits, close together and within one band of
+diagonals (Sutinen and Tarhio, 1995). A common phrase has as many. So around such samples, grams of half the
+length, which take a byte each, must also meet the bound of the q-gram lemma.
 """
 
 import numpy as np
@@ -11,45 +12,85 @@ import pyarrow as pa
 from portalworks.llm.arrays import gram_hashes, owners, ranges, unpack
 from portalworks.llm.passage_search import GramTable
 
-SAMPLES = "q INT, least_hits INT, hashes BINARY"
-# One or two shared samples are often no more than a common phrase.
-_TELLING_HITS = 3
+SAMPLES = "q INT, least_samples INT, samples BINARY, least_grams INT, grams BINARY"
+_TELLING_SAMPLES = 3
+_COUNTED_AT_ONCE = 1 << 12
 
 
-def samples_of(characters: np.ndarray, window: int, budget: int, longest_q: int) -> tuple[int, int, bytes]:
+def samples_of(characters: np.ndarray, window: int, budget: int, longest_q: int) -> dict[str, int | bytes]:
     """The ``SAMPLES`` of a section, as long as can be, of which any ``window`` keeps enough under ``budget`` edits."""
     for q in range(min(longest_q, window), 0, -1):
         whole_samples = (window if window == len(characters) else window - q + 1) // q
-        if whole_samples - budget >= min(_TELLING_HITS, budget + 1):
+        if whole_samples - budget >= min(_TELLING_SAMPLES, budget + 1):
             break
-    return q, whole_samples - budget, gram_hashes(characters, q)[::q].tobytes()
+    return {
+        "q": q,
+        "least_samples": whole_samples - budget,
+        "samples": gram_hashes(characters, q)[::q].tobytes(),
+        "least_grams": window + 1 - _half(q) * (budget + 1),
+        "grams": _short_grams(characters, q).tobytes(),
+    }
 
 
 class PassageSieve:
     """The ``SAMPLES`` of many sections, for windows of at most ``window`` characters and ``budget`` edits."""
 
-    def __init__(self, samples: pa.Table, window: int, budget: int) -> None:
-        hashes, offsets = unpack(samples["hashes"], np.uint64)
-        sections = owners(offsets).astype(np.int32)
-        qs = samples["q"].to_numpy()[sections]
+    def __init__(self, sections: pa.Table, window: int, budget: int) -> None:
+        hashes, offsets = unpack(sections["samples"], np.uint64)
+        numbers = owners(offsets).astype(np.int32)
+        qs = sections["q"].to_numpy()[numbers]
         places = ranges(0, np.diff(offsets)).astype(np.int32) * qs
         self._tables = [
-            GramTable(hashes[qs == q], sections[qs == q], places[qs == q], q) for q in np.unique(qs).tolist()
+            GramTable(hashes[qs == q], numbers[qs == q], places[qs == q], q) for q in np.unique(qs).tolist()
         ]
-        self._least_hits = samples["least_hits"].to_numpy()
-        self._window, self._half_band, self._span = window, budget + 1, int(places.max()) + window + 1
+        self._grams, self._first_grams = unpack(sections["grams"])
+        self._least_samples = sections["least_samples"].to_numpy()
+        self._least_grams = sections["least_grams"].to_numpy()
+        self._window, self._budget, self._span = window, budget, int(places.max()) + window + 1
 
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """The rows section and place in the text. Every match of a section holds one of its places."""
-        found, bands = [np.empty((2, 0), np.int64)], (len(text) + self._span) // self._half_band + 2
+        found = [np.empty((2, 0), np.int64)]
         for table in self._tables:
-            for sections, diagonals, places in table.hits(text, self._window + self._half_band):
-                upper = sections * bands + (diagonals + self._span) // self._half_band + 1
-                # Hits in the order of their band and then of their sample. Bands lie over a window apart.
-                keys = np.concatenate([upper, upper - 1]) * self._span + np.tile(places - diagonals, 2)
-                order = np.argsort(keys)
-                keys, hits = keys[order], order % max(1, len(places))
-                lasts = np.arange(len(keys)) + self._least_hits[sections[hits]] - 1
-                hits = hits[(lasts < len(keys)) & (keys.take(lasts, mode="clip") - keys < self._window)]
-                found.append(np.stack([sections[hits], places[hits]]))
+            grams = _short_grams(text, table.q)
+            for sections, diagonals, places in table.hits(text, self._window + self._budget):
+                offsets = places - diagonals
+                leaders = self._leaders(sections, diagonals, offsets, len(text))
+                for first in range(0, len(leaders), _COUNTED_AT_ONCE):
+                    some = leaders[first : first + _COUNTED_AT_ONCE]
+                    some = some[self._have_enough_grams(grams, sections[some], offsets[some], places[some])]
+                    found.append(np.stack([sections[some], places[some]]))
         return np.hstack(found)
+
+    def _leaders(self, sections: np.ndarray, diagonals: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+        """The numbers of the hits that enough others follow, within a window and in one band."""
+        half_band = self._budget + 1
+        upper = sections * ((length + self._span) // half_band + 2) + (diagonals + self._span) // half_band + 1
+        # Hits in the order of their band and then of their sample. Bands lie over a window apart.
+        keys = np.concatenate([upper, upper - 1]) * self._span + np.tile(offsets, 2)
+        order = np.argsort(keys)
+        keys, hits = keys[order], order % max(1, len(offsets))
+        lasts = np.arange(len(keys)) + self._least_samples[sections][hits] - 1
+        return np.unique(hits[(lasts < len(keys)) & (keys.take(lasts, mode="clip") - keys < self._window)])
+
+    def _have_enough_grams(
+        self, grams: np.ndarray, sections: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Whether a window around each hit meets the lemma's bound on the diagonals that edits can reach from it."""
+        window, reach = self._window, self._window + self._budget
+        wanted = self._grams.take(self._first_grams[sections] + offsets + np.c_[-window:window], mode="clip")
+        seen = grams.take(places + np.c_[-reach:reach], mode="clip")
+        is_shared = np.zeros(wanted.shape, bool)
+        for lane in range(2 * self._budget + 1):
+            is_shared |= wanted == seen[lane : lane + 2 * window]
+        shared = is_shared.cumsum(axis=0, dtype=np.int32)
+        return (shared[window:] - shared[:window]).max(axis=0) >= self._least_grams[sections]
+
+
+def _half(q: int) -> int:
+    return (q + 1) // 2
+
+
+def _short_grams(characters: np.ndarray, q: int) -> np.ndarray:
+    """A byte for the gram at each place. Grams that collide only count as shared, which loses no match."""
+    return gram_hashes(characters, _half(q)).astype(np.uint8)

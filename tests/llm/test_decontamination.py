@@ -150,13 +150,20 @@ def test_the_sieve_loses_no_window(monkeypatch, window, error_rate):
             text[place : place + chance.randint(0, 1)] = [20] * chance.randint(0, 1)
         windows = (section[start : start + length] for start in range(len(section) - length + 1))
         if any(least_edits(passage, text) <= budget for passage in windows):
-            samples = dict(zip(("q", "least_hits", "hashes"), samples_of(np.array(section), length, budget, 8)))
+            samples = samples_of(np.array(section), length, budget, 8)
             sieve = PassageSieve(pa.Table.from_pylist([samples]), window, int(window * error_rate))
             assert sieve.candidates(np.array([21] * chance.randint(0, 9) + text, np.uint32)).size
             matches += 1
     assert matches > 50
 
 
+def test_a_shared_phrase_does_not_pass_the_sieve():
+    item, other = (np.array(list(map(ord, prose(seed, 150))), np.uint32) for seed in (1, 2))
+    sieve = PassageSieve(pa.Table.from_pylist([samples_of(item, 100, 10, 8)]), 100, 10)
+    phrase, passage = (np.concatenate([other, item[200 : 200 + length], other]) for length in (35, 100))
+    assert not sieve.candidates(phrase).size and sieve.candidates(passage).size
+
+
 def test_a_benchmark_of_many_blocks_gives_the_same_leaks_from_one_scan(spark, monkeypatch):
     chance = random.Random(6)
     items = [(n, prose(100 + n, chance.choice([7, 30, 400]))) for n in range(12)] + [(None, "Peru"), (12, "秘鲁的首都")]
