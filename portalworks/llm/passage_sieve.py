@@ -15,6 +15,8 @@ from portalworks.llm.passage_search import GramTable
 SAMPLES = "q INT, least_samples INT, samples BINARY, least_grams INT, grams BINARY"
 _TELLING_SAMPLES = 3
 _COUNTED_AT_ONCE = 1 << 12
+# A prime, so that the bands of different sections seldom line up.
+_COUNTERS = 4_194_301
 
 
 def samples_of(characters: np.ndarray, window: int, budget: int, longest_q: int) -> dict[str, int | bytes]:
@@ -66,11 +68,15 @@ class PassageSieve:
         """The numbers of the hits that enough others follow, within a window and in one band."""
         half_band = self._budget + 1
         upper = sections * ((length + self._span) // half_band + 2) + (diagonals + self._span) // half_band + 1
+        # Most hits are alone in their band. Counters that bands share can only overcount, and spare those the sort.
+        least, counter = self._least_samples[sections], upper % _COUNTERS
+        counts = np.bincount(counter, minlength=_COUNTERS)
+        hits = np.flatnonzero(counts[counter] + counts.take([counter - 1, counter + 1], mode="wrap").max(0) >= least)
         # Hits in the order of their band and then of their sample. Bands lie over a window apart.
-        keys = np.concatenate([upper, upper - 1]) * self._span + np.tile(offsets, 2)
+        keys = np.concatenate([upper[hits], upper[hits] - 1]) * self._span + np.tile(offsets[hits], 2)
         order = np.argsort(keys)
-        keys, hits = keys[order], order % max(1, len(offsets))
-        lasts = np.arange(len(keys)) + self._least_samples[sections][hits] - 1
+        keys, hits = keys[order], np.tile(hits, 2)[order]
+        lasts = np.arange(len(keys)) + least[hits] - 1
         return np.unique(hits[(lasts < len(keys)) & (keys.take(lasts, mode="clip") - keys < self._window)])
 
     def _have_enough_grams(
