@@ -139,8 +139,8 @@ class Table:
         return [BUCKET, *self.partition_by] if self.buckets else list(self.partition_by)
 
     def in_buckets(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``BUCKET``, all of one bucket in one task."""
-        return derive(rows, **{BUCKET: key_bucket(self.key, self.buckets)}).repartition(BUCKET)
+        """The rows with their ``BUCKET``. Each bucket has a task of its own, whatever the session's shuffle setting."""
+        return derive(rows, **{BUCKET: key_bucket(self.key, self.buckets)}).repartitionById(self.buckets, BUCKET)
 
     def version(self, number: int) -> Version:
         stored = json.loads(self.folder.read_text(_version_file(number)))

@@ -173,6 +173,12 @@ def test_an_upsert_reads_and_writes_only_the_bucket_of_a_changed_key(spark, stor
     assert upsert(table, changed).action == "unchanged" and data_files(table) == files
 
 
+def test_each_bucket_has_a_task_of_its_own(spark, store):
+    rows = store.table("wide", key=["id"], buckets=32).in_buckets(spark.range(1000))
+    placed = rows.selectExpr("_bucket", "spark_partition_id()").collect()
+    assert set(map(tuple, placed)) == {(bucket, bucket) for bucket in range(32)}
+
+
 def test_buckets_multiply_as_a_table_grows_and_survive_compacting(spark, store, monkeypatch):
     monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 10)
     table = store.table("t", key=["id"])
