@@ -29,6 +29,8 @@ TABLE_KEY = ("package", "resource_no")
 FORMATS = ("csv", "json")
 EXPORTED = "exported"
 BYTES_PER_FILE = 32 << 20
+# On a mounted folder, Hadoop would otherwise put a hidden checksum file beside each file of a download.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def _csv_line(cells: str) -> str:
@@ -142,7 +144,7 @@ class Downloads:
             # Spark would sort anew, by folder alone, if the folder's column could be null.
             dealt = derive(headings.union(lines), download="coalesce(download, '')").repartitionById(tasks, "task")
             ordered = dealt.sortWithinPartitions("download", "is_record").select("download", "line")
-            ordered.write.partitionBy("download").text(f"{run}/{name}")
+            ordered.write.options(**_NO_SIDE_FILES).partitionBy("download").text(f"{run}/{name}")
 
         in_parallel(self.spark, *(partial(write, name, *_LINES[name]) for name in FORMATS))
         return summarise(rows, "download", written="count(cells)")

@@ -80,6 +80,7 @@ def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, stor
     files = csv_files(entry.first())
     assert len(files) > 8 and all(lines.count(["n"]) == 1 and lines[0] == ["n"] for lines in files)
     assert sum(len(lines) - 1 for lines in files) == entry.first().csv_rows == 3000
+    assert len(list(Path(entry.first().csv_location).iterdir())) == len(files)
 
 
 def test_all_sample_records_are_found_in_both_formats(spark, data_dir):
