@@ -9,7 +9,7 @@ in the end are shuffled and compared by value.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, types
 
 from portalworks.fields import declared_type
 from portalworks.frames import derive, report_rows, select_as, summarise
@@ -60,8 +60,8 @@ class Comparison:
 def compare_tables(stored: DataFrame, incoming: DataFrame) -> Comparison:
     """Compare any two tables by their column names, their sizes and then their rows, repeats included.
 
-    The order of rows and columns doesn't matter, and null equals only null. A column that is nested
-    or has changed its type is compared as text. Both tables must give the same rows at every scan.
+    The order of rows, columns and map entries doesn't matter, and null equals only null. A column that is
+    nested or has changed its type is compared as text. Both tables must give the same rows at every scan.
     """
     old, new = dict(stored.dtypes), dict(incoming.dtypes)
     shared = [name for name in new if name in old]
@@ -90,18 +90,27 @@ def row_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def keyed_diff(old: DataFrame, new: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The keys that were added, removed or changed, with ``change`` and ``changed_columns``.
 
-    A key that repeats on one side stands for its row with the greatest value in the column
-    ``order``, which is not compared itself. This is a single aggregation.
+    A key that repeats on one side stands for its row with the greatest value in the column ``order``,
+    which is not compared itself. Keys are first compared by a digest of that row, so only the rows of
+    keys that differ are shuffled whole. Both tables must give the same rows at every scan.
     """
     compared = [name for name in new.columns if name not in (*key, order)]
 
-    def latest(sign: int) -> str:
-        return f"max_by(struct({name_list(compared)}), IF(_sign = {sign}, struct({quoted(order)}), NULL))"
-
+    def unequal(rows: DataFrame, value: str) -> DataFrame:
+        # The digest settles a tie in the order, the same way in both comparisons.
+        latest = {
+            side: f"max_by({value}, IF(_sign = {sign}, struct({quoted(order)}, _digest), NULL))"
+            for side, sign in (("_old", -1), ("_new", 1))
+        }
+        return summarise(rows, *key, **latest).where("NOT _old <=> _new")
+
+    signed = _signed(old, new)
+    bucket, digest = (seeded_hash((signed.schema[name] for name in names), 0) for names in (key, compared))
+    rows = derive(signed, _bucket=bucket, _digest=digest)
+    changed, found = measured_checkpoint(select_as(unequal(rows, "_digest"), _bucket=bucket), keys="count(*)")
     differing = ", ".join(f"IF(_old.{quoted(c)} <=> _new.{quoted(c)}, NULL, {literal(c)})" for c in compared)
-    pairs = summarise(_signed(old, new), *key, _old=latest(-1), _new=latest(1))
     return select_as(
-        pairs.where("NOT _old <=> _new"),
+        unequal(_in_buckets(rows, changed, found["keys"]), f"struct({name_list(compared)})"),
         *map(quoted, key),
         change="CASE WHEN _old IS NULL THEN 'added' WHEN _new IS NULL THEN 'removed' ELSE 'changed' END",
         changed_columns=f"IF(_old IS NULL OR _new IS NULL, NULL, concat_ws(',', array({differing})))",
@@ -115,12 +124,29 @@ def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
 def _comparable(rows: DataFrame, names: Sequence[str], retyped: Sequence[str]) -> DataFrame:
     def value(name: str) -> str:
         if declared_type(rows.schema[name].dataType) == "json":
-            return f"to_json({quoted(name)})"
+            return f"to_json({_in_key_order(quoted(name), rows.schema[name].dataType)})"
         return f"CAST({quoted(name)} AS STRING)" if name in retyped else quoted(name)
 
     return select_as(rows, **{f"{name}_value" if name.lower() in _TAKEN_NAMES else name: value(name) for name in names})
 
 
+def _in_key_order(value: str, kind: types.DataType) -> str:
+    """A value with the entries of its maps, at any depth, sorted by key."""
+    if isinstance(kind, types.MapType):
+        entries = f"map_entries(transform_values({value}, (key, it) -> {_in_key_order('it', kind.valueType)}))"
+        return f"map_from_entries(array_sort({entries}, (a, b) -> int(a.key > b.key) - int(a.key < b.key)))"
+    if isinstance(kind, types.ArrayType):
+        return f"transform({value}, it -> {_in_key_order('it', kind.elementType)})"
+    if isinstance(kind, types.StructType):
+        members = (f"{literal(f.name)}, {_in_key_order(f'{value}.{quoted(f.name)}', f.dataType)}" for f in kind)
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    return value
+
+
+def _in_buckets(rows: DataFrame, buckets: DataFrame, count: int) -> DataFrame:
+    return narrowed_to(rows, buckets, ["_bucket"], (count, count * _BUCKET_BYTES))
+
+
 def _in_differing_buckets(signed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The rows that may differ. Also, from the top level: both sides' sizes, and the number of differing buckets."""
     columns = [column for column in signed.schema if column.name != "_sign"]
@@ -143,8 +169,7 @@ def _in_differing_buckets(signed: DataFrame) -> tuple[DataFrame, dict[str, int]]
         levels.append(found)
         if not found["buckets"]:
             return signed.limit(0), levels[0]
-        measured = found["buckets"], found["buckets"] * _BUCKET_BYTES
-        rows = narrowed_to(rows, buckets.where("differs"), ["_bucket"], measured)
+        rows = _in_buckets(rows, buckets.where("differs"), found["buckets"])
         if found["suspects"] <= max(FEW_ROWS, FEW_ROWS_PER_BUCKET * found["buckets"]):
             break
     return rows.drop("_bucket"), levels[0]

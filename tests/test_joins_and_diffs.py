@@ -6,7 +6,7 @@ import pytest
 
 from portalworks.frames import summarise
 from portalworks.operators import diff, joins
-from portalworks.operators.diff import compare_tables
+from portalworks.operators.diff import compare_tables, keyed_diff
 from portalworks.operators.joins import join_narrowly, join_on_grid, narrowed_to
 from tests.support import frame, values
 
@@ -65,17 +65,47 @@ def test_order_is_no_difference_but_size_is_even_without_shared_columns(spark):
     assert values(compare_tables(rows, spark.range(2)).rows) == [(3, 2)]
 
 
-@pytest.mark.parametrize(("few_rows", "most_compared"), [(100_000, 20_000), (0, 3)])
-def test_only_the_rows_of_differing_buckets_are_compared(spark, monkeypatch, few_rows, most_compared):
-    monkeypatch.setattr(diff, "LEVEL_BITS", (4, 64))
-    monkeypatch.setattr(diff, "FEW_ROWS", few_rows)
-    grouped = {}
+def test_the_order_of_map_entries_is_no_difference_at_any_depth(spark):
+    def table(entries):
+        return spark.sql(f"SELECT map({entries}) it, array(named_struct('a.b', map(1, map({entries}))), NULL) deep")
+
+    stored = table("'x', 1, 'y', NULL")
+    assert not compare_tables(stored, table("'y', NULL, 'x', 1")).needs_update
+    assert values(compare_tables(stored, table("'y', 1, 'x', NULL")).rows, "it", "deep", "stored_count") == [
+        ('{"x":1,"y":null}', '[{"a.b":{"1":{"x":1,"y":null}}},null]', 1),
+        ('{"x":null,"y":1}', '[{"a.b":{"1":{"x":null,"y":1}}},null]', 0),
+    ]
+
+
+@pytest.fixture
+def grouped(monkeypatch):
+    """The rows that a comparison last grouped by each list of columns."""
+    inputs = {}
 
     def watched(rows, *by, **aggregates):
-        grouped[by] = rows
+        inputs[by] = rows
         return summarise(rows, *by, **aggregates)
 
     monkeypatch.setattr(diff, "summarise", watched)
+    return inputs
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_only_the_rows_of_changed_keys_are_shuffled_whole(spark, monkeypatch, grouped, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", broadcast_bytes)
+    schema, same = "k LONG, v STRING, line LONG", spark.range(10, 20_000).selectExpr("id k", "'same' v", "id line")
+    old = frame(spark, schema, (None, "a", 1), (1, "a", 2), (1, "b", 3), (2, "a", 4), (3, "a", 5), (3, "b", 5))
+    new = frame(spark, schema, (None, "b", 1), (1, "b", 2), (1, "a", 3), (4, None, 4), (3, "b", 6), (3, "a", 6))
+    found = keyed_diff(old.union(same), new.union(same.selectExpr("k", "v", "-line")), ["k"], "line")
+    assert values(found) == [(None, "changed", "v"), (1, "changed", "v"), (2, "removed", None), (4, "added", None)]
+    assert grouped["k",].count() == 8
+    assert keyed_diff(same, same, ["k"], "line").isEmpty()
+
+
+@pytest.mark.parametrize(("few_rows", "most_compared"), [(100_000, 20_000), (0, 3)])
+def test_only_the_rows_of_differing_buckets_are_compared(spark, monkeypatch, grouped, few_rows, most_compared):
+    monkeypatch.setattr(diff, "LEVEL_BITS", (4, 64))
+    monkeypatch.setattr(diff, "FEW_ROWS", few_rows)
     stored = spark.range(50_000).selectExpr("id", "'same' AS v")
     comparison = compare_tables(stored, stored.where("id != 5").selectExpr("id", "IF(id = 9, 'edited', v) AS v"))
     assert values(comparison.rows) == [(5, "same", 1, 0), (9, "edited", 0, 1), (9, "same", 1, 0)]
