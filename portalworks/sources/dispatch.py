@@ -14,7 +14,7 @@ from portalworks.sources.csv_files import read_csv
 from portalworks.sources.datasets import Resource
 from portalworks.sources.folders import SCAN_POSITION, landed_folder, largest_file, scan_csv, scan_lines, without_glob
 from portalworks.sources.json_files import read_features, read_json, read_json_lines
-from portalworks.sources.large_files import can_read_ranges, read_large_files
+from portalworks.sources.large_files import can_read_ranges, read_large_files, require_same_header
 from portalworks.sources.records import LARGE_FILE_BYTES
 from portalworks.sources.registry import Registry
 from portalworks.sources.templates import PERIOD_COLUMN, matching_files, template_glob
@@ -69,8 +69,10 @@ def _read_files(spark: SparkSession, resource: Resource, path: str, fields: Sequ
     if kind == "jsonl":
         return read_json_lines(scan_lines(spark, pattern), fields)
     shares_header = kind == "csv" and not resource.multi
-    can_be_cut = not shares_header or (resource.quoted_line_breaks and largest.files == 1)
+    can_be_cut = not shares_header or resource.quoted_line_breaks
     if largest.size_bytes > LARGE_FILE_BYTES and can_be_cut and can_read_ranges(largest.path):
+        if shares_header and largest.files > 1:
+            require_same_header(spark, pattern)
         options = {"csv": {"trim_names": shares_header}, "geojson": {"where": resource.where}}.get(kind, {})
         settings = {"encoding": resource.encoding, "record_path": resource.record_path, "number": "_line"}
         rows = read_large_files(spark, pattern, kind, fields, **settings, **options)
