@@ -5,9 +5,13 @@ import json
 from collections import defaultdict
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
 from portalworks.plans import AS_OF
 from portalworks.plans.stale_exports import resource_downloads_publish, stale_exports_refresh
 from portalworks.sinks.downloads import Downloads
+from portalworks.sinks.table import Store
 from tests.rows import package, record, stored
 from tests.support import assert_same_rows, data_files, frame, land, table_rows, values
 
@@ -73,6 +77,34 @@ def test_one_table_is_read_back_without_the_files_of_others(spark, store, tmp_pa
     assert found.inputFiles() and not any(other in file for file in found.inputFiles())
 
 
+def test_the_driver_neither_moves_nor_lists_the_files_of_downloads(spark, store, tmp_path, monkeypatch):
+    land(tmp_path, "packages", package("p", stored("a", "x"), stored("empty", "y")))
+    land(tmp_path, "store_records", record("a", x="1"))
+    monkeypatch.delattr(DataFrameWriter, "text")
+    monkeypatch.delattr(DataFrameReader, "text")
+    found = resource_downloads_publish(spark, tmp_path, store.root)
+    assert values(found, "resource_id", "export_format", "header", "cells") == [
+        ("a", "csv", "x", "1"), ("a", "json", None, "1"), ("empty", "csv", "y", None), ("empty", "json", None, None)
+    ]
+    assert not any(Downloads(store).root in file for file in found.inputFiles())
+
+
+@pytest.fixture
+def mounted_store(spark, tmp_path):
+    """A store behind a Hadoop mount table, of which PyArrow knows nothing."""
+    settings, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.downloads.link./mount"
+    settings.set(link, tmp_path.as_uri())
+    yield Store(spark, "viewfs://downloads/mount/store")
+    settings.unset(link)
+
+
+def test_downloads_are_published_where_only_hadoop_reaches(spark, mounted_store, tmp_path):
+    land(tmp_path, "packages", package("p", stored("a", "x")))
+    land(tmp_path, "store_records", record("a", x="1"))
+    found = resource_downloads_publish(spark, tmp_path, mounted_store.root)
+    assert values(found, "export_format", "header", "cells") == [("csv", "x", "1"), ("json", None, "1")]
+
+
 def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, store):
     schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
     records = spark.range(3000).selectExpr("id record_id", "'r' resource_id", "map('n', string(id % 2)) record")
