@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalworks.fields import Field
 from portalworks.frames import derive
 from portalworks.functions.dates import SECOND
+from portalworks.functions.sql import literal
 from portalworks.functions.text import join_list
 from portalworks.operators.clean import clean
 from portalworks.operators.dedupe import keep_last
@@ -31,6 +32,10 @@ from portalworks.sources.tables import read_table, stream_table
 from portalworks.streaming.dedupe import first_of_each_key, first_within_delay, stateful
 from portalworks.streaming.sinks import catch_up, start_load, upsert_by
 
+_TIME_OF_DAY = literal(r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")
+# At most one data point for each second of a day. A time that is spelled otherwise stands alone.
+_CHANNEL_DAY = ("site_id", "channel_id", f"regexp_replace(read_at, {_TIME_OF_DAY}, '')")
+
 
 def stream_configured_resources_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
@@ -107,5 +112,7 @@ def stream_readings_bounded_dedupe(
     """
     readings = identified_readings(stream_table(stateful(spark), data_dir, "gauge_readings"))
     day, memory = "unix_date(CAST(received_at AS DATE))", timedelta(delay_days + 1)
-    firsts = first_within_delay(readings, DATA_POINT, FIRST_DELIVERY, tick=day, delay=delay_days, memory=memory)
+    firsts = first_within_delay(
+        readings, DATA_POINT, FIRST_DELIVERY, tick=day, delay=delay_days, memory=memory, together=_CHANNEL_DAY
+    )
     return firsts.catch_up(Store(spark, store_dir).table("streamed_distinct_readings", key=DATA_POINT))

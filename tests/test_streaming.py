@@ -16,7 +16,7 @@ from portalworks.sources import tables
 from portalworks.sources.tables import arrivals_check, read_table, stream_table
 from portalworks.statements import statement
 from portalworks.streaming import jobs
-from portalworks.streaming.dedupe import first_of_each_key, first_within_delay, stateful
+from portalworks.streaming.dedupe import Deduplicated, first_of_each_key, first_within_delay, stateful
 from portalworks.streaming.sinks import catch_up, start_load
 from tests.support import arrow_table, assert_same_rows, land, query, values
 
@@ -134,6 +134,25 @@ def test_keys_leave_the_state_store_once_its_memory_has_passed(spark, store, tmp
     assert removed and values(table.read(), "read_at") == list("abc")
 
 
+def test_the_points_of_a_channel_and_day_share_their_state_but_are_told_apart(spark, store, tmp_path, monkeypatch):
+    start, started = Deduplicated.start, []
+    monkeypatch.setattr(Deduplicated, "start", lambda *arguments: started.append(start(*arguments)) or started[-1])
+    times = [f"2025-01-01T00:{minute:02d}:00" for minute in range(40)]
+    for value, arrived in ((1.0, times[:30]), (2.0, times[20:])):
+        land(tmp_path, "gauge_readings", *(reading(read_at, value) for read_at in arrived))
+        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root)
+    assert values(kept, "read_at", "value") == list(zip(times, [1] * 30 + [2] * 10))
+    assert [running.lastProgress.stateOperators[0].numRowsUpdated for running in started] == [2, 2]
+
+
+def test_a_point_that_an_earlier_batch_received_later_is_a_repeat_only_within_the_delay(spark, store, tmp_path):
+    later = [reading("near", 1.0, 10), reading("far", 1.0, 10)]
+    for readings in (later, [reading("near", 2.0, 7), reading("near", 3.0, 2), reading("far", 2.0, 6)]):
+        land(tmp_path, "gauge_readings", *readings)
+        kept = jobs.stream_readings_bounded_dedupe(spark, tmp_path, store.root, delay_days=3)
+    assert values(kept, "read_at", "value") == [("far", 1), ("far", 2), ("near", 1), ("near", 3)]
+
+
 def test_a_stream_can_compact_its_own_table(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", 1)
     for number in range(3):
