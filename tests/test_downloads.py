@@ -89,6 +89,17 @@ def test_the_driver_neither_moves_nor_lists_the_files_of_downloads(spark, store,
     assert not any(Downloads(store).root in file for file in found.inputFiles())
 
 
+def test_stale_exports_are_put_in_place_by_their_tasks(spark, store, tmp_path, monkeypatch):
+    current = stored("b", "y", cache_updated="2026-01-01")
+    land(tmp_path, "packages", package("stale", stored("a", "x")), package("current", current))
+    land(tmp_path, "store_records", record("a", x="1"), record("b", y="2"))
+    monkeypatch.delattr(DataFrameWriter, "text")
+    assert values(stale_exports_refresh(spark, tmp_path, store.root), "package", "exported_rows") == [("stale", 1)]
+    (entry,) = index_of(store).values()
+    assert csv_files(entry) == [[["x"], ["1"]]] and json_objects(entry) == [{"x": "1"}]
+    assert sum(path.is_file() for path in Path(entry.run).rglob("*")) == 2
+
+
 @pytest.fixture
 def mounted_store(spark, tmp_path):
     """A store behind a Hadoop mount table, of which PyArrow knows nothing."""
