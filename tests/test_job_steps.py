@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from portalworks.fields import Field
 from portalworks.operators.project import MissingColumns
@@ -16,6 +17,7 @@ from portalworks.plans.nightly import Night, nightly_portal_refresh
 from portalworks.plans.tickets import ticket_status_history
 from portalworks.plans.traffic import page_views_archive_refresh
 from portalworks.plans.usage import api_usage_incremental_load, download_clicks_monthly_load
+from portalworks.sinks.downloads import Downloads
 from portalworks.sinks.loads import LoadFailed
 from portalworks.sinks.resources import ResourceStore
 from portalworks.sources.registry import Registry
@@ -120,6 +122,19 @@ def test_a_night_resumes_where_it_stopped_and_the_next_has_little_to_do(spark, s
     assert values(night.summary(), "resources_failed") == [0, 0]
 
 
+def test_the_exports_of_a_night_are_put_in_place_by_their_tasks(spark, store, tmp_path, monkeypatch):
+    land(tmp_path, "job_configs", declared("new"))
+    land(tmp_path, "landed_files", file("sources/new", "N\n3"))
+    land(tmp_path, "packages", package("trees", stored("a", "v", name="old")))
+    land(tmp_path, "store_records", record("a", v="1"))
+    monkeypatch.delattr(DataFrameWriter, "text")
+    nightly_portal_refresh(spark, tmp_path, store.root)
+    found = Downloads(store).read(store.table("export_index").read())
+    assert values(found, "resource_no", "export_format", "cells") == [
+        (1, "csv", ["1"]), (1, "json", ["1"]), (2, "csv", ["3", ""]), (2, "json", ["3", None])
+    ]
+
+
 def test_a_night_accounts_for_every_package_and_resource(spark, store, data_dir):
     summary = nightly_portal_refresh(spark, data_dir, store.root)
     public = sorted(row["name"] for row in table_rows(data_dir, "packages") if row["portal"] == "public")
