@@ -1,17 +1,19 @@
-"""A CSV and a JSON download for each of any number of stored tables, written in one job per format.
+"""A CSV and a JSON download for each of any number of stored tables, written in one job.
 
 A table's files lie in folders of their own, and each file can be read without any other::
 
-    <store>/downloads/<run>/csv/download=<id>/part-...     a header, then records
-    <store>/downloads/<run>/json/download=<id>/part-...    an object per line
+    <store>/downloads/<run>/shard=<n>/format=csv/download=<id>/part-...     a header, then records
+    <store>/downloads/<run>/shard=<n>/format=json/download=<id>/part-...    an object per line
+
+A file system adds to a folder one entry at a time, so each writing task has a shard to itself.
 
 The table ``export_index`` says where each table's current downloads are, what they hold and when
 they were written. It is replaced last, so a stopped run leaves the earlier downloads in force.
 A table is known by its package and its resource id, so moving it in its package's list changes nothing.
 """
 
+import math
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +21,9 @@ from portalworks.files import Folder, unique_name
 from portalworks.frames import derive, select_as, summarise, union_all
 from portalworks.functions.csv_text import csv_cells, csv_lines, csv_names
 from portalworks.functions.sql import literal
-from portalworks.operators.fingerprint import content_hash
-from portalworks.operators.joins import join_summary, narrowed_to
-from portalworks.session import checkpointed, in_parallel, measured_checkpoint
+from portalworks.operators.fingerprint import content_hash, seeded_hash
+from portalworks.operators.joins import join_summary, key_bytes, narrowed_to
+from portalworks.session import checkpointed, measured_checkpoint
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Store, TableNotFound
 from portalworks.sinks.text_folders import arrow_finds, read_folders, write_folders
@@ -30,6 +32,10 @@ TABLE_KEY = ("package", "resource_no")
 FORMATS = ("csv", "json")
 EXPORTED = "exported"
 BYTES_PER_FILE = 32 << 20
+# A larger catalogue gets more shards, and so more tasks, rather than fuller ones.
+TABLES_PER_SHARD = 4_000
+
+_LEVELS = ("shard", "format", "download")
 
 
 def _csv_line(cells: str) -> str:
@@ -41,7 +47,7 @@ def _csv_line(cells: str) -> str:
 # What each file begins with, and the line for one record.
 _LINES = {
     "csv": (_csv_line("columns"), _csv_line("cells")),
-    "json": ("''", "to_json(map_from_arrays(columns, cells))"),
+    "json": ("NULL", "to_json(map_from_arrays(columns, cells))"),
 }
 
 
@@ -69,11 +75,16 @@ class Downloads:
         )
         listed = checkpointed(listed)
         asked = listed.where("is_wanted").drop("is_wanted")
-        due, found = measured_checkpoint(self._changed(asked, records), tables="count(*)", files="max(files)")
+        due, found = measured_checkpoint(
+            self._changed(asked, records), tables="count(*)", size=key_bytes(["resource_id"]), files="max(files)"
+        )
         entries = []
         if found["tables"] or not self.index.exists():
-            run = f"{self.root}/{unique_name()}"
-            entries.append(_entries(due, self._write(due, records, run, found["files"] or 1), run, as_of))
+            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = max(usual, found["files"] or 1, math.ceil(found["tables"] / TABLES_PER_SHARD))
+            sharded, run = derive(due, shard=f"pmod(hash(download), {tasks})"), unique_name()
+            needed = narrowed_to(records, due, ["resource_id"], (found["tables"], found["size"]))
+            entries.append(_entries(sharded, self._write(sharded, needed, run, tasks), f"{self.root}/{run}", as_of))
         if self.index.exists():
             kept = self.index.read().join(due, "download", "left_anti")
             places = listed.select("download", "resource_no")
@@ -90,17 +101,14 @@ class Downloads:
         root = Folder(self.spark, self.root)
         if not arrow_finds(root):
             return _records(self._scanned(entries, [run for (run,) in entries.select("run").distinct().collect()]))
-        formats = entries.selectExpr("*", f"explode({literal(FORMATS)}) AS export_format")
-        folder = "concat(substring_index(run, '/', -1), '/', export_format, '/download=', download)"
-        folders = select_as(formats, *TABLE_KEY, "resource_id", "export_format", folder=folder)
-        return _records(read_folders(folders, root))
+        return _records(read_folders(_folders(entries), root))
 
     def read_one(self, package: str, resource_no: int) -> DataFrame:
         """``read`` for a single table, which lists and opens no file of any other."""
         entries = self.index.read().where(f"package = {literal(package)} AND resource_no = {literal(resource_no)}")
         if (entry := entries.first()) is None:
             raise TableNotFound(f"{package}/{resource_no}")
-        return _records(self._scanned(entries, [entry.run], f"download={entry.download}"))
+        return _records(self._scanned(entries, [entry[f"{name}_location"] for name in FORMATS]))
 
     def _changed(self, tables: DataFrame, records: DataFrame) -> DataFrame:
         """The tables without a complete download of their present content, and how many ``files`` each needs."""
@@ -124,61 +132,67 @@ class Downloads:
         current = self.index.read().where(f"status = '{EXPORTED}'")
         return described.join(current, ["download", "fingerprint"], "left_anti").select(described.columns)
 
-    def _write(self, tables: DataFrame, records: DataFrame, run: str, most_files: int) -> DataFrame:
+    def _write(self, tables: DataFrame, records: DataFrame, run: str, tasks: int) -> DataFrame:
         """Deal each table's records to as many tasks as it needs files, and start each file with its heading.
 
-        Returns the number of records ``written`` for each download.
+        Returns the ``lines`` written to each ``folder``: one for each record, or one for a table without any.
         """
-        tasks = max(most_files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        # Hashing the whole row takes in the store's row key, if there is one, which spreads equal records.
-        keyed = select_as(records, "resource_id", "record", spread="xxhash64(to_json(struct(*)))")
+        # The other columns bring in the store's row key, if there is one, which spreads equal records.
+        others = seeded_hash((column for column in records.schema if column.name != "record"), 0)
+        keyed = select_as(records, "resource_id", "record", spread=f"xxhash64(map_values(record), {others})")
         rows = select_as(
             tables.join(keyed, "resource_id"),
-            "download", "columns",
-            cells="transform(columns, name -> record[name])",
-            task=f"int(pmod(hash(download) + pmod(spread, files), {tasks}))",
+            "shard", "download", "columns", "record",
+            is_record="TRUE",
+            task=f"int(pmod(shard + pmod(spread, files), {tasks}))",
+        )
+        empty = select_as(tables.where("row_count = 0"), "shard", "download", "columns", task="shard")
+        # A window is safe here: a group is the records of one file.
+        dealt = derive(
+            rows.unionByName(empty, allowMissingColumns=True).repartitionById(tasks, "task"),
+            place="row_number() OVER (PARTITION BY download, task ORDER BY is_record)",
+        )
+        texts = (
+            rf"'{name}', concat_ws('\n', IF(place = 1, {heading}, NULL), IF(is_record, {line}, NULL))"
+            for name, (heading, line) in _LINES.items()
         )
-        empty = select_as(tables.where("row_count = 0"), "download", "columns", task=f"pmod(hash(download), {tasks})")
-        rows = checkpointed(rows.unionByName(empty, allowMissingColumns=True))
-        folder = Folder(self.spark, run)
-        folder.make()
-
-        def write(name: str, heading: str, line: str) -> None:
-            headed = rows if name == "csv" else rows.where("cells IS NULL")
-            headings = select_as(headed, "download", "task", is_record="FALSE", line=heading).distinct()
-            lines = select_as(rows.where("cells IS NOT NULL"), "download", "task", is_record="TRUE", line=line)
-            # Spark would sort anew, by folder alone, if the folder's column could be null.
-            dealt = derive(headings.union(lines), download="coalesce(download, '')").repartitionById(tasks, "task")
-            write_folders(dealt.sortWithinPartitions("download", "is_record"), "download", folder, name)
-
-        in_parallel(self.spark, *(partial(write, name, *_LINES[name]) for name in FORMATS))
-        return summarise(rows, "download", written="count(cells)")
-
-    def _scanned(self, entries: DataFrame, runs: list[str], subfolder: str = "") -> DataFrame:
-        """Index rows with the ``text`` of each of their files, from Spark's scan of some runs or one folder in them."""
-        folders = [f"{run}/{name}/{subfolder}" for run in runs for name in FORMATS]
-        bodies = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-        files = select_as(
-            select_as(bodies, "value", path="split(_metadata.file_path, '/')"),
-            run=f"concat({literal(f'{self.root}/')}, element_at(path, -4))",
-            export_format="element_at(path, -3)",
-            download="substring_index(element_at(path, -2), '=', -1)",
-            text="value",
+        lines = derive(dealt, cells="transform(columns, name -> record[name])").selectExpr(
+            "shard", "download", "place", f"stack({len(_LINES)}, {', '.join(texts)}) AS (format, line)"
         )
-        return files.join(entries, ["run", "download"])
+        root = Folder(self.spark, self.root)
+        root.make()
+        return write_folders(lines.sortWithinPartitions(*_LEVELS, "place"), _LEVELS, root, run)
+
+    def _scanned(self, entries: DataFrame, paths: list[str]) -> DataFrame:
+        """The ``_folders`` of index rows with the ``text`` of each of their files, from Spark's scan of some paths."""
+        bodies = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        folder = "regexp_extract(_metadata.file_path, '.*/downloads/(.*)/')"
+        return select_as(bodies, folder=folder, text="value").join(_folders(entries), "folder")
+
+
+def _folders(entries: DataFrame) -> DataFrame:
+    """Index rows once for each ``export_format``, with the ``folder`` that its location names below the root."""
+    locations = ", ".join(f"'{name}', {name}_location" for name in FORMATS)
+    formats = entries.selectExpr("*", f"explode(map({locations})) AS (export_format, location)")
+    folder = "concat(substring_index(run, '/', -1), substr(location, length(run) + 1))"
+    return select_as(formats, *TABLE_KEY, "resource_id", "export_format", folder=folder)
 
 
 def _entries(tables: DataFrame, written: DataFrame, run: str, as_of: datetime) -> DataFrame:
     """The index rows for a run."""
-    is_whole = "every(written <=> row_count) OVER (PARTITION BY package)"
+    levels = derive(written, **{name: f"str_to_map(folder, '/', '=')['{name}']" for name in ("format", "download")})
+    lines = summarise(levels, "download", **{name: f"sum(lines) FILTER (WHERE format = '{name}')" for name in FORMATS})
+    counts = {f"{name}_rows": f"{name} - int(row_count = 0)" for name in FORMATS}
+    is_whole = " AND ".join(f"{count} <=> row_count" for count in counts.values())
+    shard = f"concat({literal(run)}, '/shard=', shard)"
     return derive(
-        tables.join(written, "download", "left"),
+        tables.join(lines, "download", "left"),
         run=literal(run),
-        **{f"{name}_rows": "written" for name in FORMATS},
-        **{f"{name}_location": f"concat({literal(f'{run}/{name}/download=')}, download)" for name in FORMATS},
+        **counts,
+        **{f"{name}_location": f"concat({shard}, '/format={name}/download=', download)" for name in FORMATS},
         exported_at=literal(as_of),
-        status=f"IF({is_whole}, '{EXPORTED}', 'failed')",
-    ).drop("written")
+        status=f"IF(every({is_whole}) OVER (PARTITION BY package), '{EXPORTED}', 'failed')",
+    ).drop("shard", *FORMATS)
 
 
 def _records(files: DataFrame) -> DataFrame:

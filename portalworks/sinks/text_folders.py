@@ -6,7 +6,8 @@ file system that only Hadoop can reach is still left to Spark.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from portalworks.files import Folder, arrow_location
-from portalworks.frames import derive, select_as
+from portalworks.frames import derive, select_as, summarise
+from portalworks.session import checkpointed
 from portalworks.shipping import ship_package
 
 # A task hands on the files that it has read once they take this much room.
@@ -37,19 +39,26 @@ def arrow_finds(root: Folder) -> bool:
         return False
 
 
-def write_folders(lines: DataFrame, by: str, root: Folder, name: str) -> None:
+def write_folders(lines: DataFrame, by: str | Sequence[str], root: Folder, name: str) -> DataFrame:
     """Write each ``line`` to the folder ``<name>/<by>=<value>`` of an existing root, in a file for each partition.
 
-    Each partition must be sorted by that column, and its values must need no escaping in a path. Files
-    appear one by one, so tell no reader of them before this returns.
+    Several columns make as many levels. Each partition must be sorted by them, and their values must need
+    no escaping in a path. Files appear one by one, so tell no reader of them before this returns.
+    The result has each ``folder`` below ``name`` with the number of ``lines`` written to it.
     """
+    by = [by] if isinstance(by, str) else list(by)
+    folder = " || '/' || ".join(f"concat('{column}=', {column})" for column in by)
     if not arrow_finds(root):
-        lines.select(by, "line").write.options(**_NO_SIDE_FILES).partitionBy(by).text(f"{root.path}/{name}")
-        return
+        lines = checkpointed(lines.select(*by, "line"))
+        # Spark would sort anew, by folder alone, if it knew no order or a folder's column could be null.
+        levels = {column: f"coalesce(string({column}), '')" for column in by}
+        ordered = derive(lines, _place="monotonically_increasing_id()", **levels).sortWithinPartitions(*by, "_place")
+        ordered.drop("_place").write.options(**_NO_SIDE_FILES).partitionBy(*by).text(f"{root.path}/{name}")
+        return summarise(derive(lines, folder=folder), "folder", lines="count(*)")
     ship_package(lines.sparkSession.sparkContext)
-    placed = select_as(lines, folder=f"concat('{by}=', {by})", line=r"binary(concat(line, '\n'))")
-    written = placed.mapInArrow(partial(_write_files, f"{root.uri}/{name}"), "files BIGINT")
-    written.write.format("noop").mode("append").save()
+    placed = select_as(lines, folder=folder, line=r"binary(concat(line, '\n'))")
+    files = placed.mapInArrow(partial(_write_files, f"{root.uri}/{name}"), "folder STRING, lines BIGINT")
+    return summarise(checkpointed(files), "folder", lines="sum(lines)")
 
 
 def read_folders(folders: DataFrame, root: Folder) -> DataFrame:
@@ -73,24 +82,25 @@ def read_folders(folders: DataFrame, root: Folder) -> DataFrame:
 def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file gets its name only once it is whole, and the same one from every attempt at the task."""
     system, root = arrow_location(uri)
-    name, draft, files = f"part-{TaskContext.get().partitionId():05d}.txt", f".{uuid.uuid4().hex}.draft", 0
+    name, draft, written = f"part-{TaskContext.get().partitionId():05d}.txt", f".{uuid.uuid4().hex}.draft", Counter()
     for folder, pieces in groupby(_pieces(batches), itemgetter(0)):
         system.create_dir(f"{root}/{folder}")
         with system.open_output_stream(f"{root}/{folder}/{draft}", compression=None) as file:
-            for _, piece in pieces:
+            for _, piece, lines in pieces:
                 file.write(piece)
+                written[folder] += lines
         system.move(f"{root}/{folder}/{draft}", f"{root}/{folder}/{name}")
-        files += 1
-    yield pa.record_batch({"files": [files]})
+    if written:
+        yield pa.record_batch({"folder": list(written), "lines": list(written.values())})
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """For each batch, its folders with their lines joined."""
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int]]:
+    """For each batch, its folders with their lines joined, and the number of those."""
     for batch in batches:
         runs = pc.run_end_encode(batch["folder"])
         lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
         joined = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
-        yield from zip(runs.values.to_pylist(), joined.to_pylist())
+        yield from zip(runs.values.to_pylist(), joined.to_pylist(), lines.value_lengths().to_pylist())
 
 
 def _list_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,13 @@
 
 import csv
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from portalworks.frames import derive
 from portalworks.plans import AS_OF
 from portalworks.plans.stale_exports import resource_downloads_publish, stale_exports_refresh
 from portalworks.sinks.downloads import Downloads
@@ -100,6 +101,32 @@ def test_stale_exports_are_put_in_place_by_their_tasks(spark, store, tmp_path, m
     assert sum(path.is_file() for path in Path(entry.run).rglob("*")) == 2
 
 
+def test_a_larger_catalogue_gets_more_shards_rather_than_fuller_folders(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("portalworks.sinks.downloads.TABLES_PER_SHARD", 10, raising=False)
+    land(tmp_path, "packages", *(package(f"p{no}", stored(f"r{no}", "x")) for no in range(200)))
+    land(tmp_path, "store_records", *(record(f"r{no}", x=str(no)) for no in range(200)))
+    assert values(stale_exports_refresh(spark, tmp_path, store.root), "exported_rows") == [1] * 200
+    entries = index_of(store).values()
+    assert all(csv_files(entry) == [[["x"], [entry.package[1:]]]] for entry in entries)
+    for location in ("csv_location", "json_location"):
+        parents = Counter(Path(entry[location]).parent for entry in entries)
+        assert max(parents.values()) <= 20
+        assert all(len({file.name for file in parent.glob("*/part-*")}) == 1 for parent in parents)
+
+
+def test_downloads_are_read_from_where_the_index_says_even_without_shards(spark, store, tmp_path):
+    land(tmp_path, "packages", package("p", stored("a", "x")))
+    land(tmp_path, "store_records", record("a", x="1"))
+    resource_downloads_publish(spark, tmp_path, store.root)
+    downloads, entry, locations = Downloads(store), index_of(store)["p", 1], {}
+    for name, text in {"csv": '"x"\n"2"\n', "json": '{"x":"2"}\n'}.items():
+        folder = Path(entry.run, name, f"download={entry.download}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "part-00000.txt").write_text(text)
+        locations[f"{name}_location"] = f"'{folder}'"
+    assert values(downloads.read(derive(downloads.index.read(), **locations)), "cells") == [["2"], ["2"]]
+
+
 @pytest.fixture
 def mounted_store(spark, tmp_path):
     """A store behind a Hadoop mount table, of which PyArrow knows nothing."""
@@ -116,6 +143,17 @@ def test_downloads_are_published_where_only_hadoop_reaches(spark, mounted_store,
     assert values(found, "export_format", "header", "cells") == [("csv", "x", "1"), ("json", None, "1")]
 
 
+def test_each_file_starts_with_the_header_where_only_hadoop_reaches(spark, mounted_store):
+    schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
+    tables = frame(spark, schema, ("p", 1, "r", [("n",)]), ("p", 2, "empty", [("n",)]))
+    records = spark.range(300).selectExpr("'r' resource_id", "map('n', string(id)) record")
+    downloads = Downloads(mounted_store, bytes_per_file=200)
+    entries = downloads.refresh(tables, records, AS_OF)
+    assert values(entries, "csv_rows", "json_rows", "status") == [(0, 0, "exported"), (300, 300, "exported")]
+    found = downloads.read(entries).where("export_format = 'csv'")
+    assert values(found, "header", "int(cells[0])") == [(["n"], no) for no in (None, *range(300))]
+
+
 def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, store):
     schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
     records = spark.range(3000).selectExpr("id record_id", "'r' resource_id", "map('n', string(id % 2)) record")
