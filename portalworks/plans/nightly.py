@@ -11,7 +11,7 @@ from portalworks.frames import derive, select_as, summarise, union_all
 from portalworks.functions.dates import iso_text
 from portalworks.functions.sql import literal
 from portalworks.operators.dedupe import keep_last
-from portalworks.operators.joins import join_summary, unmatched
+from portalworks.operators.joins import join_summary, unmatched_in_place
 from portalworks.plans import AS_OF, quality
 from portalworks.plans.audits import inventory
 from portalworks.plans.catalogue import (
@@ -158,7 +158,7 @@ class Night:
             record="""map_from_entries(filter(arrays_zip(names, cells),
                 (cell, index) -> array_position(names, cell.names) = index + 1))""",
         )
-        others = unmatched(read_table(self.spark, self.data_dir, "store_records"), placed, ["resource_id"])
+        others = unmatched_in_place(read_table(self.spark, self.data_dir, "store_records"), placed, ["resource_id"])
         return others.selectExpr(*loaded.columns).union(loaded)
 
     def summary(self) -> DataFrame:

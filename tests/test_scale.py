@@ -7,12 +7,14 @@ import pytest
 
 from portalworks.fields import Field
 from portalworks.frames import summarise
+from portalworks.operators import joins
 from portalworks.operators.dedupe import keep_first
 from portalworks.operators.joins import flag_matches, unmatched
 from portalworks.operators.profile import profile
-from portalworks.plans import permits, quality, tickets
+from portalworks.plans import AS_OF, permits, quality, tickets
 from portalworks.plans.catalogue import read_public_packages, stored_tables
 from portalworks.plans.feeds import council_votes
+from portalworks.plans.nightly import Night
 from portalworks.session import checkpointed, shared_folder
 from portalworks.sinks import merges
 from portalworks.sinks.loads import publish
@@ -20,7 +22,8 @@ from portalworks.sources import records
 from portalworks.sources.configured import csv_cell_values, typed_records
 from portalworks.sources.csv_files import read_csv
 from portalworks.sources.tables import read_feed, read_table
-from tests.support import frame, values
+from tests.rows import file, package, record, stored
+from tests.support import frame, land, values
 
 ATTRIBUTES = "ARRAY<STRUCT<id STRING, source_name STRING, target_name STRING, type STRING, format STRING>>"
 
@@ -53,6 +56,23 @@ def test_a_hot_join_key_is_shared_among_tasks(hot, plan, setting, lookup):
     assert "skew=true" in plan(lookup(hot, hot.where("id > 100"), ["k"]))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(joins.BROADCAST_KEY_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_night_shuffles_the_portal_records_only_if_it_must(store, tmp_path, plan, setting, monkeypatch, limit, join):
+    entry = {"name": "old", "format": "csv", "url": "sources/old", "attributes": [{"id": "v", "type": "text"}]}
+    land(tmp_path, "job_configs", {"config_id": 1, "package_name": "p", "engine": "declared", "resources": [entry]})
+    land(tmp_path, "landed_files", file("sources/old", "v\nloaded"))
+    land(tmp_path, "packages", package("p", stored("a", "v", name="old"), stored("b", "v")))
+    land(tmp_path, "store_records", record("a", v="replaced"), record("b", v="kept"))
+    night = Night(store, tmp_path, AS_OF)
+    night.load_resources()
+    night.note_loads()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", limit)
+    current = night._current_records()
+    assert values(current, "resource_id", "record.v") == [("a", "loaded"), ("b", "kept")]
+    assert re.findall(r"(\w+Join) .*LeftAnti", plan(current)) == [join]
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(hot, plan):
     above, below = plan(keep_first(hot, ["k"], ["id"])).split("Exchange")
     assert "partial_min_by" in below and "Window" not in above
