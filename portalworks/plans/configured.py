landing_folder_load: read many small files in each task

Symptom: Loading a folder of small files took 7847 CPU seconds a GB.
Evidence: Spark adds 4 MB to each file for opening it, so 12,566 files became over 3,140 tasks in each of six scans. The splitting stage alone took 73 of 122 JVM seconds, as every task set up all parsers for four files.
Fix: Scan the folder with an opening cost of 64 KB, in a session of its own so that the caller's settings stay. Tasks remain bounded by maxPartitionBytes; the splitting stage now has 51.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1230 -> 872 s, shuffle 0.96 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.59 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6880 -> 2174 s, shuffle 7.58 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.50 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 1 GB of input CPU 1639 -> 721 s, shuffle 0.96 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.59 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -21,6 +21,7 @@ from portalworks.operators.quarantine import list_problems
 from portalworks.plans import AS_OF
 from portalworks.plans.catalogue import config_entries
 from portalworks.plans.config_checks import read_csv_resources, with_files
+from portalworks.session import with_settings
 from portalworks.sinks.resources import LOADED, ResourceStore
 from portalworks.sinks.table import Store, Table
 from portalworks.sources.configured import cell_values, csv_cell_values, key_of, typed_records
@@ -31,6 +32,9 @@ from portalworks.sources.tables import read_feed, read_table
 # A url whose last pieces are a name template, from the first that has a year on.
 _SERIES = literal(r"(?s)\A(.+?)/([^/]*yyyy.*)")
 _SCHEME = literal(r"\A[a-z]+://")
+# Spark adds 4 MB to each file for opening it, so small files would come a few to a task, and every task sets up
+# all parsers. Even in an object store, opening a file takes only as long as parsing some tens of kilobytes.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_configs(spark: SparkSession, data_dir: str, configs_table: str | None = None) -> DataFrame:
@@ -164,7 +168,7 @@ def load_landing_folder(store: Store, entries: DataFrame, folder: str, as_of: da
     entries = with_expected(entries, OPTIONS)
     placed = derive(entries, url=f"regexp_replace(url, {_SCHEME}, '')", declared_encoding="coalesce(encoding, 'utf-8')")
     resources = ResourceStore(store)
-    state = resources.load(placed, landed_bytes(store.spark, folder), as_of)
+    state = resources.load(placed, landed_bytes(with_settings(store.spark, _PACK_SMALL_FILES), folder), as_of)
     is_text = f"attribute.type = 'text' AND NOT attribute.id <=> '{GEOMETRY}'"
     texts = f"zip_with(content.attributes, cells, (attribute, cell) -> IF({is_text}, coalesce(cell, ''), NULL))"
     return select_as(
