resource_downloads_publish: shuffle each record once, straight to its writer

Symptom: Publishing downloads shuffled 129 MB for 19 MB of input.
Evidence: All records were shuffled to meet their table (37 MB), then again with its column list to reach the writing task (35 MB), which sorted twice.
Fix: A table's shard now follows from its resource id, so records and tables go to the writing task directly and are joined and sorted there once. Large tables and very common ids are still spread over tasks; only those ids are broadcast, within the existing size limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 790 -> 754 s, shuffle 1.29 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 118 MB; at 6 GB of input CPU 3697 -> 2986 s, shuffle 8.01 -> 3.84 GB, spill 0.19 -> 0.00 GB, read 1.84 -> 2.03 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 2383 -> 541 MB; with hot keys, at 1 GB of input CPU 448 -> 817 s, shuffle 1.38 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 336 -> 118 MB.

@@ -22,7 +22,7 @@ from portalworks.frames import derive, select_as, summarise, union_all
 from portalworks.functions.csv_text import csv_cells, csv_lines, csv_names
 from portalworks.functions.sql import literal
 from portalworks.operators.fingerprint import content_hash, seeded_hash
-from portalworks.operators.joins import join_summary, key_bytes, narrowed_to
+from portalworks.operators.joins import broadcast_if_within_limit, join_summary, key_bytes, narrowed_to
 from portalworks.session import checkpointed, measured_checkpoint
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Store, TableNotFound
@@ -47,7 +47,7 @@ def _csv_line(cells: str) -> str:
 # What each file begins with, and the line for one record.
 _LINES = {
     "csv": (_csv_line("columns"), _csv_line("cells")),
-    "json": ("NULL", "to_json(map_from_arrays(columns, cells))"),
+    "json": ("string(NULL)", "to_json(map_from_arrays(columns, cells))"),
 }
 
 
@@ -82,9 +82,11 @@ class Downloads:
         if found["tables"] or not self.index.exists():
             usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             tasks = max(usual, found["files"] or 1, math.ceil(found["tables"] / TABLES_PER_SHARD))
-            sharded, run = derive(due, shard=f"pmod(hash(download), {tasks})"), unique_name()
+            heavy = self._heavy(due, found["tables"], tasks)
+            sharded, run = _sharded_tables(due, heavy, tasks), unique_name()
             needed = narrowed_to(records, due, ["resource_id"], (found["tables"], found["size"]))
-            entries.append(_entries(sharded, self._write(sharded, needed, run, tasks), f"{self.root}/{run}", as_of))
+            written = self._write(sharded, _sharded_records(needed, heavy, tasks), run, tasks)
+            entries.append(_entries(sharded.drop("size", "pieces"), written, f"{self.root}/{run}", as_of))
         if self.index.exists():
             kept = self.index.read().join(due, "download", "left_anti")
             places = listed.select("download", "resource_no")
@@ -111,7 +113,7 @@ class Downloads:
         return _records(self._scanned(entries, [entry[f"{name}_location"] for name in FORMATS]))
 
     def _changed(self, tables: DataFrame, records: DataFrame) -> DataFrame:
-        """The tables without a complete download of their present content, and how many ``files`` each needs."""
+        """The tables without a complete download of their present content, with their ``size`` and ``files``."""
         contents = summarise(
             narrowed_to(records, tables, ["resource_id"]),
             "resource_id",
@@ -124,44 +126,57 @@ class Downloads:
         described = derive(
             join_summary(tables, contents, ["resource_id"]),
             row_count="coalesce(row_count, 0)",
+            size=size,
             files=f"coalesce(int(least(row_count, ceil(({size}) / {self.bytes_per_file}))), 1)",
             fingerprint="md5(to_json(struct(resource_id, columns, records_hash)))",
-        ).drop("size", "records_hash")
+        ).drop("records_hash")
         if not self.index.exists():
             return described
         current = self.index.read().where(f"status = '{EXPORTED}'")
         return described.join(current, ["download", "fingerprint"], "left_anti").select(described.columns)
 
-    def _write(self, tables: DataFrame, records: DataFrame, run: str, tasks: int) -> DataFrame:
-        """Deal each table's records to as many tasks as it needs files, and start each file with its heading.
+    def _heavy(self, tables: DataFrame, count: int, tasks: int) -> DataFrame:
+        """The resource ids that are too much for one task: they fill several files, or very many tables have them.
 
-        Returns the ``lines`` written to each ``folder``: one for each record, or one for a table without any.
+        Their records are cut into ``pieces``, and their tables into ``groups`` that each get a copy of those.
+        There is at most one such id for each task and one for each full file.
         """
-        # The other columns bring in the store's row key, if there is one, which spreads equal records.
-        others = seeded_hash((column for column in records.schema if column.name != "record"), 0)
-        keyed = select_as(records, "resource_id", "record", spread=f"xxhash64(map_values(record), {others})")
-        rows = select_as(
-            tables.join(keyed, "resource_id"),
-            "shard", "download", "columns", "record",
-            is_record="TRUE",
-            task=f"int(pmod(shard + pmod(spread, files), {tasks}))",
+        loads = summarise(
+            tables.where("row_count > 0"), "resource_id", size="sum(size)", tables="count(*)", pieces="max(files)"
         )
-        empty = select_as(tables.where("row_count = 0"), "shard", "download", "columns", task="shard")
-        # A window is safe here: a group is the records of one file.
-        dealt = derive(
-            rows.unionByName(empty, allowMissingColumns=True).repartitionById(tasks, "task"),
-            place="row_number() OVER (PARTITION BY download, task ORDER BY is_record)",
+        heavy = loads.where(f"size > {self.bytes_per_file} OR tables > {math.ceil(count / tasks)}")
+        heavy, found = measured_checkpoint(
+            select_as(heavy, "resource_id", "pieces", groups=f"int(least(tables, {tasks}))"),
+            size=key_bytes(["resource_id"]),
         )
-        texts = (
-            rf"'{name}', concat_ws('\n', IF(place = 1, {heading}, NULL), IF(is_record, {line}, NULL))"
-            for name, (heading, line) in _LINES.items()
+        return broadcast_if_within_limit(heavy, found["size"])
+
+    def _write(self, tables: DataFrame, records: DataFrame, run: str, tasks: int) -> DataFrame:
+        """Send each piece of a table and its records to the task that writes it, and start each file with its heading.
+
+        Returns the ``lines`` written to each ``folder``: one for each record, or one for a table without any.
+        """
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return derive(rows, task=f"int(pmod(shard + piece, {tasks}))").drop("piece").repartitionById(tasks, "task")
+
+        pieces = dealt(derive(tables, piece="explode(sequence(0, pieces - 1))"))
+        headed = derive(pieces, **{f"{name}_heading": heading for name, (heading, _) in _LINES.items()})
+        # Both sides are joined where they were sent. A task holds about TABLES_PER_SHARD tables at most.
+        rows = headed.hint("shuffle_hash").join(
+            derive(dealt(records), is_record="TRUE"), ["task", "shard", "resource_id"], "left"
         )
-        lines = derive(dealt, cells="transform(columns, name -> record[name])").selectExpr(
-            "shard", "download", "place", f"stack({len(_LINES)}, {', '.join(texts)}) AS (format, line)"
+        cells = derive(rows.where("is_record OR row_count = 0"), cells="transform(columns, name -> record[name])")
+        texts = (f"'{name}', {name}_heading, IF(is_record, {line}, NULL)" for name, (_, line) in _LINES.items())
+        lines = cells.selectExpr(
+            "task", "shard", "download", f"stack({len(_LINES)}, {', '.join(texts)}) AS (format, heading, line)"
         )
+        # A window is safe here: a group is the lines of one file. It also leaves those together for the writer.
+        is_first = "row_number() OVER (PARTITION BY download, format, task ORDER BY task) = 1"
+        files = derive(lines, line=rf"concat_ws('\n', IF({is_first}, heading, NULL), line)")
         root = Folder(self.spark, self.root)
         root.make()
-        return write_folders(lines.sortWithinPartitions(*_LEVELS, "place"), _LEVELS, root, run)
+        return write_folders(files, _LEVELS, root, run)
 
     def _scanned(self, entries: DataFrame, paths: list[str]) -> DataFrame:
         """The ``_folders`` of index rows with the ``text`` of each of their files, from Spark's scan of some paths."""
@@ -170,6 +185,28 @@ class Downloads:
         return select_as(bodies, folder=folder, text="value").join(_folders(entries), "folder")
 
 
+def _sharded_tables(tables: DataFrame, heavy: DataFrame, tasks: int) -> DataFrame:
+    """Tables with their ``shard`` and number of ``pieces``. One without records can go to any shard."""
+    group = "IF(row_count = 0, hash(download), pmod(hash(download), coalesce(groups, 1)))"
+    known = tables.join(heavy, "resource_id", "left")
+    return select_as(known, *tables.columns, shard=_shard(group, tasks), pieces="coalesce(pieces, 1)")
+
+
+def _sharded_records(records: DataFrame, heavy: DataFrame, tasks: int) -> DataFrame:
+    """Records with their ``piece``, once for each ``shard`` that their tables may have."""
+    # The other columns bring in the store's row key, if there is one, which spreads equal records.
+    others = seeded_hash((column for column in records.schema if column.name != "record"), 0)
+    keyed = select_as(records, "resource_id", "record", spread=f"xxhash64(map_values(record), {others})")
+    copies = derive(keyed.join(heavy, "resource_id", "left"), group="explode(sequence(0, coalesce(groups, 1) - 1))")
+    piece = "pmod(spread, coalesce(pieces, 1))"
+    return select_as(copies, "resource_id", "record", shard=_shard("group", tasks), piece=piece)
+
+
+def _shard(group: str, tasks: int) -> str:
+    """It follows from the resource id, so a record finds its shard without meeting its table first."""
+    return f"int(pmod(bigint(hash(resource_id)) + {group}, {tasks}))"
+
+
 def _folders(entries: DataFrame) -> DataFrame:
     """Index rows once for each ``export_format``, with the ``folder`` that its location names below the root."""
     locations = ", ".join(f"'{name}', {name}_location" for name in FORMATS)

@@ -42,8 +42,8 @@ def arrow_finds(root: Folder) -> bool:
 def write_folders(lines: DataFrame, by: str | Sequence[str], root: Folder, name: str) -> DataFrame:
     """Write each ``line`` to the folder ``<name>/<by>=<value>`` of an existing root, in a file for each partition.
 
-    Several columns make as many levels. Each partition must be sorted by them, and their values must need
-    no escaping in a path. Files appear one by one, so tell no reader of them before this returns.
+    Several columns make as many levels. Each partition must have a folder's lines together, and the values
+    must need no escaping in a path. Files appear one by one, so tell no reader of them before this returns.
     The result has each ``folder`` below ``name`` with the number of ``lines`` written to it.
     """
     by = [by] if isinstance(by, str) else list(by)

@@ -47,6 +47,21 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def checkpoint_plans(spark, monkeypatch):
+    """A list that gets the plan that each checkpoint ended up with."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noted(rows):
+        kept = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a Spark setting until the end of the test."""

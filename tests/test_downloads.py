@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from portalworks.frames import derive
+from portalworks.operators import joins
 from portalworks.plans import AS_OF
 from portalworks.plans.stale_exports import resource_downloads_publish, stale_exports_refresh
 from portalworks.sinks.downloads import Downloads
@@ -164,6 +165,39 @@ def test_a_large_table_is_written_by_many_tasks_each_with_the_header(spark, stor
     assert len(list(Path(entry.first().csv_location).iterdir())) == len(files)
 
 
+def listed_tables(spark, *resource_ids):
+    schema = "package STRING, resource_no INT, resource_id STRING, fields ARRAY<STRUCT<id STRING>>"
+    return frame(spark, schema, *((f"p{no}", 1, name, [("n",)]) for no, name in enumerate(resource_ids)))
+
+
+def test_records_are_shuffled_and_sorted_once_on_their_way_to_the_files(spark, store, setting, checkpoint_plans):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = spark.range(300).selectExpr("IF(id < 3, 'small', 'large') resource_id", "map('n', string(id)) record")
+    entries = Downloads(store, bytes_per_file=500).refresh(listed_tables(spark, "small", "large"), records, AS_OF)
+    assert values(entries, "files > 1", "csv_rows", "json_rows") == [(False, 3, 3), (True, 297, 297)]
+    (writing,) = (plan for plan in checkpoint_plans if "MapInArrow" in plan)
+    # One shuffle is that of the tables.
+    assert (writing.count("- Exchange "), writing.count(" Sort ")) == (2, 1)
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_KEY_BYTES, 0])
+def test_tables_with_a_common_or_missing_id_are_whole_and_shared_among_tasks(spark, store, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", limit)
+    cells = {"common": ["1", "1", ""], "twice": ["2"], "large": [str(no) for no in range(2000)]}
+    rows = [(name, [("n", cell)] if cell else None) for name, own in cells.items() for cell in own]
+    records = frame(spark, "resource_id STRING, record MAP<STRING, STRING>", *rows, (None, [("n", "lost")]))
+    tables = listed_tables(spark, *["common", None, "empty"] * 40, *["twice", "large"] * 2)
+    entries = Downloads(store, bytes_per_file=5000).refresh(tables, records, AS_OF).collect()
+    assert len(entries) == 124 and {entry.status for entry in entries} == {"exported"}
+    for entry in entries:
+        files, expected = csv_files(entry), sorted(cells.get(entry.resource_id, []))
+        assert len(files) == entry.files and all(lines[0] == ["n"] for lines in files)
+        assert sorted(cell for lines in files for (cell,) in lines[1:]) == expected
+        assert sorted(found["n"] or "" for found in json_objects(entry)) == expected
+    shards = Counter((entry.resource_id, Path(entry.csv_location).parent) for entry in entries)
+    assert max(shards.values()) <= 15
+
+
 def test_all_sample_records_are_found_in_both_formats(spark, data_dir):
     records, expected = defaultdict(list), []
     for row in table_rows(data_dir, "store_records"):
