resource_downloads_publish: stop reshuffling the index rows after writing

Symptom: Once the files were written, bookkeeping still made 37 of the 91 MB of shuffle.
Evidence: Whole index rows were shuffled by download, by package, by download again, by folder and by file, though all counts agreed, all tables were wanted and each folder held one file.
Fix: Shuffle those rows only where that has a use. Ids and counts are balanced first, and the join and package window run only if one is off; the filter on wanted tables runs only if the index holds others; only folders of several files are dealt out again for reading.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 790 -> 754 s, shuffle 1.29 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 118 MB; at 6 GB of input CPU 3697 -> 2986 s, shuffle 8.01 -> 3.84 GB, spill 0.19 -> 0.00 GB, read 1.84 -> 2.03 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 2383 -> 541 MB; with hot keys, at 1 GB of input CPU 448 -> 817 s, shuffle 1.38 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 336 -> 118 MB.

@@ -23,7 +23,7 @@ from portalworks.functions.csv_text import csv_cells, csv_lines, csv_names
 from portalworks.functions.sql import literal
 from portalworks.operators.fingerprint import content_hash, seeded_hash
 from portalworks.operators.joins import broadcast_if_within_limit, join_summary, key_bytes, narrowed_to
-from portalworks.session import checkpointed, measured_checkpoint
+from portalworks.session import measured_checkpoint
 from portalworks.sinks.loads import publish
 from portalworks.sinks.table import Store, TableNotFound
 from portalworks.sinks.text_folders import arrow_finds, read_folders, write_folders
@@ -73,7 +73,7 @@ class Downloads:
             download=f"md5(to_json(struct(package, resource_id, {occurrence} AS occurrence)))",
             is_wanted=wanted,
         )
-        listed = checkpointed(listed)
+        listed, counted = measured_checkpoint(listed, asked="count_if(is_wanted)")
         asked = listed.where("is_wanted").drop("is_wanted")
         due, found = measured_checkpoint(
             self._changed(asked, records), tables="count(*)", size=key_bytes(["resource_id"]), files="max(files)"
@@ -92,8 +92,10 @@ class Downloads:
             places = listed.select("download", "resource_no")
             entries.append(kept.drop("resource_no").join(places, "download").select(self.index.read().columns))
         figures = {"failed_tables": "count_if(status = 'failed')"}
-        publish(self.index, union_all(entries), force=found["tables"] > 0, figures=figures)
-        return self.index.read().join(asked, "download", "left_semi")
+        version = publish(self.index, union_all(entries), force=found["tables"] > 0, figures=figures)
+        index = self.index.read(version)
+        # Each table that was asked for has one row now, so an index of as many rows has no others.
+        return index if version.rows.row_count == counted["asked"] else index.join(asked, "download", "left_semi")
 
     def read(self, entries: DataFrame) -> DataFrame:
         """What the downloads of some index rows hold: ``export_format``, CSV ``header`` and ``cells`` per record.
@@ -103,7 +105,7 @@ class Downloads:
         root = Folder(self.spark, self.root)
         if not arrow_finds(root):
             return _records(self._scanned(entries, [run for (run,) in entries.select("run").distinct().collect()]))
-        return _records(read_folders(_folders(entries), root))
+        return _records(read_folders(_folders(entries), root, is_small="files = 1"))
 
     def read_one(self, package: str, resource_no: int) -> DataFrame:
         """``read`` for a single table, which lists and opens no file of any other."""
@@ -212,23 +214,33 @@ def _folders(entries: DataFrame) -> DataFrame:
     locations = ", ".join(f"'{name}', {name}_location" for name in FORMATS)
     formats = entries.selectExpr("*", f"explode(map({locations})) AS (export_format, location)")
     folder = "concat(substring_index(run, '/', -1), substr(location, length(run) + 1))"
-    return select_as(formats, *TABLE_KEY, "resource_id", "export_format", folder=folder)
+    return select_as(formats, *TABLE_KEY, "resource_id", "export_format", "files", folder=folder)
 
 
 def _entries(tables: DataFrame, written: DataFrame, run: str, as_of: datetime) -> DataFrame:
     """The index rows for a run."""
     levels = derive(written, **{name: f"str_to_map(folder, '/', '=')['{name}']" for name in ("format", "download")})
-    lines = summarise(levels, "download", **{name: f"sum(lines) FILTER (WHERE format = '{name}')" for name in FORMATS})
+    sums = {name: f"sum(lines) FILTER (WHERE format = '{name}')" for name in FORMATS}
+    counted = tables.join(summarise(levels, "download", **sums), "download", "left")
     counts = {f"{name}_rows": f"{name} - int(row_count = 0)" for name in FORMATS}
     is_whole = " AND ".join(f"{count} <=> row_count" for count in counts.values())
+    status = f"IF(every({is_whole}) OVER (PARTITION BY package), '{EXPORTED}', 'failed')"
+
+    # The balance shuffles only ids and counts. Whole rows go through the join and the window only if it is off.
+    expected = "greatest(row_count, 1)"
+    owed = select_as(tables, "download", format=f"explode({literal(FORMATS)})", lines=f"-{expected}")
+    balance = summarise(owed.union(levels.select(owed.columns)), "download", **sums)
+    if balance.where(" OR ".join(f"{name} != 0" for name in FORMATS)).isEmpty():
+        counted, status = derive(tables, **dict.fromkeys(FORMATS, expected)).select(counted.columns), literal(EXPORTED)
+
     shard = f"concat({literal(run)}, '/shard=', shard)"
     return derive(
-        tables.join(lines, "download", "left"),
+        counted,
         run=literal(run),
         **counts,
         **{f"{name}_location": f"concat({shard}, '/format={name}/download=', download)" for name in FORMATS},
         exported_at=literal(as_of),
-        status=f"IF(every({is_whole}) OVER (PARTITION BY package), '{EXPORTED}', 'failed')",
+        status=status,
     ).drop("shard", *FORMATS)
 
 

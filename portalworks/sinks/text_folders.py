@@ -44,7 +44,7 @@ def write_folders(lines: DataFrame, by: str | Sequence[str], root: Folder, name:
 
     Several columns make as many levels. Each partition must have a folder's lines together, and the values
     must need no escaping in a path. Files appear one by one, so tell no reader of them before this returns.
-    The result has each ``folder`` below ``name`` with the number of ``lines`` written to it.
+    The result has one or more rows for each ``folder`` below ``name``, whose ``lines`` add up to those written.
     """
     by = [by] if isinstance(by, str) else list(by)
     folder = " || '/' || ".join(f"concat('{column}=', {column})" for column in by)
@@ -58,25 +58,26 @@ def write_folders(lines: DataFrame, by: str | Sequence[str], root: Folder, name:
     ship_package(lines.sparkSession.sparkContext)
     placed = select_as(lines, folder=folder, line=r"binary(concat(line, '\n'))")
     files = placed.mapInArrow(partial(_write_files, f"{root.uri}/{name}"), "folder STRING, lines BIGINT")
-    return summarise(checkpointed(files), "folder", lines="sum(lines)")
+    return checkpointed(files)
 
 
-def read_folders(folders: DataFrame, root: Folder) -> DataFrame:
+def read_folders(folders: DataFrame, root: Folder, is_small: str = "FALSE") -> DataFrame:
     """Each row once for each file in its ``folder`` below a root that ``arrow_finds``, with that file's ``text``.
 
-    The files are dealt out anew once they are listed, so many tasks share those of a large folder.
+    A folder that ``is_small`` is read by the task that lists it. The files of any other are dealt out anew
+    once they are listed, so that many tasks share them.
     """
-    spark = folders.sparkSession
+    spark, uri = folders.sparkSession, root.uri
     ship_package(spark.sparkContext)
     # With a number given, Spark doesn't merge these partitions for being small.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    files = folders.repartition(tasks, "folder").mapInArrow(
-        partial(_list_files, root.uri), StructType(list(folders.schema)).add("path", "string")
-    )
-    read = files.repartition(tasks, "path").mapInArrow(
-        partial(_read_files, root.uri), StructType(list(files.schema)).add("text", "binary")
-    )
-    return derive(read, text="string(text)")
+    small, large = (folders.where(f"({is_small}) IS {it}").repartition(tasks, "folder") for it in ("TRUE", "NOT TRUE"))
+    with_path = StructType(list(folders.schema)).add("path", "string")
+    with_text = StructType(list(with_path)).add("text", "binary")
+    in_place = small.mapInArrow(lambda batches: _read_files(uri, _list_files(uri, batches)), with_text)
+    files = large.mapInArrow(partial(_list_files, uri), with_path)
+    shared = files.repartition(tasks, "path").mapInArrow(partial(_read_files, uri), with_text)
+    return derive(in_place.union(shared), text="string(text)")
 
 
 def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

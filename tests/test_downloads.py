@@ -12,8 +12,10 @@ from portalworks.frames import derive
 from portalworks.operators import joins
 from portalworks.plans import AS_OF
 from portalworks.plans.stale_exports import resource_downloads_publish, stale_exports_refresh
+from portalworks.sinks import loads
 from portalworks.sinks.downloads import Downloads
 from portalworks.sinks.table import Store
+from portalworks.sinks.text_folders import write_folders
 from tests.rows import package, record, stored
 from tests.support import assert_same_rows, data_files, frame, land, table_rows, values
 
@@ -198,6 +200,35 @@ def test_tables_with_a_common_or_missing_id_are_whole_and_shared_among_tasks(spa
     assert max(shards.values()) <= 15
 
 
+def test_index_rows_are_shuffled_only_to_share_out_the_reading(spark, store, setting, monkeypatch, capsys):
+    def explained(table, rows, **options):
+        rows.explain()
+        return loads.publish(table, rows, **options)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("portalworks.sinks.downloads.publish", explained)
+    downloads, records = Downloads(store), spark.range(2).selectExpr("'r' resource_id", "map('n', '1') record")
+    entries = downloads.refresh(listed_tables(spark, "r", None), records, AS_OF)
+    entries.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values(downloads.read(entries), "resource_id", "cells") == [(None, None)] * 2 + [("r", ["1"])] * 4
+
+
+def test_a_wrong_count_fails_its_package_alone_until_the_next_run(spark, store, tmp_path, monkeypatch):
+    def losing(lines, *place):
+        return write_folders(lines.where("format = 'json' OR NOT contains(line, 'lost')"), *place)
+
+    land(tmp_path, "packages", package("p", stored("a", "x"), stored("b", "x")), package("q", stored("b", "x")))
+    land(tmp_path, "store_records", record("a", x="lost"), record("b", x="1"))
+    index, columns = Downloads(store).index, ("package", "csv_rows", "json_rows", "status")
+    with monkeypatch.context() as patched:
+        patched.setattr("portalworks.sinks.downloads.write_folders", losing)
+        resource_downloads_publish(spark, tmp_path, store.root)
+    assert values(index.read(), *columns) == [("p", None, 1, "failed"), ("p", 1, 1, "failed"), ("q", 1, 1, "exported")]
+    resource_downloads_publish(spark, tmp_path, store.root)
+    assert values(index.read(), *columns) == [(name, 1, 1, "exported") for name in "ppq"]
+
+
 def test_all_sample_records_are_found_in_both_formats(spark, data_dir):
     records, expected = defaultdict(list), []
     for row in table_rows(data_dir, "store_records"):

@@ -23,3 +23,16 @@ def test_each_visible_file_is_read_once_whatever_its_size(spark, tmp_path):
     found = read_folders(frame(spark, "folder STRING", ("a",), ("absent",)), Folder(spark, str(tmp_path)))
     named = "int(substring_index(path, '-', -1))"
     assert values(found, "folder", named, "length(text)") == [("a", size, size) for size in sorted(sizes)]
+
+
+def test_only_the_files_of_a_small_folder_stay_with_one_task(spark, tmp_path):
+    sizes = {"small": 1, "large": 2, "unknown": None}
+    for name in sizes:
+        (tmp_path / name).mkdir()
+        for number in range(20):
+            (tmp_path / name / f"part-{number}").write_text(str(number))
+    folders = frame(spark, "folder STRING, size INT", *sizes.items(), ("absent", 1))
+    found = read_folders(folders, Folder(spark, str(tmp_path)), is_small="size = 1")
+    assert values(found, "folder", "int(text)") == [(name, number) for name in sorted(sizes) for number in range(20)]
+    tasks = [name for name, _ in set(values(found, "folder", "spark_partition_id()"))]
+    assert tasks.count("small") == 1 < min(tasks.count("large"), tasks.count("unknown"))
