@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from portalworks import Store, build_session
 from tests.odd_tables import write_odd_tables
@@ -47,6 +48,19 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def written_rows(monkeypatch):
+    """A dict that gets each path that a table writes to, with the rows for it."""
+    written, save = {}, DataFrameWriter.save
+
+    def noted(writer, path, *arguments, **options):
+        written[path] = writer._df
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return written
+
+
 @pytest.fixture
 def checkpoint_plans(spark, monkeypatch):
     """A list that gets the plan that each checkpoint ended up with."""
